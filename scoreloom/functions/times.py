@@ -49,3 +49,8 @@ def instant(text: Sql) -> Sql:
 def run_time(result_timestamp: Sql, record_timestamp: Sql) -> Sql:
     """When a result was measured: its own time if it gives one, else its record's."""
     return instant(f"coalesce({non_empty(result_timestamp)}, {record_timestamp})")
+
+
+def utc_day(timestamp: Sql) -> Sql:
+    """The date of an instant in UTC, whatever the session's time zone."""
+    return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))"

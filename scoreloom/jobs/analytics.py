@@ -7,6 +7,7 @@ from scoreloom.operators import fuzzy, prediction, ratings, resolution, sketches
 from scoreloom.operators.prediction import IS_HELD_OUT, ScoreModel
 from scoreloom.operators.results import result_rows
 from scoreloom.plans.corpus import Corpus
+from scoreloom.plans.details import CELLS, KEYS
 from scoreloom.plans.serving import Serving
 from scoreloom.runtime.scratch import store
 from scoreloom.sources.records import read_records
@@ -20,7 +21,7 @@ def approx_corpus_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each benchmark metric's score distribution, to see spread and saturation."""
-    return sketches.score_quantiles(Corpus.open(spark, data_dir).cleaned_results)
+    return sketches.score_quantiles(Corpus.open(spark, data_dir, KEYS).cleaned_results)
 
 
 def suggest_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +34,7 @@ def suggest_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate all models on one scale, allowing for how strong the competition on each board is."""
-    observations = ratings.board_observations(Serving.open(spark, data_dir).ranked_cells)
+    observations = ratings.board_observations(Serving.open(spark, data_dir, CELLS).ranked_cells)
     return ratings.model_strengths(store(observations, "standings"))
 
 
@@ -45,7 +46,7 @@ def predict_missing_scores(
     The model is saved in ``output_dir``; ``ScoreModel.load`` reads it back to score other pairs.
     """
     folder = output_folder(spark, output_dir)
-    cells = prediction.predictable(Serving.open(spark, data_dir).cells)
+    cells = prediction.predictable(Serving.open(spark, data_dir, CELLS).cells)
     ScoreModel.train(cells.where(f"NOT ({IS_HELD_OUT})")).save(folder)
     predicted = ScoreModel.load(spark, folder).predict(cells.where(IS_HELD_OUT))
     return pick(

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.jobs.common import SNAPSHOT_ID, output_snapshot, pick
-from scoreloom.plans.corpus import DOCUMENTATION_DETAILS, Corpus
+from scoreloom.plans.corpus import Corpus
+from scoreloom.plans.details import DOCUMENTATION, MODEL_NAMES, SOURCE
 
 
 def benchmarks_dim(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT_ID
 ) -> DataFrame:
     """Write each benchmark's appearance in a composite, with its family, category and card."""
-    rows = Corpus.open(spark, data_dir, DOCUMENTATION_DETAILS).benchmarks_dim
+    rows = Corpus.open(spark, data_dir, DOCUMENTATION).benchmarks_dim
     return pick(
         output_snapshot(spark, output_dir, snapshot_id).write("benchmarks_dim", rows),
         """composite_slug benchmark_key has_facts display_name parent_id is_slice family_id category
@@ -22,7 +23,7 @@ def composites_dim(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT_ID
 ) -> DataFrame:
     """Write each live composite with its sources and its number of leaderboards."""
-    rows = Corpus.open(spark, data_dir).composites_dim
+    rows = Corpus.open(spark, data_dir, SOURCE).composites_dim
     written = output_snapshot(spark, output_dir, snapshot_id).write("composites_dim", rows)
     return written.drop("snapshot_id")
 
@@ -31,7 +32,7 @@ def families_dim(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT_ID
 ) -> DataFrame:
     """Write each benchmark family with those of its members that have facts."""
-    rows = Corpus.open(spark, data_dir).families_dim
+    rows = Corpus.open(spark, data_dir, ["benchmark_id"]).families_dim
     written = output_snapshot(spark, output_dir, snapshot_id).write("families_dim", rows)
     return written.drop("snapshot_id")
 
@@ -40,7 +41,7 @@ def models_dim(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT_ID
 ) -> DataFrame:
     """Write each root model with its spellings, variants, registry entry and organisation."""
-    rows = Corpus.open(spark, data_dir).models_dim
+    rows = Corpus.open(spark, data_dir, MODEL_NAMES).models_dim
     return pick(
         output_snapshot(spark, output_dir, snapshot_id).write("models_dim", rows),
         """model_key model_id display_name raw_model_ids leaf_model_ids variant_keys family

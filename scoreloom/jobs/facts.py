@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.jobs.common import SNAPSHOT_ID, output_snapshot, pick
 from scoreloom.operators import comparability, provenance
-from scoreloom.plans.corpus import ALL_DETAILS, Corpus
+from scoreloom.operators.results import RESULT_KEY
+from scoreloom.plans.corpus import Corpus
+from scoreloom.plans.details import DIVERGENCE, KEYS, PROVENANCE, VARIANTS
 from scoreloom.runtime.scratch import store
 
 
 def clean_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop missing and sentinel scores and superseded reports, and flag impossible scores."""
     return pick(
-        Corpus.open(spark, data_dir).cleaned_results,
+        Corpus.open(spark, data_dir, KEYS).cleaned_results,
         """record_path result_idx fact_id composite_slug model_key benchmark_key slice_key
         metric_key party group_id score metric_unit min_score max_score lower_is_better
         scale_anomaly""",
@@ -20,7 +22,7 @@ def clean_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provenance_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each fact how many organisations report its model and benchmark."""
-    facts = Corpus.open(spark, data_dir).facts
+    facts = Corpus.open(spark, data_dir, RESULT_KEY + PROVENANCE).facts
     return pick(
         provenance.with_provenance(provenance.with_reporting_orgs(facts, facts)),
         "record_path result_idx org_key reporting_orgs is_multi_source first_party_only",
@@ -29,7 +31,7 @@ def provenance_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def variant_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find measurements whose scores differ by more than their scale allows across setups."""
-    corpus = Corpus.open(spark, data_dir, ["setup"])
+    corpus = Corpus.open(spark, data_dir, VARIANTS)
     return pick(
         comparability.variant_divergence(corpus.cleaned_results),
         "group_id fact_count threshold basis differing_fields magnitude has_variant_divergence",
@@ -38,7 +40,7 @@ def variant_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def differing_setup_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain divergence by listing the values of every setup field that varies in a group."""
-    corpus = Corpus.open(spark, data_dir, ["setup", "reported_setup"])
+    corpus = Corpus.open(spark, data_dir, [*RESULT_KEY, *VARIANTS, "reported_setup"])
     values = comparability.setup_values(corpus.facts, corpus.variant_divergence)
     return pick(
         comparability.in_order_of_appearance(store(values, "setup_values")),
@@ -48,7 +50,7 @@ def differing_setup_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def organisation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each organisation's median and representative run where several report the same."""
-    organisations = Corpus.open(spark, data_dir, ["setup"]).organisation_scores
+    organisations = Corpus.open(spark, data_dir, DIVERGENCE).organisation_scores
     return pick(
         comparability.where_several_report(organisations),
         "group_id org_key org_name fact_count median_score record_path result_idx",
@@ -57,7 +59,7 @@ def organisation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_party_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find measurements on which organisations disagree by more than their scale allows."""
-    checked = Corpus.open(spark, data_dir, ["setup"]).divergences.where("org_count IS NOT NULL")
+    checked = Corpus.open(spark, data_dir, DIVERGENCE).divergences.where("org_count IS NOT NULL")
     names = {"cross_party_magnitude": "magnitude", "cross_party_differing_fields": "differing_fields"}
     return pick(
         checked.withColumnsRenamed(names),
@@ -70,7 +72,7 @@ def fact_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT_ID
 ) -> DataFrame:
     """Write the fact table with all details, and return each fact's keys and four signals."""
-    rows = Corpus.open(spark, data_dir, ALL_DETAILS).fact_table
+    rows = Corpus.open(spark, data_dir).fact_table
     return pick(
         output_snapshot(spark, output_dir, snapshot_id).write("fact_table", rows),
         """snapshot_id record_path result_idx fact_id composite_slug model_key benchmark_key

@@ -6,19 +6,19 @@ from scoreloom.functions import jsons
 from scoreloom.jobs.common import SNAPSHOT_ID, output_snapshot, pick
 from scoreloom.operators.relational import project
 from scoreloom.plans import documents
-from scoreloom.plans.corpus import SIGNAL_DETAILS
+from scoreloom.plans.details import CELLS, KEYS, SIGNALS, SLICES, SOURCE
 from scoreloom.plans.serving import Serving
 
 
 def hierarchy_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each composite's top-level benchmarks with their metrics and the one to show first."""
-    return Serving.open(spark, data_dir).hierarchy_benchmarks
+    return Serving.open(spark, data_dir, CELLS).hierarchy_benchmarks
 
 
 def hierarchy_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the slices under each top-level benchmark: sibling benchmarks and subject cuts."""
     return pick(
-        Serving.open(spark, data_dir).hierarchy_slices,
+        Serving.open(spark, data_dir, CELLS + SLICES).hierarchy_slices,
         "composite_slug benchmark_key slice_id origin display_name is_bare_stem metrics sources",
     )
 
@@ -26,7 +26,7 @@ def hierarchy_slices(spark: SparkSession, data_dir: str) -> DataFrame:
 def hierarchy_composites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll top-level benchmarks up to composites: dominant category, tags and summed signals."""
     return pick(
-        Serving.open(spark, data_dir, SIGNAL_DETAILS).hierarchy_composites,
+        Serving.open(spark, data_dir, SIGNALS + SOURCE).hierarchy_composites,
         """composite_slug benchmark_count category domains languages tasks results_total gap_count
         multi_source_count first_party_only_count variant_divergent cross_party_divergent
         completeness_avg""",
@@ -36,7 +36,7 @@ def hierarchy_composites(spark: SparkSession, data_dir: str) -> DataFrame:
 def hierarchy_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bucket composites into families, each with a layout, a headline benchmark and signals."""
     return pick(
-        Serving.open(spark, data_dir, SIGNAL_DETAILS).hierarchy_families,
+        Serving.open(spark, data_dir, SIGNALS + SOURCE).hierarchy_families,
         """family_key layout category composite_count benchmark_count evals_count results_total
         gap_count completeness_avg primary_composite primary_benchmark domains""",
     )
@@ -44,7 +44,7 @@ def hierarchy_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_suite_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the benchmarks that appear under two or more families, and mark their home family."""
-    return Serving.open(spark, data_dir).cross_suite_index
+    return Serving.open(spark, data_dir, KEYS).cross_suite_index
 
 
 def hierarchy_document(
@@ -54,7 +54,7 @@ def hierarchy_document(
 
     Returns each written entry of a family as JSON text, with its layout and number of benchmarks.
     """
-    serving = Serving.open(spark, data_dir, SIGNAL_DETAILS)
+    serving = Serving.open(spark, data_dir, CELLS + SIGNALS + SLICES + SOURCE)
     entries = documents.write_hierarchy(serving, output_snapshot(spark, output_dir, snapshot_id))
     benchmarks = "coalesce(flatten(composites.benchmarks), benchmarks, standalone_benchmarks)"
     return project(

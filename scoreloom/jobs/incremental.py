@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from scoreloom.jobs.common import output_folder, pick
 from scoreloom.operators import leaderboards
 from scoreloom.operators.relational import extend, lookup
-from scoreloom.plans.corpus import Corpus
 from scoreloom.plans.delivery import Delivery
+from scoreloom.plans.details import CELLS
 from scoreloom.plans.serving import Serving
 from scoreloom.runtime.scratch import store
 from scoreloom.runtime.threads import concurrently
@@ -74,16 +74,9 @@ def upsert_new_results(
     )
 
 
-def before_and_after_delivery(spark: SparkSession, data_dir: str) -> tuple[Corpus, Corpus]:
-    """The corpus of the record table, and the same with the accepted record files added."""
-    before = Corpus.open(spark, data_dir)
-    delivery = Delivery(spark, data_dir)
-    after = Corpus(lambda: records.with_delivery(before.records, delivery.records), before.curation)
-    return before, after
-
-
 def leaderboard_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what a delivery changes on the leaderboards: entries, exits, scores and positions."""
-    before, after = map(Serving, before_and_after_delivery(spark, data_dir))
+    before = Serving.open(spark, data_dir, CELLS)
+    after = Serving(before.corpus.after(Delivery(spark, data_dir)))
     old, new = concurrently(spark, lambda: before.ranked_cells, lambda: after.ranked_cells)
     return leaderboards.movement(old, new)

@@ -5,14 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from scoreloom.jobs.common import SNAPSHOT_ID, output_snapshot, pick
 from scoreloom.operators import indexes
 from scoreloom.plans import documents
-from scoreloom.plans.corpus import DOCUMENTATION_DETAILS, SIGNAL_DETAILS, Corpus
+from scoreloom.plans.corpus import Corpus
+from scoreloom.plans.details import CELLS, DOCUMENTATION, KIND, MODEL_NAMES, PARTY_FLAG, SIGNALS
 from scoreloom.plans.serving import Serving
 from scoreloom.sources.records import IGNORED_SOURCES
 
 
 def metric_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort each benchmark's metrics into display groups such as capability, cost and latency."""
-    corpus = Corpus.open(spark, data_dir, ["metric_kind"])
+    corpus = Corpus.open(spark, data_dir, KIND)
     return indexes.metric_groups(corpus.cleaned_results, corpus.metrics_dim).drop("metric_name")
 
 
@@ -20,7 +21,7 @@ def comparison_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT_ID
 ) -> DataFrame:
     """Write every eval's leaderboards as JSON, with shared ranks for ties, and return the cells."""
-    serving = Serving.open(spark, data_dir, ["metric_kind"])
+    serving = Serving.open(spark, data_dir, CELLS + KIND)
     snapshot = output_snapshot(spark, output_dir, snapshot_id)
     return pick(
         documents.write_comparison_index(serving, snapshot, labelled=False),
@@ -33,7 +34,7 @@ def model_peer_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT_ID
 ) -> DataFrame:
     """Write the inverse index, from each model to its score and rank on every leaderboard."""
-    serving = Serving.open(spark, data_dir, ["metric_kind"])
+    serving = Serving.open(spark, data_dir, CELLS + KIND)
     snapshot = output_snapshot(spark, output_dir, snapshot_id)
     return indexes.peer_index(documents.write_peer_index(serving, snapshot))
 
@@ -44,7 +45,7 @@ def benchmark_index(
     """Write, per benchmark, every composite that reports it and its primary metric there."""
     snapshot = output_snapshot(spark, output_dir, snapshot_id)
     return pick(
-        documents.write_benchmark_index(Serving.open(spark, data_dir), snapshot),
+        documents.write_benchmark_index(Serving.open(spark, data_dir, CELLS), snapshot),
         """benchmark_key composite_slug family_id parent_id primary_metric metric_name
         lower_is_better models_count avg_score top_score appearance_count appearance_order""",
     )
@@ -54,15 +55,16 @@ def corpus_manifest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT_ID
 ) -> DataFrame:
     """Write the manifest: exact counts of facts, models, evals, slices, composites and families."""
+    serving = Serving.open(spark, data_dir, PARTY_FLAG)
     snapshot = output_snapshot(spark, output_dir, snapshot_id)
-    return documents.write_manifest(Serving.open(spark, data_dir), snapshot, IGNORED_SOURCES)
+    return documents.write_manifest(serving, snapshot, IGNORED_SOURCES)
 
 
 def headline_reproducibility(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT_ID
 ) -> DataFrame:
     """Write how many measurements cannot be rerun and what they lack, overall and by category."""
-    serving = Serving.open(spark, data_dir, DOCUMENTATION_DETAILS)
+    serving = Serving.open(spark, data_dir, DOCUMENTATION)
     snapshot = output_snapshot(spark, output_dir, snapshot_id)
     return pick(
         documents.write_reproducibility_headline(serving, snapshot),
@@ -74,7 +76,7 @@ def headline_signals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT_ID
 ) -> DataFrame:
     """Write the corpus's completeness, provenance and comparability, overall and by category."""
-    serving = Serving.open(spark, data_dir, SIGNAL_DETAILS)
+    serving = Serving.open(spark, data_dir, SIGNALS)
     snapshot = output_snapshot(spark, output_dir, snapshot_id)
     return documents.write_signal_headlines(serving, snapshot).drop("gap_count")
 
@@ -85,6 +87,6 @@ def headline_rollups(
     """Write developers, model families, composites and categories, the most evaluated first."""
     snapshot = output_snapshot(spark, output_dir, snapshot_id)
     return pick(
-        documents.write_rollups(Serving.open(spark, data_dir), snapshot),
+        documents.write_rollups(Serving.open(spark, data_dir, CELLS + MODEL_NAMES), snapshot),
         "dimension name model_count benchmark_count evaluation_count position",
     )

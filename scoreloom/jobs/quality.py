@@ -6,19 +6,20 @@ from scoreloom.jobs.common import pick
 from scoreloom.jobs.results import resolved_results
 from scoreloom.operators import cards, metric_metadata, reports, resolution
 from scoreloom.operators.resolution import ENTITY_TYPES
-from scoreloom.plans.corpus import SIGNAL_DETAILS, Corpus
+from scoreloom.plans.corpus import Corpus
+from scoreloom.plans.details import IDS, KEYS, KIND, PARTY_FLAG, SIGNALS, VARIANTS
 from scoreloom.runtime.scratch import store
 from scoreloom.runtime.threads import concurrently
 
 
 def drop_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account per source for every result that did not become a fact."""
-    return Corpus.open(spark, data_dir).drop_report
+    return Corpus.open(spark, data_dir, KEYS).drop_report
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up a run's health: unresolved names, anomalies, divergent groups and completeness."""
-    corpus = Corpus.open(spark, data_dir, [*SIGNAL_DETAILS, "org_id", "harness_id"])
+    corpus = Corpus.open(spark, data_dir, [*SIGNALS, *IDS, "scale_anomaly"])
     return pick(
         reports.run_summary(*corpus.fetch("documented_facts", "divergences")),
         """fact_count unresolved_model unresolved_benchmark unresolved_metric unresolved_org
@@ -39,24 +40,24 @@ def alias_collapse(
     spark: SparkSession, data_dir: str, more_than: int = 5, top: int = 20
 ) -> DataFrame:
     """Find the canonical ids that absorb suspiciously many raw names, a sign of lost detail."""
-    facts = Corpus.open(spark, data_dir, ["org_id", "harness_id"]).cleaned_results
+    facts = Corpus.open(spark, data_dir, IDS).cleaned_results
     return reports.alias_collapse(facts, more_than, top)
 
 
 def scale_anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break down the scores that contradict their metric's scale, by unit and kind."""
-    return reports.scale_anomalies(Corpus.open(spark, data_dir, ["metric_kind"]).cleaned_results)
+    return reports.scale_anomalies(Corpus.open(spark, data_dir, KIND).cleaned_results)
 
 
 def unit_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find measurements reported in several units, and facts judged by the wrong threshold."""
-    corpus = Corpus.open(spark, data_dir, ["setup"])
+    corpus = Corpus.open(spark, data_dir, VARIANTS)
     return reports.unit_conflicts(corpus.facts, corpus.variant_divergence)
 
 
 def verified_flag_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track how often the flag that decides the party is filled, in the aggregator and outside."""
-    return reports.verified_flag_coverage(Corpus.open(spark, data_dir).cleaned_results)
+    return reports.verified_flag_coverage(Corpus.open(spark, data_dir, PARTY_FLAG).cleaned_results)
 
 
 def declared_party_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +82,7 @@ def inference_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count broken card files, orphans, collisions, misshapen sections and missing cards."""
-    corpus = Corpus.open(spark, data_dir)
+    corpus = Corpus.open(spark, data_dir, KEYS)
     return cards.quality_report(
         *corpus.fetch("curation.card_files", "curation.matched_cards", "appearances")
     )

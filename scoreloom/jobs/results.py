@@ -8,12 +8,11 @@ from scoreloom.jobs.common import pick
 from scoreloom.operators import documentation, metric_metadata, resolution, results
 from scoreloom.operators.resolution import ENTITY_TYPES
 from scoreloom.operators.results import RESULT_KEY, result_rows
-from scoreloom.plans.corpus import FLATTENED_DETAILS, Corpus
+from scoreloom.plans.corpus import Corpus
+from scoreloom.plans.details import FLATTENED, IDS, KEYS, RAW_NAMES, STRATEGIES, TIMES
 from scoreloom.runtime.threads import concurrently
 from scoreloom.sources.records import read_records
 
-_RAW_NAMES = tuple(f"{kind}_raw" for kind in ENTITY_TYPES)
-
 
 def resolved_results(corpus: Corpus, kinds: Sequence[str], columns: Iterable[str]) -> DataFrame:
     """Results with the given columns and the ids of only the given entity types."""
@@ -45,14 +44,13 @@ def explode_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_entity_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the raw model, benchmark, metric, organisation and harness name of every result."""
-    return result_rows(read_records(spark, data_dir), [*RESULT_KEY, *_RAW_NAMES])
+    return result_rows(read_records(spark, data_dir), [*RESULT_KEY, *RAW_NAMES])
 
 
 def resolve_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve all five raw names to canonical ids, and tell how. Unresolved results stay."""
     rows = resolved_results(Corpus.open(spark, data_dir), ENTITY_TYPES, [])
-    outcome = (f"{kind}_{part}" for part in ("id", "strategy") for kind in ENTITY_TYPES)
-    return rows.selectExpr(*RESULT_KEY, *outcome)
+    return rows.selectExpr(*RESULT_KEY, *IDS, *STRATEGIES)
 
 
 def metric_scales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,13 +74,12 @@ def metric_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten uncertainty, setup and sample-file fields; loose structures become JSON text."""
-    return result_rows(read_records(spark, data_dir), [*RESULT_KEY, *FLATTENED_DETAILS])
+    return result_rows(read_records(spark, data_dir), [*RESULT_KEY, *FLATTENED])
 
 
 def result_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read when each result was run and retrieved, and when its benchmark was last updated."""
-    times = ["evaluated_at", "retrieved_at", "benchmark_updated_at"]
-    return result_rows(read_records(spark, data_dir), [*RESULT_KEY, *times])
+    return result_rows(read_records(spark, data_dir), [*RESULT_KEY, *TIMES])
 
 
 def setup_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +90,7 @@ def setup_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every result its keys, its reporting party and its comparability group."""
     return pick(
-        Corpus.open(spark, data_dir).staged_results,
+        Corpus.open(spark, data_dir, KEYS).staged_results,
         """record_path result_idx composite_slug model_key benchmark_key slice_key metric_key party
         group_id""",
     )

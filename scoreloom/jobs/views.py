@@ -7,10 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from scoreloom.functions.sql import quote
 from scoreloom.jobs.common import SNAPSHOT_ID, output_snapshot, pick
 from scoreloom.operators import eval_views, leaderboards, model_views
-from scoreloom.operators.model_views import EVIDENCE_INPUTS
 from scoreloom.operators.relational import aggregate, stack_up
-from scoreloom.operators.result_views import RUN_INPUTS
-from scoreloom.plans.corpus import ALL_DETAILS, SIGNAL_DETAILS, Corpus
+from scoreloom.plans.corpus import Corpus
+from scoreloom.plans.details import (
+    CELLS,
+    EVIDENCE,
+    MODEL_NAMES,
+    REPRESENTATIVE_RUN,
+    SIGNALS,
+    SLICES,
+)
 from scoreloom.plans.serving import Serving
 from scoreloom.plans.snapshots import NESTED_VIEWS
 from scoreloom.runtime.threads import concurrently
@@ -19,7 +25,7 @@ from scoreloom.runtime.threads import concurrently
 def leaderboard_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce facts to one score per composite, model, benchmark and metric, and rank the models."""
     return pick(
-        Serving.open(spark, data_dir).ranked_cells,
+        Serving.open(spark, data_dir, CELLS).ranked_cells,
         """composite_slug model_key benchmark_key metric_key fact_count score coverage record_path
         result_idx metric_unit lower_is_better position total percentile""",
     )
@@ -27,7 +33,7 @@ def leaderboard_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the four quality signals up from facts to leaderboard cells."""
-    facts = Corpus.open(spark, data_dir, SIGNAL_DETAILS).fact_table
+    facts = Corpus.open(spark, data_dir, SIGNALS).fact_table
     return leaderboards.cell_signals(facts).drop("coverage")
 
 
@@ -35,7 +41,8 @@ def results_view(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT_ID
 ) -> DataFrame:
     """Write every cell with its routes, signals, display context and representative run."""
-    rows = Serving.open(spark, data_dir, [*SIGNAL_DETAILS, *RUN_INPUTS]).results_view
+    details = CELLS + SIGNALS + MODEL_NAMES + REPRESENTATIVE_RUN
+    rows = Serving.open(spark, data_dir, details).results_view
     return pick(
         output_snapshot(spark, output_dir, snapshot_id).write("results_view", rows),
         """composite_slug model_key benchmark_key metric_key score position fact_count eval_route
@@ -48,7 +55,7 @@ def models_view(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT_ID
 ) -> DataFrame:
     """Write every model with its coverage, scores, signal summaries, evidence and top scores."""
-    rows = Serving.open(spark, data_dir, [*SIGNAL_DETAILS, *EVIDENCE_INPUTS]).models_view
+    rows = Serving.open(spark, data_dir, CELLS + SIGNALS + MODEL_NAMES + EVIDENCE).models_view
     return pick(
         output_snapshot(spark, output_dir, snapshot_id).write("models_view", rows),
         """model_key evaluations_count benchmarks_count verification_ratio score_min score_max
@@ -60,19 +67,19 @@ def models_view(
 
 def model_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise who evaluated each model, with which tools and setups, and how recently."""
-    return model_views.evidence(Corpus.open(spark, data_dir, EVIDENCE_INPUTS).cleaned_results)
+    return model_views.evidence(Corpus.open(spark, data_dir, EVIDENCE).cleaned_results)
 
 
 def model_top_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick each model's best score in every benchmark category."""
-    return Serving.open(spark, data_dir).model_top_scores
+    return Serving.open(spark, data_dir, CELLS).model_top_scores
 
 
 def evals_view(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT_ID
 ) -> DataFrame:
     """Write every eval with its primary metric, best and worst model, signals, subtasks and card."""
-    rows = Serving.open(spark, data_dir, SIGNAL_DETAILS).evals_view
+    rows = Serving.open(spark, data_dir, CELLS + SIGNALS + SLICES).evals_view
     return pick(
         output_snapshot(spark, output_dir, snapshot_id).write("evals_view", rows),
         """composite_slug benchmark_key metrics_count primary_metric models_count lower_is_better
@@ -83,7 +90,7 @@ def evals_view(
 def eval_signal_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the four signals for each eval, on its primary metric."""
     return pick(
-        Serving.open(spark, data_dir, SIGNAL_DETAILS).eval_signals,
+        Serving.open(spark, data_dir, SIGNALS).eval_signals,
         """composite_slug benchmark_key results_total gap_count completeness_avg multi_source_count
         first_party_only_count first_party_count third_party_count collaborative_count
         third_party_ratio variant_checked cross_party_checked variant_divergent
@@ -93,18 +100,19 @@ def eval_signal_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eval_score_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pivot each eval's leaderboard to one row per model, with all its metrics side by side."""
-    return eval_views.score_matrix(Serving.open(spark, data_dir).cells)
+    return eval_views.score_matrix(Serving.open(spark, data_dir, CELLS).cells)
 
 
 def eval_subtasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each eval down by subject slice, with model counts and top scores per metric."""
-    return eval_views.with_subtask_counts(Serving.open(spark, data_dir).eval_subtasks)
+    serving = Serving.open(spark, data_dir, [*SLICES, "score", "lower_is_better"])
+    return eval_views.with_subtask_counts(serving.eval_subtasks)
 
 
 def eval_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """List who reported on each eval and where its per-sample result files are."""
     return pick(
-        Serving.open(spark, data_dir, ["instance_file_path"]).eval_sources,
+        Serving.open(spark, data_dir, [*CELLS, "instance_file_path"]).eval_sources,
         """composite_slug benchmark_key evaluator_names parties url_count sample_urls
         models_with_instances""",
     )
@@ -117,7 +125,7 @@ def nested_serving_views(
 
     Returns, per written view, its rows and the leaderboard cells that they account for.
     """
-    serving = Serving.open(spark, data_dir, ALL_DETAILS)
+    serving = Serving.open(spark, data_dir)
     snapshot = output_snapshot(spark, output_dir, snapshot_id)
     cells_in_row = {
         "nested_results": "1",

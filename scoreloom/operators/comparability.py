@@ -20,7 +20,9 @@ _REPRESENTATIVE_ORDER = ("score", "evaluation_id", "record_path", "result_idx")
 
 def in_groups(facts: DataFrame) -> DataFrame:
     """The facts that can be compared, because their model, benchmark and metric are named."""
-    return facts.where("group_id IS NOT NULL")
+    return facts.where(
+        "model_key IS NOT NULL AND benchmark_key IS NOT NULL AND metric_key IS NOT NULL"
+    )
 
 
 def variant_divergence(facts: DataFrame) -> DataFrame:

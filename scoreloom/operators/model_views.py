@@ -15,18 +15,6 @@ from scoreloom.operators.relational import (
     with_zeros,
 )
 
-# The result columns that ``evidence`` needs on top of those of every fact.
-EVIDENCE_INPUTS = (
-    "setup",
-    "has_temperature",
-    "has_top_p",
-    "has_max_tokens",
-    "org_id",
-    "library_name",
-    "library_version",
-    "evaluated_at",
-)
-
 CATEGORY_COUNTS = {
     f"{category.lower()}_count": f"count_if(category = {quote(category)})"
     for category in CATEGORIES

@@ -20,9 +20,11 @@ from scoreloom.operators.relational import (
     project,
     with_group_measures,
 )
-from scoreloom.runtime.scratch import store
+from scoreloom.runtime.scratch import estimated_bytes, store
 from scoreloom.runtime.session import hot_group_rows
 
+_TYPICAL_ROW_BYTES = 64
+
 
 def numbered(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Sql], with_rank: bool = False
@@ -84,12 +86,16 @@ def _split_by_group_size(
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary groups, and those of hot groups if there are any.
 
-    Groups are counted by a hash of their keys to keep that shuffle narrow. A collision can only
-    send an ordinary group down the path for hot ones, which is just as exact.
+    A table that would fit one task as a whole needs no counting. Otherwise groups are counted by a
+    hash of their keys to keep that shuffle narrow. A collision can only send an ordinary group
+    down the path for hot ones, which is just as exact.
     """
+    limit = hot_group_rows(rows.sparkSession)
+    if estimated_bytes(rows) <= limit * _TYPICAL_ROW_BYTES:
+        return rows, None
     hashed = extend(rows, _group=f"xxhash64({', '.join(keys)})")
     sizes = aggregate(hashed, ["_group"], _rows="count(*)")
-    hot_groups = sizes.where(f"_rows > {hot_group_rows(rows.sparkSession)}").select("_group")
+    hot_groups = sizes.where(f"_rows > {limit}").select("_group")
     if hot_groups.isEmpty():
         return rows, None
     hot_groups = store(hot_groups, "hot_groups")

@@ -9,11 +9,6 @@ from scoreloom.operators.metric_metadata import with_metric_name
 from scoreloom.operators.relational import extend, lookup, project
 from scoreloom.operators.results import RESULT_KEY
 
-_RUN_SETUP = ("temperature", "top_p", "max_tokens", "reasoning")
-
-# The result columns that describe a cell's representative run.
-RUN_INPUTS = ("evaluated_at", "source_type", *_RUN_SETUP)
-
 
 def with_routes(cells: DataFrame) -> DataFrame:
     return extend(
@@ -40,7 +35,7 @@ def results_view(
         source_info=struct(
             source_organization_name="org_raw", source_type="source_type", party="party"
         ),
-        run_setup=struct(*_RUN_SETUP),
+        run_setup=struct("temperature", "top_p", "max_tokens", "reasoning"),
     )
     benchmarks = project(
         benchmarks_dim,

@@ -119,6 +119,8 @@ DERIVED_COLUMNS: dict[str, Derived] = {
     **{f"has_{name}": Derived(f"{name} IS NOT NULL", [name]) for name in FLAGGED_FIELDS},
 }
 
+ALL_COLUMNS = frozenset(["result_idx", *RECORD_COLUMNS, *RESULT_FIELDS, *DERIVED_COLUMNS])
+
 
 def record_rows(records: DataFrame, columns: Iterable[str]) -> DataFrame:
     """One flat row per record."""
@@ -128,11 +130,10 @@ def record_rows(records: DataFrame, columns: Iterable[str]) -> DataFrame:
 def result_rows(records: DataFrame, columns: Iterable[str]) -> DataFrame:
     """One flat row per result. ``result_idx`` is its position in the record, from 0."""
     wanted = {name: DERIVED_COLUMNS.get(name, Derived(name, [name])) for name in columns}
-    reads = {name for column in wanted.values() for name in column.reads} - {"result_idx"}
-    unknown = reads - RECORD_COLUMNS.keys() - RESULT_FIELDS.keys()
-    if unknown:
+    if unknown := wanted.keys() - ALL_COLUMNS:
         raise ValueError(f"results have no columns {sorted(unknown)}")
 
+    reads = {name for column in wanted.values() for name in column.reads}
     shared = {name: value for name, value in RECORD_COLUMNS.items() if name in reads}
     # Some leaf has to be read even if it only tells how many results a record has.
     leaves = [name for name in RESULT_FIELDS if name in reads] or ["reported_lower_is_better"]

@@ -15,20 +15,16 @@ from scoreloom.operators import (
     resolution,
     staging,
 )
-from scoreloom.operators.results import FLAGGED_FIELDS, result_rows
+from scoreloom.operators.results import ALL_COLUMNS, result_rows
 from scoreloom.plans.curation import Curation
+from scoreloom.plans.delivery import Delivery
+from scoreloom.plans.details import EVERYTHING, KEYS
 from scoreloom.plans.tables import Definition, Tables, reused_table, table
 from scoreloom.runtime.threads import shared_property
-from scoreloom.sources.records import read_records
+from scoreloom.sources.records import read_records, with_delivery
 
 # The result columns that every fact is made from.
-_ESSENTIALS = (
-    *cleaning.CLEANING_INPUTS,
-    *staging.STAGING_INPUTS,
-    *metric_metadata.SCALE_INPUTS,
-    "evaluation_id",
-    "org_raw",
-)
+_ESSENTIALS = (*cleaning.CLEANING_INPUTS, *staging.STAGING_INPUTS, *metric_metadata.SCALE_INPUTS)
 
 # Details that take a join, with the result columns that they are worked out from.
 _JOINED_DETAILS = {
@@ -37,61 +33,12 @@ _JOINED_DETAILS = {
     "metric_kind": metric_metadata.KIND_INPUTS,
 }
 
-# The details that ``documented_facts`` needs, and those that ``fact_table`` needs.
-DOCUMENTATION_DETAILS = (*documentation.REPRODUCIBILITY_INPUTS, *documentation.COMPLETENESS_INPUTS)
-SIGNAL_DETAILS = (*DOCUMENTATION_DETAILS, "setup")
-
-# The nested parts of a result as flat columns.
-FLATTENED_DETAILS = (
-    "score_se",
-    "ci_lower",
-    "ci_upper",
-    "ci_level",
-    "n_samples",
-    "temperature",
-    "top_p",
-    "top_k",
-    "max_tokens",
-    "reasoning",
-    "prompt_template",
-    "instance_file_path",
-    "instance_file_format",
-    "instance_rows",
-    "agentic_json",
-    "plan_json",
-    "limits_json",
-    "metric_details_json",
-)
-
-# Everything that the warehouse keeps about a fact.
-ALL_DETAILS = (
-    *_JOINED_DETAILS,
-    *SIGNAL_DETAILS,
-    *FLATTENED_DETAILS,
-    *(f"has_{field}" for field in FLAGGED_FIELDS),
-    "result_id",
-    "given_result_id",
-    "evaluated_at",
-    "retrieved_at",
-    "benchmark_updated_at",
-    "source_name",
-    "org_url",
-    "declared_relationship",
-    "library_name",
-    "library_version",
-    "inference_platform",
-    "inference_engine",
-    "sandbox_json",
-    "generation_details_json",
-)
-
 
 class Corpus(Tables):
     """The tables that follow from a set of records and the curated knowledge about them.
 
-    Facts always have their keys, score and scale. ``details`` names further columns for them to
-    carry: any that ``result_rows`` offers, and ``org_id``, ``harness_id`` and ``metric_kind``.
-    What is not asked for is never read from the records. ``records`` may be a function, which is
+    ``details`` names the columns that the facts carry; see ``scoreloom.plans.details``. What is
+    left out is neither read from the records nor shuffled. ``records`` may be a function, which is
     only called if some table needs them.
     """
 
@@ -99,20 +46,30 @@ class Corpus(Tables):
         self,
         records: DataFrame | Definition,
         curation: Curation,
-        details: Iterable[str] = (),
+        details: Iterable[str] = EVERYTHING,
         aggregator: str = staging.AGGREGATOR_SOURCE,
     ):
         super().__init__(curation.spark, curation.shelf)
         self._records = records
         self.curation = curation
-        self.details = tuple(details)
+        self.details = tuple(dict.fromkeys([*KEYS, *details]))
         self.aggregator = aggregator
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, details: Iterable[str] = ()) -> "Corpus":
+    def open(
+        cls, spark: SparkSession, data_dir: str, details: Iterable[str] = EVERYTHING
+    ) -> "Corpus":
         """The corpus of a folder that holds the record table, the registry and the cards."""
         return cls(read_records(spark, data_dir), Curation(spark, data_dir), details)
 
+    def after(self, delivery: Delivery) -> "Corpus":
+        """This corpus with the delivered records added."""
+
+        def records() -> DataFrame:
+            return with_delivery(self.records, delivery.records)
+
+        return Corpus(records, self.curation, self.details, self.aggregator)
+
     @shared_property
     def records(self) -> DataFrame:
         return self._records if isinstance(self._records, DataFrame) else self._records()
@@ -144,8 +101,9 @@ class Corpus(Tables):
 
     @table
     def results(self) -> DataFrame:
-        columns = [name for detail in self.details for name in _JOINED_DETAILS.get(detail, [detail])]
-        return result_rows(self.records, [*_ESSENTIALS, *columns])
+        needed = (name for detail in self.details for name in _JOINED_DETAILS.get(detail, [detail]))
+        optional = [name for name in needed if name in ALL_COLUMNS]
+        return result_rows(self.records, [*_ESSENTIALS, *optional])
 
     @table
     def staged_results(self) -> DataFrame:
@@ -169,7 +127,7 @@ class Corpus(Tables):
 
     @reused_table
     def facts(self) -> DataFrame:
-        return self.cleaned_results
+        return self.cleaned_results.selectExpr(*self.details)
 
     @table
     def drop_report(self) -> DataFrame:

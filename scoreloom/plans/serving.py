@@ -17,6 +17,7 @@ from scoreloom.operators import (
     result_views,
 )
 from scoreloom.plans.corpus import Corpus
+from scoreloom.plans.details import EVERYTHING
 from scoreloom.plans.tables import Tables, reused_table, table
 
 
@@ -29,7 +30,9 @@ class Serving(Tables):
         self.curation = corpus.curation
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, details: Iterable[str] = ()) -> "Serving":
+    def open(
+        cls, spark: SparkSession, data_dir: str, details: Iterable[str] = EVERYTHING
+    ) -> "Serving":
         return cls(Corpus.open(spark, data_dir, details))
 
     # Leaderboards

@@ -47,3 +47,8 @@ def store(rows: DataFrame, name: str) -> DataFrame:
     folder = scratch_folder(spark, name)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a table's size: that of its files, and far more after any join."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

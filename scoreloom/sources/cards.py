@@ -7,7 +7,7 @@ from scoreloom.functions.sql import matches, quote
 from scoreloom.functions.text import normal_form
 from scoreloom.operators.relational import evaluate_once, extend, first_row, project
 from scoreloom.runtime.session import prepare
-from scoreloom.sources.files import find_table, read_tree
+from scoreloom.sources.files import find_table, read_parquet, read_tree
 
 CARD_FILE_TABLE = "card_files"
 BUNDLE_FILE = "benchmark-metadata.json"
@@ -21,7 +21,7 @@ def read_card_files(spark: SparkSession, folder: str) -> DataFrame:
     location = find_table(prepare(spark), folder, CARD_FILE_TABLE)
     if location is None:
         return read_tree(spark, folder, [BUNDLE_FILE, CARD_FOLDER]).select("file_path", "content")
-    return spark.read.schema("file_path string, content string").parquet(location)
+    return read_parquet(spark, location, "file_path string, content string")
 
 
 def load_cards(files: DataFrame) -> DataFrame:

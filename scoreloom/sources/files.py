@@ -26,11 +26,27 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return project(spark.range(0), **nulls)
 
 
+def read_parquet(
+    spark: SparkSession, location: str, schema: StructType | str | None = None
+) -> DataFrame:
+    """A Parquet file or a folder of them. Without a schema, Spark runs a job to find it."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(folders.escape_glob(location))
+
+
+def spread_out(rows: DataFrame, location: str) -> DataFrame:
+    """Deal the rows of a single file out to all cores; it may be one unsplittable row group."""
+    spark = rows.sparkSession
+    if folders.is_file(spark, location):
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows
+
+
 def read_or_empty(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
     """A Parquet table that has no rows as long as nothing was written to it."""
     if not folders.exists(spark, location):
         return empty_table(spark, schema)
-    return spark.read.schema(schema).parquet(location)
+    return read_parquet(spark, location, schema)
 
 
 def read_tree(spark: SparkSession, root: str, entries: Sequence[str]) -> DataFrame:

@@ -10,9 +10,9 @@ from scoreloom.functions import jsons
 from scoreloom.functions.sql import Sql, first_case, is_in, quote
 from scoreloom.operators.relational import aggregate, evaluate_once, extend, project
 from scoreloom.runtime.session import prepare
-from scoreloom.sources.files import FILE_SCHEMA, find_table, read_tree
+from scoreloom.sources.files import FILE_SCHEMA, find_table, read_parquet, read_tree, spread_out
 from scoreloom.sources.schema import LOADED_DOCUMENT_SCHEMA, RECORD_SCHEMA
-from scoreloom.sources.validation import first_violation
+from scoreloom.sources.validation import first_fault
 
 RECORD_TABLE = "eval_records"
 RECORD_FILE_TABLE = "record_files"
@@ -53,7 +53,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     location = find_table(prepare(spark), folder, RECORD_TABLE)
     if location is None:
         raise InputError(f"{folder} has no table {RECORD_TABLE}")
-    return spark.read.schema(RECORD_SCHEMA).parquet(location)
+    return read_parquet(spark, location, RECORD_SCHEMA)
 
 
 def read_record_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +61,7 @@ def read_record_files(spark: SparkSession, folder: str) -> DataFrame:
     location = find_table(prepare(spark), folder, RECORD_FILE_TABLE)
     if location is None:
         return read_tree(spark, folder, [RECORD_TREE])
-    return spark.read.schema(FILE_SCHEMA).parquet(location)
+    return spread_out(read_parquet(spark, location, FILE_SCHEMA), location)
 
 
 def with_source(files: DataFrame) -> DataFrame:
@@ -85,36 +85,35 @@ def list_sources(files: DataFrame, choice: SourceChoice) -> DataFrame:
 def check_files(files: DataFrame, choice: SourceChoice = SourceChoice()) -> DataFrame:
     """Parse and validate the JSON files of the chosen sources, each in the task that reads it.
 
-    Adds the parsed ``document``, a ``status`` and, unless that is 'accepted', the ``reason``.
+    Adds the parsed ``document``, the typed ``record``, a ``status`` and, unless that is
+    'accepted', the ``reason``.
     """
     files = with_source(files)
     files = files.where(f"{choice.is_chosen(files)} AND endswith(file_path, '.json')")
-    parsed = evaluate_once(files, "document", jsons.parse("content"))
-    is_object = jsons.is_object("document")
+    parsed = evaluate_once(files, "document", jsons.parse("content")).drop("content")
+    typed = jsons.get("document", "$", LOADED_DOCUMENT_SCHEMA.simpleString())
     reason = first_case(
         [
-            ("content IS NULL", "'the file cannot be read'"),
-            ("document IS NULL", "'the file is not exactly one JSON value'"),
-            (f"NOT {is_object}", "'the document is not a JSON object'"),
+            ("document IS NULL", "'the file is unreadable or not exactly one JSON value'"),
+            ("record IS NULL", "'the document is not a JSON object'"),
         ],
-        otherwise=first_violation("document"),
+        otherwise=first_fault("document", "record"),
     )
     status = first_case(
         [
             ("reason IS NULL", "'accepted'"),
             ("document IS NULL", "'read_error'"),
-            (is_object, "'validation_error'"),
+            ("record IS NULL", "'not_a_dict'"),
         ],
-        otherwise="'not_a_dict'",
+        otherwise="'validation_error'",
     )
-    return extend(evaluate_once(parsed, "reason", reason), status=status).drop("content")
+    judged = evaluate_once(evaluate_once(parsed, "record", typed), "reason", reason)
+    return extend(judged, status=status)
 
 
 def load_files(files: DataFrame, choice: SourceChoice = SourceChoice()) -> DataFrame:
-    """Like ``check_files``, with a typed ``record`` in place of each accepted document."""
-    typed = jsons.get("document", "$", LOADED_DOCUMENT_SCHEMA.simpleString())
-    checked = check_files(files, choice)
-    return extend(checked, record=f"IF(reason IS NULL, {typed}, NULL)").drop("document")
+    """Like ``check_files``, but without the documents, which only audits need."""
+    return check_files(files, choice).drop("document")
 
 
 def accepted_records(loaded: DataFrame, *keep: str) -> DataFrame:

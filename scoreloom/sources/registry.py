@@ -10,7 +10,7 @@ from scoreloom.functions import jsons
 from scoreloom.functions.sql import Sql, quote
 from scoreloom.operators.relational import aggregate, project, stack_up, unpivot
 from scoreloom.runtime.session import prepare
-from scoreloom.sources.files import find_table
+from scoreloom.sources.files import find_table, read_parquet
 
 ALIAS_TABLE = "entity_aliases"
 OVERRIDE_TABLE = "registry_overrides"
@@ -68,7 +68,7 @@ ENTITY_TABLES = tuple(table for table in SCHEMAS if table != OVERRIDE_TABLE)
 def read_registry_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One table in its declared schema. A table that is missing has no rows."""
     location = find_table(prepare(spark), folder, table)
-    stored = spark.range(0).drop("id") if location is None else spark.read.parquet(location)
+    stored = spark.range(0).drop("id") if location is None else read_parquet(spark, location)
     return conform(stored, SCHEMAS[table])
 
 

@@ -1,103 +1,137 @@
-"""The rules of the record schema, as one Spark SQL expression over a parsed document."""
+"""The record schema as Spark SQL expressions that name a document's first fault.
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+Validation has two halves. JSON types and unknown keys can only be seen in the parsed document,
+because a cast would quietly convert or drop them. Everything else is checked on the typed record.
+"""
+
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
 from scoreloom.functions import jsons
-from scoreloom.functions.sql import Sql, first_case, is_in, quote, text_array
+from scoreloom.functions.sql import Sql, is_in, matches, quote, text_array
 from scoreloom.sources.schema import DOCUMENT_SCHEMA, FLAG, NUMBER, TEXT, WHOLE
 
-# The variant types that JSON values of each declared type are parsed to.
-_VARIANT_TYPES = {
-    TEXT: ("STRING",),
-    FLAG: ("BOOLEAN",),
-    NUMBER: ("BIGINT", "DECIMAL", "DOUBLE"),
-    WHOLE: ("BIGINT", "DECIMAL", "DOUBLE"),
-}
+_RECORD = StructField("record", DOCUMENT_SCHEMA, False, {"closed": True})
 
+# How Spark names the JSON values that fit each declared type.
+_ANY_NUMBER = r"BIGINT|DOUBLE|DECIMAL\(\d+,\d+\)"
+_TYPE_NAMES = {TEXT: "STRING", FLAG: "BOOLEAN", NUMBER: _ANY_NUMBER, WHOLE: _ANY_NUMBER}
 
-@dataclass(frozen=True)
-class _Place:
-    """A value: the variant that it is in, its path there, and what messages call it."""
 
-    variant: Sql
-    path: str
-    label: str
+def first_fault(document: Sql, record: Sql) -> Sql:
+    """Why a JSON object is no valid record, or null. ``record`` is the object cast to a struct."""
+    # One match on the name of the document's type clears nearly every file. Only the others pay
+    # for a look at each field, which has the last word.
+    looks_right = matches(f"schema_of_variant({document})", rf"^{_usual_type_name(_RECORD)}\z")
+    type_fault = _type_fault(_RECORD, _Place(document, "$", _RECORD.name))
+    rule_fault = _first_of(_rule_faults(_RECORD, record, _RECORD.name))
+    return f"coalesce(IF({looks_right}, NULL, {type_fault}), {rule_fault})"
 
-    def child(self, name: str) -> "_Place":
-        return _Place(self.variant, f"{self.path}.{name}", f"{self.label}.{name}")
 
-    def read(self, data_type: str) -> Sql:
-        return jsons.get(self.variant, self.path, data_type)
+def _first_of(faults: Iterable[Sql]) -> Sql:
+    return f"coalesce({', '.join([*faults, 'string(NULL)'])})"
+
 
-    def is_present(self) -> Sql:
-        return jsons.is_present(self.variant, self.path)
+def _first_among(members: Sql, fault_of_member: Sql) -> Sql:
+    return f"aggregate({members}, string(NULL), (found, member) -> nvl(found, {fault_of_member}))"
 
-    def fault(self, problem: str) -> Sql:
-        return quote(f"{self.label} {problem}")
 
+def _fault_if(condition: Sql, label: str, problem: str) -> Sql:
+    return f"IF({condition}, {quote(f'{label} {problem}')}, NULL)"
 
-def first_violation(document: Sql) -> Sql:
-    """A message on the first rule that the document breaks; null if it is a valid record."""
-    record = StructField("record", DOCUMENT_SCHEMA, False, {"closed": True})
-    return _violation(record, _Place(document, "$", record.name))
 
+def _member_of(container: ArrayType | MapType) -> StructField:
+    is_list = isinstance(container, ArrayType)
+    return StructField("member", container.elementType if is_list else container.valueType, False)
 
-def _violation(field: StructField, place: _Place) -> Sql:
-    wrong = place.fault("has the wrong type")
-    absent = "NULL" if field.nullable else place.fault("is missing")
-    misfit = f"IF({place.is_present()}, {wrong}, {absent})"
+
+def _usual_type_name(field: StructField) -> str:
+    """A pattern for type names that prove all types right. Some right ones do not match it."""
     data_type = field.dataType
-    if isinstance(data_type, StructType):
-        fits = jsons.is_object(place.variant, place.path)
-        return f"IF({fits}, coalesce({', '.join(_object_violations(field, place))}), {misfit})"
-    if isinstance(data_type, ArrayType | MapType):
-        return _member_violation(data_type, place, misfit)
+    if isinstance(data_type, ArrayType):
+        name = f"ARRAY<{_usual_type_name(_member_of(data_type))}>"
+    elif isinstance(data_type, MapType):
+        name = rf"OBJECT<(?:\w+: {_usual_type_name(_member_of(data_type))}(?:, )?)*+>"
+    elif isinstance(data_type, StructType):
+        entries = [f"{member.name}: {_usual_type_name(member)}" for member in data_type]
+        if not field.metadata.get("closed"):
+            scalar = f"(?:VOID|STRING|BOOLEAN|{_ANY_NUMBER})"
+            entries.append(rf"(?!(?:{'|'.join(data_type.names)}):)\w+: (?:{scalar}|ARRAY<{scalar}>)")
+        name = f"OBJECT<(?:(?:{'|'.join(entries)})(?:, )?)*+>"
+    else:
+        name = "BIGINT" if data_type == WHOLE else _TYPE_NAMES[data_type]
+    return f"(?:{name}|VOID)"
 
-    allowed = _VARIANT_TYPES[data_type] + (("VOID",) if field.nullable else ())
-    found = f"substring_index(coalesce({jsons.type_at(place.variant, place.path)}, 'VOID'), '(', 1)"
-    return first_case([(f"NOT {is_in(found, allowed)}", misfit), *_value_rules(field, place)])
 
+class _Place(NamedTuple):
+    """A value: the variant that it is in, its path there, and what messages call it."""
 
-def _object_violations(field: StructField, place: _Place) -> Iterator[Sql]:
-    if field.metadata.get("closed"):
-        keys = f"map_keys({place.read('map<string,struct<>>')})"
-        unknown = f"get(array_except({keys}, {text_array(field.dataType.names)}), 0)"
-        yield f"concat({place.fault('has the unknown key ')}, {unknown})"
-    for member in field.dataType:
-        yield _violation(member, place.child(member.name))
-        for choice, siblings in member.metadata.get("needs", {}).items():
-            chosen = f"{place.child(member.name).read('string')} = {quote(choice)}"
-            complete = " AND ".join(place.child(sibling).is_present() for sibling in siblings)
-            fault = place.fault(f"needs {' and '.join(siblings)} for {member.name} {choice}")
-            yield f"IF({chosen} AND NOT ({complete}), {fault}, NULL)"
-    yield "NULL"
+    variant: Sql
+    path: str
+    label: str
 
+    def child(self, name: str) -> "_Place":
+        return _Place(self.variant, f"{self.path}.{name}", f"{self.label}.{name}")
 
-def _member_violation(container: ArrayType | MapType, place: _Place, misfit: Sql) -> Sql:
-    """The first violation among the elements of a list or the values of a map."""
-    if isinstance(container, ArrayType):
-        members, member_type = place.read("array<variant>"), container.elementType
-    else:
-        members = f"map_values({place.read('map<string,variant>')})"
-        member_type = container.valueType
-    member = _Place("member", "$", f"{place.label}[]")
-    check = _violation(StructField("member", member_type, False), member)
-    # The search gives empty text for a faultless container, and null if there is no container.
-    search = f"(fault, member) -> IF(fault = '', coalesce({check}, ''), fault)"
-    return f"get(array_remove(array(coalesce(aggregate({members}, '', {search}), {misfit})), ''), 0)"
+    def read(self, data_type: str) -> Sql:
+        return jsons.get(self.variant, self.path, data_type)
 
 
-def _value_rules(field: StructField, place: _Place) -> Iterator[tuple[Sql, Sql]]:
-    rules, number = field.metadata, place.read("double")
+def _type_fault(field: StructField, place: _Place) -> Sql:
+    data_type = field.dataType
+    if isinstance(data_type, StructType):
+        fits = jsons.is_object(place.variant, place.path)
+        inner = [_type_fault(member, place.child(member.name)) for member in data_type]
+        if field.metadata.get("closed"):
+            keys = f"map_keys({place.read('map<string,struct<>>')})"
+            unknown = f"get(array_except({keys}, {text_array(data_type.names)}), 0)"
+            inner.append(f"concat({quote(f'{place.label} has the unknown key ')}, {unknown})")
+    elif isinstance(data_type, ArrayType | MapType):
+        values = f"map_values({place.read('map<string,variant>')})"
+        members = place.read("array<variant>") if isinstance(data_type, ArrayType) else values
+        fits = f"{members} IS NOT NULL"
+        member = _Place("member", "$", f"{place.label}[]")
+        inner = [_first_among(members, _type_fault(_member_of(data_type), member))]
+    else:
+        fits = matches(jsons.type_at(place.variant, place.path), f"^(?:{_TYPE_NAMES[data_type]})")
+        fractional = _fault_if(f"{place.read('double')} % 1 <> 0", place.label, "is not whole")
+        inner = [fractional] if data_type == WHOLE else []
+    is_present = jsons.is_present(place.variant, place.path)
+    misfit = _fault_if(is_present, place.label, "has the wrong type")
+    return f"IF({fits}, {_first_of(inner)}, {misfit})"
+
+
+def _rule_faults(field: StructField, value: Sql, label: str) -> Iterator[Sql]:
+    rules, data_type = field.metadata, field.dataType
+    if not field.nullable:
+        yield _fault_if(f"{value} IS NULL", label, "is missing")
     if "choices" in rules:
-        listed = is_in(place.read("string"), rules["choices"])
-        yield f"NOT {listed}", place.fault(f"is not one of {', '.join(rules['choices'])}")
-    if field.dataType == WHOLE:
-        yield f"{number} % 1 <> 0", place.fault("is not a whole number")
+        unlisted = f"NOT {is_in(value, rules['choices'])}"
+        yield _fault_if(unlisted, label, f"is not one of {', '.join(rules['choices'])}")
     if "minimum" in rules:
-        yield f"{number} < {rules['minimum']}", place.fault(f"is below {rules['minimum']}")
+        yield _fault_if(f"{value} < {rules['minimum']}", label, f"is below {rules['minimum']}")
     if "maximum" in rules:
-        yield f"{number} > {rules['maximum']}", place.fault(f"is above {rules['maximum']}")
+        yield _fault_if(f"{value} > {rules['maximum']}", label, f"is above {rules['maximum']}")
+
+    if isinstance(data_type, ArrayType | MapType):
+        members = value if isinstance(data_type, ArrayType) else f"map_values({value})"
+        faults = _rule_faults(_member_of(data_type), "member", f"{label}[]")
+        yield _first_among(members, _first_of(faults))
+    elif isinstance(data_type, StructType) and data_type.fields:
+        if rules.get("kept_as_json"):
+            parsed = f"array(from_json({value}, {quote(data_type.simpleString())}))"
+            inner = _first_among(parsed, _first_of(_object_faults(data_type, "member", label)))
+        else:
+            inner = _first_of(_object_faults(data_type, value, label))
+        yield f"IF({value} IS NULL, NULL, {inner})"
+
+
+def _object_faults(members: StructType, value: Sql, label: str) -> Iterator[Sql]:
+    for member in members:
+        yield from _rule_faults(member, f"{value}.{member.name}", f"{label}.{member.name}")
+        for choice, siblings in member.metadata.get("needs", {}).items():
+            lacking = " OR ".join(f"{value}.{sibling} IS NULL" for sibling in siblings)
+            problem = f"needs {' and '.join(siblings)} for {member.name} {choice}"
+            yield _fault_if(f"{value}.{member.name} = {quote(choice)} AND ({lacking})", label, problem)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from scoreloom.functions import jsons, times
-from scoreloom.operators.relational import aggregate, project
+from scoreloom.functions import times
+from scoreloom.operators.relational import aggregate, extend, project
 from scoreloom.runtime import folders
 from scoreloom.sinks.latest import LatestTable
 from scoreloom.sources.records import SourceChoice, check_files
@@ -20,16 +20,12 @@ def daily_counts(files: DataFrame, choice: SourceChoice = SourceChoice()) -> Dat
         check_files(files, choice).where("reason IS NULL"),
         "source_config",
         "modified_at",
-        retrieved=jsons.get("document", "$.retrieved_timestamp", "string"),
-        results=f"size({jsons.elements('document', '$.evaluation_results', 'struct<>')})",
-    )
-    timed = project(accepted, "*", retrieved_at=times.instant("retrieved"))
-    dated = project(
-        timed, "*", retrieval_day="date_from_unix_date(int(floor(unix_seconds(retrieved_at) / 86400)))"
+        retrieved_at=times.instant("record.retrieved_timestamp"),
+        results="size(record.evaluation_results)",
     )
     delay = "unix_micros(modified_at) - unix_micros(retrieved_at)"
     return aggregate(
-        dated,
+        extend(accepted, retrieval_day=times.utc_day("retrieved_at")),
         ["source_config", "retrieval_day"],
         record_count="count(*)",
         result_count="sum(results)",
