@@ -12,7 +12,7 @@ def quote(text: str) -> Sql:
 
 
 def text_array(values: Iterable[str]) -> Sql:
-    return f"array({', '.join(map(quote, values))})"
+    return f"CAST(array({', '.join(map(quote, values))}) AS array<string>)"
 
 
 def is_in(value: Sql, choices: Iterable[str]) -> Sql:

@@ -6,7 +6,15 @@ from scoreloom.jobs.common import SNAPSHOT_ID, output_snapshot, pick
 from scoreloom.operators import indexes
 from scoreloom.plans import documents
 from scoreloom.plans.corpus import Corpus
-from scoreloom.plans.details import CELLS, DOCUMENTATION, KIND, MODEL_NAMES, PARTY_FLAG, SIGNALS
+from scoreloom.plans.details import (
+    CELLS,
+    DOCUMENTATION,
+    KIND,
+    MODEL_NAMES,
+    PARTY_FLAG,
+    SIGNALS,
+    SLICES,
+)
 from scoreloom.plans.serving import Serving
 from scoreloom.sources.records import IGNORED_SOURCES
 
@@ -55,7 +63,7 @@ def corpus_manifest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT_ID
 ) -> DataFrame:
     """Write the manifest: exact counts of facts, models, evals, slices, composites and families."""
-    serving = Serving.open(spark, data_dir, PARTY_FLAG)
+    serving = Serving.open(spark, data_dir, PARTY_FLAG + SLICES)
     snapshot = output_snapshot(spark, output_dir, snapshot_id)
     return documents.write_manifest(serving, snapshot, IGNORED_SOURCES)
 

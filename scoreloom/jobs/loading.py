@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.jobs.common import output_folder
 from scoreloom.operators import audit
-from scoreloom.operators.relational import project, stack_up
+from scoreloom.operators.relational import aggregate, project, stack_up
 from scoreloom.plans.curation import Curation
 from scoreloom.plans.delivery import Delivery
 from scoreloom.runtime.scratch import store
@@ -59,6 +59,17 @@ def audit_record_files(
     return counts
 
 
+def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each source's rejected files by their exact fault, so that it knows what to repair."""
+    rejected = records.rejected_files(records.check_files(Delivery(spark, data_dir).files))
+    return aggregate(
+        rejected,
+        ["source_config", "status", "reason"],
+        file_count="count(*)",
+        first_path="min(file_path)",
+    )
+
+
 def load_cards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the table ``cards``, with one benchmark card per normalised name."""
     return write_table(Curation(spark, data_dir).cards, output_folder(spark, output_dir), "cards")

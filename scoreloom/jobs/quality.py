@@ -1,12 +1,14 @@
 """Reports on what was dropped, guessed, left unresolved or contradicted."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.jobs.common import pick
-from scoreloom.jobs.results import resolved_results
-from scoreloom.operators import cards, metric_metadata, reports, resolution
+from scoreloom.operators import cards, metric_metadata, registry_checks, reports, resolution
 from scoreloom.operators.resolution import ENTITY_TYPES
 from scoreloom.plans.corpus import Corpus
+from scoreloom.plans.curation import Curation
 from scoreloom.plans.details import IDS, KEYS, KIND, PARTY_FLAG, SIGNALS, VARIANTS
 from scoreloom.runtime.scratch import store
 from scoreloom.runtime.threads import concurrently
@@ -72,7 +74,7 @@ def inference_report(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = [*metric_metadata.SCALE_INPUTS, *metric_metadata.KIND_INPUTS]
     results, metrics, categories = concurrently(
         spark,
-        lambda: resolved_results(corpus, ["metric"], inputs),
+        lambda: corpus.resolved_results(["metric"], inputs),
         lambda: corpus.curation.canonical_metrics,
         lambda: corpus.curation.categories,
     )
@@ -86,3 +88,13 @@ def card_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cards.quality_report(
         *corpus.fetch("curation.card_files", "curation.matched_cards", "appearances")
     )
+
+
+def dangling_registry_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ids that registry rows point to but that do not exist, and how often."""
+    return registry_checks.dangling_links(partial(getattr, Curation(spark, data_dir)))
+
+
+def ambiguous_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the spellings whose aliases point to several ids, so that only a tie-break decides."""
+    return registry_checks.ambiguous_aliases(Curation(spark, data_dir).entity_aliases)

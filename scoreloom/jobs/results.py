@@ -1,11 +1,11 @@
 """Jobs with one row per reported result, before anything is dropped."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.jobs.common import pick
-from scoreloom.operators import documentation, metric_metadata, resolution, results
+from scoreloom.operators import documentation, metric_metadata, results
 from scoreloom.operators.resolution import ENTITY_TYPES
 from scoreloom.operators.results import RESULT_KEY, result_rows
 from scoreloom.plans.corpus import Corpus
@@ -14,16 +14,10 @@ from scoreloom.runtime.threads import concurrently
 from scoreloom.sources.records import read_records
 
 
-def resolved_results(corpus: Corpus, kinds: Sequence[str], columns: Iterable[str]) -> DataFrame:
-    """Results with the given columns and the ids of only the given entity types."""
-    rows = result_rows(corpus.records, [*RESULT_KEY, *resolution.spelling_key(kinds), *columns])
-    return resolution.with_ids(rows, corpus.records, corpus.curation.entity_aliases, kinds)
-
-
 def _results_with_cards(corpus: Corpus, columns: Iterable[str]) -> DataFrame:
     parts = concurrently(
         corpus.spark,
-        lambda: resolved_results(corpus, ["benchmark"], columns),
+        lambda: corpus.resolved_results(["benchmark"], columns),
         lambda: corpus.curation.card_profiles,
     )
     return documentation.with_card_summary(*parts)
@@ -49,14 +43,14 @@ def raw_entity_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve all five raw names to canonical ids, and tell how. Unresolved results stay."""
-    rows = resolved_results(Corpus.open(spark, data_dir), ENTITY_TYPES, [])
+    rows = Corpus.open(spark, data_dir).resolved_results(ENTITY_TYPES)
     return rows.selectExpr(*RESULT_KEY, *IDS, *STRATEGIES)
 
 
 def metric_scales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settle each result's bounds, direction and unit: by registry, by record, then by shape."""
     corpus = Corpus.open(spark, data_dir)
-    rows = resolved_results(corpus, ["metric"], metric_metadata.SCALE_INPUTS)
+    rows = corpus.resolved_results(["metric"], metric_metadata.SCALE_INPUTS)
     return pick(
         metric_metadata.with_scales(rows, corpus.curation.canonical_metrics),
         """record_path result_idx min_score max_score lower_is_better direction_source metric_unit
@@ -67,7 +61,7 @@ def metric_scales(spark: SparkSession, data_dir: str) -> DataFrame:
 def metric_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every result a metric kind, guessed from the metric's name if nobody states one."""
     corpus = Corpus.open(spark, data_dir)
-    rows = resolved_results(corpus, ["metric"], metric_metadata.KIND_INPUTS)
+    rows = corpus.resolved_results(["metric"], metric_metadata.KIND_INPUTS)
     kinds = metric_metadata.with_kinds(rows, corpus.curation.canonical_metrics)
     return pick(kinds, "record_path result_idx metric_kind kind_source")
 

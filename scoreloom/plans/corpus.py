@@ -1,6 +1,6 @@
 """From records to the canonical tables: staged results, facts, signals and dimensions."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +15,7 @@ from scoreloom.operators import (
     resolution,
     staging,
 )
-from scoreloom.operators.results import ALL_COLUMNS, result_rows
+from scoreloom.operators.results import ALL_COLUMNS, RESULT_KEY, result_rows
 from scoreloom.plans.curation import Curation
 from scoreloom.plans.delivery import Delivery
 from scoreloom.plans.details import EVERYTHING, KEYS
@@ -74,6 +74,11 @@ class Corpus(Tables):
     def records(self) -> DataFrame:
         return self._records if isinstance(self._records, DataFrame) else self._records()
 
+    def resolved_results(self, kinds: Sequence[str], columns: Iterable[str] = ()) -> DataFrame:
+        """Results with the given columns and the ids of only the given entity types."""
+        rows = result_rows(self.records, [*RESULT_KEY, *resolution.spelling_key(kinds), *columns])
+        return resolution.with_ids(rows, self.records, self.curation.entity_aliases, kinds)
+
     @table
     def sources(self) -> DataFrame:
         return composites.count_sources(self.records)

@@ -26,7 +26,7 @@ def write_manifest(serving: Serving, snapshot: Snapshot, ignored: Sequence[str])
     by_group = ordered_map("source_group", struct(*flags.drop("source_group").columns))
     manifest = extend(
         side_by_side(counts, aggregate(flags, [], verified_flag_coverage=by_group)),
-        ignored_sources=f"CAST({text_array(sorted(ignored))} AS array<string>)",
+        ignored_sources=text_array(sorted(ignored)),
     )
     return snapshot.write_document("manifest", manifest).select(*counts.columns)
 

@@ -35,8 +35,7 @@ def publish(spark: SparkSession, warehouse_dir: str, target_dir: str) -> Snapsho
     if not datasets:
         raise SnapshotError(f"{snapshot.folder} holds nothing to publish")
     place = partial(_place_copy, snapshot, datasets, target_dir)
-    place(snapshot.id.folder_name)
-    place(LATEST)
+    concurrently(spark, partial(place, snapshot.id.folder_name), partial(place, LATEST))
     return Snapshot(spark, target_dir, snapshot.id)
 
 

@@ -97,6 +97,14 @@ class Snapshot:
             raise SnapshotError(f"{root} holds no snapshot {snapshot_id or ''}".rstrip())
         return cls(spark, root, SnapshotId.parse(names[-1]))
 
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str) -> "Snapshot":
+        """The snapshot that a folder is, or else the newest one in it."""
+        root, separator, name = folder.rstrip("/").rpartition("/")
+        if _FOLDER_FORM.fullmatch(name):
+            return cls.find(spark, root + separator or ".", name)
+        return cls.find(spark, folder)
+
     @property
     def folder(self) -> str:
         return folders.join(self.root, self.id.folder_name)
@@ -106,6 +114,9 @@ class Snapshot:
         stamped = rows.selectExpr(f"{self.id.literal} AS snapshot_id", "*")
         return tables.write_table(stamped, self.folder, *LAYOUTS[table])
 
+    def has(self, table: str) -> bool:
+        return folders.exists(self.spark, tables.table_path(self.folder, LAYOUTS[table].name))
+
     def read(self, table: str) -> DataFrame:
         """One of the tables in ``LAYOUTS``."""
         return self.read_named(LAYOUTS[table].name)
