@@ -149,7 +149,7 @@ def with_id_collisions(results: DataFrame, given_ids: DataFrame) -> DataFrame:
     """Flag the made-up ``result_id`` values that are also some row's ``given_result_id``."""
     # Every made-up id contains '#', so few given ids can collide with one.
     given = given_ids.where("contains(given_result_id, '#')")
-    taken = project(given.distinct(), result_id="given_result_id", is_taken="true")
+    taken = project(given, result_id="given_result_id", is_taken="true").distinct()
     checked = lookup(results, taken, ["result_id"])
     collision = "given_result_id IS NULL AND is_taken IS NOT NULL"
     return extend(checked, id_collision=collision).drop("is_taken")

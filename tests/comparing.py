@@ -2,6 +2,7 @@
 
 import json
 import math
+from pathlib import Path
 
 from tests.brute_force.views import AnyOf
 
@@ -51,3 +52,9 @@ def assert_rows_match(actual, expected, key, ignore=()):
             value = json.loads(row[name]) if name in JSON_COLUMNS and row[name] else row[name]
             right = wanted[row_key][name]
             assert agree(value, right), f"{name} of {row_key} is {value!r}, not {right!r}"
+
+
+def read_entries(document):
+    """The entries of a written JSON document, in order."""
+    parts = sorted(Path(document).glob("part-*"))
+    return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
