@@ -1,20 +1,23 @@
 """Resolving raw names to canonical ids through the registry's aliases.
 
 The work is done on the distinct spellings of each source, not on the results. The results then
-meet the outcome in a single join, however many kinds of names were resolved together.
+meet the outcome in one join for each set of names that were resolved together.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 
 from scoreloom.functions.sql import first_case, is_in, quote, struct
 from scoreloom.functions.text import normal_form
-from scoreloom.operators.relational import aggregate, extend, lookup, project, unpivot
-from scoreloom.operators.results import RECORD_COLUMNS, record_rows, result_rows
+from scoreloom.operators.relational import aggregate, extend, lookup, project, stack_up, unpivot
+from scoreloom.operators.results import belongs_to_record, record_rows, result_rows
 
 ENTITY_TYPES = ("model", "benchmark", "metric", "org", "harness")
 
+# Names that mostly come together, so that their combinations are hardly more than their spellings.
+_COMPANIONS = (("model",), ("benchmark", "metric"), ("org", "harness"))
+
 _MATCH_KEY = ("entity_type", "choice", "scope", "spelling")
 
 # The ways to match, best first: an exact spelling beats a normal form, and within each an alias
@@ -80,23 +83,34 @@ def spelling_key(entity_types: Sequence[str]) -> list[str]:
 def distinct_spellings(records: DataFrame, entity_types: Sequence[str]) -> DataFrame:
     """The combinations of a source and raw names that occur in the records."""
     key = spelling_key(entity_types)
-    read = record_rows if set(key) <= RECORD_COLUMNS.keys() else result_rows
+    read = record_rows if all(map(belongs_to_record, key)) else result_rows
     return read(records, key).distinct()
 
 
+def _with_companions(entity_types: Sequence[str]) -> Iterator[list[str]]:
+    groups = ([kind for kind in group if kind in entity_types] for group in _COMPANIONS)
+    return filter(None, groups)
+
+
 def with_ids(
     results: DataFrame, records: DataFrame, aliases: DataFrame, entity_types: Sequence[str]
 ) -> DataFrame:
     """Add ids and strategies to rows that were made from ``records`` and have their raw names."""
-    resolved = resolve(distinct_spellings(records, entity_types), aliases, entity_types)
-    return lookup(results, resolved, spelling_key(entity_types))
+    for kinds in _with_companions(entity_types):
+        resolved = resolve(distinct_spellings(records, kinds), aliases, kinds)
+        results = lookup(results, resolved, spelling_key(kinds))
+    return results
 
 
 def missed_names(records: DataFrame, aliases: DataFrame, entity_types: Sequence[str]) -> DataFrame:
     """Per entity type and raw name, the ``miss_count`` of results in which it stays unresolved."""
-    key = spelling_key(entity_types)
-    spellings = aggregate(result_rows(records, key), key, result_count="count(*)")
-    names = by_entity_type(resolve(spellings, aliases, entity_types), entity_types, "result_count")
+
+    def counted_names(kinds: list[str]) -> DataFrame:
+        key = spelling_key(kinds)
+        spellings = aggregate(result_rows(records, key), key, result_count="count(*)")
+        return by_entity_type(resolve(spellings, aliases, kinds), kinds, "result_count")
+
+    names = stack_up(*map(counted_names, _with_companions(entity_types)))
     misses = names.where("canonical_id IS NULL AND trim(raw_name) <> ''")
     return aggregate(misses, ["entity_type", "raw_name"], miss_count="sum(result_count)")
 

@@ -18,17 +18,14 @@ RESULT_KEY = ("record_path", "result_idx")
 _ARGS = "generation_config.generation_args"
 _UNCERTAINTY = "score_details.uncertainty"
 
-# Columns that all results of a record share.
-RECORD_COLUMNS: dict[str, Sql] = {
+# Columns that are a field of the record, and so the same for all its results.
+RECORD_FIELDS: dict[str, Sql] = {
     "record_path": "record_path",
     "source_config": "source_config",
     "evaluation_id": "evaluation_id",
     "retrieved_timestamp": "retrieved_timestamp",
     "record_timestamp": "evaluation_timestamp",
-    "retrieved_at": times.instant("retrieved_timestamp"),
-    "benchmark_updated_at": times.instant(
-        "source_metadata.additional_details['benchmark_updated']"
-    ),
+    "benchmark_updated": "source_metadata.additional_details['benchmark_updated']",
     "model_raw": "model_info.id",
     "inference_platform": "model_info.inference_platform",
     "inference_engine": "model_info.inference_engine.name",
@@ -39,7 +36,6 @@ RECORD_COLUMNS: dict[str, Sql] = {
     "declared_relationship": "source_metadata.evaluator_relationship",
     "library_name": "eval_library.name",
     "library_version": "eval_library.version",
-    "harness_raw": text.raw_harness("eval_library.name", "eval_library.version"),
     "instance_file_path": "detailed_evaluation_results.file_path",
     "instance_file_format": "detailed_evaluation_results.format",
     "instance_rows": "detailed_evaluation_results.total_rows",
@@ -84,7 +80,7 @@ FLAGGED_FIELDS = (*setups.SETUP_FIELDS, "eval_plan", "eval_limits")
 
 
 class Derived(NamedTuple):
-    """A computed column and the record columns and result fields that it reads."""
+    """A computed column and the fields that it reads."""
 
     value: Sql
     reads: Sequence[str]
@@ -95,6 +91,9 @@ def _call(function: Callable[..., Sql], *columns: str) -> Derived:
 
 
 DERIVED_COLUMNS: dict[str, Derived] = {
+    "harness_raw": _call(text.raw_harness, "library_name", "library_version"),
+    "retrieved_at": _call(times.instant, "retrieved_timestamp"),
+    "benchmark_updated_at": _call(times.instant, "benchmark_updated"),
     "fact_id": _call(ids.fact_id, "evaluation_id", "result_idx"),
     "result_id": Derived(
         "coalesce(given_result_id, concat(evaluation_id, '#', string(result_idx)))",
@@ -119,26 +118,41 @@ DERIVED_COLUMNS: dict[str, Derived] = {
     **{f"has_{name}": Derived(f"{name} IS NOT NULL", [name]) for name in FLAGGED_FIELDS},
 }
 
-ALL_COLUMNS = frozenset(["result_idx", *RECORD_COLUMNS, *RESULT_FIELDS, *DERIVED_COLUMNS])
+ALL_COLUMNS = frozenset(["result_idx", *RECORD_FIELDS, *RESULT_FIELDS, *DERIVED_COLUMNS])
+
+
+def _definition(column: str) -> Derived:
+    if column not in ALL_COLUMNS:
+        raise ValueError(f"results have no column {column}")
+    return DERIVED_COLUMNS.get(column, Derived(column, [column]))
 
 
-def record_rows(records: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """One flat row per record."""
-    return project(records, **{name: RECORD_COLUMNS[name] for name in columns})
+def belongs_to_record(column: str) -> bool:
+    """Whether a column can be had without looking at the record's results."""
+    return all(field in RECORD_FIELDS for field in _definition(column).reads)
+
+
+def record_rows(records: DataFrame, columns: Iterable[str], **lists: Sql) -> DataFrame:
+    """One flat row per record, with any ``lists`` taken from its results."""
+    wanted = {name: _definition(name) for name in columns}
+    fields = {field: RECORD_FIELDS[field] for column in wanted.values() for field in column.reads}
+    # The scan is only pruned reliably if the projection right above it does nothing but pick.
+    picked = project(records, **fields, **lists)
+    return project(picked, *lists, **{name: column.value for name, column in wanted.items()})
 
 
 def result_rows(records: DataFrame, columns: Iterable[str]) -> DataFrame:
     """One flat row per result. ``result_idx`` is its position in the record, from 0."""
-    wanted = {name: DERIVED_COLUMNS.get(name, Derived(name, [name])) for name in columns}
-    if unknown := wanted.keys() - ALL_COLUMNS:
-        raise ValueError(f"results have no columns {sorted(unknown)}")
-
-    reads = {name for column in wanted.values() for name in column.reads}
-    shared = {name: value for name, value in RECORD_COLUMNS.items() if name in reads}
+    wanted = {
+        name: Derived(name, [name]) if belongs_to_record(name) else _definition(name)
+        for name in columns
+    }
+    reads = dict.fromkeys(name for column in wanted.values() for name in column.reads)
+    shared = [name for name in reads if belongs_to_record(name)]
     # Some leaf has to be read even if it only tells how many results a record has.
-    leaves = [name for name in RESULT_FIELDS if name in reads] or ["reported_lower_is_better"]
-    arrays = {name: f"evaluation_results.{RESULT_FIELDS[name]}" for name in leaves}
-    exploded = project(records, **shared, **arrays).selectExpr(
+    leaves = [name for name in reads if name in RESULT_FIELDS] or ["reported_lower_is_better"]
+    lists = {name: f"evaluation_results.{RESULT_FIELDS[name]}" for name in leaves}
+    exploded = record_rows(records, shared, **lists).selectExpr(
         *shared, f"posexplode(arrays_zip({', '.join(leaves)})) AS (result_idx, result)"
     )
     flat = exploded.selectExpr(*shared, "result_idx", "result.*")
