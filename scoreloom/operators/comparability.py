@@ -83,10 +83,8 @@ def in_order_of_appearance(values: DataFrame) -> DataFrame:
 
 def organisation_scores(facts: DataFrame) -> DataFrame:
     """Per group and named organisation, its median score and the run closest to it from below."""
-    named = extend(in_groups(facts), org_key=text.organisation_key("org_raw"))
-    named = named.where("org_key IS NOT NULL").select(
-        *_ORG_KEY, *_REPRESENTATIVE_ORDER, "org_raw", "setup"
-    )
+    named = in_groups(facts).where("org_key IS NOT NULL")
+    named = project(named, *_ORG_KEY, *_REPRESENTATIVE_ORDER, "org_raw", "setup")
     run = struct(*_REPRESENTATIVE_ORDER, "setup")
     organisations = aggregate(
         ranking.with_median_candidates(named, _ORG_KEY, _REPRESENTATIVE_ORDER),

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from scoreloom.functions.text import organisation_key
 from scoreloom.operators.comparability import in_groups
 from scoreloom.operators.relational import aggregate, extend, lookup
 
@@ -14,9 +13,7 @@ DECLARED_TYPE = "coalesce(nullif(declared_relationship, 'other'), 'unspecified')
 
 def with_reporting_orgs(rows: DataFrame, facts: DataFrame) -> DataFrame:
     """Add the number of organisations among ``facts`` that report each row's model and benchmark."""
-    counts = aggregate(
-        in_groups(facts), _PAIR, reporting_orgs=f"count(DISTINCT {organisation_key('org_raw')})"
-    )
+    counts = aggregate(in_groups(facts), _PAIR, reporting_orgs="count(DISTINCT org_key)")
     counted = lookup(rows, counts, _PAIR)
     return extend(counted, reporting_orgs="IF(group_id IS NULL, NULL, reporting_orgs)")
 
@@ -25,7 +22,7 @@ def with_provenance(facts: DataFrame) -> DataFrame:
     """Add the provenance flags to facts with ``reporting_orgs``; null for facts in no group."""
     return extend(
         facts,
-        org_key=f"IF(group_id IS NULL, NULL, {organisation_key('org_raw')})",
+        org_key="IF(group_id IS NULL, NULL, org_key)",
         is_multi_source="reporting_orgs > 1",
         first_party_only="IF(group_id IS NULL, NULL, party = 'first_party' AND reporting_orgs = 1)",
     )

@@ -91,6 +91,7 @@ def _call(function: Callable[..., Sql], *columns: str) -> Derived:
 
 
 DERIVED_COLUMNS: dict[str, Derived] = {
+    "org_key": _call(text.organisation_key, "org_raw"),
     "harness_raw": _call(text.raw_harness, "library_name", "library_version"),
     "retrieved_at": _call(times.instant, "retrieved_timestamp"),
     "benchmark_updated_at": _call(times.instant, "benchmark_updated"),

@@ -100,7 +100,7 @@ class Corpus(Tables):
     def model_keys(self) -> DataFrame:
         return staging.with_model_keys(*self.fetch("model_spellings", "curation.model_roots"))
 
-    @table
+    @reused_table
     def subject_keys(self) -> DataFrame:
         return staging.with_subject_context(self.subject_spellings)
 

@@ -23,9 +23,9 @@ TIMES = ("evaluated_at", "retrieved_at", "benchmark_updated_at")
 _REPORT = (*RESULT_KEY, "evaluation_id", "org_raw", "score")
 
 CELLS = (*_REPORT, "party", "metric_unit", "lower_is_better")
-PROVENANCE = ("group_id", "org_raw", "party")
+PROVENANCE = ("group_id", "org_key", "party")
 VARIANTS = ("group_id", "score", "setup", *SCALE)
-DIVERGENCE = (*VARIANTS, *_REPORT)
+DIVERGENCE = (*VARIANTS, *_REPORT, "org_key")
 DOCUMENTATION = (
     "benchmark_id",
     *documentation.REPRODUCIBILITY_INPUTS,
