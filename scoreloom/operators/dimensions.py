@@ -7,11 +7,15 @@ from scoreloom.functions.categories import DEFAULT_CATEGORY
 from scoreloom.functions.sql import non_empty, quote, sorted_set
 from scoreloom.operators import provenance, taxonomy
 from scoreloom.operators.relational import aggregate, extend, lookup, project, stack_up, unpivot
+from scoreloom.operators.results import RESULT_KEY
+from scoreloom.operators.skew import HotKeys
 
 APPEARANCE_KEY = ("composite_slug", "benchmark_key")
 
 
-def fact_table(documented_facts: DataFrame, group_signals: DataFrame) -> DataFrame:
+def fact_table(
+    documented_facts: DataFrame, group_signals: DataFrame, hot_groups: HotKeys
+) -> DataFrame:
     """Every fact with its own signals and those of its group, which all arrive in one join."""
     of_group = group_signals.drop("model_key", "benchmark_key", "scores_by_organization")
     of_group = of_group.withColumnsRenamed(
@@ -21,8 +25,8 @@ def fact_table(documented_facts: DataFrame, group_signals: DataFrame) -> DataFra
             "basis": "threshold_basis",
         }
     )
-    signalled = provenance.with_provenance(lookup(documented_facts, of_group, ["group_id"]))
-    return extend(signalled, variant_key=setups.variant_key("setup"))
+    signalled = hot_groups.lookup(documented_facts, of_group, RESULT_KEY)
+    return extend(provenance.with_provenance(signalled), variant_key=setups.variant_key("setup"))
 
 
 def reported_benchmarks(facts: DataFrame) -> DataFrame:

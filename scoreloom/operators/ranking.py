@@ -20,10 +20,8 @@ from scoreloom.operators.relational import (
     project,
     with_group_measures,
 )
-from scoreloom.runtime.scratch import estimated_bytes, store
-from scoreloom.runtime.session import hot_group_rows
-
-_TYPICAL_ROW_BYTES = 64
+from scoreloom.operators.skew import HotKeys
+from scoreloom.runtime.scratch import store
 
 
 def numbered(
@@ -34,7 +32,7 @@ def numbered(
     ``order`` must tell all rows of a group apart. With ``with_rank``, rows that tie on the first
     order expression also share a ``rank``, which leaves gaps: 1, 1, 3.
     """
-    ordinary, hot = _split_by_group_size(rows, keys)
+    ordinary, hot = HotKeys.find(rows, keys).split(rows)
     group = f"PARTITION BY {', '.join(keys)}"
     window = f"{group} ORDER BY {', '.join(order)}"
     whole_group = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -61,7 +59,7 @@ def with_median_candidates(rows: DataFrame, keys: Sequence[str], order: Sequence
     These are all rows of an ordinary group, and the middle one or two of a hot group. Collect the
     flagged rows into a sorted list and read it with ``median_of`` or ``lower_middle_of``.
     """
-    ordinary, hot = _split_by_group_size(rows, keys)
+    ordinary, hot = HotKeys.find(rows, keys).split(rows)
     result = extend(ordinary, median_candidate="true")
     if hot is None:
         return result
@@ -81,30 +79,6 @@ def median_of(sorted_numbers: Sql) -> Sql:
     return f"IF({lower} = {upper}, {lower}, ({lower} + {upper}) / 2)"
 
 
-def _split_by_group_size(
-    rows: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary groups, and those of hot groups if there are any.
-
-    A table that would fit one task as a whole needs no counting. Otherwise groups are counted by a
-    hash of their keys to keep that shuffle narrow. A collision can only send an ordinary group
-    down the path for hot ones, which is just as exact.
-    """
-    limit = hot_group_rows(rows.sparkSession)
-    if estimated_bytes(rows) <= limit * _TYPICAL_ROW_BYTES:
-        return rows, None
-    hashed = extend(rows, _group=f"xxhash64({', '.join(keys)})")
-    sizes = aggregate(hashed, ["_group"], _rows="count(*)")
-    hot_groups = sizes.where(f"_rows > {limit}").select("_group")
-    if hot_groups.isEmpty():
-        return rows, None
-    hot_groups = store(hot_groups, "hot_groups")
-    return (
-        hashed.join(hot_groups, "_group", "left_anti").drop("_group"),
-        hashed.join(hot_groups, "_group", "left_semi").drop("_group"),
-    )
-
-
 def _numbered_across_tasks(rows: DataFrame, keys: Sequence[str], order: Sequence[Sql]) -> DataFrame:
     """Sort into ranges, count within each range, then add the sizes of the ranges before it."""
     sort_keys = [F.expr(sql) for sql in (*keys, *order)]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from scoreloom.functions.sql import first_case, is_in, quote, struct
 from scoreloom.functions.text import normal_form
 from scoreloom.operators.relational import aggregate, extend, lookup, project, stack_up, unpivot
-from scoreloom.operators.results import belongs_to_record, record_rows, result_rows
+from scoreloom.operators.results import result_rows
 
 ENTITY_TYPES = ("model", "benchmark", "metric", "org", "harness")
 
@@ -80,11 +80,10 @@ def spelling_key(entity_types: Sequence[str]) -> list[str]:
     return ["source_config", *(f"{kind}_raw" for kind in entity_types)]
 
 
-def distinct_spellings(records: DataFrame, entity_types: Sequence[str]) -> DataFrame:
-    """The combinations of a source and raw names that occur in the records."""
+def count_spellings(records: DataFrame, entity_types: Sequence[str]) -> DataFrame:
+    """The combinations of a source and raw names that occur, each with its ``result_count``."""
     key = spelling_key(entity_types)
-    read = record_rows if all(map(belongs_to_record, key)) else result_rows
-    return read(records, key).distinct()
+    return aggregate(result_rows(records, key), key, result_count="count(*)")
 
 
 def _with_companions(entity_types: Sequence[str]) -> Iterator[list[str]]:
@@ -97,7 +96,7 @@ def with_ids(
 ) -> DataFrame:
     """Add ids and strategies to rows that were made from ``records`` and have their raw names."""
     for kinds in _with_companions(entity_types):
-        resolved = resolve(distinct_spellings(records, kinds), aliases, kinds)
+        resolved = resolve(count_spellings(records, kinds).drop("result_count"), aliases, kinds)
         results = lookup(results, resolved, spelling_key(kinds))
     return results
 
@@ -106,9 +105,8 @@ def missed_names(records: DataFrame, aliases: DataFrame, entity_types: Sequence[
     """Per entity type and raw name, the ``miss_count`` of results in which it stays unresolved."""
 
     def counted_names(kinds: list[str]) -> DataFrame:
-        key = spelling_key(kinds)
-        spellings = aggregate(result_rows(records, key), key, result_count="count(*)")
-        return by_entity_type(resolve(spellings, aliases, kinds), kinds, "result_count")
+        resolved = resolve(count_spellings(records, kinds), aliases, kinds)
+        return by_entity_type(resolved, kinds, "result_count")
 
     names = stack_up(*map(counted_names, _with_companions(entity_types)))
     misses = names.where("canonical_id IS NULL AND trim(raw_name) <> ''")

@@ -128,7 +128,7 @@ def _definition(column: str) -> Derived:
     return DERIVED_COLUMNS.get(column, Derived(column, [column]))
 
 
-def belongs_to_record(column: str) -> bool:
+def _belongs_to_record(column: str) -> bool:
     """Whether a column can be had without looking at the record's results."""
     return all(field in RECORD_FIELDS for field in _definition(column).reads)
 
@@ -145,11 +145,11 @@ def record_rows(records: DataFrame, columns: Iterable[str], **lists: Sql) -> Dat
 def result_rows(records: DataFrame, columns: Iterable[str]) -> DataFrame:
     """One flat row per result. ``result_idx`` is its position in the record, from 0."""
     wanted = {
-        name: Derived(name, [name]) if belongs_to_record(name) else _definition(name)
+        name: Derived(name, [name]) if _belongs_to_record(name) else _definition(name)
         for name in columns
     }
     reads = dict.fromkeys(name for column in wanted.values() for name in column.reads)
-    shared = [name for name in reads if belongs_to_record(name)]
+    shared = [name for name in reads if _belongs_to_record(name)]
     # Some leaf has to be read even if it only tells how many results a record has.
     leaves = [name for name in reads if name in RESULT_FIELDS] or ["reported_lower_is_better"]
     lists = {name: f"evaluation_results.{RESULT_FIELDS[name]}" for name in leaves}

@@ -5,13 +5,16 @@ lost for being unknown to the registry. All keys are worked out on two tables of
 spellings; the results themselves are joined only twice.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from scoreloom.functions import ids
 from scoreloom.functions.sql import quote
 from scoreloom.operators import composites, lineage, resolution
 from scoreloom.operators.relational import aggregate, extend, lookup, with_group_measures
-from scoreloom.operators.results import result_rows
+from scoreloom.operators.results import RESULT_KEY, result_rows
+from scoreloom.operators.skew import HotKeys
 
 # The source that republishes others' scores and marks those that developers reported themselves.
 AGGREGATOR_SOURCE = "score-hub"
@@ -25,11 +28,11 @@ _SUBJECT = ("benchmark", "metric")
 
 def resolve_models(records: DataFrame, aliases: DataFrame, claims: DataFrame) -> DataFrame:
     """Each source's model names with their ids, and the source's composite."""
-    resolved = resolution.resolve(resolution.distinct_spellings(records, _MODEL), aliases, _MODEL)
+    resolved = resolution.resolve(resolution.count_spellings(records, _MODEL), aliases, _MODEL)
     return composites.with_composite(resolved, claims)
 
 
-def with_model_keys(models: DataFrame, roots: DataFrame) -> DataFrame:
+def _with_model_keys(models: DataFrame, roots: DataFrame) -> DataFrame:
     """Add ``model_key``, under which all variants and quantisations of a model count as one."""
     rooted = lineage.with_root(models, roots)
     return extend(rooted, model_key="coalesce(root_id, model_raw)").drop("root_id", "hops")
@@ -39,7 +42,10 @@ def resolve_subjects(records: DataFrame, aliases: DataFrame) -> DataFrame:
     """Each source's pairs of a benchmark name and a metric name, with their ids and keys."""
     key = resolution.spelling_key(_SUBJECT)
     pairs = aggregate(
-        result_rows(records, [*key, "score"]), key, any_share="bool_or(score >= 0 AND score <= 1)"
+        result_rows(records, [*key, "score"]),
+        key,
+        result_count="count(*)",
+        any_share="bool_or(score >= 0 AND score <= 1)",
     )
     return extend(
         resolution.resolve(pairs, aliases, _SUBJECT),
@@ -68,16 +74,25 @@ def with_subject_context(subjects: DataFrame) -> DataFrame:
     ).drop("is_sliced", "any_share")
 
 
+def _hot(spellings: DataFrame, entity_types: Sequence[str]) -> HotKeys:
+    return HotKeys.find(spellings, resolution.spelling_key(entity_types), "sum(result_count)")
+
+
 def with_keys(
-    results: DataFrame, models: DataFrame, subjects: DataFrame, aggregator: str = AGGREGATOR_SOURCE
+    results: DataFrame,
+    models: DataFrame,
+    roots: DataFrame,
+    subjects: DataFrame,
+    aggregator: str = AGGREGATOR_SOURCE,
 ) -> DataFrame:
     """Add the keys, the reporting ``party`` and the comparability ``group_id`` to results.
 
     What a record claims about its own independence is not trusted. A score is first-party only if
     the aggregator says that it took the developer's word for it.
     """
-    keyed = lookup(results, models, resolution.spelling_key(_MODEL))
-    keyed = lookup(keyed, subjects, resolution.spelling_key(_SUBJECT))
+    model_keys = _with_model_keys(models.drop("result_count"), roots)
+    keyed = _hot(models, _MODEL).lookup(results, model_keys, RESULT_KEY)
+    keyed = _hot(subjects, _SUBJECT).lookup(keyed, subjects.drop("result_count"), RESULT_KEY)
     self_reported = f"source_config = {quote(aggregator)} AND raw_verified = 'false'"
     return extend(
         keyed,

@@ -16,6 +16,7 @@ from scoreloom.operators import (
     staging,
 )
 from scoreloom.operators.results import ALL_COLUMNS, RESULT_KEY, result_rows
+from scoreloom.operators.skew import HotKeys
 from scoreloom.plans.curation import Curation
 from scoreloom.plans.delivery import Delivery
 from scoreloom.plans.details import EVERYTHING, KEYS
@@ -96,10 +97,6 @@ class Corpus(Tables):
     def subject_spellings(self) -> DataFrame:
         return staging.resolve_subjects(self.records, self.curation.entity_aliases)
 
-    @table
-    def model_keys(self) -> DataFrame:
-        return staging.with_model_keys(*self.fetch("model_spellings", "curation.model_roots"))
-
     @reused_table
     def subject_keys(self) -> DataFrame:
         return staging.with_subject_context(self.subject_spellings)
@@ -112,10 +109,14 @@ class Corpus(Tables):
 
     @table
     def staged_results(self) -> DataFrame:
-        results, models, subjects, metrics = self.fetch(
-            "results", "model_keys", "subject_keys", "curation.canonical_metrics"
+        results, models, roots, subjects, metrics = self.fetch(
+            "results",
+            "model_spellings",
+            "curation.model_roots",
+            "subject_keys",
+            "curation.canonical_metrics",
         )
-        staged = staging.with_keys(results, models, subjects, self.aggregator)
+        staged = staging.with_keys(results, models, roots, subjects, self.aggregator)
         staged = metric_metadata.with_scales(staged, metrics)
         if "metric_kind" in self.details:
             staged = metric_metadata.with_kinds(staged, metrics)
@@ -160,9 +161,13 @@ class Corpus(Tables):
     def group_signals(self) -> DataFrame:
         return provenance.with_reporting_orgs(self.divergences, self.facts)
 
+    @shared_property
+    def hot_groups(self) -> HotKeys:
+        return HotKeys.find(self.facts, ["group_id"])
+
     @table
     def fact_table(self) -> DataFrame:
-        return dimensions.fact_table(*self.fetch("documented_facts", "group_signals"))
+        return dimensions.fact_table(*self.fetch("documented_facts", "group_signals", "hot_groups"))
 
     @table
     def reported_benchmarks(self) -> DataFrame:

@@ -10,6 +10,9 @@ _RUNTIME_DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The rows of one key compress so well that their bytes understate the work they cause.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
 }
 
 # Settings of the sessions that the library starts itself.

@@ -21,8 +21,9 @@ ON_SAMPLE = (
     "suggest_aliases",
 )
 
-# The jobs that rank rows or take medians, and so have a separate path for hot groups.
+# Jobs that rank rows, take medians or salt a join, and so have a separate path for hot groups.
 WITH_HOT_GROUPS = (
+    "fact_table",
     "leaderboard_cells",
     "organisation_scores",
     "differing_setup_values",

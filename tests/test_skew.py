@@ -8,6 +8,7 @@ import pytest
 from scoreloom.jobs import results
 from scoreloom.operators import ranking
 from scoreloom.operators.relational import aggregate, first_row, with_group_measures
+from scoreloom.operators.skew import HotKeys
 from scoreloom.runtime.session import HOT_GROUP_ROWS, prepare
 from tests.brute_force.basics import column, grouped
 from tests.building import frame
@@ -78,6 +79,17 @@ def test_joining_a_group_total_back_splits_the_hot_key(cluster):
     assert "skew=true" in final_plan(counted)
 
 
+def test_a_salted_lookup_evens_out_the_tasks(session_with):
+    session = session_with({HOT_GROUP_ROWS: "100", "spark.sql.adaptive.enabled": "false"})
+    rows = hot_rows(session)
+    sizes = aggregate(rows, ["key"], size="count(*)").hint("merge")
+    joined = HotKeys.find(rows, ["key"]).lookup(rows, sizes, ["payload"])
+    placed = rows_of(joined.selectExpr("*", "spark_partition_id() AS task"))
+    assert len(placed) == 30_000
+    assert all(row["size"] == (1 if row["key"] else 10_000) for row in placed)
+    assert max(map(len, grouped(placed, "task").values())) < 6_000
+
+
 def test_keeping_one_row_per_key_thins_rows_before_the_shuffle(cluster):
     plan = final_plan(first_row(hot_rows(cluster), ["key"], ["payload"]))
     assert "1, Partial" in plan.partition("Exchange")[2]
