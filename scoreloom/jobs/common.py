@@ -6,7 +6,7 @@ from scoreloom.plans.snapshots import Snapshot, SnapshotId
 from scoreloom.runtime.scratch import scratch_folder
 
 # The snapshot that jobs write unless told otherwise. It is fixed so that reruns are repeatable.
-SNAPSHOT_ID = "2026-07-01T00:00:00Z"
+SNAPSHOT = "2026-07-01T00:00:00Z"
 
 
 def pick(rows: DataFrame, columns: str) -> DataFrame:

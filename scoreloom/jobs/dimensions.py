@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoreloom.jobs.common import SNAPSHOT_ID, output_snapshot, pick
+from scoreloom.jobs.common import SNAPSHOT, output_snapshot, pick
 from scoreloom.plans.corpus import Corpus
 from scoreloom.plans.details import DOCUMENTATION, MODEL_NAMES, SOURCE
 
 
 def benchmarks_dim(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT_ID
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT
 ) -> DataFrame:
     """Write each benchmark's appearance in a composite, with its family, category and card."""
     rows = Corpus.open(spark, data_dir, DOCUMENTATION).benchmarks_dim
@@ -20,7 +20,7 @@ def benchmarks_dim(
 
 
 def composites_dim(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT_ID
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT
 ) -> DataFrame:
     """Write each live composite with its sources and its number of leaderboards."""
     rows = Corpus.open(spark, data_dir, SOURCE).composites_dim
@@ -29,7 +29,7 @@ def composites_dim(
 
 
 def families_dim(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT_ID
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT
 ) -> DataFrame:
     """Write each benchmark family with those of its members that have facts."""
     rows = Corpus.open(spark, data_dir, ["benchmark_id"]).families_dim
@@ -38,7 +38,7 @@ def families_dim(
 
 
 def models_dim(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT_ID
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT
 ) -> DataFrame:
     """Write each root model with its spellings, variants, registry entry and organisation."""
     rows = Corpus.open(spark, data_dir, MODEL_NAMES).models_dim

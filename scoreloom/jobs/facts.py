@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoreloom.jobs.common import SNAPSHOT_ID, output_snapshot, pick
+from scoreloom.jobs.common import SNAPSHOT, output_snapshot, pick
 from scoreloom.operators import comparability, provenance
 from scoreloom.operators.results import RESULT_KEY
 from scoreloom.plans.corpus import Corpus
@@ -60,7 +60,9 @@ def organisation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_party_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find measurements on which organisations disagree by more than their scale allows."""
     checked = Corpus.open(spark, data_dir, DIVERGENCE).divergences.where("org_count IS NOT NULL")
-    names = {"cross_party_magnitude": "magnitude", "cross_party_differing_fields": "differing_fields"}
+    names = {
+        "cross_party_magnitude": "magnitude", "cross_party_differing_fields": "differing_fields"
+    }
     return pick(
         checked.withColumnsRenamed(names),
         """group_id org_count scores_by_organization magnitude threshold basis
@@ -69,7 +71,7 @@ def cross_party_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT_ID
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT
 ) -> DataFrame:
     """Write the fact table with all details, and return each fact's keys and four signals."""
     rows = Corpus.open(spark, data_dir).fact_table

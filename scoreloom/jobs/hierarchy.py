@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.functions import jsons
-from scoreloom.jobs.common import SNAPSHOT_ID, output_snapshot, pick
+from scoreloom.jobs.common import SNAPSHOT, output_snapshot, pick
 from scoreloom.operators.relational import project
 from scoreloom.plans import documents
 from scoreloom.plans.details import CELLS, KEYS, SIGNALS, SLICES, SOURCE
@@ -48,7 +48,7 @@ def cross_suite_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hierarchy_document(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT_ID
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT
 ) -> DataFrame:
     """Write the whole tree as JSON, with its statistics and the cross-suite index.
 

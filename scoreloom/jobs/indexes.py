@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoreloom.jobs.common import SNAPSHOT_ID, output_snapshot, pick
+from scoreloom.jobs.common import SNAPSHOT, output_snapshot, pick
 from scoreloom.operators import indexes
 from scoreloom.plans import documents
 from scoreloom.plans.corpus import Corpus
+from scoreloom.plans.delivery import Delivery
 from scoreloom.plans.details import (
     CELLS,
     DOCUMENTATION,
@@ -16,7 +17,6 @@ from scoreloom.plans.details import (
     SLICES,
 )
 from scoreloom.plans.serving import Serving
-from scoreloom.sources.records import IGNORED_SOURCES
 
 
 def metric_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def metric_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def comparison_index(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT_ID
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT
 ) -> DataFrame:
     """Write every eval's leaderboards as JSON, with shared ranks for ties, and return the cells."""
     serving = Serving.open(spark, data_dir, CELLS + KIND)
@@ -39,7 +39,7 @@ def comparison_index(
 
 
 def model_peer_index(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT_ID
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT
 ) -> DataFrame:
     """Write the inverse index, from each model to its score and rank on every leaderboard."""
     serving = Serving.open(spark, data_dir, CELLS + KIND)
@@ -48,7 +48,7 @@ def model_peer_index(
 
 
 def benchmark_index(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT_ID
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT
 ) -> DataFrame:
     """Write, per benchmark, every composite that reports it and its primary metric there."""
     snapshot = output_snapshot(spark, output_dir, snapshot_id)
@@ -60,16 +60,16 @@ def benchmark_index(
 
 
 def corpus_manifest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT_ID
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT
 ) -> DataFrame:
     """Write the manifest: exact counts of facts, models, evals, slices, composites and families."""
     serving = Serving.open(spark, data_dir, PARTY_FLAG + SLICES)
     snapshot = output_snapshot(spark, output_dir, snapshot_id)
-    return documents.write_manifest(serving, snapshot, IGNORED_SOURCES)
+    return documents.write_manifest(serving, snapshot, Delivery(spark, data_dir).ignored_sources)
 
 
 def headline_reproducibility(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT_ID
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT
 ) -> DataFrame:
     """Write how many measurements cannot be rerun and what they lack, overall and by category."""
     serving = Serving.open(spark, data_dir, DOCUMENTATION)
@@ -81,7 +81,7 @@ def headline_reproducibility(
 
 
 def headline_signals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT_ID
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT
 ) -> DataFrame:
     """Write the corpus's completeness, provenance and comparability, overall and by category."""
     serving = Serving.open(spark, data_dir, SIGNALS)
@@ -90,7 +90,7 @@ def headline_signals(
 
 
 def headline_rollups(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT_ID
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT
 ) -> DataFrame:
     """Write developers, model families, composites and categories, the most evaluated first."""
     snapshot = output_snapshot(spark, output_dir, snapshot_id)

@@ -10,7 +10,7 @@ from scoreloom.plans.delivery import Delivery
 from scoreloom.runtime.scratch import store
 from scoreloom.runtime.threads import concurrently
 from scoreloom.sinks.tables import write_document, write_table, write_tables
-from scoreloom.sources import records, registry
+from scoreloom.sources import cards, records, registry
 
 
 def ingest_record_files(
@@ -72,7 +72,8 @@ def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_cards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the table ``cards``, with one benchmark card per normalised name."""
-    return write_table(Curation(spark, data_dir).cards, output_folder(spark, output_dir), "cards")
+    loaded = cards.load_cards(cards.read_card_files(spark, data_dir))
+    return write_table(loaded, output_folder(spark, output_dir), "cards")
 
 
 def load_registry(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

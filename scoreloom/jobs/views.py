@@ -5,10 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.functions.sql import quote
-from scoreloom.jobs.common import SNAPSHOT_ID, output_snapshot, pick
+from scoreloom.jobs.common import SNAPSHOT, output_snapshot, pick
 from scoreloom.operators import eval_views, leaderboards, model_views
 from scoreloom.operators.relational import aggregate, stack_up
 from scoreloom.plans.corpus import Corpus
+from scoreloom.plans.curation import Curation
 from scoreloom.plans.details import (
     CELLS,
     EVIDENCE,
@@ -19,7 +20,9 @@ from scoreloom.plans.details import (
 )
 from scoreloom.plans.serving import Serving
 from scoreloom.plans.snapshots import NESTED_VIEWS
+from scoreloom.plans.tables import Shelf
 from scoreloom.runtime.threads import concurrently
+from scoreloom.sources.records import read_records
 
 
 def leaderboard_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +41,7 @@ def cell_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def results_view(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT_ID
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT
 ) -> DataFrame:
     """Write every cell with its routes, signals, display context and representative run."""
     details = CELLS + SIGNALS + MODEL_NAMES + REPRESENTATIVE_RUN
@@ -52,7 +55,7 @@ def results_view(
 
 
 def models_view(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT_ID
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT
 ) -> DataFrame:
     """Write every model with its coverage, scores, signal summaries, evidence and top scores."""
     rows = Serving.open(spark, data_dir, CELLS + SIGNALS + MODEL_NAMES + EVIDENCE).models_view
@@ -76,9 +79,9 @@ def model_top_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evals_view(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT_ID
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT
 ) -> DataFrame:
-    """Write every eval with its primary metric, best and worst model, signals, subtasks and card."""
+    """Write every eval with its primary metric, top and bottom model, signals and card."""
     rows = Serving.open(spark, data_dir, CELLS + SIGNALS + SLICES).evals_view
     return pick(
         output_snapshot(spark, output_dir, snapshot_id).write("evals_view", rows),
@@ -119,13 +122,16 @@ def eval_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nested_serving_views(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT_ID
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT
 ) -> DataFrame:
     """Write the three views with annotations, cards and whole leaderboards nested in their rows.
 
     Returns, per written view, its rows and the leaderboard cells that they account for.
     """
-    serving = Serving.open(spark, data_dir)
+    shelf = Shelf(
+        also_reused=["group_signals", "described_appearances", "models_dim", "categories"]
+    )
+    serving = Serving(Corpus(read_records(spark, data_dir), Curation(spark, data_dir, shelf=shelf)))
     snapshot = output_snapshot(spark, output_dir, snapshot_id)
     cells_in_row = {
         "nested_results": "1",

@@ -76,27 +76,31 @@ def column_of(section: str, field: str) -> str:
     return f"card_{field}" if field in ("name", "metrics") else field
 
 
-def resolve_cards(cards: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Add the benchmark that each card describes. Cards have no source, so general aliases apply."""
-    names = project(
-        cards, "card_key", "card", source_config="string(NULL)", benchmark_raw="card_key"
-    )
-    resolved = resolution.resolve(names, aliases, ["benchmark"])
-    return project(resolved, "card_key", "card", "benchmark_id", strategy="benchmark_strategy")
-
+def match(cards: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Add each card's benchmark, and whether it is 'used', 'shadowed' by another or an 'orphan'.
 
-def with_status(resolved: DataFrame) -> DataFrame:
-    """Mark each card as 'used', as 'shadowed' by another for its benchmark, or as an 'orphan'."""
+    Cards belong to no source, so only general aliases apply to them.
+    """
+    names = project(cards, source_config="string(NULL)", benchmark_raw="card_key")
+    resolved = project(
+        resolution.resolve(names, aliases, ["benchmark"]),
+        "benchmark_id",
+        card_key="benchmark_raw",
+        strategy="benchmark_strategy",
+    )
     rivals = with_group_measures(
         resolved, ["benchmark_id"], first_key="min(card_key)", card_count="count(*)"
     )
-    return extend(
+    status = first_case(
+        [("benchmark_id IS NULL", "'orphan'"), ("card_key = first_key", "'used'")], "'shadowed'"
+    )
+    matches = project(
         rivals,
-        status=first_case(
-            [("benchmark_id IS NULL", "'orphan'"), ("card_key = first_key", "'used'")], "'shadowed'"
-        ),
+        *resolved.columns,
+        status=status,
         rival_count="IF(benchmark_id IS NULL, 0, card_count - 1)",
-    ).drop("first_key", "card_count")
+    )
+    return matches.join(cards.select("card_key", "card"), "card_key")
 
 
 def _text_at(path: str) -> Sql:

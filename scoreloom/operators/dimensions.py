@@ -65,29 +65,29 @@ def with_category(rows: DataFrame, categories: DataFrame) -> DataFrame:
     return extend(lookup(rows, known, ["benchmark_key"]), category=category)
 
 
-def benchmarks_dim(
-    appearance_rows: DataFrame,
-    categories: DataFrame,
-    card_profiles: DataFrame,
-    documented_facts: DataFrame,
+def with_card_and_category(
+    appearance_rows: DataFrame, categories: DataFrame, card_profiles: DataFrame
 ) -> DataFrame:
-    """Each appearance with the benchmark's category, its card and what the card lacks."""
+    """Add the benchmark's category and the fields of its card to each appearance."""
     cards = card_profiles.drop("card_gaps", "data_share")
     described = categories.drop("matched_on").join(cards, "benchmark_id", "left")
-    gaps = aggregate(
-        documented_facts, ["benchmark_key"], card_missing_count="max(card_missing_count)"
-    )
-    about = described.withColumnRenamed("benchmark_id", "benchmark_key").join(
-        gaps, "benchmark_key", "full"
-    )
+    described = described.withColumnRenamed("benchmark_id", "benchmark_key")
     return extend(
-        lookup(appearance_rows, about, ["benchmark_key"]),
+        lookup(appearance_rows, described, ["benchmark_key"]),
         category=f"coalesce(category, {quote(DEFAULT_CATEGORY)})",
         has_card="card_key IS NOT NULL",
         flagged_count="coalesce(flagged_count, 0)",
     )
 
 
+def benchmarks_dim(described_appearances: DataFrame, documented_facts: DataFrame) -> DataFrame:
+    """Each appearance, with the most card items that any fact of the benchmark lacks."""
+    gaps = aggregate(
+        documented_facts, ["benchmark_key"], card_missing_count="max(card_missing_count)"
+    )
+    return lookup(described_appearances, gaps, ["benchmark_key"])
+
+
 def composites_dim(facts: DataFrame, source_composites: DataFrame) -> DataFrame:
     """Each composite that has a benchmark, with its sources and its number of leaderboards."""
     board = "IF(benchmark_key IS NULL OR metric_key IS NULL, NULL, (benchmark_key, metric_key))"
@@ -106,7 +106,7 @@ def composites_dim(facts: DataFrame, source_composites: DataFrame) -> DataFrame:
 
 
 def families_dim(facts: DataFrame, parented: DataFrame, families: DataFrame) -> DataFrame:
-    """Each family with its members that have facts. An unlisted top-level benchmark stands alone."""
+    """Each family with its members that have facts. An unlisted non-slice is its own family."""
     listings = taxonomy.family_listings(families).select("family_id", "benchmark_id")
     standalone = project(
         parented.where("NOT is_slice").join(listings, "benchmark_id", "left_anti"),

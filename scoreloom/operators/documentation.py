@@ -53,9 +53,8 @@ def with_card_summary(results: DataFrame, card_profiles: DataFrame) -> DataFrame
 def with_reproducibility(results: DataFrame) -> DataFrame:
     """Add which required setup fields are missing, to the output of ``with_card_summary``."""
     by_name = matches(normal_form("benchmark_id"), AGENTIC_NAMES)
-    judged = extend(
-        results, is_agentic=f"coalesce(has_agentic_eval_config OR has_agentic_task OR {by_name}, false)"
-    )
+    is_agentic = f"coalesce(has_agentic_eval_config OR has_agentic_task OR {by_name}, false)"
+    judged = extend(results, is_agentic=is_agentic)
     missing = {
         **{field: f"NOT has_{field}" for field in REQUIRED_FIELDS},
         **{field: f"is_agentic AND NOT has_{field}" for field in AGENTIC_FIELDS},

@@ -26,7 +26,7 @@ def _share(condition: Sql) -> Sql:
 
 
 def check_facts(facts: DataFrame) -> DataFrame:
-    """One row per check: what was ``observed``, whether it ``is_hard`` and whether it ``passed``."""
+    """Per check: what was ``observed``, whether it ``is_hard`` and whether it ``passed``."""
     group_sizes = aggregate(in_groups(facts), ["group_id"], size="count(*)")
     observed = side_by_side(
         aggregate(facts, [], duplicate_fact_ids="count(*) - count(DISTINCT fact_id)"),

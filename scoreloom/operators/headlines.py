@@ -112,7 +112,9 @@ def _developers(cells: DataFrame, models_dim: DataFrame, benchmarks: DataFrame)
     return extend(sizes.join(reach, "name", "left"), benchmark_count="coalesce(benchmark_count, 0)")
 
 
-def rollups(categorised_cells: DataFrame, models_dim: DataFrame, benchmarks: DataFrame) -> DataFrame:
+def rollups(
+    categorised_cells: DataFrame, models_dim: DataFrame, benchmarks: DataFrame
+) -> DataFrame:
     """How much evaluation each developer, model family, composite and category has."""
     cells = categorised_cells
     cells_per_model = aggregate(cells, ["model_key"], cell_count="count(*)")

@@ -6,14 +6,7 @@ from scoreloom.functions import ids, metrics
 from scoreloom.functions.categories import CATEGORIES
 from scoreloom.functions.sql import first_case, ordered_list, quote, sorted_set, struct
 from scoreloom.operators.leaderboards import SIGNAL_COUNTS
-from scoreloom.operators.relational import (
-    aggregate,
-    extend,
-    lookup,
-    project,
-    with_empty_lists,
-    with_zeros,
-)
+from scoreloom.operators.relational import aggregate, lookup, project, with_empty_lists, with_zeros
 
 CATEGORY_COUNTS = {
     f"{category.lower()}_count": f"count_if(category = {quote(category)})"

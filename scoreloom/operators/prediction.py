@@ -42,13 +42,14 @@ class ScoreModel:
         mean = f"{overall.first().mean!r}d"
         observed = project(cells, "model_key", task=struct(*_TASK), outcome=f"score - {mean}")
         fitted = ratings.fit(observed, penalty, tolerance=0.01)
-        levels = project(fitted.difficulties, "task.*", "observations", level=f"{mean} - difficulty")
+        levels = project(
+            fitted.difficulties, "task.*", "observations", level=f"{mean} - difficulty"
+        )
         tasks = store(
             levels.join(aggregate(cells, _TASK, task_mean="avg(score)"), list(_TASK)), "tasks"
         )
-        benchmarks = aggregate(
-            tasks, ["benchmark_key"], benchmark_level="sum(level * observations) / sum(observations)"
-        )
+        pooled = "sum(level * observations) / sum(observations)"
+        benchmarks = aggregate(tasks, ["benchmark_key"], benchmark_level=pooled)
         return cls(
             overall, benchmarks, tasks.drop("observations"), fitted.strengths.drop("observations")
         )
@@ -64,7 +65,9 @@ class ScoreModel:
         """Add ``predicted``, and as ``baseline`` the plain training mean that it has to beat."""
         mean = f"{self.overall.first().mean!r}d"
         known = lookup(pairs, self.tasks, _TASK)
-        known = lookup(lookup(known, self.benchmarks, ["benchmark_key"]), self.models, ["model_key"])
+        known = lookup(
+            lookup(known, self.benchmarks, ["benchmark_key"]), self.models, ["model_key"]
+        )
         estimate = f"coalesce(level, benchmark_level, {mean}) + coalesce(strength, 0d)"
         return extend(
             known,

@@ -12,7 +12,7 @@ DECLARED_TYPE = "coalesce(nullif(declared_relationship, 'other'), 'unspecified')
 
 
 def with_reporting_orgs(rows: DataFrame, facts: DataFrame) -> DataFrame:
-    """Add the number of organisations among ``facts`` that report each row's model and benchmark."""
+    """Add how many organisations among ``facts`` report each row's model and benchmark."""
     counts = aggregate(in_groups(facts), _PAIR, reporting_orgs="count(DISTINCT org_key)")
     counted = lookup(rows, counts, _PAIR)
     return extend(counted, reporting_orgs="IF(group_id IS NULL, NULL, reporting_orgs)")
@@ -22,7 +22,6 @@ def with_provenance(facts: DataFrame) -> DataFrame:
     """Add the provenance flags to facts with ``reporting_orgs``; null for facts in no group."""
     return extend(
         facts,
-        org_key="IF(group_id IS NULL, NULL, org_key)",
         is_multi_source="reporting_orgs > 1",
         first_party_only="IF(group_id IS NULL, NULL, party = 'first_party' AND reporting_orgs = 1)",
     )

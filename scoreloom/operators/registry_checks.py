@@ -56,7 +56,9 @@ def _links(table_named: Callable[[str], DataFrame]) -> Iterator[DataFrame]:
     for table, columns in LINKS.items():
         for column, target_table in columns.items():
             yield links(table, column, quote(target_table))
-    by_type = ((f"entity_type = {quote(kind)}", quote(name)) for kind, name in ENTITY_TABLES.items())
+    by_type = (
+        (f"entity_type = {quote(kind)}", quote(name)) for kind, name in ENTITY_TABLES.items()
+    )
     yield links("entity_aliases", "canonical_id", first_case(by_type))
 
 

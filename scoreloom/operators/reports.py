@@ -83,7 +83,7 @@ def scale_anomalies(facts: DataFrame) -> DataFrame:
 
 
 def unit_conflicts(facts: DataFrame, variants: DataFrame) -> DataFrame:
-    """Measurements reported in several units, and their facts judged by another unit's threshold."""
+    """Measurements in several units, and their facts judged by another unit's threshold."""
     per_unit = aggregate(
         in_groups(facts), [*_MEASUREMENT, "group_id", "metric_unit"], facts="count(*)"
     )

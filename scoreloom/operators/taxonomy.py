@@ -86,22 +86,17 @@ def phantoms(parented: DataFrame, overrides: DataFrame) -> DataFrame:
         ),
         title=labels.prefix_title("prefix", "ends_inside_word"),
     )
-    named = project(
-        titled,
-        "benchmark_id",
-        "member_count",
-        display_name=f"IF(length(title) > 1, title, {labels.stem_title('benchmark_id', 'acronyms')})",
-    )
+    name = f"IF(length(title) > 1, title, {labels.stem_title('benchmark_id', 'acronyms')})"
+    named = project(titled, "benchmark_id", "member_count", display_name=name)
     return named.join(union_of_lists(members, ["benchmark_id"], ["tags"]), "benchmark_id")
 
 
 def all_benchmarks(parented: DataFrame, phantom_rows: DataFrame) -> DataFrame:
     """The registry's benchmarks together with the phantoms, which are never slices."""
+    registered = project(parented, "benchmark_id", "parent_id", "is_slice", *_DESCRIPTION)
+    made_up = project(phantom_rows, "benchmark_id", "display_name", "tags", is_slice="false")
     return stack_up(
-        project(parented, "benchmark_id", "parent_id", "is_slice", *_DESCRIPTION, is_phantom="false"),
-        project(
-            phantom_rows, "benchmark_id", "display_name", "tags", is_slice="false", is_phantom="true"
-        ),
+        extend(registered, is_phantom="false"), extend(made_up, is_phantom="true")
     ).drop("parent_benchmark_id")
 
 

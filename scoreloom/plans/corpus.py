@@ -180,13 +180,15 @@ class Corpus(Tables):
         )
 
     @table
-    def benchmarks_dim(self) -> DataFrame:
-        return dimensions.benchmarks_dim(
-            *self.fetch(
-                "appearances", "curation.categories", "curation.card_profiles", "documented_facts"
-            )
+    def described_appearances(self) -> DataFrame:
+        return dimensions.with_card_and_category(
+            *self.fetch("appearances", "curation.categories", "curation.card_profiles")
         )
 
+    @table
+    def benchmarks_dim(self) -> DataFrame:
+        return dimensions.benchmarks_dim(*self.fetch("described_appearances", "documented_facts"))
+
     @table
     def composites_dim(self) -> DataFrame:
         return dimensions.composites_dim(self.facts, self.source_composites)

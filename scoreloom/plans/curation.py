@@ -84,17 +84,13 @@ class Curation(Tables):
     def card_files(self) -> DataFrame:
         return read_card_files(self.spark, self.cards_dir)
 
-    @table
+    @reused_table
     def cards(self) -> DataFrame:
         return load_cards(self.card_files)
 
-    @reused_table
-    def resolved_cards(self) -> DataFrame:
-        return cards.resolve_cards(*self.fetch("cards", "entity_aliases"))
-
     @table
     def matched_cards(self) -> DataFrame:
-        return cards.with_status(self.resolved_cards)
+        return cards.match(*self.fetch("cards", "entity_aliases"))
 
     @reused_table
     def card_profiles(self) -> DataFrame:

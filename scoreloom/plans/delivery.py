@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.errors import InputError
+from scoreloom.functions.sql import text_array
+from scoreloom.operators.relational import project
 from scoreloom.plans.tables import Shelf, Tables, reused_table, table
 from scoreloom.sources import records
 from scoreloom.sources.files import empty_table
@@ -58,3 +60,8 @@ class Delivery(Tables):
     @table
     def reject_counts(self) -> DataFrame:
         return records.reject_counts(self.rejected_files)
+
+    @table
+    def ignored_sources(self) -> DataFrame:
+        """One row with the list of the sources that are left out on purpose."""
+        return project(self.spark.range(1), ignored_sources=text_array(sorted(self.choice.ignored)))

@@ -4,30 +4,26 @@ Each function writes one document, or one part of it, and returns the flat rows
 from or, where it has no other form, its entries.
 """
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from scoreloom.functions.sql import ordered_map, struct, text_array
+from scoreloom.functions.sql import ordered_map, struct
 from scoreloom.operators import documents, reports
 from scoreloom.operators.leaderboards import EVAL_KEY
-from scoreloom.operators.relational import aggregate, extend, lookup, project, side_by_side
+from scoreloom.operators.relational import aggregate, lookup, project, side_by_side
 from scoreloom.plans.serving import Serving
 from scoreloom.plans.snapshots import Snapshot
 from scoreloom.runtime.scratch import store
 from scoreloom.runtime.threads import concurrently
 
 
-def write_manifest(serving: Serving, snapshot: Snapshot, ignored: Sequence[str]) -> DataFrame:
+def write_manifest(serving: Serving, snapshot: Snapshot, ignored: DataFrame) -> DataFrame:
     """The corpus counts, the sources left out, and how well the party flag is filled."""
     counts = serving.manifest
     flags = reports.verified_flag_coverage(serving.corpus.facts, serving.corpus.aggregator)
     by_group = ordered_map("source_group", struct(*flags.drop("source_group").columns))
-    manifest = extend(
-        side_by_side(counts, aggregate(flags, [], verified_flag_coverage=by_group)),
-        ignored_sources=text_array(sorted(ignored)),
-    )
+    manifest = side_by_side(counts, aggregate(flags, [], verified_flag_coverage=by_group), ignored)
     return snapshot.write_document("manifest", manifest).select(*counts.columns)
 
 
@@ -104,7 +100,7 @@ def write_hierarchy(serving: Serving, snapshot: Snapshot) -> DataFrame:
     return concurrently(serving.spark, families, cross_suite, statistics)[0]
 
 
-def write_all(serving: Serving, snapshot: Snapshot, ignored: Sequence[str]) -> None:
+def write_all(serving: Serving, snapshot: Snapshot, ignored: DataFrame) -> None:
     """Write the manifest, headline, hierarchy, comparison index and benchmark index."""
     writers = (
         write_hierarchy,

@@ -1,7 +1,6 @@
 """Checking a snapshot and publishing it, under its own name and as 'latest'."""
 
 import hashlib
-import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +10,10 @@ from scoreloom.operators import gates
 from scoreloom.plans.snapshots import Snapshot
 from scoreloom.runtime import folders
 from scoreloom.runtime.threads import concurrently
+from scoreloom.sinks.replacing import write_or_replace
 from scoreloom.sinks.tables import TABLE_SUFFIX
 
 LATEST = "latest"
-INCOMING = "_incoming"
-SUPERSEDED = "_superseded"
 
 
 def gate(snapshot: Snapshot) -> DataFrame:
@@ -26,9 +24,8 @@ def gate(snapshot: Snapshot) -> DataFrame:
 def publish(spark: SparkSession, warehouse_dir: str, target_dir: str) -> Snapshot:
     """Copy the warehouse's newest snapshot to the target, and make 'latest' equal to it.
 
-    A copy is assembled aside and then renamed into place, so readers never see a mixture of two
-    snapshots. A folder that it replaces is kept under ``_superseded``, from where it can be put
-    back. A copy that is already current is left alone.
+    'latest' is replaced as a whole, so readers never see a mixture of two snapshots. A copy that
+    is already current is left alone.
     """
     snapshot = Snapshot.find(spark, warehouse_dir)
     datasets = folders.complete_datasets(spark, snapshot.folder, levels=2)
@@ -46,17 +43,12 @@ def _place_copy(snapshot: Snapshot, datasets: dict[str, int], target_dir: str, n
     if folders.exists(spark, folders.join(destination, marker)):
         return
 
-    attempt = f"{name}-{uuid.uuid4().hex[:12]}"
-    incoming = folders.join(target_dir, INCOMING, attempt)
-    copies = (
-        partial(_copy, spark, folders.join(snapshot.folder, each), folders.join(incoming, each))
-        for each in datasets
-    )
-    concurrently(spark, *copies)
-    folders.touch(spark, folders.join(incoming, marker))
-    if folders.exists(spark, destination):
-        folders.rename(spark, destination, folders.join(target_dir, SUPERSEDED, attempt))
-    folders.rename(spark, incoming, destination)
+    def copy_into(folder: str) -> None:
+        paths = [(folders.join(snapshot.folder, at), folders.join(folder, at)) for at in datasets]
+        concurrently(spark, *(partial(_copy, spark, *pair) for pair in paths))
+        folders.touch(spark, folders.join(folder, marker))
+
+    write_or_replace(spark, destination, copy_into)
 
 
 def _copy(spark: SparkSession, source: str, destination: str) -> None:

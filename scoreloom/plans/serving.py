@@ -68,7 +68,7 @@ class Serving(Tables):
                 "ranked_cells",
                 "cell_signals",
                 "corpus.facts",
-                "corpus.benchmarks_dim",
+                "corpus.described_appearances",
                 "corpus.models_dim",
                 "corpus.metrics_dim",
             )
@@ -121,7 +121,9 @@ class Serving(Tables):
     @table
     def evals_view(self) -> DataFrame:
         return eval_views.evals_view(
-            *self.fetch("eval_scores", "eval_signals", "eval_subtasks", "corpus.benchmarks_dim")
+            *self.fetch(
+                "eval_scores", "eval_signals", "eval_subtasks", "corpus.described_appearances"
+            )
         )
 
     # Indexes
@@ -175,7 +177,9 @@ class Serving(Tables):
     @table
     def hierarchy_composites(self) -> DataFrame:
         return hierarchy.composites(
-            *self.fetch("corpus.composites_dim", "roots", "corpus.benchmarks_dim", "eval_signals")
+            *self.fetch(
+                "corpus.composites_dim", "roots", "corpus.described_appearances", "eval_signals"
+            )
         )
 
     @reused_table
@@ -199,7 +203,7 @@ class Serving(Tables):
                 "hierarchy_benchmarks",
                 "hierarchy_slices",
                 "cells",
-                "corpus.benchmarks_dim",
+                "corpus.described_appearances",
                 "eval_signals",
                 "corpus.metrics_dim",
             )
@@ -247,7 +251,7 @@ class Serving(Tables):
                 "corpus.fact_table",
                 "corpus.group_signals",
                 "corpus.models_dim",
-                "corpus.benchmarks_dim",
+                "corpus.described_appearances",
                 "corpus.composites_dim",
             )
         )
@@ -270,7 +274,7 @@ class Serving(Tables):
                 "eval_sources",
                 "boards",
                 "leaderboard_rows",
-                "corpus.benchmarks_dim",
+                "corpus.described_appearances",
                 "corpus.composites_dim",
                 "corpus.metrics_dim",
             )

@@ -1,6 +1,6 @@
 """Named tables that are defined once, computed on first use and kept where the plan says."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import partial, wraps
 from operator import attrgetter
 
@@ -14,10 +14,16 @@ Definition = Callable[[], DataFrame]
 
 
 class Shelf:
-    """Where tables are kept. This one stores reused tables for the life of the application."""
+    """Where tables are kept. This one stores reused tables for the life of the application.
+
+    ``also_reused`` names further tables that a particular job reads several times.
+    """
+
+    def __init__(self, also_reused: Collection[str] = ()):
+        self.also_reused = also_reused
 
     def keep(self, name: str, define: Definition, reused: bool) -> DataFrame:
-        return store(define(), name) if reused else define()
+        return store(define(), name) if reused or name in self.also_reused else define()
 
 
 class Tables:

@@ -55,10 +55,13 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
 
 
 def complete_datasets(spark: SparkSession, folder: str, levels: int = 1) -> dict[str, int]:
-    """The finished Spark outputs up to ``levels`` below a folder, with when each was finished."""
+    """The finished Spark outputs up to ``levels`` below a folder, with when each was finished.
+
+    Like Spark's readers, this skips folders whose name starts with '_'.
+    """
     found = {}
     for level in range(1, levels + 1):
-        pattern = join(escape_glob(folder), *["*"] * level, _SUCCESS_MARKER)
+        pattern = join(escape_glob(folder), *["[^_]*"] * level, _SUCCESS_MARKER)
         file_system, path = _locate(spark, pattern)
         for marker in file_system.globStatus(path) or ():
             names = marker.getPath().toString().split("/")[-level - 1 : -1]

@@ -15,6 +15,10 @@ _RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
 }
 
+# The broadcast limit for sizes that Spark has measured. It yields to an explicit general limit.
+_GENERAL_BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+_MEASURED_BROADCAST_LIMIT = {"spark.sql.adaptive.autoBroadcastJoinThreshold": "48m"}
+
 # Settings of the sessions that the library starts itself.
 _STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -37,8 +41,13 @@ def start_session(app_name: str, conf: Mapping[str, str] | None = None) -> Spark
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings that the library relies on, unless they were set explicitly."""
-    for key, value in _RUNTIME_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
+
+    def is_unset(key: str) -> bool:
+        return spark.conf.get(key, None) is None
+
+    broadcasts = _MEASURED_BROADCAST_LIMIT if is_unset(_GENERAL_BROADCAST_LIMIT) else {}
+    for key, value in (_RUNTIME_DEFAULTS | broadcasts).items():
+        if is_unset(key):
             spark.conf.set(key, value)
     return spark
 

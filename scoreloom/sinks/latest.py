@@ -60,7 +60,9 @@ class LatestTable:
     def apply(self, compared: DataFrame) -> None:
         """Store the winners among the rows of ``compare``."""
         full, changes = self._live_parts()
-        self._append(compared.where("action <> 'stale'").drop("action"), _CHANGES if full else _FULL)
+        self._append(
+            compared.where("action <> 'stale'").drop("action"), _CHANGES if full else _FULL
+        )
         if len(changes) + 1 >= self.max_changes:
             self._append(self.read(), _FULL)
 
@@ -91,6 +93,8 @@ class LatestTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _append(self, rows: DataFrame, kind: str) -> None:
-        taken = [int(name.partition("-")[0]) for name in folders.subfolders(self.spark, self.folder)]
+        taken = [
+            int(name.partition("-")[0]) for name in folders.subfolders(self.spark, self.folder)
+        ]
         part = f"{max(taken, default=0) + 1:010d}-{kind}"
         rows.write.parquet(folders.join(self.folder, part), compression="zstd")

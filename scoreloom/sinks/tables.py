@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from scoreloom.runtime import folders
 from scoreloom.runtime.threads import concurrently
+from scoreloom.sinks.replacing import write_or_replace
+from scoreloom.sources.files import read_parquet
 
 TABLE_SUFFIX = ".parquet"
 DOCUMENT_SUFFIX = ".json"
@@ -34,9 +36,10 @@ def write_table(rows: DataFrame, folder: str, name: str, sort_by: Sequence[str]
 
     Rows with equal sort keys end up in one task, so the keys should tell most rows apart.
     """
-    path = table_path(folder, name)
-    _sorted(rows, sort_by).write.parquet(path, mode="overwrite", compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folders.escape_glob(path))
+    spark, path = rows.sparkSession, table_path(folder, name)
+    writer = _sorted(rows, sort_by).write.option("compression", "zstd")
+    write_or_replace(spark, path, writer.parquet)
+    return read_parquet(spark, path, rows.schema)
 
 
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
@@ -47,7 +50,7 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(folders.escape_glob(table_path(folder, name)))
+    return read_parquet(spark, table_path(folder, name))
 
 
 def write_document(
@@ -57,6 +60,7 @@ def write_document(
 
     Null fields are written out, because null often means that a check does not apply.
     """
-    path = document_path(folder, name)
-    _sorted(entries, sort_by).write.json(path, mode="overwrite", ignoreNullFields=False)
-    return entries.sparkSession.read.schema(entries.schema).json(folders.escape_glob(path))
+    spark, path = entries.sparkSession, document_path(folder, name)
+    writer = _sorted(entries, sort_by).write.option("ignoreNullFields", False)
+    write_or_replace(spark, path, writer.json)
+    return spark.read.schema(entries.schema).json(folders.escape_glob(path))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scoreloom.errors import InputError
 from scoreloom.functions import jsons
 from scoreloom.functions.sql import Sql, first_case, is_in, quote
-from scoreloom.operators.relational import aggregate, evaluate_once, extend, project
+from scoreloom.operators.relational import aggregate, evaluate_once, extend
 from scoreloom.runtime.session import prepare
 from scoreloom.sources.files import FILE_SCHEMA, find_table, read_parquet, read_tree, spread_out
 from scoreloom.sources.schema import LOADED_DOCUMENT_SCHEMA, RECORD_SCHEMA

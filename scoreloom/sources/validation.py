@@ -58,7 +58,8 @@ def _usual_type_name(field: StructField) -> str:
         entries = [f"{member.name}: {_usual_type_name(member)}" for member in data_type]
         if not field.metadata.get("closed"):
             scalar = f"(?:VOID|STRING|BOOLEAN|{_ANY_NUMBER})"
-            entries.append(rf"(?!(?:{'|'.join(data_type.names)}):)\w+: (?:{scalar}|ARRAY<{scalar}>)")
+            undeclared = rf"(?!(?:{'|'.join(data_type.names)}):)\w+"
+            entries.append(f"{undeclared}: (?:{scalar}|ARRAY<{scalar}>)")
         name = f"OBJECT<(?:(?:{'|'.join(entries)})(?:, )?)*+>"
     else:
         name = "BIGINT" if data_type == WHOLE else _TYPE_NAMES[data_type]
@@ -134,4 +135,6 @@ def _object_faults(members: StructType, value: Sql, label: str) -> Iterator[Sql]
         for choice, siblings in member.metadata.get("needs", {}).items():
             lacking = " OR ".join(f"{value}.{sibling} IS NULL" for sibling in siblings)
             problem = f"needs {' and '.join(siblings)} for {member.name} {choice}"
-            yield _fault_if(f"{value}.{member.name} = {quote(choice)} AND ({lacking})", label, problem)
+            yield _fault_if(
+                f"{value}.{member.name} = {quote(choice)} AND ({lacking})", label, problem
+            )

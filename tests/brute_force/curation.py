@@ -19,8 +19,8 @@ from tests.brute_force.basics import (
 )
 from tests.brute_force.inputs import Inputs
 
-SUFFIXES = r"""-level-\d+ -l\d+ -v\d+(\.\d+)? -(diamond|lite|mini|hard|extra|easy|pro) -vs-[a-z0-9-]+
-    -(auto-avg|caption-length) -(zero-shot|few-shot|cot) _\d+shot""".split()
+SUFFIXES = r"""-level-\d+ -l\d+ -v\d+(\.\d+)? -(diamond|lite|mini|hard|extra|easy|pro)
+    -vs-[a-z0-9-]+ -(auto-avg|caption-length) -(zero-shot|few-shot|cot) _\d+shot""".split()
 
 # Per category: the terms for all descriptions, then those for domains, tasks and tags only.
 TERMS = {
@@ -89,7 +89,8 @@ class Curation(Inputs):
         return [
             alias | {"normal": normal(alias["raw_value"])}
             for alias in self.table("entity_aliases")
-            if alias["status"] == "active" and None not in (alias["canonical_id"], alias["raw_value"])
+            if alias["status"] == "active"
+            if None not in (alias["canonical_id"], alias["raw_value"])
         ]
 
     @cached_property
@@ -103,7 +104,9 @@ class Curation(Inputs):
         exact = [alias for alias in alike if alias["raw_value"] == name]
         for strategy, aliases in (("exact", exact), ("normalized", alike if normal(name) else [])):
             for scope in (source, None):
-                ids = [alias["canonical_id"] for alias in aliases if alias["source_config"] == scope]
+                ids = [
+                    alias["canonical_id"] for alias in aliases if alias["source_config"] == scope
+                ]
                 if ids:
                     return min(ids), strategy
         return None, "no_match"
@@ -170,9 +173,10 @@ class Curation(Inputs):
         rows = []
         for row in self.benchmark_stems:
             group, parent = groups.get(row["stem"], []), row["parent_benchmark_id"]
+            curated = set(column(group, "parent_benchmark_id"))
             if row["id"] in promoted:
                 parent = None
-            elif len(group) > 1 and {None, row["stem"]} >= set(column(group, "parent_benchmark_id")):
+            elif len(group) > 1 and curated <= {None, row["stem"]}:
                 parent = row["stem"]
             rows.append(
                 row

@@ -225,7 +225,8 @@ class Facts(Curation):
             sliced = benchmark is not None and len({r["benchmark_raw"].lower() for r in group}) > 1
             for row in group:
                 row["slice_key"] = row["benchmark_raw"].lower() if sliced else None
-                keys = row["model_key"], row["benchmark_key"], row["slice_key"] or "", row["metric_key"]
+                cut = row["slice_key"] or ""
+                keys = row["model_key"], row["benchmark_key"], cut, row["metric_key"]
                 row["group_id"] = None if None in keys else md5("".join(map(md5, keys)))
         return rows
 
@@ -269,7 +270,8 @@ class Facts(Curation):
         rows = [row | {"fate": fate(row)} for row in self.results]
         for (fact_id, outcome), reports in grouped(rows, "fact_id", "fate").items():
             if fact_id is not None and outcome == "kept":
-                for row in sorted(reports, key=itemgetter("retrieved_timestamp", "record_path"))[:-1]:
+                reports.sort(key=itemgetter("retrieved_timestamp", "record_path"))
+                for row in reports[:-1]:
                     row["fate"] = "dropped_duplicate"
         return rows
 
@@ -282,7 +284,7 @@ class Facts(Curation):
             fact["above_max"] = score > first(fact["max_score"], score)
             no_share = fact["metric_unit"] == "proportion" and not 0 <= score <= 1
             fact["scale_anomaly"] = fact["below_min"] or fact["above_max"] or no_share
-            fact["org_key"] = fact["group_id"] and (squeeze((fact["org_raw"] or "").lower()) or None)
+            fact["org_key"] = squeeze((fact["org_raw"] or "").lower()) or None
         return facts
 
     @cached_property

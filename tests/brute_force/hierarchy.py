@@ -63,7 +63,9 @@ class Hierarchy(Views):
         rows = []
         for root in roots:
             name, key = root["display_name"], root["benchmark_key"]
-            boards = grouped(self.cells_by_eval.get((root["composite_slug"], key), []), "metric_key")
+            boards = grouped(
+                self.cells_by_eval.get((root["composite_slug"], key), []), "metric_key"
+            )
             by_name = {(self.metric_name(m) or m).strip().lower(): m for m in sorted(boards)}
             choices = [by_name[preferred] for preferred in PREFERRED if preferred in by_name]
             choices += sorted(boards, key=lambda metric: (-len(boards[metric]), metric))
@@ -71,7 +73,9 @@ class Hierarchy(Views):
                 "promoted": root["is_slice"],
                 "family_key": self.family_of(root["composite_slug"]),
                 "display_name": self.pretty(key) if name in ("", key) else name,
-                "metrics": [{"metric_key": m, "models_count": len(boards[m])} for m in sorted(boards)],
+                "metrics": [
+                    {"metric_key": m, "models_count": len(boards[m])} for m in sorted(boards)
+                ],
                 "headline_metric": choices[0] if choices else None,
             }
             rows.append(root | summary)
@@ -106,7 +110,9 @@ class Hierarchy(Views):
         by_composite, rows = grouped(self.hierarchy_benchmarks, "composite_slug"), []
         for composite in self.composites_dim:
             roots = by_composite.get(composite["composite_slug"], [])
-            evals = [r | summaries[key] for r in roots if (key := itemgetter(*EVAL)(r)) in summaries]
+            evals = [
+                r | summaries[key] for r in roots if (key := itemgetter(*EVAL)(r)) in summaries
+            ]
             votes = [
                 (-len(voters), min(column(voters, "benchmark_key")), category)
                 for category, voters in grouped(evals, "category").items()
@@ -126,8 +132,11 @@ class Hierarchy(Views):
         rows = []
         for family, roots in grouped(self.hierarchy_benchmarks, "family_key").items():
             composites = sorted(by_family[family], key=itemgetter("composite_slug"))
-            keys, curated = column(roots, "benchmark_key"), self.by_id("canonical_families").get(family)
-            chosen = known(o["replacement"] for o in self.overrides("primary") if o["subject"] == family)
+            keys = column(roots, "benchmark_key")
+            curated = self.by_id("canonical_families").get(family)
+            chosen = known(
+                o["replacement"] for o in self.overrides("primary") if o["subject"] == family
+            )
             if chosen:
                 primary = min(chosen) if min(chosen) in keys else None
             else:
@@ -137,7 +146,7 @@ class Hierarchy(Views):
             summary = {
                 "family_key": family,
                 "layout": "composites" if several else flat_layout,
-                "category": (curated["category"] or "other") if curated else composites[0]["category"],
+                "category": (curated or composites[0])["category"] or "other",
                 "composite_count": len(composites),
                 "benchmark_count": len(roots),
                 "evals_count": sum(column(composites, "evals_count")),
@@ -172,7 +181,9 @@ class Hierarchy(Views):
         triples = grouped(self.comparable, "benchmark_key", "model_key", "metric_key")
         rows = []
         for scope in ("overall", *CATEGORIES):
-            within = [f for key, f in triples.items() if scope in ("overall", self.category(key[0]))]
+            within = [
+                f for key, f in triples.items() if scope in ("overall", self.category(key[0]))
+            ]
             gaps = sum(any(column(facts, "has_gap")) for facts in within)
             agentic = sum(any(column(facts, "is_agentic")) for facts in within)
             for field in ("temperature", "max_tokens", "eval_plan", "eval_limits"):
@@ -212,11 +223,15 @@ class Hierarchy(Views):
         lists = {"developer": [], "model_family": [], "composite": [], "category": []}
         for developer, models in grouped(self.models_dim, "developer").items():
             cells = [by_model.get(model["model_key"], []) for model in models]
-            lists["model_family"] += [(m["model_key"], 1, None, len(c)) for m, c in zip(models, cells)]
+            lists["model_family"] += [
+                (m["model_key"], 1, None, len(c)) for m, c in zip(models, cells)
+            ]
             if developer is not None:
                 names = [set(column(own, "benchmark_name")) for own in cells]
                 evaluations = sum(max(len(own), 1) for own in names)
-                lists["developer"].append((developer, len(models), len(set().union(*names)), evaluations))
+                lists["developer"].append(
+                    (developer, len(models), len(set().union(*names)), evaluations)
+                )
         for slug, cells in grouped(self.results_view, "composite_slug").items():
             models, benchmarks = count_distinct(cells, "model_key"), count_distinct(cells, *EVAL)
             lists["composite"].append((slug, models, benchmarks, len(cells)))

@@ -215,7 +215,9 @@ class Inputs:
             if isinstance(document, dict):
                 version = document.get("schema_version")
                 items.append(("schema_version", "<missing>" if version in (None, "") else version))
-                items += [("populated", name) for name in in_record if dig(document, name) is not None]
+                items += [
+                    ("populated", name) for name in in_record if dig(document, name) is not None
+                ]
                 results = document.get("evaluation_results")
                 for path in in_result if isinstance(results, list) else []:
                     if any(dig(result, path) is not None for result in results):
@@ -238,7 +240,9 @@ class Inputs:
             path, document = file["file_path"], parse(file["content"])
             single = re.fullmatch(r"cards/([^/]*)\.json", path)
             if path == "benchmark-metadata.json" and isinstance(document, dict):
-                bundled = [(name, path, card) for name, card in document.items() if has_details(card)]
+                bundled = [
+                    (name, path, card) for name, card in document.items() if has_details(card)
+                ]
             elif single and isinstance(dig(document, "benchmark_card"), dict):
                 name = single[1].replace("benchmark_card_", "")
                 singles.append((name, path, document["benchmark_card"]))
@@ -258,9 +262,8 @@ class Inputs:
 
     @property
     def load_registry(self):
-        tables = ["entity_aliases", "eval_harnesses"] + [
-            f"canonical_{name}" for name in "models benchmarks metrics orgs families composites".split()
-        ]
+        entities = "models benchmarks metrics orgs families composites".split()
+        tables = ["entity_aliases", "eval_harnesses", *(f"canonical_{name}" for name in entities)]
         lists = """parents input_modalities output_modalities tags benchmark_ids folder_aliases
             composite_keys source_configs""".split()
         rows = []

@@ -82,7 +82,9 @@ class Reports(Hierarchy):
             fates = column(results.get(source, []), "fate")
             names = ("dropped_no_score", "dropped_sentinel", "dropped_duplicate", "kept")
             counts = {name: fates.count(name) for name in names}
-            rows.append({"source_config": source, "records": len(records), "results": len(fates)} | counts)
+            rows.append(
+                {"source_config": source, "records": len(records), "results": len(fates)} | counts
+            )
         return rows
 
     @property
@@ -256,7 +258,8 @@ class Reports(Hierarchy):
     @property
     def upsert_new_results(self):
         rows = indexed((r | {"action": "untouched"} for r in self.stream_latest_results), *REPORT)
-        for key, report in indexed(self.over(self.delivered).stream_latest_results, *REPORT).items():
+        delivered = self.over(self.delivered).stream_latest_results
+        for key, report in indexed(delivered, *REPORT).items():
             if key not in rows:
                 rows[key] = report | {"action": "inserted"}
             elif recency(report) > recency(rows[key]):
@@ -282,11 +285,15 @@ class Reports(Hierarchy):
             }
             if movement := next((name for name, applies in changes.items() if applies), None):
                 rows.append((*key, *scores, *places, movement))
-        return table(" ".join(CELL) + " old_score new_score old_position new_position movement", rows)
+        return table(
+            " ".join(CELL) + " old_score new_score old_position new_position movement", rows
+        )
 
     @property
     def suggest_aliases(self):
-        general = grouped((a for a in self.active_aliases if a["source_config"] is None), "entity_type")
+        general = grouped(
+            (a for a in self.active_aliases if a["source_config"] is None), "entity_type"
+        )
         rows = []
         for kind in ("model", "benchmark"):
             for name, count in self.misses(kind).items():
@@ -295,7 +302,8 @@ class Reports(Hierarchy):
                     other = alias["normal"]
                     if min(len(form), len(other)) < 8 or len(set(form) ^ set(other)) > 4:
                         continue
-                    if abs(len(form) - len(other)) <= 2 and (edits := levenshtein(form, other)) <= 2:
+                    edits = levenshtein(form, other) if abs(len(form) - len(other)) <= 2 else 3
+                    if edits <= 2:
                         rows.append((kind, name, alias["id"], alias["canonical_id"], edits, count))
         return table("entity_type raw_name alias_id canonical_id distance miss_count", rows)
 
@@ -348,7 +356,9 @@ class Reports(Hierarchy):
             if source := re.match("data/([^/]+)/", path):
                 json_files[source[1]] += path.endswith(".json")
         chosen = sorted(json_files.keys() - {"paper-scrape"})[:3]
-        built = self.over([record for record in self.delivered if record["source_config"] in chosen])
+        built = self.over(
+            [record for record in self.delivered if record["source_config"] in chosen]
+        )
         facts = Counter(column(built.clean_facts, "source_config"))
 
         def outcome(source):

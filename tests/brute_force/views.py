@@ -44,7 +44,8 @@ def any_known(flags):
 
 def count_signals(cells):
     coverage = column(cells, "coverage")
-    variant, cross = column(cells, "has_variant_divergence"), column(cells, "has_cross_party_divergence")
+    variant = column(cells, "has_variant_divergence")
+    cross = column(cells, "has_cross_party_divergence")
     return {
         "gap_count": sum(column(cells, "has_gap")),
         "completeness_avg": mean(column(cells, "completeness_score")),
@@ -71,7 +72,8 @@ def metric_group(kind, name):
     }
     by_name = {
         "cost": "cost usd dollar price",
-        "latency": r"latency throughput elapsed wall~time tokens?[\s_/]?(per|sec|s) p\d{2,3} percentile",
+        "latency": r"""latency throughput elapsed wall~time tokens?[\s_/]?(per|sec|s) p\d{2,3}
+            percentile""",
         "rank": "rank",
         "robustness": "sensitivity delta stddev standard~deviation variance robustness",
         "efficiency": "attempts retries tries",
@@ -175,7 +177,11 @@ class Views(Facts):
                     "raw_model_ids": raw_names,
                     "leaf_model_ids": distinct(column(facts, "model_id")),
                     "variant_keys": distinct(first(f["model_id"], f["model_raw"]) for f in facts),
-                    **{name: model.get(name) for name in ("family", "params_billions", "open_weights")},
+                    **{
+                        name: model.get(name) for name in (
+                            "family", "params_billions", "open_weights"
+                        )
+                    },
                     "input_modalities": json_list(model.get("input_modalities")),
                     "review_status": first(model.get("review_status"), "unresolved"),
                     "developer": first(org.get("display_name"), model.get("developer")),
@@ -190,7 +196,9 @@ class Views(Facts):
         cells = []
         for facts in grouped((f for f in self.fact_table if f["group_id"]), *CELL).values():
             own = [fact for fact in facts if fact["party"] == "first_party"]
-            representative = min(own or facts, key=itemgetter("evaluation_id", "record_path", "result_idx"))
+            representative = min(
+                own or facts, key=itemgetter("evaluation_id", "record_path", "result_idx")
+            )
             flags = """has_gap is_multi_source first_party_only has_variant_divergence
                 has_cross_party_divergence""".split()
             sizes = ("variant_magnitude", "cross_party_magnitude", "org_count")
@@ -236,7 +244,9 @@ class Views(Facts):
                     "source_type": cell["source_type"],
                     "party": cell["party"],
                 },
-                "run_setup": {n: cell[n] for n in ("temperature", "top_p", "max_tokens", "reasoning")},
+                "run_setup": {
+                    n: cell[n] for n in ("temperature", "top_p", "max_tokens", "reasoning")
+                },
             }
             rows.append(cell | context)
         return rows
@@ -268,6 +278,7 @@ class Views(Facts):
         for key, facts in grouped(self.clean_facts, "model_key").items():
             dated = [f for f in facts if None not in (f["evaluated_at"], f["org_raw"])]
             by_time = grouped(dated, "evaluated_at")
+            latest = by_time[max(by_time)] if dated else [{"org_raw": None}]
             libraries = sorted(
                 set(column(facts, "library")) - {(None, None)},
                 key=lambda pair: [(part is not None, part or "") for part in pair],
@@ -282,9 +293,11 @@ class Views(Facts):
                     "evaluator_count": len(distinct(column(facts, "org_id"))),
                     "evaluator_names": distinct(column(facts, "org_raw")),
                     "parties": distinct(column(facts, "party")),
-                    "libraries": [{"name": name, "version": version} for name, version in libraries],
+                    "libraries": [
+                        {"name": name, "version": version} for name, version in libraries
+                    ],
                     "latest_at": max(known(column(facts, "evaluated_at")), default=None),
-                    "latest_source": AnyOf(column(by_time[max(by_time)], "org_raw")) if dated else None,
+                    "latest_source": AnyOf(column(latest, "org_raw")),
                 }
             )
         return [row for row in rows if row["model_key"] is not None]
@@ -305,10 +318,12 @@ class Views(Facts):
             boards = grouped(by_eval.get(key, []), "metric_key")
             primary = min(boards, key=lambda metric: (-len(boards[metric]), metric), default=None)
             cells = boards.get(primary, [])
-            lower, average = any_known(column(cells, "lower_is_better")), mean(column(cells, "score"))
+            lower = any_known(column(cells, "lower_is_better"))
+            average = mean(column(cells, "score"))
             scores = sorted(column(cells, "score"), reverse=not lower) or [None]
             holders = {s: AnyOf(column(c, "model_key")) for s, c in grouped(cells, "score").items()}
             low, high = (self.metrics.get(primary, {}).get(n) for n in ("min_score", "max_score"))
+            scaled = None if None in (low, high) else ratio(average - low, high - low)
             rows.append(
                 {
                     **dict(zip(EVAL, key)),
@@ -320,7 +335,7 @@ class Views(Facts):
                     "models_count": len(cells),
                     "lower_is_better": lower,
                     "avg_score": average,
-                    "avg_score_norm": None if None in (low, high) else ratio(average - low, high - low),
+                    "avg_score_norm": scaled,
                     "top_score": scores[0],
                     "worst_score": scores[-1],
                     "best_model": holders.get(scores[0]),
@@ -370,7 +385,9 @@ class Views(Facts):
             for facts in slices.values():
                 summary = {
                     "slice_name": min(column(facts, "benchmark_raw")),
-                    "metrics": [metric(*item) for item in sorted(grouped(facts, "metric_key").items())],
+                    "metrics": [
+                        metric(*item) for item in sorted(grouped(facts, "metric_key").items())
+                    ],
                     "subtasks_count": len(slices),
                 }
                 rows.append(facts[0] | summary)
@@ -427,7 +444,9 @@ class Views(Facts):
                 ranked.sort(key=lambda cell: (signed(cell), cell["model_route"]))
                 scores = column(ranked, "score")
                 for order, cell in enumerate(ranked, 1):
-                    rows.append(cell | {"row_order": order, "rank": scores.index(cell["score"]) + 1})
+                    rows.append(
+                        cell | {"row_order": order, "rank": scores.index(cell["score"]) + 1}
+                    )
         return rows
 
     @property

@@ -23,6 +23,12 @@ ARROW_SCHEMAS = {
     },
 }
 
+# Session settings under which every join is a shuffle, as it is between large tables.
+NO_BROADCASTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def result(name="quiz", score=0.5, metric="Accuracy", args=None, **metric_config):
     return {

@@ -20,12 +20,14 @@ BENCHMARKS = ["quiz"] * 6 + [
     *("Quiz ", "Anatomy", "ANATOMY", "quiz-lite", "web-qa-l1", "web-qa-l2", "maze-level-1", "deep"),
     *("shop-agent", "Overall", "overall-part", "unknown_qa v1.2", "Café Mean  Score", "", None),
 ]
-METRICS = ["Accuracy"] * 6 + ["acc", "Cost", "Overall", "Pass @1", "tokens/per sec", "odd", "", None]
+METRICS = ["Accuracy"] * 6 + [
+    "acc", "Cost", "Overall", "Pass @1", "tokens/per sec", "odd", "", None
+]
 ORGS = ["Acme"] * 3 + [" acme\t", "Big  Lab", "big lab", "Études", "Zed", " ", "", None]
 SCORES = [0.0, 0.25, 0.5, 0.5, 0.55, 0.8, 1.0, 42.0, -1.0, -1.0, -3.0, None, NAN, INFINITY]
 TIMES = [
     *("2026-05-01", "2026-05-01T23:30:00-08:00", "2026-05-01 10:00:00.1234567Z", " 1777000000.5 "),
-    *("2026", "2026-02-30", "2026-05-01T24:00:00", "99999999999999", "last spring", "", "1969-12-31"),
+    *("2026", "2026-02-30", "2026-05-01T24:00:00", "99999999999999", "spring", "", "1969-12-31"),
 ]
 AGENTS = [
     None,
@@ -71,7 +73,9 @@ REGISTRY = {
         alias(None, "rig", "rig"),
     ],
     "canonical_models": [
-        {"id": "acme/owl", "display_name": "Owl", "org_id": "acme", "input_modalities": '["b","a"]'},
+        {
+            "id": "acme/owl", "display_name": "Owl", "org_id": "acme", "input_modalities": '["b","a"]'
+        },
         {"id": "acme/owl-chat", "parents": _parents(("x", "merge"), ("acme/owl", "variant"))},
         {"id": "acme/owl-q4", "root_model_id": "acme/owl-chat", "parents": '[{"id": "'},
         {"id": "acme/lark", "root_model_id": "", "developer": "Garage", "org_id": "gone"},
@@ -95,7 +99,9 @@ REGISTRY = {
     "canonical_metrics": [
         {"id": "accuracy", "display_name": "Accuracy", "min_score": 0.0, "max_score": 1.0},
         {"id": "accuracy-2", "display_name": " accuracy", "metric_unit": "PERCENTAGE"},
-        {"id": "cost", "display_name": "Latency p95", "metric_kind": "odd", "lower_is_better": True},
+        {
+            "id": "cost", "display_name": "Latency p95", "metric_kind": "odd", "lower_is_better": True
+        },
         {"id": "overall", "display_name": "", "min_score": -1.0, "max_score": -1.0},
     ],
     "canonical_orgs": [
@@ -109,8 +115,12 @@ REGISTRY = {
     ],
     "canonical_composites": [
         {"id": "north-a", "display_name": "", "source_configs": "[]", "family_id": "quizzes"},
-        {"id": "north", "source_configs": '["north-b", "north-b", "unseen"]', "family_id": "quizzes"},
-        {"id": "orient", "display_name": "Orient", "source_configs": '["east"]', "family_id": "quiz"},
+        {
+            "id": "north", "source_configs": '["north-b", "north-b", "unseen"]', "family_id": "quizzes"
+        },
+        {
+            "id": "orient", "display_name": "Orient", "source_configs": '["east"]', "family_id": "quiz"
+        },
         {"id": "totals", "source_configs": '["only_totals"]', "family_id": "quiz"},
         {"id": "hub", "source_configs": '["score-hub"]', "family_id": ""},
     ],
@@ -127,7 +137,9 @@ REGISTRY = {
 }
 
 _FULL_CARD = {
-    "benchmark_details": {"name": "Quiz", "overview": "", "domains": ["Maths", None], "languages": []},
+    "benchmark_details": {
+        "name": "Quiz", "overview": "", "domains": ["Maths", None], "languages": []
+    },
     "purpose_and_intended_users": {"goal": 2.5, "tasks": "tool_use"},
     "data": {"source": "s", "size": 100, "format": [], "annotation": {}},
     "possible_risks": [{"category": "c", "description": ["d"]}],
@@ -201,7 +213,9 @@ def _document(draw, results):
         draw(["", *(f"run-{n}" for n in range(60))]), results, draw(MODELS), draw(ORGS), draw(TIMES)
     )
     made["evaluation_timestamp"] = draw([None, *TIMES])
-    made["eval_library"] = {"name": draw(["rig"] * 4 + [None]), "version": draw(["1", " Unknown", ""])}
+    made["eval_library"] = {
+        "name": draw(["rig"] * 4 + [None]), "version": draw(["1", " Unknown", ""])
+    }
     made["source_metadata"] |= {
         "source_name": draw([None, "Cup", "A Cup"]),
         "evaluator_relationship": draw(["first_party", "third_party", "other"]),
@@ -233,7 +247,9 @@ def records():
 def record_files():
     draw = random.Random(11).choice
     valid = json.dumps(document("delivered"))
-    broken = [None, "", " ", valid[:50], valid * 2, f"{valid}]", f"{valid}, 1", f"[{valid}]", "null"]
+    broken = [
+        None, "", " ", valid[:50], valid * 2, f"{valid}]", f"{valid}, 1", f"[{valid}]", "null"
+    ]
     drawn = (
         file(
             f"data/{draw(SOURCES)}/d/m/new-{number}.json",

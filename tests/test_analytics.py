@@ -60,7 +60,9 @@ def test_close_pairs_are_all_found_even_in_crowded_blocks(spark):
     candidates = {word(chance.randrange(6, 22)) for _ in range(120)}
     candidates |= {f"one_long_shared_stem_{word(5)}" for _ in range(100)}
     texts = {edited(candidate) for candidate in sorted(candidates) for _ in range(2)}
-    tables = (frame(spark, kind=["k"] * len(side), text=sorted(side)) for side in (texts, candidates))
+    tables = (
+        frame(spark, kind=["k"] * len(side), text=sorted(side)) for side in (texts, candidates)
+    )
     found = fuzzy.close_pairs(*tables).select("text", "candidate", "distance").collect()
     assert sorted(found) == sorted(
         (text, candidate, distance)

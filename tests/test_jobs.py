@@ -1,11 +1,16 @@
-"""Every job with an exact result, against its brute-force version."""
+"""Every job with an exact result, against its brute-force version and any SQL for it."""
 
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
+import duckdb
 import pytest
 
+from scoreloom.jobs import sql
 from scoreloom.jobs.catalogue import all_jobs
 from scoreloom.runtime.session import HOT_GROUP_ROWS
+from tests.building import ARROW_SCHEMAS, NO_BROADCASTS
 from tests.comparing import assert_rows_match, rows_of
 from tests.job_keys import KEYS
 
@@ -34,21 +39,27 @@ WITH_HOT_GROUPS = (
 @pytest.fixture(scope="module")
 def outputs(request, spark, session_with, odd_dir, sample_dir):
     """Starts the jobs of all selected tests at once; one alone leaves most cores idle."""
-    settings = {
-        "test_odd_corpus": (session_with({"spark.sql.session.timeZone": "Asia/Kolkata"}), odd_dir),
+    abroad = session_with({"spark.sql.session.timeZone": "Asia/Kolkata"})
+    inputs = {
+        "test_odd_corpus": (abroad, odd_dir),
+        "test_against_sql": (abroad, odd_dir),
         "test_sample_corpus": (spark, sample_dir),
         "test_hot_groups_without_broadcasts": (
-            session_with({HOT_GROUP_ROWS: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}),
+            session_with({HOT_GROUP_ROWS: "2", **NO_BROADCASTS}),
             odd_dir,
         ),
     }
-    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
 
-    def run(item):
-        return rows_of(all_jobs()[item.callspec.params["job"]](*settings[item.originalname]))
+    @cache
+    def start(job, session, folder):
+        return pool.submit(lambda: rows_of(all_jobs()[job](session, folder)))
 
-    pool = ThreadPoolExecutor(6)
-    yield {item.name: pool.submit(run, item) for item in selected}
+    yield {
+        item.name: start(item.callspec.params["job"], *inputs[item.originalname])
+        for item in request.session.items
+        if item.module is request.module
+    }
     pool.shutdown(cancel_futures=True)
 
 
@@ -75,3 +86,13 @@ def test_sample_corpus(job, rows, sample_expected):
 @pytest.mark.parametrize("job", WITH_HOT_GROUPS)
 def test_hot_groups_without_broadcasts(job, rows, odd_expected):
     check(job, rows, odd_expected)
+
+
+@pytest.mark.parametrize("job", list(filter(sql.is_defined, all_jobs())))
+def test_against_sql(job, rows, odd_dir):
+    with duckdb.connect() as database:
+        for table in ARROW_SCHEMAS:
+            database.read_parquet(f"{odd_dir}/{table}.parquet").create_view(table)
+        answer = database.sql(sql.statement(job))
+        assert answer.columns == list(rows[0])
+        assert Counter(tuple(row.values()) for row in rows) == Counter(answer.fetchall())

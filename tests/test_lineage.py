@@ -24,7 +24,9 @@ def tangle(size):
     return {name: (draw([*names, "", None]), draw([*names, "gone"])) for name in names}
 
 
-@pytest.mark.parametrize("links", [chain(9), lasso(90), tangle(60)], ids=["chain", "lasso", "tangle"])
+@pytest.mark.parametrize(
+    "links", [chain(9), lasso(90), tangle(60)], ids=["chain", "lasso", "tangle"]
+)
 def test_long_walks(spark, tmp_path, links):
     models = [
         {

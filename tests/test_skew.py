@@ -11,7 +11,7 @@ from scoreloom.operators.relational import aggregate, first_row, with_group_meas
 from scoreloom.operators.skew import HotKeys
 from scoreloom.runtime.session import HOT_GROUP_ROWS, prepare
 from tests.brute_force.basics import column, grouped
-from tests.building import frame
+from tests.building import NO_BROADCASTS, frame
 from tests.comparing import rows_of
 
 
@@ -20,7 +20,7 @@ def cluster(session_with):
     """A session for which a few thousand rows are too many for one task."""
     settings = {
         HOT_GROUP_ROWS: "20",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        **NO_BROADCASTS,
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",

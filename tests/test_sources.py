@@ -142,7 +142,9 @@ def test_no_card_source_gives_no_cards(spark, tmp_path):
     ],
 )
 def test_source_choice(spark, choice, chosen):
-    files = frame(spark, file_path=[f"data/{name}/1.json" for name in ("z", "a", "B", "paper-scrape")])
+    files = frame(
+        spark, file_path=[f"data/{name}/1.json" for name in ("z", "a", "B", "paper-scrape")]
+    )
     listed = records.list_sources(files, choice).where("status = 'chosen'").collect()
     assert sorted(row.source_config for row in listed) == chosen
 

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from scoreloom import cli
 from scoreloom.errors import SnapshotError
@@ -20,6 +21,7 @@ from tests.building import document, file, frame, write_inputs
 from tests.comparing import agree, assert_rows_match, read_entries
 
 SNAPSHOT_ID, FOLDER = "2026-07-01T00:00:00Z", "2026-07-01T00-00-00Z"
+FACTS = "fact_results.parquet"
 PAGE = 3
 
 
@@ -30,18 +32,16 @@ def builds(session_with, odd_dir, tmp_path_factory):
     inputs = {"input_dir": odd_dir, "from_files": False, "snapshot_id": SNAPSHOT_ID}
 
     def build(name, **options):
-        stages = str(root / f"{name}-stages")
-        warehouse.build(
-            session, BuildOptions(str(root / name), checkpoint_dir=stages, nested_views=True, **options)
-        )
+        options |= {"checkpoint_dir": str(root / f"{name}-stages"), "nested_views": True}
+        warehouse.build(session, BuildOptions(str(root / name), **options))
 
     def in_three_runs():
         build("resumed", **inputs, last_stage="resolve")
         assert not (root / "resumed").exists()
         build("resumed", first_stage="clean", last_stage="tables")
-        before = modified(root / "resumed" / FOLDER / "fact_results.parquet")
+        before = modified(root / "resumed" / FOLDER / FACTS)
         build("resumed", first_stage="views", snapshot_id=FOLDER)
-        assert modified(root / "resumed" / FOLDER / "fact_results.parquet") == before
+        assert modified(root / "resumed" / FOLDER / FACTS) == before
 
     concurrently(session, in_three_runs, lambda: build("unbroken", **inputs, save_stages=False))
     return root
@@ -58,7 +58,9 @@ def modified(folder):
 
 def read_rows(table):
     parts = sorted(Path(table).glob("part-*"))
-    return [row for part in parts for row in pq.read_table(part).to_pylist(maps_as_pydicts="strict")]
+    return [
+        row for part in parts for row in pq.read_table(part).to_pylist(maps_as_pydicts="strict")
+    ]
 
 
 def run(*arguments):
@@ -82,7 +84,9 @@ def test_documents_are_equal_after_resuming(builds, snapshot):
         *("manifest", "headline", "hierarchy", "comparison_index", "benchmark_index", "run")
     }
     for path in documents:
-        assert agree(read_entries(builds / "resumed" / FOLDER / path), read_entries(snapshot / path))
+        assert agree(
+            read_entries(builds / "resumed" / FOLDER / path), read_entries(snapshot / path)
+        )
 
 
 def test_stages_are_not_saved_if_switched_off(builds):
@@ -105,8 +109,8 @@ def test_manifest_and_headline(snapshot, odd_expected):
     assert (manifest["snapshot_id"], manifest["ignored_sources"]) == (SNAPSHOT_ID, ["paper-scrape"])
     [signals] = read_entries(snapshot / "headline/signals.json")
     by_category = column(signals["provenance"]["by_category"].values(), "results_total")
-    assert len(by_category) == 5
-    assert signals["provenance"]["overall"]["results_total"] == sum(by_category) == manifest["cell_count"]
+    assert len(by_category) == 5 and sum(by_category) == manifest["cell_count"]
+    assert signals["provenance"]["overall"]["results_total"] == manifest["cell_count"]
 
 
 def test_both_comparison_indexes_hold_every_cell_in_bounded_pages(snapshot, odd_expected):
@@ -146,18 +150,15 @@ def test_hierarchy_holds_every_root_and_slice(snapshot, odd_expected):
         page = [(family["family_key"], node) for group in groups for node in group["benchmarks"]]
         assert len(page) <= PAGE
         nodes += page
+
+    def outline(family, root, metrics, slices):
+        return family, root["benchmark_key"], metrics, sorted(column(slices, "slice_id"))
+
     slices = grouped(odd_expected.hierarchy_slices, *EVAL)
-    assert sorted(
-        (family, node["benchmark_key"], column(node["metrics"], "key"), column(node["slices"], "slice_id"))
-        for family, node in nodes
-    ) == sorted(
-        (
-            root["family_key"],
-            root["benchmark_key"],
-            column(root["metrics"], "metric_key"),
-            sorted(column(slices.get((root["composite_slug"], root["benchmark_key"]), []), "slice_id")),
-        )
-        for root in odd_expected.hierarchy_benchmarks
+    found = [outline(key, n, column(n["metrics"], "key"), n["slices"]) for key, n in nodes]
+    assert sorted(found) == sorted(
+        outline(r["family_key"], r, column(r["metrics"], "metric_key"), slices.get(key, []))
+        for key, [r] in grouped(odd_expected.hierarchy_benchmarks, *EVAL).items()
     )
 
 
@@ -204,7 +205,9 @@ def test_impossible_runs_are_refused(spark, tmp_path, options, message):
 
 def test_an_empty_composite_map_is_not_resumed(spark, tmp_path, capsys):
     write_table(spark.range(0), str(tmp_path / FOLDER), "source_composites")
-    assert run("build", "--warehouse", tmp_path, "--checkpoints", tmp_path, "--from-stage", "clean") == 2
+    assert run(
+        "build", "--warehouse", tmp_path, "--checkpoints", tmp_path, "--from-stage", "clean"
+    ) == 2
     assert "maps no source" in capsys.readouterr().err
 
 
@@ -251,6 +254,16 @@ def test_gate_exit_status(spark, tmp_path):
     assert run("gate", sound.folder) == 0
 
 
+def test_a_table_is_replaced_only_by_a_complete_one(spark, tmp_path):
+    write_table(spark.range(3), str(tmp_path), "numbers")
+    with pytest.raises(PySparkException, match="lost"):
+        write_table(
+            spark.range(3).selectExpr("int(raise_error('lost')) id"), str(tmp_path), "numbers"
+        )
+    assert len(read_rows(tmp_path / "numbers.parquet")) == 3
+    assert write_table(spark.range(2), str(tmp_path), "numbers").count() == 2
+
+
 def test_publishing(spark, tmp_path):
     source, target = tmp_path / "warehouse", tmp_path / "public"
     publish = ("publish", "--warehouse", source, "--target", target)
@@ -259,7 +272,9 @@ def test_publishing(spark, tmp_path):
     older = write_facts(spark, source, "2026-06-30", ["old"])
     older.write_document("notes/retired", spark.range(40), "id")
     assert run(*publish) == 0
-    assert sorted(column(read_entries(target / "latest/notes/retired.json"), "id")) == list(range(40))
+    assert sorted(
+        column(read_entries(target / "latest/notes/retired.json"), "id")
+    ) == list(range(40))
     first_day = modified(target / older.id.folder_name)
 
     write_facts(spark, source, "2026-07-01", ["new"])
@@ -267,11 +282,16 @@ def test_publishing(spark, tmp_path):
     assert modified(target / older.id.folder_name) == first_day
     assert not (target / "latest/notes").exists()
     for name in ("latest", FOLDER):
-        assert column(read_rows(target / name / "fact_results.parquet"), "fact_id") == ["new"]
+        assert column(read_rows(target / name / FACTS), "fact_id") == ["new"]
 
     published = modified(target)
     assert run(*publish) == 0 and modified(target) == published
 
+    write_facts(spark, source, "2026-07-01", ["corrected"])
+    assert run(*publish) == 0
+    assert [path.name for path in (target / "latest").iterdir() if path.is_dir()] == [FACTS]
+    assert column(read_rows(target / FOLDER / FACTS), "fact_id") == ["corrected"]
+
 
 def test_running_a_job_from_the_command_line(spark, odd_dir, odd_expected, tmp_path, capsys):
     assert run("jobs") == 0 and "benchmark_stems" in capsys.readouterr().out
