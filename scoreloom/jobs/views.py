@@ -135,7 +135,7 @@ def nested_serving_views(
     snapshot = output_snapshot(spark, output_dir, snapshot_id)
     cells_in_row = {
         "nested_results": "1",
-        "nested_models": "evaluations_count",
+        "nested_models": "IF(page = 0, evaluations_count, 0)",
         "nested_evals": "aggregate(leaderboard_rows.metrics_present, 0L, (sum, n) -> sum + n)",
     }
 

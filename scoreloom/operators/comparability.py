@@ -78,7 +78,7 @@ def setup_values(facts: DataFrame, variants: DataFrame) -> DataFrame:
 def in_order_of_appearance(values: DataFrame) -> DataFrame:
     """Number the ``setup_values`` of each group and field as ``value_order``."""
     placed = ranking.numbered(values, ["group_id", "field"], ["record_path", "result_idx"])
-    return extend(placed, value_order="int(position)").drop("position", "total")
+    return extend(placed, value_order="int(position)").drop("position")
 
 
 def organisation_scores(facts: DataFrame) -> DataFrame:

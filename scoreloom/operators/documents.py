@@ -6,6 +6,8 @@ in further entries with the same key and the next ``page``. Nothing is left out,
 has to hold a huge leaderboard.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from scoreloom.functions import ids
@@ -53,19 +55,25 @@ _SUMMARIES_IF_ANY = {
 _TAGS = struct(**{name: or_empty(name) for name in TAG_LISTS})
 
 
-def with_page(rows: DataFrame, position: str) -> DataFrame:
+def _with_page(rows: DataFrame, position: str) -> DataFrame:
     """Add the ``page``, from 0, on which each row falls by its position from 1."""
     return extend(rows, page=f"int(({position} - 1) div {page_rows(rows.sparkSession)})")
 
 
+def in_pages(rows: DataFrame, keys: Sequence[str], order: Sequence[Sql]) -> DataFrame:
+    """Add each row's ``position`` in its group, and the ``page`` that this puts it on."""
+    return _with_page(ranking.numbered(rows, keys, order), "position")
+
+
 def comparison_entries(comparison: DataFrame, models: DataFrame | None = None) -> DataFrame:
     """Per eval, its metrics in display order with their scores in rank order.
 
     Any columns of ``models`` besides its ``model_key`` are shown with each score.
     """
     score_fields = ["row_order", "model_route", "model_key", "score", "rank"]
+    paged = in_pages(comparison, EVAL_KEY, ["metric_order", "row_order"])
     if models is not None:
-        comparison = lookup(comparison, models, ["model_key"])
+        paged = lookup(paged, models, ["model_key"])
         score_fields += [name for name in models.columns if name != "model_key"]
     entry_key = ["eval_route", "page", *EVAL_KEY]
     header = [
@@ -79,7 +87,7 @@ def comparison_entries(comparison: DataFrame, models: DataFrame | None = None) -
         "total",
     ]
     boards = aggregate(
-        with_page(comparison, "row_order"),
+        paged,
         [*entry_key, *header],
         scores=f"sort_array(collect_list({struct(*score_fields)}))",
     )
@@ -87,16 +95,15 @@ def comparison_entries(comparison: DataFrame, models: DataFrame | None = None) -
     return aggregate(boards, entry_key, metrics=metrics)
 
 
-def standings_per_eval(comparison: DataFrame) -> DataFrame:
-    """Per model and eval, its standing on each metric."""
-    standings = ordered_map("metric_route", struct("score", "rank", "total"))
-    return aggregate(comparison, ["model_route", "eval_route"], standings=standings)
-
-
-def peer_entries(standings: DataFrame) -> DataFrame:
-    """Per model, its ``standings_per_eval`` keyed by eval and then by metric."""
-    paged = with_page(ranking.numbered(standings, ["model_route"], ["eval_route"]), "position")
-    return aggregate(paged, ["model_route", "page"], evals=ordered_map("eval_route", "standings"))
+def peer_entries(comparison: DataFrame) -> DataFrame:
+    """Per model, its standings keyed by eval and then by metric."""
+    per_eval = aggregate(
+        in_pages(comparison, ["model_route"], ["eval_route", "metric_route"]),
+        ["model_route", "page", "eval_route"],
+        standings=ordered_map("metric_route", struct("score", "rank", "total")),
+    )
+    evals = ordered_map("eval_route", "standings")
+    return aggregate(per_eval, ["model_route", "page"], evals=evals)
 
 
 def benchmark_entries(benchmark_index: DataFrame) -> DataFrame:
@@ -113,7 +120,7 @@ def benchmark_entries(benchmark_index: DataFrame) -> DataFrame:
         eval_route=ids.eval_route(),
     )
     return aggregate(
-        with_page(benchmark_index, "appearance_order"),
+        _with_page(benchmark_index, "appearance_order"),
         ["benchmark_key", "page", "benchmark_name", "family_id", "parent_id", "appearance_count"],
         appearances=f"sort_array(collect_list({appearance}))",
     )
@@ -211,7 +218,7 @@ def family_entries(
     places = family_roots.select("family_key", *EVAL_KEY).unionByName(
         places, allowMissingColumns=True
     )
-    paged = with_page(ranking.numbered(places, ["family_key"], EVAL_KEY), "position")
+    paged = in_pages(places, ["family_key"], EVAL_KEY)
     per_composite = aggregate(
         paged.join(nodes, list(EVAL_KEY), "left"),
         ["composite_slug", "page"],

@@ -145,7 +145,7 @@ def rollups(
 
 def ranked_rollups(rollup_rows: DataFrame) -> DataFrame:
     """Number each dimension's ``rollups``, the most evaluated first."""
-    return ranking.numbered(rollup_rows, ["dimension"], ["-evaluation_count", "name"]).drop("total")
+    return ranking.numbered(rollup_rows, ["dimension"], ["-evaluation_count", "name"])
 
 
 def manifest(

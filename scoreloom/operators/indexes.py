@@ -40,7 +40,7 @@ def in_display_order(headers: DataFrame) -> DataFrame:
     """Number the ``board_headers`` of each eval as ``metric_order``."""
     order = ["group_order", "coalesce(metric_name, '')", "metric_route"]
     placed = ranking.numbered(headers, EVAL_KEY, order)
-    return extend(placed, metric_order="int(position)").drop("position", "total")
+    return extend(placed, metric_order="int(position)").drop("position")
 
 
 def cells_on_boards(cells: DataFrame, ordered_headers: DataFrame) -> DataFrame:
@@ -52,8 +52,7 @@ def cells_on_boards(cells: DataFrame, ordered_headers: DataFrame) -> DataFrame:
 def with_ranks(board_cells: DataFrame) -> DataFrame:
     """Add ``rank``, which equal scores share, and ``row_order`` and ``total``."""
     order = [metrics.signed_score(), "model_route"]
-    ranked = ranking.numbered(board_cells, BOARD_KEY, order, with_rank=True)
-    return ranked.withColumnRenamed("position", "row_order")
+    return ranking.numbered(board_cells, BOARD_KEY, order, "row_order", total="total", rank="rank")
 
 
 def peer_index(comparison: DataFrame) -> DataFrame:
@@ -88,5 +87,6 @@ def benchmark_appearances(eval_scores: DataFrame, benchmarks: DataFrame) -> Data
 
 def in_appearance_order(appearances: DataFrame) -> DataFrame:
     """Count and number the appearances of each benchmark."""
-    placed = ranking.numbered(appearances, ["benchmark_key"], ["composite_slug"])
-    return placed.withColumnsRenamed({"position": "appearance_order", "total": "appearance_count"})
+    return ranking.numbered(
+        appearances, ["benchmark_key"], ["composite_slug"], "appearance_order", "appearance_count"
+    )

@@ -11,6 +11,7 @@ from scoreloom.functions.sql import Sql, first_case, sorted_set, struct
 from scoreloom.operators import ranking
 from scoreloom.operators.comparability import in_groups
 from scoreloom.operators.relational import aggregate, extend, project
+from scoreloom.operators.results import RESULT_KEY
 
 EVAL_KEY = ("composite_slug", "benchmark_key")
 BOARD_KEY = (*EVAL_KEY, "metric_key")
@@ -44,14 +45,14 @@ def score_cells(facts: DataFrame) -> DataFrame:
 
     The score is the median of the first-party scores if there are any, else of all.
     """
-    carried = ("record_path", "result_idx", "metric_unit", "lower_is_better", "org_raw")
+    carried = (*RESULT_KEY, "metric_unit", "lower_is_better", "org_raw")
     comparable = in_groups(facts).select(*CELL_KEY, "party", "score", "evaluation_id", *carried)
 
     def scores_of(party: str) -> Sql:
         return f"sort_array(collect_list(IF(median_candidate AND party = '{party}', score, NULL)))"
 
     cells = aggregate(
-        ranking.with_median_candidates(comparable, [*CELL_KEY, "party"], ["score"]),
+        ranking.with_median_candidates(comparable, [*CELL_KEY, "party"], ["score", *RESULT_KEY]),
         CELL_KEY,
         fact_count="count(*)",
         coverage=_COVERAGE,
@@ -71,7 +72,8 @@ def score_cells(facts: DataFrame) -> DataFrame:
 
 def with_positions(cells: DataFrame) -> DataFrame:
     """Add each cell's ``position``, ``total`` and ``percentile`` on its board, best first."""
-    placed = ranking.numbered(cells, BOARD_KEY, [metrics.signed_score(), "model_key"])
+    order = [metrics.signed_score(), "model_key"]
+    placed = ranking.numbered(cells, BOARD_KEY, order, total="total")
     return extend(placed, percentile="1 - try_divide(position - 1, total - 1)")
 
 

@@ -12,12 +12,12 @@ from scoreloom.functions.sql import (
     sorted_set,
     struct,
 )
-from scoreloom.operators import leaderboards, ranking
-from scoreloom.operators.documents import SUMMARIES, with_page
+from scoreloom.operators import leaderboards
+from scoreloom.operators.documents import SUMMARIES, in_pages
 from scoreloom.operators.leaderboards import CELL_KEY, EVAL_KEY
 from scoreloom.operators.metric_metadata import with_metric_name
 from scoreloom.operators.provenance import DECLARED_TYPE
-from scoreloom.operators.relational import aggregate, extend, lookup, project
+from scoreloom.operators.relational import aggregate, extend, lookup, project, unpivot
 from scoreloom.operators.results import RESULT_KEY
 
 _MODEL_INFO = struct(
@@ -121,7 +121,7 @@ def results(
 
 
 def models(models_view: DataFrame, models_dim: DataFrame, nested_results: DataFrame) -> DataFrame:
-    """Each model with its registry entry, variants, summaries and top scores."""
+    """Each model with its variants, summaries and top scores, in pages if it has many links."""
     described = project(
         models_dim,
         "model_key",
@@ -130,17 +130,26 @@ def models(models_view: DataFrame, models_dim: DataFrame, nested_results: DataFr
         model_info=_MODEL_INFO,
         variants=f"transform(variant_keys, id -> {struct('id', route=ids.route('id'))})",
     )
-    links = aggregate(
+    mentions = unpivot(
         nested_results,
         ["model_key"],
-        benchmark_names=sorted_set("benchmark_name"),
-        source_urls=sorted_set("source_metadata.source_organization_url"),
+        [
+            {"is_url": "true", "text": "source_metadata.source_organization_url"},
+            {"is_url": "false", "text": "benchmark_name"},
+        ],
+    )
+    links = aggregate(
+        in_pages(mentions.where("text IS NOT NULL").distinct(), ["model_key"], ["is_url", "text"]),
+        ["model_key", "page"],
+        benchmark_names=sorted_set("IF(is_url, NULL, text)"),
+        source_urls=sorted_set("IF(is_url, text, NULL)"),
     )
     counts = {category: f"{category.lower()}_count" for category in CATEGORIES}
     view = models_view.join(described, "model_key").join(links, "model_key", "left")
     return project(
         extend(view, results_total="evaluations_count"),
         *described.columns,
+        "coalesce(page, 0) AS page",
         "model_route",
         "evaluations_count",
         "benchmarks_count",
@@ -193,7 +202,7 @@ def evals(
     """Each eval with its card and its ``leaderboard_rows``, in pages where they are many."""
     row = struct(*(name for name in rows.columns if name not in EVAL_KEY))
     pages = aggregate(
-        with_page(ranking.numbered(rows, EVAL_KEY, ["model_key"]), "position"),
+        in_pages(rows, EVAL_KEY, ["model_key"]),
         [*EVAL_KEY, "page"],
         leaderboard_rows=ordered_list(row, "position"),
     )

@@ -18,6 +18,7 @@ from scoreloom.operators.relational import (
     extend,
     lookup,
     project,
+    stack_up,
     with_group_measures,
 )
 from scoreloom.operators.skew import HotKeys
@@ -25,12 +26,17 @@ from scoreloom.runtime.scratch import store
 
 
 def numbered(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Sql], with_rank: bool = False
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Sql],
+    position: str = "position",
+    total: str | None = None,
+    rank: str | None = None,
 ) -> DataFrame:
-    """Add each row's ``position`` in its group, from 1 in ascending order, and the ``total``.
+    """Number the rows of each group from 1, in ascending ``order``, which must tell them apart.
 
-    ``order`` must tell all rows of a group apart. With ``with_rank``, rows that tie on the first
-    order expression also share a ``rank``, which leaves gaps: 1, 1, 3.
+    The last three arguments name the columns to add: the row's number and, if wanted, the size of
+    its group and its rank. Rows that tie on the first order expression share a rank: 1, 1, 3.
     """
     ordinary, hot = HotKeys.find(rows, keys).split(rows)
     group = f"PARTITION BY {', '.join(keys)}"
@@ -38,34 +44,34 @@ def numbered(
     whole_group = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     result = extend(
         ordinary,
-        position=f"bigint(row_number() OVER ({window}))",
-        total=f"count(*) OVER ({window} {whole_group})",
+        _position=f"bigint(row_number() OVER ({window}))",
+        _total=f"count(*) OVER ({window} {whole_group})",
+        _rank=f"bigint(rank() OVER ({group} ORDER BY {order[0]}))",
     )
-    if with_rank:
-        result = extend(result, rank=f"bigint(rank() OVER ({group} ORDER BY {order[0]}))")
-    if hot is None:
-        return result
-
-    hot = _numbered_across_tasks(hot, keys, order)
-    if with_rank:
-        tied = extend(hot, _tie=order[0])
-        hot = with_group_measures(tied, [*keys, "_tie"], rank="min(position)").drop("_tie")
-    return result.unionByName(hot)
+    if hot is not None:
+        hot = _numbered_across_tasks(hot, keys, order)
+        if rank:
+            tied = extend(hot, _tie=order[0])
+            hot = with_group_measures(tied, [*keys, "_tie"], _rank="min(_position)")
+        result = stack_up(result, hot)
+    wanted = {position: "_position", total: "_total", rank: "_rank"}
+    return project(result, *rows.columns, **{name: sql for name, sql in wanted.items() if name})
 
 
 def with_median_candidates(rows: DataFrame, keys: Sequence[str], order: Sequence[Sql]) -> DataFrame:
     """Flag, as ``median_candidate``, a bounded set of rows whose middle is their group's middle.
 
     These are all rows of an ordinary group, and the middle one or two of a hot group. Collect the
-    flagged rows into a sorted list and read it with ``median_of`` or ``lower_middle_of``.
+    flagged rows into a sorted list and read it with ``median_of`` or ``lower_middle_of``. Rows that
+    tie on ``order`` stay in one task, so it should end in a key.
     """
     ordinary, hot = HotKeys.find(rows, keys).split(rows)
     result = extend(ordinary, median_candidate="true")
     if hot is None:
         return result
     hot = _numbered_across_tasks(hot, keys, order)
-    hot = extend(hot, median_candidate="abs(2 * position - total - 1) <= 1")
-    return result.unionByName(hot.drop("position", "total"))
+    hot = extend(hot, median_candidate="abs(2 * _position - _total - 1) <= 1")
+    return result.unionByName(hot.drop("_position", "_total"))
 
 
 def lower_middle_of(sorted_list: Sql) -> Sql:
@@ -94,7 +100,7 @@ def _numbered_across_tasks(rows: DataFrame, keys: Sequence[str], order: Sequence
         aggregate(in_ranges, run_keys, _last="max(_serial)", _rows="count(*)"),
         *run_keys,
         _offset=f"sum(_rows) OVER ({group} ORDER BY _range) - _last",
-        total=f"sum(_rows) OVER ({group})",
+        _total=f"sum(_rows) OVER ({group})",
     )
     placed = lookup(in_ranges, store(offsets, "range_offsets"), run_keys)
-    return extend(placed, position="_serial + _offset").drop("_range", "_serial", "_offset")
+    return extend(placed, _position="_serial + _offset").drop("_range", "_serial", "_offset")

@@ -67,7 +67,7 @@ def write_comparison_index(serving: Serving, snapshot: Snapshot, labelled: bool)
 
 
 def write_peer_index(serving: Serving, snapshot: Snapshot) -> DataFrame:
-    entries = documents.peer_entries(documents.standings_per_eval(serving.comparison_index))
+    entries = documents.peer_entries(serving.comparison_index)
     snapshot.write_document("comparison_index/models", entries, "model_route", "page")
     return serving.comparison_index
 

@@ -41,7 +41,7 @@ VIEWS = {
 }
 NESTED_VIEWS = {
     "nested_results": Layout("nested/results_view", _RESULTS_ORDER),
-    "nested_models": Layout("nested/models_view", ("model_key",)),
+    "nested_models": Layout("nested/models_view", ("model_key", "page")),
     "nested_evals": Layout("nested/evals_view", ("eval_route", "page")),
 }
 LAYOUTS = {**CANONICAL_TABLES, **VIEWS, **NESTED_VIEWS}

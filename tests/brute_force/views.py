@@ -177,11 +177,7 @@ class Views(Facts):
                     "raw_model_ids": raw_names,
                     "leaf_model_ids": distinct(column(facts, "model_id")),
                     "variant_keys": distinct(first(f["model_id"], f["model_raw"]) for f in facts),
-                    **{
-                        name: model.get(name) for name in (
-                            "family", "params_billions", "open_weights"
-                        )
-                    },
+                    **{n: model.get(n) for n in ("family", "params_billions", "open_weights")},
                     "input_modalities": json_list(model.get("input_modalities")),
                     "review_status": first(model.get("review_status"), "unresolved"),
                     "developer": first(org.get("display_name"), model.get("developer")),

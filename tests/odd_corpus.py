@@ -74,7 +74,10 @@ REGISTRY = {
     ],
     "canonical_models": [
         {
-            "id": "acme/owl", "display_name": "Owl", "org_id": "acme", "input_modalities": '["b","a"]'
+            "id": "acme/owl",
+            "display_name": "Owl",
+            "org_id": "acme",
+            "input_modalities": '["b","a"]',
         },
         {"id": "acme/owl-chat", "parents": _parents(("x", "merge"), ("acme/owl", "variant"))},
         {"id": "acme/owl-q4", "root_model_id": "acme/owl-chat", "parents": '[{"id": "'},
@@ -100,7 +103,10 @@ REGISTRY = {
         {"id": "accuracy", "display_name": "Accuracy", "min_score": 0.0, "max_score": 1.0},
         {"id": "accuracy-2", "display_name": " accuracy", "metric_unit": "PERCENTAGE"},
         {
-            "id": "cost", "display_name": "Latency p95", "metric_kind": "odd", "lower_is_better": True
+            "id": "cost",
+            "display_name": "Latency p95",
+            "metric_kind": "odd",
+            "lower_is_better": True,
         },
         {"id": "overall", "display_name": "", "min_score": -1.0, "max_score": -1.0},
     ],
@@ -116,10 +122,15 @@ REGISTRY = {
     "canonical_composites": [
         {"id": "north-a", "display_name": "", "source_configs": "[]", "family_id": "quizzes"},
         {
-            "id": "north", "source_configs": '["north-b", "north-b", "unseen"]', "family_id": "quizzes"
+            "id": "north",
+            "source_configs": '["north-b", "north-b", "unseen"]',
+            "family_id": "quizzes",
         },
         {
-            "id": "orient", "display_name": "Orient", "source_configs": '["east"]', "family_id": "quiz"
+            "id": "orient",
+            "display_name": "Orient",
+            "source_configs": '["east"]',
+            "family_id": "quiz",
         },
         {"id": "totals", "source_configs": '["only_totals"]', "family_id": "quiz"},
         {"id": "hub", "source_configs": '["score-hub"]', "family_id": ""},
@@ -234,8 +245,13 @@ def records():
         )
         for number in range(130)
     )
+    spellings = (
+        record(f"data/east/d/m/spelt{mark}.json", document(mark, model=f"acme{mark}owl"))
+        for mark in "-_.:"
+    )
     return [
         *drawn,
+        *spellings,
         record("data/east/d/m/replaced.json", document("replaced", model="only before")),
         record("data/no_results/d/m/1.json", document("none", [])),
         record("data/no_names/d/m/1.json", document("unnamed", [result(None), None], "no cells")),

@@ -43,7 +43,9 @@ def final_plan(rows):
 
 
 def test_positions_and_ranks_across_tasks(scores):
-    numbered = rows_of(ranking.numbered(scores, ["key"], ["score", "id"], with_rank=True))
+    numbered = rows_of(
+        ranking.numbered(scores, ["key"], ["score", "id"], total="total", rank="rank")
+    )
     assert len(numbered) == scores.count()
     for group in grouped(numbered, "key").values():
         group.sort(key=lambda row: (row["score"], row["id"]))

@@ -120,7 +120,8 @@ def test_both_comparison_indexes_hold_every_cell_in_bounded_pages(snapshot, odd_
     boards = [entry | metric for entry in by_eval for metric in entry["metrics"]]
     scores = [board | score for board in boards for score in board["scores"]]
     assert sorted(tuple(row[name] for name in fields) for row in scores) == expected
-    assert max(len(board["scores"]) for board in boards) == PAGE < max(column(boards, "total"))
+    page_sizes = map(len, grouped(scores, "eval_route", "page").values())
+    assert max(page_sizes) == PAGE < max(column(boards, "total"))
 
     by_model = read_entries(snapshot / "comparison_index/models.json")
     assert max(len(entry["evals"]) for entry in by_model) == PAGE
