@@ -10,6 +10,7 @@ from scoreloom.operators.resolution import ENTITY_TYPES
 from scoreloom.operators.results import RESULT_KEY, result_rows
 from scoreloom.plans.corpus import Corpus
 from scoreloom.plans.details import FLATTENED, IDS, KEYS, RAW_NAMES, STRATEGIES, TIMES
+from scoreloom.runtime.sizing import spread_out
 from scoreloom.runtime.threads import concurrently
 from scoreloom.sources.records import read_records
 
@@ -78,7 +79,8 @@ def result_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def setup_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalise and fingerprint each result's generation setup, and count how common it is."""
-    return results.with_setup_counts(results.normalised_setups(read_records(spark, data_dir)))
+    setups = results.normalised_setups(spread_out(read_records(spark, data_dir)))
+    return results.with_setup_counts(setups)
 
 
 def stage_results(spark: SparkSession, data_dir: str) -> DataFrame:

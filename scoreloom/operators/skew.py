@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 
 from scoreloom.functions.sql import Sql
 from scoreloom.operators.relational import aggregate, extend, lookup
-from scoreloom.runtime.scratch import estimated_bytes, store
+from scoreloom.runtime.scratch import store
 from scoreloom.runtime.session import hot_group_rows
+from scoreloom.runtime.sizing import estimated_bytes, fits_broadcast
 
-_TYPICAL_ROW_BYTES = 64
+_TYPICAL_ROW_BYTES = 200
 
 
 @dataclass(frozen=True)
@@ -26,14 +27,25 @@ class HotKeys:
     table: DataFrame | None
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], size: Sql = "count(*)") -> "HotKeys":
-        """Count rows per key, or add up counts made earlier with another ``size``.
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """Count the rows of each key, unless all rows together would fit one task."""
+        if estimated_bytes(rows) <= hot_group_rows(rows.sparkSession) * _TYPICAL_ROW_BYTES:
+            return cls(keys, None)
+        return cls._measure(rows, keys, "count(*)")
+
+    @classmethod
+    def of_lookup(cls, stored: DataFrame, keys: Sequence[str], matches: str) -> "HotKeys":
+        """From a table that knows how many rows ``matches`` each of its own.
 
-        A table that is small as a whole is not counted: it fits one task, and can be broadcast.
+        No key is hot in a join with a table that gets broadcast.
         """
-        limit = hot_group_rows(rows.sparkSession)
-        if estimated_bytes(rows) <= limit * _TYPICAL_ROW_BYTES:
+        if fits_broadcast(stored):
             return cls(keys, None)
+        return cls._measure(stored, keys, f"sum({matches})")
+
+    @classmethod
+    def _measure(cls, rows: DataFrame, keys: Sequence[str], size: Sql) -> "HotKeys":
+        limit = hot_group_rows(rows.sparkSession)
         shares = aggregate(_with_hash(rows, keys), ["_key_hash"], _shares=f"ceil({size} / {limit})")
         hot = store(shares.where("_shares > 1"), "hot_keys")
         return cls(keys, None if hot.isEmpty() else hot)

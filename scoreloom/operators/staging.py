@@ -15,6 +15,7 @@ from scoreloom.operators import composites, lineage, resolution
 from scoreloom.operators.relational import aggregate, extend, lookup, with_group_measures
 from scoreloom.operators.results import RESULT_KEY, result_rows
 from scoreloom.operators.skew import HotKeys
+from scoreloom.runtime.sizing import broadcast_like
 
 # The source that republishes others' scores and marks those that developers reported themselves.
 AGGREGATOR_SOURCE = "score-hub"
@@ -54,7 +55,7 @@ def resolve_subjects(records: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
-def with_subject_context(subjects: DataFrame) -> DataFrame:
+def _with_subject_context(subjects: DataFrame) -> DataFrame:
     """Add what only the whole corpus can tell about each pair of ``resolve_subjects``.
 
     ``slice_key`` is set where several names, case aside, resolve to one benchmark: these are its
@@ -74,8 +75,12 @@ def with_subject_context(subjects: DataFrame) -> DataFrame:
     ).drop("is_sliced", "any_share")
 
 
-def _hot(spellings: DataFrame, entity_types: Sequence[str]) -> HotKeys:
-    return HotKeys.find(spellings, resolution.spelling_key(entity_types), "sum(result_count)")
+def _attach(
+    results: DataFrame, spellings: DataFrame, enriched: DataFrame, entity_types: Sequence[str]
+) -> DataFrame:
+    """Join what is known about each spelling: by broadcast if they are few, else salted."""
+    hot = HotKeys.of_lookup(spellings, resolution.spelling_key(entity_types), "result_count")
+    return hot.lookup(results, broadcast_like(enriched.drop("result_count"), spellings), RESULT_KEY)
 
 
 def with_keys(
@@ -87,12 +92,12 @@ def with_keys(
 ) -> DataFrame:
     """Add the keys, the reporting ``party`` and the comparability ``group_id`` to results.
 
-    What a record claims about its own independence is not trusted. A score is first-party only if
-    the aggregator says that it took the developer's word for it.
+    ``models`` and ``subjects`` are the stored outputs of ``resolve_models`` and
+    ``resolve_subjects``. What a record claims about its own independence is not trusted: a score is
+    first-party only if the aggregator says that it took the developer's word for it.
     """
-    model_keys = _with_model_keys(models.drop("result_count"), roots)
-    keyed = _hot(models, _MODEL).lookup(results, model_keys, RESULT_KEY)
-    keyed = _hot(subjects, _SUBJECT).lookup(keyed, subjects.drop("result_count"), RESULT_KEY)
+    keyed = _attach(results, models, _with_model_keys(models, roots), _MODEL)
+    keyed = _attach(keyed, subjects, _with_subject_context(subjects), _SUBJECT)
     self_reported = f"source_config = {quote(aggregator)} AND raw_verified = 'false'"
     return extend(
         keyed,

@@ -21,6 +21,7 @@ from scoreloom.plans.curation import Curation
 from scoreloom.plans.delivery import Delivery
 from scoreloom.plans.details import EVERYTHING, KEYS
 from scoreloom.plans.tables import Definition, Tables, reused_table, table
+from scoreloom.runtime.sizing import spread_out
 from scoreloom.runtime.threads import shared_property
 from scoreloom.sources.records import read_records, with_delivery
 
@@ -97,15 +98,11 @@ class Corpus(Tables):
     def subject_spellings(self) -> DataFrame:
         return staging.resolve_subjects(self.records, self.curation.entity_aliases)
 
-    @reused_table
-    def subject_keys(self) -> DataFrame:
-        return staging.with_subject_context(self.subject_spellings)
-
     @table
     def results(self) -> DataFrame:
         needed = (name for detail in self.details for name in _JOINED_DETAILS.get(detail, [detail]))
         optional = [name for name in needed if name in ALL_COLUMNS]
-        return result_rows(self.records, [*_ESSENTIALS, *optional])
+        return result_rows(spread_out(self.records), [*_ESSENTIALS, *optional])
 
     @table
     def staged_results(self) -> DataFrame:
@@ -113,7 +110,7 @@ class Corpus(Tables):
             "results",
             "model_spellings",
             "curation.model_roots",
-            "subject_keys",
+            "subject_spellings",
             "curation.canonical_metrics",
         )
         staged = staging.with_keys(results, models, roots, subjects, self.aggregator)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.errors import InputError
 from scoreloom.runtime import folders
+from scoreloom.runtime.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -21,11 +22,10 @@ _application_folders_lock = threading.Lock()
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without one."""
-    context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise InputError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     return tempfile.gettempdir()
 
@@ -47,8 +47,3 @@ def store(rows: DataFrame, name: str) -> DataFrame:
     folder = scratch_folder(spark, name)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of a table's size: that of its files, and far more after any join."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

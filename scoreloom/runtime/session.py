@@ -15,10 +15,6 @@ _RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
 }
 
-# The broadcast limit for sizes that Spark has measured. It yields to an explicit general limit.
-_GENERAL_BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
-_MEASURED_BROADCAST_LIMIT = {"spark.sql.adaptive.autoBroadcastJoinThreshold": "48m"}
-
 # Settings of the sessions that the library starts itself.
 _STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -45,13 +41,21 @@ def prepare(spark: SparkSession) -> SparkSession:
     def is_unset(key: str) -> bool:
         return spark.conf.get(key, None) is None
 
-    broadcasts = _MEASURED_BROADCAST_LIMIT if is_unset(_GENERAL_BROADCAST_LIMIT) else {}
-    for key, value in (_RUNTIME_DEFAULTS | broadcasts).items():
-        if is_unset(key):
-            spark.conf.set(key, value)
+    defaults = dict(_RUNTIME_DEFAULTS)
+    if is_unset("spark.sql.autoBroadcastJoinThreshold"):
+        # This limit is for sizes that Spark has measured, so it can be higher than for estimates.
+        defaults["spark.sql.adaptive.autoBroadcastJoinThreshold"] = "48m"
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(2 * spark.sparkContext.defaultParallelism)
+    for key in filter(is_unset, defaults):
+        spark.conf.set(key, defaults[key])
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def hot_group_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task may sort; larger groups are split."""
     return int(spark.conf.get(HOT_GROUP_ROWS, "100000"))

@@ -34,14 +34,6 @@ def read_parquet(
     return reader.parquet(folders.escape_glob(location))
 
 
-def spread_out(rows: DataFrame, location: str) -> DataFrame:
-    """Deal the rows of a single file out to all cores; it may be one unsplittable row group."""
-    spark = rows.sparkSession
-    if folders.is_file(spark, location):
-        return rows.repartition(spark.sparkContext.defaultParallelism)
-    return rows
-
-
 def read_or_empty(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
     """A Parquet table that has no rows as long as nothing was written to it."""
     if not folders.exists(spark, location):

@@ -10,7 +10,8 @@ from scoreloom.functions import jsons
 from scoreloom.functions.sql import Sql, first_case, is_in, quote
 from scoreloom.operators.relational import aggregate, evaluate_once, extend
 from scoreloom.runtime.session import prepare
-from scoreloom.sources.files import FILE_SCHEMA, find_table, read_parquet, read_tree, spread_out
+from scoreloom.runtime.sizing import spread_out
+from scoreloom.sources.files import FILE_SCHEMA, find_table, read_parquet, read_tree
 from scoreloom.sources.schema import LOADED_DOCUMENT_SCHEMA, RECORD_SCHEMA
 from scoreloom.sources.validation import first_fault
 
@@ -61,7 +62,7 @@ def read_record_files(spark: SparkSession, folder: str) -> DataFrame:
     location = find_table(prepare(spark), folder, RECORD_FILE_TABLE)
     if location is None:
         return read_tree(spark, folder, [RECORD_TREE])
-    return spread_out(read_parquet(spark, location, FILE_SCHEMA), location)
+    return spread_out(read_parquet(spark, location, FILE_SCHEMA))
 
 
 def with_source(files: DataFrame) -> DataFrame:

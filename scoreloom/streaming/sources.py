@@ -9,13 +9,7 @@ from pyspark.sql.types import StructType
 from scoreloom.errors import InputError
 from scoreloom.runtime import folders
 from scoreloom.runtime.session import prepare
-from scoreloom.sources.files import (
-    BINARY_FILE_SCHEMA,
-    FILE_SCHEMA,
-    as_file_table,
-    find_table,
-    spread_out,
-)
+from scoreloom.sources.files import BINARY_FILE_SCHEMA, FILE_SCHEMA, as_file_table, find_table
 from scoreloom.sources.records import RECORD_FILE_TABLE, RECORD_TABLE, RECORD_TREE
 from scoreloom.sources.schema import RECORD_SCHEMA
 
@@ -61,7 +55,10 @@ def stream_record_files(spark: SparkSession, folder: str, pace: Pace) -> DataFra
     """Raw files as a stream, from the folder's file table or else from its ``data`` tree."""
     location = find_table(spark, folder, RECORD_FILE_TABLE)
     if location is not None:
-        return spread_out(_stream_table(pace.reader(spark, FILE_SCHEMA), location), location)
+        files = _stream_table(pace.reader(spark, FILE_SCHEMA), location)
+        # A lone file may be a single row group, which one task would have to validate.
+        is_lone = folders.is_file(spark, location)
+        return files.repartition(spark.sparkContext.defaultParallelism) if is_lone else files
     reader = pace.reader(spark, BINARY_FILE_SCHEMA).format("binaryFile")
     tree = folders.escape_glob(folders.join(folder, RECORD_TREE))
     return as_file_table(reader.option("recursiveFileLookup", True).load(tree), folder)

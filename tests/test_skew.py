@@ -102,3 +102,9 @@ def test_a_scan_reads_only_the_leaves_that_are_needed(session_with, odd_dir):
     read_schema = final_plan(results.result_times(session, odd_dir)).partition("ReadSchema")[2]
     assert "evaluation_results:array<struct<evaluation_timestamp:string>>" in read_schema
     assert "model_info" not in read_schema
+
+
+def test_spreading_a_small_input_keeps_its_scan_narrow(session_with, odd_dir):
+    session = session_with({"spark.sql.maxMetadataStringLength": "10000"})
+    plan = final_plan(results.setup_variants(session, odd_dir))
+    assert "RoundRobinPartitioning" in plan and "score_details" not in plan
