@@ -65,9 +65,8 @@ class ScoreModel:
         """Add ``predicted``, and as ``baseline`` the plain training mean that it has to beat."""
         mean = f"{self.overall.first().mean!r}d"
         known = lookup(pairs, self.tasks, _TASK)
-        known = lookup(
-            lookup(known, self.benchmarks, ["benchmark_key"]), self.models, ["model_key"]
-        )
+        known = lookup(known, self.benchmarks, ["benchmark_key"])
+        known = lookup(known, self.models, ["model_key"])
         estimate = f"coalesce(level, benchmark_level, {mean}) + coalesce(strength, 0d)"
         return extend(
             known,

@@ -1,6 +1,7 @@
 """Checking a snapshot and publishing it, under its own name and as 'latest'."""
 
 import hashlib
+from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from scoreloom.plans.snapshots import Snapshot
 from scoreloom.runtime import folders
 from scoreloom.runtime.threads import concurrently
 from scoreloom.sinks.replacing import write_or_replace
-from scoreloom.sinks.tables import TABLE_SUFFIX
+from scoreloom.sinks.tables import DOCUMENT_SUFFIX, TABLE_SUFFIX, marking_writer, table_writer
 
 LATEST = "latest"
 
@@ -31,11 +32,22 @@ def publish(spark: SparkSession, warehouse_dir: str, target_dir: str) -> Snapsho
     datasets = folders.complete_datasets(spark, snapshot.folder, levels=2)
     if not datasets:
         raise SnapshotError(f"{snapshot.folder} holds nothing to publish")
+    if unfinished := sorted(set(_datasets_in(spark, snapshot.folder)) - datasets.keys()):
+        raise SnapshotError(f"the build of {snapshot.folder} did not finish {unfinished}")
     place = partial(_place_copy, snapshot, datasets, target_dir)
     concurrently(spark, partial(place, snapshot.id.folder_name), partial(place, LATEST))
     return Snapshot(spark, target_dir, snapshot.id)
 
 
+def _datasets_in(spark: SparkSession, folder: str) -> Iterator[str]:
+    for name in folders.subfolders(spark, folder):
+        if name.endswith((TABLE_SUFFIX, DOCUMENT_SUFFIX)):
+            yield name
+        elif not name.startswith("_"):
+            inner = _datasets_in(spark, folders.join(folder, name))
+            yield from (folders.join(name, dataset) for dataset in inner)
+
+
 def _place_copy(snapshot: Snapshot, datasets: dict[str, int], target_dir: str, name: str) -> None:
     spark, destination = snapshot.spark, folders.join(target_dir, name)
     edition = hashlib.sha256(repr((str(snapshot.id), datasets)).encode()).hexdigest()[:16]
@@ -55,10 +67,9 @@ def _copy(spark: SparkSession, source: str, destination: str) -> None:
     """Copy a dataset on the executors without a shuffle. Every file that results is in order."""
     source = folders.escape_glob(source)
     if source.endswith(TABLE_SUFFIX):
-        rows = _in_file_order(spark.read.parquet(source))
-        rows.write.parquet(destination, compression="zstd")
+        table_writer(_in_file_order(spark.read.parquet(source))).parquet(destination)
     else:
-        _in_file_order(spark.read.text(source)).write.text(destination)
+        marking_writer(_in_file_order(spark.read.text(source))).text(destination)
 
 
 def _in_file_order(rows: DataFrame) -> DataFrame:

@@ -45,15 +45,22 @@ def depth(spark: SparkSession, location: str) -> int:
     return file_system.makeQualified(path).depth()
 
 
+def _entries(spark: SparkSession, folder: str):
+    file_system, path = _locate(spark, folder)
+    return file_system.listStatus(path) if file_system.exists(path) else ()
+
+
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the folders directly inside one; none if it does not exist."""
-    file_system, path = _locate(spark, folder)
-    if not file_system.exists(path):
-        return []
-    entries = file_system.listStatus(path)
+    entries = _entries(spark, folder)
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
+def files(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the files directly inside a folder; none if it does not exist."""
+    return sorted(entry.getPath().getName() for entry in _entries(spark, folder) if entry.isFile())
+
+
 def complete_datasets(spark: SparkSession, folder: str, levels: int = 1) -> dict[str, int]:
     """The finished Spark outputs up to ``levels`` below a folder, with when each was finished.
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scoreloom.functions.sql import first_case, struct
 from scoreloom.operators.relational import extend, first_row, lookup, project
 from scoreloom.runtime import folders
+from scoreloom.sinks.tables import table_writer
 from scoreloom.sources.files import empty_table
 
 _FULL, _CHANGES = "full", "changes"
@@ -97,4 +98,4 @@ class LatestTable:
             int(name.partition("-")[0]) for name in folders.subfolders(self.spark, self.folder)
         ]
         part = f"{max(taken, default=0) + 1:010d}-{kind}"
-        rows.write.parquet(folders.join(self.folder, part), compression="zstd")
+        table_writer(rows).parquet(folders.join(self.folder, part))

@@ -7,7 +7,7 @@ output and touches nothing else in the folder.
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.runtime import folders
@@ -31,14 +31,22 @@ def _sorted(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.orderBy(*map(F.asc_nulls_last, keys)) if keys else rows
 
 
+def marking_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that marks its output as complete, even on a cluster that has switched that off."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
+
+def table_writer(rows: DataFrame) -> DataFrameWriter:
+    return marking_writer(rows).option("compression", "zstd")
+
+
 def write_table(rows: DataFrame, folder: str, name: str, sort_by: Sequence[str] = ()) -> DataFrame:
     """Write ZSTD Parquet, in key order with nulls last, and return the written table.
 
     Rows with equal sort keys end up in one task, so the keys should tell most rows apart.
     """
     spark, path = rows.sparkSession, table_path(folder, name)
-    writer = _sorted(rows, sort_by).write.option("compression", "zstd")
-    write_or_replace(spark, path, writer.parquet)
+    write_or_replace(spark, path, table_writer(_sorted(rows, sort_by)).parquet)
     return read_parquet(spark, path, rows.schema)
 
 
@@ -61,6 +69,6 @@ def write_document(
     Null fields are written out, because null often means that a check does not apply.
     """
     spark, path = entries.sparkSession, document_path(folder, name)
-    writer = _sorted(entries, sort_by).write.option("ignoreNullFields", False)
+    writer = marking_writer(_sorted(entries, sort_by)).option("ignoreNullFields", False)
     write_or_replace(spark, path, writer.json)
     return spark.read.schema(entries.schema).json(folders.escape_glob(path))

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from scoreloom.operators.relational import aggregate, project, stack_up
 from scoreloom.runtime import folders
 from scoreloom.sinks.replacing import write_or_replace
+from scoreloom.sinks.tables import table_writer
 from scoreloom.sources import records
 from scoreloom.sources.files import read_or_empty
 from scoreloom.sources.records import SourceChoice
@@ -42,8 +43,7 @@ class Intake:
             }
             for name, rows in outputs.items():
                 partition = folders.join(self.folder, name, f"batch={batch_id}")
-                writer = rows.write.option("compression", "zstd")
-                write_or_replace(self.spark, partition, writer.parquet)
+                write_or_replace(self.spark, partition, table_writer(rows).parquet)
         finally:
             loaded.unpersist()
 

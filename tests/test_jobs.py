@@ -1,5 +1,6 @@
 """Every job with an exact result, against its brute-force version and any SQL for it."""
 
+import json
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
@@ -10,6 +11,7 @@ import pytest
 from scoreloom.jobs import sql
 from scoreloom.jobs.catalogue import all_jobs
 from scoreloom.runtime.session import HOT_GROUP_ROWS
+from tests.brute_force.basics import indexed
 from tests.building import ARROW_SCHEMAS, NO_BROADCASTS
 from tests.comparing import assert_rows_match, rows_of
 from tests.job_keys import KEYS
@@ -39,10 +41,8 @@ WITH_HOT_GROUPS = (
 @pytest.fixture(scope="module")
 def outputs(request, spark, session_with, odd_dir, sample_dir):
     """Starts the jobs of all selected tests at once; one alone leaves most cores idle."""
-    abroad = session_with({"spark.sql.session.timeZone": "Asia/Kolkata"})
+    usual = session_with({"spark.sql.session.timeZone": "Asia/Kolkata"}), odd_dir
     inputs = {
-        "test_odd_corpus": (abroad, odd_dir),
-        "test_against_sql": (abroad, odd_dir),
         "test_sample_corpus": (spark, sample_dir),
         "test_hot_groups_without_broadcasts": (
             session_with({HOT_GROUP_ROWS: "2", **NO_BROADCASTS}),
@@ -56,7 +56,7 @@ def outputs(request, spark, session_with, odd_dir, sample_dir):
         return pool.submit(lambda: rows_of(all_jobs()[job](session, folder)))
 
     yield {
-        item.name: start(item.callspec.params["job"], *inputs[item.originalname])
+        item.name: start(item.callspec.params["job"], *inputs.get(item.originalname, usual))
         for item in request.session.items
         if item.module is request.module
     }
@@ -96,3 +96,34 @@ def test_against_sql(job, rows, odd_dir):
         answer = database.sql(sql.statement(job))
         assert answer.columns == list(rows[0])
         assert Counter(tuple(row.values()) for row in rows) == Counter(answer.fetchall())
+
+
+@pytest.mark.parametrize("job", ["setup_variants"])
+def test_variant_keys_are_equal_exactly_for_equal_setups(job, rows, odd_expected):
+    results = indexed(odd_expected.results, "record_path", "result_idx")
+    pairs = {
+        (row["variant_key"], results[row["record_path"], row["result_idx"]]["setup"])
+        for row in rows
+    }
+    keys, setups = map(set, zip(*pairs))
+    assert len(pairs) == len(keys) == len(setups)
+
+
+@pytest.mark.parametrize("job", ["nested_serving_views"])
+def test_nested_views_account_for_every_cell(job, rows, odd_expected):
+    assert {row["view_name"]: row["cell_count"] for row in rows} == {
+        "nested/results_view": len(odd_expected.leaderboard_cells),
+        "nested/models_view": len(odd_expected.leaderboard_cells),
+        "nested/evals_view": sum(len(row["cells"]) for row in odd_expected.evals_view),
+    }
+
+
+@pytest.mark.parametrize("job", ["hierarchy_document"])
+def test_the_hierarchy_document_has_every_family(job, rows, odd_expected):
+    shown = ("family_key", "layout", "category", "evals_count", "primary_benchmark")
+    families = [
+        {name: json.loads(row["entry"])[name] for name in shown}
+        | {"benchmark_count": row["benchmark_count"]}
+        for row in rows
+    ]
+    assert_rows_match(families, odd_expected.hierarchy_families, ["family_key"])

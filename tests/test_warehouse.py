@@ -1,5 +1,6 @@
 """Whole builds through the command line: their files, resuming, gating and publishing."""
 
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,6 +15,7 @@ from scoreloom.plans.warehouse import BuildOptions
 from scoreloom.runtime.session import PAGE_ROWS
 from scoreloom.runtime.threads import concurrently
 from scoreloom.sinks.tables import write_table
+from scoreloom.sources.records import SourceChoice
 from tests import odd_corpus
 from tests.brute_force.basics import column, grouped, instant
 from tests.brute_force.views import CELL, EVAL
@@ -43,7 +45,12 @@ def builds(session_with, odd_dir, tmp_path_factory):
         build("resumed", first_stage="views", snapshot_id=FOLDER)
         assert modified(root / "resumed" / FOLDER / FACTS) == before
 
-    concurrently(session, in_three_runs, lambda: build("unbroken", **inputs, save_stages=False))
+    def over_an_earlier_build():
+        trial = {"sources": SourceChoice(limit=1), "last_stage": "tables"}
+        build("unbroken", **inputs, **trial, save_stages=False)
+        build("unbroken", **inputs, save_stages=False)
+
+    concurrently(session, in_three_runs, over_an_earlier_build)
     return root
 
 
@@ -237,6 +244,14 @@ def test_missing_cards_only_warn(spark, odd_dir, tmp_path, caplog):
     assert "no benchmark cards" in caplog.text
 
 
+def test_stages_of_different_runs_are_not_mixed(builds, odd_dir, tmp_path, capsys):
+    stages = shutil.copytree(builds / "resumed-stages", tmp_path / "stages")
+    build = ("build", "--warehouse", tmp_path, "--checkpoints", stages, "--snapshot-id", FOLDER)
+    assert run(*build, "--input", odd_dir, "--to-stage", "load") == 0
+    assert run(*build, "--from-stage", "clean") == 2
+    assert "stage resolve" in capsys.readouterr().err
+
+
 def write_facts(spark, warehouse_dir, day, fact_ids):
     columns = "model benchmark metric org harness group".split()
     constant = [f"'x' AS {name}_{part}" for name in columns for part in ("id", "key")]
@@ -293,6 +308,9 @@ def test_publishing(spark, tmp_path):
     assert [path.name for path in (target / "latest").iterdir() if path.is_dir()] == [FACTS]
     assert column(read_rows(target / FOLDER / FACTS), "fact_id") == ["corrected"]
 
+    (source / FOLDER / "headline" / "signals.json").mkdir(parents=True)
+    assert run(*publish) == 2, "a half-written snapshot must not become 'latest'"
+
 
 def test_running_a_job_from_the_command_line(spark, odd_dir, odd_expected, tmp_path, capsys):
     assert run("jobs") == 0 and "benchmark_stems" in capsys.readouterr().out
