@@ -70,6 +70,10 @@ def _copy(spark: SparkSession, source: str, destination: str) -> None:
         table_writer(_in_file_order(spark.read.parquet(source))).parquet(destination)
     else:
         marking_writer(_in_file_order(spark.read.text(source))).text(destination)
+        for name in folders.files(spark, destination):
+            if name.endswith(".txt"):
+                part = folders.join(destination, name)
+                folders.rename(spark, part, part.removesuffix(".txt") + DOCUMENT_SUFFIX)
 
 
 def _in_file_order(rows: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 Only names and small marker files pass through here. Spark moves the data.
 """
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SUCCESS_MARKER = "_SUCCESS"
 _GLOB_CHARACTERS = "\\*?[]{}"
@@ -61,6 +61,14 @@ def files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in _entries(spark, folder) if entry.isFile())
 
 
+def listing_of(scan: DataFrame) -> DataFrame:
+    """The URIs that Spark has already listed for a scan, in the column ``value``."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
+
+
 def complete_datasets(spark: SparkSession, folder: str, levels: int = 1) -> dict[str, int]:
     """The finished Spark outputs up to ``levels`` below a folder, with when each was finished.
 
@@ -77,7 +85,7 @@ def complete_datasets(spark: SparkSession, folder: str, levels: int = 1) -> dict
 
 
 def rename(spark: SparkSession, source: str, destination: str) -> None:
-    """Give a folder a name that is not in use yet."""
+    """Give a file or folder a name that is not in use yet."""
     file_system, new_path = _locate(spark, destination)
     if file_system.exists(new_path):
         raise FileExistsError(destination)

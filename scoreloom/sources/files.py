@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from scoreloom.functions.sql import substitute
-from scoreloom.operators.relational import project
+from scoreloom.functions.sql import Sql, substitute
+from scoreloom.operators.relational import extend, project, stack_up
 from scoreloom.runtime import folders
 
 # A table of files. ``content`` is null for a file that cannot be read as text.
@@ -44,14 +44,18 @@ def read_or_empty(spark: SparkSession, location: str, schema: StructType | str)
 def read_tree(spark: SparkSession, root: str, entries: Sequence[str]) -> DataFrame:
     """The files in and below the named entries of a folder, as a table of files.
 
-    Spark does not list files of zero bytes, nor names that start with '_' or '.'.
+    Spark does not list names that start with '_' or '.'.
     """
     locations = [folders.join(root, entry) for entry in entries]
     present = [folders.escape_glob(path) for path in locations if folders.exists(spark, path)]
     if not present:
         return empty_table(spark, FILE_SCHEMA)
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return as_file_table(reader.load(present), root)
+    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(present)
+    files = as_file_table(scan, root)
+    # A scan skips files of zero bytes, but they are failed deliveries and have to be counted.
+    listed = project(folders.listing_of(scan), file_path=_relative_path(spark, "value", root))
+    empty = listed.join(files.select("file_path"), "file_path", "left_anti")
+    return stack_up(files, extend(empty, content="''"))
 
 
 def as_file_table(binary_files: DataFrame, root: str) -> DataFrame:
@@ -59,12 +63,14 @@ def as_file_table(binary_files: DataFrame, root: str) -> DataFrame:
 
     The path comes from the file's metadata, so a filter on it skips files without opening them.
     """
-    root_depth = folders.depth(binary_files.sparkSession, root)
-    leading = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{root_depth}}}/"
-    relative = substitute("_metadata.file_path", leading, "")
     return project(
         binary_files,
-        file_path=f"url_decode(replace({relative}, '+', '%2B'))",
+        file_path=_relative_path(binary_files.sparkSession, "_metadata.file_path", root),
         content="try_validate_utf8(string(content))",
         modified_at="modificationTime",
     )
+
+
+def _relative_path(spark: SparkSession, uri: Sql, root: str) -> Sql:
+    leading = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{folders.depth(spark, root)}}}/"
+    return f"url_decode(replace({substitute(uri, leading, '')}, '+', '%2B'))"

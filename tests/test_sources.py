@@ -117,6 +117,7 @@ def test_audit_keeps_three_example_failures(spark, tmp_path):
 
 def test_record_files_from_a_tree(spark, tmp_path):
     files = [file("data/a b+c%20 (é)/d/m/1.json", document()), file("data/s/bytes.json", None)]
+    files.append(file("data/s/no bytes é+.json", ""))
     folder = write_tree(tmp_path / "in [1] é", [*files, file("elsewhere/1.json", "{}")])
     found = rows_of(records.read_record_files(spark, folder))
     assert_rows_match(found, files, ["file_path"], ignore=["modified_at"])
