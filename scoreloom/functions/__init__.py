@@ -2,4 +2,7 @@
 
 Every function takes SQL expressions, usually column names, and returns one. Use the result with
 ``selectExpr``, ``where`` or ``pyspark.sql.functions.expr``. All of them run inside the JVM.
+
+They are text rather than ``Column`` objects because every operation on a ``Column`` is a call into
+the JVM, and a fact has over a hundred columns: building its plan that way takes seconds.
 """

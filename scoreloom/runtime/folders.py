@@ -103,6 +103,13 @@ def make_transient(spark: SparkSession, folder: str) -> None:
     file_system.deleteOnExit(path)
 
 
+def remove_transient(spark: SparkSession, folder: str) -> None:
+    """Remove a folder of ``make_transient`` early. Any other folder is left alone."""
+    file_system, path = _locate(spark, folder)
+    if file_system.cancelDeleteOnExit(path):
+        file_system.delete(path, True)
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty marker file."""
     file_system, path = _locate(spark, location)

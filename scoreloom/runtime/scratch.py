@@ -47,3 +47,11 @@ def store(rows: DataFrame, name: str) -> DataFrame:
     folder = scratch_folder(spark, name)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Free all intermediate tables in a long-lived application. Earlier DataFrames stop working."""
+    with _application_folders_lock:
+        folder = _application_folders.pop(spark.sparkContext.applicationId, None)
+    if folder is not None:
+        folders.remove_transient(spark, folder)
