@@ -50,8 +50,7 @@ def family_membership(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach cards to benchmarks, choose one per benchmark, and list orphans and collisions."""
-    matched = Curation(spark, data_dir).matched_cards
-    return pick(matched, "card_key benchmark_id strategy status rival_count")
+    return Curation(spark, data_dir).matched_cards
 
 
 def card_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,9 +85,8 @@ def inference_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count broken card files, orphans, collisions, misshapen sections and missing cards."""
     corpus = Corpus.open(spark, data_dir, KEYS)
-    return cards.quality_report(
-        *corpus.fetch("curation.card_files", "curation.matched_cards", "appearances")
-    )
+    tables = ("curation.card_files", "curation.cards", "curation.matched_cards", "appearances")
+    return cards.quality_report(*corpus.fetch(*tables))
 
 
 def dangling_registry_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,19 @@
 """Attaching cards to benchmarks, and what can be learnt from them."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from scoreloom.functions import categories, jsons
-from scoreloom.functions.sql import Sql, first_case, names_where, quote
+from scoreloom.functions.sql import first_case, names_where, quote, struct
 from scoreloom.operators import resolution
 from scoreloom.operators.relational import (
     aggregate,
-    evaluate_once,
     extend,
+    lookup,
     project,
     side_by_side,
     unpivot,
-    with_group_measures,
 )
 
 # The sections of a card with their fields.
@@ -76,68 +77,84 @@ def column_of(section: str, field: str) -> str:
     return f"card_{field}" if field in ("name", "metrics") else field
 
 
-def match(cards: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Add each card's benchmark, and whether it is 'used', 'shadowed' by another or an 'orphan'.
-
-    Cards belong to no source, so only general aliases apply to them.
-    """
+def resolve_keys(cards: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The benchmark of each ``card_key``. Cards have no source, so only general aliases apply."""
     names = project(cards, source_config="string(NULL)", benchmark_raw="card_key")
-    resolved = project(
+    return project(
         resolution.resolve(names, aliases, ["benchmark"]),
-        "benchmark_id",
         card_key="benchmark_raw",
+        benchmark_id="benchmark_id",
         strategy="benchmark_strategy",
     )
-    rivals = with_group_measures(
-        resolved, ["benchmark_id"], first_key="min(card_key)", card_count="count(*)"
-    )
+
+
+def _chosen(resolved: DataFrame) -> DataFrame:
+    """Per benchmark, its number of cards and the one that is used: the first by key."""
+    matched = resolved.where("benchmark_id IS NOT NULL")
+    return aggregate(matched, ["benchmark_id"], used_key="min(card_key)", card_count="count(*)")
+
+
+def with_status(resolved: DataFrame) -> DataFrame:
+    """Mark each resolved card as 'used', as 'shadowed' by another or as an 'orphan'."""
     status = first_case(
-        [("benchmark_id IS NULL", "'orphan'"), ("card_key = first_key", "'used'")], "'shadowed'"
+        [("used_key IS NULL", "'orphan'"), ("card_key = used_key", "'used'")], "'shadowed'"
     )
-    matches = project(
-        rivals,
+    return project(
+        lookup(resolved, _chosen(resolved), ["benchmark_id"]),
         *resolved.columns,
         status=status,
-        rival_count="IF(benchmark_id IS NULL, 0, card_count - 1)",
+        rival_count="coalesce(card_count - 1, 0)",
     )
-    return matches.join(cards.select("card_key", "card"), "card_key")
 
 
-def _text_at(path: str) -> Sql:
-    """A field as text. A number keeps its JSON spelling, which a variant would not preserve."""
-    is_text = f"coalesce({jsons.type_at('document', path)} IN ('STRING', 'VOID'), true)"
-    as_written = f"get_json_object(card, {quote(path)})"
-    return f"IF({is_text}, {jsons.get('document', path, 'string')}, {as_written})"
+def _struct_type(fields: Iterable[str], field_type: str) -> str:
+    return f"struct<{','.join(f'{field}:{field_type}' for field in fields)}>"
 
 
-def profiles(matched: DataFrame) -> DataFrame:
-    """Per benchmark with a card: its typed fields, and which of them the card leaves out.
+def _with_sections(cards: DataFrame) -> DataFrame:
+    """Read every card twice: all fields as ``lists``, and all as ``texts``.
 
-    Every field is read on its own, so a misshapen one never spoils the others.
+    Both readings are lenient, so a misshapen field never spoils the others. Any value but null has
+    a text, in which a number keeps its spelling. A section that is no object has no fields.
     """
-    parsed = evaluate_once(matched.where("status = 'used'"), "document", "try_parse_json(card)")
-    fields = {}
-    for section, names in CARD_SECTIONS.items():
-        for name in names:
-            path = f"$.{section}.{name}"
-            as_list = jsons.elements("document", path, "string")
-            fields[column_of(section, name)] = as_list if name in LIST_FIELDS else _text_at(path)
-
-    data_fields = CARD_SECTIONS["data"]
-    data_present = " + ".join(
-        f"int({jsons.is_present('document', f'$.data.{name}')})" for name in data_fields
+    as_lists = [
+        *(f"{name}:{_struct_type(part, 'array<string>')}" for name, part in CARD_SECTIONS.items()),
+        f"possible_risks:array<{_RISK_TYPE}>",
+        "flagged_fields:map<string,string>",
+    ]
+    parsed = extend(
+        cards,
+        lists=jsons.get("try_parse_json(card)", "$", f"struct<{','.join(as_lists)}>"),
+        top=f"from_json(card, {quote(_struct_type([*CARD_SECTIONS, '_generated_by'], 'string'))})",
     )
-    absent = {item: f"NOT {jsons.is_present('document', f'$.{item}')}" for item in SCORED_FIELDS}
-    flagged = jsons.get("document", "$.flagged_fields", "map<string,string>")
+    texts = {
+        name: f"from_json(IF(lists.{name} IS NULL, NULL, top.{name}),"
+        f" {quote(_struct_type(fields, 'string'))})"
+        for name, fields in CARD_SECTIONS.items()
+    }
+    return extend(parsed, texts=struct(**texts), generated_by="top._generated_by")
+
+
+def profiles(cards: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Per benchmark with a card: its typed fields, and which of them the card leaves out."""
+    fields = {
+        column_of(section, name): f"{'lists' if name in LIST_FIELDS else 'texts'}.{section}.{name}"
+        for section, names in CARD_SECTIONS.items()
+        for name in names
+    }
+    data_fields = CARD_SECTIONS["data"]
+    data_present = " + ".join(f"int(texts.data.{name} IS NOT NULL)" for name in data_fields)
+    absent = {item: f"texts.{item} IS NULL" for item in SCORED_FIELDS}
+    used = project(_chosen(resolved), "benchmark_id", card_key="used_key")
     return project(
-        parsed,
+        _with_sections(cards.select("card_key", "card").join(used, "card_key")),
         "benchmark_id",
         "card_key",
+        "generated_by",
         **fields,
-        risks=jsons.elements("document", "$.possible_risks", _RISK_TYPE),
-        flagged_fields=flagged,
-        flagged_count=f"coalesce(array_size(map_keys({flagged})), 0)",
-        generated_by=_text_at("$._generated_by"),
+        risks="lists.possible_risks",
+        flagged_fields="lists.flagged_fields",
+        flagged_count="coalesce(array_size(map_keys(lists.flagged_fields)), 0)",
         data_share=f"({data_present}) / {len(data_fields)}",
         card_gaps=names_where({**absent, "data": f"{data_present} = 0"}),
     )
@@ -159,7 +176,9 @@ def categorise(benchmarks: DataFrame, card_profiles: DataFrame) -> DataFrame:
     )
 
 
-def quality_report(files: DataFrame, matched: DataFrame, appearances: DataFrame) -> DataFrame:
+def quality_report(
+    files: DataFrame, cards: DataFrame, matched: DataFrame, appearances: DataFrame
+) -> DataFrame:
     """Ten totals on the health of the card corpus."""
     broken = f"endswith(file_path, '.json') AND {jsons.parse('content')} IS NULL"
     purpose = jsons.type_at("try_parse_json(card)", "$.purpose_and_intended_users")
@@ -167,7 +186,7 @@ def quality_report(files: DataFrame, matched: DataFrame, appearances: DataFrame)
     totals = side_by_side(
         aggregate(files, [], malformed_files=f"count_if({broken})"),
         aggregate(
-            extend(matched, purpose=f"substring_index({purpose}, '<', 1)"),
+            extend(matched.join(cards, "card_key"), purpose=f"substring_index({purpose}, '<', 1)"),
             [],
             cards="count(*)",
             used="count_if(status = 'used')",

@@ -88,13 +88,17 @@ class Curation(Tables):
     def cards(self) -> DataFrame:
         return load_cards(self.card_files)
 
+    @table
+    def resolved_cards(self) -> DataFrame:
+        return cards.resolve_keys(*self.fetch("cards", "entity_aliases"))
+
     @table
     def matched_cards(self) -> DataFrame:
-        return cards.match(*self.fetch("cards", "entity_aliases"))
+        return cards.with_status(self.resolved_cards)
 
     @reused_table
     def card_profiles(self) -> DataFrame:
-        return cards.profiles(self.matched_cards)
+        return cards.profiles(self.cards, self.resolved_cards)
 
     @table
     def categories(self) -> DataFrame:
