@@ -164,7 +164,7 @@ def benchmark_nodes(
     benchmarks: DataFrame,
     slices: DataFrame,
     cells: DataFrame,
-    benchmarks_dim: DataFrame,
+    appearances: DataFrame,
     summaries: DataFrame,
     canonical_metrics: DataFrame,
 ) -> DataFrame:
@@ -184,7 +184,7 @@ def benchmark_nodes(
             metrics=f"sort_array(collect_list({metric}))",
         ),
         aggregate(slices, EVAL_KEY, slices=f"sort_array(collect_list({one_slice}))"),
-        benchmarks_dim.select(*EVAL_KEY, "family_id", "category", "has_card", *TAG_LISTS),
+        appearances.select(*EVAL_KEY, "family_id", "category", "has_card", *TAG_LISTS),
         summaries,
     )
     roots = benchmarks.drop("metrics")

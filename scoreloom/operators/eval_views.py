@@ -142,13 +142,13 @@ def _card() -> Sql:
 
 
 def evals_view(
-    eval_scores: DataFrame, summaries: DataFrame, subtask_rows: DataFrame, benchmarks_dim: DataFrame
+    eval_scores: DataFrame, summaries: DataFrame, subtask_rows: DataFrame, appearances: DataFrame
 ) -> DataFrame:
     """One row per eval: its primary board, signal summaries, subtasks, place and card."""
     subtask = struct("slice_key", "slice_name", "metrics")
     nested_subtasks = aggregate(subtask_rows, EVAL_KEY, subtasks=ordered_list(subtask, "slice_key"))
     described = project(
-        benchmarks_dim,
+        appearances,
         *EVAL_KEY,
         "family_id",
         "family_name",

@@ -120,11 +120,11 @@ def slices(
 
 
 def composites(
-    composites_dim: DataFrame, root_rows: DataFrame, benchmarks_dim: DataFrame, summaries: DataFrame
+    composites_dim: DataFrame, root_rows: DataFrame, appearances: DataFrame, summaries: DataFrame
 ) -> DataFrame:
     """Each composite with the dominant category, merged tags and summed signals of its roots."""
     described = root_rows.select(*EVAL_KEY).join(
-        benchmarks_dim.select(*EVAL_KEY, "category", *TAG_LISTS), list(EVAL_KEY)
+        appearances.select(*EVAL_KEY, "category", *TAG_LISTS), list(EVAL_KEY)
     )
     # Only evals have a signal summary, and only they vote on the category.
     per_category = aggregate(

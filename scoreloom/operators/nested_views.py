@@ -63,8 +63,8 @@ _ANNOTATIONS = struct(
 )
 
 
-def _datasets(benchmarks_dim: DataFrame) -> DataFrame:
-    return project(benchmarks_dim, *EVAL_KEY, source_data=_SOURCE_DATA)
+def _datasets(appearances: DataFrame) -> DataFrame:
+    return project(appearances, *EVAL_KEY, source_data=_SOURCE_DATA)
 
 
 def _with_composite_name(rows: DataFrame, composites_dim: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def results(
     fact_table: DataFrame,
     group_signals: DataFrame,
     models_dim: DataFrame,
-    benchmarks_dim: DataFrame,
+    appearances: DataFrame,
     composites_dim: DataFrame,
 ) -> DataFrame:
     """Each cell with its model, dataset and representative run, and that run's annotations."""
@@ -117,7 +117,7 @@ def results(
     view = results_view.drop("source_info", "run_setup").join(runs, list(RESULT_KEY))
     view = lookup(view, disputed, ["group_id"])
     view = lookup(view, project(models_dim, "model_key", model_info=_MODEL_INFO), ["model_key"])
-    return _with_composite_name(lookup(view, _datasets(benchmarks_dim), EVAL_KEY), composites_dim)
+    return _with_composite_name(lookup(view, _datasets(appearances), EVAL_KEY), composites_dim)
 
 
 def models(models_view: DataFrame, models_dim: DataFrame, nested_results: DataFrame) -> DataFrame:
@@ -195,7 +195,7 @@ def evals(
     eval_sources: DataFrame,
     boards: DataFrame,
     rows: DataFrame,
-    benchmarks_dim: DataFrame,
+    appearances: DataFrame,
     composites_dim: DataFrame,
     canonical_metrics: DataFrame,
 ) -> DataFrame:
@@ -221,7 +221,7 @@ def evals(
         leaderboard_metrics=f"sort_array(collect_list({column}))",
     )
     view = _with_composite_name(evals_view, composites_dim)
-    for part in (eval_sources, columns, _datasets(benchmarks_dim), pages):
+    for part in (eval_sources, columns, _datasets(appearances), pages):
         view = view.join(part, list(EVAL_KEY), "left")
     return project(
         view,

@@ -4,14 +4,16 @@ The work is done on the distinct spellings of each source, not on the results. T
 meet the outcome in one join for each set of names that were resolved together.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from scoreloom.functions.sql import first_case, is_in, quote, struct
 from scoreloom.functions.text import normal_form
 from scoreloom.operators.relational import aggregate, extend, lookup, project, stack_up, unpivot
-from scoreloom.operators.results import result_rows
+from scoreloom.operators.results import RESULT_KEY, result_rows
+from scoreloom.operators.skew import HotKeys
+from scoreloom.runtime.sizing import broadcast_like
 
 ENTITY_TYPES = ("model", "benchmark", "metric", "org", "harness")
 
@@ -86,29 +88,41 @@ def count_spellings(records: DataFrame, entity_types: Sequence[str]) -> DataFram
     return aggregate(result_rows(records, key), key, result_count="count(*)")
 
 
-def _with_companions(entity_types: Sequence[str]) -> Iterator[list[str]]:
+def resolve_spellings(
+    records: DataFrame, aliases: DataFrame, entity_types: Sequence[str]
+) -> DataFrame:
+    """The ``count_spellings`` of the records, with their ids and strategies."""
+    return resolve(count_spellings(records, entity_types), aliases, entity_types)
+
+
+def in_companion_groups(entity_types: Sequence[str]) -> list[list[str]]:
+    """The entity types in the groups in which they are best resolved together."""
     groups = ([kind for kind in group if kind in entity_types] for group in _COMPANIONS)
-    return filter(None, groups)
+    return list(filter(None, groups))
 
 
-def with_ids(
-    results: DataFrame, records: DataFrame, aliases: DataFrame, entity_types: Sequence[str]
+def attach(
+    results: DataFrame,
+    spellings: DataFrame,
+    entity_types: Sequence[str],
+    enrich: Callable[[DataFrame], DataFrame] = lambda spellings: spellings,
 ) -> DataFrame:
-    """Add ids and strategies to rows that were made from ``records`` and have their raw names."""
-    for kinds in _with_companions(entity_types):
-        resolved = resolve(count_spellings(records, kinds).drop("result_count"), aliases, kinds)
-        results = lookup(results, resolved, spelling_key(kinds))
-    return results
+    """Join stored, resolved spellings to the results: by broadcast if they are few, else salted.
+
+    ``enrich`` may add columns to the spellings first, but no rows.
+    """
+    known = broadcast_like(enrich(spellings).drop("result_count"), spellings)
+    hot = HotKeys.of_lookup(spellings, spelling_key(entity_types), "result_count")
+    return hot.lookup(results, known, RESULT_KEY)
 
 
 def missed_names(records: DataFrame, aliases: DataFrame, entity_types: Sequence[str]) -> DataFrame:
     """Per entity type and raw name, the ``miss_count`` of results in which it stays unresolved."""
 
     def counted_names(kinds: list[str]) -> DataFrame:
-        resolved = resolve(count_spellings(records, kinds), aliases, kinds)
-        return by_entity_type(resolved, kinds, "result_count")
+        return by_entity_type(resolve_spellings(records, aliases, kinds), kinds, "result_count")
 
-    names = stack_up(*map(counted_names, _with_companions(entity_types)))
+    names = stack_up(*map(counted_names, in_companion_groups(entity_types)))
     misses = names.where("canonical_id IS NULL AND trim(raw_name) <> ''")
     return aggregate(misses, ["entity_type", "raw_name"], miss_count="sum(result_count)")
 

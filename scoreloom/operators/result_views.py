@@ -23,7 +23,7 @@ def results_view(
     ranked_cells: DataFrame,
     cell_signals: DataFrame,
     facts: DataFrame,
-    benchmarks_dim: DataFrame,
+    appearances: DataFrame,
     models_dim: DataFrame,
     canonical_metrics: DataFrame,
 ) -> DataFrame:
@@ -38,7 +38,7 @@ def results_view(
         run_setup=struct("temperature", "top_p", "max_tokens", "reasoning"),
     )
     benchmarks = project(
-        benchmarks_dim,
+        appearances,
         *EVAL_KEY,
         "category",
         "family_id",

@@ -5,7 +5,7 @@ lost for being unknown to the registry. All keys are worked out on two tables of
 spellings; the results themselves are joined only twice.
 """
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -13,9 +13,7 @@ from scoreloom.functions import ids
 from scoreloom.functions.sql import quote
 from scoreloom.operators import composites, lineage, resolution
 from scoreloom.operators.relational import aggregate, extend, lookup, with_group_measures
-from scoreloom.operators.results import RESULT_KEY, result_rows
-from scoreloom.operators.skew import HotKeys
-from scoreloom.runtime.sizing import broadcast_like
+from scoreloom.operators.results import result_rows
 
 # The source that republishes others' scores and marks those that developers reported themselves.
 AGGREGATOR_SOURCE = "score-hub"
@@ -29,7 +27,7 @@ _SUBJECT = ("benchmark", "metric")
 
 def resolve_models(records: DataFrame, aliases: DataFrame, claims: DataFrame) -> DataFrame:
     """Each source's model names with their ids, and the source's composite."""
-    resolved = resolution.resolve(resolution.count_spellings(records, _MODEL), aliases, _MODEL)
+    resolved = resolution.resolve_spellings(records, aliases, _MODEL)
     return composites.with_composite(resolved, claims)
 
 
@@ -75,14 +73,6 @@ def _with_subject_context(subjects: DataFrame) -> DataFrame:
     ).drop("is_sliced", "any_share")
 
 
-def _attach(
-    results: DataFrame, spellings: DataFrame, enriched: DataFrame, entity_types: Sequence[str]
-) -> DataFrame:
-    """Join what is known about each spelling: by broadcast if they are few, else salted."""
-    hot = HotKeys.of_lookup(spellings, resolution.spelling_key(entity_types), "result_count")
-    return hot.lookup(results, broadcast_like(enriched.drop("result_count"), spellings), RESULT_KEY)
-
-
 def with_keys(
     results: DataFrame,
     models: DataFrame,
@@ -96,8 +86,8 @@ def with_keys(
     ``resolve_subjects``. What a record claims about its own independence is not trusted: a score is
     first-party only if the aggregator says that it took the developer's word for it.
     """
-    keyed = _attach(results, models, _with_model_keys(models, roots), _MODEL)
-    keyed = _attach(keyed, subjects, _with_subject_context(subjects), _SUBJECT)
+    keyed = resolution.attach(results, models, _MODEL, partial(_with_model_keys, roots=roots))
+    keyed = resolution.attach(keyed, subjects, _SUBJECT, _with_subject_context)
     self_reported = f"source_config = {quote(aggregator)} AND raw_verified = 'false'"
     return extend(
         keyed,

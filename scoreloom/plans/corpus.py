@@ -1,6 +1,7 @@
 """From records to the canonical tables: staged results, facts, signals and dimensions."""
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,8 +22,9 @@ from scoreloom.plans.curation import Curation
 from scoreloom.plans.delivery import Delivery
 from scoreloom.plans.details import EVERYTHING, KEYS
 from scoreloom.plans.tables import Definition, Tables, reused_table, table
+from scoreloom.runtime.scratch import store
 from scoreloom.runtime.sizing import spread_out
-from scoreloom.runtime.threads import shared_property
+from scoreloom.runtime.threads import concurrently, shared_property
 from scoreloom.sources.records import read_records, with_delivery
 
 # The result columns that every fact is made from.
@@ -55,6 +57,7 @@ class Corpus(Tables):
         self._records = records
         self.curation = curation
         self.details = tuple(dict.fromkeys([*KEYS, *details]))
+        self.reporters = [kind for kind in ("org", "harness") if f"{kind}_id" in self.details]
         self.aggregator = aggregator
 
     @classmethod
@@ -79,7 +82,15 @@ class Corpus(Tables):
     def resolved_results(self, kinds: Sequence[str], columns: Iterable[str] = ()) -> DataFrame:
         """Results with the given columns and the ids of only the given entity types."""
         rows = result_rows(self.records, [*RESULT_KEY, *resolution.spelling_key(kinds), *columns])
-        return resolution.with_ids(rows, self.records, self.curation.entity_aliases, kinds)
+        groups = resolution.in_companion_groups(kinds)
+        resolved = concurrently(self.spark, *(partial(self._spellings, group) for group in groups))
+        for group, spellings in zip(groups, resolved):
+            rows = resolution.attach(rows, spellings, group)
+        return rows
+
+    def _spellings(self, kinds: Sequence[str]) -> DataFrame:
+        resolved = resolution.resolve_spellings(self.records, self.curation.entity_aliases, kinds)
+        return store(resolved, "spellings")
 
     @table
     def sources(self) -> DataFrame:
@@ -98,6 +109,10 @@ class Corpus(Tables):
     def subject_spellings(self) -> DataFrame:
         return staging.resolve_subjects(self.records, self.curation.entity_aliases)
 
+    @shared_property
+    def reporter_spellings(self) -> DataFrame | None:
+        return self._spellings(self.reporters) if self.reporters else None
+
     @table
     def results(self) -> DataFrame:
         needed = (name for detail in self.details for name in _JOINED_DETAILS.get(detail, [detail]))
@@ -106,21 +121,20 @@ class Corpus(Tables):
 
     @table
     def staged_results(self) -> DataFrame:
-        results, models, roots, subjects, metrics = self.fetch(
+        results, models, roots, subjects, reporters, metrics = self.fetch(
             "results",
             "model_spellings",
             "curation.model_roots",
             "subject_spellings",
+            "reporter_spellings",
             "curation.canonical_metrics",
         )
         staged = staging.with_keys(results, models, roots, subjects, self.aggregator)
         staged = metric_metadata.with_scales(staged, metrics)
         if "metric_kind" in self.details:
             staged = metric_metadata.with_kinds(staged, metrics)
-        reporters = [kind for kind in ("org", "harness") if f"{kind}_id" in self.details]
-        if reporters:
-            aliases = self.curation.entity_aliases
-            staged = resolution.with_ids(staged, self.records, aliases, reporters)
+        if reporters is not None:
+            staged = resolution.attach(staged, reporters, self.reporters)
         return staged
 
     @table
