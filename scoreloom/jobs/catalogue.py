@@ -21,7 +21,6 @@ from scoreloom.jobs import (
 )
 
 _MODULES = (
-    warehouse,
     loading,
     results,
     facts,
@@ -33,6 +32,7 @@ _MODULES = (
     quality,
     incremental,
     analytics,
+    warehouse,
 )
 
 

@@ -22,9 +22,11 @@ def clean_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provenance_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each fact how many organisations report its model and benchmark."""
-    facts = Corpus.open(spark, data_dir, RESULT_KEY + PROVENANCE).facts
+    corpus = Corpus.open(spark, data_dir, RESULT_KEY + PROVENANCE)
+    facts = corpus.facts
+    counted = provenance.with_reporting_orgs(facts, RESULT_KEY, facts, corpus.hot_pairs)
     return pick(
-        provenance.with_provenance(provenance.with_reporting_orgs(facts, facts)),
+        provenance.with_provenance(counted),
         "record_path result_idx org_key reporting_orgs is_multi_source first_party_only",
     )
 

@@ -1,9 +1,12 @@
 """How many organisations stand behind the results of a model on a benchmark."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from scoreloom.operators.comparability import in_groups
-from scoreloom.operators.relational import aggregate, extend, lookup
+from scoreloom.operators.relational import aggregate, extend
+from scoreloom.operators.skew import HotKeys
 
 _PAIR = ("model_key", "benchmark_key")
 
@@ -11,10 +14,17 @@ _PAIR = ("model_key", "benchmark_key")
 DECLARED_TYPE = "coalesce(nullif(declared_relationship, 'other'), 'unspecified')"
 
 
-def with_reporting_orgs(rows: DataFrame, facts: DataFrame) -> DataFrame:
+def hot_pairs(facts: DataFrame) -> HotKeys:
+    """The pairs of a model and a benchmark that have too many facts for one task."""
+    return HotKeys.find(facts, _PAIR)
+
+
+def with_reporting_orgs(
+    rows: DataFrame, row_key: Sequence[str], facts: DataFrame, hot: HotKeys
+) -> DataFrame:
     """Add how many organisations among ``facts`` report each row's model and benchmark."""
     counts = aggregate(in_groups(facts), _PAIR, reporting_orgs="count(DISTINCT org_key)")
-    counted = lookup(rows, counts, _PAIR)
+    counted = hot.lookup(rows, counts, row_key)
     return extend(counted, reporting_orgs="IF(group_id IS NULL, NULL, reporting_orgs)")
 
 

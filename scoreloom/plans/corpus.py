@@ -168,9 +168,14 @@ class Corpus(Tables):
         variants, organisations = self.fetch("variant_divergence", "organisation_scores")
         return comparability.divergences(variants, comparability.organisation_spread(organisations))
 
+    @shared_property
+    def hot_pairs(self) -> HotKeys:
+        return provenance.hot_pairs(self.facts)
+
     @table
     def group_signals(self) -> DataFrame:
-        return provenance.with_reporting_orgs(self.divergences, self.facts)
+        groups, hot = self.fetch("divergences", "hot_pairs")
+        return provenance.with_reporting_orgs(groups, ["group_id"], self.facts, hot)
 
     @shared_property
     def hot_groups(self) -> HotKeys:

@@ -33,8 +33,8 @@ class Tables:
         self.spark = prepare(spark)
         self.shelf = shelf or Shelf()
 
-    def fetch(self, *names: str) -> list[DataFrame]:
-        """Several tables by their (dotted) names, with the stored ones computed side by side."""
+    def fetch(self, *names: str) -> list:
+        """Several properties by their (dotted) names; stored tables are computed side by side."""
         return concurrently(self.spark, *(partial(attrgetter(name), self) for name in names))
 
 

@@ -30,6 +30,7 @@ ON_SAMPLE = (
 
 # Jobs that rank rows, take medians or salt a join, and so have a separate path for hot groups.
 WITH_HOT_GROUPS = (
+    "provenance_signals",
     "fact_table",
     "leaderboard_cells",
     "organisation_scores",
