@@ -62,6 +62,6 @@ def hierarchy_document(
         "family_key",
         "page",
         "layout",
-        benchmark_count=f"size({benchmarks})",
+        benchmark_count=f"size(filter({benchmarks}, node -> node.slice_page = 0))",
         entry=jsons.to_text("struct(*)"),
     )

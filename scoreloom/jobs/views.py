@@ -128,9 +128,8 @@ def nested_serving_views(
 
     Returns, per written view, its rows and the leaderboard cells that they account for.
     """
-    shelf = Shelf(
-        also_reused=["group_signals", "described_appearances", "models_dim", "categories"]
-    )
+    shared = ("group_signals", "described_appearances", "models_dim", "categories", "evals_view")
+    shelf = Shelf(also_reused=shared)
     serving = Serving(Corpus(read_records(spark, data_dir), Curation(spark, data_dir, shelf=shelf)))
     snapshot = output_snapshot(spark, output_dir, snapshot_id)
     cells_in_row = {

@@ -24,7 +24,7 @@ from scoreloom.operators import ranking
 from scoreloom.operators.hierarchy import TAG_LISTS
 from scoreloom.operators.leaderboards import BOARD_KEY, EVAL_KEY
 from scoreloom.operators.metric_metadata import with_metric_name
-from scoreloom.operators.relational import aggregate, extend, lookup, project
+from scoreloom.operators.relational import aggregate, extend, lookup, project, stack_up
 from scoreloom.runtime.session import page_rows
 
 # Signal counts as the three summaries that every level of the warehouse shows.
@@ -168,7 +168,10 @@ def benchmark_nodes(
     summaries: DataFrame,
     canonical_metrics: DataFrame,
 ) -> DataFrame:
-    """Each root of the hierarchy as a ``node`` with its metrics, slices and summaries."""
+    """Each root of the hierarchy as a ``node`` with its metrics, slices and summaries.
+
+    A root with more than a page of slices has a further node for each ``slice_page``.
+    """
     boards = aggregate(cells, BOARD_KEY, models_count="count(*)", sources=sorted_set("org_raw"))
     metric = struct(
         key="metric_key",
@@ -183,15 +186,20 @@ def benchmark_nodes(
             EVAL_KEY,
             metrics=f"sort_array(collect_list({metric}))",
         ),
-        aggregate(slices, EVAL_KEY, slices=f"sort_array(collect_list({one_slice}))"),
         appearances.select(*EVAL_KEY, "family_id", "category", "has_card", *TAG_LISTS),
         summaries,
+        aggregate(
+            in_pages(slices, EVAL_KEY, ["slice_id"]),
+            [*EVAL_KEY, "page"],
+            slices=f"sort_array(collect_list({one_slice}))",
+        ),
     )
     roots = benchmarks.drop("metrics")
     for part in parts:
         roots = roots.join(part, list(EVAL_KEY), "left")
     node = struct(
         "benchmark_key",
+        "slice_page",
         "display_name",
         "family_id",
         "category",
@@ -204,23 +212,21 @@ def benchmark_nodes(
         slices=or_empty("slices"),
         **_SUMMARIES_IF_ANY,
     )
-    return project(roots, *EVAL_KEY, node=node)
+    paged = extend(roots, slice_page="coalesce(page, 0)")
+    return project(paged, *EVAL_KEY, "slice_page", node=node)
 
 
 def family_entries(
-    families: DataFrame, family_composites: DataFrame, family_roots: DataFrame, nodes: DataFrame
+    families: DataFrame, family_composites: DataFrame, nodes: DataFrame
 ) -> DataFrame:
     """Per family, its benchmark nodes under the one key that its ``layout`` names."""
+    members = family_composites.select("family_key", "composite_slug")
     # A composite without roots takes one place as well, so that it still shows up.
-    places = family_composites.select("family_key", "composite_slug").join(
-        family_roots.select(*EVAL_KEY), "composite_slug", "left_anti"
-    )
-    places = family_roots.select("family_key", *EVAL_KEY).unionByName(
-        places, allowMissingColumns=True
-    )
-    paged = in_pages(places, ["family_key"], EVAL_KEY)
+    with_roots = nodes.select("composite_slug").distinct()
+    rootless = members.join(with_roots, "composite_slug", "left_anti")
+    places = stack_up(lookup(nodes, members, ["composite_slug"]), rootless)
     per_composite = aggregate(
-        paged.join(nodes, list(EVAL_KEY), "left"),
+        in_pages(places, ["family_key"], [*EVAL_KEY, "slice_page"]),
         ["composite_slug", "page"],
         benchmarks="sort_array(collect_list(node))",
     )

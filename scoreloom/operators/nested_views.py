@@ -17,7 +17,7 @@ from scoreloom.operators.documents import SUMMARIES, in_pages
 from scoreloom.operators.leaderboards import CELL_KEY, EVAL_KEY
 from scoreloom.operators.metric_metadata import with_metric_name
 from scoreloom.operators.provenance import DECLARED_TYPE
-from scoreloom.operators.relational import aggregate, extend, lookup, project, unpivot
+from scoreloom.operators.relational import aggregate, extend, lookup, project, stack_up, unpivot
 from scoreloom.operators.results import RESULT_KEY
 
 _MODEL_INFO = struct(
@@ -199,7 +199,10 @@ def evals(
     composites_dim: DataFrame,
     canonical_metrics: DataFrame,
 ) -> DataFrame:
-    """Each eval with its card and its ``leaderboard_rows``, in pages where they are many."""
+    """Each eval with its card and its ``leaderboard_rows``, in pages where they are many.
+
+    Its subtasks stand on the first page only.
+    """
     row = struct(*(name for name in rows.columns if name not in EVAL_KEY))
     pages = aggregate(
         in_pages(rows, EVAL_KEY, ["model_key"]),
@@ -221,8 +224,10 @@ def evals(
         leaderboard_metrics=f"sort_array(collect_list({column}))",
     )
     view = _with_composite_name(evals_view, composites_dim)
-    for part in (eval_sources, columns, _datasets(appearances), pages):
+    for part in (eval_sources, columns, _datasets(appearances)):
         view = view.join(part, list(EVAL_KEY), "left")
+    # The pages are the left side, because only that side of an outer join can be split.
+    view = stack_up(lookup(pages, view, EVAL_KEY), view.where("metrics_count = 0"))
     return project(
         view,
         "eval_route",
@@ -246,7 +251,7 @@ def evals(
         "third_party_ratio",
         "evaluator_names",
         "parties",
-        "subtasks",
+        subtasks="IF(page > 0, array(), subtasks)",
         metric_config=struct(
             "primary_metric",
             "metric_name",

@@ -82,9 +82,7 @@ def write_hierarchy(serving: Serving, snapshot: Snapshot) -> DataFrame:
     """The family tree with its statistics and cross-suite index. Returns the family entries."""
 
     def families() -> DataFrame:
-        parts = serving.fetch(
-            "hierarchy_families", "family_composites", "family_roots", "benchmark_nodes"
-        )
+        parts = serving.fetch("hierarchy_families", "family_composites", "benchmark_nodes")
         entries = documents.family_entries(*parts)
         return snapshot.write_document("hierarchy/families", entries, "family_key", "page")
 

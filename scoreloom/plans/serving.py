@@ -170,7 +170,7 @@ class Serving(Tables):
             *self.fetch("roots", "boards", "corpus.metrics_dim", "curation.registry_overrides")
         )
 
-    @table
+    @reused_table
     def hierarchy_slices(self) -> DataFrame:
         return hierarchy.slices(*self.fetch("roots", "corpus.appearances", "cells", "corpus.facts"))
 

@@ -24,7 +24,7 @@ from tests.comparing import agree, assert_rows_match, read_entries
 
 SNAPSHOT_ID, FOLDER = "2026-07-01T00:00:00Z", "2026-07-01T00-00-00Z"
 FACTS = "fact_results.parquet"
-PAGE = 3
+PAGE = 2
 
 
 @pytest.fixture(scope="module")
@@ -157,7 +157,13 @@ def test_hierarchy_holds_every_root_and_slice(snapshot, odd_expected):
         groups = family["composites"] or [{"benchmarks": family[family["layout"]]}]
         page = [(family["family_key"], node) for group in groups for node in group["benchmarks"]]
         assert len(page) <= PAGE
-        nodes += page
+        for key, node in page:
+            assert len(node["slices"]) <= PAGE
+            if node["slice_page"] == 0:
+                nodes.append((key, node))
+            else:
+                nodes[-1][1]["slices"] += node["slices"]
+    assert any(len(node["slices"]) > PAGE for _, node in nodes)
 
     def outline(family, root, metrics, slices):
         return family, root["benchmark_key"], metrics, sorted(column(slices, "slice_id"))
