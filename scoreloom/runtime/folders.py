@@ -24,6 +24,12 @@ def escape_glob(location: str) -> str:
     return "".join(f"\\{char}" if char in _GLOB_CHARACTERS else char for char in str(location))
 
 
+def uri(spark: SparkSession, location: str) -> str:
+    """The absolute form of a path, with its scheme, which means the same on every machine."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = _locate(spark, location)
     return file_system.exists(path)
@@ -110,6 +116,16 @@ def remove_transient(spark: SparkSession, folder: str) -> None:
         file_system.delete(path, True)
 
 
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file that does not exist yet."""
+    file_system, path = _locate(spark, location)
+    stream = file_system.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty marker file."""
     file_system, path = _locate(spark, location)

@@ -7,6 +7,7 @@ reader scans only its own columns, and Spark knows its true size when it plans a
 import tempfile
 import threading
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,11 +42,11 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return folders.join(_application_folders[application], f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def store(rows: DataFrame, name: str) -> DataFrame:
-    """Compute the rows now and return them with their lineage cut."""
+def store(rows: DataFrame, name: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute the rows now and return them with their lineage cut. ``options`` are Parquet's."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, name)
-    rows.write.parquet(folder)
+    rows.write.options(**(options or {})).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -13,6 +13,8 @@ _RUNTIME_DEFAULTS = {
     # The rows of one key compress so well that their bytes understate the work they cause.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # Python works outside the executor's heap, and needs several times the size of a batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 # Settings of the sessions that the library starts itself.
