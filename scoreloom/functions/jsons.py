@@ -1,19 +1,85 @@
 """Reading untrusted JSON through Spark's VARIANT type, which remembers each value's JSON type."""
 
-from scoreloom.functions.sql import Sql, let, or_empty, quote
+from scoreloom.functions.sql import Sql, let, matches, or_empty, quote
+
+# No limit of Spark's parser applies to a text of up to this many bytes.
+_ALWAYS_PARSABLE_BYTES = 1000
+
+# The one limit that has no option: a key of more than 50,000 characters.
+_OVERLONG_KEY = r'[{,]\s*+"[^"]{50001,}+"\s*+:'
+
+_UNLIMITED = 2**31 - 1
 
 
 def parse(text: Sql) -> Sql:
-    """The text as a variant; null unless it is exactly one JSON value.
+    """The text as a variant; null unless it is exactly one JSON value."""
+    intact = f"{get('sealed', '$[1]', 'string')} = {_seal(text)}"
+    return let("sealed", parse_valid(_sealed(text)), f"IF({intact}, {get('sealed', '$[0]')}, NULL)")
+
+
+def parse_valid(text: Sql) -> Sql:
+    """The first JSON value of a text as a variant.
+
+    Spark's quick parser gives up on a string of 20 million characters, and the other one does not.
+    """
+    slowly = _read_strictly(f"concat('[', {text}, ']')", "array<variant>")
+    is_long = f"octet_length({text}) > {_ALWAYS_PARSABLE_BYTES}"
+    return f"coalesce(try_parse_json({text}), IF({is_long}, get({slowly}, 0), NULL))"
+
+
+def parse_file(content: Sql, path: Sql) -> Sql:
+    """Like ``parse``, but a file that no variant can hold stops the job instead of seeming broken.
+
+    That takes over 128 MB, a thousand levels of nesting, or a key of over 50,000 characters.
+    """
+    is_long = f"octet_length({content}) > {_ALWAYS_PARSABLE_BYTES}"
+    is_too_much = f"{is_long} AND ({is_valid(content)} OR {matches(content, _OVERLONG_KEY)})"
+    refusal = f"raise_error(concat({path}, ' is JSON too large or deep for Spark to hold'))"
+    return f"coalesce({parse(content)}, IF({is_too_much}, {refusal}, NULL))"
+
+
+def is_valid(text: Sql) -> Sql:
+    """Whether a text of any size or depth is exactly one JSON value.
 
-    Spark's parser stops after the first value and ignores what follows. So the text is parsed as
-    the first element of a list whose second element is the text's own hash: if that hash is not
-    in its place afterwards, the text held more than one value.
+    Nothing else can be skipped both as the value of a field and as the content of a list.
     """
-    seal = f"xxhash64({text})"
-    sealed = f"try_parse_json(concat('[', {text}, ',', string({seal}), ']'))"
-    intact = f"{get('sealed', '$[1]', 'bigint')} = {seal}"
-    return let("sealed", sealed, f"IF({intact}, {get('sealed', '$[0]')}, NULL)")
+
+    def is_skipped(before: str, after: str) -> Sql:
+        framed = f"""concat('{{"x":{before}', {text}, '{after},"seal":', {_seal(text)}, '}}')"""
+        read = _read_strictly(framed, "seal bigint", maxNestingDepth=_UNLIMITED)
+        return f"string({read}.seal) <=> {_seal(text)}"
+
+    return f"({is_skipped('', '')} AND {is_skipped('[', ']')})"
+
+
+def members(text: Sql, value_type: str) -> Sql:
+    """The entries of a JSON object of any size, in order; null unless the text is exactly that."""
+    seal = _seal(text)
+    sealed = f"""concat('[', {text}, ',{{"', {seal}, '":null}}]')"""
+    objects = _read_strictly(sealed, f"array<map<string,{value_type}>>")
+    intact = f"map_keys(get(objects, 1)) = array({seal})"
+    return let("objects", objects, f"IF({intact}, map_entries(objects[0]), NULL)")
+
+
+def _seal(text: Sql) -> Sql:
+    return f"string(xxhash64({text}))"
+
+
+def _sealed(text: Sql) -> Sql:
+    """A JSON list of the text and its own hash.
+
+    Spark's parsers stop after the first value and ignore what follows. If the hash is not in second
+    place after parsing this list, the text held more or less than one value.
+    """
+    return f"concat('[', {text}, ',', {_seal(text)}, ']')"
+
+
+def _read_strictly(text: Sql, data_type: str, **options: int) -> Sql:
+    """``from_json`` for standard JSON only, with strings and numbers of any length."""
+    options |= dict(allowSingleQuotes=False, allowNonNumericNumbers=False)
+    options |= dict(maxStringLen=_UNLIMITED, maxNumLen=_UNLIMITED)
+    settings = ", ".join(f"{quote(name)}, {quote(str(value))}" for name, value in options.items())
+    return f"from_json({text}, {quote(data_type)}, map({settings}))"
 
 
 def get(value: Sql, path: str, data_type: str = "variant") -> Sql:

@@ -4,6 +4,8 @@ The streaming jobs work off what has arrived and end. Run them again with the sa
 and they carry on from there; ``scoreloom.streaming`` also runs them continuously.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.jobs.common import output_folder, pick
@@ -17,7 +19,7 @@ from scoreloom.runtime.threads import concurrently
 from scoreloom.sources import records
 from scoreloom.streaming import activity, latest_results
 from scoreloom.streaming.ingest import Intake
-from scoreloom.streaming.sources import Pace, stream_record_files, stream_records
+from scoreloom.streaming.sources import Pace, follow_record_files, stream_records
 
 
 def stream_ingest_files(
@@ -25,7 +27,7 @@ def stream_ingest_files(
 ) -> DataFrame:
     """Validate and load arriving record files exactly once, and count them by source and status."""
     intake = Intake(spark, output_folder(spark, output_dir))
-    intake.start(stream_record_files(spark, data_dir, pace), pace).awaitTermination()
+    follow_record_files(spark, data_dir, intake.folder, pace, partial(intake.start, pace=pace))
     return intake.totals()
 
 
@@ -43,7 +45,8 @@ def stream_daily_activity(
 ) -> DataFrame:
     """Count arriving records per source and retrieval day; late ones count in their own day."""
     folder = output_folder(spark, output_dir)
-    activity.monitor(stream_record_files(spark, data_dir, pace), folder, pace).awaitTermination()
+    monitor = partial(activity.monitor, folder=folder, pace=pace)
+    follow_record_files(spark, data_dir, folder, pace, monitor)
     return activity.daily_activity(spark, folder).read()
 
 
@@ -66,7 +69,7 @@ def upsert_new_results(
         spark, create, lambda: store(latest_results.reports(delivered), "delivered_reports")
     )
     compared = store(table.compare(reports), "merge_actions")
-    table.apply(compared)
+    table.merge(compared.where("action <> 'stale'").drop("action"))
     merged = lookup(table.read(), compared.select(*table.keys, "action"), table.keys)
     return pick(
         extend(merged, action="coalesce(action, 'untouched')"),

@@ -124,7 +124,7 @@ def _with_sections(cards: DataFrame) -> DataFrame:
     ]
     parsed = extend(
         cards,
-        lists=jsons.get("try_parse_json(card)", "$", f"struct<{','.join(as_lists)}>"),
+        lists=jsons.get(jsons.parse_valid("card"), "$", f"struct<{','.join(as_lists)}>"),
         top=f"from_json(card, {quote(_struct_type([*CARD_SECTIONS, '_generated_by'], 'string'))})",
     )
     texts = {
@@ -180,8 +180,8 @@ def quality_report(
     files: DataFrame, cards: DataFrame, matched: DataFrame, appearances: DataFrame
 ) -> DataFrame:
     """Ten totals on the health of the card corpus."""
-    broken = f"endswith(file_path, '.json') AND {jsons.parse('content')} IS NULL"
-    purpose = jsons.type_at("try_parse_json(card)", "$.purpose_and_intended_users")
+    broken = f"endswith(file_path, '.json') AND NOT {jsons.is_valid('content')}"
+    purpose = jsons.type_at(jsons.parse_valid("card"), "$.purpose_and_intended_users")
     with_card = project(matched.where("status = 'used'"), benchmark_key="benchmark_id")
     totals = side_by_side(
         aggregate(files, [], malformed_files=f"count_if({broken})"),

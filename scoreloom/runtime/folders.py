@@ -3,7 +3,7 @@
 Only names and small marker files pass through here. Spark moves the data.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 _SUCCESS_MARKER = "_SUCCESS"
 _GLOB_CHARACTERS = "\\*?[]{}"
@@ -45,10 +45,10 @@ def is_complete(spark: SparkSession, dataset: str) -> bool:
     return exists(spark, join(dataset, _SUCCESS_MARKER))
 
 
-def depth(spark: SparkSession, location: str) -> int:
-    """The number of names in the absolute form of a path."""
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
     file_system, path = _locate(spark, location)
-    return file_system.makeQualified(path).depth()
+    return file_system.getContentSummary(path).getLength()
 
 
 def _entries(spark: SparkSession, folder: str):
@@ -67,27 +67,21 @@ def files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in _entries(spark, folder) if entry.isFile())
 
 
-def listing_of(scan: DataFrame) -> DataFrame:
-    """The URIs that Spark has already listed for a scan, in the column ``value``."""
-    spark = scan.sparkSession
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
+def parts_signature(spark: SparkSession, dataset: str) -> str:
+    """A text that changes whenever Spark writes a folder anew, since each write names its parts."""
+    file_system, path = _locate(spark, join(escape_glob(dataset), "part-*"))
+    parts = file_system.globStatus(path)
+    return f"{len(parts)} from {parts[0].getPath().getName()}" if parts else "none"
 
 
-def complete_datasets(spark: SparkSession, folder: str, levels: int = 1) -> dict[str, int]:
-    """The finished Spark outputs up to ``levels`` below a folder, with when each was finished.
+def complete_datasets(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the finished Spark outputs in a folder.
 
     Like Spark's readers, this skips folders whose name starts with '_'.
     """
-    found = {}
-    for level in range(1, levels + 1):
-        pattern = join(escape_glob(folder), *["[^_]*"] * level, _SUCCESS_MARKER)
-        file_system, path = _locate(spark, pattern)
-        for marker in file_system.globStatus(path) or ():
-            names = marker.getPath().toString().split("/")[-level - 1 : -1]
-            found["/".join(names)] = marker.getModificationTime()
-    return dict(sorted(found.items()))
+    file_system, path = _locate(spark, join(escape_glob(folder), "[^_]*", _SUCCESS_MARKER))
+    markers = file_system.globStatus(path) or ()
+    return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
 def rename(spark: SparkSession, source: str, destination: str) -> None:

@@ -7,7 +7,9 @@ reader scans only its own columns, and Spark knows its true size when it plans a
 import tempfile
 import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +21,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[str, str] = {}
 _application_folders_lock = threading.Lock()
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,15 +34,33 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
+def transient_folder(spark: SparkSession) -> str:
+    """A new, empty folder in the shared one. It goes away when this Spark application ends."""
+    folder = folders.join(shared_folder(spark), f"scoreloom-{uuid.uuid4().hex}")
+    folders.make_transient(spark, folder)
+    return folder
+
+
 def scratch_folder(spark: SparkSession, name: str) -> str:
-    """An unused path that lasts as long as this Spark application."""
+    """An unused path that lasts as long as this Spark application, or its ``temporary_scratch``."""
     application = spark.sparkContext.applicationId
     with _application_folders_lock:
         if application not in _application_folders:
-            folder = folders.join(shared_folder(spark), f"scoreloom-{uuid.uuid4().hex}")
-            folders.make_transient(spark, folder)
-            _application_folders[application] = folder
-    return folders.join(_application_folders[application], f"{name}-{uuid.uuid4().hex[:12]}")
+            _application_folders[application] = transient_folder(spark)
+        parent = _temporary_folder.get() or _application_folders[application]
+    return folders.join(parent, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """For a step that recurs without end: what this thread stores meanwhile is freed afterwards."""
+    folder = transient_folder(spark)
+    before = _temporary_folder.set(folder)
+    try:
+        yield
+    finally:
+        _temporary_folder.reset(before)
+        folders.remove_transient(spark, folder)
 
 
 def store(rows: DataFrame, name: str, options: Mapping[str, str] | None = None) -> DataFrame:

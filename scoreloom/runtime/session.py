@@ -28,7 +28,8 @@ _STARTUP_DEFAULTS = {
 }
 
 HOT_GROUP_ROWS = "spark.scoreloom.hotGroupRows"
-PAGE_ROWS = "spark.scoreloom.pageRows"
+MERGE_BUCKETS = "spark.scoreloom.mergeBuckets"
+MAX_ROW_BYTES = "spark.scoreloom.maxRowBytes"
 
 
 def start_session(app_name: str, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -63,6 +64,11 @@ def hot_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_GROUP_ROWS, "100000"))
 
 
-def page_rows(spark: SparkSession) -> int:
-    """The most children nested in one document entry; the rest continue on further pages."""
-    return int(spark.conf.get(PAGE_ROWS, "10000"))
+def merge_buckets(spark: SparkSession) -> int:
+    """The number of key buckets of a new merged table. An existing one keeps its own."""
+    return int(spark.conf.get(MERGE_BUCKETS, spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def max_row_bytes(spark: SparkSession) -> int:
+    """The size beyond which a row of a nested view stops the run. Spark's own limit is 2 GB."""
+    return int(spark.conf.get(MAX_ROW_BYTES, str(512 << 20)))

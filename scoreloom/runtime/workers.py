@@ -12,7 +12,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.runtime import folders
-from scoreloom.runtime.scratch import shared_folder
+from scoreloom.runtime.scratch import transient_folder
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -29,10 +29,7 @@ def ship_package(spark: SparkSession) -> None:
         # A package that was imported from an archive has come with --py-files already.
         if context.applicationId in _supplied_applications or not _PACKAGE.is_dir():
             return
-        name = f"scoreloom-code-{uuid.uuid4().hex}"
-        folder = folders.join(shared_folder(spark), name)
-        folders.make_transient(spark, folder)
-        archive = folders.join(folder, f"{name}.zip")
+        archive = folders.join(transient_folder(spark), f"scoreloom-{uuid.uuid4().hex}.zip")
         folders.write_bytes(spark, archive, _package_archive())
         context.addPyFile(folders.uri(spark, archive))
         _supplied_applications.add(context.applicationId)

@@ -1,27 +1,40 @@
 """A Parquet table that holds the newest row of each key and takes new rows without a rewrite."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoreloom.functions.sql import first_case, struct
+from scoreloom.functions.sql import Sql, first_case, struct
 from scoreloom.operators.relational import extend, first_row, lookup, project
 from scoreloom.runtime import folders
+from scoreloom.runtime.session import merge_buckets
+from scoreloom.sinks.replacing import SUPERSEDED
 from scoreloom.sinks.tables import table_writer
 from scoreloom.sources.files import empty_table
 
-_FULL, _CHANGES = "full", "changes"
+# For each bucket that it has, a part holds one merge, all merges since the full copy, or all rows.
+_CHANGES, _FOLDED, _FULL = "changes", "folded", "full"
+
+
+@dataclass
+class _Bucket:
+    """The folders that hold a bucket's rows, and those that later parts have taken over."""
+
+    full: list[str]
+    changes: list[str]
+    outdated: list[str]
 
 
 @dataclass(frozen=True)
 class LatestTable:
     """The row with the greatest ``version`` columns per key, for one writer at a time.
 
-    The folder holds numbered parts: a full copy, then only the rows that each merge changed. A
-    part counts once Spark has marked it as complete, so a failed merge leaves the table as it was.
-    After ``max_changes`` merges a new full copy is written; the parts before it are no longer read
-    and may be archived.
+    A merge only adds a numbered part, ``NUMBER-BUCKETS-KIND/bucket=N``, and reading settles which
+    row of a key wins. A part counts once Spark has marked it as complete, so a failed merge leaves
+    the table as it was. Buckets are compacted one by one, when they have had ``max_changes``
+    merges.
     """
 
     spark: SparkSession
@@ -29,73 +42,104 @@ class LatestTable:
     schema: str
     keys: Sequence[str]
     version: Sequence[str]
-    max_changes: int = 64
+    max_changes: int = 16
 
     def exists(self) -> bool:
-        return bool(self._live_parts()[0])
+        return bool(self._parts())
 
     def read(self) -> DataFrame:
-        """The current rows. Only changed rows are shuffled, as long as they are few."""
-        full, changes = self._live_parts()
-        if not changes:
-            return self._scan(full)
-        changed = self._newest(self._scan(changes))
-        changed_keys = self._scan(changes).select(*self.keys)
-        unchanged = lookup(self._scan(full), changed_keys, self.keys, "left_anti")
-        return changed.unionByName(unchanged)
+        """The current rows, until the next merge."""
+        return self._settled(self._buckets().values()).drop("_part")
 
     def compare(self, rows: DataFrame) -> DataFrame:
         """The newest of the given rows per key, with the ``action`` that merging them would take.
 
-        That is 'inserted' for a new key, 'updated' for a newer row, and 'stale' otherwise.
+        That is 'inserted' for a new key, 'updated' for a newer row, and 'stale' otherwise. Only the
+        buckets of these keys are read.
         """
-        keys, version = self.keys, struct(*self.version)
-        offered = self._newest(rows)
-        rivals = lookup(self.read(), rows.select(*keys).distinct(), keys, "left_semi")
-        compared = lookup(offered, project(rivals, *keys, stored=version), keys)
+        keys, version, buckets = self.keys, struct(*self.version), self._buckets()
+        touched = project(rows, bucket=self._bucket_of_row()).distinct().collect()
+        stored = self._settled(buckets[row.bucket] for row in touched)
+        rivals = lookup(stored, rows.select(*keys).distinct(), keys, "left_semi")
+        compared = lookup(self._newest(rows), project(rivals, *keys, stored=version), keys)
         action = first_case(
             [("stored IS NULL", "'inserted'"), (f"{version} > stored", "'updated'")], "'stale'"
         )
         return extend(compared, action=action).drop("stored")
 
-    def apply(self, compared: DataFrame) -> None:
-        """Store the winners among the rows of ``compare``."""
-        full, changes = self._live_parts()
-        self._append(
-            compared.where("action <> 'stale'").drop("action"), _CHANGES if full else _FULL
-        )
-        if len(changes) + 1 >= self.max_changes:
-            self._append(self.read(), _FULL)
-
     def merge(self, rows: DataFrame) -> None:
         """Insert new keys and replace older rows. Merging the same rows again changes nothing."""
-        if self.exists():
-            self.apply(self.compare(rows))
-        else:
-            self._append(self._newest(rows), _FULL)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return first_row(rows, self.keys, [f"{column} DESC" for column in self.version])
-
-    def _live_parts(self) -> tuple[list[str], list[str]]:
-        """The last full copy, if there is one, and the changes after it."""
-        full, changes = [], []
-        for name in folders.complete_datasets(self.spark, self.folder):
-            if name.endswith(_FULL):
-                full, changes = [name], []
-            else:
-                changes.append(name)
-        return full, changes
-
-    def _scan(self, parts: Sequence[str]) -> DataFrame:
-        if not parts:
-            return empty_table(self.spark, self.schema)
-        paths = (folders.escape_glob(folders.join(self.folder, part)) for part in parts)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        self._append(self._newest(rows), _CHANGES if self.exists() else _FULL)
+        self._compact()
+
+    def _compact(self) -> None:
+        """A bucket is rewritten only once its changes weigh half as much; else they are folded."""
+        due = defaultdict(list)
+        for bucket in self._buckets().values():
+            if len(bucket.changes) >= self.max_changes:
+                is_light = 2 * self._bytes(bucket.changes) < self._bytes(bucket.full)
+                due[_FOLDED if is_light else _FULL].append(
+                    _Bucket([], bucket.changes, []) if is_light else bucket
+                )
+        for kind, buckets in due.items():
+            self._append(self._settled(buckets), kind)
+        for number, bucket in self._buckets().items() if due else ():
+            for path in bucket.outdated:
+                name = f"bucket={number}@{path.split('/')[-2]}"
+                folders.rename(self.spark, path, folders.join(self.folder, SUPERSEDED, name))
+
+    def _settled(self, buckets: Iterable[_Bucket]) -> DataFrame:
+        """Only the changed keys are sorted out; in a tie, the row that was stored first wins."""
+        buckets = list(buckets)
+        full = self._scan([path for bucket in buckets for path in bucket.full])
+        paths = [path for bucket in buckets for path in bucket.changes]
+        if not paths:
+            return full
+        changed_keys = self._scan(paths).select(*self.keys)
+        rivals = lookup(full, changed_keys, self.keys, "left_semi")
+        unchanged = lookup(full, changed_keys, self.keys, "left_anti")
+        return self._newest(rivals.unionByName(self._scan(paths)), "_part").unionByName(unchanged)
+
+    def _newest(self, rows: DataFrame, *tie_break: Sql) -> DataFrame:
+        return first_row(rows, self.keys, [*(f"{name} DESC" for name in self.version), *tie_break])
+
+    def _parts(self) -> list[str]:
+        return folders.complete_datasets(self.spark, self.folder)
+
+    def _bucket_count(self) -> int:
+        parts = self._parts()
+        return int(parts[0].split("-")[1]) if parts else merge_buckets(self.spark)
+
+    def _bucket_of_row(self) -> Sql:
+        return f"pmod(hash({', '.join(self.keys)}), {self._bucket_count()})"
+
+    def _buckets(self) -> dict[int, _Bucket]:
+        buckets = defaultdict(lambda: _Bucket([], [], []))
+        for part in self._parts():
+            folder = folders.join(self.folder, part)
+            for name in folders.subfolders(self.spark, folder):
+                bucket = buckets[int(name.removeprefix("bucket="))]
+                if not part.endswith(_CHANGES):
+                    bucket.outdated, bucket.changes = bucket.outdated + bucket.changes, []
+                if part.endswith(_FULL):
+                    bucket.outdated += bucket.full
+                    bucket.full = [folders.join(folder, name)]
+                else:
+                    bucket.changes.append(folders.join(folder, name))
+        return buckets
+
+    def _bytes(self, paths: Sequence[str]) -> int:
+        return sum(folders.size(self.spark, path) for path in paths)
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        schema = f"{self.schema}, _part int"
+        if not paths:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*map(folders.escape_glob, paths))
 
     def _append(self, rows: DataFrame, kind: str) -> None:
-        taken = [
-            int(name.partition("-")[0]) for name in folders.subfolders(self.spark, self.folder)
-        ]
-        part = f"{max(taken, default=0) + 1:010d}-{kind}"
-        table_writer(rows).parquet(folders.join(self.folder, part))
+        names = folders.subfolders(self.spark, self.folder)
+        number = max((int(name[:10]) for name in names if name != SUPERSEDED), default=0) + 1
+        part = folders.join(self.folder, f"{number:010d}-{self._bucket_count()}-{kind}")
+        placed = extend(rows, _part=str(number), bucket=self._bucket_of_row())
+        table_writer(placed).partitionBy("bucket").parquet(part)

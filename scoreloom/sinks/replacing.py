@@ -1,7 +1,9 @@
 """Replacing an earlier output without putting it at risk."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from datetime import UTC, datetime
+from itertools import groupby
 
 from pyspark.sql import SparkSession
 
@@ -10,20 +12,47 @@ from scoreloom.runtime import folders
 INCOMING = "_incoming"
 SUPERSEDED = "_superseded"
 
+Write = Callable[[str], None]
 
-def write_or_replace(spark: SparkSession, location: str, write: Callable[[str], None]) -> None:
+
+def write_or_replace(spark: SparkSession, location: str, write: Write) -> None:
     """Have ``write`` fill a new folder, and leave that folder at ``location``.
 
     Spark's overwrite mode deletes first, so a failed rerun would leave nothing to read. Here the
-    earlier output stays in place until the new one is complete. It is then kept under
-    ``_superseded``, which readers skip; how long to keep it is up to whoever runs the warehouse.
+    earlier output stays in place until the new one is complete.
     """
-    if not folders.exists(spark, location):
+    if folders.exists(spark, location):
+        swap_in(spark, location, write)
+    else:
         write(location)
-        return
+
+
+def swap_in(spark: SparkSession, location: str, write: Write) -> None:
+    """Have ``write`` fill a folder out of sight, which then appears at ``location`` as a whole.
+
+    What was there is kept under ``_superseded``, which readers skip.
+    """
     parent, _, name = location.rpartition("/")
-    attempt = f"{name}-{uuid.uuid4().hex[:12]}"
+    attempt = f"{name}@{datetime.now(UTC):%Y%m%dT%H%M%S%fZ}-{uuid.uuid4().hex[:8]}"
     incoming = folders.join(parent, INCOMING, attempt)
     write(incoming)
-    folders.rename(spark, location, folders.join(parent, SUPERSEDED, attempt))
+    if folders.exists(spark, location):
+        folders.rename(spark, location, folders.join(parent, SUPERSEDED, attempt))
     folders.rename(spark, incoming, location)
+
+
+def superseded_copies(spark: SparkSession, folder: str, keep: int = 0) -> Iterator[str]:
+    """The replaced outputs anywhere below a folder, except for the newest ``keep`` of each.
+
+    Nothing reads them. The library never deletes what an earlier run wrote, so this only lists
+    them.
+    """
+    for name in folders.subfolders(spark, folder):
+        inner = folders.join(folder, name)
+        if name == SUPERSEDED:
+            copies = folders.subfolders(spark, inner)
+            for _, of_output in groupby(copies, key=lambda copy: copy.rpartition("@")[0]):
+                newest_first = sorted(of_output, reverse=True)
+                yield from (folders.join(inner, copy) for copy in newest_first[keep:])
+        elif not name.startswith("_"):
+            yield from superseded_copies(spark, inner, keep)

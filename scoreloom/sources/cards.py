@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.functions import jsons
-from scoreloom.functions.sql import matches, quote
+from scoreloom.functions.sql import matches, or_empty, quote
 from scoreloom.functions.text import normal_form
-from scoreloom.operators.relational import evaluate_once, extend, first_row, project
+from scoreloom.operators.relational import aggregate, evaluate_once, extend, first_row, project
 from scoreloom.runtime.session import prepare
-from scoreloom.sources.files import find_table, read_parquet, read_tree
+from scoreloom.sources.files import find_table, newest_modification, read_parquet
+from scoreloom.sources.trees import list_tree, read_tree
 
 CARD_FILE_TABLE = "card_files"
 BUNDLE_FILE = "benchmark-metadata.json"
@@ -24,6 +25,14 @@ def read_card_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet(spark, location, "file_path string, content string")
 
 
+def cards_modified_at(spark: SparkSession, folder: str) -> DataFrame:
+    """One row with ``modified_at``, the newest time of what ``read_card_files`` reads."""
+    if find_table(spark, folder, CARD_FILE_TABLE) is not None:
+        return newest_modification(spark, folder, [CARD_FILE_TABLE])
+    listing = list_tree(spark, folder, [BUNDLE_FILE, CARD_FOLDER])
+    return aggregate(listing, [], modified_at="max(modified_at)")
+
+
 def load_cards(files: DataFrame) -> DataFrame:
     """One card per normalised name: the bundle's last entry, else the first file by path."""
     candidates = extend(
@@ -34,33 +43,41 @@ def load_cards(files: DataFrame) -> DataFrame:
         ["card_key"],
         ["bundle_position DESC NULLS LAST", "file_path"],
     )
-    card_name = jsons.get("try_parse_json(card)", "$.benchmark_details.name", "string")
+    card_name = jsons.get(jsons.parse_valid("card"), "$.benchmark_details.name", "string")
     return project(winners, "card_key", "file_path", card_name=card_name, card="card")
 
 
 def _bundled_cards(files: DataFrame) -> DataFrame:
-    bundle = files.where(f"file_path = {quote(BUNDLE_FILE)}")
-    bundle = bundle.where(jsons.is_object(jsons.parse("content")))
-    # A variant sorts its keys. Read as a map, the entries keep their order and their exact text.
-    columns = project(
-        bundle,
+    """One task cuts the bundle into entries. Each card is then parsed on its own, on any core."""
+    objects = f"transform({jsons.members('content', 'variant')}, e -> {jsons.is_object('e.value')})"
+    bundle = project(
+        files.where(f"file_path = {quote(BUNDLE_FILE)}"),
         "file_path",
-        entry="map_entries(from_json(content, 'map<string,string>'))",
-        parsed="map_values(from_json(content, 'map<string,variant>'))",
+        # Read as text, an entry keeps its exact spelling, but a string looks like what it quotes.
+        text=jsons.members("content", "string"),
+        is_object=or_empty(objects),
     )
-    entries = columns.selectExpr(
-        "file_path", "posexplode(arrays_zip(entry, parsed)) AS (bundle_position, item)"
+    entries = bundle.selectExpr(
+        "file_path", "posexplode(arrays_zip(text, is_object)) AS (bundle_position, entry)"
     )
-    cards = entries.where(jsons.is_object("item.parsed", "$.benchmark_details"))
-    return project(
-        cards, "file_path", "bundle_position", name="item.entry.key", card="item.entry.value"
+    entries = project(
+        entries.repartition("bundle_position"),
+        "file_path",
+        "bundle_position",
+        "entry.is_object",
+        name="entry.text.key",
+        card="entry.text.value",
     )
+    document = jsons.parse_file("card", "concat(file_path, ': ', name)")
+    parsed = evaluate_once(entries.where("is_object IS NOT FALSE"), "document", document)
+    cards = parsed.where(jsons.is_object("document", "$.benchmark_details"))
+    return cards.drop("document", "is_object")
 
 
 def _single_cards(files: DataFrame) -> DataFrame:
     files = files.where(matches("file_path", _SINGLE_CARD_PATH))
     parsed = extend(
-        evaluate_once(files, "document", jsons.parse("content")),
+        evaluate_once(files, "document", jsons.parse_file("content", "file_path")),
         name=f"regexp_extract(file_path, {quote(_SINGLE_CARD_PATH)}, 1)",
         is_wrapped=jsons.is_object("document", "$.benchmark_card"),
     )

@@ -1,17 +1,16 @@
-"""Where inputs lie: Parquet tables, and trees of small text files."""
+"""Finding and reading the Parquet tables of an input folder."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from scoreloom.functions.sql import Sql, substitute
-from scoreloom.operators.relational import extend, project, stack_up
+from scoreloom.functions.sql import quote, struct
+from scoreloom.operators.relational import aggregate, project
 from scoreloom.runtime import folders
 
 # A table of files. ``content`` is null for a file that cannot be read as text.
 FILE_SCHEMA = "file_path string, content string, modified_at timestamp"
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def find_table(spark: SparkSession, folder: str, name: str) -> str | None:
@@ -41,36 +40,19 @@ def read_or_empty(spark: SparkSession, location: str, schema: StructType | str)
     return read_parquet(spark, location, schema)
 
 
-def read_tree(spark: SparkSession, root: str, entries: Sequence[str]) -> DataFrame:
-    """The files in and below the named entries of a folder, as a table of files.
+def newest_modification(spark: SparkSession, folder: str, tables: Iterable[str]) -> DataFrame:
+    """One row with ``modified_at``, the newest time of any file of these tables; null if none."""
+    found = (find_table(spark, folder, table) for table in tables)
+    locations = [folders.escape_glob(location) for location in found if location]
+    files = empty_table(spark, "modificationTime timestamp")
+    if locations:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(locations)
+    return aggregate(files, [], modified_at="max(modificationTime)")
 
-    Spark does not list names that start with '_' or '.'.
-    """
-    locations = [folders.join(root, entry) for entry in entries]
-    present = [folders.escape_glob(path) for path in locations if folders.exists(spark, path)]
-    if not present:
-        return empty_table(spark, FILE_SCHEMA)
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(present)
-    files = as_file_table(scan, root)
-    # A scan skips files of zero bytes, but they are failed deliveries and have to be counted.
-    listed = project(folders.listing_of(scan), file_path=_relative_path(spark, "value", root))
-    empty = listed.join(files.select("file_path"), "file_path", "left_anti")
-    return stack_up(files, extend(empty, content="''"))
 
-
-def as_file_table(binary_files: DataFrame, root: str) -> DataFrame:
-    """Turn the rows of Spark's binaryFile source into a table of files, with paths from ``root``.
-
-    The path comes from the file's metadata, so a filter on it skips files without opening them.
-    """
+def as_input(newest: DataFrame, name: str, folder: str) -> DataFrame:
+    """Turn a row with ``modified_at`` into ``NAME_input``, which also has the location."""
+    location = quote(folders.uri(newest.sparkSession, folder))
     return project(
-        binary_files,
-        file_path=_relative_path(binary_files.sparkSession, "_metadata.file_path", root),
-        content="try_validate_utf8(string(content))",
-        modified_at="modificationTime",
+        newest, **{f"{name}_input": struct(location=location, modified_at="modified_at")}
     )
-
-
-def _relative_path(spark: SparkSession, uri: Sql, root: str) -> Sql:
-    leading = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{folders.depth(spark, root)}}}/"
-    return f"url_decode(replace({substitute(uri, leading, '')}, '+', '%2B'))"

@@ -11,8 +11,9 @@ from scoreloom.functions.sql import Sql, first_case, is_in, quote
 from scoreloom.operators.relational import aggregate, evaluate_once, extend
 from scoreloom.runtime.session import prepare
 from scoreloom.runtime.sizing import spread_out
-from scoreloom.sources.files import FILE_SCHEMA, find_table, read_parquet, read_tree
+from scoreloom.sources.files import FILE_SCHEMA, find_table, read_parquet
 from scoreloom.sources.schema import LOADED_DOCUMENT_SCHEMA, RECORD_SCHEMA
+from scoreloom.sources.trees import read_tree
 from scoreloom.sources.validation import first_fault
 
 RECORD_TABLE = "eval_records"
@@ -22,6 +23,7 @@ RECORD_TREE = "data"
 # Sources whose files are too unreliable to load.
 IGNORED_SOURCES = ("paper-scrape",)
 
+REJECTIONS = ("read_error", "not_a_dict", "validation_error")
 REJECTED_SCHEMA = "file_path string, source_config string, status string, reason string"
 
 
@@ -91,7 +93,8 @@ def check_files(files: DataFrame, choice: SourceChoice = SourceChoice()) -> Data
     """
     files = with_source(files)
     files = files.where(f"{choice.is_chosen(files)} AND endswith(file_path, '.json')")
-    parsed = evaluate_once(files, "document", jsons.parse("content")).drop("content")
+    document = jsons.parse_file("content", "file_path")
+    parsed = evaluate_once(files, "document", document).drop("content")
     typed = jsons.get("document", "$", LOADED_DOCUMENT_SCHEMA.simpleString())
     reason = first_case(
         [

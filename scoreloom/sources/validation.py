@@ -97,13 +97,24 @@ def _type_fault(field: StructField, place: _Place) -> Sql:
         inner = [_first_among(members, _type_fault(_member_of(data_type), member))]
     else:
         fits = matches(jsons.type_at(place.variant, place.path), f"^(?:{_TYPE_NAMES[data_type]})")
-        fractional = _fault_if(f"{place.read('double')} % 1 <> 0", place.label, "is not whole")
-        inner = [fractional] if data_type == WHOLE else []
+        number = place.read("double")
+        fractional = _fault_if(f"{number} % 1 <> 0", place.label, "is not whole")
+        # A whole number beyond 64 bits is null in the record, where its bounds would go unchecked.
+        bounds = _bound_faults(field, number, place.label)
+        inner = [fractional, *bounds] if data_type == WHOLE else []
     is_present = jsons.is_present(place.variant, place.path)
     misfit = _fault_if(is_present, place.label, "has the wrong type")
     return f"IF({fits}, {_first_of(inner)}, {misfit})"
 
 
+def _bound_faults(field: StructField, value: Sql, label: str) -> Iterator[Sql]:
+    rules = field.metadata
+    if "minimum" in rules:
+        yield _fault_if(f"{value} < {rules['minimum']}", label, f"is below {rules['minimum']}")
+    if "maximum" in rules:
+        yield _fault_if(f"{value} > {rules['maximum']}", label, f"is above {rules['maximum']}")
+
+
 def _rule_faults(field: StructField, value: Sql, label: str) -> Iterator[Sql]:
     rules, data_type = field.metadata, field.dataType
     if not field.nullable:
@@ -111,10 +122,7 @@ def _rule_faults(field: StructField, value: Sql, label: str) -> Iterator[Sql]:
     if "choices" in rules:
         unlisted = f"NOT {is_in(value, rules['choices'])}"
         yield _fault_if(unlisted, label, f"is not one of {', '.join(rules['choices'])}")
-    if "minimum" in rules:
-        yield _fault_if(f"{value} < {rules['minimum']}", label, f"is below {rules['minimum']}")
-    if "maximum" in rules:
-        yield _fault_if(f"{value} > {rules['maximum']}", label, f"is above {rules['maximum']}")
+    yield from _bound_faults(field, value, label)
 
     if isinstance(data_type, ArrayType | MapType):
         members = value if isinstance(data_type, ArrayType) else f"map_values({value})"

@@ -1,5 +1,6 @@
-"""Records and record files as streams. New files are picked up as they appear."""
+"""Records and record files as streams. New files are picked up as they appear, however old."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,11 +8,22 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from pyspark.sql.types import StructType
 
 from scoreloom.errors import InputError
+from scoreloom.functions.sql import quote
 from scoreloom.runtime import folders
+from scoreloom.runtime.scratch import store, temporary_scratch
 from scoreloom.runtime.session import prepare
-from scoreloom.sources.files import BINARY_FILE_SCHEMA, FILE_SCHEMA, as_file_table, find_table
+from scoreloom.sinks.replacing import swap_in
+from scoreloom.sinks.tables import table_writer
+from scoreloom.sources.files import FILE_SCHEMA, empty_table, find_table
 from scoreloom.sources.records import RECORD_FILE_TABLE, RECORD_TABLE, RECORD_TREE
 from scoreloom.sources.schema import RECORD_SCHEMA
+from scoreloom.sources.trees import LISTING_SCHEMA, list_tree, with_content
+
+# By default Spark skips a file that is a week older than the newest one. Without that limit it has
+# to remember the name of every Parquet file that it has read.
+_ANY_AGE = "365000d"
+
+Start = Callable[[DataFrame], StreamingQuery]
 
 
 @dataclass(frozen=True)
@@ -25,22 +37,17 @@ class Pace:
     interval: str | None = None
     files_per_batch: int | None = None
 
-    def reader(self, spark: SparkSession, schema: StructType | str) -> DataStreamReader:
-        reader = prepare(spark).readStream.schema(schema)
-        if self.files_per_batch is None:
-            return reader
-        return reader.option("maxFilesPerTrigger", self.files_per_batch)
-
     def start(self, writer: DataStreamWriter, checkpoint_dir: str) -> StreamingQuery:
         """Start a query that carries on where the last one with this checkpoint left off."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
 
-
-def _stream_table(reader: DataStreamReader, location: str) -> DataFrame:
-    # A file source takes a folder or a pattern, and a table may also be a single file.
-    parent, _, name = folders.escape_glob(location).rpartition("/")
-    return reader.parquet(f"{parent}/{{{name}}}")
+    def seconds(self, spark: SparkSession) -> int | None:
+        """The interval in whole seconds, at least one."""
+        if self.interval is None:
+            return None
+        end = f"unix_seconds(timestamp_seconds(0) + INTERVAL {quote(self.interval)})"
+        return max(1, spark.sql(f"SELECT {end}").first()[0])
 
 
 def stream_records(spark: SparkSession, folder: str, pace: Pace) -> DataFrame:
@@ -48,17 +55,83 @@ def stream_records(spark: SparkSession, folder: str, pace: Pace) -> DataFrame:
     location = find_table(spark, folder, RECORD_TABLE)
     if location is None:
         raise InputError(f"{folder} has no table {RECORD_TABLE}")
-    return _stream_table(pace.reader(spark, RECORD_SCHEMA), location)
+    return _stream_table(_reader(spark, RECORD_SCHEMA, pace.files_per_batch), location)
+
 
+def follow_record_files(
+    spark: SparkSession, folder: str, state_dir: str, pace: Pace, start: Start
+) -> None:
+    """Run a query on the stream of a folder's raw files, until it ends or is stopped.
 
-def stream_record_files(spark: SparkSession, folder: str, pace: Pace) -> DataFrame:
-    """Raw files as a stream, from the folder's file table or else from its ``data`` tree."""
+    The files come from the folder's file table or else from its ``data`` tree. ``state_dir`` holds
+    what has been seen of a tree, and belongs with the query's checkpoint.
+    """
     location = find_table(spark, folder, RECORD_FILE_TABLE)
-    if location is not None:
-        files = _stream_table(pace.reader(spark, FILE_SCHEMA), location)
+    if location is None:
+        Arrivals(prepare(spark), folder, folders.join(state_dir, "arrivals"), pace).feed(start)
+        return
+    files = _stream_table(_reader(spark, FILE_SCHEMA, pace.files_per_batch), location)
+    if folders.is_file(spark, location):
         # A lone file may be a single row group, which one task would have to validate.
-        is_lone = folders.is_file(spark, location)
-        return files.repartition(spark.sparkContext.defaultParallelism) if is_lone else files
-    reader = pace.reader(spark, BINARY_FILE_SCHEMA).format("binaryFile")
-    tree = folders.escape_glob(folders.join(folder, RECORD_TREE))
-    return as_file_table(reader.option("recursiveFileLookup", True).load(tree), folder)
+        files = files.repartition(spark.sparkContext.defaultParallelism)
+    start(files).awaitTermination()
+
+
+@dataclass(frozen=True)
+class Arrivals:
+    """A Parquet log that names each file of a record tree once, and that a stream reads.
+
+    Finding the new files is a join of the tree with the log, so no list of files is in the driver.
+    """
+
+    spark: SparkSession
+    root: str
+    log_dir: str
+    pace: Pace
+
+    def feed(self, start: Start) -> None:
+        """Start a query on the files, and look for new ones after each interval while it runs."""
+        if not folders.exists(self.spark, folders.join(self.root, RECORD_TREE)):
+            raise InputError(f"{self.root} holds no record files")
+        self.record_new()
+        # Each part of the log names as many files as one batch may take.
+        reader = _reader(self.spark, LISTING_SCHEMA, self.pace.files_per_batch and 1)
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        listing = reader.parquet(self._parts).repartition(tasks, "file_path")
+        query, seconds = start(with_content(listing, self.root)), self.pace.seconds(self.spark)
+        try:
+            while query.awaitTermination(seconds) is False:
+                self.record_new()
+        finally:
+            query.stop()
+
+    def record_new(self) -> None:
+        """Add the files that the log lacks, all of them or none."""
+        n_entries = sum(name.isdigit() for name in folders.subfolders(self.spark, self.log_dir))
+        logged = empty_table(self.spark, LISTING_SCHEMA)
+        if n_entries:
+            logged = self.spark.read.schema(LISTING_SCHEMA).parquet(self._parts)
+        with temporary_scratch(self.spark):
+            listing = list_tree(self.spark, self.root, [RECORD_TREE])
+            new = store(listing.join(logged, "file_path", "left_anti"), "new_files")
+            if not n_entries or not new.isEmpty():
+                per_part = self.pace.files_per_batch or 0
+                writer = table_writer(new).option("maxRecordsPerFile", per_part)
+                swap_in(self.spark, folders.join(self.log_dir, f"{n_entries:010d}"), writer.parquet)
+
+    @property
+    def _parts(self) -> str:
+        return folders.join(folders.escape_glob(self.log_dir), "[0-9]*")
+
+
+def _reader(
+    spark: SparkSession, schema: StructType | str, files_per_batch: int | None
+) -> DataStreamReader:
+    reader = prepare(spark).readStream.schema(schema).option("maxFileAge", _ANY_AGE)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def _stream_table(reader: DataStreamReader, location: str) -> DataFrame:
+    # A file source takes a folder or a pattern, and a table may also be a single file.
+    parent, _, name = folders.escape_glob(location).rpartition("/")
+    return reader.parquet(f"{parent}/{{{name}}}")
