@@ -3,13 +3,19 @@
 A walk prefers the quantisation link, falls back on the variant link and never visits a model
 twice. Real lineages are a few links deep, and one pass of chained joins finishes them all. Longer
 ones are finished by doubling, in a number of passes that is logarithmic in their length.
+
+A walk only ever turns to a second link on a cycle of first links. So chains, plain cycles and all
+that leads into a cycle need no record of their path. Paths are kept only in the *tangle*: the
+cycles that have a second link, and what a walk from them can reach and still come back from.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from scoreloom.functions import jsons
 from scoreloom.functions.sql import first_case
-from scoreloom.operators.relational import extend, lookup, project
+from scoreloom.operators.relational import extend, lookup, project, stack_up, with_group_measures
 from scoreloom.runtime.scratch import store
 
 _STEPS_IN_FIRST_PASS = 8
@@ -25,21 +31,15 @@ def with_variant_parent(models: DataFrame) -> DataFrame:
 def find_roots(models: DataFrame) -> DataFrame:
     """``model_id``, ``root_id`` and ``hops`` of the models that are not their own root."""
     links = _links(models)
-    walks = project(links, model_id="at", path="array(at, first_link)", at="first_link")
+    walks = _new_walks(links)
     for _ in range(_STEPS_IN_FIRST_PASS):
         walks = _step(walks, links)
     walks = store(walks, "walks")
     if walks.where("moved").isEmpty():
         return _ends(walks)
-
-    links = store(links, "links")
-    chains = _ends_of_chains(links)
-    is_in_chain = project(chains, "model_id", in_chain="true")
-    flagged = lookup(walks, is_in_chain, ["model_id"])
-    open_walks = flagged.where("moved AND in_chain IS NULL").drop("in_chain")
-    resting = flagged.where("NOT moved OR in_chain").drop("in_chain")
-    through_cycles = _ends(_finish(open_walks, resting, links))
-    return chains.unionByName(through_cycles.join(chains, "model_id", "left_anti"))
+    # A walk that has ended without ever having a choice goes the same way for all that join it.
+    short = _ends(walks.where("NOT moved AND NOT forked"))
+    return _up_to(_long_roots(store(_except(links, short), "links")), short)
 
 
 def with_root(models: DataFrame, roots: DataFrame) -> DataFrame:
@@ -51,7 +51,8 @@ def with_root(models: DataFrame, roots: DataFrame) -> DataFrame:
 def _links(models: DataFrame) -> DataFrame:
     """Each model's one or two links to other models, in the order a walk tries them."""
     targets = "filter(array(root_model_id, variant_parent), target -> target NOT IN ('', id))"
-    linked = project(with_variant_parent(models), at="id", targets=f"explode(array({targets}))")
+    distinct = f"explode(array(array_distinct({targets})))"
+    linked = project(with_variant_parent(models), at="id", targets=distinct)
     return project(
         linked.where("size(targets) > 0"),
         "at",
@@ -60,6 +61,98 @@ def _links(models: DataFrame) -> DataFrame:
     )
 
 
+def _except(links: DataFrame, models: DataFrame) -> DataFrame:
+    return links.join(project(models, at="model_id"), "at", "left_anti")
+
+
+def _continued(roots: DataFrame, onward: DataFrame) -> DataFrame:
+    """Let walks that stopped at a model of ``onward`` go on as that model's own walk does."""
+    ahead = project(onward, root_id="model_id", next_id="root_id", next_hops="hops")
+    return project(
+        lookup(roots, ahead, ["root_id"]),
+        "model_id",
+        root_id="coalesce(next_id, root_id)",
+        hops="int(hops + coalesce(next_hops, 0))",
+    )
+
+
+def _up_to(roots: DataFrame, known: DataFrame) -> DataFrame:
+    """All roots, from some known ones and those of the walks that stop on reaching them."""
+    return stack_up(_continued(roots, known), known)
+
+
+def _long_roots(links: DataFrame) -> DataFrame:
+    jumps = _jumps(links)
+    looping = jumps[-1].where("NOT ended")
+    if looping.isEmpty():
+        return jumps[-1]
+
+    # Every long enough jump lands on a cycle, and from a cycle it passes all of that cycle.
+    landings = project(looping, model_id="root_id").distinct()
+    on_cycles = project(looping.join(landings, "model_id"), at="model_id", cycle="least_passed")
+    cycles = with_group_measures(
+        store(on_cycles.join(links, "at"), "cycles"),
+        ["cycle"],
+        length="count(*)",
+        forks="count(second_link)",
+    )
+    rings = cycles.where("forks = 0")
+    ring_roots = project(rings, model_id="first_link", root_id="at", hops="int(length - 1)")
+    tangle = _tangle(project(cycles.where("forks > 0"), model_id="at"), links, jumps)
+
+    approaches = _jumps(store(_except(_except(links, ring_roots), tangle), "links"))[-1]
+    exits = _walk_tangle(store(links.join(project(tangle, at="model_id"), "at"), "links"))
+    tangle_roots = _continued(exits, _up_to(approaches, ring_roots))
+    return _up_to(approaches, store(stack_up(ring_roots, tangle_roots), "cyclic_roots"))
+
+
+def _jumps(links: DataFrame) -> list[DataFrame]:
+    """Where 1, 2, 4 and so on first links lead, until all walks have ended or are on a cycle."""
+    columns = dict(model_id="at", root_id="first_link", hops="1L", least_passed="at")
+    levels = [project(links, **columns, ended="false")]
+    n_open, is_shrinking = links.count(), True
+    # While any chain is unfinished, each pass finishes some of the models along it.
+    while n_open and (is_shrinking or 2 ** (len(levels) - 1) < n_open):
+        onward = project(levels[-1], root_id="model_id", next="struct(*)")
+        jumped = project(
+            lookup(levels[-1], onward, ["root_id"]),
+            "model_id",
+            root_id="coalesce(next.root_id, root_id)",
+            hops="hops + coalesce(next.hops, 0)",
+            least_passed="least(least_passed, next.least_passed)",
+            ended="coalesce(next.ended, true)",
+        )
+        levels.append(store(jumped, "jumps"))
+        still_open = levels[-1].where("NOT ended").count()
+        n_open, is_shrinking = still_open, still_open < n_open
+    return levels
+
+
+def _tangle(tangle: DataFrame, links: DataFrame, jumps: Sequence[DataFrame]) -> DataFrame:
+    """Grow the forked cycles by the ways from their second links back to any of them."""
+    returning = jumps[-1].join(project(tangle, root_id="model_id"), "root_id").select("model_id")
+    while True:
+        targets = project(links.join(project(tangle, at="model_id"), "at"), model_id="second_link")
+        new = targets.join(returning, "model_id").join(tangle, "model_id", "left_anti")
+        if new.isEmpty():
+            return tangle
+        for level in jumps:
+            further = project(level.join(new, "model_id", "left_semi"), model_id="root_id")
+            new = store(stack_up(new, further).distinct(), "reached")
+        tangle = store(stack_up(tangle, new).distinct(), "tangle")
+
+
+def _new_walks(links: DataFrame) -> DataFrame:
+    return project(
+        links,
+        model_id="at",
+        path="array(at, first_link)",
+        at="first_link",
+        forked="second_link IS NOT NULL",
+        moved="true",
+    )
+
+
 def _step(walks: DataFrame, links: DataFrame) -> DataFrame:
     """Move each walk one link on if it can move. A walk that has ended stays as it is."""
     target = first_case(
@@ -70,6 +163,7 @@ def _step(walks: DataFrame, links: DataFrame) -> DataFrame:
         "model_id",
         path=f"IF({target} IS NULL, path, concat(path, array({target})))",
         at=f"coalesce({target}, at)",
+        forked="forked OR second_link IS NOT NULL",
         moved=f"{target} IS NOT NULL",
     )
 
@@ -78,52 +172,21 @@ def _ends(walks: DataFrame) -> DataFrame:
     return project(walks, "model_id", root_id="at", hops="size(path) - 1")
 
 
-def _ends_of_chains(links: DataFrame) -> DataFrame:
-    """The roots of the models whose first links never lead into a cycle, by pointer jumping.
-
-    Such walks meet no model twice, so they need no record of their path.
-    """
-    jumps = project(links, model_id="at", root_id="first_link", hops="1L", ended="false")
-    ended_before = 0
-    while True:
-        onward = project(
-            jumps, root_id="model_id", next_id="root_id", next_hops="hops", next_ended="ended"
-        )
-        jumped = project(
-            lookup(jumps, onward, ["root_id"]),
-            "model_id",
-            root_id="coalesce(next_id, root_id)",
-            hops="hops + coalesce(next_hops, 0)",
-            ended="coalesce(next_ended, true)",
-        )
-        jumps = store(jumped, "jumps")
-        # While any chain is unfinished, each pass finishes some of the models along it.
-        ended = jumps.where("ended").count()
-        if ended == ended_before:
-            return project(jumps.where("ended"), "model_id", "root_id", hops="int(hops)")
-        ended_before = ended
-
-
-def _finish(open_walks: DataFrame, resting: DataFrame, links: DataFrame) -> DataFrame:
-    """Take walks through cycles to their ends, and return them together with the resting ones.
+def _walk_tangle(links: DataFrame) -> DataFrame:
+    """Where each walk of the tangle ends, or leaves it for good.
 
     From the model where it stands, a walk goes exactly as that model's own walk went, up to the
     first model it has visited itself. So it takes that whole stretch at once, then one more step.
     """
     revisit = "array_position(ahead, get(array_intersect(ahead, path), 0))"
     stretch = f"slice(ahead, 1, coalesce(int({revisit}) - 1, size(ahead)))"
-    while not open_walks.isEmpty():
-        known = resting.unionByName(open_walks)
-        ahead = project(known, at="model_id", ahead="slice(path, 2, size(path))")
-        spliced = project(
-            lookup(open_walks, ahead, ["at"]),
-            "model_id",
+    walks = _new_walks(links)
+    while not walks.where("moved").isEmpty():
+        ahead = project(walks, at="model_id", ahead="slice(path, 2, size(path))")
+        spliced = extend(
+            lookup(walks.where("moved"), ahead, ["at"]),
             path=f"IF(ahead IS NULL, path, concat(path, {stretch}))",
         )
         advanced = _step(extend(spliced, at="element_at(path, -1)"), links)
-        walks = store(
-            extend(resting, is_open="false").unionByName(extend(advanced, is_open="moved")), "walks"
-        )
-        open_walks = walks.where("is_open").drop("is_open")
-        resting = walks.where("NOT is_open").drop("is_open")
-    return resting
+        walks = store(stack_up(walks.where("NOT moved"), advanced), "walks")
+    return _ends(walks)

@@ -24,10 +24,21 @@ def tangle(size):
     return {name: (draw([*names, "", None]), draw([*names, "gone"])) for name in names}
 
 
-@pytest.mark.parametrize(
-    "links", [chain(9), lasso(90), tangle(60)], ids=["chain", "lasso", "tangle"]
-)
-def test_long_walks(spark, tmp_path, links):
+def knots(size):
+    """Long runs with a few jumps, which make rings, tails, and ways out of cycles and back in."""
+    draw = random.Random(size)
+
+    def jump(share):
+        return f"k{draw.randrange(size)}" if draw.random() < share else None
+
+    return {f"k{i}": (jump(0.06) or f"k{i + 1}", jump(0.15)) for i in range(size)}
+
+
+def ring_with_tail(length):
+    return {f"r{i}": (f"r{i + 1}", None) for i in range(length)} | {f"r{length}": ("r25", None)}
+
+
+def roots_of(spark, folder, links):
     models = [
         {
             "id": name,
@@ -36,7 +47,30 @@ def test_long_walks(spark, tmp_path, links):
         }
         for name, (quantised, variant) in links.items()
     ]
-    rows = model_roots(spark, write_inputs(tmp_path, canonical_models=models)).collect()
-    assert {row.model_id: (row.root_id, row.hops) for row in rows} == {
-        name: walk(links, name) for name in links
-    }
+    rows = model_roots(spark, write_inputs(folder, canonical_models=models)).collect()
+    assert len(rows) == len(links)
+    return {row.model_id: (row.root_id, row.hops) for row in rows}
+
+
+@pytest.mark.parametrize(
+    "links",
+    [
+        chain(9),
+        lasso(90),
+        tangle(60),
+        knots(300) | ring_with_tail(70) | {"in": ("out", None), "out": ("in", "r3")},
+    ],
+    ids=["chain", "lasso", "tangle", "knots"],
+)
+def test_long_walks(spark, tmp_path, links):
+    assert roots_of(spark, tmp_path, links) == {name: walk(links, name) for name in links}
+
+
+@pytest.mark.parametrize("cycle", [2, 20_000])
+def test_a_long_tail_into_a_cycle_needs_no_paths(spark, tmp_path, cycle):
+    """With a path for each model, this would take over a billion entries."""
+    last = 50_000
+    entry = last + 1 - cycle
+    expected = {f"c{i}": (f"c{last}", last - i) for i in range(entry + 1)}
+    expected |= {f"c{i}": (f"c{i - 1}", cycle - 1) for i in range(entry + 1, last + 1)}
+    assert roots_of(spark, tmp_path, chain(last) | {f"c{last}": (f"c{entry}", None)}) == expected
