@@ -2,9 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoreloom.functions import jsons
 from scoreloom.jobs.common import SNAPSHOT, output_snapshot, pick
-from scoreloom.operators.relational import project
 from scoreloom.plans import documents
 from scoreloom.plans.details import CELLS, KEYS, SIGNALS, SLICES, SOURCE
 from scoreloom.plans.serving import Serving
@@ -52,16 +50,10 @@ def hierarchy_document(
 ) -> DataFrame:
     """Write the whole tree as JSON, with its statistics and the cross-suite index.
 
-    Returns each written entry of a family as JSON text, with its layout and number of benchmarks.
+    Returns one row for each family's entry, which may itself be too large for a row.
     """
     serving = Serving.open(spark, data_dir, CELLS + SIGNALS + SLICES + SOURCE)
-    entries = documents.write_hierarchy(serving, output_snapshot(spark, output_dir, snapshot_id))
-    benchmarks = "coalesce(flatten(composites.benchmarks), benchmarks, standalone_benchmarks)"
-    return project(
-        entries,
-        "family_key",
-        "page",
-        "layout",
-        benchmark_count=f"size(filter({benchmarks}, node -> node.slice_page = 0))",
-        entry=jsons.to_text("struct(*)"),
+    return pick(
+        documents.write_hierarchy(serving, output_snapshot(spark, output_dir, snapshot_id)),
+        "family_key layout category composite_count benchmark_count evals_count primary_benchmark",
     )

@@ -15,6 +15,7 @@ from scoreloom.plans.details import (
     PARTY_FLAG,
     SIGNALS,
     SLICES,
+    SOURCE,
 )
 from scoreloom.plans.serving import Serving
 
@@ -28,7 +29,11 @@ def metric_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def comparison_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT
 ) -> DataFrame:
-    """Write every eval's leaderboards as JSON, with shared ranks for ties, and return the cells."""
+    """Write every eval's leaderboards as JSON, with shared ranks for ties, and return the cells.
+
+    This reads neither cards nor the taxonomy, so its entries lack the labels that
+    ``comparison_labels`` and the builds write.
+    """
     serving = Serving.open(spark, data_dir, CELLS + KIND)
     snapshot = output_snapshot(spark, output_dir, snapshot_id)
     return pick(
@@ -38,6 +43,16 @@ def comparison_index(
     )
 
 
+def comparison_labels(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT
+) -> DataFrame:
+    """Write the comparison index with the names that a page shows, and return each entry's."""
+    serving = Serving.open(spark, data_dir, CELLS + KIND + SOURCE + MODEL_NAMES)
+    snapshot = output_snapshot(spark, output_dir, snapshot_id)
+    documents.write_comparison_index(serving, snapshot, labelled=True)
+    return serving.labelled_comparison_entries
+
+
 def model_peer_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT
 ) -> DataFrame:
@@ -93,8 +108,21 @@ def headline_rollups(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT
 ) -> DataFrame:
     """Write developers, model families, composites and categories, the most evaluated first."""
+    serving = Serving.open(spark, data_dir, CELLS + MODEL_NAMES)
     snapshot = output_snapshot(spark, output_dir, snapshot_id)
     return pick(
-        documents.write_rollups(Serving.open(spark, data_dir, CELLS + MODEL_NAMES), snapshot),
+        documents.write_rollups(serving, snapshot, labelled=False),
         "dimension name model_count benchmark_count evaluation_count position",
     )
+
+
+def headline_labels(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT
+) -> DataFrame:
+    """Write the headline lists with developers' routes and display names, as the builds do."""
+    serving = Serving.open(spark, data_dir, CELLS + MODEL_NAMES + SOURCE)
+    snapshot = output_snapshot(spark, output_dir, snapshot_id)
+    return pick(
+        documents.write_rollups(serving, snapshot, labelled=True).where("dimension <> 'category'"),
+        "dimension name position route family_name composite_name",
+    )

@@ -128,14 +128,16 @@ def nested_serving_views(
 
     Returns, per written view, its rows and the leaderboard cells that they account for.
     """
-    shared = ("group_signals", "described_appearances", "models_dim", "categories", "evals_view")
+    shared = ("fact_table", "described_appearances", "models_dim", "categories", "evals_view")
     shelf = Shelf(also_reused=shared)
     serving = Serving(Corpus(read_records(spark, data_dir), Curation(spark, data_dir, shelf=shelf)))
+    serving.corpus.detailed_facts = serving.corpus.fact_table
     snapshot = output_snapshot(spark, output_dir, snapshot_id)
     cells_in_row = {
         "nested_results": "1",
-        "nested_models": "IF(page = 0, evaluations_count, 0)",
+        "nested_models": "evaluations_count",
         "nested_evals": "aggregate(leaderboard_rows.metrics_present, 0L, (sum, n) -> sum + n)",
+        "nested_organisation_scores": "0",
     }
 
     def write(view: str) -> DataFrame:

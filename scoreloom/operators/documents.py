@@ -1,31 +1,28 @@
 """Nesting flat index rows into the entries of the JSON documents.
 
-A document is a sequence of entries, one per line. An entry nests at most
-``spark.scoreloom.pageRows`` children of a list that grows with the corpus; a larger one continues
-in further entries with the same key and the next ``page``. Nothing is left out, and no task ever
-has to hold a huge leaderboard.
+A document has one entry per key at every size. Where an entry nests lists that grow with the
+corpus, the functions here return the fragments of its text, level by level (see
+``sinks.fragments``).
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
-from scoreloom.functions import ids
+from scoreloom.functions import ids, jsons, metrics
+from scoreloom.functions.categories import DEFAULT_CATEGORY
 from scoreloom.functions.sql import (
     Sql,
     non_empty,
     or_empty,
-    ordered_list,
     ordered_map,
+    quote,
     sorted_set,
     struct,
 )
-from scoreloom.operators import ranking
 from scoreloom.operators.hierarchy import TAG_LISTS
-from scoreloom.operators.leaderboards import BOARD_KEY, EVAL_KEY
+from scoreloom.operators.leaderboards import BOARD_KEY, EVAL_KEY, without_rollups
 from scoreloom.operators.metric_metadata import with_metric_name
-from scoreloom.operators.relational import aggregate, extend, lookup, project, stack_up
-from scoreloom.runtime.session import page_rows
+from scoreloom.operators.relational import aggregate, extend, lookup, project
+from scoreloom.sinks.fragments import by_number, opening, values, with_is_first
 
 # Signal counts as the three summaries that every level of the warehouse shows.
 SUMMARIES: dict[str, Sql] = {
@@ -54,29 +51,60 @@ _SUMMARIES_IF_ANY = {
 }
 _TAGS = struct(**{name: or_empty(name) for name in TAG_LISTS})
 
+_END_OF_LIST = "']}'"
 
-def _with_page(rows: DataFrame, position: str) -> DataFrame:
-    """Add the ``page``, from 0, on which each row falls by its position from 1."""
-    return extend(rows, page=f"int(({position} - 1) div {page_rows(rows.sparkSession)})")
 
+def comparison_entries(comparison: DataFrame) -> DataFrame:
+    """One row per eval of the comparison index, with the size of its entry."""
+    return aggregate(
+        comparison.where("row_order = 1"),
+        ["eval_route", *EVAL_KEY],
+        primary_metric="min_by(metric_key, (-total, metric_key))",
+        metric_count="count(*)",
+        score_count="sum(total)",
+    )
 
-def in_pages(rows: DataFrame, keys: Sequence[str], order: Sequence[Sql]) -> DataFrame:
-    """Add each row's ``position`` in its group, and the ``page`` that this puts it on."""
-    return _with_page(ranking.numbered(rows, keys, order), "position")
 
+def with_eval_labels(
+    entries: DataFrame, appearances: DataFrame, composites: DataFrame
+) -> DataFrame:
+    """Label the ``comparison_entries``. A rollup name is no eval, so its labels stay blank."""
+    names = composites.select("composite_slug", "composite_name")
+    labels = project(
+        lookup(without_rollups(appearances), names, ["composite_slug"]),
+        *EVAL_KEY,
+        label="struct(*)",
+    )
+    return project(
+        lookup(entries, labels, EVAL_KEY),
+        "eval_route",
+        "label.composite_slug",
+        "label.composite_name",
+        "label.benchmark_key",
+        "label.display_name",
+        category=f"coalesce(label.category, {quote(DEFAULT_CATEGORY)})",
+        family_id="label.family_id",
+        family_name="label.family_name",
+        parent_id="IF(label.is_slice, label.parent_id, NULL)",
+        is_slice="label.is_slice IS TRUE",
+        is_summary_score=metrics.is_summary_score("primary_metric", "label.is_slice"),
+        metric_count="metric_count",
+        score_count="score_count",
+    )
 
-def comparison_entries(comparison: DataFrame, models: DataFrame | None = None) -> DataFrame:
-    """Per eval, its metrics in display order with their scores in rank order.
+
+def comparison_fragments(
+    entries: DataFrame, comparison: DataFrame, models: DataFrame | None = None
+) -> list[DataFrame]:
+    """Per eval, the columns of ``entries``, then its metrics and their scores, both in order.
 
     Any columns of ``models`` besides its ``model_key`` are shown with each score.
     """
-    score_fields = ["row_order", "model_route", "model_key", "score", "rank"]
-    paged = in_pages(comparison, EVAL_KEY, ["metric_order", "row_order"])
+    scores, score_fields = comparison, ["row_order", "model_route", "model_key", "score", "rank"]
     if models is not None:
-        paged = lookup(paged, models, ["model_key"])
+        scores = lookup(comparison, models, ["model_key"])
         score_fields += [name for name in models.columns if name != "model_key"]
-    entry_key = ["eval_route", "page", *EVAL_KEY]
-    header = [
+    header = struct(
         "metric_order",
         "metric_route",
         "metric_key",
@@ -85,29 +113,63 @@ def comparison_entries(comparison: DataFrame, models: DataFrame | None = None) -
         "metric_unit",
         "lower_is_better",
         "total",
-    ]
-    boards = aggregate(
-        paged,
-        [*entry_key, *header],
-        scores=f"sort_array(collect_list({struct(*score_fields)}))",
     )
-    metrics = f"sort_array(collect_list({struct(*header, 'scores')}))"
-    return aggregate(boards, entry_key, metrics=metrics)
+    board, row = by_number("metric_order"), by_number("row_order")
+    return [
+        values(
+            entries, "eval_route", [], opening(struct(*entries.columns), "'metrics'"), _END_OF_LIST
+        ),
+        values(
+            comparison.where("row_order = 1"),
+            "eval_route",
+            [board],
+            opening(header, "'scores'"),
+            _END_OF_LIST,
+            is_first="metric_order = 1",
+        ),
+        values(
+            scores,
+            "eval_route",
+            [board, row],
+            jsons.to_text(struct(*score_fields)),
+            is_first="row_order = 1",
+        ),
+    ]
 
 
-def peer_entries(comparison: DataFrame) -> DataFrame:
-    """Per model, its standings keyed by eval and then by metric."""
-    per_eval = aggregate(
-        in_pages(comparison, ["model_route"], ["eval_route", "metric_route"]),
-        ["model_route", "page", "eval_route"],
-        standings=ordered_map("metric_route", struct("score", "rank", "total")),
+def peer_fragments(comparison: DataFrame) -> list[DataFrame]:
+    """Per model, its standings keyed by eval and then by metric. Routes need no escaping."""
+    standings = comparison.select(
+        "model_route", "eval_route", "metric_route", "score", "rank", "total"
     )
-    evals = ordered_map("eval_route", "standings")
-    return aggregate(per_eval, ["model_route", "page"], evals=evals)
+    models = comparison.select("snapshot_id", "model_route").distinct()
+    evals = standings.select("model_route", "eval_route").distinct()
+    standing = jsons.to_text(struct("score", "rank", "total"))
+    return [
+        values(models, "model_route", [], opening(struct(*models.columns), "'evals'", "{"), "'}}'"),
+        values(
+            with_is_first(evals, ["model_route"], "eval_route"),
+            "model_route",
+            ["eval_route"],
+            """concat('"', eval_route, '":{')""",
+            "'}'",
+            is_first="is_first",
+        ),
+        values(
+            with_is_first(standings, ["model_route", "eval_route"], "metric_route"),
+            "model_route",
+            ["eval_route", "metric_route"],
+            f"""concat('"', metric_route, '":', {standing})""",
+            is_first="is_first",
+        ),
+    ]
 
 
-def benchmark_entries(benchmark_index: DataFrame) -> DataFrame:
+def benchmark_fragments(benchmark_index: DataFrame) -> list[DataFrame]:
     """Per benchmark, the composites that report it, in order."""
+    benchmark = struct(
+        "snapshot_id", "benchmark_key", "benchmark_name", "family_id", "parent_id", "appearance_count"
+    )
     appearance = struct(
         "composite_slug",
         "primary_metric",
@@ -119,11 +181,18 @@ def benchmark_entries(benchmark_index: DataFrame) -> DataFrame:
         "top_score",
         eval_route=ids.eval_route(),
     )
-    return aggregate(
-        _with_page(benchmark_index, "appearance_order"),
-        ["benchmark_key", "page", "benchmark_name", "family_id", "parent_id", "appearance_count"],
-        appearances=f"sort_array(collect_list({appearance}))",
-    )
+    is_first = "appearance_order = 1"
+    firsts = benchmark_index.where(is_first)
+    return [
+        values(firsts, "benchmark_key", [], opening(benchmark, "'appearances'"), _END_OF_LIST),
+        values(
+            benchmark_index,
+            "benchmark_key",
+            ["composite_slug"],
+            jsons.to_text(appearance),
+            is_first=is_first,
+        ),
+    ]
 
 
 def _overall_and_by_category(block: Sql) -> Sql:
@@ -161,45 +230,15 @@ def signal_blocks(headline: DataFrame) -> DataFrame:
 
 
 def benchmark_nodes(
-    benchmarks: DataFrame,
-    slices: DataFrame,
-    cells: DataFrame,
-    appearances: DataFrame,
-    summaries: DataFrame,
-    canonical_metrics: DataFrame,
+    benchmarks: DataFrame, appearances: DataFrame, summaries: DataFrame, family_composites: DataFrame
 ) -> DataFrame:
-    """Each root of the hierarchy as a ``node`` with its metrics, slices and summaries.
-
-    A root with more than a page of slices has a further node for each ``slice_page``.
-    """
-    boards = aggregate(cells, BOARD_KEY, models_count="count(*)", sources=sorted_set("org_raw"))
-    metric = struct(
-        key="metric_key",
-        display_name=f"coalesce({non_empty('metric_name')}, metric_key)",
-        models_count="models_count",
-        sources="sources",
-    )
-    one_slice = struct("slice_id", "display_name", "origin", "is_bare_stem", "metrics", "sources")
-    parts = (
-        aggregate(
-            with_metric_name(boards, canonical_metrics),
-            EVAL_KEY,
-            metrics=f"sort_array(collect_list({metric}))",
-        ),
-        appearances.select(*EVAL_KEY, "family_id", "category", "has_card", *TAG_LISTS),
-        summaries,
-        aggregate(
-            in_pages(slices, EVAL_KEY, ["slice_id"]),
-            [*EVAL_KEY, "page"],
-            slices=f"sort_array(collect_list({one_slice}))",
-        ),
-    )
+    """Each root of the hierarchy with its family, and what its ``node`` shows besides lists."""
+    described = appearances.select(*EVAL_KEY, "family_id", "category", "has_card", *TAG_LISTS)
     roots = benchmarks.drop("metrics")
-    for part in parts:
+    for part in (described, summaries):
         roots = roots.join(part, list(EVAL_KEY), "left")
     node = struct(
         "benchmark_key",
-        "slice_page",
         "display_name",
         "family_id",
         "category",
@@ -208,46 +247,38 @@ def benchmark_nodes(
         "headline_metric",
         eval_route=f"IF(results_total IS NULL, NULL, {ids.eval_route()})",
         tags=_TAGS,
-        metrics=or_empty("metrics"),
-        slices=or_empty("slices"),
         **_SUMMARIES_IF_ANY,
     )
-    paged = extend(roots, slice_page="coalesce(page, 0)")
-    return project(paged, *EVAL_KEY, "slice_page", node=node)
+    members = family_composites.select("family_key", "composite_slug")
+    return lookup(project(roots, *EVAL_KEY, node=node), members, ["composite_slug"])
 
 
-def family_entries(
-    families: DataFrame, family_composites: DataFrame, nodes: DataFrame
-) -> DataFrame:
-    """Per family, its benchmark nodes under the one key that its ``layout`` names."""
-    members = family_composites.select("family_key", "composite_slug")
-    # A composite without roots takes one place as well, so that it still shows up.
-    with_roots = nodes.select("composite_slug").distinct()
-    rootless = members.join(with_roots, "composite_slug", "left_anti")
-    places = stack_up(lookup(nodes, members, ["composite_slug"]), rootless)
-    per_composite = aggregate(
-        in_pages(places, ["family_key"], [*EVAL_KEY, "slice_page"]),
-        ["composite_slug", "page"],
-        benchmarks="sort_array(collect_list(node))",
-    )
-    composite = struct(
-        "composite_slug",
-        "composite_name",
-        "category",
-        "evals_count",
-        tags=_TAGS,
-        **_SUMMARIES_IF_ANY,
-        benchmarks="benchmarks",
-    )
-    per_family = aggregate(
-        lookup(per_composite, family_composites, ["composite_slug"]),
-        ["family_key", "page"],
-        members=ordered_list(composite, "composite_slug"),
+def node_metrics(cells: DataFrame, canonical_metrics: DataFrame) -> DataFrame:
+    """Each board as the hierarchy shows it."""
+    boards = aggregate(cells, BOARD_KEY, models_count="count(*)", sources=sorted_set("org_raw"))
+    shown = struct(
+        key="metric_key",
+        display_name=f"coalesce({non_empty('metric_name')}, metric_key)",
+        models_count="models_count",
+        sources="sources",
     )
-    return project(
-        lookup(per_family, families, ["family_key"], "inner"),
+    return project(with_metric_name(boards, canonical_metrics), *BOARD_KEY, shown=shown)
+
+
+def family_fragments(
+    families: DataFrame,
+    family_composites: DataFrame,
+    nodes: DataFrame,
+    metric_rows: DataFrame,
+    slices: DataFrame,
+) -> list[DataFrame]:
+    """Per family, its nodes with their metrics and slices, under the key that its ``layout`` names.
+
+    Only the layout 'composites' has a level for them; in the others a family has just one.
+    """
+    family = struct(
+        "snapshot_id",
         "family_key",
-        "page",
         "family_name",
         "category",
         "layout",
@@ -256,7 +287,39 @@ def family_entries(
         "primary_benchmark",
         tags=_TAGS,
         **_SUMMARIES_IF_ANY,
-        composites="IF(layout = 'composites', members, NULL)",
-        benchmarks="IF(layout = 'benchmarks', members[0].benchmarks, NULL)",
-        standalone_benchmarks="IF(layout = 'standalone_benchmarks', members[0].benchmarks, NULL)",
     )
+    composite = struct(
+        "composite_slug", "composite_name", "category", "evals_count", tags=_TAGS, **_SUMMARIES_IF_ANY
+    )
+    grouped = families.where("layout = 'composites'").select("family_key")
+    composites = lookup(family_composites, grouped, ["family_key"], "left_semi")
+    one_slice = struct("slice_id", "display_name", "origin", "is_bare_stem", "metrics", "sources")
+
+    def list_in_node(place: int, rows: DataFrame, order: str, shown: Sql) -> DataFrame:
+        of_roots = lookup(rows, nodes.select(*EVAL_KEY, "family_key"), EVAL_KEY, "inner")
+        members = with_is_first(of_roots, EVAL_KEY, order)
+        path = [*EVAL_KEY, f"'{place}'", order]
+        return values(members, "family_key", path, jsons.to_text(shown), is_first="is_first")
+
+    return [
+        values(families, "family_key", [], opening(family, "layout"), _END_OF_LIST),
+        values(
+            with_is_first(composites, ["family_key"], "composite_slug"),
+            "family_key",
+            ["composite_slug"],
+            opening(composite, "'benchmarks'"),
+            _END_OF_LIST,
+            is_first="is_first",
+        ),
+        values(
+            with_is_first(nodes, ["composite_slug"], "benchmark_key"),
+            "family_key",
+            EVAL_KEY,
+            opening("node", "'metrics'"),
+            _END_OF_LIST,
+            is_first="is_first",
+        ),
+        list_in_node(1, metric_rows, "metric_key", "shown"),
+        values(nodes, "family_key", [*EVAL_KEY, "'2'"], quote('],"slices":[')),
+        list_in_node(3, slices, "slice_id", one_slice),
+    ]

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from scoreloom.functions import ids
 from scoreloom.functions.categories import CATEGORIES
-from scoreloom.functions.sql import Sql, quote
+from scoreloom.functions.sql import Sql, non_empty, quote
 from scoreloom.operators import ranking
 from scoreloom.operators.comparability import in_groups
 from scoreloom.operators.dimensions import with_category
@@ -148,6 +149,21 @@ def ranked_rollups(rollup_rows: DataFrame) -> DataFrame:
     return ranking.numbered(rollup_rows, ["dimension"], ["-evaluation_count", "name"])
 
 
+def with_labels(rollup_rows: DataFrame, models: DataFrame, composites: DataFrame) -> DataFrame:
+    """Add a developer's ``route``, and the display name of a model family or a composite."""
+    labels = stack_up(
+        project(models, dimension="'model_family'", name="model_key", label="family"),
+        project(composites, dimension="'composite'", name="composite_slug", label="composite_name"),
+    )
+    shown = f"coalesce({non_empty('label')}, name)"
+    return extend(
+        lookup(rollup_rows, labels, ["dimension", "name"]),
+        route=f"IF(dimension = 'developer', {ids.route('name')}, NULL)",
+        family_name=f"IF(dimension = 'model_family', {shown}, NULL)",
+        composite_name=f"IF(dimension = 'composite', {shown}, NULL)",
+    ).drop("label")
+
+
 def manifest(
     facts: DataFrame, appearances: DataFrame, family_roots: DataFrame, sources: DataFrame
 ) -> DataFrame:

@@ -1,7 +1,13 @@
-"""The three views in the nested shape that a web front end reads without joining anything."""
+"""The three views in the nested shape that a web front end reads without joining anything.
+
+Each view has one row per key at every size. A row that would not fit stops the run by name.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from scoreloom.errors import SnapshotError
 from scoreloom.functions import ids
 from scoreloom.functions.categories import CATEGORIES
 from scoreloom.functions.sql import (
@@ -9,16 +15,19 @@ from scoreloom.functions.sql import (
     or_empty,
     ordered_list,
     ordered_map,
+    quote,
     sorted_set,
     struct,
 )
-from scoreloom.operators import leaderboards
-from scoreloom.operators.documents import SUMMARIES, in_pages
+from scoreloom.operators import comparability, leaderboards
+from scoreloom.operators.documents import SUMMARIES
 from scoreloom.operators.leaderboards import CELL_KEY, EVAL_KEY
 from scoreloom.operators.metric_metadata import with_metric_name
 from scoreloom.operators.provenance import DECLARED_TYPE
-from scoreloom.operators.relational import aggregate, extend, lookup, project, stack_up, unpivot
+from scoreloom.operators.relational import aggregate, extend, lookup, project, unpivot
 from scoreloom.operators.results import RESULT_KEY
+from scoreloom.runtime.scratch import store
+from scoreloom.runtime.session import MAX_ROW_BYTES, max_row_bytes
 
 _MODEL_INFO = struct(
     id="model_key",
@@ -63,6 +72,18 @@ _ANNOTATIONS = struct(
 )
 
 
+def _fitting_one_row(members: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Store the rows that are about to be nested by key, and stop if a key has too many."""
+    members, limit = store(members, "members"), max_row_bytes(members.sparkSession)
+    sizes = aggregate(members, keys, n_bytes="sum(octet_length(to_json(struct(*))))")
+    if oversized := sizes.where(f"n_bytes > {limit}").take(1):
+        raise SnapshotError(
+            f"the nested row of {oversized[0].asDict()} exceeds {MAX_ROW_BYTES}; "
+            "the flat views and the JSON documents have no such limit"
+        )
+    return members
+
+
 def _datasets(appearances: DataFrame) -> DataFrame:
     return project(appearances, *EVAL_KEY, source_data=_SOURCE_DATA)
 
@@ -75,7 +96,6 @@ def _with_composite_name(rows: DataFrame, composites_dim: DataFrame) -> DataFram
 def results(
     results_view: DataFrame,
     fact_table: DataFrame,
-    group_signals: DataFrame,
     models_dim: DataFrame,
     appearances: DataFrame,
     composites_dim: DataFrame,
@@ -113,15 +133,21 @@ def results(
         ),
         annotations=_ANNOTATIONS,
     )
-    disputed = group_signals.where("org_count > 1").select("group_id", "scores_by_organization")
     view = results_view.drop("source_info", "run_setup").join(runs, list(RESULT_KEY))
-    view = lookup(view, disputed, ["group_id"])
     view = lookup(view, project(models_dim, "model_key", model_info=_MODEL_INFO), ["model_key"])
     return _with_composite_name(lookup(view, _datasets(appearances), EVAL_KEY), composites_dim)
 
 
-def models(models_view: DataFrame, models_dim: DataFrame, nested_results: DataFrame) -> DataFrame:
-    """Each model with its variants, summaries and top scores, in pages if it has many links."""
+def organisation_scores(fact_table: DataFrame) -> DataFrame:
+    """The medians behind each cross-party annotation. Cells refer to them by ``group_id``."""
+    disputed = comparability.organisation_scores(fact_table.where("org_count > 1"))
+    return disputed.select("group_id", "org_key", "org_name", "median_score")
+
+
+def models(
+    models_view: DataFrame, models_dim: DataFrame, nested_results: DataFrame, fact_table: DataFrame
+) -> DataFrame:
+    """Each model with its variants, summaries, top scores, and where and how it was evaluated."""
     described = project(
         models_dim,
         "model_key",
@@ -130,34 +156,34 @@ def models(models_view: DataFrame, models_dim: DataFrame, nested_results: DataFr
         model_info=_MODEL_INFO,
         variants=f"transform(variant_keys, id -> {struct('id', route=ids.route('id'))})",
     )
-    mentions = unpivot(
-        nested_results,
-        ["model_key"],
-        [
-            {"is_url": "true", "text": "source_metadata.source_organization_url"},
-            {"is_url": "false", "text": "benchmark_name"},
-        ],
+    of_cells = dict(
+        benchmark_names="benchmark_name", source_urls="source_metadata.source_organization_url"
     )
-    links = aggregate(
-        in_pages(mentions.where("text IS NOT NULL").distinct(), ["model_key"], ["is_url", "text"]),
-        ["model_key", "page"],
-        benchmark_names=sorted_set("IF(is_url, NULL, text)"),
-        source_urls=sorted_set("IF(is_url, text, NULL)"),
+    of_facts = dict(
+        source_types=DECLARED_TYPE,
+        inference_engines="inference_engine",
+        inference_platforms="inference_platform",
     )
+
+    def mentions(rows: DataFrame, lists: dict[str, str]) -> DataFrame:
+        texts = ({"list": quote(name), "text": text} for name, text in lists.items())
+        return unpivot(rows, ["model_key"], texts).where("text IS NOT NULL")
+
+    mentioned = mentions(nested_results, of_cells).union(mentions(fact_table, of_facts)).distinct()
+    lists = {n: sorted_set(f"IF(list = {quote(n)}, text, NULL)") for n in of_cells | of_facts}
+    links = aggregate(_fitting_one_row(mentioned, ["model_key"]), ["model_key"], **lists)
     counts = {category: f"{category.lower()}_count" for category in CATEGORIES}
     view = models_view.join(described, "model_key").join(links, "model_key", "left")
     return project(
         extend(view, results_total="evaluations_count"),
         *described.columns,
-        "coalesce(page, 0) AS page",
         "model_route",
         "evaluations_count",
         "benchmarks_count",
         "verification_ratio",
         "reproducibility_status",
         "top_scores",
-        benchmark_names=or_empty("benchmark_names"),
-        source_urls=or_empty("source_urls"),
+        **{name: or_empty(name) for name in lists},
         categories=names_where({category: f"{count} > 0" for category, count in counts.items()}),
         category_stats=struct(**counts),
         score_summary=struct(
@@ -199,15 +225,10 @@ def evals(
     composites_dim: DataFrame,
     canonical_metrics: DataFrame,
 ) -> DataFrame:
-    """Each eval with its card and its ``leaderboard_rows``, in pages where they are many.
-
-    Its subtasks stand on the first page only.
-    """
+    """Each eval with its card, its subtasks and all its ``leaderboard_rows``."""
     row = struct(*(name for name in rows.columns if name not in EVAL_KEY))
-    pages = aggregate(
-        in_pages(rows, EVAL_KEY, ["model_key"]),
-        [*EVAL_KEY, "page"],
-        leaderboard_rows=ordered_list(row, "position"),
+    standings = aggregate(
+        _fitting_one_row(rows, EVAL_KEY), EVAL_KEY, leaderboard_rows=ordered_list(row, "model_key")
     )
     column = struct(
         "metric_key",
@@ -224,14 +245,11 @@ def evals(
         leaderboard_metrics=f"sort_array(collect_list({column}))",
     )
     view = _with_composite_name(evals_view, composites_dim)
-    for part in (eval_sources, columns, _datasets(appearances)):
+    for part in (eval_sources, columns, _datasets(appearances), standings):
         view = view.join(part, list(EVAL_KEY), "left")
-    # The pages are the left side, because only that side of an outer join can be split.
-    view = stack_up(lookup(pages, view, EVAL_KEY), view.where("metrics_count = 0"))
     return project(
         view,
         "eval_route",
-        "coalesce(page, 0) AS page",
         *EVAL_KEY,
         "composite_name",
         "benchmark_name",
@@ -251,7 +269,7 @@ def evals(
         "third_party_ratio",
         "evaluator_names",
         "parties",
-        subtasks="IF(page > 0, array(), subtasks)",
+        "subtasks",
         metric_config=struct(
             "primary_metric",
             "metric_name",

@@ -9,21 +9,30 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from scoreloom.functions.sql import ordered_map, struct
-from scoreloom.operators import documents, reports
-from scoreloom.operators.leaderboards import EVAL_KEY
-from scoreloom.operators.relational import aggregate, lookup, project, side_by_side
+from scoreloom.operators import documents, headlines, reports
+from scoreloom.operators.relational import aggregate, project, side_by_side
 from scoreloom.plans.serving import Serving
 from scoreloom.plans.snapshots import Snapshot
 from scoreloom.runtime.scratch import store
 from scoreloom.runtime.threads import concurrently
+from scoreloom.sinks.fragments import write_fragments
 
+# Where each document lies in a snapshot.
+LOCATIONS = {
+    "manifest": "manifest.json",
+    "headline": "headline",
+    "hierarchy": "hierarchy",
+    "comparison_index": "comparison_index",
+    "benchmark_index": "benchmark_index.json",
+}
 
-def write_manifest(serving: Serving, snapshot: Snapshot, ignored: DataFrame) -> DataFrame:
-    """The corpus counts, the sources left out, and how well the party flag is filled."""
+
+def write_manifest(serving: Serving, snapshot: Snapshot, about: DataFrame) -> DataFrame:
+    """The corpus counts, how well the party flag is filled, and the one row of ``about``."""
     counts = serving.manifest
     flags = reports.verified_flag_coverage(serving.corpus.facts, serving.corpus.aggregator)
     by_group = ordered_map("source_group", struct(*flags.drop("source_group").columns))
-    manifest = side_by_side(counts, aggregate(flags, [], verified_flag_coverage=by_group), ignored)
+    manifest = side_by_side(counts, aggregate(flags, [], verified_flag_coverage=by_group), about)
     return snapshot.write_document("manifest", manifest).select(*counts.columns)
 
 
@@ -39,52 +48,58 @@ def write_signal_headlines(serving: Serving, snapshot: Snapshot) -> DataFrame:
     return rows
 
 
-def write_rollups(serving: Serving, snapshot: Snapshot) -> DataFrame:
+def write_rollups(serving: Serving, snapshot: Snapshot, labelled: bool) -> DataFrame:
+    """The ranked lists; if ``labelled``, with routes and the names from the dimensions."""
     rows = serving.headline_rollups
+    if labelled:
+        names = serving.fetch("corpus.models_dim", "corpus.composites_dim")
+        rows = headlines.with_labels(rows, *names)
     written = snapshot.write_document("headline/rollups", rows, "dimension", "position")
     return written.drop("snapshot_id")
 
 
 def write_comparison_index(serving: Serving, snapshot: Snapshot, labelled: bool) -> DataFrame:
     """The leaderboards per eval; if ``labelled``, with the names from the dimensions."""
-    comparison, corpus = serving.comparison_index, serving.corpus
     if labelled:
-        models = project(corpus.models_dim, "model_key", "developer", model_name="display_name")
-        benchmarks = project(
-            corpus.benchmarks_dim,
-            *EVAL_KEY,
-            "category",
-            "family_id",
-            "family_name",
-            benchmark_name="display_name",
-            parent_id="IF(is_slice, parent_id, NULL)",
+        entries, models = serving.fetch("labelled_comparison_entries", "corpus.models_dim")
+        models = project(
+            models, "model_key", "developer", model_name="display_name", model_family="family"
         )
-        entries = lookup(documents.comparison_entries(comparison, models), benchmarks, EVAL_KEY)
     else:
-        entries = documents.comparison_entries(comparison)
-    snapshot.write_document("comparison_index/evals", entries, "eval_route", "page")
+        entries, models = serving.comparison_entries, None
+    comparison = serving.comparison_index
+    fragments = documents.comparison_fragments(snapshot.stamp(entries), comparison, models)
+    write_fragments(fragments, snapshot.folder, "comparison_index/evals")
     return comparison
 
 
 def write_peer_index(serving: Serving, snapshot: Snapshot) -> DataFrame:
-    entries = documents.peer_entries(serving.comparison_index)
-    snapshot.write_document("comparison_index/models", entries, "model_route", "page")
+    fragments = documents.peer_fragments(snapshot.stamp(serving.comparison_index))
+    write_fragments(fragments, snapshot.folder, "comparison_index/models")
     return serving.comparison_index
 
 
 def write_benchmark_index(serving: Serving, snapshot: Snapshot) -> DataFrame:
-    entries = documents.benchmark_entries(serving.benchmark_index)
-    snapshot.write_document("benchmark_index", entries, "benchmark_key", "page")
+    fragments = documents.benchmark_fragments(snapshot.stamp(serving.benchmark_index))
+    write_fragments(fragments, snapshot.folder, "benchmark_index")
     return serving.benchmark_index
 
 
 def write_hierarchy(serving: Serving, snapshot: Snapshot) -> DataFrame:
-    """The family tree with its statistics and cross-suite index. Returns the family entries."""
+    """The family tree with its statistics and cross-suite index. Returns the families."""
 
     def families() -> DataFrame:
-        parts = serving.fetch("hierarchy_families", "family_composites", "benchmark_nodes")
-        entries = documents.family_entries(*parts)
-        return snapshot.write_document("hierarchy/families", entries, "family_key", "page")
+        rows, *parts = serving.fetch(
+            "hierarchy_families",
+            "family_composites",
+            "benchmark_nodes",
+            "node_metrics",
+            "hierarchy_slices",
+        )
+        rows = store(rows, "families")
+        fragments = documents.family_fragments(snapshot.stamp(rows), *parts)
+        write_fragments(fragments, snapshot.folder, "hierarchy/families")
+        return rows
 
     def cross_suite() -> DataFrame:
         rows = serving.cross_suite_index
@@ -98,16 +113,16 @@ def write_hierarchy(serving: Serving, snapshot: Snapshot) -> DataFrame:
     return concurrently(serving.spark, families, cross_suite, statistics)[0]
 
 
-def write_all(serving: Serving, snapshot: Snapshot, ignored: DataFrame) -> None:
+def write_all(serving: Serving, snapshot: Snapshot, about: DataFrame) -> None:
     """Write the manifest, headline, hierarchy, comparison index and benchmark index."""
     writers = (
         write_hierarchy,
         partial(write_comparison_index, labelled=True),
         write_peer_index,
         write_benchmark_index,
-        write_rollups,
+        partial(write_rollups, labelled=True),
         write_signal_headlines,
         write_reproducibility_headline,
-        partial(write_manifest, ignored=ignored),
+        partial(write_manifest, about=about),
     )
     concurrently(serving.spark, *(partial(write, serving, snapshot) for write in writers))

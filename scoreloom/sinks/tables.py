@@ -9,6 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from scoreloom.runtime import folders
 from scoreloom.runtime.threads import concurrently
@@ -18,6 +19,9 @@ from scoreloom.sources.files import read_parquet
 TABLE_SUFFIX = ".parquet"
 DOCUMENT_SUFFIX = ".json"
 
+# Spark's default would cut times to milliseconds.
+_JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 
 def table_path(folder: str, name: str) -> str:
     return folders.join(folder, name + TABLE_SUFFIX)
@@ -69,6 +73,13 @@ def write_document(
     Null fields are written out, because null often means that a check does not apply.
     """
     spark, path = entries.sparkSession, document_path(folder, name)
-    writer = marking_writer(_sorted(entries, sort_by)).option("ignoreNullFields", False)
-    write_or_replace(spark, path, writer.json)
-    return spark.read.schema(entries.schema).json(folders.escape_glob(path))
+    writer = marking_writer(_sorted(entries, sort_by))
+    write_or_replace(spark, path, writer.options(ignoreNullFields=False, **_JSON_TIMES).json)
+    return read_document(spark, folder, name, entries.schema)
+
+
+def read_document(
+    spark: SparkSession, folder: str, name: str, schema: StructType | str
+) -> DataFrame:
+    reader = spark.read.schema(schema).options(**_JSON_TIMES)
+    return reader.json(folders.escape_glob(document_path(folder, name)))
