@@ -21,8 +21,10 @@ from scoreloom.plans import publishing, warehouse
 from scoreloom.plans.snapshots import Snapshot
 from scoreloom.plans.warehouse import STAGES, BuildOptions
 from scoreloom.runtime.session import start_session
+from scoreloom.sinks.replacing import superseded_copies
 from scoreloom.sinks.tables import write_table
 from scoreloom.sources.records import IGNORED_SOURCES, SourceChoice, list_sources, read_record_files
+from scoreloom.sources.registry import ALIAS_TABLE, read_registry_table
 from scoreloom.streaming.sources import Pace
 
 OK, CHECK_FAILED, UNUSABLE = 0, 1, 2
@@ -50,6 +52,18 @@ def _build(args: argparse.Namespace) -> int:
     return OK
 
 
+def _apply_aliases(args: argparse.Namespace) -> int:
+    spark = _session()
+    options = BuildOptions(
+        args.warehouse, checkpoint_dir=args.checkpoints, snapshot_id=args.snapshot_id
+    )
+    aliases = read_registry_table(spark, args.registry, ALIAS_TABLE)
+    changes = warehouse.apply_aliases(spark, options, aliases).groupBy("change").count()
+    for change, count in sorted(changes.collect()):
+        print(f"{change:<10}{count}")
+    return OK
+
+
 def _gate(args: argparse.Namespace) -> int:
     checks = publishing.gate(Snapshot.at(_session(), args.folder)).collect()
     for check in checks:
@@ -63,6 +77,12 @@ def _publish(args: argparse.Namespace) -> int:
     return OK
 
 
+def _superseded(args: argparse.Namespace) -> int:
+    for copy in superseded_copies(_session(), args.folder, args.keep):
+        print(copy)
+    return OK
+
+
 def _sources(args: argparse.Namespace) -> int:
     sources = list_sources(read_record_files(_session(), args.input), _source_choice(args))
     sources.orderBy("source_config").show(args.rows, truncate=False)
@@ -129,6 +149,12 @@ def _parser() -> argparse.ArgumentParser:
 
     _add_build_options(command("build", _build, "build a snapshot, or some of its stages"))
 
+    rekey = command("apply-aliases", _apply_aliases, "bring a snapshot up to date with new aliases")
+    rekey.add_argument("--warehouse", required=True)
+    rekey.add_argument("--registry", required=True, help="the folder with the newer alias table")
+    rekey.add_argument("--checkpoints", help="where the snapshot's stages were saved")
+    rekey.add_argument("--snapshot-id", help="by default the newest")
+
     gate = command("gate", _gate, "check a written snapshot")
     gate.add_argument("folder", help="a snapshot, or a warehouse to check the newest of")
 
@@ -136,6 +162,10 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--warehouse", required=True)
     publish.add_argument("--target", required=True)
 
+    superseded = command("superseded", _superseded, "list the replaced outputs that may be removed")
+    superseded.add_argument("folder", help="a warehouse, a publishing target or any other output")
+    superseded.add_argument("--keep", type=int, default=0, help="spare the newest N of each output")
+
     sources = command("sources", _sources, "list the sources of a delivery")
     sources.add_argument("--input", required=True)
     sources.add_argument("--rows", type=int, default=200, help="how many to print")

@@ -4,7 +4,7 @@ The work is done on the distinct spellings of each source, not on the results. T
 meet the outcome in one join for each set of names that were resolved together.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -82,17 +82,12 @@ def spelling_key(entity_types: Sequence[str]) -> list[str]:
     return ["source_config", *(f"{kind}_raw" for kind in entity_types)]
 
 
-def count_spellings(records: DataFrame, entity_types: Sequence[str]) -> DataFrame:
-    """The combinations of a source and raw names that occur, each with its ``result_count``."""
-    key = spelling_key(entity_types)
-    return aggregate(result_rows(records, key), key, result_count="count(*)")
-
-
 def resolve_spellings(
-    records: DataFrame, aliases: DataFrame, entity_types: Sequence[str]
+    results: DataFrame, aliases: DataFrame, entity_types: Sequence[str]
 ) -> DataFrame:
-    """The ``count_spellings`` of the records, with their ids and strategies."""
-    return resolve(count_spellings(records, entity_types), aliases, entity_types)
+    """Each combination of a source and raw names, with its ``result_count``, ids and strategies."""
+    counted = aggregate(results, spelling_key(entity_types), result_count="count(*)")
+    return resolve(counted, aliases, entity_types)
 
 
 def in_companion_groups(entity_types: Sequence[str]) -> list[list[str]]:
@@ -101,18 +96,10 @@ def in_companion_groups(entity_types: Sequence[str]) -> list[list[str]]:
     return list(filter(None, groups))
 
 
-def attach(
-    results: DataFrame,
-    spellings: DataFrame,
-    entity_types: Sequence[str],
-    enrich: Callable[[DataFrame], DataFrame] = lambda spellings: spellings,
-) -> DataFrame:
-    """Join stored, resolved spellings to the results: by broadcast if they are few, else salted.
-
-    ``enrich`` may add columns to the spellings first, but no rows.
-    """
-    known = broadcast_like(enrich(spellings).drop("result_count"), spellings)
+def attach(results: DataFrame, spellings: DataFrame, entity_types: Sequence[str]) -> DataFrame:
+    """Join stored, resolved spellings to the results: by broadcast if they are few, else salted."""
     hot = HotKeys.of_lookup(spellings, spelling_key(entity_types), "result_count")
+    known = broadcast_like(spellings.drop("result_count"), spellings)
     return hot.lookup(results, known, RESULT_KEY)
 
 
@@ -120,7 +107,8 @@ def missed_names(records: DataFrame, aliases: DataFrame, entity_types: Sequence[
     """Per entity type and raw name, the ``miss_count`` of results in which it stays unresolved."""
 
     def counted_names(kinds: list[str]) -> DataFrame:
-        return by_entity_type(resolve_spellings(records, aliases, kinds), kinds, "result_count")
+        resolved = resolve_spellings(result_rows(records, spelling_key(kinds)), aliases, kinds)
+        return by_entity_type(resolved, kinds, "result_count")
 
     names = stack_up(*map(counted_names, in_companion_groups(entity_types)))
     misses = names.where("canonical_id IS NULL AND trim(raw_name) <> ''")

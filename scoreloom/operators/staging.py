@@ -5,15 +5,13 @@ lost for being unknown to the registry. All keys are worked out on two tables of
 spellings; the results themselves are joined only twice.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from scoreloom.functions import ids
-from scoreloom.functions.sql import quote
+from scoreloom.functions.sql import first_case, quote
 from scoreloom.operators import composites, lineage, resolution
-from scoreloom.operators.relational import aggregate, extend, lookup, with_group_measures
-from scoreloom.operators.results import result_rows
+from scoreloom.operators.relational import aggregate, extend, lookup, project, with_group_measures
+from scoreloom.operators.results import RESULT_KEY
 
 # The source that republishes others' scores and marks those that developers reported themselves.
 AGGREGATOR_SOURCE = "score-hub"
@@ -24,25 +22,30 @@ STAGING_INPUTS = ("source_config", "model_raw", "benchmark_raw", "metric_raw", "
 _MODEL = ("model",)
 _SUBJECT = ("benchmark", "metric")
 
+# The result columns that the two tables of spellings are made from.
+MODEL_INPUTS = tuple(resolution.spelling_key(_MODEL))
+SUBJECT_INPUTS = (*resolution.spelling_key(_SUBJECT), "score")
+
+IDENTITY = ("model_key", "benchmark_key", "slice_key", "metric_key")
+
 
-def resolve_models(records: DataFrame, aliases: DataFrame, claims: DataFrame) -> DataFrame:
+def resolve_models(results: DataFrame, aliases: DataFrame, claims: DataFrame) -> DataFrame:
     """Each source's model names with their ids, and the source's composite."""
-    resolved = resolution.resolve_spellings(records, aliases, _MODEL)
+    resolved = resolution.resolve_spellings(results, aliases, _MODEL)
     return composites.with_composite(resolved, claims)
 
 
-def _with_model_keys(models: DataFrame, roots: DataFrame) -> DataFrame:
+def with_model_keys(models: DataFrame, roots: DataFrame) -> DataFrame:
     """Add ``model_key``, under which all variants and quantisations of a model count as one."""
     rooted = lineage.with_root(models, roots)
     return extend(rooted, model_key="coalesce(root_id, model_raw)").drop("root_id", "hops")
 
 
-def resolve_subjects(records: DataFrame, aliases: DataFrame) -> DataFrame:
+def resolve_subjects(results: DataFrame, aliases: DataFrame) -> DataFrame:
     """Each source's pairs of a benchmark name and a metric name, with their ids and keys."""
-    key = resolution.spelling_key(_SUBJECT)
     pairs = aggregate(
-        result_rows(records, [*key, "score"]),
-        key,
+        results,
+        resolution.spelling_key(_SUBJECT),
         result_count="count(*)",
         any_share="bool_or(score >= 0 AND score <= 1)",
     )
@@ -53,7 +56,7 @@ def resolve_subjects(records: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
-def _with_subject_context(subjects: DataFrame) -> DataFrame:
+def with_subject_context(subjects: DataFrame) -> DataFrame:
     """Add what only the whole corpus can tell about each pair of ``resolve_subjects``.
 
     ``slice_key`` is set where several names, case aside, resolve to one benchmark: these are its
@@ -74,23 +77,36 @@ def _with_subject_context(subjects: DataFrame) -> DataFrame:
 
 
 def with_keys(
-    results: DataFrame,
-    models: DataFrame,
-    roots: DataFrame,
-    subjects: DataFrame,
-    aggregator: str = AGGREGATOR_SOURCE,
+    results: DataFrame, models: DataFrame, subjects: DataFrame, aggregator: str = AGGREGATOR_SOURCE
 ) -> DataFrame:
     """Add the keys, the reporting ``party`` and the comparability ``group_id`` to results.
 
-    ``models`` and ``subjects`` are the stored outputs of ``resolve_models`` and
-    ``resolve_subjects``. What a record claims about its own independence is not trusted: a score is
-    first-party only if the aggregator says that it took the developer's word for it.
+    ``models`` and ``subjects`` are the stored outputs of ``with_model_keys`` and
+    ``with_subject_context``. What a record claims about its own independence is not trusted: a
+    score is first-party only if the aggregator says that it took the developer's word for it.
     """
-    keyed = resolution.attach(results, models, _MODEL, partial(_with_model_keys, roots=roots))
-    keyed = resolution.attach(keyed, subjects, _SUBJECT, _with_subject_context)
+    keyed = resolution.attach(resolution.attach(results, models, _MODEL), subjects, _SUBJECT)
     self_reported = f"source_config = {quote(aggregator)} AND raw_verified = 'false'"
     return extend(
         keyed,
         party=f"IF({self_reported}, 'first_party', 'third_party')",
         group_id=ids.group_id("model_key", "benchmark_key", "slice_key", "metric_key"),
     )
+
+
+def identity_changes(old_facts: DataFrame, new_facts: DataFrame) -> DataFrame:
+    """Each result that is a fact in either table, with its keys in both and what has changed."""
+    old_keys = {f"old_{key}": key for key in IDENTITY}
+    old = project(old_facts, *RESULT_KEY, **old_keys, was_fact="true")
+    new = project(new_facts, *RESULT_KEY, *IDENTITY, is_fact="true")
+    is_same = " AND ".join(f"{old_key} <=> {key}" for old_key, key in old_keys.items())
+    change = first_case(
+        [
+            ("was_fact IS NULL", "'added'"),
+            ("is_fact IS NULL", "'removed'"),
+            (is_same, "'unchanged'"),
+        ],
+        otherwise="'rekeyed'",
+    )
+    both = old.join(new, list(RESULT_KEY), "full")
+    return project(both, *RESULT_KEY, *old_keys, *IDENTITY, change=change)

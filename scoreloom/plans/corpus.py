@@ -20,7 +20,7 @@ from scoreloom.operators.results import ALL_COLUMNS, RESULT_KEY, result_rows
 from scoreloom.operators.skew import HotKeys
 from scoreloom.plans.curation import Curation
 from scoreloom.plans.delivery import Delivery
-from scoreloom.plans.details import EVERYTHING, KEYS
+from scoreloom.plans.details import EVERYTHING, KEYS, PAYLOAD
 from scoreloom.plans.tables import Definition, Tables, reused_table, table
 from scoreloom.runtime.scratch import store
 from scoreloom.runtime.sizing import spread_out
@@ -42,13 +42,14 @@ class Corpus(Tables):
     """The tables that follow from a set of records and the curated knowledge about them.
 
     ``details`` names the columns that the facts carry; see ``scoreloom.plans.details``. What is
-    left out is neither read from the records nor shuffled. ``records`` may be a function, which is
-    only called if some table needs them.
+    left out is neither read from the records nor shuffled. If the details include the whole
+    payload, only ``detailed_facts`` and the fact table have it. ``records`` may be a function,
+    which is only called if some table needs them.
     """
 
     def __init__(
         self,
-        records: DataFrame | Definition,
+        records: DataFrame | Definition | None,
         curation: Curation,
         details: Iterable[str] = EVERYTHING,
         aggregator: str = staging.AGGREGATOR_SOURCE,
@@ -57,6 +58,7 @@ class Corpus(Tables):
         self._records = records
         self.curation = curation
         self.details = tuple(dict.fromkeys([*KEYS, *details]))
+        self.payload = PAYLOAD if set(PAYLOAD) <= set(self.details) else ()
         self.reporters = [kind for kind in ("org", "harness") if f"{kind}_id" in self.details]
         self.aggregator = aggregator
 
@@ -89,9 +91,21 @@ class Corpus(Tables):
         return rows
 
     def _spellings(self, kinds: Sequence[str]) -> DataFrame:
-        resolved = resolution.resolve_spellings(self.records, self.curation.entity_aliases, kinds)
+        names = self._result_columns(resolution.spelling_key(kinds))
+        resolved = resolution.resolve_spellings(names, self.curation.entity_aliases, kinds)
         return store(resolved, "spellings")
 
+    def _result_columns(self, columns: Sequence[str]) -> DataFrame:
+        """From the results if they are stored, and else straight from the records' leaves."""
+        if "results" in self.shelf.also_reused:
+            return self.results.select(*columns)
+        return result_rows(self.records, columns)
+
+    def _with_payload(self, facts: DataFrame) -> DataFrame:
+        if not self.payload:
+            return facts
+        return facts.join(self._result_columns([*RESULT_KEY, *self.payload]), list(RESULT_KEY))
+
     @table
     def sources(self) -> DataFrame:
         return composites.count_sources(self.records)
@@ -103,11 +117,20 @@ class Corpus(Tables):
     @reused_table
     def model_spellings(self) -> DataFrame:
         aliases, claims = self.curation.fetch("entity_aliases", "source_claims")
-        return staging.resolve_models(self.records, aliases, claims)
+        return staging.resolve_models(self._result_columns(staging.MODEL_INPUTS), aliases, claims)
+
+    @reused_table
+    def model_keys(self) -> DataFrame:
+        return staging.with_model_keys(*self.fetch("model_spellings", "curation.model_roots"))
 
     @reused_table
     def subject_spellings(self) -> DataFrame:
-        return staging.resolve_subjects(self.records, self.curation.entity_aliases)
+        names = self._result_columns(staging.SUBJECT_INPUTS)
+        return staging.resolve_subjects(names, self.curation.entity_aliases)
+
+    @reused_table
+    def subject_keys(self) -> DataFrame:
+        return staging.with_subject_context(self.subject_spellings)
 
     @shared_property
     def reporter_spellings(self) -> DataFrame | None:
@@ -121,15 +144,10 @@ class Corpus(Tables):
 
     @table
     def staged_results(self) -> DataFrame:
-        results, models, roots, subjects, reporters, metrics = self.fetch(
-            "results",
-            "model_spellings",
-            "curation.model_roots",
-            "subject_spellings",
-            "reporter_spellings",
-            "curation.canonical_metrics",
+        results, models, subjects, reporters, metrics = self.fetch(
+            "results", "model_keys", "subject_keys", "reporter_spellings", "curation.canonical_metrics"
         )
-        staged = staging.with_keys(results, models, roots, subjects, self.aggregator)
+        staged = staging.with_keys(results.drop(*self.payload), models, subjects, self.aggregator)
         staged = metric_metadata.with_scales(staged, metrics)
         if "metric_kind" in self.details:
             staged = metric_metadata.with_kinds(staged, metrics)
@@ -144,7 +162,12 @@ class Corpus(Tables):
 
     @reused_table
     def facts(self) -> DataFrame:
-        return self.cleaned_results.selectExpr(*self.details)
+        carried = (name for name in self.details if name not in self.payload)
+        return self.cleaned_results.selectExpr(*carried)
+
+    @table
+    def detailed_facts(self) -> DataFrame:
+        return self._with_payload(self.facts)
 
     @table
     def drop_report(self) -> DataFrame:
@@ -183,7 +206,8 @@ class Corpus(Tables):
 
     @table
     def fact_table(self) -> DataFrame:
-        return dimensions.fact_table(*self.fetch("documented_facts", "group_signals", "hot_groups"))
+        parts = self.fetch("documented_facts", "group_signals", "hot_groups")
+        return self._with_payload(dimensions.fact_table(*parts))
 
     @table
     def reported_benchmarks(self) -> DataFrame:

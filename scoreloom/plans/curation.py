@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.operators import cards, composites, lineage, taxonomy
+from scoreloom.operators.relational import side_by_side
 from scoreloom.plans.tables import Shelf, Tables, reused_table, table
 from scoreloom.runtime.threads import concurrently
-from scoreloom.sources.cards import load_cards, read_card_files
-from scoreloom.sources.registry import read_registry_table, require_aliases
+from scoreloom.sources.cards import cards_modified_at, load_cards, read_card_files
+from scoreloom.sources.files import as_input, newest_modification
+from scoreloom.sources.registry import SCHEMAS, read_registry_table, require_aliases
 
 
 def _registry_table(name: str):
@@ -23,7 +25,7 @@ class Curation(Tables):
     def __init__(
         self,
         spark: SparkSession,
-        registry_dir: str,
+        registry_dir: str | None,
         cards_dir: str | None = None,
         shelf: Shelf | None = None,
     ):
@@ -52,6 +54,15 @@ class Curation(Tables):
             ),
         )
 
+    @table
+    def origins(self) -> DataFrame:
+        """One row that tells where the cards and the registry lie, and when they last changed."""
+        registry = newest_modification(self.spark, self.registry_dir, SCHEMAS)
+        return side_by_side(
+            as_input(cards_modified_at(self.spark, self.cards_dir), "cards", self.cards_dir),
+            as_input(registry, "registry", self.registry_dir),
+        )
+
     @table
     def model_roots(self) -> DataFrame:
         return lineage.find_roots(self.canonical_models)

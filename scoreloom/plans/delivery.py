@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.errors import InputError
-from scoreloom.functions.sql import text_array
-from scoreloom.operators.relational import project
+from scoreloom.functions.sql import sorted_set, text_array
+from scoreloom.operators.relational import aggregate, project, side_by_side
 from scoreloom.plans.tables import Shelf, Tables, reused_table, table
 from scoreloom.sources import records
-from scoreloom.sources.files import empty_table
+from scoreloom.sources.files import as_input, empty_table, newest_modification
 from scoreloom.sources.records import SourceChoice
 
 
@@ -65,3 +65,19 @@ class Delivery(Tables):
     def ignored_sources(self) -> DataFrame:
         """One row with the list of the sources that are left out on purpose."""
         return project(self.spark.range(1), ignored_sources=text_array(sorted(self.choice.ignored)))
+
+    @table
+    def receipt(self) -> DataFrame:
+        """One row: the sources on offer, those ignored, and where and how new the records are."""
+        if self.from_files:
+            offered = records.with_source(self.files)
+            newest = aggregate(self.files, [], modified_at="max(modified_at)")
+        else:
+            offered = records.read_records(self.spark, self.input_dir)
+            newest = newest_modification(self.spark, self.input_dir, [records.RECORD_TABLE])
+        usable = offered.where(f"NOT {self.choice.is_ignored()}")
+        return side_by_side(
+            aggregate(usable, [], sources=sorted_set("source_config")),
+            self.ignored_sources,
+            as_input(newest, "records", self.input_dir),
+        )

@@ -106,3 +106,21 @@ EVERYTHING = (
     "sandbox_json",
     "generation_details_json",
 )
+
+# What the fact table only passes on. These columns join the facts after every key and signal has
+# been worked out, so prompts and JSON text are not carried through all the steps before.
+PAYLOAD = (
+    *FLATTENED,
+    *TIMES,
+    "result_id",
+    "given_result_id",
+    "library_name",
+    "library_version",
+    "source_name",
+    "org_url",
+    "declared_relationship",
+    "inference_platform",
+    "inference_engine",
+    "sandbox_json",
+    "generation_details_json",
+)

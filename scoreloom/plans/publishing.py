@@ -1,9 +1,11 @@
 """Checking a snapshot and publishing it, under its own name and as 'latest'."""
 
-import hashlib
-from collections.abc import Iterator
+import posixpath
+import shutil
+import uuid
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.errors import SnapshotError
@@ -11,11 +13,14 @@ from scoreloom.operators import gates
 from scoreloom.plans.snapshots import Snapshot
 from scoreloom.runtime import folders
 from scoreloom.runtime.threads import concurrently
-from scoreloom.sinks.replacing import write_or_replace
-from scoreloom.sinks.tables import DOCUMENT_SUFFIX, TABLE_SUFFIX, marking_writer, table_writer
+from scoreloom.runtime.workers import Batches, map_batches, open_folder
+from scoreloom.sinks.replacing import swap_in
+from scoreloom.sources.trees import list_tree
 
 LATEST = "latest"
 
+_COPY_BUFFER_BYTES = 8 << 20
+
 
 def gate(snapshot: Snapshot) -> DataFrame:
     """The outcome of every check on the snapshot's written fact table."""
@@ -25,57 +30,40 @@ def gate(snapshot: Snapshot) -> DataFrame:
 def publish(spark: SparkSession, warehouse_dir: str, target_dir: str) -> Snapshot:
     """Copy the warehouse's newest snapshot to the target, and make 'latest' equal to it.
 
-    'latest' is replaced as a whole, so readers never see a mixture of two snapshots. A copy that
-    is already current is left alone.
+    The snapshot has to be sealed. Its files keep their names and bytes, and each copy appears as a
+    whole, so readers never see a mixture of two snapshots. A copy that is current is left alone.
     """
     snapshot = Snapshot.find(spark, warehouse_dir)
-    datasets = folders.complete_datasets(spark, snapshot.folder, levels=2)
-    if not datasets:
-        raise SnapshotError(f"{snapshot.folder} holds nothing to publish")
-    if unfinished := sorted(set(_datasets_in(spark, snapshot.folder)) - datasets.keys()):
-        raise SnapshotError(f"the build of {snapshot.folder} did not finish {unfinished}")
-    place = partial(_place_copy, snapshot, datasets, target_dir)
-    concurrently(spark, partial(place, snapshot.id.folder_name), partial(place, LATEST))
+    seal = snapshot.require_sealed()
+    copies = (folders.join(target_dir, name) for name in (snapshot.id.folder_name, LATEST))
+    if outdated := [copy for copy in copies if not folders.exists(spark, folders.join(copy, seal))]:
+        files = list_tree(spark, snapshot.folder, [*snapshot.datasets(), seal])
+        copy_into = partial(_copy_snapshot, snapshot, seal, files)
+        concurrently(spark, *(partial(swap_in, spark, copy, copy_into) for copy in outdated))
     return Snapshot(spark, target_dir, snapshot.id)
 
 
-def _datasets_in(spark: SparkSession, folder: str) -> Iterator[str]:
-    for name in folders.subfolders(spark, folder):
-        if name.endswith((TABLE_SUFFIX, DOCUMENT_SUFFIX)):
-            yield name
-        elif not name.startswith("_"):
-            inner = _datasets_in(spark, folders.join(folder, name))
-            yield from (folders.join(name, dataset) for dataset in inner)
-
-
-def _place_copy(snapshot: Snapshot, datasets: dict[str, int], target_dir: str, name: str) -> None:
-    spark, destination = snapshot.spark, folders.join(target_dir, name)
-    edition = hashlib.sha256(repr((str(snapshot.id), datasets)).encode()).hexdigest()[:16]
-    marker = f"_EDITION_{edition}"
-    if folders.exists(spark, folders.join(destination, marker)):
-        return
-
-    def copy_into(folder: str) -> None:
-        paths = [(folders.join(snapshot.folder, at), folders.join(folder, at)) for at in datasets]
-        concurrently(spark, *(partial(_copy, spark, *pair) for pair in paths))
-        folders.touch(spark, folders.join(folder, marker))
-
-    write_or_replace(spark, destination, copy_into)
-
-
-def _copy(spark: SparkSession, source: str, destination: str) -> None:
-    """Copy a dataset on the executors without a shuffle. Every file that results is in order."""
-    source = folders.escape_glob(source)
-    if source.endswith(TABLE_SUFFIX):
-        table_writer(_in_file_order(spark.read.parquet(source))).parquet(destination)
-    else:
-        marking_writer(_in_file_order(spark.read.text(source))).text(destination)
-        for name in folders.files(spark, destination):
-            if name.endswith(".txt"):
-                part = folders.join(destination, name)
-                folders.rename(spark, part, part.removesuffix(".txt") + DOCUMENT_SUFFIX)
-
-
-def _in_file_order(rows: DataFrame) -> DataFrame:
-    place = "(_metadata.file_name, _metadata.file_block_start, monotonically_increasing_id())"
-    return rows.selectExpr("*", f"{place} AS _place").sortWithinPartitions("_place").drop("_place")
+def _copy_snapshot(snapshot: Snapshot, seal: str, files: DataFrame, folder: str) -> None:
+    spark = snapshot.spark
+    tasks = min(files.count(), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    source, target = folders.uri(spark, snapshot.folder), folders.uri(spark, folder)
+    copy = partial(_copy_files, source=source, target=target)
+    map_batches(files.repartition(tasks), copy, "file_path string").count()
+    if snapshot.require_sealed() != seal:
+        raise SnapshotError(f"{snapshot.folder} was rebuilt while it was being copied")
+
+
+def _copy_files(batches: Batches, source: str, target: str) -> Batches:
+    originals, copies = open_folder(source), open_folder(target)
+    for batch in batches:
+        for path in batch["file_path"].to_pylist():
+            # Two attempts of a task may run at once, so each writes under a hidden name of its own.
+            draft = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}")
+            copies.create_dir(posixpath.dirname(path))
+            with (
+                originals.open_input_stream(path, compression=None) as original,
+                copies.open_output_stream(draft, compression=None) as copy,
+            ):
+                shutil.copyfileobj(original, copy, _COPY_BUFFER_BYTES)
+            copies.move(draft, path)
+        yield pa.record_batch({"file_path": batch["file_path"]})

@@ -1,6 +1,7 @@
 """From the canonical tables to what readers see: leaderboards, views, indexes and the hierarchy."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,8 +18,11 @@ from scoreloom.operators import (
     result_views,
 )
 from scoreloom.plans.corpus import Corpus
+from scoreloom.plans.curation import Curation
 from scoreloom.plans.details import EVERYTHING
-from scoreloom.plans.tables import Tables, reused_table, table
+from scoreloom.plans.snapshots import CANONICAL_TABLES, CONTEXT_TABLES, Snapshot
+from scoreloom.plans.tables import Shelf, Tables, reused_table, table
+from scoreloom.runtime.threads import concurrently
 
 
 class Serving(Tables):
@@ -35,6 +39,26 @@ class Serving(Tables):
     ) -> "Serving":
         return cls(Corpus.open(spark, data_dir, details))
 
+    @classmethod
+    def of_snapshot(cls, snapshot: Snapshot, shelf: Shelf) -> "Serving":
+        """Serve from a snapshot's own tables. No input and no saved stage is needed."""
+        names = [*CANONICAL_TABLES, *CONTEXT_TABLES]
+        reads = concurrently(snapshot.spark, *(partial(snapshot.read, name) for name in names))
+        saved = {name: rows.drop("snapshot_id") for name, rows in zip(names, reads)}
+        curation = Curation(snapshot.spark, registry_dir=None, shelf=shelf)
+        corpus = Corpus(None, curation, aggregator=saved["account"].first().aggregator)
+        for name, rows in saved.items():
+            setattr(curation if hasattr(Curation, name) else corpus, name, rows)
+
+        corpus.facts = corpus.detailed_facts = corpus.documented_facts = corpus.fact_table
+        corpus.appearances = corpus.described_appearances = corpus.benchmarks_dim
+        benchmarks = corpus.benchmarks_dim.withColumnRenamed("benchmark_key", "benchmark_id")
+        place = ("benchmark_id", "display_name", "family_id", "is_slice", "parent_id")
+        curation.categories = benchmarks.select("benchmark_id", "category").distinct()
+        curation.known_benchmarks = benchmarks.select(*place).distinct()
+        curation.benchmarks_with_families = curation.known_benchmarks
+        return cls(corpus)
+
     # Leaderboards
 
     @reused_table
@@ -67,7 +91,7 @@ class Serving(Tables):
             *self.fetch(
                 "ranked_cells",
                 "cell_signals",
-                "corpus.facts",
+                "corpus.detailed_facts",
                 "corpus.described_appearances",
                 "corpus.models_dim",
                 "corpus.metrics_dim",
@@ -78,7 +102,7 @@ class Serving(Tables):
 
     @table
     def model_evidence(self) -> DataFrame:
-        return model_views.evidence(self.corpus.facts)
+        return model_views.evidence(self.corpus.detailed_facts)
 
     @table
     def model_top_scores(self) -> DataFrame:
@@ -116,7 +140,8 @@ class Serving(Tables):
 
     @table
     def eval_sources(self) -> DataFrame:
-        return eval_views.sources(self.evals, self.primary_boards, self.cells, self.corpus.facts)
+        facts = self.corpus.detailed_facts
+        return eval_views.sources(self.evals, self.primary_boards, self.cells, facts)
 
     @table
     def evals_view(self) -> DataFrame:
@@ -144,6 +169,15 @@ class Serving(Tables):
     def comparison_index(self) -> DataFrame:
         return indexes.with_ranks(self.board_cells)
 
+    @table
+    def comparison_entries(self) -> DataFrame:
+        return documents.comparison_entries(self.comparison_index)
+
+    @reused_table
+    def labelled_comparison_entries(self) -> DataFrame:
+        names = ("comparison_entries", "corpus.described_appearances", "corpus.composites_dim")
+        return documents.with_eval_labels(*self.fetch(*names))
+
     @reused_table
     def benchmark_appearances(self) -> DataFrame:
         return indexes.benchmark_appearances(
@@ -201,14 +235,16 @@ class Serving(Tables):
         return documents.benchmark_nodes(
             *self.fetch(
                 "hierarchy_benchmarks",
-                "hierarchy_slices",
-                "cells",
                 "corpus.described_appearances",
                 "eval_signals",
-                "corpus.metrics_dim",
+                "family_composites",
             )
         )
 
+    @table
+    def node_metrics(self) -> DataFrame:
+        return documents.node_metrics(self.cells, self.corpus.metrics_dim)
+
     @table
     def cross_suite_index(self) -> DataFrame:
         return hierarchy.cross_suite(self.family_roots)
@@ -249,7 +285,6 @@ class Serving(Tables):
             *self.fetch(
                 "results_view",
                 "corpus.fact_table",
-                "corpus.group_signals",
                 "corpus.models_dim",
                 "corpus.described_appearances",
                 "corpus.composites_dim",
@@ -259,9 +294,13 @@ class Serving(Tables):
     @table
     def nested_models(self) -> DataFrame:
         return nested_views.models(
-            *self.fetch("models_view", "corpus.models_dim", "nested_results")
+            *self.fetch("models_view", "corpus.models_dim", "nested_results", "corpus.fact_table")
         )
 
+    @table
+    def nested_organisation_scores(self) -> DataFrame:
+        return nested_views.organisation_scores(self.corpus.fact_table)
+
     @table
     def leaderboard_rows(self) -> DataFrame:
         return nested_views.leaderboard_rows(self.nested_results)

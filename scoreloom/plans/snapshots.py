@@ -1,6 +1,8 @@
 """Snapshots: the folders of a warehouse, each named after the time that it stands for."""
 
+import hashlib
 import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import NamedTuple
@@ -34,6 +36,14 @@ CANONICAL_TABLES = {
     "models_dim": Layout("models", ("model_key",)),
     "metrics_dim": Layout("canonical_metrics", ("id",)),
 }
+# The little that the views and documents need besides the canonical tables.
+CONTEXT_TABLES = {
+    "sources": Layout("context/sources", ("source_config",)),
+    "canonical_composites": Layout("context/canonical_composites", ("id",)),
+    "canonical_families": Layout("context/canonical_families", ("id",)),
+    "registry_overrides": Layout("context/registry_overrides", ("kind", "subject", "replacement")),
+    "account": Layout("context/account", ()),
+}
 VIEWS = {
     "results_view": Layout("results_view", _RESULTS_ORDER),
     "models_view": Layout("models_view", ("model_key",)),
@@ -41,10 +51,11 @@ VIEWS = {
 }
 NESTED_VIEWS = {
     "nested_results": Layout("nested/results_view", _RESULTS_ORDER),
-    "nested_models": Layout("nested/models_view", ("model_key", "page")),
-    "nested_evals": Layout("nested/evals_view", ("eval_route", "page")),
+    "nested_models": Layout("nested/models_view", ("model_key",)),
+    "nested_evals": Layout("nested/evals_view", ("eval_route",)),
+    "nested_organisation_scores": Layout("nested/organisation_scores", ("group_id", "org_key")),
 }
-LAYOUTS = {**CANONICAL_TABLES, **VIEWS, **NESTED_VIEWS}
+LAYOUTS = {**CANONICAL_TABLES, **CONTEXT_TABLES, **VIEWS, **NESTED_VIEWS}
 
 
 @dataclass(frozen=True, order=True)
@@ -126,7 +137,52 @@ class Snapshot:
             raise SnapshotError(f"{self.folder} has no complete table {name}")
         return tables.read_table(self.spark, self.folder, name)
 
+    def stamp(self, entries: DataFrame) -> DataFrame:
+        """Put the snapshot's id, as text, in front of the columns of a document's entries."""
+        return entries.selectExpr(f"{quote(str(self.id))} AS snapshot_id", "*")
+
     def write_document(self, name: str, entries: DataFrame, *sort_by: str) -> DataFrame:
         """Write a JSON document and return its entries as written."""
-        stamped = entries.selectExpr(f"{quote(str(self.id))} AS snapshot_id", "*")
-        return tables.write_document(stamped, self.folder, name, sort_by)
+        return tables.write_document(self.stamp(entries), self.folder, name, sort_by)
+
+    def read_document(self, name: str, schema: str) -> DataFrame:
+        return tables.read_document(self.spark, self.folder, name, schema)
+
+    def datasets(self) -> list[str]:
+        """The paths of all tables and documents, from the snapshot's folder."""
+        return list(_datasets_in(self.spark, self.folder))
+
+    def seal(self, only: Iterable[str] | None = None) -> None:
+        """Declare that the snapshot as it is now, or ``only`` some of its tables, belong together.
+
+        A seal is named after the files that it covers. Any later write breaks it, whoever makes it
+        and however that run ends, so a snapshot counts as unfinished until it is sealed again.
+        """
+        folders.touch(self.spark, folders.join(self.folder, self._seal_path(only)))
+
+    def require_sealed(self, only: Iterable[str] | None = None) -> str:
+        """Stop unless such a seal is intact, and return its path from the snapshot's folder."""
+        seal = self._seal_path(only)
+        if not folders.exists(self.spark, folders.join(self.folder, seal)):
+            raise SnapshotError(
+                f"{self.folder} is unfinished, or has changed since it was finished"
+            )
+        return seal
+
+    def _seal_path(self, only: Iterable[str] | None) -> str:
+        named = (LAYOUTS[table].name + tables.TABLE_SUFFIX for table in only or ())
+        parts = [
+            (dataset, folders.parts_signature(self.spark, folders.join(self.folder, dataset)))
+            for dataset in (self.datasets() if only is None else sorted(named))
+        ]
+        digest = hashlib.sha256(repr(parts).encode()).hexdigest()[:16]
+        return f"_seals/{'all' if only is None else 'some'}-{digest}"
+
+
+def _datasets_in(spark: SparkSession, folder: str) -> Iterator[str]:
+    for name in folders.subfolders(spark, folder):
+        if name.endswith((tables.TABLE_SUFFIX, tables.DOCUMENT_SUFFIX)):
+            yield name
+        elif not name.startswith("_"):
+            inner = _datasets_in(spark, folders.join(folder, name))
+            yield from (folders.join(name, dataset) for dataset in inner)
