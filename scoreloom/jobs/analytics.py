@@ -1,9 +1,9 @@
-"""Estimates and learnt models on top of the corpus."""
+"""Trends, estimates and learnt models on top of the corpus."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.jobs.common import output_folder, pick
-from scoreloom.operators import fuzzy, prediction, ratings, resolution, sketches
+from scoreloom.operators import fuzzy, prediction, ratings, resolution, sketches, trends
 from scoreloom.operators.prediction import IS_HELD_OUT, ScoreModel
 from scoreloom.operators.results import result_rows
 from scoreloom.plans.corpus import Corpus
@@ -32,6 +32,18 @@ def suggest_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     return fuzzy.suggest_aliases(missed, aliases, kinds)
 
 
+def score_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each leaderboard's records by the models' release dates, and when each was beaten."""
+    serving = Serving.open(spark, data_dir, CELLS)
+    return trends.score_frontier(*serving.fetch("cells", "curation.canonical_models"))
+
+
+def benchmark_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how alike a composite's benchmarks rank the models that they share."""
+    serving = Serving.open(spark, data_dir, CELLS)
+    return trends.benchmark_agreement(serving.cells, serving.primary_boards)
+
+
 def model_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate all models on one scale, allowing for how strong the competition on each board is."""
     observations = ratings.board_observations(Serving.open(spark, data_dir, CELLS).ranked_cells)

@@ -32,29 +32,34 @@ def numbered(
     position: str = "position",
     total: str | None = None,
     rank: str | None = None,
+    mean_rank: str | None = None,
 ) -> DataFrame:
     """Number the rows of each group from 1, in ascending ``order``, which must tell them apart.
 
-    The last three arguments name the columns to add: the row's number and, if wanted, the size of
-    its group and its rank. Rows that tie on the first order expression share a rank: 1, 1, 3.
+    The last four arguments name the columns to add: the row's number and, if wanted, the size of
+    its group and its rank. Rows that tie on the first order expression share a ``rank`` as in
+    1, 1, 3 and a ``mean_rank`` as in 1.5, 1.5, 3.
     """
     ordinary, hot = HotKeys.find(rows, keys).split(rows)
     group = f"PARTITION BY {', '.join(keys)}"
-    window = f"{group} ORDER BY {', '.join(order)}"
+    window, with_ties = f"{group} ORDER BY {', '.join(order)}", f"{group} ORDER BY {order[0]}"
     whole_group = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     result = extend(
         ordinary,
         _position=f"bigint(row_number() OVER ({window}))",
         _total=f"count(*) OVER ({window} {whole_group})",
-        _rank=f"bigint(rank() OVER ({group} ORDER BY {order[0]}))",
+        _rank=f"bigint(rank() OVER ({with_ties}))",
+        _mean_rank=f"(rank() OVER ({with_ties}) + count(*) OVER ({with_ties})) / 2",
     )
     if hot is not None:
         hot = _numbered_across_tasks(hot, keys, order)
-        if rank:
-            tied = extend(hot, _tie=order[0])
-            hot = with_group_measures(tied, [*keys, "_tie"], _rank="min(_position)")
+        if rank or mean_rank:
+            ranks = {
+                "_rank": "min(_position)", "_mean_rank": "(min(_position) + max(_position)) / 2"
+            }
+            hot = with_group_measures(extend(hot, _tie=order[0]), [*keys, "_tie"], **ranks)
         result = stack_up(result, hot)
-    wanted = {position: "_position", total: "_total", rank: "_rank"}
+    wanted = {position: "_position", total: "_total", rank: "_rank", mean_rank: "_mean_rank"}
     return project(result, *rows.columns, **{name: sql for name, sql in wanted.items() if name})
 
 
