@@ -87,6 +87,9 @@ def flatten(record, index, result):
         "org_raw": source.get("source_organization_name"),
         "harness_raw": trim(f"{library[0] or ''} {version}") or None,
         "source_type": source.get("source_type"),
+        "source_name": source.get("source_name"),
+        "inference_platform": dig(record, "model_info.inference_platform"),
+        "inference_engine": dig(record, "model_info.inference_engine.name"),
         "declared": source.get("evaluator_relationship"),
         "flag": dig(metric, "additional_details.raw_verified"),
         "score_se": dig(uncertainty, "standard_error.value"),

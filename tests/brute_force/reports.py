@@ -4,7 +4,9 @@ import re
 from collections import Counter
 from datetime import timedelta
 from functools import cached_property
+from itertools import combinations
 from operator import itemgetter
+from statistics import StatisticsError, correlation
 
 from tests.brute_force.basics import (
     ENTITIES,
@@ -22,7 +24,7 @@ from tests.brute_force.basics import (
     route,
 )
 from tests.brute_force.hierarchy import Hierarchy, count_distinct
-from tests.brute_force.views import CELL
+from tests.brute_force.views import BOARD, CELL, EVAL, AnyOf, signed
 
 SNAPSHOT = instant("2026-07-01")
 TAIL = (
@@ -307,6 +309,142 @@ class Reports(Hierarchy):
                         rows.append((kind, name, alias["id"], alias["canonical_id"], edits, count))
         return table("entity_type raw_name alias_id canonical_id distance miss_count", rows)
 
+    @property
+    def comparison_labels(self):
+        composites = indexed(self.composites_dim, "composite_slug")
+        families = {row["benchmark_id"]: row["family_name"] for row in self.family_membership}
+        blank = dict.fromkeys(
+            [*EVAL, "composite_name", "display_name", "family_id", "family_name", "parent_id"]
+        )
+        rows = []
+        for key, cells in grouped(self.leaderboard_cells, *EVAL).items():
+            labels = blank | {"category": "General", "is_slice": False, "is_summary_score": False}
+            if key in self.evals:
+                labels = self.appearances[key] | composites[key[0]]
+                metric = self.evals[key]["primary_metric"].lower()
+                is_total = metric in ("overall", "aggregate", "total", "all")
+                labels |= {
+                    "family_name": families.get(key[1]),
+                    "parent_id": labels["parent_id"] if labels["is_slice"] else None,
+                    "is_summary_score": labels["is_slice"] and is_total,
+                }
+            sizes = {"metric_count": count_distinct(cells, "metric_key"), "score_count": len(cells)}
+            rows.append(labels | sizes | {"eval_route": cells[0]["eval_route"]})
+        return rows
+
+    @property
+    def headline_labels(self):
+        models = indexed(self.models_dim, "model_key")
+        composites = indexed(self.composites_dim, "composite_slug")
+
+        def label(dimension, name):
+            if dimension == "developer":
+                return {"route": route(name)}
+            if dimension == "model_family":
+                return {"family_name": models[name]["family"] or name}
+            return {"composite_name": AnyOf(n or name for n in composites[name]["composite_name"])}
+
+        blank = dict.fromkeys(["route", "family_name", "composite_name"])
+        listed = (row for row in self.headline_rollups if row["dimension"] != "category")
+        return [row | blank | label(row["dimension"], row["name"]) for row in listed]
+
+    hierarchy_document = property(lambda self: self.hierarchy_families)
+
+    @property
+    def score_frontier(self):
+        released = {}
+        for model in self.table("canonical_models"):
+            text = model["release_date"] or ""
+            if re.fullmatch(r"\d{4}-\d\d(-\d\d)?", text) and (day := instant(f"{text}-01"[:10])):
+                released[model["id"]] = day.date()
+        rows = []
+        for cells in grouped(self.leaderboard_cells, *BOARD).values():
+            direction = {"lower_is_better": any(column(cells, "lower_is_better"))}
+            dated = [
+                cell | direction | {"released_on": released[cell["model_key"]], "beaten_on": None}
+                for cell in cells
+                if cell["model_key"] in released
+            ]
+            record = None
+            for cell in sorted(dated, key=lambda c: (c["released_on"], signed(c), c["model_key"])):
+                if record is None or signed(cell) < signed(record):
+                    cell["previous_score"] = record and record["score"]
+                    if record:
+                        record["beaten_on"] = cell["released_on"]
+                    rows.append(record := cell)
+        return rows
+
+    @property
+    def benchmark_agreement(self):
+        def scores(row):
+            sign = -1 if row["lower_is_better"] else 1
+            return {cell["model_key"]: sign * cell["score"] for cell in row["primary_cells"]}
+
+        rows = []
+        for slug, evals in grouped(self.evals_view, "composite_slug").items():
+            boards = sorted((row["benchmark_key"], scores(row)) for row in evals)
+            for (first, one), (second, other) in combinations(boards, 2):
+                shared = [(one[model], other[model]) for model in one.keys() & other.keys()]
+                if len(shared) >= 3:
+                    try:
+                        agreement = round(correlation(*zip(*shared), method="ranked"), 9)
+                    except StatisticsError:
+                        agreement = None
+                    rows.append((slug, first, second, len(shared), agreement))
+        return table("composite_slug benchmark_a benchmark_b shared_models correlation", rows)
+
+    @property
+    def apply_new_aliases(self):
+        earlier = self.over(self.records)
+        earlier.active_aliases = [
+            alias for alias in self.active_aliases if (alias["created_at"] or "") < "2026-04-01"
+        ]
+        before, after = (
+            indexed(run.clean_facts, "record_path", "result_idx") for run in (earlier, self)
+        )
+        names, rows = ("model_key", "benchmark_key", "slice_key", "metric_key"), []
+        for key in before.keys() | after.keys():
+            old, new = (
+                [facts.get(key, {}).get(name) for name in names] for facts in (before, after)
+            )
+            changes = {
+                "added": key not in before, "removed": key not in after, "rekeyed": old != new
+            }
+            change = next((name for name, applies in changes.items() if applies), "unchanged")
+            rows.append((*key, *old, *new, change))
+        columns = ["record_path result_idx", *(f"old_{name}" for name in names), *names, "change"]
+        return table(" ".join(columns), rows)
+
+    @property
+    def run_metadata(self):
+        built, statuses = self.over(self.delivered), column(self.ingest_record_files, "status")
+        fates = Counter(column(built.judged_results, "fate"))
+        offered = (row for row in self.build_selected_sources if row["status"] != "ignored")
+        summary = {
+            "snapshot_id": SNAPSHOT,
+            "config_version": 1,
+            "sources": sorted(column(offered, "source_config")),
+            "ignored_sources": ["paper-scrape"],
+            "records_modified_at": max(column(self.table("record_files"), "modified_at")),
+            "records": len(self.delivered),
+            "rejects": {
+                s: statuses.count(s) for s in ("read_error", "not_a_dict", "validation_error")
+            },
+            "results": len(built.results),
+            "id_collisions": sum(column(built.results, "id_collision")),
+            **{
+                f"dropped_{n}": fates[f"dropped_{n}"] for n in ("no_score", "sentinel", "duplicate")
+            },
+            "cards": sum(card["status"] != "shadowed" for card in self.match_cards),
+            "unit_conflicts": len(built.unit_conflicts),
+            "table_rows": {row["table_name"]: row["row_count"] for row in self.build_warehouse},
+            "documents": {
+                **{name: f"{name}.json" for name in ("manifest", "benchmark_index")},
+                **{name: name for name in ("headline", "hierarchy", "comparison_index")},
+            },
+        }
+        return [summary]
+
     @property
     def build_warehouse(self):
         built = self.over(self.delivered)

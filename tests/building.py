@@ -1,6 +1,7 @@
 """Building input folders from a few rows. All names and numbers in the tests are made up."""
 
 import json
+import os
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -102,6 +103,7 @@ def write_tree(folder, files):
         path = folder / row["file_path"]
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(b"\xff\xfe" if row["content"] is None else row["content"].encode())
+        os.utime(path, (0, row["modified_at"].timestamp()))
     return str(folder)
 
 

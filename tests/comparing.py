@@ -56,5 +56,5 @@ def assert_rows_match(actual, expected, key, ignore=()):
 
 def read_entries(document):
     """The entries of a written JSON document, in order."""
-    parts = sorted(Path(document).glob("part-*.json"))
-    return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
+    text = b"".join(part.read_bytes() for part in sorted(Path(document).glob("part-*")))
+    return [json.loads(line) for line in text.splitlines()]

@@ -47,6 +47,8 @@ def session_with(spark):
 @pytest.fixture(scope="session")
 def sample_dir():
     """A generated corpus of 1,600 records."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

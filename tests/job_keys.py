@@ -1,4 +1,11 @@
-"""The columns that identify a row of each job whose result is exact."""
+"""The columns of each job, and those that identify a row where its result is exact."""
+
+from configparser import ConfigParser
+from pathlib import Path
+
+_declared = ConfigParser()
+_declared.read(Path(__file__).with_name("job_columns.ini"))
+COLUMNS = dict(_declared["columns"])
 
 RESULT = "record_path result_idx"
 EVAL = "composite_slug benchmark_key"
@@ -6,6 +13,8 @@ CELL = "composite_slug model_key benchmark_key metric_key"
 
 KEYS = {
     "build_warehouse": "table_name",
+    "run_metadata": "",
+    "apply_new_aliases": RESULT,
     "resume_warehouse_build": "composite_slug",
     "rebuild_views": "view_name",
     "build_selected_sources": "source_config",
@@ -61,12 +70,15 @@ KEYS = {
     "eval_sources": EVAL,
     "metric_groups": "benchmark_key metric_key",
     "comparison_index": "eval_route metric_route model_route",
+    "comparison_labels": "eval_route",
     "model_peer_index": "model_route",
     "benchmark_index": "benchmark_key composite_slug",
     "corpus_manifest": "",
     "headline_reproducibility": "scope field",
     "headline_signals": "scope",
     "headline_rollups": "dimension name",
+    "headline_labels": "dimension name",
+    "hierarchy_document": "family_key",
     "hierarchy_benchmarks": EVAL,
     "hierarchy_slices": "composite_slug benchmark_key slice_id",
     "hierarchy_composites": "composite_slug",
@@ -87,5 +99,7 @@ KEYS = {
     "stream_daily_activity": "source_config retrieval_day",
     "upsert_new_results": "evaluation_id result_idx",
     "leaderboard_movement": CELL,
+    "score_frontier": "composite_slug benchmark_key metric_key released_on",
+    "benchmark_agreement": "composite_slug benchmark_a benchmark_b",
     "suggest_aliases": "entity_type raw_name alias_id",
 }

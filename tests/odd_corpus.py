@@ -78,6 +78,9 @@ REGISTRY = {
             "display_name": "Owl",
             "org_id": "acme",
             "input_modalities": '["b","a"]',
+            "family": "Owls",
+            "params_billions": 7.5,
+            "release_date": "2025-03",
         },
         {"id": "acme/owl-chat", "parents": _parents(("x", "merge"), ("acme/owl", "variant"))},
         {"id": "acme/owl-q4", "root_model_id": "acme/owl-chat", "parents": '[{"id": "'},
@@ -147,6 +150,23 @@ REGISTRY = {
     ],
 }
 
+_RELEASES = {
+    "acme/lark": "2024-12-31",
+    "ying": "2025-03-01",
+    "yang": "2025-06-15",
+    "homemade": "2025-02-30",
+    "Homemade": "2025-7",
+    "nobody/ghost": "2026-01",
+}
+_MODELS = {model["id"]: model for model in REGISTRY["canonical_models"]}
+for _model, _date in _RELEASES.items():
+    _MODELS.setdefault(_model, {"id": _model})["release_date"] = _date
+REGISTRY["canonical_models"] = list(_MODELS.values())
+
+_CURATED_AT = {"anatomy": "2026-04-01", "lark": "2026-05-02T10:00:00Z", "acc": "x", "cost": ""}
+for _alias in REGISTRY["entity_aliases"]:
+    _alias["created_at"] = _CURATED_AT.get(_alias["raw_value"], None)
+
 _FULL_CARD = {
     "benchmark_details": {
         "name": "Quiz", "overview": "", "domains": ["Maths", None], "languages": []
@@ -186,6 +206,16 @@ CARD_FILES = [
     file("cards/README.md", "# Cards"),
 ]
 
+# Files that Spark's own sources would hide, skip or fail on.
+AWKWARD_FILES = [
+    *(
+        file(f"data/{path}.json", document(path))
+        for path in ("s/_x", "s/_dev/1", "s/.m/1", "_s/1", "s/2026-05-01T10:00:00", "s/a=b/1")
+    ),
+    file("data/s/empty.json", ""),
+    file("data/s/old.json", document("old"), datetime(2025, 1, 1, tzinfo=UTC)),
+]
+
 
 def _args(draw):
     return {
@@ -216,6 +246,12 @@ def _result(draw):
     )
     made["evaluation_result_id"] = draw([None] * 4 + ["run-3#0", "given"])
     made["evaluation_timestamp"] = draw([None, draw(TIMES)])
+    if made["evaluation_timestamp"]:
+        made["score_details"]["uncertainty"] = {
+            "standard_error": {"value": 0.02},
+            "confidence_interval": {"lower": 0.1, "upper": 0.9, "confidence_level": 0.95},
+            "num_samples": len(made["evaluation_timestamp"]),
+        }
     return made
 
 
@@ -233,6 +269,10 @@ def _document(draw, results):
         "additional_details": draw([None, {"benchmark_updated": draw(TIMES)}]),
     }
     made["detailed_evaluation_results"] = draw([None, {"file_path": f"samples/{draw(range(30))}"}])
+    if samples := made["detailed_evaluation_results"]:
+        samples |= {"format": "jsonl", "total_rows": len(results)}
+        engine = {"name": f"engine {len(results)}"}
+        made["model_info"] |= {"inference_platform": "cloud", "inference_engine": engine}
     return made
 
 

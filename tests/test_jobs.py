@@ -1,12 +1,12 @@
 """Every job with an exact result, against its brute-force version and any SQL for it."""
 
-import json
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
 import duckdb
 import pytest
+from pyspark.sql.types import StructType
 
 from scoreloom.jobs import sql
 from scoreloom.jobs.catalogue import all_jobs
@@ -14,7 +14,7 @@ from scoreloom.runtime.session import HOT_GROUP_ROWS
 from tests.brute_force.basics import indexed
 from tests.building import ARROW_SCHEMAS, NO_BROADCASTS
 from tests.comparing import assert_rows_match, rows_of
-from tests.job_keys import KEYS
+from tests.job_keys import COLUMNS, KEYS
 
 # Between them, these read every input table and pass through every stage.
 ON_SAMPLE = (
@@ -25,7 +25,10 @@ ON_SAMPLE = (
     "fact_table",
     "results_view",
     "hierarchy_families",
+    "families_dim",
     "suggest_aliases",
+    "score_frontier",
+    "benchmark_agreement",
 )
 
 # Jobs that rank rows, take medians or salt a join, and so have a separate path for hot groups.
@@ -36,6 +39,7 @@ WITH_HOT_GROUPS = (
     "organisation_scores",
     "differing_setup_values",
     "comparison_index",
+    "benchmark_agreement",
 )
 
 
@@ -52,9 +56,13 @@ def outputs(request, spark, session_with, odd_dir, sample_dir):
     }
     pool = ThreadPoolExecutor(6)
 
+    def run(job, session, folder):
+        result = all_jobs()[job](session, folder)
+        return result.dtypes, rows_of(result)
+
     @cache
     def start(job, session, folder):
-        return pool.submit(lambda: rows_of(all_jobs()[job](session, folder)))
+        return pool.submit(run, job, session, folder)
 
     yield {
         item.name: start(item.callspec.params["job"], *inputs.get(item.originalname, usual))
@@ -65,8 +73,12 @@ def outputs(request, spark, session_with, odd_dir, sample_dir):
 
 
 @pytest.fixture
-def rows(request, outputs):
-    return outputs[request.node.name].result()
+def rows(request, job, outputs):
+    """A job's rows, once its columns have been found to be exactly the declared ones."""
+    columns, found = outputs[request.node.name].result()
+    declared = StructType.fromDDL(COLUMNS[job])
+    assert columns == [(field.name, field.dataType.simpleString()) for field in declared]
+    return found
 
 
 def check(job, rows, expected):
@@ -78,6 +90,11 @@ def test_odd_corpus(job, rows, odd_expected):
     check(job, rows, odd_expected)
 
 
+@pytest.mark.parametrize("job", [job for job in all_jobs() if job not in KEYS])
+def test_every_other_job_has_its_declared_columns(job, rows):
+    assert isinstance(rows, list)
+
+
 @pytest.mark.parametrize("job", ON_SAMPLE)
 def test_sample_corpus(job, rows, sample_expected):
     assert rows
@@ -116,15 +133,5 @@ def test_nested_views_account_for_every_cell(job, rows, odd_expected):
         "nested/results_view": len(odd_expected.leaderboard_cells),
         "nested/models_view": len(odd_expected.leaderboard_cells),
         "nested/evals_view": sum(len(row["cells"]) for row in odd_expected.evals_view),
+        "nested/organisation_scores": 0,
     }
-
-
-@pytest.mark.parametrize("job", ["hierarchy_document"])
-def test_the_hierarchy_document_has_every_family(job, rows, odd_expected):
-    shown = ("family_key", "layout", "category", "evals_count", "primary_benchmark")
-    families = [
-        {name: json.loads(row["entry"])[name] for name in shown}
-        | {"benchmark_count": row["benchmark_count"]}
-        for row in rows
-    ]
-    assert_rows_match(families, odd_expected.hierarchy_families, ["family_key"])

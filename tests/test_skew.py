@@ -9,6 +9,8 @@ from scoreloom.jobs import results
 from scoreloom.operators import ranking
 from scoreloom.operators.relational import aggregate, first_row, with_group_measures
 from scoreloom.operators.skew import HotKeys
+from scoreloom.plans.corpus import Corpus
+from scoreloom.runtime.scratch import store
 from scoreloom.runtime.session import HOT_GROUP_ROWS, prepare
 from tests.brute_force.basics import column, grouped
 from tests.building import NO_BROADCASTS, frame
@@ -44,7 +46,9 @@ def final_plan(rows):
 
 def test_positions_and_ranks_across_tasks(scores):
     numbered = rows_of(
-        ranking.numbered(scores, ["key"], ["score", "id"], total="total", rank="rank")
+        ranking.numbered(
+            scores, ["key"], ["score", "id"], total="total", rank="rank", mean_rank="mean"
+        )
     )
     assert len(numbered) == scores.count()
     for group in grouped(numbered, "key").values():
@@ -52,6 +56,9 @@ def test_positions_and_ranks_across_tasks(scores):
         values = column(group, "score")
         assert column(group, "position") == list(range(1, len(group) + 1))
         assert column(group, "rank") == [values.index(value) + 1 for value in values]
+        assert column(group, "mean") == [
+            values.index(v) + (values.count(v) + 1) / 2 for v in values
+        ]
         assert set(column(group, "total")) == {len(group)}
 
 
@@ -108,3 +115,28 @@ def test_spreading_a_small_input_keeps_its_scan_narrow(session_with, odd_dir):
     session = session_with({"spark.sql.maxMetadataStringLength": "10000"})
     plan = final_plan(results.setup_variants(session, odd_dir))
     assert "RoundRobinPartitioning" in plan and "score_details" not in plan
+
+
+def test_a_board_that_compresses_well_is_still_found_hot(spark):
+    cells = store(spark.range(3_000_000).selectExpr("'board' AS key", "id % 3 AS score"), "cells")
+    assert HotKeys.find(cells, ["key"]).table.count() == 1
+
+
+def shuffled_columns(plan):
+    """For each exchange of a physical plan, the text of its columns and their types."""
+    if plan.nodeName() == "Exchange":
+        yield plan.schema().catalogString()
+    children = plan.children()
+    for number in range(children.size()):
+        yield from shuffled_columns(children.apply(number))
+
+
+def test_prompts_are_shuffled_only_to_meet_their_facts_and_to_be_sorted(session_with, odd_dir):
+    session = session_with({**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"})
+    corpus = Corpus.open(session, odd_dir)
+    corpus.results = store(corpus.results, "results")
+    steps = (corpus.cleaned_results, corpus.fact_table.orderBy("composite_slug"))
+    shuffles = [
+        c for rows in steps for c in shuffled_columns(rows._jdf.queryExecution().executedPlan())
+    ]
+    assert len(shuffles) > 10 and sum("prompt_template:string" in c for c in shuffles) == 2

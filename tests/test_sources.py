@@ -6,6 +6,7 @@ import json
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from scoreloom.errors import InputError
 from scoreloom.jobs import loading
@@ -13,10 +14,12 @@ from scoreloom.sinks.tables import read_table
 from scoreloom.sources import cards, records, registry
 from scoreloom.sources.records import SourceChoice
 from scoreloom.sources.schema import RECORD_SCHEMA
+from scoreloom.sources.trees import list_tree
 from tests import odd_corpus
 from tests.brute_force import inputs
 from tests.building import document, file, frame, result, write_inputs, write_tree
 from tests.comparing import assert_rows_match, read_entries, rows_of
+from tests.odd_corpus import AWKWARD_FILES
 
 ABSENT = object()
 
@@ -117,10 +120,59 @@ def test_audit_keeps_three_example_failures(spark, tmp_path):
 
 def test_record_files_from_a_tree(spark, tmp_path):
     files = [file("data/a b+c%20 (é)/d/m/1.json", document()), file("data/s/bytes.json", None)]
-    files.append(file("data/s/no bytes é+.json", ""))
+    files += [file("data/s/no bytes é+.json", ""), file("data/s/plain.gz", "{}"), *AWKWARD_FILES]
     folder = write_tree(tmp_path / "in [1] é", [*files, file("elsewhere/1.json", "{}")])
     found = rows_of(records.read_record_files(spark, folder))
-    assert_rows_match(found, files, ["file_path"], ignore=["modified_at"])
+    assert_rows_match(found, files, ["file_path"])
+
+
+def test_a_wide_tree_is_listed_in_several_passes(spark, tmp_path):
+    files = [file(f"data/s{n % 3}/d{n % 300}/m{n}/1.json", "{}") for n in range(900)]
+    listing = list_tree(spark, write_tree(tmp_path, files), ["data", "absent"])
+    assert sorted(row.file_path for row in listing.collect()) == sorted(
+        f["file_path"] for f in files
+    )
+
+
+def test_a_tree_and_a_file_table_are_judged_alike(spark, tmp_path):
+    tree = write_tree(tmp_path / "tree", AWKWARD_FILES)
+    table = write_inputs(tmp_path / "table", record_files=AWKWARD_FILES)
+    of_tree, of_table = (
+        sorted(loading.ingest_record_files(spark, f).collect()) for f in (tree, table)
+    )
+    assert of_tree == of_table and len(of_tree) == len(AWKWARD_FILES)
+
+
+def test_extreme_values_are_judged_by_their_content(spark):
+    statuses = {
+        "accepted": {"prompt_template": "long " * 4_200_000, "max_tokens": 10**20},
+        "validation_error": {"max_tokens": -(10**20)},
+    }
+    documents = [document(results=[result(args=args)]) for args in statuses.values()]
+    assert [row.status for row in check_documents(spark, documents)] == list(statuses)
+
+
+def test_long_broken_files_stay_read_errors(spark):
+    valid = json.dumps(document(run="r" * 2000))
+    broken = [valid[:-1], valid * 2, f"{valid},{valid}", f"{valid}]", valid.replace('"', "'")]
+    broken += [valid.replace("0.5", "NaN"), "[" * 3000]
+    files = frame(spark, file_path=["data/s/1.json"] * len(broken), content=broken)
+    assert {row.status for row in records.check_files(files).collect()} == {"read_error"}
+
+
+def test_valid_json_that_cannot_be_held_stops_the_job_by_name(spark):
+    files = frame(spark, file_path=["data/s/deep.json"], content=["[" * 1500 + "]" * 1500])
+    with pytest.raises(PySparkException, match="data/s/deep.json"):
+        records.check_files(files).select("status").collect()
+
+
+def test_a_bundle_of_any_size_gives_all_its_cards(spark):
+    card = """concat('"c', n, '":{"benchmark_details":{"name":"', repeat('x', 1000000), '"}}')"""
+    content = f"concat('{{', array_join(transform(sequence(id, 149), n -> {card}), ','), '}}')"
+    bundle = spark.range(1).selectExpr(
+        f"'{cards.BUNDLE_FILE}' AS file_path", f"{content} AS content"
+    )
+    assert cards.load_cards(bundle).where("length(card_name) = 1000000").count() == 150
 
 
 def test_cards_from_a_tree(spark, tmp_path, odd_expected):

@@ -1,6 +1,7 @@
 """Whole builds through the command line: their files, resuming, gating and publishing."""
 
 import shutil
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,32 +10,37 @@ from pyspark.errors import PySparkException
 
 from scoreloom import cli
 from scoreloom.errors import SnapshotError
-from scoreloom.plans import warehouse
+from scoreloom.jobs import indexes, views
+from scoreloom.plans import publishing, warehouse
 from scoreloom.plans.snapshots import LAYOUTS, Snapshot, SnapshotId
 from scoreloom.plans.warehouse import BuildOptions
-from scoreloom.runtime.session import PAGE_ROWS
 from scoreloom.runtime.threads import concurrently
 from scoreloom.sinks.tables import write_table
 from scoreloom.sources.records import SourceChoice
 from tests import odd_corpus
-from tests.brute_force.basics import column, grouped, instant
+from tests.brute_force.basics import column, distinct, grouped, indexed, instant
 from tests.brute_force.views import CELL, EVAL
-from tests.building import document, file, frame, write_inputs
+from tests.building import alias, document, file, frame, record, result, write_inputs
 from tests.comparing import agree, assert_rows_match, read_entries
 
 SNAPSHOT_ID, FOLDER = "2026-07-01T00:00:00Z", "2026-07-01T00-00-00Z"
 FACTS = "fact_results.parquet"
-PAGE = 2
+
+# Keeps every sorted output in several parts, as it is at scale.
+MANY_PARTS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+}
 
 
 @pytest.fixture(scope="module")
 def builds(session_with, odd_dir, tmp_path_factory):
     """A folder with the same snapshot built in one run and in three."""
-    root, session = tmp_path_factory.mktemp("builds"), session_with({PAGE_ROWS: str(PAGE)})
+    root, session = tmp_path_factory.mktemp("builds"), session_with(MANY_PARTS)
     inputs = {"input_dir": odd_dir, "from_files": False, "snapshot_id": SNAPSHOT_ID}
 
     def build(name, **options):
-        options |= {"checkpoint_dir": str(root / f"{name}-stages"), "nested_views": True}
+        options = {"checkpoint_dir": str(root / f"{name}-stages"), "nested_views": True} | options
         warehouse.build(session, BuildOptions(str(root / name), **options))
 
     def in_three_runs():
@@ -42,7 +48,9 @@ def builds(session_with, odd_dir, tmp_path_factory):
         assert not (root / "resumed").exists()
         build("resumed", first_stage="clean", last_stage="tables")
         before = modified(root / "resumed" / FOLDER / FACTS)
-        build("resumed", first_stage="views", snapshot_id=FOLDER)
+        with pytest.raises(SnapshotError, match="unfinished"):
+            publishing.publish(session, str(root / "resumed"), str(root / "public"))
+        build("resumed", first_stage="views", snapshot_id=FOLDER, checkpoint_dir=str(root / "none"))
         assert modified(root / "resumed" / FOLDER / FACTS) == before
 
     def over_an_earlier_build():
@@ -74,6 +82,10 @@ def run(*arguments):
     return cli.main([str(argument) for argument in arguments])
 
 
+def timeless(entries):
+    return [{name: entry[name] for name in entry if name != "written_at"} for entry in entries]
+
+
 @pytest.mark.parametrize("layout", LAYOUTS.values(), ids=list(LAYOUTS))
 def test_tables_are_sorted_stamped_and_equal_after_resuming(builds, snapshot, layout):
     rows = read_rows(snapshot / f"{layout.name}.parquet")
@@ -91,9 +103,8 @@ def test_documents_are_equal_after_resuming(builds, snapshot):
         *("manifest", "headline", "hierarchy", "comparison_index", "benchmark_index", "run")
     }
     for path in documents:
-        assert agree(
-            read_entries(builds / "resumed" / FOLDER / path), read_entries(snapshot / path)
-        )
+        resumed = read_entries(builds / "resumed" / FOLDER / path)
+        assert agree(timeless(resumed), timeless(read_entries(snapshot / path)))
 
 
 def test_stages_are_not_saved_if_switched_off(builds):
@@ -106,10 +117,36 @@ def test_run_metadata_accounts_for_every_result(snapshot, odd_expected):
     assert_rows_match(sources, odd_expected.drop_report, ["source_config"], ignore=["snapshot_id"])
     [summary] = read_entries(snapshot / "run/summary.json")
     dropped = sum(count for name, count in summary.items() if name.startswith("dropped"))
-    assert summary["results"] - dropped == summary["tables"]["fact_results"] == summary["kept"]
+    assert summary["results"] - dropped == summary["table_rows"]["fact_results"] == summary["kept"]
     assert summary["id_collisions"] == sum(column(odd_expected.results, "id_collision")) > 0
 
 
+def test_manifest_and_summary_tell_what_the_snapshot_was_built_from(snapshot, odd_dir):
+    [manifest], [summary] = (
+        read_entries(snapshot / f"{n}.json") for n in ("manifest", "run/summary")
+    )
+    assert all(
+        manifest[name] == summary[name] for name in ("inputs", "config_version", "documents")
+    )
+    assert len(manifest["documents"]) == 5
+    assert all((snapshot / path).exists() for path in manifest["documents"].values())
+    newest = {"records": "eval_records", "cards": "card_files", "registry": "registry_overrides"}
+    for name, table in newest.items():
+        described = manifest["inputs"][name]
+        assert described["location"] == Path(odd_dir).as_uri()
+        written = Path(odd_dir, f"{table}.parquet").stat().st_mtime
+        assert instant(described["modified_at"]).timestamp() == pytest.approx(written, abs=1)
+        assert instant(summary["written_at"]).timestamp() > written
+
+
+def test_the_headline_lists_are_labelled(snapshot, odd_expected):
+    entries = [
+        e for e in read_entries(snapshot / "headline/rollups.json") if e["dimension"] != "category"
+    ]
+    assert all({"route", "family_name", "composite_name"} <= entry.keys() for entry in entries)
+    assert_rows_match(entries, odd_expected.headline_labels, ["dimension", "name"], ["snapshot_id"])
+
+
 def test_manifest_and_headline(snapshot, odd_expected):
     [manifest] = read_entries(snapshot / "manifest.json")
     assert manifest.items() >= odd_expected.corpus_manifest[0].items()
@@ -120,18 +157,24 @@ def test_manifest_and_headline(snapshot, odd_expected):
     assert signals["provenance"]["overall"]["results_total"] == manifest["cell_count"]
 
 
-def test_both_comparison_indexes_hold_every_cell_in_bounded_pages(snapshot, odd_expected):
+def test_both_comparison_indexes_hold_every_cell_in_one_entry_per_key(snapshot, odd_expected):
     fields = ("eval_route", "metric_route", "model_route", "score", "rank", "total")
-    expected = sorted(tuple(row[name] for name in fields) for row in odd_expected.comparison_index)
+    order = itemgetter("eval_route", "metric_order", "row_order")
+    cells = [itemgetter(*fields)(row) for row in sorted(odd_expected.comparison_index, key=order)]
     by_eval = read_entries(snapshot / "comparison_index/evals.json")
     boards = [entry | metric for entry in by_eval for metric in entry["metrics"]]
     scores = [board | score for board in boards for score in board["scores"]]
-    assert sorted(tuple(row[name] for name in fields) for row in scores) == expected
-    page_sizes = map(len, grouped(scores, "eval_route", "page").values())
-    assert max(page_sizes) == PAGE < max(column(boards, "total"))
-
-    by_model = read_entries(snapshot / "comparison_index/models.json")
-    assert max(len(entry["evals"]) for entry in by_model) == PAGE
+    assert [itemgetter(*fields)(row) for row in scores] == cells
+    assert {"composite_name", "is_slice", "is_summary_score"} <= by_eval[0].keys()
+    labels = odd_expected.comparison_labels
+    assert_rows_match(by_eval, labels, ["eval_route"], ignore=["snapshot_id", "metrics"])
+    models = indexed(odd_expected.models_dim, "model_key")
+    for score in scores:
+        model = models[score["model_key"]]
+        assert (score["model_family"], score["developer"]) == (model["family"], model["developer"])
+
+    by_model, expected = read_entries(snapshot / "comparison_index/models.json"), sorted(cells)
+    assert column(by_model, "model_route") == distinct(column(scores, "model_route"))
     assert expected == sorted(
         (eval_route, metric_route, entry["model_route"], *standing.values())
         for entry in by_model
@@ -140,6 +183,19 @@ def test_both_comparison_indexes_hold_every_cell_in_bounded_pages(snapshot, odd_
     )
 
 
+def test_a_large_board_is_one_entry_that_several_tasks_write(session_with, tmp_path):
+    records = [
+        record(f"data/s/{number}.json", document(str(number), [result(score=number)], f"m{number}"))
+        for number in range(12_000)
+    ]
+    folder = write_inputs(tmp_path / "in", eval_records=records)
+    indexes.comparison_index(session_with(MANY_PARTS), folder, str(tmp_path))
+    written = tmp_path / FOLDER / "comparison_index/evals.json"
+    [entry] = read_entries(written)
+    assert column(entry["metrics"][0]["scores"], "score") == list(range(11_999, -1, -1))
+    assert len(list(written.glob("part-*"))) == 3
+
+
 def test_benchmark_index_nests_every_eval_in_order(snapshot, odd_expected):
     nested = [
         (entry["benchmark_key"], appearance["composite_slug"])
@@ -150,20 +206,15 @@ def test_benchmark_index_nests_every_eval_in_order(snapshot, odd_expected):
 
 
 def test_hierarchy_holds_every_root_and_slice(snapshot, odd_expected):
-    nodes = []
-    for family in read_entries(snapshot / "hierarchy/families.json"):
+    nodes, families = [], read_entries(snapshot / "hierarchy/families.json")
+    assert column(families, "family_key") == sorted(
+        column(odd_expected.hierarchy_families, "family_key")
+    )
+    for family in families:
         layouts = ("composites", "benchmarks", "standalone_benchmarks")
-        assert [name for name in layouts if family[name] is not None] == [family["layout"]]
-        groups = family["composites"] or [{"benchmarks": family[family["layout"]]}]
-        page = [(family["family_key"], node) for group in groups for node in group["benchmarks"]]
-        assert len(page) <= PAGE
-        for key, node in page:
-            assert len(node["slices"]) <= PAGE
-            if node["slice_page"] == 0:
-                nodes.append((key, node))
-            else:
-                nodes[-1][1]["slices"] += node["slices"]
-    assert any(len(node["slices"]) > PAGE for _, node in nodes)
+        assert [name for name in layouts if name in family] == [family["layout"]]
+        groups = family.get("composites") or [{"benchmarks": family[family["layout"]]}]
+        nodes += [(family["family_key"], node) for group in groups for node in group["benchmarks"]]
 
     def outline(family, root, metrics, slices):
         return family, root["benchmark_key"], metrics, sorted(column(slices, "slice_id"))
@@ -176,25 +227,125 @@ def test_hierarchy_holds_every_root_and_slice(snapshot, odd_expected):
     )
 
 
-def test_nested_views_hold_whole_leaderboards(snapshot, odd_expected):
+def test_nested_evals_hold_whole_leaderboards(snapshot, odd_expected):
     evals = read_rows(snapshot / "nested/evals_view.parquet")
-    assert max(len(page["leaderboard_rows"]) for page in evals) == PAGE
-    assert all(page["card"]["methodology"]["methods"] is not None for page in evals)
-    assert sorted(
-        (page["composite_slug"], page["benchmark_key"], metric, row["model_key"], score)
-        for page in evals
-        for row in page["leaderboard_rows"]
-        for metric, score in row["scores"].items()
-    ) == sorted(
-        tuple(cell[name] for name in (*CELL, "score"))
-        for row in odd_expected.evals_view
-        for cell in row["cells"]
+    assert sorted(map(itemgetter(*EVAL), evals)) == sorted(odd_expected.evals)
+    subtasks = grouped(odd_expected.eval_subtasks, *EVAL)
+    sources = indexed(odd_expected.eval_sources, *EVAL)
+    signals = indexed(odd_expected.eval_signal_summaries, *EVAL)
+    for key, row in indexed(evals, *EVAL).items():
+        expected = odd_expected.evals[key] | sources[key] | signals[key]
+        assert row["card"]["methodology"]["methods"] is not None
+        assert row["card"]["benchmark_details"]["domains"] == (
+            odd_expected.appearances[key]["domains"] or []
+        )
+        assert [(r["model_key"], r["scores"]) for r in row["leaderboard_rows"]] == sorted(
+            (model, {cell["metric_key"]: cell["score"] for cell in cells})
+            for model, cells in grouped(expected["cells"], "model_key").items()
+        )
+        assert column(row["leaderboard_metrics"], "metric_key") == sorted(expected["boards"])
+        assert column(row["subtasks"], "slice_key") == sorted(
+            column(subtasks.get(key, []), "slice_key")
+        )
+        assert agree(
+            row["best"], dict(model_key=expected["best_model"], score=expected["top_score"])
+        )
+        assert row["worst"]["score"] == expected["worst_score"]
+        assert row["metric_config"]["primary_metric"] == expected["primary_metric"]
+        assert row["instance_data"]["sample_urls"] == expected["sample_urls"]
+        for summary in ("reproducibility_summary", "comparability_summary"):
+            assert agree(row[summary], {name: expected[name] for name in row[summary]})
+
+
+def declared_type(fact):
+    return "unspecified" if fact["declared"] == "other" else fact["declared"]
+
+
+def nested_fields(run, variants, parties):
+    """What a nested cell should tell about its representative run."""
+
+    def fields(*same, **renamed):
+        return {name: run[source] for name, source in (dict(zip(same, same)) | renamed).items()}
+
+    def divergence(check):
+        shared = {name: variants[name] for name in ("threshold", "basis")}
+        return shared | {name: check.get(name) for name in ("magnitude", "differing_fields")}
+
+    arguments = fields("temperature", "top_p", "top_k", "max_tokens", "reasoning")
+    return {
+        "generation_config": fields("prompt_template", "inference_platform", "inference_engine")
+        | {"generation_args": arguments, "additional_details": None},
+        "score_details": fields("score", standard_error="score_se", sample_size="n_samples")
+        | {"confidence_interval": fields(lower="ci_lower", upper="ci_upper", level="ci_level")},
+        "source_metadata": fields("source_name", "source_type", "party")
+        | {"source_organization_name": run["org_raw"], "source_organization_url": None},
+        "eval_library": dict(zip(("name", "version"), run["library"])),
+        "instance_file": fields(
+            path="instance_file_path", format="instance_file_format", rows="instance_rows"
+        ),
+        "annotations": {
+            "reproducibility_gap": fields("required_count", "populated_count", "missing_fields"),
+            "completeness": fields(score="completeness_score", missing_fields="undocumented"),
+            "provenance": fields("party", "reporting_orgs", organization_name="org_raw")
+            | {"declared_type": declared_type(run)},
+            "variant_divergence": divergence(variants),
+            "cross_party_divergence": divergence(parties) | fields(organization_count="org_count"),
+        },
+    }
+
+
+def test_nested_results_describe_each_cell(snapshot, odd_expected):
+    cells = indexed(odd_expected.results_view, *CELL)
+    runs = indexed(odd_expected.fact_table, "record_path", "result_idx")
+    variants = indexed(odd_expected.variant_divergence, "group_id")
+    parties = indexed(odd_expected.cross_party_divergence, "group_id")
+    models = indexed(odd_expected.models_dim, "model_key")
+    rows = indexed(read_rows(snapshot / "nested/results_view.parquet"), *CELL)
+    assert rows.keys() == cells.keys()
+    for key, row in rows.items():
+        run = runs[cells[key]["record_path"], cells[key]["result_idx"]]
+        expected = nested_fields(run, variants[run["group_id"]], parties.get(run["group_id"], {}))
+        for name, value in expected.items():
+            assert agree(row[name], value), name
+        model, shown = models[run["model_key"]], row["model_info"]
+        sources = dict(id="model_key", name="display_name", developer="developer", family="family")
+        assert all(agree(shown[name], model[source]) for name, source in sources.items())
+        assert shown["modalities"]["input"] == model["input_modalities"]
+        assert shown["parameter_count"] == (model["params_billions"] and "7.5B")
+        card = odd_expected.cards.get(run["benchmark_key"], {})
+        assert row["source_data"]["dataset_name"] == cells[key]["benchmark_name"]
+        assert row["source_data"]["format"] == {"quiz": "[]", "deep": "csv"}.get(
+            card.get("benchmark_id")
+        )
+
+    scores = read_rows(snapshot / "nested/organisation_scores.parquet")
+    assert_rows_match(
+        scores, odd_expected.organisation_scores, ["group_id", "org_key"], ["snapshot_id"]
     )
-    gaps = [
-        {name: row[name] for name in CELL} | row["annotations"]["reproducibility_gap"]
-        for row in read_rows(snapshot / "nested/results_view.parquet")
-    ]
-    assert_rows_match(gaps, odd_expected.leaderboard_cells, CELL)
+
+
+def test_nested_models_tell_where_and_how_they_were_evaluated(snapshot, odd_expected):
+    rows = read_rows(snapshot / "nested/models_view.parquet")
+    assert column(rows, "model_key") == sorted(column(odd_expected.models_dim, "model_key"))
+    facts, cells = (
+        grouped(t, "model_key") for t in (odd_expected.clean_facts, odd_expected.results_view)
+    )
+    totals = indexed(odd_expected.models_view, "model_key")
+    evidence = indexed(odd_expected.model_evidence, "model_key")
+    for key, row in indexed(rows, "model_key").items():
+        assert row["source_types"] == distinct(map(declared_type, facts[key]))
+        assert row["inference_engines"] == distinct(column(facts[key], "inference_engine"))
+        assert row["inference_platforms"] == distinct(column(facts[key], "inference_platform"))
+        assert row["benchmark_names"] == distinct(column(cells.get(key, []), "benchmark_name"))
+        scores = itemgetter("evaluations_count", "score_min", "score_max", "score_avg")(totals[key])
+        assert agree(list(row["score_summary"].values()), list(scores))
+        assert row["category_stats"]["General"] == totals[key]["general_count"]
+        assert row["evidence"]["libraries"] == evidence[key]["libraries"]
+
+
+def test_a_nested_row_that_cannot_fit_is_named(session_with, odd_dir):
+    with pytest.raises(SnapshotError, match="nested row of .*_key"):
+        views.nested_serving_views(session_with({"spark.scoreloom.maxRowBytes": "500"}), odd_dir)
 
 
 def test_snapshot_ids():
@@ -258,12 +409,54 @@ def test_stages_of_different_runs_are_not_mixed(builds, odd_dir, tmp_path, capsy
     assert "stage resolve" in capsys.readouterr().err
 
 
-def write_facts(spark, warehouse_dir, day, fact_ids):
+def test_new_aliases_reach_a_snapshot_without_its_records(spark, tmp_path, capsys):
+    records = [
+        record(f"data/s/{name}.json", document(name, model=name)) for name in ("owl", "Bird")
+    ]
+    known = [alias("model", "owl", "acme/owl")]
+    inputs = write_inputs(tmp_path / "in", eval_records=records, entity_aliases=known)
+    folders = ("--warehouse", tmp_path / "warehouse", "--checkpoints", tmp_path / "stages")
+    first_run = (
+        "--input", inputs, "--record-table", "--snapshot-id", FOLDER, "--to-stage", "tables"
+    )
+    assert run("build", *folders, *first_run) == 0
+
+    write_inputs(tmp_path / "in", entity_aliases=[*known, alias("model", "bird", "acme/owl")])
+    assert run("apply-aliases", *folders, "--registry", inputs) == 0
+    assert capsys.readouterr().out.split()[-4:] == ["rekeyed", "1", "unchanged", "1"]
+    models = read_rows(tmp_path / "warehouse" / FOLDER / "models.parquet")
+    assert column(models, "raw_model_ids") == [["Bird", "owl"]]
+
+
+def test_a_half_rebuilt_snapshot_is_neither_published_nor_served(spark, builds, tmp_path, capsys):
+    source, target = shutil.copytree(builds / "unbroken", tmp_path / "w"), tmp_path / "public"
+    publish = ("publish", "--warehouse", source, "--target", target)
+    assert run(*publish) == 0
+
+    def contents(folder):
+        parts = (path.relative_to(folder) for path in folder.rglob("part-*"))
+        return {
+            path: (folder / path).read_bytes() for path in parts if "_superseded" not in path.parts
+        }
+
+    published = contents(target / "latest")
+    assert published == contents(source / FOLDER) == contents(target / FOLDER)
+    assert sum(path.parts[0] == FACTS for path in published) > 1
+
+    write_facts(spark, source, "2026-07-01", ["of another run"], sealed=False)
+    assert run(*publish) == 2 and contents(target / "latest") == published
+    assert run("build", "--warehouse", source, "--from-stage", "views") == 2
+    assert capsys.readouterr().err.count("has changed") == 2
+
+
+def write_facts(spark, warehouse_dir, day, fact_ids, sealed=True):
     columns = "model benchmark metric org harness group".split()
     constant = [f"'x' AS {name}_{part}" for name in columns for part in ("id", "key")]
     facts = frame(spark, fact_id=fact_ids).selectExpr("*", *constant)
     written = Snapshot(spark, str(warehouse_dir), SnapshotId.parse(day))
     write_table(facts, written.folder, "fact_results", ["fact_id"])
+    if sealed:
+        written.seal()
     return written
 
 
@@ -286,17 +479,16 @@ def test_a_table_is_replaced_only_by_a_complete_one(spark, tmp_path):
     assert write_table(spark.range(2), str(tmp_path), "numbers").count() == 2
 
 
-def test_publishing(spark, tmp_path):
+def test_publishing(spark, tmp_path, capsys):
     source, target = tmp_path / "warehouse", tmp_path / "public"
     publish = ("publish", "--warehouse", source, "--target", target)
     assert run(*publish) == 2
 
     older = write_facts(spark, source, "2026-06-30", ["old"])
     older.write_document("notes/retired", spark.range(40), "id")
+    older.seal()
     assert run(*publish) == 0
-    assert sorted(
-        column(read_entries(target / "latest/notes/retired.json"), "id")
-    ) == list(range(40))
+    assert column(read_entries(target / "latest/notes/retired.json"), "id") == list(range(40))
     first_day = modified(target / older.id.folder_name)
 
     write_facts(spark, source, "2026-07-01", ["new"])
@@ -311,12 +503,17 @@ def test_publishing(spark, tmp_path):
 
     write_facts(spark, source, "2026-07-01", ["corrected"])
     assert run(*publish) == 0
-    assert [path.name for path in (target / "latest").iterdir() if path.is_dir()] == [FACTS]
+    assert [path.name for path in (target / "latest").iterdir() if path.name[0] != "_"] == [FACTS]
     assert column(read_rows(target / FOLDER / FACTS), "fact_id") == ["corrected"]
 
     (source / FOLDER / "headline" / "signals.json").mkdir(parents=True)
     assert run(*publish) == 2, "a half-written snapshot must not become 'latest'"
 
+    capsys.readouterr()
+    assert run("superseded", target, "--keep", 1) == 0
+    [oldest] = capsys.readouterr().out.split()
+    assert column(read_rows(Path(oldest, FACTS)), "fact_id") == ["old"]
+
 
 def test_running_a_job_from_the_command_line(spark, odd_dir, odd_expected, tmp_path, capsys):
     assert run("jobs") == 0 and "benchmark_stems" in capsys.readouterr().out
