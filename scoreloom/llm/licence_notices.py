@@ -120,13 +120,17 @@ _LOOK_ALIKES = [
     "Creative work needs a copy of the source and some time.",
 ]
 
-# Words and phrases that notices share with all other writing.
-_COMMON_WORDS = (
-    "the of and to a in is it that this for with as by on be are was or from at not any all you "
-    "can may has been no under work use part free public los de la alle tous 1 2 3 4 0 "
-    "released distributed available published governed terms general version file code content"
-).split()
-_COMMON_PHRASES = ["under the", "under a", "of the", "to the", "the public", "this is", "of this"]
+# Words that notices share with all other writing, in the company in which prose has them.
+_PROSE_WORDS = [
+    "the of and to a in is it that this for with as by on be are was or from at".split(),
+    "der die das und mit von zu den im ist ein alle".split(),
+    "de la los le les et en un une tous todos".split(),
+    (
+        "the the a of to is this under under not any all you can may has been no work use part "
+        "free public released distributed available published governed terms general version "
+        "file code content 1 2 3 4 0"
+    ).split(),
+]
 
 
 def templates() -> dict[str, list[str]]:
@@ -137,17 +141,20 @@ def templates() -> dict[str, list[str]]:
     }
 
 
-def made_up_paragraphs(per_class: int = 200, seed: int = 0) -> list[dict[str, str]]:
+def made_up_paragraphs(per_class: int = 300, seed: int = 0) -> list[dict[str, str]]:
     """Rows with ``text`` and ``family``: notices in varied wording and surroundings, and prose."""
     draw = random.Random(seed)
 
     def prose(n_words: int) -> str:
-        return " ".join(draw.choices([*_COMMON_WORDS, *_COMMON_PHRASES, *["word"] * 60], k=n_words))
+        words = draw.choice(_PROSE_WORDS)
+        return " ".join(draw.choices([*words, *["word"] * (len(words) // 2)], k=n_words))
 
     def surrounded(text: str) -> str:
+        """The text amid prose, and with a word lost now and then, though never one of a name."""
         words = text.split()
-        kept = [word for word in words if len(words) < 12 or draw.random() > 0.05]
-        return " ".join([prose(draw.choice([0, 0, 0, 5, 60])), *kept, prose(draw.choice([0, 0, 9]))])
+        kept = [w for w in words if len(words) < 12 or not w.islower() or draw.random() > 0.05]
+        before, after = draw.choice([0, 0, 0, 5, 60, 200]), draw.choice([0, 0, 9])
+        return " ".join([prose(before), *kept, prose(after)])
 
     def statement(family: str, names: list[str]) -> str:
         if family in _NOTICES and (not names or draw.random() < 0.3):
@@ -155,12 +162,17 @@ def made_up_paragraphs(per_class: int = 200, seed: int = 0) -> list[dict[str, st
         declaration = draw.choice(_DECLARATIONS).format(draw.choice(names))
         return f"{draw.choice(_SUBJECTS)} {declaration} {draw.choice(_ENDINGS)}."
 
+    def near_miss() -> str:
+        """A declaration's wording around something that is no licence."""
+        wording = draw.choice([text for text in _DECLARATIONS if "icense" not in text])
+        return f"{draw.choice(_SUBJECTS)} {wording.format(draw.choice(['the word', 'a word']))}."
+
     classes = {family: _NAMES.get(family, []) for family in templates()} | {UNKNOWN: _OTHER_NAMES}
     rows = []
     for _ in range(per_class):
         rows += [(surrounded(statement(family, names)), family) for family, names in classes.items()]
-        rows += [(surrounded(text), NONE) for text in draw.sample(_LOOK_ALIKES, 2)]
-        rows += [(prose(draw.randint(1, longest)), NONE) for longest in (5, 15, 30, 200)]
+        rows += [(surrounded(text), NONE) for text in (*draw.sample(_LOOK_ALIKES, 2), near_miss())]
+        rows += [(prose(draw.randint(1, longest)), NONE) for longest in (5, 15, 30, 100, 300)]
     return [{"text": text.strip(), "family": family} for text, family in rows]
 
 

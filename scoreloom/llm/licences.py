@@ -11,6 +11,7 @@ travels in the plan as constants, which ``Training.max_features`` bounds.
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +38,8 @@ class Training:
     max_features: int = 4096
     min_feature_paragraphs: int = 8
     epochs: int = 6
-    learning_rate: float = 0.3
+    learning_rate: float = 1.0
+    l1_penalty: float = 4.0
     error_cost: float = 2.0
     seed: int = 0
 
@@ -176,7 +178,11 @@ def _ngrams(text: Sql) -> Sql:
 
 
 def _fit(sample: Sequence[tuple[str, list[int]]], training: Training) -> Classifier:
-    """Multinomial logistic regression by AdaGrad. A step touches only one paragraph's n-grams."""
+    """Multinomial logistic regression with an L1 penalty, by adaptive dual averaging.
+
+    A step touches only one paragraph's n-grams. A weight stays at zero until its summed gradient
+    exceeds the penalty, so the n-grams of ordinary prose drop out of the model.
+    """
     classes = (NONE, *sorted({family for family, _ in sample} - {NONE}))
     counts = Counter(ngram for _, ngrams in sample for ngram in ngrams)
     frequent = counts.most_common(training.max_features)
@@ -188,16 +194,23 @@ def _fit(sample: Sequence[tuple[str, list[int]]], training: Training) -> Classif
         for _, present in sample
     ]
 
+    gradients = np.zeros((len(ngrams) + 1, len(classes)))
+    squares = np.ones(gradients.shape)
+
+    def weights_of(rows: np.ndarray | slice) -> np.ndarray:
+        excess = gradients[rows] - gradients[rows].clip(-training.l1_penalty, training.l1_penalty)
+        return -training.learning_rate * excess / np.sqrt(squares[rows])
+
     random = np.random.default_rng(training.seed)
-    weights = np.zeros((len(ngrams) + 1, len(classes)))
-    squares = np.full(weights.shape, 0.01)
     for _ in range(training.epochs):
         for example in random.permutation(len(sample)):
             rows = features[example]
-            logits = weights[rows].sum(axis=0)
+            logits = weights_of(rows).sum(axis=0)
             errors = np.exp(logits - logits.max())
             errors /= errors.sum()
             errors[labels[example]] -= 1
+            gradients[rows] += errors
             squares[rows] += errors**2
-            weights[rows] -= training.learning_rate * errors / np.sqrt(squares[rows])
-    return Classifier(classes, ngrams, weights.round(2))
+    weights = weights_of(slice(None)).round(2)
+    is_used = weights[:-1].any(axis=1)
+    return Classifier(classes, tuple(compress(ngrams, is_used)), weights[[*is_used, True]])
