@@ -60,6 +60,7 @@ _CASES: list[tuple[str | None, list[str], list[str]]] = [
     (None, ["978-%d-%3d-%5d-%d", "%n%2d %3d %3d", "%n%d.%3d.%3d", "19%2d-20%2d"], _PLAIN),
     (None, ["%3d-%3d-%4d", "%3d-%2d-%4d", "%C"], ["part {}", "invoice {}", "serial number {}"]),
     (None, ["%2A%7d", "%A%6d", "%2d.%4d%3d", "%2d %2d %2d %2d", "%2d.%3d.%2d.%3d"], _PLAIN),
+    (None, ["%F", "%F", "%13d", "%18d"], _PLAIN),
     (None, _DATES, [*_PLAIN, "published {}", "due on {}"]),
     (None, ["%n%d %A%6a %A%5a", "20%2d %A%4a %A%7a %A%3a"], _PLAIN),
     (None, _DIGESTS[1:], [*_PLAIN, "commit {}", "checksum: {}", "hash={}"]),
@@ -87,15 +88,16 @@ def _filler(draw: random.Random) -> str:
 
 def _fill(shape: str, draw: random.Random) -> str:
     def characters(slot: re.Match) -> str:
-        if slot[2] == "C":
-            return _card_number(draw)
+        if slot[2] in "CF":
+            return _card_number(draw, is_sound=slot[2] == "C")
         return "".join(draw.choices(_ALPHABETS[slot[2]], k=int(slot[1] or 1)))
 
     return re.sub(r"%([0-9]*)([A-Za-z])", characters, shape)
 
 
-def _card_number(draw: random.Random) -> str:
-    """Sixteen digits that pass the Luhn check; '%C' in a shape."""
-    digits = [draw.randint(3, 6), *draw.choices(range(10), k=14)]
+def _card_number(draw: random.Random, is_sound: bool) -> str:
+    """Sixteen digits that pass the Luhn check ('%C' in a shape) or fail it ('%F')."""
+    digits = draw.choices(range(10), k=15)
     total = sum(sum(divmod(2 * digit, 10)) for digit in digits[::2]) + sum(digits[1::2])
-    return "".join(map(str, [*digits, -total % 10]))
+    error = 0 if is_sound else draw.randint(1, 9)
+    return "".join(map(str, [*digits, (error - total) % 10]))
