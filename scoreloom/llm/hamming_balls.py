@@ -140,7 +140,8 @@ def _meet(
     may_meet = np.flatnonzero(sieve[variants & _SIEVE_MASK])
     variants, owners = variants[may_meet], owners[may_meet]
 
-    order = np.lexsort((_distance(variants, owners), variants))
+    # Ties go to the smaller fingerprint, so a task that runs again gives the very same links.
+    order = np.lexsort((owners, _distance(variants, owners), variants))
     variants, owners = variants[order], owners[order]
     starts = run_starts(variants)
     hubs = np.repeat(owners[starts], np.diff(starts, append=len(owners)))

@@ -67,6 +67,17 @@ def test_links_connect_what_all_pairs_connect(spark, max_distance, max_cell_vari
     assert bag(roots) == {(v, min(group)): 1 for group in groups for v in group - {min(group)}}
 
 
+def test_links_do_not_depend_on_the_order_in_which_rows_arrive(spark):
+    draw = random.Random(1)
+    values = list({sum(1 << bit for bit in draw.sample(range(40, 60), 3)) for _ in range(150)})
+    values += [value ^ 1 for value in values[:30]]
+    forwards, backwards = (
+        hamming_links(spark.createDataFrame(pa.table({"fingerprint": order})), 3)
+        for order in (values, values[::-1])
+    )
+    assert bag(forwards) == bag(backwards)
+
+
 def test_long_chains_and_large_stars_become_components(spark):
     order = random.Random(1).sample(range(200), 200)
     links = [(max(pair), min(pair)) for pair in zip(order, order[1:])]
