@@ -5,6 +5,8 @@ All but the last return the columns that they were given. A null or empty text h
 it ends at the first stage; each later stage would still handle it as its operator describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.llm import jobs
@@ -15,7 +17,8 @@ from scoreloom.llm.language_id import drop_unidentified
 from scoreloom.llm.mixing import cyclic_weights, mix
 from scoreloom.llm.simhash import drop_near_duplicates
 from scoreloom.operators.relational import project
-from scoreloom.runtime.session import prepare
+from scoreloom.runtime.session import prepare, start_session
+from scoreloom.sinks.tables import write_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +68,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = checkpoint(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into a tokenized training mix.")
+    parser.add_argument("--input", required=True, help="the folder with the table documents")
+    parser.add_argument("--output", required=True, help="where the table tokens is written")
+    args = parser.parse_args()
+    write_table(run(start_session("corpus-pipeline"), args.input), args.output, "tokens")
+
+
+if __name__ == "__main__":
+    main()
