@@ -168,7 +168,12 @@ def peer_fragments(comparison: DataFrame) -> list[DataFrame]:
 def benchmark_fragments(benchmark_index: DataFrame) -> list[DataFrame]:
     """Per benchmark, the composites that report it, in order."""
     benchmark = struct(
-        "snapshot_id", "benchmark_key", "benchmark_name", "family_id", "parent_id", "appearance_count"
+        "snapshot_id",
+        "benchmark_key",
+        "benchmark_name",
+        "family_id",
+        "parent_id",
+        "appearance_count",
     )
     appearance = struct(
         "composite_slug",
@@ -230,7 +235,10 @@ def signal_blocks(headline: DataFrame) -> DataFrame:
 
 
 def benchmark_nodes(
-    benchmarks: DataFrame, appearances: DataFrame, summaries: DataFrame, family_composites: DataFrame
+    benchmarks: DataFrame,
+    appearances: DataFrame,
+    summaries: DataFrame,
+    family_composites: DataFrame,
 ) -> DataFrame:
     """Each root of the hierarchy with its family, and what its ``node`` shows besides lists."""
     described = appearances.select(*EVAL_KEY, "family_id", "category", "has_card", *TAG_LISTS)
@@ -289,7 +297,12 @@ def family_fragments(
         **_SUMMARIES_IF_ANY,
     )
     composite = struct(
-        "composite_slug", "composite_name", "category", "evals_count", tags=_TAGS, **_SUMMARIES_IF_ANY
+        "composite_slug",
+        "composite_name",
+        "category",
+        "evals_count",
+        tags=_TAGS,
+        **_SUMMARIES_IF_ANY,
     )
     grouped = families.where("layout = 'composites'").select("family_key")
     composites = lookup(family_composites, grouped, ["family_key"], "left_semi")

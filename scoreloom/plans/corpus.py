@@ -145,7 +145,11 @@ class Corpus(Tables):
     @table
     def staged_results(self) -> DataFrame:
         results, models, subjects, reporters, metrics = self.fetch(
-            "results", "model_keys", "subject_keys", "reporter_spellings", "curation.canonical_metrics"
+            "results",
+            "model_keys",
+            "subject_keys",
+            "reporter_spellings",
+            "curation.canonical_metrics",
         )
         staged = staging.with_keys(results.drop(*self.payload), models, subjects, self.aggregator)
         staged = metric_metadata.with_scales(staged, metrics)

@@ -1,6 +1,7 @@
 """Running the library's own Python code on the executors."""
 
 import io
+import re
 import threading
 import uuid
 import zipfile
@@ -51,5 +52,5 @@ def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: str
 
 def open_folder(uri: str) -> fs.FileSystem:
     """For use inside a task: the files below a folder, given as ``folders.uri`` returns it."""
-    file_system, path = fs.FileSystem.from_uri(uri)
+    file_system, path = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
     return fs.SubTreeFileSystem(path, file_system)

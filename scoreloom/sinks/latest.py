@@ -83,10 +83,21 @@ class LatestTable:
                 )
         for kind, buckets in due.items():
             self._append(self._settled(buckets), kind)
-        for number, bucket in self._buckets().items() if due else ():
+        if due:
+            self._set_aside_outdated()
+
+    def _set_aside_outdated(self) -> None:
+        """Keep the list of parts short, since every merge goes through it."""
+
+        def set_aside(path: str, name: str) -> None:
+            folders.rename(self.spark, path, folders.join(self.folder, SUPERSEDED, name))
+
+        for number, bucket in self._buckets().items():
             for path in bucket.outdated:
-                name = f"bucket={number}@{path.split('/')[-2]}"
-                folders.rename(self.spark, path, folders.join(self.folder, SUPERSEDED, name))
+                set_aside(path, f"bucket={number}@{path.split('/')[-2]}")
+        for part in self._parts():
+            if not folders.subfolders(self.spark, folders.join(self.folder, part)):
+                set_aside(folders.join(self.folder, part), f"part@{part}")
 
     def _settled(self, buckets: Iterable[_Bucket]) -> DataFrame:
         """Only the changed keys are sorted out; in a tie, the row that was stored first wins."""

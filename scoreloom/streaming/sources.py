@@ -81,7 +81,7 @@ def follow_record_files(
 class Arrivals:
     """A Parquet log that names each file of a record tree once, and that a stream reads.
 
-    Finding the new files is a join of the tree with the log, so no list of files is in the driver.
+    Finding the new files is a join of the tree with the log, so no machine holds all their names.
     """
 
     spark: SparkSession
