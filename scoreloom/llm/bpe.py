@@ -7,15 +7,12 @@ gets only the vocabulary.
 
 import json
 import re
-import sys
-from functools import cache, cached_property
-from itertools import chain
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from tokenizers import Regex, normalizers
 
 from scoreloom.errors import InputError
 from scoreloom.llm.arrays import (
@@ -23,23 +20,17 @@ from scoreloom.llm.arrays import (
     lengths_of,
     list_array,
     offsets_of,
-    run_starts,
     spread,
     with_mapped,
 )
 from scoreloom.llm.frames import TEXT_BYTES
 from scoreloom.llm.merge_trees import MergeTable, merge_pieces
-from scoreloom.llm.tokenizing import PieceCache
+from scoreloom.llm.tokenizing import BYTE_SPELLINGS, PieceCache, PiecePattern
 
-# How byte-level BPE cuts a text, in terms of letters, numbers and white space.
-_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
-_CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}
-
-# A vocabulary file spells these bytes as themselves, and the others as U+0100 and onwards.
-_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-
-_LAST_BASIC = 0xFFFF
-_BEYOND_BASIC = re.compile("[\U00010000-\U0010ffff]")
+# How byte-level BPE cuts a text into contractions, words, numbers, punctuation and white space.
+_PIECE = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|[\s]+(?![^\s])|[\s]+"
+)
 
 
 def encode_documents(docs: DataFrame, tokenizer: "ByteLevelBpe") -> DataFrame:
@@ -69,12 +60,9 @@ class ByteLevelBpe:
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in merges)
         self._merges = MergeTable([(ids[a], ids[b], ids[a + b]) for a, b in pairs])
         self._special_ids = {token["content"]: token["id"] for token in definition["added_tokens"]}
+        self._byte_ids = np.array([ids[char] for char in BYTE_SPELLINGS])
 
-        hidden = (byte for byte in range(256) if byte not in _VISIBLE_BYTES)
-        byte_of = {chr(byte): byte for byte in _VISIBLE_BYTES}
-        byte_of |= {chr(code): byte for code, byte in enumerate(hidden, 0x100)}
-        self._byte_ids = np.array([ids[char] for char in sorted(byte_of, key=byte_of.get)])
-
+        byte_of = {char: byte for byte, char in enumerate(BYTE_SPELLINGS)}
         spelt = {number: bytes(map(byte_of.get, token)) for token, number in ids.items()}
         spelt |= {number: token.encode() for token, number in self._special_ids.items()}
         # One empty spelling at the end stands for all unknown ids.
@@ -82,9 +70,7 @@ class ByteLevelBpe:
         self._spellings = np.frombuffer(b"".join(spellings), np.uint8)
         self._spelling_offsets = offsets_of([len(spelling) for spelling in spellings])
 
-        # Python's engine looks characters up in a table only if a class stays in the basic plane.
-        self._basic_piece = _piece_pattern(_LAST_BASIC)
-        self._any_piece = _piece_pattern(sys.maxunicode)
+        self._piece = PiecePattern(_PIECE)
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
@@ -95,7 +81,7 @@ class ByteLevelBpe:
     def encode(self, texts: pa.BinaryArray) -> pa.ListArray:
         """The ids of UTF-8 texts."""
         decoded = (text.decode(errors="replace") for text in texts.to_pylist())
-        return self._cache.encode([self._pieces(text) for text in decoded])
+        return self._cache.encode(pa.array(map(self._pieces, decoded), pa.list_(pa.string())))
 
     def decode(self, id_lists: pa.ListArray) -> pa.StringArray:
         """The texts of lists of ids."""
@@ -113,10 +99,9 @@ class ByteLevelBpe:
         return PieceCache(self._encode_pieces, max_bytes=24 << 20)
 
     def _pieces(self, text: str) -> list[str]:
-        pattern = self._any_piece if _BEYOND_BASIC.search(text) else self._basic_piece
         pieces = []
         for part in self._special.split(text):
-            pieces += [part] if part in self._special_ids else pattern.findall(part)
+            pieces += [part] if part in self._special_ids else self._piece.findall(part)
         return pieces
 
     def _encode_pieces(self, pieces: list[str]) -> pa.ListArray:
@@ -145,25 +130,3 @@ def _require_plain_byte_level(definition: dict) -> None:
     )
     if not is_plain:
         raise InputError("the tokenizer is not a plain byte-level BPE")
-
-
-def _piece_pattern(last_code: int) -> re.Pattern:
-    classes = {
-        name: "".join(
-            f"{re.escape(chr(first))}-{re.escape(chr(last))}"
-            for first, last in _code_ranges(members)
-            if last <= last_code
-        )
-        for name, members in _CLASSES.items()
-    }
-    return re.compile(_PIECE.format(**classes))
-
-
-@cache
-def _code_ranges(character_class: str) -> list[tuple[int, int]]:
-    """The members of a class in the library's version of Unicode, which need not be Python's."""
-    everything = "".join(map(chr, chain(range(0xD800), range(0xE000, sys.maxunicode + 1))))
-    members = normalizers.Replace(Regex(f"[^{character_class}]+"), "").normalize_str(everything)
-    codes = np.frombuffer(members.encode("utf-32-le"), "<i4")
-    runs = np.split(codes, run_starts(codes - np.arange(len(codes)))[1:])
-    return [(int(run[0]), int(run[-1])) for run in runs]

@@ -13,12 +13,13 @@ from scoreloom.llm.arrays import uint32_bytes, with_mapped
 from scoreloom.llm.exact_dedup import mark_exact_duplicates
 from scoreloom.llm.frames import TEXT_BYTES
 from scoreloom.llm.language_id import LanguageModel, identify_languages, train_language_model
+from scoreloom.llm.library_encoder import LibraryEncoder
 from scoreloom.llm.mixing import Recipe, cyclic_weights, plan_mix
 from scoreloom.llm.pii_candidates import KINDS, RULES
 from scoreloom.llm.simhash import SimHash, group_near_duplicates
 from scoreloom.llm.substring_dedup import remove_repeated_passages
 from scoreloom.llm.token_files import read_token_files, write_token_files
-from scoreloom.llm.tokenizing import LibraryEncoder, tokenizer_file
+from scoreloom.llm.tokenizing import tokenizer_file
 from scoreloom.llm.top_k import quantised, top_inner_products
 from scoreloom.operators.relational import extend, project
 from scoreloom.runtime.scratch import scratch_folder
@@ -66,8 +67,9 @@ def bpe_round_trip(
     """Encode and decode each document; report its token count and digests of ids and text."""
     tokenizer = byte_tokenizer(tokenizer_dir)
     encoded = bpe.encode_documents(_texts(spark, input_dir), tokenizer)
+    decoded = bpe.decode_documents(encoded, tokenizer)
     return project(
-        _with_id_bytes(bpe.decode_documents(encoded, tokenizer)),
+        with_mapped(decoded, "id_bytes", "token_ids", uint32_bytes, "binary"),
         "doc_id",
         n_tokens="bigint(size(token_ids))",
         ids_sha256="sha2(id_bytes, 256)",
@@ -94,11 +96,11 @@ def packed_tokens(
     encoder = LibraryEncoder.from_file(tokenizer_file(WORD_TOKENIZER, tokenizer_dir), by_words=True)
     write_token_files(docs, folder, encoder.encode, END_OF_DOCUMENT_ID)
     return project(
-        _with_id_bytes(read_token_files(spark, folder)),
+        read_token_files(spark, folder, as_bytes=True),
         "doc_id",
         "start",
-        n_tokens="bigint(length(id_bytes) / 4)",
-        ids_crc32="crc32(id_bytes)",
+        n_tokens="bigint(length(token_ids) / 4)",
+        ids_crc32="crc32(token_ids)",
     )
 
 
@@ -166,10 +168,6 @@ def _texts(spark: SparkSession, input_dir: str) -> DataFrame:
     return spread_out(read_table(spark, input_dir, "documents")).select("doc_id", "text")
 
 
-def _with_id_bytes(rows: DataFrame) -> DataFrame:
-    return with_mapped(rows, "id_bytes", "token_ids", uint32_bytes, "binary")
-
-
 def _span_list(spans: Sql) -> Sql:
     """'kind:start:end' for each span, by kind and then start, joined by commas."""
     place = f"array_position({text_array(KINDS)}, s.kind), s.start, s.end"

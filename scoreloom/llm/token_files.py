@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.errors import InputError
-from scoreloom.llm.arrays import chunks, lengths_of, list_array, offsets_of
+from scoreloom.llm.arrays import chunks, lengths_of, list_array, offsets_of, uint32_bytes
 from scoreloom.llm.frames import TEXT_BYTES, checkpoint
 from scoreloom.llm.token_shards import ShardReader, ShardWriter
 from scoreloom.operators.relational import extend, project
@@ -29,6 +29,8 @@ from scoreloom.sources.files import read_parquet
 Encode = Callable[[pa.BinaryArray], pa.ListArray]
 
 _MANIFEST = "manifest"
+_TEXT_BYTES_AT_ONCE = 16 << 20
+_IDS_AT_ONCE = 1 << 20
 _SHARD_SCHEMA = "shard long, file string, n_documents long, n_tokens long"
 
 
@@ -66,13 +68,16 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet(spark, location, f"{_SHARD_SCHEMA}, start long")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``doc_id``, ``start`` (the tokens of all documents before it) and ``token_ids``."""
+def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -> DataFrame:
+    """``doc_id``, ``start`` (the tokens of all documents before it) and ``token_ids``.
+
+    With ``as_bytes`` the ids are not a list, but little-endian unsigned 32-bit integers.
+    """
     manifest = read_manifest(spark, folder)
     return map_batches(
         manifest.repartition(max(1, manifest.count())),
-        partial(_read_shards, folder=folders.uri(spark, folder)),
-        "doc_id long, start long, token_ids array<long>",
+        partial(_read_shards, folder=folders.uri(spark, folder), as_bytes=as_bytes),
+        f"doc_id long, start long, token_ids {'binary' if as_bytes else 'array<long>'}",
     )
 
 
@@ -86,15 +91,27 @@ def _write_shard(batches: Batches, folder: str, encode: Encode, end_id: int | No
     files.base_fs.create_dir(files.base_path)
     with files.open_output_stream(name) as stream:
         writer = ShardWriter(stream)
-        for batch in chain([first], batches):
-            for chunk in chunks(lengths_of(batch["content"])):
-                token_ids = _with_end(encode(batch["content"][chunk]), end_id)
-                writer.add(batch["doc_id"][chunk], token_ids)
+        for batch in _enlarged(chain([first], batches)):
+            token_ids = encode(batch["content"])
+            for chunk in chunks(lengths_of(token_ids), _IDS_AT_ONCE):
+                writer.add(batch["doc_id"][chunk], _with_end(token_ids[chunk], end_id))
         n_documents, n_tokens = writer.finish()
     entry = dict(shard=shard, file=name, n_documents=n_documents, n_tokens=n_tokens)
     yield pa.RecordBatch.from_pylist([entry])
 
 
+def _enlarged(batches: Batches) -> Batches:
+    """The more text an encoder sees at once, the more of its words are repeats."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(part.nbytes for part in held) >= _TEXT_BYTES_AT_ONCE:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _with_end(token_ids: pa.ListArray, end_id: int | None) -> pa.ListArray:
     if end_id is None:
         return token_ids
@@ -103,10 +120,11 @@ def _with_end(token_ids: pa.ListArray, end_id: int | None) -> pa.ListArray:
     return list_array(np.insert(ids, np.cumsum(lengths), end_id), offsets_of(lengths + 1))
 
 
-def _read_shards(batches: Batches, folder: str) -> Batches:
+def _read_shards(batches: Batches, folder: str, as_bytes: bool) -> Batches:
     files = open_folder(folder)
     for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
         with files.open_input_file(entry["file"]) as file:
             for doc_ids, starts, token_ids in ShardReader(file).documents():
+                token_ids = uint32_bytes(token_ids) if as_bytes else token_ids
                 columns = dict(doc_id=doc_ids, start=starts + entry["start"], token_ids=token_ids)
                 yield pa.record_batch(columns)

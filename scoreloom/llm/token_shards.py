@@ -21,6 +21,7 @@ from scoreloom.llm.arrays import chunks, lengths_of, list_array, offsets_of
 _FIELD = np.dtype("<i8")
 _MAGIC = int.from_bytes(b"S8BTOK01", "little")
 _FOOTER_FIELDS = 5
+_IDS_AT_ONCE = 1 << 18
 
 
 class ShardWriter:
@@ -88,7 +89,7 @@ class ShardReader:
 
     def documents(self) -> Iterator[tuple[pa.Array, np.ndarray, pa.ListArray]]:
         """Chunks of document ids, with where their tokens start in this file, and the tokens."""
-        for chunk in chunks(np.diff(self._offsets)):
+        for chunk in chunks(np.diff(self._offsets), _IDS_AT_ONCE):
             offsets = self._offsets[chunk.start : chunk.stop + 1]
             ids = self.ids(int(offsets[0]), int(offsets[-1]))
             yield self._doc_ids[chunk], offsets[:-1], list_array(ids, offsets - offsets[0])

@@ -1,23 +1,32 @@
-"""What the tokenizers share, and an encoder for any file of the ``tokenizers`` library."""
+"""What the tokenizers share: their files, their ways of cutting text, and a cache of pieces."""
 
 import os
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import lru_cache
-from itertools import batched, chain
+import re
+import sys
+from collections.abc import Callable
+from functools import cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pyarrow.compute as pc
+from tokenizers import Regex, normalizers
 
 from scoreloom.errors import InputError
-from scoreloom.llm.arrays import list_array, offsets_of, uint32_bytes
+from scoreloom.llm.arrays import lengths_of, list_array, offsets_of, run_starts, uint32_bytes
 
-Piece = str | bytes
+# A vocabulary file spells these bytes as themselves, and the others as U+0100 and onwards.
+_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_HIDDEN_BYTES = [byte for byte in range(256) if byte not in _VISIBLE_BYTES]
+BYTE_SPELLINGS = "".join(
+    chr(byte if byte in _VISIBLE_BYTES else 0x100 + _HIDDEN_BYTES.index(byte)) for byte in range(256)
+)
 
-_CACHE_ENTRY_BYTES = 120
-_WORDS_PER_CALL = 512
+_CLASSES = (r"\p{L}", r"\p{N}", r"\s")
+_BEYOND_BASIC_PLANE = re.compile("[\U00010000-\U0010ffff]")
+
+_CACHE_ENTRY_BYTES = 130
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -28,70 +37,71 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder, name))
 
 
+class PiecePattern:
+    """A tokenizer's pattern for Python's engine, with the ``tokenizers`` library's Unicode classes.
+
+    The classes of letters, numbers and white space may only stand inside square brackets.
+    """
+
+    def __init__(self, pattern: str):
+        # The engine looks characters up in a table only if a class stays in the basic plane.
+        self._basic = re.compile(_spelt_out(pattern, 0xFFFF))
+        self._any = re.compile(_spelt_out(pattern, sys.maxunicode))
+
+    def findall(self, text: str) -> list[str]:
+        return (self._any if _BEYOND_BASIC_PLANE.search(text) else self._basic).findall(text)
+
+
+def _spelt_out(pattern: str, last_code: int) -> str:
+    for name in _CLASSES:
+        ranges = (map(chr, codes) for codes in _code_ranges(name) if codes[1] <= last_code)
+        pattern = pattern.replace(name, "".join("-".join(map(re.escape, ends)) for ends in ranges))
+    return pattern
+
+
+@cache
+def _code_ranges(character_class: str) -> list[tuple[int, int]]:
+    """The members of a class in the library's version of Unicode, which need not be Python's."""
+    everything = "".join(map(chr, chain(range(0xD800), range(0xE000, sys.maxunicode + 1))))
+    members = normalizers.Replace(Regex(f"[^{character_class}]+"), "").normalize_str(everything)
+    codes = np.frombuffer(members.encode("utf-32-le"), "<i4")
+    runs = np.split(codes, run_starts(codes - np.arange(len(codes)))[1:])
+    return [(int(run[0]), int(run[-1])) for run in runs]
+
+
+def encode_distinct(
+    texts: pa.ListArray, encode: Callable[[pa.StringArray], pa.BinaryArray]
+) -> pa.ListArray:
+    """The ids of texts in pieces. ``encode`` sees each piece once, and gives ``uint32_bytes``."""
+    pieces = texts.flatten().dictionary_encode()
+    encoded = encode(pieces.dictionary).take(pieces.indices)
+    offsets = offsets_of(lengths_of(encoded))[offsets_of(lengths_of(texts))] // 4
+    return list_array(np.frombuffer(encoded.buffers()[2], "<i4", offsets[-1]), offsets)
+
+
 class PieceCache:
     """Remembers the ids of pieces of text, so that a frequent word is encoded only once."""
 
-    def __init__(self, encode: Callable[[list[Piece]], pa.ListArray], max_bytes: int):
+    def __init__(self, encode: Callable[[list[str]], pa.ListArray], max_bytes: int):
         self._encode = encode
         self._max_bytes = max_bytes
         self._bytes = 0
-        self._ids: dict[Piece, bytes] = {}
+        self._ids: dict[str, bytes] = {}
 
-    def encode(self, texts: Sequence[list[Piece]]) -> pa.ListArray:
-        """The ids of texts that have been cut into pieces."""
+    def encode(self, texts: pa.ListArray) -> pa.ListArray:
+        """The ids of texts that have been cut into lists of pieces."""
+        return encode_distinct(texts, self._look_up)
+
+    def _look_up(self, distinct: pa.StringArray) -> pa.BinaryArray:
         if self._bytes > self._max_bytes:
             self._ids, self._bytes = {}, 0
-        if new := list(set(chain.from_iterable(texts)).difference(self._ids)):
-            packed = uint32_bytes(self._encode(new))
-            self._ids.update(zip(new, packed.to_numpy(zero_copy_only=False)))
-            self._bytes += packed.nbytes + sum(map(len, new)) + _CACHE_ENTRY_BYTES * len(new)
-        encoded = [b"".join(map(self._ids.__getitem__, pieces)) for pieces in texts]
-        ids = np.frombuffer(b"".join(encoded), "<i4")
-        return list_array(ids, offsets_of([len(text) for text in encoded]) // ids.itemsize)
-
-
-@dataclass(frozen=True)
-class LibraryEncoder:
-    """Encodes whole texts with the ``tokenizers`` library: no special tokens, cuts or padding.
-
-    Set ``by_words`` for a tokenizer that drops white space. The ids of a text are then those of its
-    words, and the library sees each distinct word only once, which is several times faster.
-    """
-
-    definition: str
-    by_words: bool = False
-
-    @classmethod
-    def from_file(cls, path: str, by_words: bool = False) -> "LibraryEncoder":
-        encoder = cls(Path(path).read_text(encoding="utf-8"), by_words)
-        probe = pa.array([b" One  two,\tthree\r\nfour's\x0b5\x0c6 "])
-        if by_words and encoder.encode(probe) != cls(encoder.definition).encode(probe):
-            raise InputError(f"{path} keeps white space, so it cannot encode word by word")
-        return encoder
-
-    def encode(self, texts: pa.BinaryArray) -> pa.ListArray:
-        """The ids of UTF-8 texts."""
-        tokenizer, words = _loaded(self.definition)
-        if self.by_words:
-            return words.encode([text.split() for text in texts.to_pylist()])
-        decoded = (text.decode(errors="replace") for text in texts.to_pylist())
-        ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in decoded]
-        return pa.array(ids, pa.list_(pa.int32()))
-
-
-@lru_cache(maxsize=1)
-def _loaded(definition: str) -> tuple[Tokenizer, PieceCache]:
-    """A tokenizer with its cache of words; both last as long as the Python worker."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode_words(words: list[bytes]) -> pa.ListArray:
-        ids, counts = [], []
-        for some in batched((word.decode(errors="replace") for word in words), _WORDS_PER_CALL):
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            counts.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
-        return list_array(np.array(ids, np.int32), offsets_of(np.concatenate(counts)))
-
-    return tokenizer, PieceCache(encode_words, max_bytes=128 << 20)
+        pieces = distinct.to_numpy(zero_copy_only=False)
+        known = pa.array(list(map(self._ids.get, pieces.tolist())), pa.binary())
+        if not known.null_count:
+            return known
+        is_new = known.is_null()
+        new = pieces[is_new.to_numpy(zero_copy_only=False)].tolist()
+        packed = uint32_bytes(self._encode(new))
+        self._ids.update(zip(new, packed.to_numpy(zero_copy_only=False).tolist()))
+        self._bytes += packed.nbytes + sum(map(len, new)) + _CACHE_ENTRY_BYTES * len(new)
+        return pc.replace_with_mask(known, is_new, packed)

@@ -76,8 +76,8 @@ def test_any_ids_decode_as_in_the_library(library, tokenizer, id_lists):
 
 def test_a_full_cache_starts_again():
     cache = PieceCache(lambda pieces: pa.array([[len(piece)] for piece in pieces]), max_bytes=1)
-    assert cache.encode([["ab", "c", "ab"], []]).to_pylist() == [[2, 1, 2], []]
-    assert cache.encode([["c", "defg"]]).to_pylist() == [[1, 4]]
+    assert cache.encode(pa.array([["ab", "c", "ab"], []])).to_pylist() == [[2, 1, 2], []]
+    assert cache.encode(pa.array([["c", "defg"]])).to_pylist() == [[1, 4]]
 
 
 def test_odd_documents_make_the_round_trip(spark, library, tokenizer):
