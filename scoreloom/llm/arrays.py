@@ -31,13 +31,17 @@ def lengths_of(values: pa.Array) -> np.ndarray:
 def with_mapped(
     rows: DataFrame, name: str, source: Sql, convert: Callable[[pa.Array], pa.Array], data_type: str
 ) -> DataFrame:
-    """Add a column that Python derives from a binary or list value, a small chunk at a time."""
+    """Add a column that Python derives from a binary or list value, a small chunk at a time.
+
+    It is computed once, however many later columns and filters use it.
+    """
 
     def mapped(column: pa.Array) -> pa.Array:
         return pa.concat_arrays([convert(column[chunk]) for chunk in chunks(lengths_of(column))])
 
     ship_package(rows.sparkSession)
-    return rows.withColumn(name, F.arrow_udf(mapped, data_type)(F.expr(source)))
+    value = F.arrow_udf(mapped, data_type)(F.expr(source))
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
 def opens_run(values: np.ndarray) -> np.ndarray:

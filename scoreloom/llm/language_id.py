@@ -21,7 +21,7 @@ from scoreloom.functions.sql import quote, text_array
 from scoreloom.llm.arrays import list_array, offsets_of, with_mapped
 from scoreloom.llm.calibration import Calibration, best_class, calibrate
 from scoreloom.llm.frames import TEXT_BYTES, constant, unwrap, wrap
-from scoreloom.operators.relational import aggregate, evaluate_once, extend, project
+from scoreloom.operators.relational import aggregate, extend, project
 
 UNDETERMINED = "und"
 
@@ -138,8 +138,7 @@ def _identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _with_logits(rows: DataFrame, network: Network) -> DataFrame:
-    scored = with_mapped(rows, "output", "content", network.logits, "array<double>")
-    return evaluate_once(scored, "logits", "output")
+    return with_mapped(rows, "logits", "content", network.logits, "array<double>")
 
 
 def subwords(text: bytes, bucket_bits: int) -> Iterator[np.ndarray]:
