@@ -16,7 +16,7 @@ from scoreloom.llm.arrays import chunks, offsets_of, opens_run, spread
 # The symbol that ends every string. Byte b is the symbol b + 1.
 END = 0
 
-_SHARD_SYMBOLS = 60_000
+_SHARD_SYMBOLS = 15_000
 
 
 class Transform(NamedTuple):
@@ -66,25 +66,29 @@ def smallest_owners(
 def transform(text: np.ndarray) -> Transform:
     """The transform of one shard, whose strings each close with ``END``.
 
-    Each round sorts words that hold the ranks of as many consecutive stretches as fit.
+    Each round sorts the suffixes that still tie, as words that hold their position and the ranks of
+    as many consecutive stretches as fit. A suffix's rank is 1 plus the number of smaller ones.
     """
     size = len(text)
     position_bits = size.bit_length()
-    ranks, n_ranks, sorted_length = text.astype(np.uint64) + 1, 257, 1
-    while True:
-        rank_bits = n_ranks.bit_length()
-        stretches = (64 - position_bits) // rank_bits
-        keys = ranks.copy()
+    ranks = np.append(np.cumsum(np.bincount(text) > 0).take(text), 0)
+    suffixes = np.empty(size, np.int64)
+    tied = places = np.arange(size)
+    sorted_length = 1
+    while len(tied):
+        rank_bits = int(ranks.max()).bit_length()
+        stretches = (63 - position_bits) // rank_bits
+        keys = ranks.take(tied)
         for stretch in range(1, stretches):
-            ahead = ranks[stretch * sorted_length :]
             keys <<= rank_bits
-            keys[: len(ahead)] |= ahead
-        keys = np.sort(keys << position_bits | np.arange(size, dtype=np.uint64))
-        positions = (keys & ((1 << position_bits) - 1)).view(np.int64)
-        ranks[positions] = np.cumsum(opens_run(keys >> position_bits), dtype=np.uint64)
-        n_ranks, sorted_length = int(ranks[positions[-1]]), sorted_length * stretches
-        if n_ranks == size:
-            return Transform(text[positions - 1], positions)
+            keys |= ranks[min(stretch * sorted_length, size) :].take(tied, mode="clip")
+        keys = np.sort(keys << position_bits | tied)
+        tied, opens = keys & ((1 << position_bits) - 1), opens_run(keys >> position_bits)
+        suffixes[places], ranks[tied] = tied, np.maximum.accumulate(places * opens) + 1
+        still_ties = np.flatnonzero(~(opens & np.roll(opens, -1)))
+        tied, places = tied.take(still_ties), places.take(still_ties)
+        sorted_length *= stretches
+    return Transform(text.take(suffixes - 1), suffixes)
 
 
 def merge(transforms: Sequence[np.ndarray], depth: int) -> Merged:
@@ -99,40 +103,39 @@ def merge(transforms: Sequence[np.ndarray], depth: int) -> Merged:
     by_symbol = np.concatenate(
         [origin + np.argsort(shard, kind="stable") for origin, shard in zip(origins, transforms)]
     )
-    counting = np.arange(len(symbols), dtype=np.int32)
+    counting = np.arange(len(symbols))
     # The last-to-first mapping: the row of the suffix that is one symbol longer.
     extended = np.empty_like(counting)
     extended[by_symbol] = counting
 
-    first_symbols = symbols[by_symbol]
-    interleave = np.argsort(first_symbols, kind="stable").astype(np.int32)
-    first_symbols = first_symbols[interleave]
+    first_symbols = symbols.take(by_symbol)
+    rows = np.argsort(first_symbols, kind="stable")
+    first_symbols = first_symbols.take(rows)
     opens_block = opens_run(first_symbols) | (first_symbols == END)
-    common_prefixes = np.where(opens_block, 0, depth).astype(np.int32)
+    common_prefixes = np.where(opens_block, 0, depth)
 
     # A block is known by its first place in the interleave.
-    rows, blocks = interleave.copy(), np.maximum.accumulate(counting * opens_block)
-    block_of = np.empty_like(counting)
+    blocks = np.maximum.accumulate(counting * opens_block).astype(np.int32)
+    block_of = np.empty_like(blocks)
     block_of[rows] = blocks
     for agreed in range(1, depth):
         before = symbols.take(rows)
         order = np.argsort(before, kind="stable")[np.count_nonzero(before == END) :]
         if not len(order):
             break
-        rows, sources = extended.take(rows).take(order), blocks.take(order)
-        parents = block_of.take(rows)
-        opens_parent = opens_run(parents)
-        is_cut = opens_run(sources) & ~opens_parent
-
-        starts = np.flatnonzero(opens_parent)
-        splits = np.logical_or.reduceat(is_cut, starts)
-        moves = np.flatnonzero(np.repeat(splits, np.diff(starts, append=len(rows))))
-        rows, parents = rows.take(moves), parents.take(moves)
-        opens_parent, is_cut = opens_parent.take(moves), is_cut.take(moves)
-
-        steps = counting[: len(rows)]
-        places = parents + steps - np.maximum.accumulate(steps * opens_parent)
-        blocks = np.maximum.accumulate(places * (opens_parent | is_cut))
-        interleave[places], block_of[rows] = rows, blocks
-        common_prefixes[places[is_cut]] = agreed
-    return Merged(interleave, common_prefixes)
+        rows = extended.take(rows).take(order)
+
+        # The new blocks, each with its old block as parent, and where each begins within that.
+        starts = np.flatnonzero(opens_run(blocks.take(order)) | opens_run(before.take(order)))
+        sizes = np.diff(starts, append=len(rows))
+        parents = block_of.take(rows.take(starts))
+        is_eldest = opens_run(parents)
+        firsts = parents + starts - np.maximum.accumulate(starts * is_eldest)
+        common_prefixes[firsts.compress(~is_eldest)] = agreed
+
+        has_split = np.flatnonzero(~(is_eldest & np.roll(is_eldest, -1)))
+        starts, sizes, firsts = starts.take(has_split), sizes.take(has_split), firsts.take(has_split)
+        rows, blocks = rows.take(spread(starts, sizes)), np.repeat(firsts.astype(np.int32), sizes)
+        block_of[rows] = blocks
+    by_block = np.sort(block_of.astype(np.int64) << 32 | counting)
+    return Merged(by_block & 0xFFFFFFFF, common_prefixes)

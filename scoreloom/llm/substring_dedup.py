@@ -141,7 +141,7 @@ def _repeated_ranges(fragments: DataFrame, window: int, sizes: Sizes) -> DataFra
 
     n_buckets = _count_buckets(fragments, "length(fragment)", sizes.index_bytes)
     routed = extend(_routed(fragments.drop("later_starts")), bucket=f"pmod(route, {n_buckets})")
-    found = routed.drop("anchor", "route").groupBy("bucket").applyInArrow(search, _RANGE_SCHEMA)
+    found = routed.drop("anchor").groupBy("bucket").applyInArrow(search, _RANGE_SCHEMA)
     # A fragment went to the index for its first document in a pack. In the others it is a repeat.
     collapsed = project(
         fragments.where("size(later_starts) > 0"),
@@ -179,9 +179,9 @@ def _search_bucket(bucket: pa.Table, window: int) -> pa.Table:
     doc_ids = bucket["first_doc"].to_numpy()
     known_owners = np.minimum(doc_ids, bucket["owner"].fill_null(_AFTER_ALL_IDS).to_numpy())
     distinct, codes, first_docs = _collapse(bucket["fragment"].combine_chunks(), known_owners)
-    lengths = lengths_of(distinct)
-    content = np.frombuffer(distinct.buffers()[2], np.uint8, lengths.sum())
-    owners = bwt.smallest_owners(content, lengths, first_docs, window)
+    lengths, routes = lengths_of(distinct), np.empty(len(distinct), np.int64)
+    routes[codes] = bucket["route"].to_numpy()
+    owners = _window_owners(distinct, routes, first_docs, window)
 
     n_windows = lengths[codes] - window + 1
     rows, shifts = np.repeat(np.arange(len(codes)), n_windows), spread(0, n_windows)
@@ -206,6 +206,24 @@ def _search_bucket(bucket: pa.Table, window: int) -> pa.Table:
     return pa.table(columns)
 
 
+def _window_owners(
+    fragments: pa.Array, routes: np.ndarray, first_docs: np.ndarray, window: int
+) -> np.ndarray:
+    """For each byte of some distinct fragments, the first document of the window that starts there.
+
+    A fragment that is the only one of its anchor shares no window, and need not be indexed.
+    """
+    lengths = lengths_of(fragments)
+    _, groups, group_sizes = np.unique(routes, return_inverse=True, return_counts=True)
+    has_rivals = group_sizes[groups] > 1
+    owners, indexed = np.repeat(first_docs, lengths), np.repeat(has_rivals, lengths)
+    if has_rivals.any():
+        content = np.frombuffer(fragments.buffers()[2], np.uint8, len(owners))[indexed]
+        rivals = (lengths[has_rivals], first_docs[has_rivals])
+        owners[indexed] = bwt.smallest_owners(content, *rivals, window)
+    return owners
+
+
 def _cut_out(batches: Batches) -> Batches:
     for pack, (starts, lengths) in unpack(batches, "starts", "lengths"):
         # Sorted apart, starts and ends still cover the same bytes, and show the gaps between them.
