@@ -33,7 +33,7 @@ from scoreloom.llm.arrays import (
 from scoreloom.llm.frames import checkpoint
 from scoreloom.llm.shared_anchors import shared_anchors
 from scoreloom.llm.text_packs import WORD_BYTES, Fragments, Pack, store_packs, unpack
-from scoreloom.operators.relational import aggregate, extend, project
+from scoreloom.operators.relational import aggregate, extend, project, stack_up
 from scoreloom.operators.skew import HotKeys
 from scoreloom.runtime.workers import Batches, map_batches
 
@@ -52,12 +52,16 @@ _RESULT_SCHEMA = (
 
 @dataclass(frozen=True)
 class Sizes:
-    """How the work is cut up. None of this changes the result."""
+    """How the work is cut up. None of this changes the result.
+
+    The buckets are searched in ``waves``, so that only a part of the fragments is in a shuffle.
+    """
 
     pack_bytes: int = 2 << 20
     text_bytes_per_anchor_bucket: int = 4 << 20
     index_bytes: int = 1 << 20
     hot_fragments: int = 20_000
+    waves: int = 2
 
 
 def remove_repeated_passages(
@@ -141,7 +145,10 @@ def _repeated_ranges(fragments: DataFrame, window: int, sizes: Sizes) -> DataFra
 
     n_buckets = _count_buckets(fragments, "length(fragment)", sizes.index_bytes)
     routed = extend(_routed(fragments.drop("later_starts")), bucket=f"pmod(route, {n_buckets})")
-    found = routed.drop("anchor").groupBy("bucket").applyInArrow(search, _RANGE_SCHEMA)
+    found = []
+    for wave in range(sizes.waves):
+        buckets = routed.where(f"bucket % {sizes.waves} = {wave}").drop("anchor").groupBy("bucket")
+        found.append(checkpoint(buckets.applyInArrow(search, _RANGE_SCHEMA), "repeated_ranges"))
     # A fragment went to the index for its first document in a pack. In the others it is a repeat.
     collapsed = project(
         fragments.where("size(later_starts) > 0"),
@@ -150,10 +157,10 @@ def _repeated_ranges(fragments: DataFrame, window: int, sizes: Sizes) -> DataFra
         lengths="array_repeat(length(fragment), size(later_starts))",
     )
     parts = aggregate(
-        found.unionByName(collapsed), ["pack_id"], parts="collect_list(struct(starts, lengths))"
+        stack_up(*found, collapsed), ["pack_id"], parts="collect_list(struct(starts, lengths))"
     )
     lists = {name: f"flatten(parts.{name})" for name in ("starts", "lengths")}
-    return checkpoint(project(parts, "pack_id", **lists), "repeated_ranges")
+    return project(parts, "pack_id", **lists)
 
 
 def _routed(fragments: DataFrame) -> DataFrame:
