@@ -96,7 +96,7 @@ class ByteLevelBpe:
 
     @cached_property
     def _cache(self) -> PieceCache:
-        return PieceCache(self._encode_pieces, max_bytes=24 << 20)
+        return PieceCache(self._encode_pieces, max_bytes=12 << 20)
 
     def _pieces(self, text: str) -> list[str]:
         pieces = []

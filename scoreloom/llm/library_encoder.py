@@ -57,7 +57,7 @@ class _WordEncoder:
         self._piece_or_space = PiecePattern(f" |{_split_pattern(json.loads(definition))}")
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         self._unusual = "|".join([r"^$|[\p{Z}\x85]", *map(re.escape, added)])
-        self._pieces = PieceCache(self._encode_pieces, max_bytes=128 << 20)
+        self._pieces = PieceCache(self._encode_pieces, max_bytes=48 << 20)
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         return encode_distinct(pc.ascii_split_whitespace(texts), self._encode_words)

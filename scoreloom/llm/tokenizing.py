@@ -14,7 +14,14 @@ import pyarrow.compute as pc
 from tokenizers import Regex, normalizers
 
 from scoreloom.errors import InputError
-from scoreloom.llm.arrays import lengths_of, list_array, offsets_of, run_starts, uint32_bytes
+from scoreloom.llm.arrays import (
+    chunks,
+    lengths_of,
+    list_array,
+    offsets_of,
+    run_starts,
+    uint32_bytes,
+)
 
 # A vocabulary file spells these bytes as themselves, and the others as U+0100 and onwards.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -26,7 +33,7 @@ BYTE_SPELLINGS = "".join(
 _CLASSES = (r"\p{L}", r"\p{N}", r"\s")
 _BEYOND_BASIC_PLANE = re.compile("[\U00010000-\U0010ffff]")
 
-_CACHE_ENTRY_BYTES = 130
+_NOTHING_KNOWN = pa.schema({"piece": pa.string(), "ids": pa.binary()}).empty_table()
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -85,23 +92,23 @@ class PieceCache:
     def __init__(self, encode: Callable[[list[str]], pa.ListArray], max_bytes: int):
         self._encode = encode
         self._max_bytes = max_bytes
-        self._bytes = 0
-        self._ids: dict[str, bytes] = {}
+        self._known = _NOTHING_KNOWN
 
     def encode(self, texts: pa.ListArray) -> pa.ListArray:
         """The ids of texts that have been cut into lists of pieces."""
         return encode_distinct(texts, self._look_up)
 
     def _look_up(self, distinct: pa.StringArray) -> pa.BinaryArray:
-        if self._bytes > self._max_bytes:
-            self._ids, self._bytes = {}, 0
-        pieces = distinct.to_numpy(zero_copy_only=False)
-        known = pa.array(list(map(self._ids.get, pieces.tolist())), pa.binary())
-        if not known.null_count:
-            return known
-        is_new = known.is_null()
-        new = pieces[is_new.to_numpy(zero_copy_only=False)].tolist()
-        packed = uint32_bytes(self._encode(new))
-        self._ids.update(zip(new, packed.to_numpy(zero_copy_only=False).tolist()))
-        self._bytes += packed.nbytes + sum(map(len, new)) + _CACHE_ENTRY_BYTES * len(new)
-        return pc.replace_with_mask(known, is_new, packed)
+        if self._known.nbytes > self._max_bytes:
+            self._known = _NOTHING_KNOWN
+        places = pc.index_in(self._known["piece"], distinct)
+        found = self._known["ids"].filter(places.is_valid()).chunks
+        places = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(distinct)), places)
+        for some in chunks(lengths_of(distinct)[new]):
+            pieces = distinct.take(new[some])
+            found.append(uint32_bytes(self._encode(pieces.to_numpy(zero_copy_only=False).tolist())))
+            learnt = pa.table([pieces, found[-1]], schema=self._known.schema)
+            self._known = pa.concat_tables([self._known, learnt])
+        order = np.argsort(np.concatenate([places, new]))
+        return pa.chunked_array(found, pa.binary()).combine_chunks().take(order)
