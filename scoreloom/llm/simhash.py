@@ -58,9 +58,12 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     The smallest id stays. Among rows with the same id, hashes of the text and the row decide.
     """
     groups = _groups(_fingerprints(docs, settings), settings)
-    leaders = checkpoint(project(groups.where("first_key = leader"), row_key="leader"), "leaders")
-    rows = first_row(wrap(docs, row_key=_ROW_KEY), ["row_key"], ["xxhash64(string(input))"])
-    return unwrap(rows.join(leaders, "row_key"))
+    leaders = checkpoint(
+        project(groups.where("first_key = leader"), name="string(leader)"), "leaders"
+    )
+    # With the key as text, the window and the join share one shuffle of the documents.
+    rows = wrap(docs, name=f"string({_ROW_KEY})")
+    return unwrap(first_row(rows, ["name"], ["xxhash64(string(input))"]).join(leaders, "name"))
 
 
 def fingerprint(text: bytes, settings: SimHash = SimHash()) -> int:
