@@ -1,7 +1,8 @@
 """Trees of small files, listed and read on the executors.
 
-Spark's own file sources hold a tree's listing on one machine, hide names that start with '_' or '.',
-skip empty files and fail on a colon in a name. Here every file counts, and the listing is a table.
+Spark's own file sources hold a tree's listing on one machine, hide names that start with '_' or
+'.', skip empty files and fail on a colon in a name. Here every file counts, and the listing is a
+table.
 """
 
 from collections import deque
