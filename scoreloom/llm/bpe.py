@@ -23,7 +23,7 @@ from scoreloom.llm.arrays import (
     spread,
     with_mapped,
 )
-from scoreloom.llm.frames import TEXT_BYTES
+from scoreloom.llm.frames import TEXT_BYTES, unwrap, wrap
 from scoreloom.llm.merge_trees import MergeTable, merge_pieces
 from scoreloom.llm.tokenizing import BYTE_SPELLINGS, PieceCache, PiecePattern
 
@@ -51,6 +51,18 @@ def decode_documents(rows: DataFrame, tokenizer: "ByteLevelBpe") -> DataFrame:
     return with_mapped(rows, "decoded", "token_ids", tokenizer.decode, "string")
 
 
+def encode_and_decode(docs: DataFrame, tokenizer: "ByteLevelBpe") -> DataFrame:
+    """``encode_documents`` and then ``decode_documents``, in one Python worker instead of two."""
+
+    def both_ways(texts: pa.BinaryArray) -> pa.StructArray:
+        ids = tokenizer.encode(texts)
+        return pa.StructArray.from_arrays([ids, tokenizer.decode(ids)], ["token_ids", "decoded"])
+
+    fields = "struct<token_ids: array<int>, decoded: string>"
+    coded = with_mapped(wrap(docs, content=TEXT_BYTES), "coded", "content", both_ways, fields)
+    return unwrap(coded.select("input", "coded.*"), "token_ids", "decoded")
+
+
 class ByteLevelBpe:
     """A vocabulary with its merges, from the content of a ``tokenizer.json``."""
 

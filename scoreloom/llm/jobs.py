@@ -65,9 +65,7 @@ def bpe_round_trip(
     spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode and decode each document; report its token count and digests of ids and text."""
-    tokenizer = byte_tokenizer(tokenizer_dir)
-    encoded = bpe.encode_documents(_texts(spark, input_dir), tokenizer)
-    decoded = bpe.decode_documents(encoded, tokenizer)
+    decoded = bpe.encode_and_decode(_texts(spark, input_dir), byte_tokenizer(tokenizer_dir))
     return project(
         with_mapped(decoded, "id_bytes", "token_ids", uint32_bytes, "binary"),
         "doc_id",

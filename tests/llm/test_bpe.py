@@ -7,14 +7,15 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from scoreloom.errors import InputError
 from scoreloom.llm import jobs
-from scoreloom.llm.bpe import ByteLevelBpe, decode_documents, encode_documents
+from scoreloom.llm.bpe import ByteLevelBpe, decode_documents, encode_and_decode, encode_documents
 from scoreloom.llm.merge_trees import MergeTable, merge_pieces
 from scoreloom.llm.tokenizing import PieceCache, tokenizer_file
-from tests.llm.corpora import ODD_TEXTS, bag, documents, has_clashing_columns, prose
+from tests.llm.corpora import ODD_TEXTS, bag, documents, has_clashing_columns, physical_plan, prose
 
 
 @pytest.fixture(scope="module")
@@ -90,6 +91,20 @@ def test_odd_documents_make_the_round_trip(spark, library, tokenizer):
         assert row.decoded == (row.text or "") and has_clashing_columns(row)
 
 
+def test_only_broken_utf8_fails_the_round_trip(spark, tokenizer):
+    # The last text is corrupted on purpose.
+    texts = "array(NULL, '', 'héllo  world', string(X'61FF'))"
+    docs = documents(spark, [(1, "")]).withColumn("text", F.explode(F.expr(texts)))
+    rows = encode_and_decode(docs, tokenizer).drop("text").collect()
+    assert [row.decoded for row in rows] == ["", "", "héllo  world", "a\ufffd"]
+    assert all(map(has_clashing_columns, rows))
+
+
+def test_a_text_is_encoded_once_however_often_its_ids_are_used(spark, tokenizer):
+    rows = decode_documents(encode_documents(documents(spark, [(1, "a")]), tokenizer), tokenizer)
+    assert physical_plan(rows.selectExpr("size(token_ids)", "decoded")).count("mapped(") == 2
+
+
 def test_null_and_unknown_ids_are_skipped(spark, tokenizer):
     lists = [(None, "old"), ([64, None, -1, 2**40, 65], "old")]
     rows = spark.createDataFrame(lists, "token_ids array<long>, decoded string")
