@@ -10,7 +10,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.llm import jobs
-from scoreloom.llm.bpe import encode_documents
+from scoreloom.llm.bpe import encode_and_decode
 from scoreloom.llm.exact_dedup import drop_exact_duplicates
 from scoreloom.llm.frames import checkpoint
 from scoreloom.llm.language_id import drop_unidentified
@@ -47,10 +47,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``token_ids`` and ``n_tokens`` for each row of the mix."""
+    """Encode each row of the mix, and tell whether its ids decode to its text again."""
     prepare(spark)
-    encoded = encode_documents(docs.select("doc_id", "text"), jobs.byte_tokenizer())
-    return project(encoded, "doc_id", "token_ids", n_tokens="bigint(size(token_ids))")
+    encoded = encode_and_decode(docs.select("doc_id", "text"), jobs.byte_tokenizer())
+    return project(
+        encoded,
+        "doc_id",
+        "token_ids",
+        n_tokens="bigint(size(token_ids))",
+        round_trips="decoded = coalesce(text, '')",
+    )
 
 
 STAGES = [
