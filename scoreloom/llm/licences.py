@@ -39,7 +39,7 @@ class Training:
     min_feature_paragraphs: int = 8
     epochs: int = 6
     learning_rate: float = 1.0
-    l1_penalty: float = 4.0
+    l1_penalty: float = 2.0
     error_cost: float = 2.0
     seed: int = 0
 
