@@ -1,4 +1,4 @@
-"""Gradient-boosted decision trees that are fitted in NumPy and applied as a Spark SQL expression."""
+"""Gradient-boosted decision trees, fitted in NumPy and applied as a Spark SQL expression."""
 
 from dataclasses import dataclass
 from typing import NamedTuple

@@ -66,7 +66,7 @@ def smallest_owners(
 def transform(text: np.ndarray) -> Transform:
     """The transform of one shard, whose strings each close with ``END``.
 
-    Each round sorts the suffixes that still tie, as words that hold their position and the ranks of
+    Each step sorts the suffixes that still tie, as words that hold their position and the ranks of
     as many consecutive stretches as fit. A suffix's rank is 1 plus the number of smaller ones.
     """
     size = len(text)
@@ -96,7 +96,8 @@ def merge(transforms: Sequence[np.ndarray], depth: int) -> Merged:
 
     After h passes, rows that agree in h symbols form a block. Putting a symbol in front of the rows
     of a block gives rows of one block again. So when a block splits, the next pass has to split
-    just those that it leads to, in the same order. Common prefixes stop at ``depth`` and at ``END``.
+    just those that it leads to, in the same order. Common prefixes stop at ``depth`` and at
+    ``END``.
     """
     symbols = np.concatenate(transforms)
     origins = offsets_of([len(shard) for shard in transforms])
@@ -134,7 +135,9 @@ def merge(transforms: Sequence[np.ndarray], depth: int) -> Merged:
         common_prefixes[firsts.compress(~is_eldest)] = agreed
 
         has_split = np.flatnonzero(~(is_eldest & np.roll(is_eldest, -1)))
-        starts, sizes, firsts = starts.take(has_split), sizes.take(has_split), firsts.take(has_split)
+        starts, sizes, firsts = starts.take(has_split), sizes.take(has_split), firsts.take(
+            has_split
+        )
         rows, blocks = rows.take(spread(starts, sizes)), np.repeat(firsts.astype(np.int32), sizes)
         block_of[rows] = blocks
     by_block = np.sort(block_of.astype(np.int64) << 32 | counting)

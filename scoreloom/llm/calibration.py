@@ -1,6 +1,6 @@
 """Turning a classifier's logits into probabilities, and deciding when to withhold a prediction.
 
-Both are fitted by Spark SQL aggregates over all held-out rows; the driver sees only their sums.
+Both are fitted by Spark SQL aggregates over all held-out rows; only their sums are collected.
 """
 
 from dataclasses import dataclass

@@ -39,7 +39,9 @@ def _small_stars(links: DataFrame) -> DataFrame:
 
 def _is_stars(links: DataFrame) -> bool:
     """Whether every node is either a root or has just the one link to its root."""
-    ends = unpivot(links, [], [dict(node="high", is_high="true"), dict(node="low", is_high="false")])
+    ends = unpivot(
+        links, [], [dict(node="high", is_high="true"), dict(node="low", is_high="false")]
+    )
     nodes = aggregate(ends, ["node"], is_unsettled="bool_or(is_high) AND count(*) > 1")
     return nodes.where("is_unsettled").isEmpty()
 

@@ -1,7 +1,7 @@
 """Exact duplicates: documents are grouped by a 128-bit hash, and compared byte for byte.
 
 Everything here is Spark SQL. A group of copies shrinks to one row per task before its text is
-shuffled, and a group too large for one task is salted when the documents meet their verdicts.
+shuffled, and a group too large for one task is salted when it is joined back to its rows.
 """
 
 from collections.abc import Sequence
@@ -72,7 +72,7 @@ def _marked(docs: DataFrame, keep: Keep, content_hash: Sql) -> DataFrame:
 
 
 def _groups_of_copies(rows: DataFrame, keys: Sequence[str], keep: Keep) -> DataFrame:
-    """The groups of more than one row. ``is_tied`` says that several rows have the id that stays."""
+    """The groups of more than one row. If several have the id that stays, it ``is_tied``."""
     groups = aggregate(
         aggregate(rows, [*keys, "doc_id"], copies="count(*)"),
         keys,

@@ -88,7 +88,7 @@ def packed_tokens(
     output_dir: str | None = None,
     tokenizer_dir: str | None = None,
 ) -> DataFrame:
-    """Write the corpus as token files, and report what reading them back finds for each document."""
+    """Write the corpus as token files, read them back, and report on each document."""
     docs = read_table(spark, input_dir, "documents")
     folder = output_dir or scratch_folder(spark, "token_files")
     encoder = LibraryEncoder.from_file(tokenizer_file(WORD_TOKENIZER, tokenizer_dir), by_words=True)
@@ -169,5 +169,6 @@ def _texts(spark: SparkSession, input_dir: str) -> DataFrame:
 def _span_list(spans: Sql) -> Sql:
     """'kind:start:end' for each span, by kind and then start, joined by commas."""
     place = f"array_position({text_array(KINDS)}, s.kind), s.start, s.end"
-    entries = f"transform({spans}, s -> struct({place}, concat_ws(':', s.kind, s.start, s.end) AS t))"
-    return f"array_join(sort_array({entries}).t, ',')"
+    text = "concat_ws(':', s.kind, s.start, s.end)"
+    entries = f"transform({spans}, s -> struct({place}, {text} AS text))"
+    return f"array_join(sort_array({entries}).text, ',')"

@@ -38,7 +38,7 @@ class Training:
     """The size of a model and of the sample that it is fitted on.
 
     The sample has at most ``max_documents`` distinct texts, an equal share for each language, and
-    ``subwords_per_document`` subwords drawn from the whole of each. It is all that the driver holds.
+    ``subwords_per_document`` subwords drawn from the whole of each. Nothing else is collected.
     """
 
     max_documents: int = 8000
@@ -122,7 +122,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents that ``identify_languages`` does not reject, with their columns as they were."""
+    """The documents that ``identify_languages`` does not reject, with unchanged columns."""
     return unwrap(_identified(docs, model).where("NOT rejected"))
 
 

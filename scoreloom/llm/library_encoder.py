@@ -91,7 +91,12 @@ def _split_pattern(definition: dict) -> str:
     match definition["pre_tokenizer"]:
         case {
             "pretokenizers": [
-                {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+                {
+                    "type": "Split",
+                    "pattern": {"Regex": pattern},
+                    "behavior": "Removed",
+                    "invert": True,
+                },
                 {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
             ]
         } if not any(token["normalized"] for token in definition["added_tokens"]):

@@ -20,7 +20,9 @@ _NAMES = {
     ],
     "cc-by-nd": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives License"],
     "cc-by-sa": ["CC BY-SA 4.0", "CC BY-SA", "a Creative Commons Attribution-ShareAlike License"],
-    "gpl": ["the GNU General Public License", "the GNU GPL", "GPL-3.0", "GPL-2.0", "GPLv3", "GPLv2"],
+    "gpl": [
+        "the GNU General Public License", "the GNU GPL", "GPL-3.0", "GPL-2.0", "GPLv3", "GPLv2"
+    ],
     "isc": ["the ISC License", "ISC"],
     "lgpl": ["the GNU Lesser General Public License", "the LGPL", "LGPL-2.1", "LGPL-3.0"],
     "mit": ["the MIT License", "the MIT Licence", "MIT"],
@@ -170,7 +172,9 @@ def made_up_paragraphs(per_class: int = 300, seed: int = 0) -> list[dict[str, st
     classes = {family: _NAMES.get(family, []) for family in templates()} | {UNKNOWN: _OTHER_NAMES}
     rows = []
     for _ in range(per_class):
-        rows += [(surrounded(statement(family, names)), family) for family, names in classes.items()]
+        rows += [
+            (surrounded(statement(family, names)), family) for family, names in classes.items()
+        ]
         rows += [(surrounded(text), NONE) for text in (*draw.sample(_LOOK_ALIKES, 2), near_miss())]
         rows += [(prose(draw.randint(1, longest)), NONE) for longest in (5, 15, 30, 100, 300)]
     return [{"text": text.strip(), "family": family} for text, family in rows]

@@ -32,7 +32,7 @@ _CALIBRATION_FOLDS = 5
 
 @dataclass(frozen=True)
 class Training:
-    """``max_paragraphs`` bounds the sample that the driver fits on."""
+    """``max_paragraphs`` bounds the sample that is collected for fitting."""
 
     max_paragraphs: int = 20_000
     max_features: int = 4096
@@ -53,7 +53,7 @@ class Classifier:
     weights: np.ndarray
 
     def logits(self, ngrams: Sql) -> Sql:
-        """Look each n-gram up in a constant hash table, and sum the weights of the distinct hits."""
+        """Look each n-gram up in a constant hash table, and sum the distinct hits' weights."""
         n_slots = 2 * len(self.ngrams) + 1
         keys, rows = [[] for _ in range(n_slots)], [[] for _ in range(n_slots)]
         for ngram, weights in zip(self.ngrams, self.weights.tolist()):
@@ -111,7 +111,9 @@ def train_licence_model(
     scored = extend(held_out, logits=classifier.logits("ngrams"))
 
     texts = licence_notices.templates() if templates is None else templates
-    by_class = constant([texts.get(name, []) for name in classifier.classes], "array<array<string>>")
+    by_class = constant(
+        [texts.get(name, []) for name in classifier.classes], "array<array<string>>"
+    )
     hashed = f"transform({by_class}, own -> transform(own, t -> array_distinct({_ngrams('t')})))"
     template_ngrams = examples.sparkSession.range(1).selectExpr(hashed).first()[0]
     return LicenceModel(classifier, calibrate(scored, training.error_cost), template_ngrams)
@@ -162,10 +164,11 @@ def _notices(text: Sql, model: LicenceModel, min_similarity: float) -> Sql:
     predictions = f"transform(filter({paragraphs}, p -> {is_notice}), p -> {compared})"
 
     is_sure = f"n.probability >= {model.calibration.threshold}D"
+    is_similar = f"n.similarity >= {min_similarity}D"
     fields = ("paragraph", "text", "predicted", "probability", "similarity")
     notice = struct(
         **{name: f"n.{name}" for name in fields},
-        family=f"IF({is_sure} AND n.similarity >= {min_similarity}D, n.predicted, {quote(UNKNOWN)})",
+        family=f"IF({is_sure} AND {is_similar}, n.predicted, {quote(UNKNOWN)})",
     )
     return f"transform({predictions}, n -> {notice})"
 

@@ -29,7 +29,7 @@ _MIN_OVERLAP = 0.8
 
 @dataclass(frozen=True)
 class Training:
-    """``max_candidates`` bounds the sample that the driver fits on; a quarter of it calibrates."""
+    """``max_candidates`` bounds the sample that is collected; a quarter of it calibrates."""
 
     max_candidates: int = 50_000
     n_trees: int = 40
@@ -108,11 +108,12 @@ def _threshold(chances: np.ndarray, labels: np.ndarray, min_precision: float) ->
 
 
 def find_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
-    """Add ``pii_spans``, in order of start, and ``redacted``, the text with '[KIND]' in their place.
+    """Add ``pii_spans``, in order of start, and ``redacted``, the text with '[KIND]' for each.
 
-    A span has ``kind``, ``start`` and ``end`` in code points, ``probability`` and ``by_rule``. Spans
-    of the rules always stay. A selected candidate is left out if it lies within another span, and of
-    two with the same extent the likelier stays, or else the first by kind. Spans may still overlap.
+    A span has ``kind``, ``start`` and ``end`` in code points, ``probability`` and ``by_rule``.
+    Spans of the rules always stay. A selected candidate is left out if it lies within another span,
+    and of two with the same extent the likelier stays, or else the first by kind. Spans may still
+    overlap.
 
     Whole texts are searched, however long. A null text counts as empty: no spans, and an empty
     ``redacted``. Rows are independent, so repeated ones get the same spans, and none give none.
@@ -127,7 +128,8 @@ def find_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
 def _selected_spans(model: PiiModel) -> Sql:
     def spans(found: Sql, probability: Sql, by_rule: Sql) -> Sql:
         place = dict(kind="s.kind", start="s.start", end="s.end")
-        return f"transform({found}, s -> {struct(**place, probability=probability, by_rule=by_rule)})"
+        span = struct(**place, probability=probability, by_rule=by_rule)
+        return f"transform({found}, s -> {span})"
 
     certain = spans(rule_spans("content", "has_digit"), "1D", "true")
     judged = spans(candidates("content", "has_digit"), model.probability("s.features"), "false")

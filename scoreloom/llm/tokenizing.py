@@ -27,7 +27,8 @@ from scoreloom.llm.arrays import (
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _HIDDEN_BYTES = [byte for byte in range(256) if byte not in _VISIBLE_BYTES]
 BYTE_SPELLINGS = "".join(
-    chr(byte if byte in _VISIBLE_BYTES else 0x100 + _HIDDEN_BYTES.index(byte)) for byte in range(256)
+    chr(byte if byte in _VISIBLE_BYTES else 0x100 + _HIDDEN_BYTES.index(byte))
+    for byte in range(256)
 )
 
 _CLASSES = (r"\p{L}", r"\p{N}", r"\s")

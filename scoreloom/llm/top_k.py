@@ -39,7 +39,7 @@ def quantised(vector: Sql, steps: int) -> Sql:
 def top_inner_products(
     queries: DataFrame, items: DataFrame, k: int, skip_own: bool = True, block_values: int = 1 << 20
 ) -> DataFrame:
-    """Each query's ``k`` best items, or all if fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each query's best items, up to ``k``: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both tables have an integer ``vec_id`` and a ``vector`` of integers; other columns are ignored.
     Ties go to the smaller id. With ``skip_own``, a query does not find items that have its id.

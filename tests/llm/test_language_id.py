@@ -54,7 +54,9 @@ def test_odd_documents_get_defined_answers(spark, model):
     rows = {row.doc_id: row for row in identify_languages(docs, model).collect()}
 
     assert (rows[1].lang_pred, rows[None].lang_pred) == ("zz", "nn")
-    assert all((rows[n].lang_pred, rows[n].score, rows[n].rejected) == ("und", 0, True) for n in (2, 3, 4))
+    assert all(
+        (rows[n].lang_pred, rows[n].score, rows[n].rejected) == ("und", 0, True) for n in (2, 3, 4)
+    )
     assert rows[5].rejected and rows[5].lang_pred in LETTERS and 0 < rows[5].score < 0.6
     assert all(map(has_clashing_columns, rows.values()))
     assert bag(drop_unidentified(docs, model)) == bag(documents(spark, known, "score"))

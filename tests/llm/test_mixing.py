@@ -41,10 +41,14 @@ def targets_by_resharing(rows):
 
 def assert_meets_targets(plan, rows):
     sizes, targets = targets_by_resharing(rows)
-    assert Counter((r.doc_id, r["size"]) for r in plan) == Counter((r[0], size_of(r[1])) for r in rows)
+    assert Counter((r.doc_id, r["size"]) for r in plan) == Counter(
+        (r[0], size_of(r[1])) for r in rows
+    )
     for source, target in targets.items():
         own = [row for row in plan if row.source == source]
-        assert all(r.source_size == sizes[source] and r.target == pytest.approx(target) for r in own)
+        assert all(
+            r.source_size == sizes[source] and r.target == pytest.approx(target) for r in own
+        )
         assert abs(sum(row.taken for row in own) - target) <= 0.5
         epochs = [Fraction(row.taken, row["size"]) for row in own if row["size"]] or [0]
         assert 0 <= min(epochs) and max(epochs) <= min(2, min(epochs) + 1)
@@ -91,8 +95,12 @@ def test_the_mix_holds_the_planned_words(docs, weights, plan):
 
 
 def test_a_source_without_weight_gives_nothing(spark, docs):
-    weights = spark.createDataFrame([("Z", 1.0), ("hot", -1.0), ("long", None)], "source string, weight double")
-    assert bag(plan_mix(docs, weights, RECIPE).where("taken > 0"), "doc_id", "taken") == {(501, 4): 1}
+    weights = spark.createDataFrame(
+        [("Z", 1.0), ("hot", -1.0), ("long", None)], "source string, weight double"
+    )
+    assert bag(
+        plan_mix(docs, weights, RECIPE).where("taken > 0"), "doc_id", "taken"
+    ) == {(501, 4): 1}
 
 
 def test_no_documents_give_no_rows(spark):

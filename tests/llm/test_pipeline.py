@@ -46,6 +46,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     library = Tokenizer.from_file(tokenizer_file(jobs.BYTE_TOKENIZER))
     decoded = Counter((row.doc_id, library.decode(row.token_ids)) for row in tokens.collect())
     assert decoded == Counter((row.doc_id, row.text) for row in mixed)
+    assert tokens.where("NOT round_trips").isEmpty()
 
 
 def test_every_stage_takes_null_and_empty_texts(spark, tmp_path):

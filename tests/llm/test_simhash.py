@@ -32,7 +32,9 @@ def plain_fingerprint(text):
 def groups_by_all_pairs(values, max_distance):
     groups = []
     for value in set(values):
-        near = [g for g in groups if any(((value ^ v) % 2**64).bit_count() <= max_distance for v in g)]
+        near = [
+            g for g in groups if any(((value ^ v) % 2**64).bit_count() <= max_distance for v in g)
+        ]
         groups = [*(group for group in groups if group not in near), {value}.union(*near)]
     return groups
 
@@ -91,7 +93,9 @@ def test_odd_documents_are_grouped(session_with):
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.scoreloom.hotGroupRows": "2"}
     rows = group_near_duplicates(documents(session_with(settings), ROWS)).collect()
     assert Counter((r.doc_id, r.fingerprint % 2**64, r.component_id) for r in rows) == Counter(
-        (*member, smallest) for smallest, members in components_by_brute_force(ROWS) for member in members
+        (*member, smallest)
+        for smallest, members in components_by_brute_force(ROWS)
+        for member in members
     )
 
 

@@ -40,12 +40,15 @@ def odd_vectors():
 
 
 @pytest.mark.parametrize(
-    "k, skip_own, block_values", [(5, True, 1 << 20), (5, True, 120), (1, False, 120), (400, True, 300)]
+    "k, skip_own, block_values",
+    [(5, True, 1 << 20), (5, True, 120), (1, False, 120), (400, True, 300)],
 )
 def test_odd_vectors_match_brute_force(spark, k, skip_own, block_values):
     items = odd_vectors()
     queries = items[:12] + items[12::7]
-    found = top_inner_products(vectors(spark, queries), vectors(spark, items), k, skip_own, block_values)
+    found = top_inner_products(
+        vectors(spark, queries), vectors(spark, items), k, skip_own, block_values
+    )
     assert bag(found) == by_brute_force(queries, items, k, skip_own)
 
 
