@@ -5,7 +5,8 @@ problem is first split into independent ones of bounded size, without losing a m
 
 1. Every window gets an anchor that depends on its bytes alone (``text_packs``).
 2. Fragments whose anchor no other document has cannot repeat (``shared_anchors``).
-3. The others go to a bucket by anchor, so all copies of a window meet in one bucket.
+3. The others go to a bucket by anchor, so all copies of a window meet in one bucket. Fragments that
+   are equal as a whole count as one string there, which belongs to the first of their documents.
 4. Each bucket merges the Burrows-Wheeler transforms of its shards. The intervals of suffixes with a
    common window tell the first document of every window (``bwt``).
 5. The windows that came later go back to their documents as byte ranges, and are cut out.
@@ -59,7 +60,7 @@ class Sizes:
 
     pack_bytes: int = 2 << 20
     text_bytes_per_anchor_bucket: int = 4 << 20
-    index_bytes: int = 1 << 20
+    fragments_per_bucket: int = 20_000
     hot_fragments: int = 20_000
     waves: int = 2
 
@@ -143,7 +144,7 @@ def _repeated_ranges(fragments: DataFrame, window: int, sizes: Sizes) -> DataFra
     def search(bucket: pa.Table) -> pa.Table:
         return _search_bucket(bucket, window)
 
-    n_buckets = _count_buckets(fragments, "length(fragment)", sizes.index_bytes)
+    n_buckets = _count_buckets(fragments, "1", sizes.fragments_per_bucket)
     routed = extend(_routed(fragments.drop("later_starts")), bucket=f"pmod(route, {n_buckets})")
     found = []
     for wave in range(sizes.waves):
@@ -170,11 +171,11 @@ def _routed(fragments: DataFrame) -> DataFrame:
     an aggregation, and may then go anywhere.
     """
     anchored = extend(fragments.where("anchor IS NOT NULL"), route="xxhash64(anchor)")
-    windows = fragments.where("anchor IS NULL")
+    windows = checkpoint(fragments.where("anchor IS NULL"), "hot_windows")
     if windows.isEmpty():
         return extend(anchored, owner="bigint(NULL)")
     owners = aggregate(windows, ["fragment"], owner="min(first_doc)", copies="count(*)")
-    owners = checkpoint(owners, "hot_windows")
+    owners = checkpoint(owners, "window_owners")
     hot_keys = HotKeys.of_lookup(owners, ["fragment"], matches="copies")
     owned = hot_keys.lookup(windows, owners.drop("copies"), row_key=["pack_id"])
     scattered = extend(owned, route="xxhash64(fragment, pack_id)")

@@ -24,9 +24,11 @@ STRINGS = st.lists(st.lists(st.sampled_from([0, 97, 255]), max_size=30).map(byte
 PASSAGE, LINE, LONG = prose(1, 60), prose(2, 12), prose(3, 30_000)
 ROWS = [
     *enumerate(ODD_TEXTS, 200),
-    *[(5, PASSAGE), (6, PASSAGE[:49]), (7, PASSAGE[:50]), (8, f"<{PASSAGE[9:200]}|{PASSAGE[:70]}>")],
+    *[(5, PASSAGE), (6, PASSAGE[:49]), (7, PASSAGE[:50])],
+    (8, f"<{PASSAGE[9:200]}|{PASSAGE[:70]}>"),
     *[(5, PASSAGE), (None, PASSAGE), (None, prose(4, 30)), (None, prose(4, 30))],
-    *[(9, prose(5, 20) * 3), (10, "a" * 5000), (11, "a" * 50), (12, "ab" * 99), (13, "xb" + "ab" * 40)],
+    *[(9, prose(5, 20) * 3), (10, "a" * 5000), (11, "a" * 50)],
+    *[(12, "ab" * 99), (13, "xb" + "ab" * 40)],
     *[(14, "é" * 30 + "è"), (15, "©" + "é" * 29 + "ê"), (-1, "\x00" * 60), (16, "\x00" * 55)],
     *[(17, LONG[:30]), (18, LONG[30:60]), (19, LONG), (20, f"{LONG[:90_000]}!{LONG[90_001:]}")],
     *[(number, f"{prose(number, 5)} {LINE} {prose(-number - 900, 5)}") for number in range(30, 90)],
@@ -34,7 +36,9 @@ ROWS = [
 
 
 def by_brute_force(rows, window=50):
-    texts = [(number, math.inf if number is None else number, (t or "").encode()) for number, t in rows]
+    texts = [
+        (number, math.inf if number is None else number, (t or "").encode()) for number, t in rows
+    ]
     first = {}
     for _, rank, text in sorted(texts, key=lambda entry: -entry[1]):
         first.update((text[at : at + window], rank) for at in range(len(text) - window + 1))
@@ -48,7 +52,9 @@ def by_brute_force(rows, window=50):
 
 
 def results(rows):
-    return Counter((*row[:3], tuple(map(tuple, row.removed)), bytes(row.kept)) for row in rows.collect())
+    return Counter(
+        (*row[:3], tuple(map(tuple, row.removed)), bytes(row.kept)) for row in rows.collect()
+    )
 
 
 def pack_of(texts, pack_id=0):
@@ -61,7 +67,9 @@ def pack_of(texts, pack_id=0):
 def test_merging_sorts_the_suffixes_and_finds_their_common_prefixes(shards):
     transforms, suffixes = [], []
     for strings in shards:
-        text = [symbol for string in strings for symbol in (*(byte + 1 for byte in string), bwt.END)]
+        text = [
+            symbol for string in strings for symbol in (*(byte + 1 for byte in string), bwt.END)
+        ]
         transform = bwt.transform(np.array(text, np.uint16))
         transforms.append(transform.symbols)
         suffixes += [text[at : text.index(bwt.END, at)] for at in transform.positions]
@@ -78,7 +86,9 @@ def test_intervals_name_the_first_string_of_each_window(strings, window, shard_s
     content, lengths = np.frombuffer(b"".join(strings), np.uint8), np.array([*map(len, strings)])
     owners = bwt.smallest_owners(content, lengths, np.arange(len(strings)), window, shard_symbols)
     assert owners.tolist() == [
-        own if at + window > len(string) else [string[at : at + window] in s for s in strings].index(True)
+        [string[at : at + window] in other for other in strings].index(True)
+        if at + window <= len(string)
+        else own
         for own, string in enumerate(strings)
         for at in range(len(string))
     ]
@@ -95,12 +105,16 @@ def test_fragments_hold_each_window_once_under_an_anchor_of_its_bytes():
 
 
 def test_answering_hot_anchors_early_changes_no_answer():
-    packs = [pack_of([LINE.encode(), prose(number // 2, 40).encode()], number) for number in range(9)]
+    packs = [
+        pack_of([LINE.encode(), prose(number // 2, 40).encode()], number) for number in range(9)
+    ]
 
     def answers(max_held):
         bundles = (bundle(anchor_counts(pack, 50), n_buckets=1) for pack in packs)
         rows = pa.Table.from_batches(answer_packs(bundles, 3, max_held)).to_pylist()
-        return sorted((r["pack_id"], anchor, anchor in r["hot"]) for r in rows for anchor in r["shared"])
+        return sorted(
+            (r["pack_id"], anchor, anchor in r["hot"]) for r in rows for anchor in r["shared"]
+        )
 
     assert answers(max_held=1) == answers(max_held=10**6)
     assert {is_hot for _, _, is_hot in answers(max_held=1)} == {True, False}
@@ -108,7 +122,7 @@ def test_answering_hot_anchors_early_changes_no_answer():
 
 @pytest.mark.parametrize(
     "sizes",
-    [Sizes(), Sizes(300, 20_000, 30_000, hot_fragments=5), Sizes(1, hot_fragments=0)],
+    [Sizes(), Sizes(300, 20_000, 500, hot_fragments=5), Sizes(1, hot_fragments=0)],
     ids=["large pieces", "small pieces", "every anchor hot"],
 )
 def test_odd_documents_match_brute_force(spark, sizes):
@@ -120,18 +134,25 @@ def test_odd_documents_match_brute_force(spark, sizes):
 def test_dense_repeats_match_brute_force(session_with, window):
     spark = session_with({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     draw = random.Random(window)
-    rows = [(draw.randrange(60), "".join(draw.choices("ab", k=draw.randrange(300)))) for _ in range(80)]
-    removed = remove_repeated_passages(documents(spark, rows), window, Sizes(2000, hot_fragments=40))
+    rows = [
+        (draw.randrange(60), "".join(draw.choices("ab", k=draw.randrange(300)))) for _ in range(80)
+    ]
+    removed = remove_repeated_passages(
+        documents(spark, rows), window, Sizes(2000, hot_fragments=40)
+    )
     assert results(removed) == Counter(by_brute_force(rows, window))
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")], [(1, PASSAGE), (2, LINE)]], ids=len)
 def test_tables_without_repeats_stay_whole(spark, rows):
-    assert results(remove_repeated_passages(documents(spark, rows))) == Counter(by_brute_force(rows))
+    assert results(remove_repeated_passages(documents(spark, rows))) == Counter(
+        by_brute_force(rows)
+    )
 
 
 def test_the_job_matches_brute_force(spark, sample_dir, sample_documents):
     expected = by_brute_force([(doc["doc_id"], doc["text"]) for doc in sample_documents])
     assert bag(jobs.repeated_passages(spark, sample_dir)) == {
-        (*counts, len(spans), hashlib.sha256(kept).hexdigest()): 1 for *counts, spans, kept in expected
+        (*counts, len(spans), hashlib.sha256(kept).hexdigest()): 1
+        for *counts, spans, kept in expected
     }
