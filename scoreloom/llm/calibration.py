@@ -3,6 +3,7 @@
 Both are fitted by Spark SQL aggregates over all held-out rows; only their sums are collected.
 """
 
+import math
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -14,6 +15,7 @@ from scoreloom.operators.relational import aggregate, project
 
 _TEMPERATURES = [2 ** (step / 4) for step in range(-4, 17)]
 _CONFIDENCE_BINS = 200
+_STANDARD_ERRORS = 2
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,8 @@ def calibrate(held_out: DataFrame, error_cost: float) -> Calibration:
 
     A wrong answer costs ``error_cost`` times what a right one gains. For a perfectly calibrated
     model, answering pays above a confidence of cost / (1 + cost). The threshold starts there, and
-    is raised as far as the held-out rows show that answers still lose more than they gain.
+    is raised as far as the held-out rows show that answers still lose more than they gain. Few rows
+    are that unsure, so the loss has to be beyond chance; else good documents would go by bad luck.
     """
     rows = checkpoint(held_out.select("logits", "label"), "held_out_logits")
     scaled = Calibration(_temperature(rows), threshold=error_cost / (1 + error_cost))
@@ -47,9 +50,11 @@ def calibrate(held_out: DataFrame, error_cost: float) -> Calibration:
         edge=f"floor({scaled.confidence('logits')} * {_CONFIDENCE_BINS} + 1) / {_CONFIDENCE_BINS}",
         gain=f"IF({best_class('logits')} = label, 1D, {-error_cost}D)",
     )
-    bins = aggregate(answers, ["edge"], gain="sum(gain)").collect()
+    bins = aggregate(answers, ["edge"], gain="sum(gain)", variance="sum(gain * gain)").collect()
     bins = sorted(row for row in bins if scaled.threshold < row.edge < 1)
-    given_up = accumulate((row.gain for row in bins), initial=0.0)
+    gains = accumulate((row.gain for row in bins), initial=0.0)
+    errors = map(math.sqrt, accumulate((row.variance for row in bins), initial=0.0))
+    given_up = (gain + _STANDARD_ERRORS * error for gain, error in zip(gains, errors))
     _, threshold = min(zip(given_up, [scaled.threshold, *(row.edge for row in bins)]))
     return Calibration(scaled.temperature, threshold)
 
