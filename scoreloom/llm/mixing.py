@@ -2,7 +2,8 @@
 
 Each source gets a budget of words. It fills as many whole epochs as fit, and the rest from its
 documents in the order of a hash, cut at the very word where the budget ends. The hash range of a
-source is divided among tasks, so a source may be as large as the corpus.
+source is divided among tasks, so a source may be as large as the corpus. Only keys and sizes are
+sorted; a text learns its fate by comparing its key with the one at which its source is cut.
 """
 
 import math
@@ -12,10 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.functions.sql import Sql, quote
+from scoreloom.functions.sql import Sql, matches, quote
 from scoreloom.llm.frames import checkpoint, constant, unwrap, wrap
-from scoreloom.llm.prefix_sums import with_position, with_sum_before
+from scoreloom.llm.prefix_sums import sum_before, with_position, with_sum_before
 from scoreloom.operators.relational import aggregate, extend, lookup, project
+from scoreloom.operators.skew import HotKeys
 from scoreloom.runtime.session import hot_group_rows
 
 _SPACE = r"\x20\x09-\x0D"
@@ -60,8 +62,8 @@ def plan_mix(
     full. ``size`` may count something else than words, such as tokens. A null or empty text has
     size 0 and is never taken. Repeated rows count one by one. No documents give no rows.
     """
-    sized = checkpoint(_sized(docs, size, recipe).drop("input"), "document_sizes")
-    planned = _planned(sized, sized, weights, recipe)
+    last_epoch = "least(size, greatest(0L, rest - sum_before))"
+    planned = extend(_planned(docs, weights, recipe, size), taken=f"size * epochs + {last_epoch}")
     return planned.select("doc_id", "origin.source", "size", "source_size", "target", "taken")
 
 
@@ -71,60 +73,68 @@ def mix(
     """The rows of the mix that ``plan_mix`` describes: a document recurs once per epoch.
 
     The one copy at which a source's budget ends is cut after its last word that fits, and its
-    ``length_column``, if one is named, is set to the characters that remain.
+    ``length_column``, if one is named, is set to the characters that remain. While the table of
+    sources is small enough to broadcast, only the documents at those cuts are shuffled.
     """
-    rows = _sized(docs, WORD_COUNT, recipe)
-    planned = _planned(rows, checkpoint(rows.drop("input"), "document_sizes"), weights, recipe)
-    words_by_epoch = "transform(sequence(0L, taken - 1, size), used -> least(size, taken - used))"
-    copies = project(
-        planned, "input", "size", words=f"explode(IF(taken > 0, {words_by_epoch}, array()))"
+    cuts = checkpoint(_cuts(_planned(docs, weights, recipe, WORD_COUNT)), "source_cuts")
+    rows = wrap(docs.where(matches("string(text)", f"[^{_SPACE}]")), **_placement(recipe))
+    hot_keys = HotKeys.of_lookup(cuts, ["origin"], matches="n_documents")
+    placed = hot_keys.lookup(rows, cuts, row_key=["key"])
+    n_whole = "int(epochs) + IF(key < cut_key, 1, 0)"
+    whole = project(placed, "input", epoch=f"explode(array_repeat(0, {n_whole}))")
+    # A plain equality would become a join key, and then the two branches could not share a shuffle.
+    last = _last_copies(placed.where("(key ^ cut_key) = 0"), length_column)
+    return unwrap(whole.select("input").unionByName(last))
+
+
+def _placement(recipe: Recipe) -> dict[str, Sql]:
+    # Inside a struct a null source equals itself, so joins and windows can share one shuffle.
+    return dict(origin="struct(source)", key=f"xxhash64({recipe.seed}L, doc_id, text)")
+
+
+def _cuts(planned: DataFrame) -> DataFrame:
+    """Per source: the key at which its budget ends, and the words left for the rows with it."""
+    cuts = aggregate(
+        planned,
+        ["origin", "epochs"],
+        n_documents="count(*)",
+        cut="max(IF(sum_before <= rest, struct(key, rest - sum_before AS words), NULL))",
     )
+    return extend(cuts, cut_key="cut.key", cut_words="cut.words").drop("cut")
+
+
+def _last_copies(at_cut: DataFrame, length_column: str | None) -> DataFrame:
+    """What the last epoch takes of the document at each source's cut, and of its repeated rows."""
+    sized = extend(extend(at_cut, text="input.text"), size=WORD_COUNT).drop("text")
+    used = sum_before("size", ["origin"], ["input.doc_id", "size", "xxhash64(string(input))"])
+    taken = extend(sized, words=f"least(size, cut_words - {used})").where("words > 0")
     text = F.expr(f"array_join(slice(split(input.text, {quote(_WORD_END)}), 1, int(words)), '')")
     cut = F.col("input").withField("text", text)
     if length_column is not None:
         cut = cut.withField(length_column, F.length(text))
-    return unwrap(
-        copies.withColumn("input", F.when(F.expr("words < size"), cut).otherwise(F.col("input")))
-    )
-
+    return taken.select(F.when(F.expr("words < size"), cut).otherwise(taken.input).alias("input"))
 
-def _sized(docs: DataFrame, size: Sql, recipe: Recipe) -> DataFrame:
-    # Inside a struct a null source equals itself, so joins and windows can share one shuffle.
-    return wrap(
-        docs,
-        doc_id="doc_id",
-        origin="struct(source)",
-        size=f"coalesce(bigint({size}), 0L)",
-        key=f"xxhash64({recipe.seed}L, doc_id, text)",
-    )
 
-
-def _planned(rows: DataFrame, sized: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
-    """Add the plan to ``rows``. All sums come from ``sized``, their stored narrow form."""
-    spark = rows.sparkSession
+def _planned(docs: DataFrame, weights: DataFrame, recipe: Recipe, size: Sql) -> DataFrame:
+    """Each document's key and size, its source's budget, and ``sum_before`` in the order of keys."""
+    spark = docs.sparkSession
+    narrow = project(docs, "doc_id", **_placement(recipe), size=f"coalesce(bigint({size}), 0L)")
+    sized = checkpoint(narrow, "document_sizes")
     ranges = max(
         _RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")),
         math.ceil(sized.count() / hot_group_rows(spark)),
     )
-    key_range = f"shiftright(key, {64 - ranges.bit_length()})"
-    stretches = aggregate(
-        extend(sized, key_range=key_range), ["origin", "key_range"], range_size="sum(size)"
-    )
+    ranged = extend(sized, key_range=f"shiftright(key, {64 - ranges.bit_length()})")
+    stretches = aggregate(ranged, ["origin", "key_range"], range_size="sum(size)")
     budgeted = lookup(stretches, _source_budgets(sized, weights, recipe), ["origin"])
-    summed = with_sum_before(
-        extend(rows, key_range=key_range),
-        budgeted,
-        value="size",
-        groups=["origin"],
-        order=["key", "doc_id", "size"],
-    )
-    whole_epochs = "size * (budget DIV source_size)"
-    last_epoch = "least(size, greatest(0L, budget % source_size - sum_before))"
-    return extend(summed, taken=f"IF(source_size = 0, 0L, {whole_epochs} + {last_epoch})")
+    return with_sum_before(ranged, budgeted, "size", ["origin"], order=["key", "doc_id", "size"])
 
 
 def _source_budgets(sized: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
-    """Raise all targets in step with their weights, each up to its cap, until the mix is full."""
+    """Raise all targets in step with their weights, each up to its cap, until the mix is full.
+
+    A source's budget is so many whole ``epochs``, and a ``rest`` that is less than one more.
+    """
     weight_table = aggregate(
         project(weights, "weight", origin="struct(source)"), ["origin"], weight="sum(weight)"
     )
@@ -150,5 +160,6 @@ def _source_budgets(sized: DataFrame, weights: DataFrame, recipe: Recipe) -> Dat
             break
         level, n_full = max(level, state.open_size / state.open_weight), state.n_full
     targets = extend(sources, target=f"least(cap, {level}D * weight)")
-    budget = "least(bigint(round(target)), floor(cap))"
-    return project(targets, "origin", "source_size", "target", budget=budget)
+    budget, epoch = "least(bigint(round(target)), floor(cap))", "greatest(source_size, 1L)"
+    shares = dict(epochs=f"{budget} DIV {epoch}", rest=f"{budget} % {epoch}")
+    return project(targets, "origin", "source_size", "target", **shares)

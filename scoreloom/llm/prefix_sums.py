@@ -19,9 +19,9 @@ def with_sum_before(
     the rows. A task sorts either the rows of one stretch or the stretches of one group.
     """
     keys = [*groups, "key_range"]
-    starts = extend(ranges, range_start=_sum_before("range_size", groups, ["key_range"]))
+    starts = extend(ranges, range_start=sum_before("range_size", groups, ["key_range"]))
     placed = rows.join(checkpoint(starts.drop("range_size"), "range_starts"), keys)
-    summed = extend(placed, sum_before=f"range_start + {_sum_before(value, keys, order)}")
+    summed = extend(placed, sum_before=f"range_start + {sum_before(value, keys, order)}")
     return summed.drop("key_range", "range_start")
 
 
@@ -34,7 +34,8 @@ def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return counted.withColumnRenamed("sum_before", "position")
 
 
-def _sum_before(value: Sql, partition: Sequence[str], order: Sequence[str]) -> Sql:
+def sum_before(value: Sql, partition: Sequence[str], order: Sequence[str]) -> Sql:
+    """The sum over the earlier rows of a partition that is small enough for one task."""
     within = f"PARTITION BY {', '.join(partition)}" if partition else ""
     frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-    return f"sum({value}) OVER ({within} ORDER BY {', '.join(order)} {frame}) - {value}"
+    return f"(sum({value}) OVER ({within} ORDER BY {', '.join(order)} {frame}) - {value})"

@@ -94,6 +94,38 @@ def test_the_mix_holds_the_planned_words(docs, weights, plan):
     assert words == sum((Counter({row.doc_id: row.taken}) for row in plan), Counter())
 
 
+def words_by_document(mixed):
+    words = Counter()
+    for row in mixed.collect():
+        words[row.doc_id] += size_of(row.text)
+    return words
+
+
+def test_salted_sources_give_the_same_mix(session_with, plan):
+    spark = session_with(
+        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.scoreloom.hotGroupRows": "50"}
+    )
+    docs = documents(spark, ROWS, "source")
+    mixed = mix(docs, cyclic_weights(docs, (3, 1, 2)), RECIPE)
+    assert words_by_document(mixed) == sum((Counter({r.doc_id: r.taken}) for r in plan), Counter())
+
+
+@pytest.mark.parametrize("scale, sizes", [(0.5, [4, 4, 2]), (1, [4] * 5), (1.4, [4] * 7)])
+def test_a_budget_may_end_among_repeated_rows(spark, scale, sizes):
+    docs = documents(spark, [(1, "four words five times", "one")] * 5, "source")
+    weights = spark.sql("SELECT 'one' AS source, 1 AS weight")
+    texts = [row.text for row in mix(docs, weights, Recipe(scale)).collect()]
+    assert sorted(map(size_of, texts), reverse=True) == sizes
+
+
+def test_whole_copies_stay_in_the_task_that_read_them(spark, docs, weights, tmp_path):
+    docs.write.parquet(str(tmp_path / "docs"))
+    stored = spark.read.parquet(str(tmp_path / "docs")).selectExpr("*", "_metadata.file_name")
+    mixed = mix(stored, weights, RECIPE).selectExpr("file_name", "spark_partition_id()")
+    moves = sorted(bag(mixed).values(), reverse=True)[len(stored.inputFiles()) :]
+    assert sum(moves) <= weights.count()
+
+
 def test_a_source_without_weight_gives_nothing(spark, docs):
     weights = spark.createDataFrame(
         [("Z", 1.0), ("hot", -1.0), ("long", None)], "source string, weight double"
@@ -105,7 +137,8 @@ def test_a_source_without_weight_gives_nothing(spark, docs):
 
 def test_no_documents_give_no_rows(spark):
     docs = documents(spark, [], "source")
-    assert plan_mix(docs, cyclic_weights(docs, (1,)), RECIPE).collect() == []
+    weights = cyclic_weights(docs, (1,))
+    assert plan_mix(docs, weights, RECIPE).collect() == mix(docs, weights, RECIPE).collect() == []
 
 
 def test_positions_run_through_all_ranges(session_with):
