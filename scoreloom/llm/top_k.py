@@ -3,6 +3,7 @@
 The items are sorted by length and cut into blocks, and the queries into groups; a task scans one
 block for one group (see ``pruned_scan``). The block of the longest items goes first and gives each
 query a score to beat. A query is then sent only to the blocks that are long enough to beat it.
+Queries that have equally far to go share a group, and a block is sent only to its visitors.
 """
 
 import math
@@ -59,7 +60,7 @@ def top_inner_products(
 
     vector = f"CAST(vector AS array<{layout.component_type}>)"
     items = extend(items, vector=vector, block=f"position DIV {layout.block_rows}")
-    queries = extend(queries, vector=vector, group=f"pmod(xxhash64(query), {layout.n_groups}L)")
+    queries = extend(queries, vector=vector)
     rotation = Rotation.from_gram(_gram_matrix(items, layout.dimensions))
 
     def scan(query_rows: pa.Table, item_rows: pa.Table) -> pa.Table:
@@ -67,15 +68,17 @@ def top_inner_products(
 
     def search(visits: DataFrame, blocks: DataFrame) -> DataFrame:
         cell = ["group", "block"]
-        copies = extend(blocks, group=f"explode(sequence(0L, {layout.n_groups - 1}L))")
+        copies = extend(blocks, group="explode(sequence(0L, last_group))")
         visitors = visits.select(*cell, "query", "vec_id", "vector", "floor").groupBy(*cell)
         cells = visitors.cogroup(copies.select(*cell, "vec_id", "vector").groupBy(*cell))
         return cells.applyInArrow(scan, "query long, query_id long, vec_id long, score long")
 
-    opening = extend(queries, block="0L", floor="double('-inf')")
-    first_hits = checkpoint(search(opening, items.where("block = 0")), "first_hits")
-    later_items = items.where("block > 0")
-    later_hits = search(_later_visits(queries, first_hits, later_items, layout, k), later_items)
+    group = f"pmod(xxhash64(query), {layout.n_groups}L)"
+    opening = extend(queries, group=group, block="0L", floor="double('-inf')")
+    first_block = extend(items.where("block = 0"), last_group=f"{layout.n_groups - 1}L")
+    first_hits = checkpoint(search(opening, first_block), "first_hits")
+    regrouped = _regrouped(queries, first_hits, layout, k)
+    later_hits = search(*later_visits(regrouped, items.where("block > 0")))
     best = top_rows(first_hits.unionByName(later_hits), ["query"], ["score DESC", "vec_id"], k)
     return best.selectExpr("query_id", "position AS rank", "vec_id", "score")
 
@@ -85,8 +88,8 @@ class _Layout:
     dimensions: int
     component_type: str
     block_rows: int
-    n_blocks: int
     n_groups: int
+    group_rows: int
 
     @classmethod
     def measure(cls, queries: DataFrame, items: DataFrame, block_values: int) -> "_Layout":
@@ -105,12 +108,13 @@ class _Layout:
         rows = max(1, block_values // dimensions)
         cores = queries.sparkSession.sparkContext.defaultParallelism
         busy_cores = min(cores, of_queries.n // _MIN_QUERIES_PER_GROUP)
+        n_groups = max(1, busy_cores, math.ceil(of_queries.n / rows))
         return cls(
             dimensions,
             component_type=next(name for name, limit in _INTEGER_TYPES.items() if longest < limit),
             block_rows=rows,
-            n_blocks=max(1, math.ceil(of_items.n / rows)),
-            n_groups=max(1, busy_cores, math.ceil(of_queries.n / rows)),
+            n_groups=n_groups,
+            group_rows=max(1, math.ceil(of_queries.n / n_groups)),
         )
 
 
@@ -120,19 +124,37 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return extend(complete, length="sqrt(aggregate(vector, 0D, (sum, x) -> sum + double(x) * x))")
 
 
-def _later_visits(
-    queries: DataFrame, first_hits: DataFrame, items: DataFrame, layout: _Layout, k: int
-) -> DataFrame:
-    """Each query once for every block whose longest item could reach its k-th score so far."""
+def _regrouped(queries: DataFrame, first_hits: DataFrame, layout: _Layout, k: int) -> DataFrame:
+    """Add ``floor``, the k-th score so far, and ``needed``, the length it takes to reach that.
+
+    The lower a query's ``group``, the shorter are the items that it still has to look at.
+    """
     floors = aggregate(first_hits, ["query"], floor=f"IF(count(*) = {k}, min(score), NULL)")
-    visits = extend(
+    bounded = extend(
         lookup(queries, floors, ["query"]),
         floor="coalesce(double(floor), double('-inf'))",
-        block=f"explode(sequence(0L, {layout.n_blocks - 1}L))",
+        needed="IF(floor > 0, floor / length / (1 + 1e-9), 0D)",
     )
-    blocks = checkpoint(aggregate(items, ["block"], longest="max(length)"), "block_lengths")
-    measured = visits.join(broadcast_like(blocks, blocks), "block")
-    return measured.where("length * longest * (1 + 1e-9) >= floor")
+    ordered = with_position(bounded, ["needed", "query"])
+    return checkpoint(extend(ordered, group=f"position DIV {layout.group_rows}"), "open_queries")
+
+
+def later_visits(queries: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each query once per block that has the length it needs, and the items of those blocks.
+
+    Blocks fall in length and groups rise in need, so a block is visited by the groups from 0 to its
+    ``last_group``. The items of a block without visitors are left out.
+    """
+    lengths = checkpoint(aggregate(items, ["block"], longest="max(length)"), "block_lengths")
+    last_block = aggregate(lengths, [], block="coalesce(max(block), 0L)").first().block
+
+    def visits_of(rows: DataFrame) -> DataFrame:
+        visits = extend(rows, block=f"explode(sequence(0L, {last_block}L))")
+        return visits.join(broadcast_like(lengths, lengths), "block").where("longest >= needed")
+
+    groups = aggregate(queries, ["group"], needed="min(needed)")
+    reach = checkpoint(aggregate(visits_of(groups), ["block"], last_group="max(group)"), "reach")
+    return visits_of(queries), items.join(broadcast_like(reach, reach), "block")
 
 
 def _gram_matrix(items: DataFrame, dimensions: int) -> np.ndarray:

@@ -8,7 +8,7 @@ import pytest
 from scoreloom.errors import InputError
 from scoreloom.llm import jobs, sql
 from scoreloom.llm.pruned_scan import Rotation, Scan, Vectors
-from scoreloom.llm.top_k import quantised, top_inner_products
+from scoreloom.llm.top_k import later_visits, quantised, top_inner_products
 from tests.llm.corpora import bag, bag_by_sql, table
 
 
@@ -64,6 +64,19 @@ def test_the_bounds_spare_nearly_all_products():
     assert scan.n_scored < 0.02 * 300 * 20_000 and rotation.stops[-1] < 8
 
 
+def test_a_block_goes_only_to_the_groups_that_it_can_serve(spark):
+    needs = [(0, 0, 3.0), (1, 0, 6.0), (2, 1, 8.0), (3, 2, 20.0)]
+    lengths = [(1, 9.0), (1, 7.0), (2, 6.0), (3, 3.0), (4, 2.0)]
+    visits, items = later_visits(
+        spark.createDataFrame(needs, "query long, group long, needed double"),
+        spark.createDataFrame(lengths, "block long, length double"),
+    )
+    assert bag(visits, "query", "block") == Counter(
+        [(0, 1), (0, 2), (0, 3), (1, 1), (1, 2), (2, 1)]
+    )
+    assert bag(items, "block", "last_group") == Counter([(1, 1), (1, 1), (2, 0), (3, 0)])
+
+
 @pytest.mark.parametrize("queries, items", [([], []), ([(1, [1])], []), ([], [(1, [1])])])
 def test_an_empty_side_gives_no_rows(spark, queries, items):
     assert top_inner_products(vectors(spark, queries), vectors(spark, items), 3).collect() == []
