@@ -17,6 +17,9 @@ _JOBS = (
     jobs.source_mix,
     jobs.near_duplicates,
     jobs.nearest_embeddings,
+    jobs.embedding_codes,
+    jobs.whitened_embeddings,
+    jobs.url_verdicts,
 )
 
 

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.errors import InputError
 from scoreloom.functions.sql import Sql, quote, text_array
-from scoreloom.llm import bpe, licences, pii
+from scoreloom.llm import bpe, licences, pii, vector_codes
 from scoreloom.llm.arrays import uint32_bytes, with_mapped
 from scoreloom.llm.exact_dedup import mark_exact_duplicates
-from scoreloom.llm.frames import TEXT_BYTES
+from scoreloom.llm.frames import TEXT_BYTES, checkpoint, constant
 from scoreloom.llm.language_id import LanguageModel, identify_languages, train_language_model
 from scoreloom.llm.library_encoder import LibraryEncoder
 from scoreloom.llm.mixing import Recipe, cyclic_weights, plan_mix
@@ -20,8 +20,12 @@ from scoreloom.llm.simhash import SimHash, group_near_duplicates
 from scoreloom.llm.substring_dedup import remove_repeated_passages
 from scoreloom.llm.token_files import read_token_files, write_token_files
 from scoreloom.llm.tokenizing import tokenizer_file
-from scoreloom.llm.top_k import quantised, top_inner_products
-from scoreloom.operators.relational import extend, project
+from scoreloom.llm.top_k import top_inner_products
+from scoreloom.llm.url_filter import ALLOW, BLOCK, Rule, apply_rules, judge_urls, train_url_model
+from scoreloom.llm.vectors import quantised
+from scoreloom.llm.whitening import fit_whitening, identity_error, whiten
+from scoreloom.operators.relational import aggregate, evaluate_once, extend, project
+from scoreloom.operators.skew import HotKeys
 from scoreloom.runtime.scratch import scratch_folder
 from scoreloom.runtime.session import prepare
 from scoreloom.runtime.sizing import spread_out
@@ -45,6 +49,20 @@ QUANTISATION_STEPS = 64
 IS_QUERY = "vec_id % 20 = 0"
 NEIGHBOURS = 20
 
+CODE_STEPS = 4096
+CODES = vector_codes.Training(parts=8, entries=16, rounds=6)
+
+WHITENING_OFFSET = 1_000_000
+WHITENED_COMPONENTS = 32
+
+URL_RULES = (
+    Rule(ALLOW, "org", "/"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
+
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     location = find_table(prepare(spark), input_dir, name)
@@ -162,6 +180,59 @@ def nearest_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
     return top_inner_products(vectors.where(IS_QUERY), vectors, NEIGHBOURS)
 
 
+def embedding_codes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Compress each embedding to eight indexes, and report the error per row and per label."""
+    vectors = _integer_vectors(spark, input_dir, quantised("embedding", CODE_STEPS), "label")
+    codebooks = vector_codes.train_codebooks(vectors, CODES)
+    codes = checkpoint(vector_codes.encode(vectors, codebooks).drop("vector"), "codes")
+    total = "IF(count(error) = count(*), try_sum(error), NULL)"
+    labels = checkpoint(aggregate(codes, ["label"], label_error=total, n="count(*)"), "labels")
+    return project(
+        HotKeys.of_lookup(labels, ["label"], matches="n").lookup(codes, labels, ["vec_id"]),
+        "vec_id",
+        code="lower(hex(code))",
+        error="error",
+        label_error="label_error",
+        codebooks_sha256=quote(codebooks.digest()),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each embedding's leading whitened components, with how well the whitening came out."""
+    steps, highest = quantised("embedding", QUANTISATION_STEPS), 2**63 - 1 - WHITENING_OFFSET
+    shifted = f"transform({steps}, x -> least(x, {highest}) + {WHITENING_OFFSET})"
+    vectors = _integer_vectors(spark, input_dir, shifted)
+    whitening = fit_whitening(vectors, WHITENED_COMPONENTS, fill=WHITENING_OFFSET)
+    whitened = whiten(vectors, whitening)
+    measured = project(
+        whitened, "vec_id", "whitened", deviation=whitening.mean.scaled_distance("vector")
+    )
+    return project(
+        measured.selectExpr("vec_id", "deviation", "posexplode(whitened) AS (place, value)"),
+        "vec_id",
+        component="place + 1",
+        n=f"{whitening.mean.n}L",
+        deviation="deviation",
+        whitened="value",
+        explained=f"get({constant(whitening.explained, 'array<double>')}, place)",
+        identity_error=f"{identity_error(whitened, len(whitening.variances))}D",
+    )
+
+
+def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Allow or block each page's URL. The URLs that the rules decide teach the model the rest."""
+    pages = read_table(spark, input_dir, "pages").select("page_id", "url")
+    model = train_url_model(apply_rules(pages, URL_RULES))
+    return judge_urls(pages, URL_RULES, model).drop("url")
+
+
+def _integer_vectors(spark: SparkSession, input_dir: str, vector: Sql, *keep: str) -> DataFrame:
+    """The embeddings that give a ``vector``, stored because fitting reads them several times."""
+    embeddings = read_table(spark, input_dir, "embeddings").select("vec_id", "embedding", *keep)
+    vectors = evaluate_once(embeddings, "vector", vector).where("vector IS NOT NULL")
+    return checkpoint(vectors.drop("embedding"), "vectors")
+
+
 def _texts(spark: SparkSession, input_dir: str) -> DataFrame:
     return spread_out(read_table(spark, input_dir, "documents")).select("doc_id", "text")
 

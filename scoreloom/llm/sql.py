@@ -31,3 +31,23 @@ SELECT query_id,
 FROM scores
 QUALIFY rank <= 20
 """
+
+# The part of the URL verdicts that the rules decide; ``verdict`` is null where the model has to.
+URL_RULE_VERDICTS = """
+WITH rules(verdict, host, path) AS (
+    VALUES ('allow', 'org', '/'), ('block', 'example.org', '/es/'),
+           ('block', 'example.org', '/en/1'), ('allow', 'com', '/fr/'), ('block', 'com', '/de/')
+),
+urls AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, urls.host, urls.path, rules.host || rules.path AS rule, verdict
+FROM urls
+LEFT JOIN rules
+  ON ends_with('.' || urls.host, '.' || rules.host) AND starts_with(urls.path, rules.path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""

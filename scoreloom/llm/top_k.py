@@ -15,11 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from scoreloom.errors import InputError
-from scoreloom.functions.sql import Sql
-from scoreloom.llm.arrays import lengths_of
 from scoreloom.llm.frames import checkpoint
 from scoreloom.llm.prefix_sums import with_position
 from scoreloom.llm.pruned_scan import Rotation, Scan, Vectors
+from scoreloom.llm.vectors import matrix
 from scoreloom.operators.relational import aggregate, extend, lookup, project, top_rows
 from scoreloom.runtime.sizing import broadcast_like
 from scoreloom.runtime.workers import Batches, map_batches
@@ -30,13 +29,6 @@ _MIN_QUERIES_PER_GROUP = 64
 _INTEGER_TYPES = {"tinyint": 2**7, "smallint": 2**15, "int": 2**31, "bigint": math.inf}
 
 
-def quantised(vector: Sql, steps: int) -> Sql:
-    """floor(steps * x) for each component; null if any component is null or not finite."""
-    is_finite = "x IS NOT NULL AND abs(double(x)) < double('inf')"
-    integers = f"transform({vector}, x -> floor({steps} * double(x)))"
-    return f"IF(forall({vector}, x -> {is_finite}), {integers}, NULL)"
-
-
 def top_inner_products(
     queries: DataFrame, items: DataFrame, k: int, skip_own: bool = True, block_values: int = 1 << 20
 ) -> DataFrame:
@@ -170,24 +162,17 @@ def _gram_matrix(items: DataFrame, dimensions: int) -> np.ndarray:
 def _partial_gram(batches: Batches, dimensions: int) -> Batches:
     gram = np.zeros((dimensions, dimensions))
     for batch in batches:
-        values = _matrix(batch["vector"], dimensions).astype(float)
+        values = matrix(batch["vector"], dimensions).astype(float)
         gram += values.T @ values
     entries = np.flatnonzero(gram)
     yield pa.record_batch(dict(entry=entries, product=gram.ravel()[entries]))
 
 
-def _matrix(vectors: pa.ListArray, dimensions: int) -> np.ndarray:
-    components = vectors.flatten().to_numpy()
-    matrix = np.zeros((len(vectors), dimensions), components.dtype)
-    matrix[np.arange(dimensions) < lengths_of(vectors)[:, None]] = components
-    return matrix
-
-
 def _scan_block(
     query_rows: pa.Table, item_rows: pa.Table, rotation: Rotation, k: int, skip_own: bool
 ) -> pa.Table:
     def load(rows: pa.Table) -> Vectors:
-        values = _matrix(rows["vector"].combine_chunks(), len(rotation.basis))
+        values = matrix(rows["vector"].combine_chunks(), len(rotation.basis))
         return Vectors(rows["vec_id"].to_numpy(), values, rotation)
 
     queries = load(query_rows)

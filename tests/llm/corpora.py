@@ -6,11 +6,13 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 # Names that the operators use for columns of their own.
 CLASHING = (
     "input content hash key size origin label logits output row_key position fingerprint group "
-    "block length taken words text_hash has_digit span m c p n i"
+    "block length taken words text_hash has_digit span m c p n i x part components known "
+    "address winner"
 ).split() + ["odd.name"]
 
 ODD_TEXTS = [
@@ -31,7 +33,7 @@ ODD_TEXTS = [
 def table(spark, schema, rows, partitions=3):
     """A table of the rows, with a column of every clashing name beside them."""
     given = pa.Table.from_pylist([dict(zip(schema, row)) for row in rows], pa.schema(schema))
-    for name in CLASHING:
+    for name in (name for name in CLASHING if name not in schema):
         given = given.append_column(name, pa.array([name] * len(rows), pa.string()))
     return spark.createDataFrame(given).repartition(partitions)
 
@@ -42,6 +44,22 @@ def documents(spark, rows, *further):
     return table(spark, columns, list(rows))
 
 
+def vectors(spark, rows, partitions=3):
+    """Rows of id and integer vector."""
+    return table(spark, {"vec_id": pa.int64(), "vector": pa.list_(pa.int64())}, rows, partitions)
+
+
+def write_embeddings(spark, folder, rows):
+    """An input folder with rows of id, vector of floats and label."""
+    columns = {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()}
+    table(spark, columns, rows).write.parquet(str(folder / "embeddings.parquet"))
+    return str(folder)
+
+
+def read_rows(folder, name):
+    return pq.read_table(Path(folder, f"{name}.parquet")).to_pylist()
+
+
 def has_clashing_columns(row):
     return all(row[name] == name for name in CLASHING)
 

@@ -2,18 +2,14 @@ import math
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from scoreloom.errors import InputError
 from scoreloom.llm import jobs, sql
 from scoreloom.llm.pruned_scan import Rotation, Scan, Vectors
-from scoreloom.llm.top_k import later_visits, quantised, top_inner_products
-from tests.llm.corpora import bag, bag_by_sql, table
-
-
-def vectors(spark, rows):
-    return table(spark, {"vec_id": pa.int64(), "vector": pa.list_(pa.int64())}, rows)
+from scoreloom.llm.top_k import later_visits, top_inner_products
+from scoreloom.llm.vectors import quantised
+from tests.llm.corpora import bag, bag_by_sql, vectors
 
 
 def by_brute_force(queries, items, k, skip_own):
