@@ -1,14 +1,15 @@
 """Reading untrusted JSON through Spark's VARIANT type, which remembers each value's JSON type."""
 
-from scoreloom.functions.sql import Sql, let, matches, or_empty, quote
+from scoreloom.functions.json_syntax import abridged, is_valid, opens_object, read_strictly
+from scoreloom.functions.sql import Sql, first_case, let, or_empty, quote, struct
 
 # No limit of Spark's parser applies to a text of up to this many bytes.
 _ALWAYS_PARSABLE_BYTES = 1000
+_LARGEST_VARIANT_BYTES = 128 << 20
+# Naming the type of a value that is some hundred levels deep overflows an executor's stack.
+_NAMEABLE_LEVELS = 64
 
-# The one limit that has no option: a key of more than 50,000 characters.
-_OVERLONG_KEY = r'[{,]\s*+"[^"]{50001,}+"\s*+:'
-
-_UNLIMITED = 2**31 - 1
+OVERSIZE = "has over 128 MB, 900 levels of nesting or a key of over 50,000 characters"
 
 
 def parse(text: Sql) -> Sql:
@@ -22,41 +23,59 @@ def parse_valid(text: Sql) -> Sql:
 
     Spark's quick parser gives up on a string of 20 million characters, and the other one does not.
     """
-    slowly = _read_strictly(f"concat('[', {text}, ']')", "array<variant>")
+    slowly = read_strictly(f"concat('[', {text}, ']')", "array<variant>")
     is_long = f"octet_length({text}) > {_ALWAYS_PARSABLE_BYTES}"
     return f"coalesce(try_parse_json({text}), IF({is_long}, get({slowly}, 0), NULL))"
 
 
-def parse_file(content: Sql, path: Sql) -> Sql:
-    """Like ``parse``, but a file that no variant can hold stops the job instead of seeming broken.
+def read_file(content: Sql) -> Sql:
+    """A struct of ``document``, as from ``parse``, and ``is_abridged``.
 
-    That takes over 128 MB, a thousand levels of nesting, or a key of over 50,000 characters.
+    That flag marks valid JSON that is unusually deep or that no variant can hold. The document
+    then stands in for it: an object as ``abridged`` leaves it, and JSON null for anything else. Its
+    type must not be named as a whole. Only an object that is too large in bytes has no stand-in.
     """
-    is_long = f"octet_length({content}) > {_ALWAYS_PARSABLE_BYTES}"
-    is_too_much = f"{is_long} AND ({is_valid(content)} OR {matches(content, _OVERLONG_KEY)})"
-    refusal = f"raise_error(concat({path}, ' is JSON too large or deep for Spark to hold'))"
-    return f"coalesce({parse(content)}, IF({is_too_much}, {refusal}, NULL))"
+    fits = f"octet_length({content}) <= {_LARGEST_VARIANT_BYTES}"
+    stand_in = f"IF({opens_object(content)}, IF({fits}, {abridged(content)}, NULL), 'null')"
+    shortened = struct(document=let("stand_in", stand_in, parse("stand_in")), is_abridged="true")
+    as_parsed = struct(document="whole", is_abridged="false")
+    choice = f"IF(whole IS NULL AND {_is_long_and_valid(content)}, {shortened}, {as_parsed})"
+    sealed = read_strictly(_sealed(content), "array<variant>", maxNestingDepth=_NAMEABLE_LEVELS)
+    intact = f"{get('get(sealed, 1)', '$', 'string')} = {_seal(content)}"
+    return let("whole", let("sealed", sealed, f"IF({intact}, sealed[0], NULL)"), choice)
 
 
-def is_valid(text: Sql) -> Sql:
-    """Whether a text of any size or depth is exactly one JSON value.
+def read_members(content: Sql) -> Sql:
+    """The entries of a JSON object of any size: ``texts``, ``are_objects`` and ``is_abridged``.
 
-    Nothing else can be skipped both as the value of a field and as the content of a list.
+    As text, a value keeps its spelling, but a string looks like what it quotes; ``are_objects``
+    tells them apart. Both lists are null unless the content is exactly one object.
     """
 
-    def is_skipped(before: str, after: str) -> Sql:
-        framed = f"""concat('{{"x":{before}', {text}, '{after},"seal":', {_seal(text)}, '}}')"""
-        read = _read_strictly(framed, "seal bigint", maxNestingDepth=_UNLIMITED)
-        return f"string({read}.seal) <=> {_seal(text)}"
+    def described(texts: Sql, source: Sql, is_abridged: bool) -> Sql:
+        flags = f"transform({_members(source, 'variant')}, entry -> {is_object('entry.value')})"
+        return struct(texts=texts, are_objects=flags, is_abridged=str(is_abridged))
+
+    of_stand_in = described(_members("stand_in", "string"), "stand_in", True)
+    shortened = let("stand_in", abridged(content), of_stand_in)
+    is_too_much = f"whole IS NULL AND {opens_object(content)} AND {_is_long_and_valid(content)}"
+    choice = f"IF({is_too_much}, {shortened}, {described('whole', content, False)})"
+    return let("whole", _members(content, "string"), choice)
+
+
+def refusal(name: Sql) -> Sql:
+    """Stop the job because of something valid that Spark cannot hold, rather than lose it."""
+    return f"raise_error(concat({name}, {quote(f' is valid, but {OVERSIZE}')}))"
 
-    return f"({is_skipped('', '')} AND {is_skipped('[', ']')})"
 
+def _is_long_and_valid(text: Sql) -> Sql:
+    return f"octet_length({text}) > {_ALWAYS_PARSABLE_BYTES} AND {is_valid(text)}"
 
-def members(text: Sql, value_type: str) -> Sql:
-    """The entries of a JSON object of any size, in order; null unless the text is exactly that."""
+
+def _members(text: Sql, value_type: str) -> Sql:
     seal = _seal(text)
     sealed = f"""concat('[', {text}, ',{{"', {seal}, '":null}}]')"""
-    objects = _read_strictly(sealed, f"array<map<string,{value_type}>>")
+    objects = read_strictly(sealed, f"array<map<string,{value_type}>>")
     intact = f"map_keys(get(objects, 1)) = array({seal})"
     return let("objects", objects, f"IF({intact}, map_entries(objects[0]), NULL)")
 
@@ -74,14 +93,6 @@ def _sealed(text: Sql) -> Sql:
     return f"concat('[', {text}, ',', {_seal(text)}, ']')"
 
 
-def _read_strictly(text: Sql, data_type: str, **options: int) -> Sql:
-    """``from_json`` for standard JSON only, with strings and numbers of any length."""
-    options |= dict(allowSingleQuotes=False, allowNonNumericNumbers=False)
-    options |= dict(maxStringLen=_UNLIMITED, maxNumLen=_UNLIMITED)
-    settings = ", ".join(f"{quote(name)}, {quote(str(value))}" for name, value in options.items())
-    return f"from_json({text}, {quote(data_type)}, map({settings}))"
-
-
 def get(value: Sql, path: str, data_type: str = "variant") -> Sql:
     """What lies at a path, as the given type; null if it is absent or cannot be converted."""
     return f"try_variant_get({value}, {quote(path)}, {quote(data_type)})"
@@ -89,7 +100,9 @@ def get(value: Sql, path: str, data_type: str = "variant") -> Sql:
 
 def type_at(value: Sql, path: str) -> Sql:
     """The name of the type at a path: VOID for a JSON null, null if the path is absent."""
-    return f"schema_of_variant({get(value, path)})"
+    is_list = f"{elements(value, path, 'boolean')} IS NOT NULL"
+    containers = [(is_object(value, path), "'OBJECT'"), (is_list, "'ARRAY'")]
+    return first_case(containers, otherwise=f"schema_of_variant({get(value, path)})")
 
 
 def is_object(value: Sql, path: str = "$") -> Sql:
@@ -108,7 +121,7 @@ def elements(value: Sql, path: str = "$", element_type: str = "variant") -> Sql:
 
 def strings_of(items: Sql) -> Sql:
     """The JSON strings among a list of variants, and none of a null list."""
-    strings = f"filter({items}, item -> schema_of_variant(item) = 'STRING')"
+    strings = f"filter({items}, item -> {type_at('item', '$')} = 'STRING')"
     return or_empty(f"CAST({strings} AS array<string>)")
 
 

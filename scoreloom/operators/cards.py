@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from scoreloom.functions import categories, jsons
+from scoreloom.functions import categories, json_syntax, jsons
 from scoreloom.functions.sql import first_case, names_where, quote, struct
 from scoreloom.operators import resolution
 from scoreloom.operators.relational import (
@@ -180,13 +180,13 @@ def quality_report(
     files: DataFrame, cards: DataFrame, matched: DataFrame, appearances: DataFrame
 ) -> DataFrame:
     """Ten totals on the health of the card corpus."""
-    broken = f"endswith(file_path, '.json') AND NOT {jsons.is_valid('content')}"
+    broken = f"endswith(file_path, '.json') AND NOT {json_syntax.is_valid('content')}"
     purpose = jsons.type_at(jsons.parse_valid("card"), "$.purpose_and_intended_users")
     with_card = project(matched.where("status = 'used'"), benchmark_key="benchmark_id")
     totals = side_by_side(
-        aggregate(files, [], malformed_files=f"count_if({broken})"),
+        aggregate(files, [], malformed_files=f"count(DISTINCT IF({broken}, file_path, NULL))"),
         aggregate(
-            extend(matched.join(cards, "card_key"), purpose=f"substring_index({purpose}, '<', 1)"),
+            extend(matched.join(cards, "card_key"), purpose=purpose),
             [],
             cards="count(*)",
             used="count_if(status = 'used')",

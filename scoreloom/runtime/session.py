@@ -30,6 +30,8 @@ _STARTUP_DEFAULTS = {
 HOT_GROUP_ROWS = "spark.scoreloom.hotGroupRows"
 MERGE_BUCKETS = "spark.scoreloom.mergeBuckets"
 MAX_ROW_BYTES = "spark.scoreloom.maxRowBytes"
+JSON_RANGE_BYTES = "spark.scoreloom.jsonRangeBytes"
+DOCUMENT_PART_BYTES = "spark.scoreloom.documentPartBytes"
 
 
 def start_session(app_name: str, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -72,3 +74,14 @@ def merge_buckets(spark: SparkSession) -> int:
 def max_row_bytes(spark: SparkSession) -> int:
     """The size beyond which a row of a nested view stops the run. Spark's own limit is 2 GB."""
     return int(spark.conf.get(MAX_ROW_BYTES, str(512 << 20)))
+
+
+def json_range_bytes(spark: SparkSession) -> int:
+    """How much of one large JSON file a task looks at; always an even number."""
+    n_bytes = int(spark.conf.get(JSON_RANGE_BYTES, str(4 << 20)))
+    return n_bytes + n_bytes % 2
+
+
+def document_part_bytes(spark: SparkSession) -> int:
+    """About the size of a JSON document's parts. Only a larger entry spans several of them."""
+    return int(spark.conf.get(DOCUMENT_PART_BYTES, str(32 << 20)))

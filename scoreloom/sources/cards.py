@@ -2,27 +2,39 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoreloom.functions import jsons
-from scoreloom.functions.sql import matches, or_empty, quote
+from scoreloom.functions import json_syntax, jsons
+from scoreloom.functions.sql import Sql, matches, or_empty, quote
 from scoreloom.functions.text import normal_form
-from scoreloom.operators.relational import aggregate, evaluate_once, extend, first_row, project
-from scoreloom.runtime.session import prepare
+from scoreloom.operators.relational import aggregate, extend, first_row, project
+from scoreloom.runtime import folders
+from scoreloom.runtime.session import json_range_bytes, prepare
 from scoreloom.sources.files import find_table, newest_modification, read_parquet
+from scoreloom.sources.json_ranges import split_file, split_text
 from scoreloom.sources.trees import list_tree, read_tree
 
 CARD_FILE_TABLE = "card_files"
 BUNDLE_FILE = "benchmark-metadata.json"
 CARD_FOLDER = "cards"
 
+_IS_BUNDLE = f"file_path = {quote(BUNDLE_FILE)}"
 _SINGLE_CARD_PATH = rf"^{CARD_FOLDER}/([^/]*)\.json\z"
 
 
 def read_card_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The card files, from the folder's file table or else from its tree; none if it has none."""
+    """The card files, from the folder's file table or else from its tree; none if it has none.
+
+    A row has ``file_path``, ``content`` and ``section``. A large bundle comes as several sections,
+    each a JSON text of its own, so that many tasks can parse it.
+    """
     location = find_table(prepare(spark), folder, CARD_FILE_TABLE)
-    if location is None:
-        return read_tree(spark, folder, [BUNDLE_FILE, CARD_FOLDER]).select("file_path", "content")
-    return read_parquet(spark, location, "file_path string, content string")
+    if location is not None:
+        return _in_sections(read_parquet(spark, location, "file_path string, content string"))
+    bundle = folders.join(folder, BUNDLE_FILE)
+    n_bytes = folders.size(spark, bundle) if folders.is_file(spark, bundle) else 0
+    if n_bytes <= json_range_bytes(spark):
+        return _whole(read_tree(spark, folder, [BUNDLE_FILE, CARD_FOLDER]))
+    sections = split_file(spark, folder, BUNDLE_FILE, n_bytes)
+    return _with_bundle(read_tree(spark, folder, [CARD_FOLDER]), sections)
 
 
 def cards_modified_at(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,58 +46,90 @@ def cards_modified_at(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_cards(files: DataFrame) -> DataFrame:
-    """One card per normalised name: the bundle's last entry, else the first file by path."""
+    """One card per normalised name: the bundle's last entry, else the first file by path.
+
+    Broken files and whatever is no card are skipped. A card that Spark cannot hold stops the job.
+    """
+    files = files if "section" in files.columns else _in_sections(files)
     candidates = extend(
-        _bundled_cards(files).unionByName(_single_cards(files)), card_key=normal_form("name")
+        _bundled_cards(files).unionByName(_single_cards(files), allowMissingColumns=True),
+        card_key=normal_form("name"),
     )
     winners = first_row(
         candidates.where("card_key <> ''"),
         ["card_key"],
-        ["bundle_position DESC NULLS LAST", "file_path"],
+        ["section DESC NULLS LAST", "entry_number DESC", "file_path"],
     )
     card_name = jsons.get(jsons.parse_valid("card"), "$.benchmark_details.name", "string")
-    return project(winners, "card_key", "file_path", card_name=card_name, card="card")
+    held = f"coalesce(card, {jsons.refusal('concat_ws(": ", file_path, name)')})"
+    return project(
+        extend(winners, card=held), "card_key", "file_path", card_name=card_name, card="card"
+    )
+
+
+def _in_sections(files: DataFrame) -> DataFrame:
+    bundle = files.where(_IS_BUNDLE)
+    sizes = bundle.selectExpr("nvl(octet_length(content), 0)").collect()
+    n_bytes = max((size for size, in sizes), default=0)
+    if n_bytes <= json_range_bytes(files.sparkSession):
+        return _whole(files)
+    return _with_bundle(files.where(f"NOT {_IS_BUNDLE}"), split_text(bundle, n_bytes))
+
+
+def _whole(files: DataFrame) -> DataFrame:
+    return project(files, "file_path", "content", section="0L")
+
+
+def _with_bundle(other_files: DataFrame, sections: DataFrame) -> DataFrame:
+    return _whole(other_files).unionByName(extend(sections, file_path=quote(BUNDLE_FILE)))
+
+
+def _parsed(rows: DataFrame) -> DataFrame:
+    """Add what ``jsons.read_file`` finds in ``content``, and whether that may be a bare card."""
+    has_details = jsons.is_object("document", "$.benchmark_details")
+    return extend(
+        rows.selectExpr("*", f"inline(array({jsons.read_file('content')}))"),
+        is_bare=f"{has_details} OR (is_abridged AND document IS NULL)",
+        content="IF(is_abridged, to_json(document), content)",
+    )
+
+
+def _whole_card(is_abridged: Sql) -> Sql:
+    """The ``content``, or null if something was left out of it or of its name."""
+    return f"IF(({is_abridged}) AND {json_syntax.has_omission('name || content')}, NULL, content)"
 
 
 def _bundled_cards(files: DataFrame) -> DataFrame:
-    """One task cuts the bundle into entries. Each card is then parsed on its own, on any core."""
-    objects = f"transform({jsons.members('content', 'variant')}, e -> {jsons.is_object('e.value')})"
-    bundle = project(
-        files.where(f"file_path = {quote(BUNDLE_FILE)}"),
-        "file_path",
-        # Read as text, an entry keeps its exact spelling, but a string looks like what it quotes.
-        text=jsons.members("content", "string"),
-        is_object=or_empty(objects),
+    """A task cuts a section into entries. Each card is then parsed on its own, on any core."""
+    bundle = files.where(_IS_BUNDLE).selectExpr(
+        "file_path", "section", f"inline(array({jsons.read_members('content')}))"
     )
-    entries = bundle.selectExpr(
-        "file_path", "posexplode(arrays_zip(text, is_object)) AS (bundle_position, entry)"
+    entries = extend(bundle, are_objects=or_empty("are_objects")).selectExpr(
+        "* EXCEPT (texts, are_objects)",
+        "posexplode(arrays_zip(texts, are_objects)) AS (entry_number, entry)",
     )
+    place = ("file_path", "section", "entry_number")
     entries = project(
-        entries.repartition("bundle_position"),
-        "file_path",
-        "bundle_position",
-        "entry.is_object",
-        name="entry.text.key",
-        card="entry.text.value",
+        entries.repartition("section", "entry_number").where("entry.are_objects IS NOT FALSE"),
+        *place,
+        in_abridged_section="is_abridged",
+        name="entry.texts.key",
+        content="entry.texts.value",
     )
-    document = jsons.parse_file("card", "concat(file_path, ': ', name)")
-    parsed = evaluate_once(entries.where("is_object IS NOT FALSE"), "document", document)
-    cards = parsed.where(jsons.is_object("document", "$.benchmark_details"))
-    return cards.drop("document", "is_object")
+    card = _whole_card("is_abridged OR in_abridged_section")
+    return project(_parsed(entries).where("is_bare"), *place, "name", card=card)
 
 
 def _single_cards(files: DataFrame) -> DataFrame:
-    files = files.where(matches("file_path", _SINGLE_CARD_PATH))
     parsed = extend(
-        evaluate_once(files, "document", jsons.parse_file("content", "file_path")),
+        _parsed(files.where(matches("file_path", _SINGLE_CARD_PATH))),
         name=f"regexp_extract(file_path, {quote(_SINGLE_CARD_PATH)}, 1)",
         is_wrapped=jsons.is_object("document", "$.benchmark_card"),
     )
-    cards = parsed.where(f"is_wrapped OR {jsons.is_object('document', '$.benchmark_details')}")
-    return project(
-        cards,
-        "file_path",
-        bundle_position="int(NULL)",
+    wrapped = f"{json_syntax.read_strictly('content', 'benchmark_card string')}.benchmark_card"
+    cards = extend(
+        parsed.where("is_wrapped OR is_bare"),
         name="IF(is_wrapped, replace(name, 'benchmark_card_', ''), name)",
-        card="IF(is_wrapped, from_json(content, 'benchmark_card string').benchmark_card, content)",
+        content=f"IF(is_wrapped, {wrapped}, content)",
     )
+    return project(cards, "file_path", "name", card=_whole_card("is_abridged"))

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.errors import InputError
-from scoreloom.functions import jsons
+from scoreloom.functions import json_syntax, jsons
 from scoreloom.functions.sql import Sql, first_case, is_in, quote
 from scoreloom.operators.relational import aggregate, evaluate_once, extend
 from scoreloom.runtime.session import prepare
@@ -24,6 +24,8 @@ RECORD_TREE = "data"
 IGNORED_SOURCES = ("paper-scrape",)
 
 REJECTIONS = ("read_error", "not_a_dict", "validation_error")
+# The status of a record that Spark cannot hold, where that does not stop the job.
+OVERSIZED = "oversized"
 REJECTED_SCHEMA = "file_path string, source_config string, status string, reason string"
 
 
@@ -85,39 +87,52 @@ def list_sources(files: DataFrame, choice: SourceChoice) -> DataFrame:
     return extend(sources, status=status)
 
 
-def check_files(files: DataFrame, choice: SourceChoice = SourceChoice()) -> DataFrame:
+def check_files(
+    files: DataFrame, choice: SourceChoice = SourceChoice(), stop_if_oversized: bool = True
+) -> DataFrame:
     """Parse and validate the JSON files of the chosen sources, each in the task that reads it.
 
     Adds the parsed ``document``, the typed ``record``, a ``status`` and, unless that is
     'accepted', the ``reason``.
+
+    No key is too long and no nesting too deep for a file to be judged. But a valid record may keep
+    such a part in a free-form field, and an object may be too large to be judged at all. Either
+    stops the job by name or, without ``stop_if_oversized``, gets the status 'oversized'.
     """
     files = with_source(files)
     files = files.where(f"{choice.is_chosen(files)} AND endswith(file_path, '.json')")
-    document = jsons.parse_file("content", "file_path")
-    parsed = evaluate_once(files, "document", document).drop("content")
+    parsed = files.selectExpr("* EXCEPT (content)", f"inline(array({jsons.read_file('content')}))")
     typed = jsons.get("document", "$", LOADED_DOCUMENT_SCHEMA.simpleString())
+
+    too_much = quote(f"the document {jsons.OVERSIZE}")
+    oversize = jsons.refusal("file_path") if stop_if_oversized else too_much
+    unreadable = "'the file is unreadable or not exactly one JSON value'"
+    loss = f"IF(is_abridged AND {json_syntax.has_omission('to_json(record)')}, {oversize}, NULL)"
     reason = first_case(
         [
-            ("document IS NULL", "'the file is unreadable or not exactly one JSON value'"),
+            ("document IS NULL", f"IF(is_abridged, {oversize}, {unreadable})"),
             ("record IS NULL", "'the document is not a JSON object'"),
         ],
-        otherwise=first_fault("document", "record"),
+        otherwise=f"coalesce({first_fault('document', 'record', 'NOT is_abridged')}, {loss})",
     )
     status = first_case(
         [
             ("reason IS NULL", "'accepted'"),
+            (f"reason = {too_much}", quote(OVERSIZED)),
             ("document IS NULL", "'read_error'"),
             ("record IS NULL", "'not_a_dict'"),
         ],
         otherwise="'validation_error'",
     )
     judged = evaluate_once(evaluate_once(parsed, "record", typed), "reason", reason)
-    return extend(judged, status=status)
+    return extend(judged, status=status).drop("is_abridged")
 
 
-def load_files(files: DataFrame, choice: SourceChoice = SourceChoice()) -> DataFrame:
+def load_files(
+    files: DataFrame, choice: SourceChoice = SourceChoice(), stop_if_oversized: bool = True
+) -> DataFrame:
     """Like ``check_files``, but without the documents, which only audits need."""
-    return check_files(files, choice).drop("document")
+    return check_files(files, choice, stop_if_oversized).drop("document")
 
 
 def accepted_records(loaded: DataFrame, *keep: str) -> DataFrame:

@@ -20,14 +20,14 @@ _ANY_NUMBER = r"BIGINT|DOUBLE|DECIMAL\(\d+,\d+\)"
 _TYPE_NAMES = {TEXT: "STRING", FLAG: "BOOLEAN", NUMBER: _ANY_NUMBER, WHOLE: _ANY_NUMBER}
 
 
-def first_fault(document: Sql, record: Sql) -> Sql:
+def first_fault(document: Sql, record: Sql, is_shallow: Sql) -> Sql:
     """Why a JSON object is no valid record, or null. ``record`` is the object cast to a struct."""
     # One match on the name of the document's type clears nearly every file. Only the others pay
     # for a look at each field, which has the last word.
     looks_right = matches(f"schema_of_variant({document})", rf"^{_usual_type_name(_RECORD)}\z")
     type_fault = _type_fault(_RECORD, _Place(document, "$", _RECORD.name))
     rule_fault = _first_of(_rule_faults(_RECORD, record, _RECORD.name))
-    return f"coalesce(IF({looks_right}, NULL, {type_fault}), {rule_fault})"
+    return f"coalesce(IF({is_shallow} AND {looks_right}, NULL, {type_fault}), {rule_fault})"
 
 
 def _first_of(faults: Iterable[Sql]) -> Sql:

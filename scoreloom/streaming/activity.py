@@ -17,7 +17,7 @@ LATE_AFTER_HOURS = 24
 def daily_counts(files: DataFrame, choice: SourceChoice = SourceChoice()) -> DataFrame:
     """Per source and UTC day of retrieval: accepted files, their results, and late files."""
     accepted = project(
-        check_files(files, choice).where("reason IS NULL"),
+        check_files(files, choice, stop_if_oversized=False).where("reason IS NULL"),
         "source_config",
         "modified_at",
         retrieved_at=times.instant("record.retrieved_timestamp"),

@@ -31,7 +31,9 @@ class Intake:
     def start(
         self, files: DataFrame, pace: Pace = Pace(), choice: SourceChoice = SourceChoice()
     ) -> StreamingQuery:
-        writer = records.load_files(files, choice).writeStream.foreachBatch(self.write_batch)
+        """A file that Spark cannot hold is quarantined, or it would fail every restart as well."""
+        loaded = records.load_files(files, choice, stop_if_oversized=False)
+        writer = loaded.writeStream.foreachBatch(self.write_batch)
         return pace.start(writer, folders.join(self.folder, "checkpoint"))
 
     def write_batch(self, loaded: DataFrame, batch_id: int) -> None:

@@ -325,6 +325,17 @@ def record_files():
     ]
 
 
+# Just beyond what Spark's JSON parsers take.
+LONG_KEY, DEEP = "k" * 50_001, "[" * 1500 + "]" * 1500
+
+# Valid records that keep such a part in a free-form field.
+_WITH_PARAMETERS = json.dumps(document(results=[result(metric_parameters={"KEY": "VALUE"})]))
+OVERSIZED_FILES = [
+    file("data/s/deep parameters.json", _WITH_PARAMETERS.replace('"VALUE"', DEEP)),
+    file("data/s/long parameter.json", _WITH_PARAMETERS.replace("KEY", LONG_KEY)),
+]
+
+
 def write(folder):
     return write_inputs(
         folder,

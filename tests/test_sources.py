@@ -19,7 +19,7 @@ from tests import odd_corpus
 from tests.brute_force import inputs
 from tests.building import document, file, frame, result, write_inputs, write_tree
 from tests.comparing import assert_rows_match, read_entries, rows_of
-from tests.odd_corpus import AWKWARD_FILES
+from tests.odd_corpus import AWKWARD_FILES, DEEP, LONG_KEY, OVERSIZED_FILES
 
 ABSENT = object()
 
@@ -160,10 +160,50 @@ def test_long_broken_files_stay_read_errors(spark):
     assert {row.status for row in records.check_files(files).collect()} == {"read_error"}
 
 
-def test_valid_json_that_cannot_be_held_stops_the_job_by_name(spark):
-    files = frame(spark, file_path=["data/s/deep.json"], content=["[" * 1500 + "]" * 1500])
-    with pytest.raises(PySparkException, match="data/s/deep.json"):
-        records.check_files(files).select("status").collect()
+def statuses_of(spark, contents, **options):
+    paths = [f"data/s/{number:03d}.json" for number in range(len(contents))]
+    checked = records.check_files(frame(spark, file_path=paths, content=contents), **options)
+    return [status for _, status in sorted(checked.select("file_path", "status").collect())]
+
+
+def test_no_key_is_too_long_and_no_nesting_too_deep_to_be_judged(spark):
+    with_note = json.dumps(changed(document(), ("model_info", "note"), "HERE"))
+    nearly_too_deep = '{"a":' * 890 + "0" + "}" * 890
+    expected = [
+        (f'{{"{LONG_KEY}": [1, 2', "read_error"),
+        (f'{{"{LONG_KEY}": 01}}', "read_error"),
+        (DEEP.replace("[]", "[}"), "read_error"),
+        (DEEP + DEEP, "read_error"),
+        ("[" * 1001 + "]" * 1001, "not_a_dict"),
+        ("[" * 10**6 + "]" * 10**6, "not_a_dict"),
+        (f'[{{"{LONG_KEY}": 1}}]', "not_a_dict"),
+        (f'{{"evaluation_id": {DEEP}}}', "validation_error"),
+        (json.dumps(document() | {LONG_KEY: 1}), "validation_error"),
+        (with_note.replace('"a model"', DEEP), "validation_error"),
+        (with_note.replace('"HERE"', DEEP), "accepted"),
+        (with_note.replace('"HERE"', nearly_too_deep), "accepted"),
+        (with_note.replace('"a model"', nearly_too_deep), "validation_error"),
+        (with_note.replace('"dataset', f'"a": {nearly_too_deep}, "dataset'), "accepted"),
+        (with_note.replace("note", LONG_KEY), "accepted"),
+    ]
+    contents, statuses = map(list, zip(*expected))
+    assert statuses_of(spark, contents) == statuses
+
+
+def test_an_abridged_record_is_loaded_unchanged(spark):
+    prompt = f'"{LONG_KEY}": [[{{ \\'
+    plain = document(results=[result(args={"prompt_template": prompt})])
+    deep = json.dumps(changed(plain, ("model_info", "note"), "HERE")).replace('"HERE"', DEEP)
+    files = frame(spark, file_path=["data/s/1.json"] * 2, content=[json.dumps(plain), deep])
+    first, second = records.accepted_records(records.load_files(files)).collect()
+    assert first == second
+
+
+@pytest.mark.parametrize("file", OVERSIZED_FILES, ids=["deep", "long key"])
+def test_a_valid_record_that_cannot_be_held_is_never_lost_silently(spark, file):
+    assert statuses_of(spark, [file["content"]], stop_if_oversized=False) == ["oversized"]
+    with pytest.raises(PySparkException, match="data/s/000.json is valid"):
+        statuses_of(spark, [file["content"]])
 
 
 def test_a_bundle_of_any_size_gives_all_its_cards(spark):
