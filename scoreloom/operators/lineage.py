@@ -7,6 +7,8 @@ ones are finished by doubling, in a number of passes that is logarithmic in thei
 A walk only ever turns to a second link on a cycle of first links. So chains, plain cycles and all
 that leads into a cycle need no record of their path. Paths are kept only in the *tangle*: the
 cycles that have a second link, and what a walk from them can reach and still come back from.
+There, each stretch without a fork or a junction is contracted to one weighted model, so that a path
+grows with the forks that it meets and not with its length.
 """
 
 from collections.abc import Sequence
@@ -15,7 +17,15 @@ from pyspark.sql import DataFrame
 
 from scoreloom.functions import jsons
 from scoreloom.functions.sql import first_case
-from scoreloom.operators.relational import extend, lookup, project, stack_up, with_group_measures
+from scoreloom.operators.relational import (
+    aggregate,
+    extend,
+    lookup,
+    project,
+    stack_up,
+    unpivot,
+    with_group_measures,
+)
 from scoreloom.runtime.scratch import store
 
 _STEPS_IN_FIRST_PASS = 8
@@ -98,10 +108,14 @@ def _long_roots(links: DataFrame) -> DataFrame:
     )
     rings = cycles.where("forks = 0")
     ring_roots = project(rings, model_id="first_link", root_id="at", hops="int(length - 1)")
+    if cycles.where("forks > 0").isEmpty():
+        approaches = _jumps(store(_except(links, ring_roots), "links"))[-1]
+        return _up_to(approaches, store(ring_roots, "cyclic_roots"))
     tangle = _tangle(project(cycles.where("forks > 0"), model_id="at"), links, jumps)
 
     approaches = _jumps(store(_except(_except(links, ring_roots), tangle), "links"))[-1]
-    exits = _walk_tangle(store(links.join(project(tangle, at="model_id"), "at"), "links"))
+    in_tangle = store(links.join(project(tangle, at="model_id"), "at"), "links")
+    exits = _tangle_exits(in_tangle, anchors=project(cycles.where("at = cycle"), model_id="at"))
     tangle_roots = _continued(exits, _up_to(approaches, ring_roots))
     return _up_to(approaches, store(stack_up(ring_roots, tangle_roots), "cyclic_roots"))
 
@@ -172,8 +186,71 @@ def _ends(walks: DataFrame) -> DataFrame:
     return project(walks, "model_id", root_id="at", hops="size(path) - 1")
 
 
-def _walk_tangle(links: DataFrame) -> DataFrame:
-    """Where each walk of the tangle ends, or leaves it for good.
+def _tangle_exits(links: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Where each walk of the tangle ends, or leaves it for good. Each cycle has one of ``anchors``.
+
+    No first link leaves the tangle. A second link that does is no real fork: it is taken only where
+    the walk would otherwise end.
+    """
+    marked = lookup(links, project(links, second_link="at", stays="true"), ["second_link"])
+    leaving = marked.where("second_link IS NOT NULL AND stays IS NULL")
+    inner = project(marked, "at", "first_link", second_link="IF(stays, second_link, NULL)")
+    ends = _walk_contracted(store(inner, "links"), anchors)
+    return _continued(ends, project(leaving, model_id="at", root_id="second_link", hops="1"))
+
+
+def _stretch_members(links: DataFrame, anchors: DataFrame) -> DataFrame:
+    """The models that have one link in and one out, with no choice at either.
+
+    Each has its ``previous`` model, and as ``root_id`` and ``hops`` the last model of its stretch.
+    """
+    is_choice = "second_link IS NOT NULL"
+    targets = [dict(model_id=link, by_choice=is_choice) for link in ("first_link", "second_link")]
+    arrivals = aggregate(
+        unpivot(links, ["at"], targets),
+        ["model_id"],
+        previous="min(at)",
+        is_plain="count(*) = 1 AND NOT bool_or(by_choice)",
+    )
+    plain = project(arrivals.where("is_plain"), "previous", at="model_id")
+    members = store(_except(links.where(f"NOT {is_choice}"), anchors).join(plain, "at"), "links")
+    onward = members.join(project(members, first_link="at"), "first_link", "left_semi")
+    to_last = _jumps(store(onward, "links"))[-1].select("model_id", "root_id", "hops")
+    return store(with_root(project(members, "previous", model_id="at"), to_last), "stretches")
+
+
+def _walk_contracted(links: DataFrame, anchors: DataFrame) -> DataFrame:
+    """The end of each walk, found with the last model of each stretch standing for all of it."""
+    members = _stretch_members(links, anchors)
+    stretches = aggregate(
+        members.withColumnRenamed("root_id", "last"),
+        ["last"],
+        length="count(*)",
+        entry="max_by(model_id, hops)",
+        before="max_by(previous, hops)",
+    )
+    entries = project(stretches, "last", first_link="entry")
+    kept = lookup(_except(links, members.where("hops > 0")), entries, ["first_link"])
+    contracted = project(kept, "at", "second_link", first_link="coalesce(last, first_link)")
+    walks = _walk_by_splicing(store(contracted, "links"))
+    passed = project(walks, "model_id", root_id="at", last="explode(path)")
+    weighed = lookup(passed, stretches.select("last", "length"), ["last"])
+    ends = aggregate(weighed, ["model_id", "root_id"], hops="sum(coalesce(length, 1)) - 1")
+    ends = store(ends, "walk_ends")
+
+    # A walk that comes back to the start of its own stretch goes on to just before where it began.
+    of_stretch = stretches.join(project(ends, last="model_id", goal="root_id", way="hops"), "last")
+    of_members = project(
+        lookup(members.withColumnRenamed("root_id", "last"), of_stretch, ["last"]),
+        "model_id",
+        root_id="IF(goal = before, previous, goal)",
+        hops="IF(goal = before, way, way - (length - 1 - hops))",
+    )
+    return stack_up(ends.join(members, "model_id", "left_anti"), of_members)
+
+
+def _walk_by_splicing(links: DataFrame) -> DataFrame:
+    """Every walk, with its whole path.
 
     From the model where it stands, a walk goes exactly as that model's own walk went, up to the
     first model it has visited itself. So it takes that whole stretch at once, then one more step.
@@ -189,4 +266,4 @@ def _walk_tangle(links: DataFrame) -> DataFrame:
         )
         advanced = _step(extend(spliced, at="element_at(path, -1)"), links)
         walks = store(stack_up(walks.where("NOT moved"), advanced), "walks")
-    return _ends(walks)
+    return walks

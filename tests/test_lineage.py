@@ -38,6 +38,17 @@ def ring_with_tail(length):
     return {f"r{i}": (f"r{i + 1}", None) for i in range(length)} | {f"r{length}": ("r25", None)}
 
 
+def many_small_graphs(count):
+    """Cycles with tails, chords, detours and exits, in every small combination."""
+    draw, links = random.Random(count), {}
+    for graph in range(count):
+        names = [f"g{graph}-{i}" for i in range(draw.randrange(2, 25))]
+        for name, following in zip(names, [*names[1:], draw.choice(names)]):
+            first = draw.choice(names) if draw.random() < 0.12 else following
+            links[name] = (first, draw.choice([*names, "gone"]) if draw.random() < 0.2 else None)
+    return links
+
+
 def roots_of(spark, folder, links):
     models = [
         {
@@ -59,8 +70,9 @@ def roots_of(spark, folder, links):
         lasso(90),
         tangle(60),
         knots(300) | ring_with_tail(70) | {"in": ("out", None), "out": ("in", "r3")},
+        many_small_graphs(150),
     ],
-    ids=["chain", "lasso", "tangle", "knots"],
+    ids=["chain", "lasso", "tangle", "knots", "small graphs"],
 )
 def test_long_walks(spark, tmp_path, links):
     assert roots_of(spark, tmp_path, links) == {name: walk(links, name) for name in links}
@@ -74,3 +86,16 @@ def test_a_long_tail_into_a_cycle_needs_no_paths(spark, tmp_path, cycle):
     expected = {f"c{i}": (f"c{last}", last - i) for i in range(entry + 1)}
     expected |= {f"c{i}": (f"c{i - 1}", cycle - 1) for i in range(entry + 1, last + 1)}
     assert roots_of(spark, tmp_path, chain(last) | {f"c{last}": (f"c{entry}", None)}) == expected
+
+
+def test_a_long_cycle_with_forks_needs_no_long_paths(spark, tmp_path):
+    """With a path for each model, this would take 800 million entries."""
+    size = 20_000
+    links = {f"a{i}": (f"a{(i + 1) % size}", {5: "d0", 9: "a700"}.get(i)) for i in range(size)}
+    links |= {f"d{i}": (f"d{i + 1}" if i < 99 else "a12000", None) for i in range(100)}
+    links |= {f"b{i}": (f"b{(i + 1) % size}", f"out{i}") for i in range(size)}
+    expected = {f"a{i}": (f"a{(i - 1) % size}", size - 1) for i in range(size)}
+    expected |= {f"b{i}": (f"out{(i - 1) % size}", size) for i in range(size)}
+    expected |= {f"d{i}": ("a11999", size + 99 - i) for i in range(100)}
+    expected["a6"] = ("d99", size + 99)
+    assert roots_of(spark, tmp_path, links) == expected
