@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from scoreloom.errors import InputError
 from scoreloom.functions.sql import quote
+from scoreloom.operators.relational import aggregate, extend
 from scoreloom.runtime import folders
 from scoreloom.runtime.scratch import store, temporary_scratch
 from scoreloom.runtime.session import prepare
@@ -82,6 +83,7 @@ class Arrivals:
     """A Parquet log that names each file of a record tree once, and that a stream reads.
 
     Finding the new files is a join of the tree with the log, so no machine holds all their names.
+    Only the folders that have changed take part in it.
     """
 
     spark: SparkSession
@@ -113,7 +115,7 @@ class Arrivals:
             logged = self.spark.read.schema(LISTING_SCHEMA).parquet(self._parts)
         with temporary_scratch(self.spark):
             listing = list_tree(self.spark, self.root, [RECORD_TREE])
-            new = store(listing.join(logged, "file_path", "left_anti"), "new_files")
+            new = store(_not_logged(listing, logged), "new_files")
             if not n_entries or not new.isEmpty():
                 per_part = self.pace.files_per_batch or 0
                 writer = table_writer(new).option("maxRecordsPerFile", per_part)
@@ -124,6 +126,18 @@ class Arrivals:
         return folders.join(folders.escape_glob(self.log_dir), "[0-9]*")
 
 
+def _not_logged(listing: DataFrame, logged: DataFrame) -> DataFrame:
+    """A folder's paths add up to the same hash on both sides unless a file has come or gone."""
+    folder = "left(file_path, length(file_path) - length(substring_index(file_path, '/', -1)))"
+    path_hash = "CAST(xxhash64(file_path) AS decimal(20))"
+    listing = extend(listing, folder=f"xxhash64({folder})", weight=path_hash)
+    logged = extend(logged, folder=f"xxhash64({folder})", weight=f"-{path_hash}")
+    balances = aggregate(listing.unionByName(logged), ["folder"], balance="sum(weight)")
+    changed = store(balances.where("balance <> 0").select("folder"), "changed_folders")
+    listing, logged = (side.join(changed, "folder", "left_semi") for side in (listing, logged))
+    return listing.join(logged, "file_path", "left_anti").select("file_path", "modified_at")
+
+
 def _reader(
     spark: SparkSession, schema: StructType | str, files_per_batch: int | None
 ) -> DataStreamReader:
