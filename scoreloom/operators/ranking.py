@@ -1,4 +1,4 @@
-"""Exact positions and medians within groups of any size.
+"""Exact positions, running sums and medians within groups of any size.
 
 A window or a median gathers a whole group in one task. That is the fastest way for ordinary
 groups, and fatal for one that holds a third of the table. So group sizes are counted first, and
@@ -63,6 +63,35 @@ def numbered(
     return project(result, *rows.columns, **{name: sql for name, sql in wanted.items() if name})
 
 
+def with_running_sums(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Sql], **values: Sql
+) -> DataFrame:
+    """Add each value's sum over a group's rows up to and including the row, in ascending ``order``.
+
+    The order must tell the rows apart. Without ``keys``, all rows are one group.
+    """
+    if not keys:
+        return with_running_sums(extend(rows, _all="0"), ["_all"], order, **values).drop("_all")
+
+    def so_far(value: Sql, partition: Sequence[str], by: Sequence[Sql]) -> Sql:
+        window = f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(by)}"
+        return f"sum({value}) OVER ({window} ROWS UNBOUNDED PRECEDING)"
+
+    ordinary, hot = HotKeys.find(rows, keys).split(rows)
+    result = extend(ordinary, **{name: so_far(sql, keys, order) for name, sql in values.items()})
+    if hot is None:
+        return result
+    in_ranges, run_keys = _in_ranges(hot, keys, order), [*keys, "_range"]
+    offsets = project(
+        aggregate(in_ranges, run_keys, **{name: f"sum({sql})" for name, sql in values.items()}),
+        *run_keys,
+        **{f"_{name}": f"{so_far(name, keys, ['_range'])} - {name}" for name in values},
+    )
+    placed = lookup(in_ranges, store(offsets, "range_offsets"), run_keys)
+    sums = {name: f"_{name} + {so_far(sql, run_keys, ['_serial'])}" for name, sql in values.items()}
+    return result.unionByName(project(placed, *rows.columns, **sums))
+
+
 def with_median_candidates(rows: DataFrame, keys: Sequence[str], order: Sequence[Sql]) -> DataFrame:
     """Flag, as ``median_candidate``, a bounded set of rows whose middle is their group's middle.
 
@@ -90,15 +119,20 @@ def median_of(sorted_numbers: Sql) -> Sql:
     return f"IF({lower} = {upper}, {lower}, ({lower} + {upper}) / 2)"
 
 
-def _numbered_across_tasks(rows: DataFrame, keys: Sequence[str], order: Sequence[Sql]) -> DataFrame:
-    """Sort into ranges, count within each range, then add the sizes of the ranges before it."""
+def _in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[Sql]) -> DataFrame:
+    """The rows sorted across tasks, each with its task's ``_range`` and a rising ``_serial``."""
     sort_keys = [F.expr(sql) for sql in (*keys, *order)]
     in_ranges = rows.repartitionByRange(*sort_keys).sortWithinPartitions(*sort_keys)
-    # Range borders differ from one execution to the next, so both readers need the same copy.
-    in_ranges = store(
+    # Range borders differ from one execution to the next, so all readers need the same copy.
+    return store(
         extend(in_ranges, _range="spark_partition_id()", _serial="monotonically_increasing_id()"),
         "ranges",
     )
+
+
+def _numbered_across_tasks(rows: DataFrame, keys: Sequence[str], order: Sequence[Sql]) -> DataFrame:
+    """Sort into ranges, count within each range, then add the sizes of the ranges before it."""
+    in_ranges = _in_ranges(rows, keys, order)
     run_keys = [*keys, "_range"]
     group = f"PARTITION BY {', '.join(keys)}"
     offsets = project(

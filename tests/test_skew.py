@@ -1,6 +1,7 @@
 """Hot keys are split over tasks, scans are narrow, and results do not change for it."""
 
 import random
+from itertools import accumulate
 from statistics import median
 
 import pytest
@@ -62,6 +63,16 @@ def test_positions_and_ranks_across_tasks(scores):
         assert set(column(group, "total")) == {len(group)}
 
 
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_running_sums_across_tasks(scores, keys):
+    summed = ranking.with_running_sums(scores, keys, ["score", "id"], total="score", count="1")
+    rows = sorted(rows_of(summed), key=lambda row: (row["score"], row["id"]))
+    assert len(rows) == scores.count()
+    for group in grouped(rows, "key").values() if keys else [rows]:
+        assert column(group, "total") == list(accumulate(column(group, "score")))
+        assert column(group, "count") == list(range(1, len(group) + 1))
+
+
 def test_medians_collect_a_bounded_list(scores):
     candidates = "sort_array(collect_list(IF(median_candidate, score, NULL)))"
     medians = aggregate(
