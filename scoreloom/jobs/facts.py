@@ -76,9 +76,9 @@ def fact_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT
 ) -> DataFrame:
     """Write the fact table with all details, and return each fact's keys and four signals."""
-    rows = Corpus.open(spark, data_dir).fact_table
+    corpus, snapshot = Corpus.open(spark, data_dir), output_snapshot(spark, output_dir, snapshot_id)
     return pick(
-        output_snapshot(spark, output_dir, snapshot_id).write("fact_table", rows),
+        snapshot.write("fact_table", corpus.fact_table, keys_from=corpus.facts),
         """snapshot_id record_path result_idx fact_id composite_slug model_key benchmark_key
         metric_key group_id score is_agentic has_gap completeness_score is_multi_source
         first_party_only has_variant_divergence variant_magnitude has_cross_party_divergence

@@ -45,9 +45,10 @@ def results_view(
 ) -> DataFrame:
     """Write every cell with its routes, signals, display context and representative run."""
     details = CELLS + SIGNALS + MODEL_NAMES + REPRESENTATIVE_RUN
-    rows = Serving.open(spark, data_dir, details).results_view
+    serving = Serving.open(spark, data_dir, details)
+    snapshot = output_snapshot(spark, output_dir, snapshot_id)
     return pick(
-        output_snapshot(spark, output_dir, snapshot_id).write("results_view", rows),
+        snapshot.write("results_view", serving.results_view, keys_from=serving.cells),
         """composite_slug model_key benchmark_key metric_key score position fact_count eval_route
         metric_route model_route developer metric_name category family_id parent_id
         is_summary_score evaluated_at source_info run_setup""",

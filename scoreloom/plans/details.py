@@ -20,6 +20,12 @@ STRATEGIES = tuple(f"{kind}_strategy" for kind in ENTITY_TYPES)
 SCALE = ("metric_unit", "min_score", "max_score")
 TIMES = ("evaluated_at", "retrieved_at", "benchmark_updated_at")
 
+CLEAN_FACTS = (
+    *RESULT_KEY,
+    *("fact_id", "slice_key", "party", "group_id", "score"),
+    *(*SCALE, "lower_is_better", "scale_anomaly"),
+)
+
 _REPORT = (*RESULT_KEY, "evaluation_id", "org_raw", "score")
 
 CELLS = (*_REPORT, "party", "metric_unit", "lower_is_better")

@@ -1,26 +1,18 @@
 """Checking a snapshot and publishing it, under its own name and as 'latest'."""
 
-import posixpath
-import shutil
-import uuid
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.errors import SnapshotError
 from scoreloom.operators import gates
 from scoreloom.plans.snapshots import Snapshot
-from scoreloom.runtime import folders
-from scoreloom.runtime.threads import concurrently
-from scoreloom.runtime.workers import Batches, map_batches, open_folder
-from scoreloom.sinks.replacing import swap_in
-from scoreloom.sources.trees import list_tree
+from scoreloom.runtime import commits, folders
+from scoreloom.sinks import transfers
+from scoreloom.sinks.replacing import is_finished, replace_in_place
 
 LATEST = "latest"
 
-_COPY_BUFFER_BYTES = 8 << 20
-
 
 def gate(snapshot: Snapshot) -> DataFrame:
     """The outcome of every check on the snapshot's written fact table."""
@@ -28,42 +20,34 @@ def gate(snapshot: Snapshot) -> DataFrame:
 
 
 def publish(spark: SparkSession, warehouse_dir: str, target_dir: str) -> Snapshot:
-    """Copy the warehouse's newest snapshot to the target, and make 'latest' equal to it.
+    """Copy the warehouse's newest snapshot to the target, and then make 'latest' equal to it.
 
-    The snapshot has to be sealed. Its files keep their names and bytes, and each copy appears as a
-    whole, so readers never see a mixture of two snapshots. A copy that is current is left alone.
+    The snapshot has to be sealed. Its files keep their names and bytes, and those that a folder has
+    already are not copied again. Each folder changes over with one marker, so wherever a run fails,
+    the library's readers find one whole snapshot in it. A folder that is current is left alone.
     """
     snapshot = Snapshot.find(spark, warehouse_dir)
     seal = snapshot.require_sealed()
-    copies = (folders.join(target_dir, name) for name in (snapshot.id.folder_name, LATEST))
-    if outdated := [copy for copy in copies if not folders.exists(spark, folders.join(copy, seal))]:
-        files = list_tree(spark, snapshot.folder, [*snapshot.datasets(), seal])
-        copy_into = partial(_copy_snapshot, snapshot, seal, files)
-        concurrently(spark, *(partial(swap_in, spark, copy, copy_into) for copy in outdated))
+    datasets = tuple(f"{dataset}/" for dataset in snapshot.datasets())
+    sizes = {
+        entry.path: entry.size
+        for entry in transfers.contents(spark, snapshot.folder)
+        if entry.is_file and entry.path.startswith(datasets) and is_finished(entry.path)
+    }
+    for name in (snapshot.id.folder_name, LATEST):
+        folder = folders.join(target_dir, name)
+        is_settled = commits.pinned_writes(spark, folder) is None
+        if not (is_settled and folders.exists(spark, folders.join(folder, seal))):
+            copy = partial(_copy_snapshot, snapshot, seal, sizes)
+            replace_in_place(spark, folder, copy, incoming=[*sizes, seal])
     return Snapshot(spark, target_dir, snapshot.id)
 
 
-def _copy_snapshot(snapshot: Snapshot, seal: str, files: DataFrame, folder: str) -> None:
+def _copy_snapshot(snapshot: Snapshot, seal: str, sizes: dict[str, int], folder: str) -> None:
     spark = snapshot.spark
-    tasks = min(files.count(), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    source, target = folders.uri(spark, snapshot.folder), folders.uri(spark, folder)
-    copy = partial(_copy_files, source=source, target=target)
-    map_batches(files.repartition(tasks), copy, "file_path string").count()
+    present = {(entry.path, entry.size) for entry in transfers.contents(spark, folder)}
+    missing = [path for path, _ in sizes.items() - present]
+    transfers.copy_files(spark, missing, snapshot.folder, folder)
     if snapshot.require_sealed() != seal:
         raise SnapshotError(f"{snapshot.folder} was rebuilt while it was being copied")
-
-
-def _copy_files(batches: Batches, source: str, target: str) -> Batches:
-    originals, copies = open_folder(source), open_folder(target)
-    for batch in batches:
-        for path in batch["file_path"].to_pylist():
-            # Two attempts of a task may run at once, so each writes under a hidden name of its own.
-            draft = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}")
-            copies.create_dir(posixpath.dirname(path))
-            with (
-                originals.open_input_stream(path, compression=None) as original,
-                copies.open_output_stream(draft, compression=None) as copy,
-            ):
-                shutil.copyfileobj(original, copy, _COPY_BUFFER_BYTES)
-            copies.move(draft, path)
-        yield pa.record_batch({"file_path": batch["file_path"]})
+    folders.touch(spark, folders.join(folder, seal))

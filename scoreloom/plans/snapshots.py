@@ -10,10 +10,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.errors import SnapshotError
+from scoreloom.functions import ids
 from scoreloom.functions.sql import Sql, quote
+from scoreloom.operators.relational import extend
 from scoreloom.runtime import folders
 from scoreloom.sinks import tables
 
+# Raised whenever the layout or the meaning of a snapshot's outputs changes.
+CONFIG_VERSION = 1
+
 _FOLDER_FORM = re.compile(r"(\d{4}-\d\d-\d\dT\d\d)-(\d\d)-(\d\d)Z")
 
 
@@ -57,6 +62,19 @@ NESTED_VIEWS = {
 }
 LAYOUTS = {**CANONICAL_TABLES, **CONTEXT_TABLES, **VIEWS, **NESTED_VIEWS}
 
+# For the costly tables, the narrow one that each is built on and that has its keys already.
+KEY_SOURCES = {
+    "fact_table": "facts",
+    "benchmarks_dim": "appearances",
+    "metrics_dim": "canonical_metrics",
+    "results_view": "cells",
+    "evals_view": "evals",
+    "nested_results": "results_view",
+    "nested_models": "models_view",
+    "nested_evals": "evals_view",
+}
+_ROUTES = {"eval_route": ids.eval_route(), "metric_route": ids.metric_route()}
+
 
 @dataclass(frozen=True, order=True)
 class SnapshotId:
@@ -120,10 +138,16 @@ class Snapshot:
     def folder(self) -> str:
         return folders.join(self.root, self.id.folder_name)
 
-    def write(self, table: str, rows: DataFrame) -> DataFrame:
-        """Write one of the tables in ``LAYOUTS`` and return it as written."""
+    def write(self, table: str, rows: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
+        """Write one of the tables in ``LAYOUTS`` and return it as written.
+
+        ``keys_from`` is a stored table with about the same keys, such as ``KEY_SOURCES`` names.
+        """
+        layout = LAYOUTS[table]
+        if keys_from is not None:
+            keys_from = extend(keys_from, **{n: _ROUTES[n] for n in layout.sort_by if n in _ROUTES})
         stamped = rows.selectExpr(f"{self.id.literal} AS snapshot_id", "*")
-        return tables.write_table(stamped, self.folder, *LAYOUTS[table])
+        return tables.write_table(stamped, self.folder, *layout, keys_from)
 
     def has(self, table: str) -> bool:
         return folders.exists(self.spark, tables.table_path(self.folder, LAYOUTS[table].name))

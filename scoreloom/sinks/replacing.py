@@ -1,13 +1,20 @@
-"""Replacing an earlier output without putting it at risk."""
+"""Replacing an earlier output without putting it at risk.
 
+Spark's overwrite mode deletes first, so a failed rerun would leave nothing to read. Here what was
+there counts until its successor is complete, and is then kept beside it under ``_superseded``.
+"""
+
+import posixpath
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Set
 from datetime import UTC, datetime
 from itertools import groupby
+from pathlib import PurePosixPath
 
 from pyspark.sql import SparkSession
 
-from scoreloom.runtime import folders
+from scoreloom.runtime import commits, folders
+from scoreloom.sinks import transfers
 
 INCOMING = "_incoming"
 SUPERSEDED = "_superseded"
@@ -15,29 +22,52 @@ SUPERSEDED = "_superseded"
 Write = Callable[[str], None]
 
 
-def write_or_replace(spark: SparkSession, location: str, write: Write) -> None:
-    """Have ``write`` fill a new folder, and leave that folder at ``location``.
+def write_or_replace(spark: SparkSession, location: str, append: Write) -> None:
+    """Leave at ``location`` exactly the files that ``append`` adds to a folder."""
+    if not folders.exists(spark, location):
+        append(location)
+    elif folders.is_file(spark, location):
+        swap_in(spark, location, append)
+    else:
+        replace_in_place(spark, location, append)
+
+
+def replace_in_place(
+    spark: SparkSession, location: str, append: Write, incoming: Iterable[str] | None = None
+) -> None:
+    """Put new files beside a folder's own, switch readers over with one marker, and tidy up.
 
-    Spark's overwrite mode deletes first, so a failed rerun would leave nothing to read. Here the
-    earlier output stays in place until the new one is complete.
+    No folder of data is renamed, and the executors move the old files out. Wherever a run dies,
+    ``commits.read_committed`` sees all of the old files or all of the new ones, and the next run
+    tidies up. If the paths of the ``incoming`` files are known, those already there stay in place.
+    There may be only one writer at a time.
     """
-    if folders.exists(spark, location):
-        swap_in(spark, location, write)
-    else:
-        write(location)
+    expected, old = _write_ids(incoming or ()), commits.pinned_writes(spark, location)
+    present = transfers.file_paths(spark, location)
+    if old is None:
+        old = _write_ids(filter(is_finished, present))
+        commits.pin(spark, location, old)
+    if _write_ids(present) - old - expected:
+        _retire_all_but(spark, location, old | expected)
+    try:
+        append(location)
+    except Exception:
+        _settle_on(spark, location, old)
+        raise
+    new = expected or _write_ids(filter(is_finished, transfers.file_paths(spark, location))) - old
+    commits.pin(spark, location, new)
+    _settle_on(spark, location, new)
 
 
 def swap_in(spark: SparkSession, location: str, write: Write) -> None:
-    """Have ``write`` fill a folder out of sight, which then appears at ``location`` as a whole.
+    """Have ``write`` fill a folder out of sight, which then appears at ``location`` by a rename.
 
-    What was there is kept under ``_superseded``, which readers skip.
+    This is for the small parts of a stream's tables, whose readers know nothing of markers.
     """
-    parent, _, name = location.rpartition("/")
-    attempt = f"{name}@{datetime.now(UTC):%Y%m%dT%H%M%S%fZ}-{uuid.uuid4().hex[:8]}"
-    incoming = folders.join(parent, INCOMING, attempt)
+    incoming = _beside(location, INCOMING)
     write(incoming)
     if folders.exists(spark, location):
-        folders.rename(spark, location, folders.join(parent, SUPERSEDED, attempt))
+        folders.rename(spark, location, _beside(location, SUPERSEDED))
     folders.rename(spark, incoming, location)
 
 
@@ -56,3 +86,44 @@ def superseded_copies(spark: SparkSession, folder: str, keep: int = 0) -> Iterat
                 yield from (folders.join(inner, copy) for copy in newest_first[keep:])
         elif not name.startswith("_"):
             yield from superseded_copies(spark, inner, keep)
+
+
+def is_finished(path: str) -> bool:
+    """Whether a file is part of an output, and not a marker, a checksum or work in progress."""
+    names = path.split("/")
+    return not any(name in ("_temporary", commits.COMMITS) or name[0] == "." for name in names)
+
+
+def _write_ids(paths: Iterable[str]) -> frozenset[str]:
+    ids = (commits.write_id(path) for path in paths if commits.COMMITS not in path.split("/"))
+    return frozenset(filter(None, ids))
+
+
+def _settle_on(spark: SparkSession, location: str, writes: Set[str]) -> None:
+    _retire_all_but(spark, location, writes)
+    commits.settle(spark, location)
+
+
+def _retire_all_but(spark: SparkSession, location: str, writes: Set[str]) -> None:
+    """Move out the files of other writes, and the folders that are left without data."""
+    entries = transfers.contents(spark, location)
+    entries = [entry for entry in entries if entry.path.partition("/")[0] != commits.COMMITS]
+    ids = {entry.path: commits.write_id(entry.path) for entry in entries if entry.is_file}
+    kept = [PurePosixPath(path) for path, write in ids.items() if write in writes]
+    in_use = {"", *(str(folder) for path in kept for folder in path.parents)}
+
+    def stays(path: str) -> bool:
+        return ids[path] in writes if ids[path] else posixpath.dirname(path) in in_use
+
+    aside = _beside(location, SUPERSEDED)
+    transfers.move_files(spark, [path for path in ids if not stays(path)], location, aside)
+    for path in {entry.path for entry in entries if not entry.is_file} - in_use:
+        emptied = folders.join(location, path)
+        if posixpath.dirname(path) in in_use and folders.exists(spark, emptied):
+            folders.rename(spark, emptied, folders.join(aside, "_emptied", path))
+
+
+def _beside(location: str, shelf: str) -> str:
+    parent, _, name = location.rpartition("/")
+    attempt = f"{name}@{datetime.now(UTC):%Y%m%dT%H%M%S%fZ}-{uuid.uuid4().hex[:8]}"
+    return folders.join(parent, shelf, attempt)

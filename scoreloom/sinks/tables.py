@@ -7,20 +7,23 @@ output and touches nothing else in the folder.
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from scoreloom.runtime import folders
+from scoreloom.runtime.commits import read_committed
 from scoreloom.runtime.threads import concurrently
 from scoreloom.sinks.replacing import write_or_replace
+from scoreloom.sinks.sorting import sort_once
 from scoreloom.sources.files import read_parquet
 
 TABLE_SUFFIX = ".parquet"
 DOCUMENT_SUFFIX = ".json"
 
 # Spark's default would cut times to milliseconds.
-_JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"}
+# By default a line that does not fit its schema would quietly become a row of nulls.
+JSON_READING = {**_JSON_TIMES, "mode": "FAILFAST", "maxStringLen": 2**31 - 1}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -31,10 +34,6 @@ def document_path(folder: str, name: str) -> str:
     return folders.join(folder, name + DOCUMENT_SUFFIX)
 
 
-def _sorted(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.orderBy(*map(F.asc_nulls_last, keys)) if keys else rows
-
-
 def marking_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that marks its output as complete, even on a cluster that has switched that off."""
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
@@ -44,13 +43,21 @@ def table_writer(rows: DataFrame) -> DataFrameWriter:
     return marking_writer(rows).option("compression", "zstd")
 
 
-def write_table(rows: DataFrame, folder: str, name: str, sort_by: Sequence[str] = ()) -> DataFrame:
+def write_table(
+    rows: DataFrame,
+    folder: str,
+    name: str,
+    sort_by: Sequence[str] = (),
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
     """Write ZSTD Parquet, in key order with nulls last, and return the written table.
 
-    Rows with equal sort keys end up in one task, so the keys should tell most rows apart.
+    Rows with equal sort keys end up in one task, so the keys should tell most rows apart. For
+    ``keys_from``, see ``sort_once``.
     """
     spark, path = rows.sparkSession, table_path(folder, name)
-    write_or_replace(spark, path, table_writer(_sorted(rows, sort_by)).parquet)
+    writer = table_writer(sort_once(rows, sort_by, keys_from)).mode("append")
+    write_or_replace(spark, path, writer.parquet)
     return read_parquet(spark, path, rows.schema)
 
 
@@ -62,7 +69,7 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return read_parquet(spark, table_path(folder, name))
+    return read_parquet(spark, table_path(folder, name), within=folder)
 
 
 def write_document(
@@ -73,13 +80,19 @@ def write_document(
     Null fields are written out, because null often means that a check does not apply.
     """
     spark, path = entries.sparkSession, document_path(folder, name)
-    writer = marking_writer(_sorted(entries, sort_by))
+    writer = marking_writer(sort_once(entries, sort_by)).mode("append")
     write_or_replace(spark, path, writer.options(ignoreNullFields=False, **_JSON_TIMES).json)
     return read_document(spark, folder, name, entries.schema)
 
 
 def read_document(
-    spark: SparkSession, folder: str, name: str, schema: StructType | str
+    spark: SparkSession, folder: str, name: str, schema: StructType | str, *inner: str
 ) -> DataFrame:
-    reader = spark.read.schema(schema).options(**_JSON_TIMES)
-    return reader.json(folders.escape_glob(document_path(folder, name)))
+    """One row per line of a document, or of a folder ``inner`` that it holds."""
+    path = document_path(folder, name)
+
+    def read(reader: DataFrameReader) -> DataFrame:
+        typed = reader.schema(schema).options(**JSON_READING)
+        return typed.json(folders.escape_glob(folders.join(path, *inner)))
+
+    return read_committed(spark, [path, folder], read)

@@ -2,12 +2,13 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from scoreloom.functions.sql import quote, struct
 from scoreloom.operators.relational import aggregate, project
 from scoreloom.runtime import folders
+from scoreloom.runtime.commits import read_committed
 
 # A table of files. ``content`` is null for a file that cannot be read as text.
 FILE_SCHEMA = "file_path string, content string, modified_at timestamp"
@@ -26,11 +27,22 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 def read_parquet(
-    spark: SparkSession, location: str, schema: StructType | str | None = None
+    spark: SparkSession,
+    location: str,
+    schema: StructType | str | None = None,
+    within: str | None = None,
 ) -> DataFrame:
-    """A Parquet file or a folder of them. Without a schema, Spark runs a job to find it."""
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(folders.escape_glob(location))
+    """A Parquet file, or the committed files of a folder.
+
+    Without a schema, Spark runs a job to find it. ``within`` is a folder around the table that may
+    be replaced as a whole.
+    """
+
+    def read(reader: DataFrameReader) -> DataFrame:
+        typed = reader if schema is None else reader.schema(schema)
+        return typed.parquet(folders.escape_glob(location))
+
+    return read_committed(spark, [location, within] if within else [location], read)
 
 
 def read_or_empty(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from scoreloom.operators.relational import aggregate, project, stack_up
 from scoreloom.runtime import folders
-from scoreloom.sinks.replacing import write_or_replace
+from scoreloom.sinks.replacing import swap_in
 from scoreloom.sinks.tables import table_writer
 from scoreloom.sources import records
 from scoreloom.sources.files import read_or_empty
@@ -45,7 +45,10 @@ class Intake:
             }
             for name, rows in outputs.items():
                 partition = folders.join(self.folder, name, f"batch={batch_id}")
-                write_or_replace(self.spark, partition, table_writer(rows).parquet)
+                if folders.exists(self.spark, partition):
+                    swap_in(self.spark, partition, table_writer(rows).parquet)
+                else:
+                    table_writer(rows).parquet(partition)
         finally:
             loaded.unpersist()
 
