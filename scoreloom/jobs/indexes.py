@@ -1,10 +1,14 @@
 """The index documents and the headline figures."""
 
+from itertools import starmap
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.jobs.common import SNAPSHOT, output_snapshot, pick
 from scoreloom.operators import indexes
-from scoreloom.plans import documents
+from scoreloom.operators.documents import entry_totals
+from scoreloom.operators.relational import stack_up, with_only_row
+from scoreloom.plans import documents, index_documents
 from scoreloom.plans.corpus import Corpus
 from scoreloom.plans.delivery import Delivery
 from scoreloom.plans.details import (
@@ -66,14 +70,34 @@ def benchmark_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT
 ) -> DataFrame:
     """Write, per benchmark, every composite that reports it and its primary metric there."""
+    serving = Serving.open(spark, data_dir, CELLS)
     snapshot = output_snapshot(spark, output_dir, snapshot_id)
     return pick(
-        documents.write_benchmark_index(Serving.open(spark, data_dir, CELLS), snapshot),
+        documents.write_benchmark_index(serving, snapshot, labelled=False),
         """benchmark_key composite_slug family_id parent_id primary_metric metric_name
         lower_is_better models_count avg_score top_score appearance_count appearance_order""",
     )
 
 
+def load_index_documents(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT
+) -> DataFrame:
+    """Write both indexes, load them from their files, and sum up each entry under its header."""
+    snapshot = output_snapshot(spark, output_dir, snapshot_id)
+    serving = Serving.open(spark, data_dir, CELLS + KIND + SOURCE + MODEL_NAMES)
+    documents.write_indexes(serving, snapshot)
+
+    def totals(name: str) -> DataFrame:
+        header, sections = index_documents.load_index(spark, snapshot.folder, name)
+        return with_only_row(stack_up(*starmap(entry_totals, sections.items())), header)
+
+    return pick(
+        stack_up(*map(totals, index_documents.SCHEMAS)),
+        """section entry_key generated_at config_version metric_group_order benchmark_count
+        item_count control_total score_min score_max metrics""",
+    )
+
+
 def corpus_manifest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_id: str = SNAPSHOT
 ) -> DataFrame:

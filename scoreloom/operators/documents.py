@@ -53,6 +53,15 @@ _TAGS = struct(**{name: or_empty(name) for name in TAG_LISTS})
 
 _END_OF_LIST = "']}'"
 
+# For each section of an index: an entry's key and items, and an item's count and score.
+_SECTION_ITEMS = {
+    "evals": ("eval_route", "flatten(metrics.scores)", "rank", "score"),
+    "by_model": (
+        "model_route", "flatten(transform(map_values(evals), e -> map_values(e)))", "rank", "score"
+    ),
+    "benchmarks": ("benchmark_key", "appearances", "models_count", "top_score"),
+}
+
 
 def comparison_entries(comparison: DataFrame) -> DataFrame:
     """One row per eval of the comparison index, with the size of its entry."""
@@ -110,6 +119,7 @@ def comparison_fragments(
         "metric_key",
         "metric_name",
         "metric_group",
+        "group_order",
         "metric_unit",
         "lower_is_better",
         "total",
@@ -165,18 +175,26 @@ def peer_fragments(comparison: DataFrame) -> list[DataFrame]:
     ]
 
 
-def benchmark_fragments(benchmark_index: DataFrame) -> list[DataFrame]:
-    """Per benchmark, the composites that report it, in order."""
+def benchmark_fragments(
+    benchmark_index: DataFrame, composites: DataFrame | None = None
+) -> list[DataFrame]:
+    """Per benchmark, the composites that report it, in order, and named if ``composites`` are."""
+    composite = ["composite_slug"]
+    if composites is not None:
+        composite.append("composite_name")
+        benchmark_index = lookup(benchmark_index, composites.select(*composite), ["composite_slug"])
     benchmark = struct(
         "snapshot_id",
         "benchmark_key",
         "benchmark_name",
         "family_id",
+        "family_name",
+        "is_slice",
         "parent_id",
         "appearance_count",
     )
     appearance = struct(
-        "composite_slug",
+        *composite,
         "primary_metric",
         "metric_name",
         "metric_unit",
@@ -200,6 +218,26 @@ def benchmark_fragments(benchmark_index: DataFrame) -> list[DataFrame]:
     ]
 
 
+def entry_totals(section: str, entries: DataFrame) -> DataFrame:
+    """Figures of each loaded entry of an index that can be checked against the flat tables."""
+    key, items, control, score = _SECTION_ITEMS[section]
+    board = struct(
+        **{name: f"metric.{name}" for name in ("metric_route", "metric_group", "group_order")},
+        leader="get(metric.scores, 0).model_route",
+    )
+    boards = {"metrics": f"transform(metrics, metric -> {board})"} if section == "evals" else {}
+    return project(
+        project(entries, entry_key=key, items=items, **boards),
+        "entry_key",
+        *boards,
+        section=quote(section),
+        item_count="bigint(size(items))",
+        control_total=f"aggregate(items.{control}, 0L, (total, n) -> total + n)",
+        score_min=f"array_min(items.{score})",
+        score_max=f"array_max(items.{score})",
+    )
+
+
 def _overall_and_by_category(block: Sql) -> Sql:
     """Aggregate over one row per scope."""
     by_scope = ordered_map("scope", block)

@@ -73,6 +73,8 @@ def benchmark_appearances(eval_scores: DataFrame, benchmarks: DataFrame) -> Data
     placed = project(
         benchmarks,
         "family_id",
+        "family_name",
+        "is_slice",
         benchmark_key="benchmark_id",
         benchmark_name="display_name",
         parent_id="IF(is_slice, parent_id, NULL)",
@@ -80,6 +82,8 @@ def benchmark_appearances(eval_scores: DataFrame, benchmarks: DataFrame) -> Data
     return extend(
         lookup(eval_scores, placed, ["benchmark_key"]),
         family_id="coalesce(family_id, benchmark_key)",
+        family_name="coalesce(family_name, family_id, benchmark_key)",
+        is_slice="is_slice IS TRUE",
         benchmark_name="coalesce(benchmark_name, benchmark_key)",
         metric_name=f"coalesce({non_empty('metric_name')}, primary_metric)",
     )

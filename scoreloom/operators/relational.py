@@ -93,6 +93,11 @@ def side_by_side(*single_rows: DataFrame) -> DataFrame:
     return aggregate(stacked, [], **{name: f"first({name}, true)" for name in stacked.columns})
 
 
+def with_only_row(rows: DataFrame, single_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row table to every row."""
+    return rows.withColumns({name: single_row.select(name).scalar() for name in single_row.columns})
+
+
 def constant_column(spark: SparkSession, name: str, values: Iterable[str]) -> DataFrame:
     """A table of fixed labels, for reports that list a label even when nothing falls under it."""
     listed = ", ".join(f"({quote(value)})" for value in values)

@@ -8,14 +8,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from scoreloom.functions.sql import ordered_map, struct
+from scoreloom.functions.metrics import GROUP_ORDER
+from scoreloom.functions.sql import ordered_map, quote, struct, text_array
 from scoreloom.operators import documents, headlines, reports
 from scoreloom.operators.relational import aggregate, project, side_by_side
+from scoreloom.plans.index_documents import HEADER
 from scoreloom.plans.serving import Serving
-from scoreloom.plans.snapshots import Snapshot
+from scoreloom.plans.snapshots import CONFIG_VERSION, Snapshot
 from scoreloom.runtime.scratch import store
 from scoreloom.runtime.threads import concurrently
 from scoreloom.sinks.fragments import write_fragments
+from scoreloom.sinks.tables import write_document
 
 # Where each document lies in a snapshot.
 LOCATIONS = {
@@ -23,7 +26,7 @@ LOCATIONS = {
     "headline": "headline",
     "hierarchy": "hierarchy",
     "comparison_index": "comparison_index",
-    "benchmark_index": "benchmark_index.json",
+    "benchmark_index": "benchmark_index",
 }
 
 
@@ -66,23 +69,51 @@ def write_comparison_index(serving: Serving, snapshot: Snapshot, labelled: bool)
             models, "model_key", "developer", model_name="display_name", model_family="family"
         )
     else:
-        entries, models = serving.comparison_entries, None
+        entries, models = serving.comparison_entries.drop("primary_metric"), None
     comparison = serving.comparison_index
     fragments = documents.comparison_fragments(snapshot.stamp(entries), comparison, models)
-    write_fragments(fragments, snapshot.folder, "comparison_index/evals")
+    groups = project(serving.spark.range(1), metric_group_order=text_array(GROUP_ORDER))
+    _write_index(snapshot, "comparison_index", groups, "evals", fragments)
     return comparison
 
 
 def write_peer_index(serving: Serving, snapshot: Snapshot) -> DataFrame:
     fragments = documents.peer_fragments(snapshot.stamp(serving.comparison_index))
-    write_fragments(fragments, snapshot.folder, "comparison_index/models")
+    write_fragments(fragments, snapshot.folder, "comparison_index/by_model")
     return serving.comparison_index
 
 
-def write_benchmark_index(serving: Serving, snapshot: Snapshot) -> DataFrame:
-    fragments = documents.benchmark_fragments(snapshot.stamp(serving.benchmark_index))
-    write_fragments(fragments, snapshot.folder, "benchmark_index")
-    return serving.benchmark_index
+def write_benchmark_index(serving: Serving, snapshot: Snapshot, labelled: bool) -> DataFrame:
+    """The appearances per benchmark; if ``labelled``, with the names of their composites."""
+    rows = serving.benchmark_index
+    composites = serving.corpus.composites_dim if labelled else None
+    fragments = documents.benchmark_fragments(snapshot.stamp(rows), composites)
+    appearances = serving.benchmark_appearances
+    count = aggregate(appearances, [], benchmark_count="count(DISTINCT benchmark_key)")
+    _write_index(snapshot, "benchmark_index", count, "benchmarks", fragments)
+    return rows
+
+
+def write_indexes(serving: Serving, snapshot: Snapshot) -> None:
+    """Write both indexes with all their labels. ``index_documents.load_index`` reads them."""
+    writers = (
+        partial(write_comparison_index, labelled=True),
+        write_peer_index,
+        partial(write_benchmark_index, labelled=True),
+    )
+    concurrently(serving.spark, *(partial(write, serving, snapshot) for write in writers))
+
+
+def _write_index(
+    snapshot: Snapshot, index: str, about: DataFrame, section: str, fragments: list[DataFrame]
+) -> None:
+    stamps = (f"{quote(str(snapshot.id))} AS generated_at", f"{CONFIG_VERSION} AS config_version")
+    header = about.selectExpr(*stamps, "*").coalesce(1)
+    concurrently(
+        snapshot.spark,
+        partial(write_document, header, snapshot.folder, f"{index}/{HEADER}"),
+        partial(write_fragments, fragments, snapshot.folder, f"{index}/{section}"),
+    )
 
 
 def write_hierarchy(serving: Serving, snapshot: Snapshot) -> DataFrame:
@@ -117,9 +148,7 @@ def write_all(serving: Serving, snapshot: Snapshot, about: DataFrame) -> None:
     """Write the manifest, headline, hierarchy, comparison index and benchmark index."""
     writers = (
         write_hierarchy,
-        partial(write_comparison_index, labelled=True),
-        write_peer_index,
-        write_benchmark_index,
+        write_indexes,
         partial(write_rollups, labelled=True),
         write_signal_headlines,
         write_reproducibility_headline,

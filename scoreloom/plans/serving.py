@@ -53,7 +53,7 @@ class Serving(Tables):
         corpus.facts = corpus.detailed_facts = corpus.documented_facts = corpus.fact_table
         corpus.appearances = corpus.described_appearances = corpus.benchmarks_dim
         benchmarks = corpus.benchmarks_dim.withColumnRenamed("benchmark_key", "benchmark_id")
-        place = ("benchmark_id", "display_name", "family_id", "is_slice", "parent_id")
+        place = "benchmark_id display_name family_id family_name is_slice parent_id".split()
         curation.categories = benchmarks.select("benchmark_id", "category").distinct()
         curation.known_benchmarks = benchmarks.select(*place).distinct()
         curation.benchmarks_with_families = curation.known_benchmarks

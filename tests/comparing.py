@@ -2,6 +2,7 @@
 
 import json
 import math
+from itertools import groupby
 from pathlib import Path
 
 from tests.brute_force.views import AnyOf
@@ -54,7 +55,18 @@ def assert_rows_match(actual, expected, key, ignore=()):
             assert agree(value, right), f"{name} of {row_key} is {value!r}, not {right!r}"
 
 
+def read_lines(document):
+    """The objects on the lines of a document's parts, each of which is parsed by itself."""
+    parts = sorted(Path(document).glob("part-*"))
+    return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
+
+
 def read_entries(document):
-    """The entries of a written JSON document, in order."""
-    text = b"".join(part.read_bytes() for part in sorted(Path(document).glob("part-*")))
-    return [json.loads(line) for line in text.splitlines()]
+    """The entries of a written JSON document, in order, with any pieces joined."""
+    entries = []
+    for key, lines in groupby(read_lines(document), lambda line: line.get("_piece", {}).get("key")):
+        if key is None:
+            entries += lines
+        else:
+            entries.append(json.loads("".join(line["_piece"]["text"] for line in lines)))
+    return entries
