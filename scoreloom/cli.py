@@ -14,10 +14,10 @@ from dataclasses import fields
 from pyspark.sql import SparkSession
 
 from scoreloom.errors import ScoreloomError
-from scoreloom.jobs import incremental
+from scoreloom.jobs import analytics, incremental
 from scoreloom.jobs.catalogue import all_jobs
 from scoreloom.operators.staging import AGGREGATOR_SOURCE
-from scoreloom.plans import publishing, warehouse
+from scoreloom.plans import index_documents, publishing, warehouse
 from scoreloom.plans.snapshots import Snapshot
 from scoreloom.plans.warehouse import STAGES, BuildOptions
 from scoreloom.runtime.session import start_session
@@ -77,6 +77,22 @@ def _publish(args: argparse.Namespace) -> int:
     return OK
 
 
+def _load_index(args: argparse.Namespace) -> int:
+    header, sections = index_documents.load_index(_session(), args.folder, args.index)
+    header.show(truncate=False, vertical=True)
+    for section, entries in sections.items():
+        loaded = write_table(entries, args.output, section) if args.output else entries
+        print(f"{section}: {loaded.count()} entries")
+    return OK
+
+
+def _history(args: argparse.Namespace) -> int:
+    months = (args.first_month, args.last_month)
+    periods = analytics.backfill_score_history(_session(), args.input, args.output, *months)
+    print(f"score_history: {periods.count()} rows")
+    return OK
+
+
 def _superseded(args: argparse.Namespace) -> int:
     for copy in superseded_copies(_session(), args.folder, args.keep):
         print(copy)
@@ -134,6 +150,7 @@ def _add_build_options(command: argparse.ArgumentParser) -> None:
     add("--no-save-stages", dest="save_stages", action="store_false", help="rule out resuming")
     add("--record-table", dest="from_files", action="store_false", help="read typed records")
     add("--nested-views", action="store_true", help="also write the views in their nested shape")
+    add("--facts-only", action="store_true", help="write the clean facts and nothing else")
     add("--aggregator", default=AGGREGATOR_SOURCE, help="the source that marks self-reports")
     _add_source_options(command)
 
@@ -162,6 +179,17 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--warehouse", required=True)
     publish.add_argument("--target", required=True)
 
+    index = command("load-index", _load_index, "load an index document as typed tables")
+    index.add_argument("folder", help="a snapshot's folder, or a published 'latest'")
+    index.add_argument("index", choices=index_documents.SCHEMAS)
+    index.add_argument("--output", help="write each section here as Parquet")
+
+    history = command("history", _history, "work out the leaderboards of past months")
+    history.add_argument("--input", required=True)
+    history.add_argument("--output", required=True)
+    history.add_argument("--first-month", required=True, help="such as 2025-02")
+    history.add_argument("--last-month", required=True, help="its snapshot holds all records")
+
     superseded = command("superseded", _superseded, "list the replaced outputs that may be removed")
     superseded.add_argument("folder", help="a warehouse, a publishing target or any other output")
     superseded.add_argument("--keep", type=int, default=0, help="spare the newest N of each output")

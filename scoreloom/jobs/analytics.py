@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.jobs.common import output_folder, pick
-from scoreloom.operators import fuzzy, prediction, ratings, resolution, sketches, trends
+from scoreloom.operators import fuzzy, history, prediction, ratings, resolution, sketches, trends
+from scoreloom.operators.leaderboards import CELL_KEY, score_cells
 from scoreloom.operators.prediction import IS_HELD_OUT, ScoreModel
 from scoreloom.operators.results import result_rows
+from scoreloom.operators.uncertainty import MARGIN_INPUTS, rank_ranges
 from scoreloom.plans.corpus import Corpus
 from scoreloom.plans.details import CELLS, KEYS
 from scoreloom.plans.serving import Serving
 from scoreloom.runtime.scratch import store
+from scoreloom.sinks.tables import write_table
 from scoreloom.sources.records import read_records
 
 
@@ -44,6 +47,30 @@ def benchmark_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.benchmark_agreement(serving.cells, serving.primary_boards)
 
 
+def backfill_score_history(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_month: str = "2025-02",
+    last_month: str = "2026-07",
+) -> DataFrame:
+    """Write every leaderboard score with the monthly snapshots in which it would have stood.
+
+    A month's snapshot knows the records that were retrieved before its first day, and the last one
+    knows all. The table is ``score_history``.
+    """
+    months = history.Months.between(first_month, last_month)
+    staged = Corpus.open(spark, data_dir, [*CELLS, "retrieved_at"]).staged_results
+    rows, folder = history.score_history(staged, months), output_folder(spark, output_dir)
+    return write_table(rows, folder, "score_history", [*CELL_KEY, "valid_from"])
+
+
+def rank_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each cell the best and the worst rank that the reported error margins allow."""
+    facts = Corpus.open(spark, data_dir, CELLS + MARGIN_INPUTS).facts
+    return rank_ranges(score_cells(facts, details=MARGIN_INPUTS))
+
+
 def model_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate all models on one scale, allowing for how strong the competition on each board is."""
     observations = ratings.board_observations(Serving.open(spark, data_dir, CELLS).ranked_cells)

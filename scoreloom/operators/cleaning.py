@@ -3,31 +3,32 @@
 from pyspark.sql import DataFrame
 
 from scoreloom.functions import metrics
+from scoreloom.functions.sql import Sql
 from scoreloom.operators.relational import aggregate, extend, first_row, with_zeros
 
 # The result columns that cleaning needs besides the keys and the metric's scale.
 CLEANING_INPUTS = ("record_path", "result_idx", "fact_id", "retrieved_timestamp", "score")
 
-# Some sources report a failed run as -1. That is no score wherever the scale rules it out; where
-# the scale is unknown, other scores between 0 and 1 on the same metric give it away.
-_IS_SENTINEL = """coalesce(
-    score = -1 AND (
-        metric_unit IN ('proportion', 'percent')
-        OR min_score > -1
-        OR (metric_unit IS NULL AND min_score IS NULL AND scored_as_share)
-    ),
-    false
-)"""
-
 # A result without a fact id repeats no other, so it forms a group of its own.
-_REPORT_IDENTITY = "coalesce(fact_id, concat(string(result_idx), '@', record_path))"
-_LATEST_FIRST = ("retrieved_timestamp DESC", "record_path DESC")
+REPORT_IDENTITY = "coalesce(fact_id, concat(string(result_idx), '@', record_path))"
+LATEST_FIRST = ("retrieved_timestamp DESC", "record_path DESC")
+
+
+def is_sentinel(scored_as_share: Sql = "scored_as_share") -> Sql:
+    """Whether a score is the -1 with which some sources report a failed run.
+
+    That is no score wherever the scale rules it out. Where the scale is unknown, other scores
+    between 0 and 1 on the same metric give it away.
+    """
+    unknown_scale = f"metric_unit IS NULL AND min_score IS NULL AND {scored_as_share}"
+    ruled_out = f"metric_unit IN ('proportion', 'percent') OR min_score > -1 OR ({unknown_scale})"
+    return f"coalesce(score = -1 AND ({ruled_out}), false)"
 
 
 def clean(staged: DataFrame) -> DataFrame:
     """Drop missing scores, sentinels and superseded reports, and flag scores off their scale."""
-    scored = staged.where(f"score IS NOT NULL AND NOT {_IS_SENTINEL}")
-    latest = first_row(scored, [_REPORT_IDENTITY], _LATEST_FIRST)
+    scored = staged.where(f"score IS NOT NULL AND NOT {is_sentinel()}")
+    latest = first_row(scored, [REPORT_IDENTITY], LATEST_FIRST)
     anomaly = metrics.is_scale_anomaly("score", "metric_unit", "min_score", "max_score")
     return extend(latest, scale_anomaly=anomaly).drop("scored_as_share")
 
@@ -39,7 +40,7 @@ def drop_report(sources: DataFrame, staged: DataFrame, facts: DataFrame) -> Data
         ["source_config"],
         results="count(*)",
         dropped_no_score="count_if(score IS NULL)",
-        dropped_sentinel=f"count_if({_IS_SENTINEL})",
+        dropped_sentinel=f"count_if({is_sentinel()})",
     )
     after = aggregate(facts, ["source_config"], kept="count(*)")
     counts = with_zeros(

@@ -4,6 +4,8 @@ A cell is one model's score on one metric of a benchmark in a composite. A board
 that metric, and an eval is all boards of that benchmark.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from scoreloom.functions import labels, metrics
@@ -40,20 +42,24 @@ SIGNAL_COUNTS: dict[str, Sql] = {
 }
 
 
-def score_cells(facts: DataFrame) -> DataFrame:
+def score_cells(
+    facts: DataFrame, within: Sequence[str] = (), details: Sequence[str] = ()
+) -> DataFrame:
     """One score per cell, and the fact that represents it.
 
-    The score is the median of the first-party scores if there are any, else of all.
+    The score is the median of the first-party scores if there are any, else of all. ``within`` are
+    further keys that keep cells apart, and ``details`` further columns of the representative.
     """
-    carried = (*RESULT_KEY, "metric_unit", "lower_is_better", "org_raw")
-    comparable = in_groups(facts).select(*CELL_KEY, "party", "score", "evaluation_id", *carried)
+    keys = (*CELL_KEY, *within)
+    carried = (*RESULT_KEY, "metric_unit", "lower_is_better", "org_raw", *details)
+    comparable = in_groups(facts).select(*keys, "party", "score", "evaluation_id", *carried)
 
     def scores_of(party: str) -> Sql:
         return f"sort_array(collect_list(IF(median_candidate AND party = '{party}', score, NULL)))"
 
     cells = aggregate(
-        ranking.with_median_candidates(comparable, [*CELL_KEY, "party"], ["score", *RESULT_KEY]),
-        CELL_KEY,
+        ranking.with_median_candidates(comparable, [*keys, "party"], ["score", *RESULT_KEY]),
+        keys,
         fact_count="count(*)",
         coverage=_COVERAGE,
         first_party=scores_of("first_party"),
@@ -62,7 +68,7 @@ def score_cells(facts: DataFrame) -> DataFrame:
     )
     return project(
         cells,
-        *CELL_KEY,
+        *keys,
         "fact_count",
         "coverage",
         score=f"coalesce({ranking.median_of('first_party')}, {ranking.median_of('third_party')})",
@@ -70,10 +76,10 @@ def score_cells(facts: DataFrame) -> DataFrame:
     )
 
 
-def with_positions(cells: DataFrame) -> DataFrame:
+def with_positions(cells: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add each cell's ``position``, ``total`` and ``percentile`` on its board, best first."""
     order = [metrics.signed_score(), "model_key"]
-    placed = ranking.numbered(cells, BOARD_KEY, order, total="total")
+    placed = ranking.numbered(cells, [*BOARD_KEY, *within], order, total="total")
     return extend(placed, percentile="1 - try_divide(position - 1, total - 1)")
 
 

@@ -26,6 +26,8 @@ _SUBJECT = ("benchmark", "metric")
 MODEL_INPUTS = tuple(resolution.spelling_key(_MODEL))
 SUBJECT_INPUTS = (*resolution.spelling_key(_SUBJECT), "score")
 
+IS_SHARE = "score >= 0 AND score <= 1"
+
 IDENTITY = ("model_key", "benchmark_key", "slice_key", "metric_key")
 
 
@@ -47,7 +49,7 @@ def resolve_subjects(results: DataFrame, aliases: DataFrame) -> DataFrame:
         results,
         resolution.spelling_key(_SUBJECT),
         result_count="count(*)",
-        any_share="bool_or(score >= 0 AND score <= 1)",
+        any_share=f"bool_or({IS_SHARE})",
     )
     return extend(
         resolution.resolve(pairs, aliases, _SUBJECT),

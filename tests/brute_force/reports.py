@@ -13,6 +13,7 @@ from tests.brute_force.basics import (
     UNREADABLE,
     column,
     distinct,
+    finite,
     grouped,
     indexed,
     instant,
@@ -24,7 +25,7 @@ from tests.brute_force.basics import (
     route,
 )
 from tests.brute_force.hierarchy import Hierarchy, count_distinct
-from tests.brute_force.views import BOARD, CELL, EVAL, AnyOf, signed
+from tests.brute_force.views import BOARD, CELL, EVAL, GROUPS, AnyOf, signed
 
 SNAPSHOT = instant("2026-07-01")
 TAIL = (
@@ -532,3 +533,81 @@ class Reports(Hierarchy):
             share, hard = mean(f[f"{kind}_id"] is not None for f in facts) or 0, kind != "harness"
             rows.append((f"{kind}_resolution", share, hard, share >= 0.5 or not hard))
         return table("check_name observed is_hard passed", rows)
+
+    def score_history(self, months):
+        rows, running = [], {}
+        for month in months:
+            times = ((instant(record["retrieved_timestamp"]), record) for record in self.records)
+            held = [r for time, r in times if month == months[-1] or (time and time < month)]
+            cells = indexed(self.over(held).leaderboard_cells, *CELL)
+            for key, row in list(running.items()):
+                if key not in cells or cells[key]["score"] != row["score"]:
+                    running.pop(key)["valid_to"] = month
+            for key, cell in cells.items():
+                if key not in running:
+                    period = {"valid_from": month, "valid_to": None}
+                    running[key] = cell | period | {"best_position": cell["position"]}
+                    rows.append(running[key])
+                running[key]["best_position"] = min(running[key]["best_position"], cell["position"])
+        return rows
+
+    @cached_property
+    def backfill_score_history(self):
+        days = (f"{2025 + month // 12}-{month % 12 + 1:02d}-01" for month in range(1, 19))
+        return self.score_history(list(map(instant, days)))
+
+    @property
+    def rank_uncertainty(self):
+        def with_interval(cell):
+            ends, error = known([cell["ci_lower"], cell["ci_upper"]]), cell["score_se"]
+            margins = [(ends[1] - ends[0]) / 2] if len(ends) == 2 else []
+            margins += [] if error is None else [1.96 * error]
+            margin = next((m for m in margins if finite(m) is not None and m >= 0), None)
+            reach = margin or 0
+            return cell | dict(margin=margin, low=cell["score"] - reach, high=cell["score"] + reach)
+
+        rows = []
+        for board in grouped(map(with_interval, self.leaderboard_cells), *BOARD).values():
+            for cell in board:
+                above = sum(other["low"] > cell["high"] for other in board)
+                below = sum(other["high"] < cell["low"] for other in board)
+                is_lower = any(column(board, "lower_is_better"))
+                better, worse = (below, above) if is_lower else (above, below)
+                rows.append(cell | {"best_rank": 1 + better, "worst_rank": len(board) - worse})
+        return rows
+
+    @property
+    def load_index_documents(self):
+        def entries(section, rows, key, control, score):
+            groups, is_comparison = grouped(rows, key), section != "benchmarks"
+            for entry_key, items in groups.items():
+                scores = known(column(items, score))
+                yield {
+                    "section": section,
+                    "entry_key": entry_key,
+                    "generated_at": SNAPSHOT,
+                    "config_version": 1,
+                    "metric_group_order": list(GROUPS) if is_comparison else None,
+                    "benchmark_count": None if is_comparison else len(groups),
+                    "item_count": len(items),
+                    "control_total": sum(column(items, control)),
+                    "score_min": min(scores, default=None),
+                    "score_max": max(scores, default=None),
+                    "metrics": boards(items) if section == "evals" else None,
+                }
+
+        def boards(cells):
+            return [
+                {name: cell[name] for name in ("metric_route", "metric_group")}
+                | {"group_order": GROUPS.index(cell["metric_group"]), "leader": cell["model_route"]}
+                for cell in sorted(cells, key=itemgetter("metric_order"))
+                if cell["row_order"] == 1
+            ]
+
+        return [
+            *entries("evals", self.comparison_index, "eval_route", "rank", "score"),
+            *entries("by_model", self.comparison_index, "model_route", "rank", "score"),
+            *entries(
+                "benchmarks", self.benchmark_index, "benchmark_key", "models_count", "top_score"
+            ),
+        ]

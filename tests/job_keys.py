@@ -101,5 +101,8 @@ KEYS = {
     "leaderboard_movement": CELL,
     "score_frontier": "composite_slug benchmark_key metric_key released_on",
     "benchmark_agreement": "composite_slug benchmark_a benchmark_b",
+    "backfill_score_history": f"{CELL} valid_from",
+    "rank_uncertainty": CELL,
+    "load_index_documents": "section entry_key",
     "suggest_aliases": "entity_type raw_name alias_id",
 }

@@ -29,6 +29,9 @@ ON_SAMPLE = (
     "suggest_aliases",
     "score_frontier",
     "benchmark_agreement",
+    "backfill_score_history",
+    "rank_uncertainty",
+    "load_index_documents",
 )
 
 # Jobs that rank rows, take medians or salt a join, and so have a separate path for hot groups.
@@ -40,6 +43,8 @@ WITH_HOT_GROUPS = (
     "differing_setup_values",
     "comparison_index",
     "benchmark_agreement",
+    "backfill_score_history",
+    "rank_uncertainty",
 )
 
 

@@ -11,9 +11,10 @@ from pyspark.errors import PySparkException
 from scoreloom import cli
 from scoreloom.errors import SnapshotError
 from scoreloom.jobs import indexes, views
-from scoreloom.plans import publishing, warehouse
+from scoreloom.plans import index_documents, publishing, warehouse
 from scoreloom.plans.snapshots import LAYOUTS, Snapshot, SnapshotId
 from scoreloom.plans.warehouse import BuildOptions
+from scoreloom.runtime.session import DOCUMENT_PART_BYTES
 from scoreloom.runtime.threads import concurrently
 from scoreloom.sinks.tables import write_table
 from scoreloom.sources.records import SourceChoice
@@ -30,6 +31,7 @@ FACTS = "fact_results.parquet"
 MANY_PARTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",
+    DOCUMENT_PART_BYTES: "4000",
 }
 
 
@@ -173,7 +175,7 @@ def test_both_comparison_indexes_hold_every_cell_in_one_entry_per_key(snapshot,
         model = models[score["model_key"]]
         assert (score["model_family"], score["developer"]) == (model["family"], model["developer"])
 
-    by_model, expected = read_entries(snapshot / "comparison_index/models.json"), sorted(cells)
+    by_model, expected = read_entries(snapshot / "comparison_index/by_model.json"), sorted(cells)
     assert column(by_model, "model_route") == distinct(column(scores, "model_route"))
     assert expected == sorted(
         (eval_route, metric_route, entry["model_route"], *standing.values())
@@ -189,17 +191,38 @@ def test_a_large_board_is_one_entry_that_several_tasks_write(session_with, tmp_p
         for number in range(12_000)
     ]
     folder = write_inputs(tmp_path / "in", eval_records=records)
-    indexes.comparison_index(session_with(MANY_PARTS), folder, str(tmp_path))
+    indexes.comparison_index(session_with({DOCUMENT_PART_BYTES: 400_000}), folder, str(tmp_path))
     written = tmp_path / FOLDER / "comparison_index/evals.json"
     [entry] = read_entries(written)
     assert column(entry["metrics"][0]["scores"], "score") == list(range(11_999, -1, -1))
     assert len(list(written.glob("part-*"))) == 3
 
 
+@pytest.mark.parametrize("index", index_documents.SCHEMAS)
+def test_a_loaded_index_has_every_field_of_every_entry(spark, snapshot, index):
+    header, sections = index_documents.load_index(spark, str(snapshot), index)
+    for name, rows in {"header": header, **sections}.items():
+        time = "generated_at" if name == "header" else "snapshot_id"
+        written = snapshot / index / f"{name}.json"
+        expected = [entry | {time: instant(SNAPSHOT_ID)} for entry in read_entries(written)]
+        assert agree(rows_of(rows.orderBy(rows.columns[1])), expected)
+        assert name == "header" or len(list(written.glob("part-*"))) > 1
+
+
+def test_loading_an_index_from_the_command_line(snapshot, odd_expected, tmp_path, capsys):
+    assert run("load-index", snapshot, "benchmark_index", "--output", tmp_path) == 0
+    names = indexed(odd_expected.composites_dim, "composite_slug")
+    entries = read_rows(tmp_path / "benchmarks.parquet")
+    assert f"benchmarks: {len(entries)} entries" in capsys.readouterr().out
+    for appearance in (appearance for entry in entries for appearance in entry["appearances"]):
+        assert appearance["composite_name"] == names[appearance["composite_slug"]]["composite_name"]
+    assert run("load-index", tmp_path, "comparison_index") == 2
+
+
 def test_benchmark_index_nests_every_eval_in_order(snapshot, odd_expected):
     nested = [
         (entry["benchmark_key"], appearance["composite_slug"])
-        for entry in read_entries(snapshot / "benchmark_index.json")
+        for entry in read_entries(snapshot / "benchmark_index/benchmarks.json")
         for appearance in entry["appearances"]
     ]
     assert nested == sorted((benchmark, composite) for composite, benchmark in odd_expected.evals)
