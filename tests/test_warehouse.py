@@ -22,7 +22,7 @@ from tests import odd_corpus
 from tests.brute_force.basics import column, distinct, grouped, indexed, instant
 from tests.brute_force.views import CELL, EVAL
 from tests.building import alias, document, file, frame, record, result, write_inputs
-from tests.comparing import agree, assert_rows_match, read_entries
+from tests.comparing import agree, assert_rows_match, read_entries, rows_of
 
 SNAPSHOT_ID, FOLDER = "2026-07-01T00:00:00Z", "2026-07-01T00-00-00Z"
 FACTS = "fact_results.parquet"
