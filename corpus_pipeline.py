@@ -1,8 +1,8 @@
 """From raw documents to the token ids of a training mix.
 
 Each stage takes the session, the documents that the stage before it kept, and the input folder.
-All but the last return the columns that they were given. A null or empty text has no language, so
-it ends at the first stage; each later stage would still handle it as its operator describes.
+All but the last return the columns that they were given, whatever these are called. An empty table
+gives an empty one at every stage.
 """
 
 import argparse
@@ -13,41 +13,62 @@ from scoreloom.llm import jobs
 from scoreloom.llm.bpe import encode_and_decode
 from scoreloom.llm.exact_dedup import drop_exact_duplicates
 from scoreloom.llm.frames import checkpoint
-from scoreloom.llm.language_id import drop_unidentified
+from scoreloom.llm.language_id import MODEL_TABLE, LanguageModel, drop_unidentified
 from scoreloom.llm.mixing import cyclic_weights, mix
 from scoreloom.llm.simhash import drop_near_duplicates
 from scoreloom.operators.relational import project
+from scoreloom.runtime import folders
 from scoreloom.runtime.session import prepare, start_session
-from scoreloom.sinks.tables import write_table
+from scoreloom.sinks.tables import table_path, write_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those that the model rejects."""
+    """Drop the documents that the language model rejects, among them null and empty texts.
+
+    The model is the input folder's saved one, or else learnt from the labelled documents; text
+    without either stops the run. Long texts are read whole, repeated rows share their fate, and a
+    tie between two languages is too unsure to stay.
+    """
     prepare(spark)
-    return drop_unidentified(docs, jobs.language_model(docs))
+    is_saved = folders.exists(spark, table_path(sf_dir, MODEL_TABLE))
+    model = LanguageModel.load(spark, sf_dir) if is_saved else jobs.language_model(docs)
+    return drop_unidentified(docs, model)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text."""
+    """Keep one document of each whole text: that with the largest id, and one of repeated rows.
+
+    A null text is a copy of the empty one.
+    """
     prepare(spark)
     return drop_exact_duplicates(docs, jobs.COPY_THAT_STAYS)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of close SimHash fingerprints."""
+    """Keep one document of each group of close SimHash fingerprints of whole texts.
+
+    That with the smallest id stays, and one of repeated rows. Null and empty texts are one group.
+    """
     prepare(spark)
     return drop_near_duplicates(docs, jobs.NEAR_DUPLICATES)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents until each source has its share of the words."""
+    """Leave out and repeat documents until each source has its share of the words.
+
+    Null and empty texts have no words and go. Repeated rows count one by one, the order is that of
+    a hash, and the one copy that crosses a source's budget is cut there, however long it is.
+    """
     prepare(spark)
     length_column = "n_chars" if "n_chars" in docs.columns else None
     return mix(docs, cyclic_weights(docs, jobs.SOURCE_WEIGHTS), jobs.MIX, length_column)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each row of the mix, and tell whether its ids decode to its text again."""
+    """Encode each row of the mix whole, and tell whether its ids decode to its text again.
+
+    Null and empty texts have no ids, and repeated rows the same. Of equal merges the leftmost wins.
+    """
     prepare(spark)
     encoded = encode_and_decode(docs.select("doc_id", "text"), jobs.byte_tokenizer())
     return project(

@@ -14,17 +14,22 @@ from functools import cache, partial
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scoreloom.errors import InputError
-from scoreloom.functions.sql import quote, text_array
-from scoreloom.llm.arrays import list_array, offsets_of, with_mapped
+from scoreloom.functions.sql import matches, quote, text_array
+from scoreloom.llm.arrays import lengths_of, list_array, offsets_of, with_mapped
 from scoreloom.llm.calibration import Calibration, best_class, calibrate
-from scoreloom.llm.frames import TEXT_BYTES, constant, unwrap, wrap
-from scoreloom.operators.relational import aggregate, extend, project
+from scoreloom.llm.frames import TEXT_BYTES, checkpoint, constant, unwrap, wrap
+from scoreloom.operators.relational import aggregate, extend, project, top_rows
+from scoreloom.runtime.workers import Batches, map_batches
+from scoreloom.sinks.tables import read_table, write_table
 
 UNDETERMINED = "und"
+MODEL_TABLE = "language_model"
 
+_HAS_LETTER = matches("string(text)", r"\p{L}")
 _LONGEST_SUBWORD = 4
 _BOUNDARY = 1
 _HASH_FACTOR = np.uint32(0x9E3779B1)
@@ -32,21 +37,24 @@ _CHARACTERS_AT_ONCE = 1 << 14
 _CALIBRATION_FOLDS = 8
 _BATCH_DOCUMENTS = 16
 
+# A lesson shows a text at each of these lengths, so that short texts are learnt like long ones.
+_LESSON_SUBWORDS = (8, 16, 32, 64, 128)
+
 
 @dataclass(frozen=True)
 class Training:
     """The size of a model and of the sample that it is fitted on.
 
-    The sample has at most ``max_documents`` distinct texts, an equal share for each language, and
-    ``subwords_per_document`` subwords drawn from the whole of each. Nothing else is collected.
+    The sample has up to ``max_documents`` distinct texts: an equal share for each language, but at
+    least one. The ``lessons`` are shared equally too, and raised to ``lessons_per_language``. Each
+    draws its subwords anew from the whole of a sampled text. Nothing else is collected.
     """
 
     max_documents: int = 8000
-    subwords_per_document: int = 512
-    max_languages: int = 256
+    lessons: int = 8000
+    lessons_per_language: int = 100
     bucket_bits: int = 18
     dimensions: int = 16
-    steps: int = 2000
     learning_rate: float = 0.5
     error_cost: float = 1.5
     seed: int = 0
@@ -78,36 +86,54 @@ class LanguageModel:
     network: Network
     calibration: Calibration
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model as the folder's table ``language_model``."""
+        row = dict(
+            languages=pa.array([self.languages], pa.list_(pa.string())),
+            dimensions=[len(self.network.weights)],
+            embeddings=[self.network.embeddings.astype("<f4").tobytes()],
+            weights=[self.network.weights.astype("<f4").tobytes()],
+            temperature=[self.calibration.temperature],
+            threshold=[self.calibration.threshold],
+        )
+        write_table(spark.createDataFrame(pa.table(row)), folder, MODEL_TABLE)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        row = read_table(spark, folder, MODEL_TABLE).first()
+        network = Network(
+            np.frombuffer(row.embeddings, "<f4").reshape(-1, row.dimensions),
+            np.frombuffer(row.weights, "<f4").reshape(row.dimensions, len(row.languages)),
+        )
+        return cls(tuple(row.languages), network, Calibration(row.temperature, row.threshold))
+
 
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
-    """Learn from ``text`` and ``lang``, and from nothing else.
+    """Learn any number of languages from ``text`` and ``lang``, and from nothing else.
 
-    Rows without a label or without a letter teach nothing. One text in eight is held out, together
-    with its copies, and all of those calibrate the model. The same rows give the same model in any
-    order. Without labelled rows the model knows no language.
+    Rows without a label or without a letter teach nothing, and copies of a labelled text count
+    once. One text in eight is held out, and all of those calibrate the model. The same rows give
+    the same model in any order. Without labelled rows the model knows no language.
     """
-    labelled = project(docs.where("lang IS NOT NULL"), lang="string(lang)", content=TEXT_BYTES)
-    sizes = aggregate(labelled, ["lang"], n="count(*)").take(training.max_languages + 1)
-    if len(sizes) > training.max_languages:
-        raise InputError(f"the labels name more than {training.max_languages} languages")
-    sizes = dict(sorted(sizes))
-    languages = tuple(sizes)
-
-    rows = extend(
-        labelled,
-        label=f"int(array_position({text_array(languages)}, lang) - 1)",
-        draw=f"xxhash64({training.seed}L, content) / pow(2, 64) + 0.5",
-        fold=f"pmod(xxhash64(content), {_CALIBRATION_FOLDS})",
-    )
-    rows = extend(rows, language_size=f"{constant(list(sizes.values()), 'array<long>')}[label]")
+    usable = docs.where(f"lang IS NOT NULL AND {_HAS_LETTER}")
+    labelled = project(usable, lang="string(lang)", content=TEXT_BYTES)
+    labelled = extend(labelled, draw=f"xxhash64({training.seed}L, content)")
+    texts = checkpoint(labelled.select("lang", "draw").distinct(), "labelled_texts")
+    sizes = dict(sorted(aggregate(texts, ["lang"], n="count(*)").collect()))
+
+    label = f"int(array_position({text_array(sizes)}, lang) - 1)"
+    language_size = f"{constant(list(sizes.values()), 'array<long>')}[{label}]"
+    labelled = extend(labelled, label=label, language_size=language_size).drop("lang")
+    texts = extend(texts, label=label, language_size=language_size)
     # A language with a handful of texts cannot spare any.
-    is_held_out = f"fold = 0 AND language_size >= {_CALIBRATION_FOLDS}"
-    quota = training.max_documents / max(1, len(languages))
-    sample = rows.where(f"NOT ({is_held_out}) AND draw * language_size <= {quota}D")
-    network = _fit(*_collect_sample(sample, training), len(languages), training)
+    is_held_out = f"pmod(draw, {_CALIBRATION_FOLDS}) = 0 AND language_size >= {_CALIBRATION_FOLDS}"
+    chosen = _choose_sample(texts.where(f"NOT ({is_held_out})"), len(sizes) or 1, training)
+    sample = labelled.join(F.broadcast(chosen), ["label", "draw"]).distinct()
+    network = _fit(*_collect_lessons(sample, training), len(sizes), training)
 
-    held_out = _with_logits(rows.where(is_held_out), network).where("size(logits) > 0")
-    return LanguageModel(languages, network, calibrate(held_out, training.error_cost))
+    held_out = _with_logits(labelled.where(is_held_out), network).where("size(logits) > 0")
+    once_each = held_out.select("label", "draw", "logits").dropDuplicates(["label", "draw"])
+    return LanguageModel(tuple(sizes), network, calibrate(once_each, training.error_cost))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -122,7 +148,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents that ``identify_languages`` does not reject, with unchanged columns."""
+    """The documents that ``identify_languages`` does not reject, with unchanged columns.
+
+    A model that knows no language would drop every text, so it is refused if any has a letter.
+    """
+    if not model.languages and not docs.where(_HAS_LETTER).isEmpty():
+        raise InputError("no language was learnt: label some texts in lang, or give a saved model")
     return unwrap(_identified(docs, model).where("NOT rejected"))
 
 
@@ -176,47 +207,61 @@ def _alphabet() -> tuple[np.ndarray, np.ndarray]:
     return is_letter, folded
 
 
-def _collect_sample(sample: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
-    """A matrix with the drawn subwords of each sampled text, and the labels."""
-    texts = sample.select("draw", "label", "content").distinct()
-    draw_subwords = partial(_draw_subwords, training=training)
-    drawn = with_mapped(texts, "buckets", "content", draw_subwords, "array<int>").drop("content")
-    table = drawn.orderBy("draw", "label").limit(training.max_documents).toArrow()
-    buckets = table["buckets"].combine_chunks()
-    has_letters = buckets.value_lengths().to_numpy() > 0
-    matrix = buckets.flatten().to_numpy().reshape(-1, training.subwords_per_document)
-    return matrix, table["label"].to_numpy()[has_letters]
+def _choose_sample(texts: DataFrame, n_languages: int, training: Training) -> DataFrame:
+    """Each language's texts with the smallest draws, and how many ``lessons`` each is to give."""
+    quota = max(1, training.max_documents // n_languages)
+    lessons = max(training.lessons // n_languages, training.lessons_per_language)
+    # This is far more than the quota, and still few enough for a task to sort.
+    likely = texts.where(f"(draw / pow(2, 64) + 0.5) * language_size <= {2 * quota + 64}")
+    chosen = top_rows(likely, ["label"], ["draw"], quota)
+    share = f"ceil({lessons} / count(*) OVER (PARTITION BY label))"
+    return project(chosen, "label", "draw", lessons=share)
+
+
+def _collect_lessons(sample: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
+    """A matrix with the subwords of each lesson, and the labels."""
+    draw = partial(_draw_lessons, bucket_bits=training.bucket_bits)
+    table = map_batches(sample, draw, "label int, draw long, buckets array<int>").toArrow()
+    table = table.sort_by([("label", "ascending"), ("draw", "ascending")])
+    buckets, width = table["buckets"].combine_chunks(), sum(_LESSON_SUBWORDS)
+    labels = np.repeat(table["label"].to_numpy(), lengths_of(buckets) // width)
+    return buckets.flatten().to_numpy().reshape(-1, width), labels
+
 
+def _draw_lessons(batches: Batches, bucket_bits: int) -> Batches:
+    def draw(text: dict) -> np.ndarray:
+        buckets = np.concatenate([np.empty(0, np.uint32), *subwords(text["content"], bucket_bits)])
+        size = text["lessons"] * sum(_LESSON_SUBWORDS) if len(buckets) else 0
+        return np.random.default_rng(text["draw"] % 2**64).choice(buckets, size).astype(np.int32)
 
-def _draw_subwords(texts: pa.BinaryArray, training: Training) -> pa.ListArray:
-    drawn = []
-    for text in texts.to_pylist():
-        buckets = np.concatenate([np.empty(0, np.uint32), *subwords(text, training.bucket_bits)])
-        random = np.random.default_rng([training.seed, len(buckets)])
-        size = training.subwords_per_document if len(buckets) else 0
-        drawn.append(random.choice(buckets, size).astype(np.int32))
-    return pa.array(drawn, pa.list_(pa.int32()))
+    for batch in batches:
+        drawn = pa.array(list(map(draw, batch.to_pylist())), pa.list_(pa.int32()))
+        yield batch.select(["label", "draw"]).append_column("buckets", drawn)
 
 
-def _fit(buckets: np.ndarray, labels: np.ndarray, n_languages: int, training: Training) -> Network:
-    """Minimise the cross-entropy by SGD, at a rate that falls to zero.
+def _fit(lessons: np.ndarray, labels: np.ndarray, n_languages: int, training: Training) -> Network:
+    """Minimise the cross-entropy by SGD, at a rate that falls to zero. No draw is shown twice.
 
-    Embeddings start at zero, so subwords that were never seen speak for no language. Each step
-    shows a random number of subwords per text, so that short texts are learnt as well as long ones.
+    Embeddings start at zero, so subwords that were never seen speak for no language.
     """
     random = np.random.default_rng(training.seed)
     embeddings = np.zeros((1 << training.bucket_bits, training.dimensions), np.float32)
     scale = training.dimensions**-0.5
     weights = random.normal(0, scale, (training.dimensions, n_languages)).astype(np.float32)
-    for step in range(training.steps if len(labels) else 0):
-        rate = training.learning_rate * (1 - step / training.steps)
-        rows = random.integers(len(labels), size=_BATCH_DOCUMENTS)
-        shown = buckets[rows][:, random.integers(buckets.shape[1], size=8 << random.integers(5))]
+    steps = []
+    for of_length in np.split(lessons, np.cumsum(_LESSON_SUBWORDS[:-1]), axis=1):
+        order = random.permutation(len(labels))
+        starts = range(0, len(labels), _BATCH_DOCUMENTS)
+        steps += ((of_length, order[start : start + _BATCH_DOCUMENTS]) for start in starts)
+    for number, step in enumerate(random.permutation(len(steps))):
+        rate = training.learning_rate * (1 - number / len(steps))
+        of_length, rows = steps[step]
+        shown = of_length[rows]
         hidden = embeddings[shown].mean(axis=1)
         logits = hidden @ weights
         errors = np.exp(logits - logits.max(axis=1, keepdims=True))
         errors /= errors.sum(axis=1, keepdims=True)
         errors[np.arange(len(rows)), labels[rows]] -= 1
         np.subtract.at(embeddings, shown, (rate / shown.shape[1] * errors @ weights.T)[:, None])
-        weights -= rate / len(rows) * hidden.T @ errors
+        weights -= rate / _BATCH_DOCUMENTS * hidden.T @ errors
     return Network(embeddings, weights)

@@ -1,24 +1,30 @@
+import random
+import string
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 
 from scoreloom.errors import InputError
 from scoreloom.llm import jobs
 from scoreloom.llm.calibration import calibrate
 from scoreloom.llm.language_id import (
+    LanguageModel,
+    Network,
     Training,
     drop_unidentified,
     identify_languages,
     subwords,
     train_language_model,
 )
-from tests.llm.corpora import bag, documents, has_clashing_columns, prose
+from tests.llm.corpora import ODD_TEXTS, bag, documents, has_clashing_columns, prose
 
 # Made-up languages, which differ in how often they use each letter.
 LETTERS = {"aa": "aaabbcdeklm", "nn": "nnoopeklmrs", "zz": "zzyyxüeklmr"}
-SMALL = Training(max_documents=150, steps=600)
+SMALL = Training(max_documents=150, lessons=2000)
 
 
 def labelled_rows():
@@ -76,9 +82,74 @@ def test_without_labels_no_language_is_known(spark, rows):
     assert [(r.lang_pred, r.rejected) for r in identified.collect()] == [("und", True)] * len(rows)
 
 
-def test_too_many_languages_are_refused(spark):
-    with pytest.raises(InputError):
-        train_language_model(documents(spark, labelled_rows(), "lang"), Training(max_languages=2))
+def test_a_model_without_languages_may_not_empty_a_corpus(spark):
+    docs = documents(spark, [(1, "some words", None), (2, "12", "aa")], "lang")
+    with pytest.raises(InputError, match="no language was learnt"):
+        drop_unidentified(docs, train_language_model(docs, SMALL))
+
+
+def test_copies_and_texts_without_letters_do_not_crowd_out_a_language(spark):
+    junk = spark.range(300_000).selectExpr(
+        "id AS doc_id", "IF(id % 9 = 0, string(id), 'page not found') AS text", "'nn' AS lang"
+    )
+    docs = documents(spark, labelled_rows(), "lang").select(*junk.columns)
+    flooded = train_language_model(docs.union(junk), SMALL)
+    with_one_copy = train_language_model(docs.union(junk.where("doc_id = 1")), SMALL)
+    assert np.array_equal(flooded.network.embeddings, with_one_copy.network.embeddings)
+    assert flooded.calibration == with_one_copy.calibration
+
+    languages = enumerate([*LETTERS] * 50, 5000)
+    unseen = [(n, prose(n, 30, LETTERS[lang]), lang) for n, lang in languages]
+    kept = drop_unidentified(documents(spark, unseen, "lang"), flooded)
+    assert identify_languages(kept, flooded).where("lang_pred = lang").count() == len(unseen)
+
+
+def test_hundreds_of_languages_are_learnt(spark):
+    draw = random.Random(0)
+    letters = {f"l{n}": draw.sample(string.ascii_lowercase + "äöüßéèçñ", 6) for n in range(300)}
+    rows = [(n, prose(n, 40, letters[lang]), lang) for n, lang in enumerate([*letters] * 11)]
+    many = train_language_model(documents(spark, rows[300:], "lang"))
+    identified = identify_languages(documents(spark, rows[:300], "lang"), many)
+    assert identified.where("lang_pred = lang AND NOT rejected").count() > 0.97 * 300
+
+
+def plain_buckets(text, bits):
+    def bucket(gram):
+        value = 0
+        for char in gram:
+            value = (value ^ value >> 15 ^ ord(char)) * 0x9E3779B1 % 2**32
+        return value >> 32 - bits
+
+    words = regex.findall(r"[\p{L}\p{M}]+", text) if regex.search(r"\p{L}", text) else []
+    marked = ("\x01" + "".join(char.lower()[0] for char in word) + "\x01" for word in words)
+    grams = (w[at : at + n] for w in marked for n in (1, 2, 3, 4) for at in range(len(w) - n + 1))
+    return [bucket(gram) for gram in grams if gram != "\x01"]
+
+
+def test_subwords_and_scores_match_a_plain_version(spark, model):
+    texts = [*filter(None, ODD_TEXTS), *(prose(n, n, "anzeklmü ,") for n in range(1, 30))]
+    for row in identify_languages(documents(spark, enumerate(texts)), model).collect():
+        assert all_subwords(row.text) == sorted(plain_buckets(row.text, 30))
+        if buckets := plain_buckets(row.text, SMALL.bucket_bits):
+            logits = model.network.embeddings[buckets].mean(0, float) @ model.network.weights
+            odds = np.exp(logits / model.calibration.temperature)
+            assert row.lang_pred == model.languages[logits.argmax()]
+            assert row.score == pytest.approx(odds.max() / odds.sum(), rel=1e-4)
+
+
+def test_a_tie_names_the_first_language_and_is_rejected(spark, model):
+    twins = Network(model.network.embeddings, model.network.weights[:, [0, 2, 2]])
+    docs = documents(spark, [(1, prose(1, 30, LETTERS["zz"]))])
+    row = identify_languages(docs, replace(model, network=twins)).first()
+    assert (row.lang_pred, row.rejected) == ("nn", True)
+
+
+def test_a_saved_model_is_the_same_model(spark, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    loaded = LanguageModel.load(spark, str(tmp_path))
+    assert (loaded.languages, loaded.calibration) == (model.languages, model.calibration)
+    assert np.array_equal(loaded.network.embeddings, model.network.embeddings)
+    assert np.array_equal(loaded.network.weights, model.network.weights)
 
 
 def held_out(spark, margins, is_first):

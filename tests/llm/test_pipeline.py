@@ -4,6 +4,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from scoreloom.errors import InputError
 from scoreloom.llm import jobs
 from scoreloom.llm.tokenizing import tokenizer_file
 from tests.llm.corpora import documents, has_clashing_columns, prose
@@ -56,6 +57,16 @@ def test_every_stage_takes_null_and_empty_texts(spark, tmp_path):
     assert counts == [0, 1, 1, 0, 3]
 
 
+def test_unlabelled_documents_need_a_saved_model(spark, tmp_path):
+    rows = [(n, prose(n, 80, LETTERS[lang]), lang) for n, lang in enumerate([*LETTERS] * 20)]
+    labelled = documents(spark, rows, "lang")
+    unlabelled = labelled.selectExpr("doc_id", "text", "string(NULL) AS lang")
+    with pytest.raises(InputError, match="no language was learnt"):
+        corpus_pipeline.keep_known_languages(spark, unlabelled, str(tmp_path))
+    jobs.language_model(labelled).save(spark, str(tmp_path))
+    assert corpus_pipeline.keep_known_languages(spark, unlabelled, str(tmp_path)).count() == 40
+
+
 def test_no_documents_give_no_tokens(spark, tmp_path):
     documents(spark, [], "lang", "source").write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
