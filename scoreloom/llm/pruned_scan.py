@@ -21,6 +21,9 @@ _ENERGY_SHARES = (0.6, 0.9)
 # Far more than the rounding error of a rotated product, relative to |q| |x|.
 _TOLERANCE = 1e-9
 
+# With its sign, this stands for any score that 64 bits cannot hold.
+OVERFLOW = 2**63 - 1
+
 _QUERIES_AT_ONCE = 256
 _MAX_TILE = 2048
 _VALUES_AT_ONCE = 1 << 20
@@ -28,17 +31,20 @@ _VALUES_AT_ONCE = 1 << 20
 
 @dataclass(frozen=True)
 class Rotation:
-    """Right singular vectors by falling singular value, and the dimensions at which to check."""
+    """Leading right singular vectors, and after how many of them the bounds are checked.
+
+    The bounds hold for any orthonormal ``basis``; what it does not span counts as a rest.
+    """
 
     basis: np.ndarray
     stops: tuple[int, ...]
 
     @classmethod
     def from_gram(cls, gram: np.ndarray) -> "Rotation":
-        """From X'X, which has the same right singular vectors as X."""
-        _, energies, basis = np.linalg.svd(gram, hermitian=True)
+        """From X'X, whose singular vectors are those of X, or from its product with probes."""
+        basis, energies, _ = np.linalg.svd(gram, full_matrices=False)
         stops = np.searchsorted(np.cumsum(energies), np.multiply(_ENERGY_SHARES, energies.sum()))
-        return cls(basis.T, tuple(sorted({0, *(stops + 1).tolist()})))
+        return cls(basis[:, : stops[-1] + 1], tuple(sorted({0, *(stops + 1).tolist()})))
 
 
 class Vectors:
@@ -46,8 +52,10 @@ class Vectors:
 
     def __init__(self, ids: np.ndarray, values: np.ndarray, rotation: Rotation):
         self.ids, self.values = ids, values
-        rotated = values.astype(float) @ rotation.basis
-        self.lengths = np.linalg.norm(rotated, axis=1)
+        self.lengths = np.linalg.norm(values, axis=1)
+        spanned = values @ rotation.basis
+        beyond = np.linalg.norm(values - spanned @ rotation.basis.T, axis=1)
+        rotated = np.column_stack([spanned, beyond])
         self.slices = [rotated[:, start:end].copy() for start, end in pairwise(rotation.stops)]
         self.rests = [np.linalg.norm(rotated[:, end:], axis=1) for end in rotation.stops[1:]]
 
@@ -110,6 +118,11 @@ class Scan:
         for some in (slice(first, first + step) for first in range(0, len(rows), step)):
             left, right = self._queries.values[rows[some]], self._items.values[items[some]]
             scores[some] = np.einsum("ij,ij->i", left, right, dtype=np.int64)
+        may_overflow = self._queries.lengths[rows] * self._items.lengths[items] > OVERFLOW / 2
+        for pair in np.flatnonzero(may_overflow):
+            left, right = self._queries.values[rows[pair]], self._items.values[items[pair]]
+            exact = left.astype(object) @ right.astype(object)
+            scores[pair] = max(-OVERFLOW, min(exact, OVERFLOW))
         ids = self._items.ids[items]
         counts = (scores >= floors[rows]) & ~(self._skip_own & (ids == self._queries.ids[rows]))
         return Hits(rows[counts], ids[counts], scores[counts])

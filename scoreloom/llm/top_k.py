@@ -14,17 +14,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from scoreloom.errors import InputError
 from scoreloom.llm.frames import checkpoint
 from scoreloom.llm.prefix_sums import with_position
-from scoreloom.llm.pruned_scan import Rotation, Scan, Vectors
+from scoreloom.llm.pruned_scan import OVERFLOW, Rotation, Scan, Vectors
 from scoreloom.llm.vectors import matrix
-from scoreloom.operators.relational import aggregate, extend, lookup, project, top_rows
+from scoreloom.operators.ranking import with_running_sums
+from scoreloom.operators.relational import aggregate, extend, lookup, project, stack_up, top_rows
 from scoreloom.runtime.sizing import broadcast_like
 from scoreloom.runtime.workers import Batches, map_batches
 
-MAX_DIMENSIONS = 4096
-
+# Wider vectors are rotated by a truncated SVD of this rank, as in Halko et al. (2011).
+_ROTATION_RANK = 256
 _MIN_QUERIES_PER_GROUP = 64
 _INTEGER_TYPES = {"tinyint": 2**7, "smallint": 2**15, "int": 2**31, "bigint": math.inf}
 
@@ -39,7 +39,8 @@ def top_inner_products(
 
     Rows with a null id, vector or component take no part. Short and empty vectors are filled up
     with zeros. Repeated rows count one by one, as queries and as items. No queries or no items give
-    no rows. Vectors whose scores might not fit 64 bits, or beyond ``MAX_DIMENSIONS``, are refused.
+    no rows. Vectors may have any width and length; only a score that is among a query's best and
+    does not fit 64 bits is an error.
 
     ``block_values`` is about the most components of either side that one task holds.
     """
@@ -72,7 +73,9 @@ def top_inner_products(
     regrouped = _regrouped(queries, first_hits, layout, k)
     later_hits = search(*later_visits(regrouped, items.where("block > 0")))
     best = top_rows(first_hits.unionByName(later_hits), ["query"], ["score DESC", "vec_id"], k)
-    return best.selectExpr("query_id", "position AS rank", "vec_id", "score")
+    overflow = "raise_error(concat('a score of query ', query_id, ' does not fit 64 bits'))"
+    score = f"IF(abs(score) = {OVERFLOW}, {overflow}, score) AS score"
+    return best.selectExpr("query_id", "position AS rank", "vec_id", score)
 
 
 @dataclass(frozen=True)
@@ -92,10 +95,6 @@ class _Layout:
         )
         of_queries, of_items = (aggregate(rows, [], **extent).first() for rows in (queries, items))
         dimensions = max(1, of_queries.dimensions, of_items.dimensions)
-        if dimensions > MAX_DIMENSIONS:
-            raise InputError(f"vectors have {dimensions} components; {MAX_DIMENSIONS} are allowed")
-        if of_queries.length * of_items.length >= 2**62:
-            raise InputError("the vectors are so long that their scores may not fit 64 bits")
         longest = max(of_queries.length, of_items.length)
         rows = max(1, block_values // dimensions)
         cores = queries.sparkSession.sparkContext.defaultParallelism
@@ -134,36 +133,44 @@ def _regrouped(queries: DataFrame, first_hits: DataFrame, layout: _Layout, k: in
 def later_visits(queries: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each query once per block that has the length it needs, and the items of those blocks.
 
-    Blocks fall in length and groups rise in need, so a block is visited by the groups from 0 to its
-    ``last_group``. The items of a block without visitors are left out.
+    Blocks are numbered from 1 and fall in length. So if blocks and queries are sorted together, the
+    number of blocks before a query is the last one that it visits. Groups rise in need, so a block
+    is visited by those from 0 to its ``last_group``. A block without visitors is left out.
     """
-    lengths = checkpoint(aggregate(items, ["block"], longest="max(length)"), "block_lengths")
-    last_block = aggregate(lengths, [], block="coalesce(max(block), 0L)").first().block
-
-    def visits_of(rows: DataFrame) -> DataFrame:
-        visits = extend(rows, block=f"explode(sequence(0L, {last_block}L))")
-        return visits.join(broadcast_like(lengths, lengths), "block").where("longest >= needed")
+    blocks = extend(aggregate(items, ["block"], needed="max(length)"), is_query="false")
+    together = checkpoint(stack_up(blocks, extend(queries, is_query="true")), "lengths_and_needs")
+    order = ["-needed", "is_query", "block", "query"]
+    counted = with_running_sums(together, [], order, last_block="int(NOT is_query)")
+    visitors = checkpoint(counted.where("is_query AND last_block > 0"), "visitors")
 
-    groups = aggregate(queries, ["group"], needed="min(needed)")
-    reach = checkpoint(aggregate(visits_of(groups), ["block"], last_group="max(group)"), "reach")
-    return visits_of(queries), items.join(broadcast_like(reach, reach), "block")
+    each_block = "explode(sequence(1L, last_block))"
+    cells = extend(aggregate(visitors, ["group"], last_block="max(last_block)"), block=each_block)
+    reach = checkpoint(aggregate(cells, ["block"], last_group="max(group)"), "reach")
+    return extend(visitors, block=each_block), items.join(broadcast_like(reach, reach), "block")
 
 
 def _gram_matrix(items: DataFrame, dimensions: int) -> np.ndarray:
-    """X'X over all items. Its size depends on the dimensions alone."""
+    """X'X over all items, times ``_probes``. Its size depends on the dimensions alone."""
     sum_up = partial(_partial_gram, dimensions=dimensions)
     entries = map_batches(items.select("vector"), sum_up, "entry long, product double")
     totals = aggregate(entries, ["entry"], product="sum(product)").toArrow()
-    gram = np.zeros(dimensions * dimensions)
-    gram[totals["entry"].to_numpy()] = totals["product"].to_numpy()
-    return gram.reshape(dimensions, dimensions)
+    gram = np.zeros((dimensions, min(dimensions, _ROTATION_RANK)))
+    gram.flat[totals["entry"].to_numpy()] = totals["product"].to_numpy()
+    return gram
+
+
+def _probes(dimensions: int) -> np.ndarray:
+    if dimensions <= _ROTATION_RANK:
+        return np.eye(dimensions)
+    return np.random.default_rng(0).normal(size=(dimensions, _ROTATION_RANK))
 
 
 def _partial_gram(batches: Batches, dimensions: int) -> Batches:
-    gram = np.zeros((dimensions, dimensions))
+    probes = _probes(dimensions)
+    gram = np.zeros(probes.shape)
     for batch in batches:
         values = matrix(batch["vector"], dimensions).astype(float)
-        gram += values.T @ values
+        gram += values.T @ (values @ probes)
     entries = np.flatnonzero(gram)
     yield pa.record_batch(dict(entry=entries, product=gram.ravel()[entries]))
 

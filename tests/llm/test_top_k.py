@@ -3,8 +3,8 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
-from scoreloom.errors import InputError
 from scoreloom.llm import jobs, sql
 from scoreloom.llm.pruned_scan import Rotation, Scan, Vectors
 from scoreloom.llm.top_k import later_visits, top_inner_products
@@ -78,10 +78,19 @@ def test_an_empty_side_gives_no_rows(spark, queries, items):
     assert top_inner_products(vectors(spark, queries), vectors(spark, items), 3).collect() == []
 
 
-def test_scores_that_could_overflow_are_refused(spark):
-    huge = vectors(spark, [(1, [2**32]), (2, [2**32])])
-    with pytest.raises(InputError):
-        top_inner_products(huge, huge, 1)
+def test_very_wide_vectors_match_brute_force(spark):
+    items = list(enumerate(np.random.default_rng(2).integers(-9, 10, (300, 5120)).tolist()))
+    found = top_inner_products(vectors(spark, items[:3]), vectors(spark, items), 4)
+    assert bag(found) == by_brute_force(items[:3], items, 4, skip_own=True)
+
+
+def test_only_a_returned_score_has_to_fit_64_bits(spark):
+    query = (1, [2**32, 2**32])
+    items = [query, (2, [3, 4]), (3, [2**33, 1 - 2**33]), (4, [-(2**40), 0]), (5, [2**31 - 1, 0])]
+    tables = vectors(spark, [query]), vectors(spark, items)
+    assert bag(top_inner_products(*tables, 3)) == by_brute_force([query], items, 3, skip_own=True)
+    with pytest.raises(PySparkException, match="query 1 does not fit"):
+        top_inner_products(*tables, 4).collect()
 
 
 def test_only_finite_vectors_are_quantised(spark):
