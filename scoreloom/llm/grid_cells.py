@@ -16,7 +16,7 @@ _VALUES_AT_ONCE = 1 << 18
 
 
 def cell_bits_for(entries: np.ndarray) -> int:
-    """Cells about half as wide as the entries scatter: wider ones rule little out."""
+    """Cells that are at most as wide as the entries scatter; wider ones rule little out."""
     return max(0, int(entries.astype(float).std(axis=0).mean()).bit_length() - 1)
 
 
@@ -44,40 +44,42 @@ class CellCache:
 
     def _nearest(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         widest_gap = magnitude(points) + magnitude(self._entries) + (1 << self._cell_bits)
-        entries = with_room(self._entries, points.shape[1] * widest_gap**2)
-        rows, indexes = np.nonzero(self._look_up(points >> self._cell_bits, entries))
+        farthest = points.shape[1] * widest_gap**2
+        entries = with_room(self._entries, farthest)
+        entries = entries.astype(np.int32) if farthest < 2**31 else entries
+        candidates = self._look_up(points >> self._cell_bits, entries)
+        rows, indexes = np.divmod(np.flatnonzero(candidates), len(entries))
         self.n_distances += len(rows)
-        distances = _squares(points[rows] - entries[indexes])
+        gaps = points.astype(entries.dtype).take(rows, 0) - entries.take(indexes, 0)
+        distances = np.einsum("ij,ij->i", gaps, gaps)
         least = np.minimum.reduceat(distances, run_starts(rows))
         best = np.flatnonzero(distances == least[rows])
         return indexes[best[run_starts(rows[best])]], least
 
     def _look_up(self, cells: np.ndarray, entries: np.ndarray) -> np.ndarray:
-        slots = _hashes(cells) % np.uint64(len(self._cells))
-        candidates = self._candidates[slots]
+        slots = (_hashes(cells) % np.uint64(len(self._cells))).astype(np.intp)
         # Every box has a candidate, so a slot without one is empty.
-        is_new = ~(candidates.any(axis=1) & (self._cells[slots] == cells).all(axis=1))
-        if is_new.any():
-            boxes, firsts, box_of = np.unique(
-                cells[is_new], axis=0, return_index=True, return_inverse=True
-            )
-            undominated = self._undominated(boxes, entries)
-            candidates[is_new] = undominated[box_of]
-            taken, winners = np.unique(slots[is_new][firsts], return_index=True)
-            self._cells[taken], self._candidates[taken] = boxes[winners], undominated[winners]
+        is_known = self._candidates.take(slots, 0).any(axis=1) & self._holds(slots, cells)
+        taken, firsts = np.unique(slots[~is_known], return_index=True)
+        self._cells[taken] = cells[~is_known][firsts]
+        self._candidates[taken] = self._undominated(self._cells.take(taken, 0), entries)
+        candidates, is_displaced = self._candidates.take(slots, 0), ~self._holds(slots, cells)
+        candidates[is_displaced] = self._undominated(cells[is_displaced], entries)
         return candidates
 
+    def _holds(self, slots: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        return (self._cells.take(slots, 0) == cells).all(axis=1)
+
     def _undominated(self, cells: np.ndarray, entries: np.ndarray) -> np.ndarray:
         self.n_boxes += len(cells)
-        below = (cells << self._cell_bits)[:, None] - entries
-        above = -below - ((1 << self._cell_bits) - 1)
-        least = _squares(np.maximum(np.maximum(below, above), 0))
-        greatest = _squares(np.minimum(below, above))
-        return least <= greatest.min(axis=1, keepdims=True)
-
-
-def _squares(gaps: np.ndarray) -> np.ndarray:
-    return np.einsum("...i,...i->...", gaps, gaps)
+        least, greatest = np.zeros((2, len(entries), len(cells)), entries.dtype)
+        corners = (cells << self._cell_bits).T.astype(entries.dtype, order="C")
+        for lows, coordinates in zip(corners, entries.T):
+            below = lows - coordinates[:, None]
+            above = 1 - (1 << self._cell_bits) - below
+            least += np.maximum(np.maximum(below, above), 0) ** 2
+            greatest += np.minimum(below, above) ** 2
+        return (least <= greatest.min(axis=0)).T
 
 
 def _hashes(cells: np.ndarray) -> np.ndarray:
