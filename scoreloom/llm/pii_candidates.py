@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from scoreloom.functions.sql import Sql, first_case, let, matches, quote, struct, substitute
 from scoreloom.llm.spans import matches_with_context
 
+_ANY_DIGIT = "[0-9]"
 _DIGITS = substitute("m.value", "[^0-9]+", "")
 
 
@@ -21,12 +22,15 @@ def _passes_luhn(digits: Sql) -> Sql:
 
 @dataclass(frozen=True)
 class Rule:
-    """A form that is personal data whenever its match ``m`` passes the check."""
+    """A form that is personal data whenever its match ``m`` passes the check.
+
+    Every match contains what it ``needs``, a digit or some text, so texts without are not searched.
+    """
 
     kind: str
     pattern: str
     check: Sql = "true"
-    needs_digit: bool = True
+    needs: str = _ANY_DIGIT
 
 
 @dataclass(frozen=True)
@@ -36,7 +40,7 @@ class Generator:
     kind: str
     pattern: str
     cues: str
-    needs_digit: bool = True
+    needs: str = _ANY_DIGIT
 
 
 _OCTET = "0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]{0,2})"
@@ -45,7 +49,7 @@ RULES = (
     Rule(
         "email",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-        needs_digit=False,
+        needs="@",
     ),
     Rule(
         "ip",
@@ -57,7 +61,12 @@ RULES = (
 )
 
 _ALONE = "(?<![0-9A-Za-z])(?:{})(?![0-9A-Za-z])"
-_SECRET_CUES = r"pass(?:word|wd|phrase|wort)?|pwd|secret|token|key|bearer|auth\w*|credentials?"
+_DAY = r"[0-9]{1,2}(?:st|nd|rd|th|er|\.)?"
+_SECRET_CUES = (
+    "pass(?:word|wd|phrase|code|wort|e)?|pwd|contraseña|secret|token|key|bearer|credentials?"
+    "|auth(?:orization|entication)?"
+)
+_KEY_BLOCK = "[A-Z ]{0,24}PRIVATE KEY(?: BLOCK)?-----"
 
 GENERATORS = (
     Generator(
@@ -65,12 +74,13 @@ GENERATORS = (
         r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]++(?: ?[\[(](?:at|AT)[\])] ?| at | AT | ?@ ?)"
         r"[\p{L}0-9-]++(?:(?: ?[\[(](?:dot|DOT)[\])] ?| dot | DOT |\.)[\p{L}0-9-]++)++",
         "e?-?mail|contact|write|reach|courriel|correo",
-        needs_digit=False,
+        needs="",
     ),
     Generator(
         "host",
         _ALONE.format("(?<!:)(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}"),
         "ip|ipv6|mac|host|client|device|address",
+        needs=":",
     ),
     Generator(
         "account",
@@ -92,8 +102,12 @@ GENERATORS = (
     ),
     Generator(
         "birthday",
-        _ALONE.format("[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{4}"),
-        "born|birth|birthday|dob|geboren|née?|naissance|nacimiento",
+        _ALONE.format(
+            "[0-9]{4}[./-][0-9]{2}[./-][0-9]{2}|[0-9]{1,2}[./-][0-9]{1,2}[./-](?:[0-9]{2}){1,2}"
+            rf"|{_DAY}[ -](?:of |de )?\p{{L}}{{3,10}}+[.,]?[ -](?:de )?[0-9]{{4}}"
+            rf"|[ADFJMNOS][a-z]{{2,8}}+\.? {_DAY},? [0-9]{{4}}"
+        ),
+        r"born|birth\w*|dob|d\.o\.b|geboren|geburts\w+|née?|naissance|naci\w+",
     ),
     Generator(
         "address",
@@ -104,13 +118,28 @@ GENERATORS = (
         "secret",
         r"""(?<=[=:"' ])(?<=[=:] ?["']?)[^\s"',;]{6,}+""",
         _SECRET_CUES,
-        needs_digit=False,
+        needs="",
+    ),
+    Generator(
+        "secret",
+        r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{20,}+(?:\.[A-Za-z0-9_-]{10,}+)*+={0,2}",
+        _SECRET_CUES,
+        needs="",
+    ),
+    # Any word that mixes letters and digits, the login in a URL, and the block of a private key.
+    Generator(
+        "secret",
+        r"""(?<![^\s"'(=])(?=[^\s"'(=0-9]*+[0-9])(?=[^\s"'(=A-Za-z]*+[A-Za-z])"""
+        r"""[^\s"'(=]{5,}[^\s"'(=).,;:]""",
+        _SECRET_CUES,
     ),
+    Generator("secret", r"(?<=://)[^\s/:@]*+:[^\s/@]++(?=@)", _SECRET_CUES, needs="://"),
     Generator(
         "secret",
-        "(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{20,}+={0,2}",
+        rf"-----BEGIN {_KEY_BLOCK}(?:(?:[^-]++|-(?!----))*+-----END {_KEY_BLOCK}"
+        r"|(?:\s++[A-Za-z0-9+/=]{16,}+)*+)",
         _SECRET_CUES,
-        needs_digit=False,
+        needs="PRIVATE KEY",
     ),
 )
 
@@ -125,7 +154,7 @@ _HARMLESS_CUES = (
 _UNITS = "%|€|km|kg|ms|mb|gb|bytes|people|users|views|units|rows|dollars|euros|usd|eur"
 _STREETS = "street|st|road|rd|avenue|ave|lane|drive|boulevard|court|place|way"
 _TOP_LEVEL_DOMAINS = "com|org|net|edu|gov|info|io|co|uk|de|fr|es|it|nl"
-_KEY_PREFIXES = "AKIA|ASIA|AIza|gh[pousr]_|sk[-_]|xox[abp]-|eyJ"
+_KEY_PREFIXES = "AKIA|ASIA|AIza|gh[pousr]_|sk[-_]|xox[abp]-|eyJ|-----BEGIN"
 
 
 def rule_spans(text: Sql, has_digit: Sql) -> Sql:
@@ -151,7 +180,8 @@ def candidates(text: Sql, has_digit: Sql) -> Sql:
 
 def _found(form: Rule | Generator, text: Sql, has_digit: Sql) -> Sql:
     found = matches_with_context(text, form.pattern)
-    return f"IF({has_digit}, {found}, array())" if form.needs_digit else found
+    may_match = has_digit if form.needs == _ANY_DIGIT else f"contains({text}, {quote(form.needs)})"
+    return f"IF({may_match}, {found}, array())"
 
 
 def _features(kind: Sql) -> dict[str, Sql]:
@@ -161,7 +191,8 @@ def _features(kind: Sql) -> dict[str, Sql]:
         return f"regexp_count(m.value, {quote(pattern)})"
 
     def announced_by(words: str) -> Sql:
-        return matches("m.before", rf"(?iu)(?<!\p{{L}})(?:{words})(?!\p{{L}})[^\n]{{0,20}}\z")
+        cue = rf"(?iu)(?<!\p{{L}})(?:{words})(?!\p{{L}})[^\n]{{0,24}}\z"
+        return f"({matches('m.before', cue)} OR {matches('m.before_list', cue)})"
 
     cues = {form.kind: form.cues for form in GENERATORS}
     return {
@@ -178,6 +209,7 @@ def _features(kind: Sql) -> dict[str, Sql]:
         "is_three_two_four": matches("m.value", "^[0-9]{3}-[0-9]{2}-[0-9]{4}$"),
         "opens_like_an_iban": matches("m.value", "^[A-Z]{2}[0-9]{2}"),
         "opens_like_a_key": matches("m.value", f"^(?:{_KEY_PREFIXES})"),
+        "is_a_login": "endswith(m.before, '://') AND startswith(m.after, '@')",
         "has_marked_at": matches("m.value", r"@| AT |[\[(](?:at|AT)"),
         "has_spelt_dot": matches("m.value", r"(?i)\Wdot\W"),
         "ends_in_a_domain": matches("m.value", rf"(?i)\W(?:{_TOP_LEVEL_DOMAINS})$"),

@@ -16,6 +16,9 @@ _ALPHABETS = {
     "a": string.ascii_lowercase,
     "A": string.ascii_uppercase,
     "x": "0123456789abcdef",
+    "h": "abcdef",
+    "X": "0123456789ABCDEF",
+    "s": "!#$%&*+?@_",
     "K": string.ascii_uppercase + "234567",
     "b": string.ascii_letters + string.digits,
 }
@@ -25,11 +28,18 @@ _PHONES += ["0%2d %4d %4d", "0%n %2d %2d %2d %2d", "0%3d/%6d", "+%2n %3d %3d %3d
 _MAILBOXES = ["%6a [at] %5a [dot] com", "%4a.%6a(at)%7a.org", "%5a at %6a dot net"]
 _MAILBOXES += ["%7a AT %4a DOT edu", "%5a @ %6a.de", "%3aé%2a@%6a.fr", "%5a.%2d@%4a%d.%7a.com"]
 _HOSTS = ["2001:%3x:%4x::%4x", "fe80::%4x:%4x:%4x:%4x", ":".join(["%4x"] * 8), "%2x:" * 5 + "%2x"]
+_HOSTS += ["%2h:" * 5 + "%2h", "%2X:" * 5 + "%2X", "%4h::%4h", "%4x:%3x:%2x::%x"]
 _ACCOUNTS = ["DE%2d %4d %4d %4d %4d %2d", "GB%2d%4A%14d", "FR%2d %4d %4d %4d %4d %4d %3d", "%C"]
 _STREETS = ["%n%d %A%6a Street", "%n%2d %A%4a %A%5a Road", "%n %A%5a Ave", "%n%3d %A%7a Lane"]
 _KEYS = ["AKIA%16K", "ASIA%16A", "ghp_%36b", "sk-%32b", "xoxb-%11d-%24b", "AIza%35b"]
 _DIGESTS = ["%18x", "%32x", "%40x", "%64x", "%24b"]
 _DATES = ["19%2d-0%n-1%d", "1%d/0%n/19%2d", "2%n.0%n.20%2d"]
+_DATES += ["%n/1%d/%2d", "March %n, 19%2d", "Sep 2%dth 20%2d", "1%d %A%5a 19%2d", "%n. %4a 19%2d"]
+_PASSWORDS = ["%A%5a%2d!", "%10b%d", "%7a%3d", "%A%a%d%2a%d%3a%s%d", "%5a%d", "%4a%s%A%4a%4d"]
+_KEY_BLOCKS = [
+    f"-----BEGIN {sort}PRIVATE KEY-----\n{'%64b\n' * lines}-----END {sort}PRIVATE KEY-----"
+    for sort, lines in [("", 1), ("RSA ", 6), ("EC ", 2)]
+]
 _NUMBERS = ["%n%7d", "%n%8d", "%n%9d", "%n%11d"]
 _WORDS = ["%21a", "%A%23a", "%22A", "%34a", "%9a-%8a-%7a", "%6a/%8a/%9a", "%8a_%7a_%9a"]
 _WORDS += ["%3a%A%6a%A%5a%A%8a", "%30A"]
@@ -53,7 +63,11 @@ _CASES: list[tuple[str | None, list[str], list[str]]] = [
     ("address", _STREETS, [*_PLAIN, "lives at {}", "ship to {}"]),
     ("secret", _KEYS, [*_PLAIN, "key={}"]),
     ("secret", _DIGESTS, [*_SECRET_FRAMES, "Bearer {}"]),
-    ("secret", ["%A%5a%2d!", "%10b%d", "%7a%3d"], _SECRET_FRAMES),
+    ("secret", _PASSWORDS, _SECRET_FRAMES),
+    ("secret", _PASSWORDS, ["the password was {}", "Passwort {}", "set the passphrase to {}."]),
+    ("secret", ["%5a:%9b", ":%12b", "%4a:%6a", "%7a:%A%5a%d!"], ["%5a://{}@%4a", "ftp://{}@%2a/"]),
+    ("secret", _KEY_BLOCKS, _PLAIN),
+    (None, ["%A%2a%4d", "%3A-%2d", "%4a%2d%a", "%4dx%4d", "%6a%d.%3a", "%A%5a%d"], _PLAIN),
     (None, ["look at %4a.%2a", "%5a at %6a.%4a", "%4a at %7a.com", "%3a at %5a.es"], _PLAIN),
     (None, ["1%d:%2d:%2d", "%d:%2d:%2d", "%d:%d:%d"], [*_PLAIN, "at {} sharp"]),
     (None, _NUMBERS, [*_PLAIN, "order {}", "timestamp {}", "{} bytes", "${}", "{} people"]),
@@ -76,7 +90,8 @@ def made_up_examples(per_case: int = 100, seed: int = 0) -> list[dict[str, Any]]
     examples = []
     for kind, shapes, frames in _CASES * per_case:
         value = _fill(draw.choice(shapes), draw)
-        before, after = f"{_filler(draw)} {draw.choice(frames)} {_filler(draw)}".split("{}")
+        frame = _fill(draw.choice(frames), draw)
+        before, after = f"{_filler(draw)} {frame} {_filler(draw)}".split("{}")
         span = {"kind": kind, "start": len(before), "end": len(before) + len(value)}
         examples.append({"text": before + value + after, "spans": [span] if kind else []})
     return examples

@@ -4,27 +4,46 @@ A text may have very many spans, so nothing here takes time quadratic in their n
 text once per span.
 """
 
-from scoreloom.functions.sql import Sql, let, quote, struct
+from scoreloom.functions.sql import Sql, let, matches, quote, struct
 
-_CONTEXT_BEFORE = 40
+_CONTEXT_BEFORE = 48
 _CONTEXT_AFTER = 16
+_LIST_SEPARATOR = r"^[\s,;/|&]*+(?:(?:and|or|und|oder|et|ou|y|o)\s++)?\z"
 
 
 def matches_with_context(text: Sql, pattern: str) -> Sql:
     """The leftmost matches that do not overlap: start, end, value, and the text before and after.
 
-    The pattern must not match the empty text. Context stops at the neighbouring match.
+    ``before_list`` is the text before the first of the matches that are listed in a row with it.
+    The pattern must not match the empty text.
     """
+    # Every match has a character, so as many neighbours as characters always fill the context.
+    earlier = f"slice(tails, greatest(i - {_CONTEXT_BEFORE}, 0) + 1, least(i, {_CONTEXT_BEFORE}))"
+    later = f"slice(heads, i + 2, {_CONTEXT_AFTER})"
     match = struct(
         start="ends[i] - length(value)",
         end="ends[i]",
         value="value",
-        before=f"right(gaps[i], {_CONTEXT_BEFORE})",
-        after=f"left(gaps[i + 1], {_CONTEXT_AFTER})",
+        before=f"right(array_join({earlier}, '') || introductions[i], {_CONTEXT_BEFORE})",
+        before_list="introductions[leaders[i]]",
+        after=f"left(gaps[i + 1] || array_join({later}, ''), {_CONTEXT_AFTER})",
     )
-    steps = "transform(found, (value, i) -> length(gaps[i]) + length(value))"
-    placed = let("ends", _running(steps, "{} + {}"), f"transform(found, (value, i) -> {match})")
-    located = let("gaps", f"split({text}, {quote(pattern)}, -1)", placed)
+
+    def of_each(value: Sql) -> Sql:
+        return f"transform(found, (value, i) -> {value})"
+
+    opens_list = f"IF({matches('gaps[i]', _LIST_SEPARATOR)}, 0, i)"
+    tables = dict(
+        ends=_running(of_each("length(gaps[i]) + length(value)"), "{} + {}"),
+        leaders=_running(of_each(opens_list), "greatest({}, {})"),
+        heads=of_each(f"left(value || gaps[i + 1], {_CONTEXT_AFTER})"),
+        tails=of_each(f"right(introductions[i] || value, {_CONTEXT_BEFORE})"),
+        introductions=of_each(f"right(gaps[i], {_CONTEXT_BEFORE})"),
+        gaps=f"split({text}, {quote(pattern)}, -1)",
+    )
+    located = of_each(match)
+    for name, values in tables.items():
+        located = let(name, values, located)
     found = f"regexp_extract_all({text}, {quote(pattern)}, 0)"
     return let("found", found, f"IF(size(found) = 0, array(), {located})")
 
