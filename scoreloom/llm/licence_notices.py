@@ -1,15 +1,18 @@
 """How licences are commonly declared, and training paragraphs that are made from that."""
 
 import random
-from itertools import product
+from itertools import chain
+from typing import NamedTuple
 
 NONE = "none"
 UNKNOWN = "unknown"
+PROPRIETARY = "proprietary"
 
 # The usual names of the licences in each family.
 _NAMES = {
     "agpl": ["the GNU Affero General Public License", "the AGPL", "AGPL-3.0", "AGPLv3"],
     "apache": ["the Apache License, Version 2.0", "the Apache License", "Apache-2.0"],
+    "artistic": ["the Artistic License", "Artistic-2.0"],
     "bsd": ["the BSD License", "a BSD-style license", "BSD-3-Clause", "BSD-2-Clause"],
     "cc-by": ["CC BY 4.0", "CC BY 3.0", "a Creative Commons Attribution 4.0 International License"],
     "cc-by-nc": [
@@ -20,25 +23,36 @@ _NAMES = {
     ],
     "cc-by-nd": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives License"],
     "cc-by-sa": ["CC BY-SA 4.0", "CC BY-SA", "a Creative Commons Attribution-ShareAlike License"],
+    "gfdl": ["the GNU Free Documentation License", "the GFDL", "GFDL-1.3"],
     "gpl": [
         "the GNU General Public License", "the GNU GPL", "GPL-3.0", "GPL-2.0", "GPLv3", "GPLv2"
     ],
     "isc": ["the ISC License", "ISC"],
-    "lgpl": ["the GNU Lesser General Public License", "the LGPL", "LGPL-2.1", "LGPL-3.0"],
+    "lgpl": [
+        "the GNU Lesser General Public License",
+        "the GNU Library General Public License",
+        "the LGPL",
+        "LGPL-2.1",
+        "LGPL-3.0",
+    ],
     "mit": ["the MIT License", "the MIT Licence", "MIT"],
     "mpl": ["the Mozilla Public License", "MPL-2.0"],
-    "public-domain": ["CC0 1.0", "CC0", "the Unlicense"],
+    "public-domain": ["CC0 1.0 Universal", "CC0 1.0", "CC0", "the Unlicense"],
 }
 
-# The standard notices and granting clauses of each family.
-_NOTICES = {
+# The standard notices and clauses that only the licences of one family have.
+_CLAUSES = {
     "apache": [
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file "
-        "except in compliance with the License."
+        "except in compliance with the License.",
+        "each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, "
+        "royalty-free, irrevocable copyright license to reproduce, prepare Derivative Works of",
     ],
     "bsd": [
         "Redistribution and use in source and binary forms, with or without modification, are "
-        "permitted provided that the following conditions are met:"
+        "permitted provided that the following conditions are met:",
+        "Redistributions of source code must retain the above copyright notice, this list of "
+        "conditions and the following disclaimer.",
     ],
     "isc": [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
@@ -51,7 +65,7 @@ _NOTICES = {
         "without restriction."
     ],
     "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "proprietary": [
+    PROPRIETARY: [
         "All rights reserved.",
         "Alle Rechte vorbehalten.",
         "Tous droits réservés.",
@@ -63,15 +77,9 @@ _NOTICES = {
         "This is free and unencumbered software released into the public domain.",
         "This work has been dedicated to the public domain.",
     ],
-    **{
-        family: [
-            "This program is free software: you can redistribute it and/or modify it under the "
-            f"terms of {_NAMES[family][0]} as published by the Free Software Foundation."
-        ]
-        for family in ("agpl", "gpl", "lgpl")
-    },
 }
 
+# The wording around a name that declares a licence: in a sentence, as a label, and as a choice.
 _DECLARATIONS = [
     "licensed under {}",
     "released under {}",
@@ -80,17 +88,25 @@ _DECLARATIONS = [
     "published under {}",
     "under the terms of {}",
     "is governed by {}",
-    "License: {}",
-    "SPDX-License-Identifier: {}",
+    "are subject to {}",
 ]
+_LABELS = ["License: {}", "SPDX-License-Identifier: {}"]
+_CHOICES = ["{} OR", "OR {}", "{} AND", "AND {}"]
+_TITLE = "{} Version"
+
+_GNU_FAMILIES = ("agpl", "gfdl", "gpl", "lgpl")
+_GNU_NOTICE = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of {} "
+    "as published by the Free Software Foundation; either version 2 of the License, or (at your "
+    "option) any later version."
+)
 
 _OTHER_NAMES = [
     "the Eclipse Public License",
-    "the Artistic License",
     "the Boost Software License",
     "the Open Government Licence",
-    "the GNU Free Documentation License",
     "the European Union Public Licence",
+    "the SIL Open Font License",
     "a commercial license",
     "a custom license",
     "the License",
@@ -99,6 +115,21 @@ _OTHER_NAMES = [
 
 _SUBJECTS = ["", "", "This work is", "This file is", "The code is", "Content is", "Copyright 2020."]
 _ENDINGS = ["", "", "version 2", "version 3", "version 3 or later", "1.0", "see the LICENSE file"]
+_EDITIONS = ["", "Version 2, June 1991", "Version 3, 29 June 2007", "Version 1.1", "Version 2.0"]
+
+# Sentences that name a licence and do not grant it.
+_DENIALS = ["is not", "are not", "was never", "is no longer", "isn't", "cannot be", "must not be"]
+_MENTIONS = [
+    "If this is what you want to do, use {} instead of this License.",
+    "We recommend a free software license such as {} for your own examples.",
+    "You have permission to link or combine it with a work licensed under {}.",
+    "The operator of such a site may republish it under {} at any time before then.",
+    "It complements {}, which is designed for other works.",
+    "This license is quite different from {}.",
+    "Is this compatible with {}?",
+    "The article explains the history of {} and compares it with others.",
+    "Secondary License means {}.",
+]
 
 # Prose that uses the words of licences and declares none.
 _LOOK_ALIKES = [
@@ -135,50 +166,88 @@ _PROSE_WORDS = [
 ]
 
 
-def templates() -> dict[str, list[str]]:
+class Template(NamedTuple):
+    """A text that confirms a family, and the licence's ``name`` in it, which must occur in full."""
+
+    text: str
+    name: str = ""
+
+
+def templates() -> dict[str, list[Template]]:
     """For each family, the texts that confirm it."""
+
+    def around(name: str) -> list[Template]:
+        bare = _without_article(name)
+        texts = [wording.format(name) for wording in _DECLARATIONS]
+        forms = [*_LABELS, _TITLE, *(_CHOICES if name == bare else [])]
+        return [Template(text, bare) for text in (*texts, *(form.format(bare) for form in forms))]
+
     return {
-        family: _NOTICES.get(family, []) + _declarations(_NAMES.get(family, []))
-        for family in sorted(_NAMES.keys() | _NOTICES.keys())
+        family: [*map(Template, _CLAUSES.get(family, []))]
+        + [template for name in _NAMES.get(family, []) for template in around(name)]
+        for family in sorted(_NAMES.keys() | _CLAUSES.keys())
     }
 
 
 def made_up_paragraphs(per_class: int = 300, seed: int = 0) -> list[dict[str, str]]:
-    """Rows with ``text`` and ``family``: notices in varied wording and surroundings, and prose."""
+    """Rows with ``text`` and ``family``: notices in varied wording and surroundings, and prose.
+
+    A paragraph that offers a choice of two licences is labelled with one of them.
+    """
     draw = random.Random(seed)
+    all_names = [name for names in _NAMES.values() for name in names]
+    identifiers = [name for name in all_names if " " not in name]
+    # A long paragraph has most common words somewhere, so none of them may decide it alone.
+    all_words = [*chain(*_PROSE_WORDS), *" ".join(_DENIALS).split()]
 
     def prose(n_words: int) -> str:
-        words = draw.choice(_PROSE_WORDS)
+        words = draw.choice([*_PROSE_WORDS, all_words])
         return " ".join(draw.choices([*words, *["word"] * (len(words) // 2)], k=n_words))
 
     def surrounded(text: str) -> str:
         """The text amid prose, and with a word lost now and then, though never one of a name."""
         words = text.split()
-        kept = [w for w in words if len(words) < 12 or not w.islower() or draw.random() > 0.05]
+        kept = [w for w in words if len(words) < 16 or not w.islower() or draw.random() > 0.05]
         before, after = draw.choice([0, 0, 0, 5, 60, 200]), draw.choice([0, 0, 9])
         return " ".join([prose(before), *kept, prose(after)])
 
     def statement(family: str, names: list[str]) -> str:
-        if family in _NOTICES and (not names or draw.random() < 0.3):
-            return draw.choice(_NOTICES[family])
-        declaration = draw.choice(_DECLARATIONS).format(draw.choice(names))
-        return f"{draw.choice(_SUBJECTS)} {declaration} {draw.choice(_ENDINGS)}."
+        if family in _CLAUSES and (not names or draw.random() < 0.3):
+            return surrounded(draw.choice(_CLAUSES[family]))
+        name, form = draw.choice(names), draw.random()
+        if form < 0.15 and " " in _without_article(name):
+            return f"{_without_article(name)} {draw.choice(_EDITIONS)}"
+        if form < 0.2 and name in identifiers:
+            return " OR ".join(draw.sample([name, draw.choice(identifiers)], 2))
+        if form < 0.35:
+            return surrounded(draw.choice(_LABELS).format(_without_article(name)))
+        if form < 0.5 and family in _GNU_FAMILIES:
+            return surrounded(_GNU_NOTICE.format(name))
+        declaration = draw.choice(_DECLARATIONS).format(name)
+        return surrounded(f"{draw.choice(_SUBJECTS)} {declaration} {draw.choice(_ENDINGS)}.")
 
     def near_miss() -> str:
         """A declaration's wording around something that is no licence."""
         wording = draw.choice([text for text in _DECLARATIONS if "icense" not in text])
         return f"{draw.choice(_SUBJECTS)} {wording.format(draw.choice(['the word', 'a word']))}."
 
+    def denial() -> str:
+        wording = draw.choice([text for text in _DECLARATIONS if text.endswith("under {}")])
+        subject = draw.choice(_SUBJECTS).removesuffix("is")
+        return f"{subject} {draw.choice(_DENIALS)} {wording.format(draw.choice(all_names))}."
+
+    def mention() -> str:
+        return draw.choice(_MENTIONS).format(draw.choice(all_names))
+
     classes = {family: _NAMES.get(family, []) for family in templates()} | {UNKNOWN: _OTHER_NAMES}
     rows = []
     for _ in range(per_class):
-        rows += [
-            (surrounded(statement(family, names)), family) for family, names in classes.items()
-        ]
-        rows += [(surrounded(text), NONE) for text in (*draw.sample(_LOOK_ALIKES, 2), near_miss())]
+        rows += [(statement(family, names), family) for family, names in classes.items()]
+        no_grants = (*draw.sample(_LOOK_ALIKES, 2), near_miss(), mention(), denial(), denial())
+        rows += [(surrounded(text), NONE) for text in no_grants]
         rows += [(prose(draw.randint(1, longest)), NONE) for longest in (5, 15, 30, 100, 300)]
     return [{"text": text.strip(), "family": family} for text, family in rows]
 
 
-def _declarations(names: list[str]) -> list[str]:
-    return [declaration.format(name) for declaration, name in product(_DECLARATIONS, names)]
+def _without_article(name: str) -> str:
+    return name.removeprefix("the ").removeprefix("a ")

@@ -2,10 +2,10 @@
 
 A logistic regression on word unigrams and bigrams classifies every paragraph: as a licence family,
 as some unknown licence, or as no notice at all. A family is confirmed if the classifier is sure
-enough and the paragraph contains most of one of the family's templates.
+enough that the paragraph grants it, and the paragraph contains most of one of its templates.
 
-Scanning is one projection of Spark SQL expressions, with no shuffle and no Python. The model
-travels in the plan as constants, which ``Training.max_features`` bounds.
+Scanning is one pass of Spark SQL expressions, with no shuffle and no Python. The model travels in
+the plan as constants: those n-grams of a bounded sample that an L1 penalty leaves a weight.
 """
 
 from collections import Counter
@@ -16,17 +16,19 @@ from itertools import compress
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from scoreloom.functions.sql import Sql, first_case, let, quote, struct, text_array
+from scoreloom.functions.sql import Sql, first_case, let, matches, quote, struct, text_array
 from scoreloom.llm import licence_notices
 from scoreloom.llm.calibration import Calibration, best_class, calibrate
 from scoreloom.llm.frames import constant, constant_table, unwrap, wrap
-from scoreloom.llm.licence_notices import NONE, UNKNOWN
-from scoreloom.operators.relational import extend, project
+from scoreloom.llm.licence_notices import NONE, PROPRIETARY, UNKNOWN, Template
+from scoreloom.operators.relational import evaluate_once, extend, project
 
 # A blank line ends a paragraph, and so does a line break after a full stop. Wrapped lines do not.
 _PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\r?\n)|[ \t\r]*+\n)\s*+"
 _WORD = r"[\p{L}\p{N}]++"
+_COPYRIGHT = r"(?i)copyright|©|\(c\)"
 
+_TEMPLATES_TYPE = "array<array<struct<name: array<long>, wording: array<long>>>>"
 _CALIBRATION_FOLDS = 5
 
 
@@ -35,7 +37,6 @@ class Training:
     """``max_paragraphs`` bounds the sample that is collected for fitting."""
 
     max_paragraphs: int = 20_000
-    max_features: int = 4096
     min_feature_paragraphs: int = 8
     epochs: int = 6
     learning_rate: float = 1.0
@@ -71,11 +72,11 @@ class Classifier:
 
 @dataclass(frozen=True)
 class LicenceModel:
-    """``templates`` has, for each class, the n-grams of each of its templates."""
+    """Each class's ``templates`` are the n-grams of a ``name`` and of the ``wording`` round it."""
 
     classifier: Classifier
     calibration: Calibration
-    templates: list[list[list[int]]]
+    templates: list[list[dict[str, list[int]]]]
 
 
 def example_table(spark: SparkSession, seed: int = 0) -> DataFrame:
@@ -86,7 +87,7 @@ def example_table(spark: SparkSession, seed: int = 0) -> DataFrame:
 
 def train_licence_model(
     examples: DataFrame,
-    templates: Mapping[str, Sequence[str]] | None = None,
+    templates: Mapping[str, Sequence[Template]] | None = None,
     training: Training = Training(),
 ) -> LicenceModel:
     """Learn from paragraphs with ``text`` and ``family``, such as ``example_table``.
@@ -111,66 +112,96 @@ def train_licence_model(
     scored = extend(held_out, logits=classifier.logits("ngrams"))
 
     texts = licence_notices.templates() if templates is None else templates
-    by_class = constant(
-        [texts.get(name, []) for name in classifier.classes], "array<array<string>>"
-    )
-    hashed = f"transform({by_class}, own -> transform(own, t -> array_distinct({_ngrams('t')})))"
-    template_ngrams = examples.sparkSession.range(1).selectExpr(hashed).first()[0]
-    return LicenceModel(classifier, calibrate(scored, training.error_cost), template_ngrams)
+    by_class = [[own._asdict() for own in texts.get(name, [])] for name in classifier.classes]
+    listed = constant(by_class, "array<array<struct<text: string, name: string>>>")
+    name = f"array_distinct({_ngrams('t.name')})"
+    hashed = struct(name=name, wording=f"array_except({_ngrams('t.text')}, {name})")
+    everything = f"transform({listed}, own -> transform(own, t -> {hashed}))"
+    found = project(examples.sparkSession.range(1), templates=everything).first().asDict(True)
+    return LicenceModel(classifier, calibrate(scored, training.error_cost), found["templates"])
 
 
 def scan_licences(docs: DataFrame, model: LicenceModel, min_similarity: float = 0.7) -> DataFrame:
     """Add ``notices``, ``families`` and ``licence``.
 
     ``notices`` lists each paragraph that is not taken for prose: its number from 0, its text, the
-    predicted class with its calibrated probability, the largest share of a template's n-grams that
-    it contains, and its family. That is 'unknown' unless both figures confirm the prediction.
-    ``families`` are the confirmed ones, sorted. ``licence`` is that of the likeliest confirmed
-    notice, the earliest in a tie; or 'unknown' if none is confirmed, or 'none' if there is none.
+    predicted class with its calibrated probability, its similarity to the class's closest template,
+    and its family. That is 'unknown' unless both figures confirm the prediction. A paragraph that
+    grants several families is listed once for each.
+
+    ``families`` are the confirmed ones, sorted. Rights that are reserved with a copyright do not
+    make a document proprietary if it also grants a licence. ``licence`` is the family with the most
+    evidence, to which earlier paragraphs add more, and the first by name in a tie; or 'unknown' if
+    none is confirmed, or 'none' if there is no notice.
 
     Every paragraph of a text is classified, however long. A null or empty text has no notices.
     Rows are independent, so repeated ones get the same result, and none give none.
     """
-    rows = wrap(docs, content="coalesce(string(text), '')")
-    rows = extend(rows, notices=_notices("content", model, min_similarity))
+    # On a table in memory, Spark would evaluate a mere projection before it folds the constants.
+    rows = wrap(docs, given="coalesce(string(text), '')")
+    rows = extend(evaluate_once(rows, "content", "given"), notices=_notices(model, min_similarity))
+
+    granted = f"filter(notices, n -> n.family NOT IN ({quote(UNKNOWN)}, {quote(PROPRIETARY)}))"
+    is_open = f"size({granted}) > 0 AND {matches('content', _COPYRIGHT)}"
     confirmed = f"filter(notices, n -> n.family != {quote(UNKNOWN)})"
-    ranked = f"transform({confirmed}, n -> struct(-n.probability, n.paragraph, n.family AS family))"
+    rows = extend(rows, confirmed=f"IF({is_open}, {granted}, {confirmed})")
+    rows = extend(rows, families="sort_array(array_distinct(confirmed.family))")
+
+    weight = "IF(n.family = family, n.probability * n.similarity / (1 + n.paragraph), 0D)"
+    evidence = f"aggregate(confirmed, 0D, (total, n) -> total + {weight})"
+    best = f"array_min(transform(families, family -> struct(-{evidence}, family AS name))).name"
     fallback = first_case([("size(notices) > 0", quote(UNKNOWN))], quote(NONE))
-    rows = extend(
-        rows,
-        families=f"sort_array(array_distinct({confirmed}.family))",
-        licence=f"coalesce(array_min({ranked}).family, {fallback})",
-    )
+    rows = extend(rows, licence=f"coalesce({best}, {fallback})")
     return unwrap(rows, "notices", "families", "licence")
 
 
-def _notices(text: Sql, model: LicenceModel, min_similarity: float) -> Sql:
-    classes = model.classifier.classes
+def _notices(model: LicenceModel, min_similarity: float) -> Sql:
+    classes, calibration = model.classifier.classes, model.calibration
     scored = struct(number="i", text="text", logits=model.classifier.logits(_ngrams("text")))
-    paragraphs = f"transform(split({text}, {quote(_PARAGRAPH_BREAK)}), (text, i) -> {scored})"
-    label = best_class("p.logits")
-    is_notice = f"{label} != {classes.index(NONE)} AND regexp_like(p.text, {quote(_WORD)})"
-
-    templates = f"{constant(model.templates, 'array<array<array<long>>>')}[{label}]"
-    share = "try_divide(size(array_intersect(present, template)), size(template))"
-    shares = f"transform({templates}, template -> {share})"
-    compared = struct(
+    paragraphs = f"transform(split(content, {quote(_PARAGRAPH_BREAK)}), (text, i) -> {scored})"
+    is_notice = f"{best_class('p.logits')} != {classes.index(NONE)} AND {matches('p.text', _WORD)}"
+
+    # Families do not compete, since a paragraph may grant several. Each has to beat the rest.
+    rivals = (str(label) for label, name in enumerate(classes) if name in (NONE, UNKNOWN))
+    odds = f"exp((p.logits[rival] - logit) / {calibration.temperature}D)"
+    against = f"array_remove(array({', '.join(rivals)}), label)"
+    similarity = _similarity(f"{constant(model.templates, _TEMPLATES_TYPE)}[label]")
+    may_be_listed = f"chance >= {calibration.threshold}D OR logit = array_max(p.logits)"
+    judged = struct(
         paragraph="p.number",
         text="p.text",
-        predicted=f"{text_array(classes)}[{label}]",
-        probability=model.calibration.confidence("p.logits"),
-        similarity=let("present", _ngrams("p.text"), f"coalesce(array_max({shares}), 0D)"),
-    )
-    predictions = f"transform(filter({paragraphs}, p -> {is_notice}), p -> {compared})"
-
-    is_sure = f"n.probability >= {model.calibration.threshold}D"
-    is_similar = f"n.similarity >= {min_similarity}D"
-    fields = ("paragraph", "text", "predicted", "probability", "similarity")
-    notice = struct(
-        **{name: f"n.{name}" for name in fields},
-        family=f"IF({is_sure} AND {is_similar}, n.predicted, {quote(UNKNOWN)})",
+        predicted=f"{text_array(classes)}[label]",
+        probability="chance",
+        similarity=f"IF({may_be_listed}, {similarity}, 0D)",
     )
-    return f"transform({predictions}, n -> {notice})"
+    chance = f"1 / aggregate({against}, 1D, (total, rival) -> total + {odds})"
+    candidate = let("chance", chance, judged)
+    present = f"array_distinct({_ngrams('p.text')})"
+    candidates = let("present", present, f"transform(p.logits, (logit, label) -> {candidate})")
+
+    def as_notices(chosen: Sql, family: Sql) -> Sql:
+        fields = ("paragraph", "text", "predicted", "probability", "similarity")
+        notice = struct(**{name: f"c.{name}" for name in fields}, family=family)
+        return f"transform({chosen}, c -> {notice})"
+
+    passes = f"c.probability >= {calibration.threshold}D AND c.similarity >= {min_similarity}D"
+    confirmed = as_notices(f"filter(candidates, c -> {passes})", "c.predicted")
+    likeliest = as_notices(f"array(candidates[{best_class('p.logits')}])", quote(UNKNOWN))
+    choice = f"IF(exists(candidates, c -> {passes}), {confirmed}, {likeliest})"
+    of_paragraph = let("candidates", candidates, choice)
+    return f"flatten(transform(filter({paragraphs}, p -> {is_notice}), p -> {of_paragraph}))"
+
+
+def _similarity(templates: Sql) -> Sql:
+    """The largest share of a template's wording among the n-grams ``present``, given its name.
+
+    A title needs no wording, so it also counts how much of the paragraph the name and one more
+    word take up.
+    """
+    wording = "try_divide(size(array_intersect(t.wording, present)), size(t.wording))"
+    share = f"greatest({wording}, IF(size(t.name) > 1, (size(t.name) + 2) / size(present), 0D))"
+    named = f"filter({templates}, t -> forall(t.name, ngram -> array_contains(present, ngram)))"
+    return f"least(coalesce(array_max(transform({named}, t -> {share})), 0D), 1D)"
 
 
 def _ngrams(text: Sql) -> Sql:
@@ -188,8 +219,7 @@ def _fit(sample: Sequence[tuple[str, list[int]]], training: Training) -> Classif
     """
     classes = (NONE, *sorted({family for family, _ in sample} - {NONE}))
     counts = Counter(ngram for _, ngrams in sample for ngram in ngrams)
-    frequent = counts.most_common(training.max_features)
-    ngrams = tuple(ngram for ngram, n in frequent if n >= training.min_feature_paragraphs)
+    ngrams = tuple(ngram for ngram, n in counts.items() if n >= training.min_feature_paragraphs)
     row_of = {ngram: row for row, ngram in enumerate(ngrams)}
     labels = [classes.index(family) for family, _ in sample]
     features = [
