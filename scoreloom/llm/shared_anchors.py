@@ -1,6 +1,6 @@
 """Finding the anchors that occur in more than one document. Only around them can text repeat.
 
-There is one anchor for about every 14 bytes, too many to be rows of their own. So each pack counts
+There is one anchor for about every 10 bytes, too many to be rows of their own. So each pack counts
 its own anchors, the counts travel in bundles by hash bucket, and each bucket answers the packs.
 """
 

@@ -5,46 +5,42 @@ problem is first split into independent ones of bounded size, without losing a m
 
 1. Every window gets an anchor that depends on its bytes alone (``text_packs``).
 2. Fragments whose anchor no other document has cannot repeat (``shared_anchors``).
-3. The others go to a bucket by anchor, so all copies of a window meet in one bucket. Fragments that
-   are equal as a whole count as one string there, which belongs to the first of their documents.
-4. Each bucket merges the Burrows-Wheeler transforms of its shards. The intervals of suffixes with a
-   common window tell the first document of every window (``bwt``).
+3. The others are joined into stretches, and those with the same smallest anchor share a bucket. It
+   merges the Burrows-Wheeler transforms of its shards, and the intervals of suffixes with a common
+   window tell which windows came later (``passage_search``, ``bwt``). That settles long copies.
+4. The first copy of a window is never settled that way. So the fragments that are still open go to
+   a bucket by their own anchor, where every open copy meets the first, and are merged again.
 5. The windows that came later go back to their documents as byte ranges, and are cut out.
+
+Strings that are equal within one pack travel as one. Every match between packs comes from a merge.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from scoreloom.llm import bwt
-from scoreloom.llm.arrays import (
-    binary_array,
-    chunks,
-    lengths_of,
-    list_array,
-    offsets_of,
-    opens_run,
-    run_starts,
-    spread,
-)
+from scoreloom.llm.arrays import binary_array, chunks, list_array, offsets_of, opens_run
 from scoreloom.llm.frames import checkpoint
+from scoreloom.llm.passage_search import RESULT_SCHEMA, Searched, search_bucket
 from scoreloom.llm.shared_anchors import shared_anchors
 from scoreloom.llm.text_packs import WORD_BYTES, Fragments, Pack, store_packs, unpack
 from scoreloom.operators.relational import aggregate, extend, project, stack_up
-from scoreloom.operators.skew import HotKeys
 from scoreloom.runtime.workers import Batches, map_batches
 
 _AFTER_ALL_IDS = np.iinfo(np.int64).max
+_TEXT_BYTES_PER_TASK = 32 << 20
 
-_FRAGMENT_SCHEMA = (
-    "pack_id long, anchor long, fragment binary, first_doc long, "
-    "first_starts array<int>, later_starts array<int>"
+_STRING = ("pack_id", "starts", "route", "content", "first_doc")
+_STRING_SCHEMA = (
+    "form string, pack_id long, route long, content binary, first_doc long, "
+    "starts array<int>, later_starts array<int>"
 )
-_RANGE_SCHEMA = "pack_id long, starts array<int>, lengths array<int>"
 _RESULT_SCHEMA = (
     "doc_id long, n_bytes long, n_removed long, "
     "removed array<struct<start: long, end: long>>, kept binary"
@@ -55,14 +51,13 @@ _RESULT_SCHEMA = (
 class Sizes:
     """How the work is cut up. None of this changes the result.
 
-    The buckets are searched in ``waves``, so that only a part of the fragments is in a shuffle.
+    An anchor is hot if it has over ``hot_fragments``. Its windows then travel one by one.
     """
 
     pack_bytes: int = 2 << 20
     text_bytes_per_anchor_bucket: int = 4 << 20
-    fragments_per_bucket: int = 20_000
+    bucket_bytes: int = 1 << 20
     hot_fragments: int = 20_000
-    waves: int = 2
 
 
 def remove_repeated_passages(
@@ -81,10 +76,13 @@ def remove_repeated_passages(
         raise ValueError(f"a window has at least {WORD_BYTES} bytes")
     packs = store_packs(docs, sizes.pack_bytes)
     n_buckets = _count_buckets(packs, "n_bytes", sizes.text_bytes_per_anchor_bucket)
+    n_tasks = _count_buckets(packs, "n_bytes", _TEXT_BYTES_PER_TASK)
     anchored = packs.join(shared_anchors(packs, window, n_buckets, sizes.hot_fragments), "pack_id")
-    fragments = map_batches(anchored, partial(_shared_fragments, window=window), _FRAGMENT_SCHEMA)
-    ranges = _repeated_ranges(checkpoint(fragments, "fragments"), window, sizes)
-    return map_batches(packs.join(ranges, "pack_id", "left"), _cut_out, _RESULT_SCHEMA)
+    extract = partial(_shared_strings, window=window)
+    strings = map_batches(anchored.repartition(n_tasks), extract, _STRING_SCHEMA)
+    ranges = _repeated_ranges(checkpoint(strings, "shared_strings"), window, sizes)
+    with_ranges = packs.join(ranges, "pack_id", "left").repartition(n_tasks)
+    return map_batches(with_ranges, _cut_out, _RESULT_SCHEMA)
 
 
 def _count_buckets(rows: DataFrame, size: str, bucket_size: int) -> int:
@@ -92,144 +90,94 @@ def _count_buckets(rows: DataFrame, size: str, bucket_size: int) -> int:
     return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(total / bucket_size))
 
 
-def _shared_fragments(batches: Batches, window: int) -> Batches:
-    """The fragments that may repeat. Those of hot anchors are cut into single windows."""
+def _shared_strings(batches: Batches, window: int) -> Batches:
+    """What may repeat: stretches, lone fragments, and the single windows of hot anchors."""
     for pack, (shared, hot) in unpack(batches, "shared", "hot"):
         fragments = pack.fragments(window)
         fragments = fragments.where(np.isin(fragments.anchors, shared))
-        fragments = fragments.cut(np.where(np.isin(fragments.anchors, hot), 1, window))
-        for some in chunks(fragments.n_windows + window - 1, limit=4 << 20):
-            yield _distinct_fragments(pack, fragments.where(some), hot, window)
-
-
-def _distinct_fragments(
-    pack: Pack, fragments: Fragments, hot: np.ndarray, window: int
-) -> pa.RecordBatch:
-    """One row for equal fragments, with their starts in their first document and in later ones."""
-    lengths = fragments.n_windows + window - 1
-    texts = binary_array(pack.content[spread(fragments.starts, lengths)], offsets_of(lengths))
-    doc_ids = pack.doc_ids.fill_null(_AFTER_ALL_IDS).to_numpy()[pack.rows_at(fragments.starts)]
-    distinct, codes, first_docs = _collapse(texts, doc_ids)
-    anchors = np.empty(len(distinct), np.int64)
-    anchors[codes] = fragments.anchors
+        is_hot = np.isin(fragments.anchors, hot)
+        stretches, n_fragments = fragments.where(~is_hot).stretches()
+        forms = dict(
+            stretch=stretches.where(n_fragments > 1),
+            fragment=stretches.where(n_fragments == 1),
+            window=fragments.where(is_hot).cut(1),
+        )
+        for form, strings in forms.items():
+            for some in chunks(strings.n_windows + window - 1, limit=4 << 20):
+                yield _distinct_strings(pack, strings.where(some), form, window)
+
+
+def _distinct_strings(pack: Pack, strings: Fragments, form: str, window: int) -> pa.RecordBatch:
+    """One row for equal strings, with their starts in their first document and in later ones."""
+    encoded = pack.bytes_of(strings, window).dictionary_encode()
+    codes, size = encoded.indices.to_numpy(), len(encoded.dictionary)
+    doc_ids = pack.doc_ids.fill_null(_AFTER_ALL_IDS).to_numpy()[pack.rows_at(strings.starts)]
+    first_docs, anchors = np.full((2, size), _AFTER_ALL_IDS)
+    np.minimum.at(first_docs, codes, doc_ids)
+    anchors[codes] = strings.anchors
 
     def starts_where(chosen: np.ndarray) -> pa.ListArray:
-        starts = fragments.starts[chosen][np.argsort(codes[chosen], kind="stable")]
-        counts = np.bincount(codes[chosen], minlength=len(distinct))
+        starts = strings.starts[chosen][np.argsort(codes[chosen], kind="stable")]
+        counts = np.bincount(codes[chosen], minlength=size)
         return list_array(starts.astype(np.int32), offsets_of(counts))
 
     columns = dict(
-        pack_id=np.full(len(distinct), pack.pack_id),
-        anchor=pa.array(anchors, mask=np.isin(anchors, hot)),
-        fragment=distinct,
+        form=pa.repeat(form, size),
+        pack_id=np.full(size, pack.pack_id),
+        route=anchors,
+        content=encoded.dictionary,
         first_doc=first_docs,
-        first_starts=starts_where(doc_ids == first_docs[codes]),
+        starts=starts_where(doc_ids == first_docs[codes]),
         later_starts=starts_where(doc_ids > first_docs[codes]),
     )
     return pa.record_batch(columns)
 
 
-def _collapse(texts: pa.Array, doc_ids: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct texts, which of them each text is, and the smallest id of each."""
-    encoded = texts.dictionary_encode()
-    codes = encoded.indices.to_numpy()
-    smallest = np.full(len(encoded.dictionary), _AFTER_ALL_IDS)
-    np.minimum.at(smallest, codes, doc_ids)
-    return encoded.dictionary, codes, smallest
-
-
-def _repeated_ranges(fragments: DataFrame, window: int, sizes: Sizes) -> DataFrame:
+def _repeated_ranges(strings: DataFrame, window: int, sizes: Sizes) -> DataFrame:
     """For each pack that loses anything: the ``starts`` and ``lengths`` of the ranges to cut."""
-
-    def search(bucket: pa.Table) -> pa.Table:
-        return _search_bucket(bucket, window)
-
-    n_buckets = _count_buckets(fragments, "1", sizes.fragments_per_bucket)
-    routed = extend(_routed(fragments.drop("later_starts")), bucket=f"pmod(route, {n_buckets})")
-    found = []
-    for wave in range(sizes.waves):
-        buckets = routed.where(f"bucket % {sizes.waves} = {wave}").drop("anchor").groupBy("bucket")
-        found.append(checkpoint(buckets.applyInArrow(search, _RANGE_SCHEMA), "repeated_ranges"))
-    # A fragment went to the index for its first document in a pack. In the others it is a repeat.
-    collapsed = project(
-        fragments.where("size(later_starts) > 0"),
-        "pack_id",
-        starts="later_starts",
-        lengths="array_repeat(length(fragment), size(later_starts))",
-    )
-    parts = aggregate(
-        stack_up(*found, collapsed), ["pack_id"], parts="collect_list(struct(starts, lengths))"
-    )
+    # A string goes to the index for its first document in a pack. In the others it is a repeat.
+    found = [
+        project(
+            strings.where("size(later_starts) > 0"),
+            "pack_id",
+            starts="later_starts",
+            lengths="array_repeat(length(content), size(later_starts))",
+        )
+    ]
+
+    def search(rows: DataFrame, **options) -> DataFrame:
+        """Note the ranges that one pass finds, and return the strings that it leaves open."""
+        searched = _in_buckets(rows, sizes, partial(search_bucket, window=window, **options))
+        found.append(searched.where("route IS NULL").select("pack_id", "starts", "lengths"))
+        return searched.where("route IS NOT NULL")
+
+    stretches = strings.where("form = 'stretch'")
+    fragments = search(stretches, still_open=Searched.open_fragments, max_bytes=sizes.bucket_bytes)
+
+    # A window that is in more packs than a bucket holds is searched in heats, whose winners go on.
+    windows = extend(strings.where("form = 'window'"), route="xxhash64(content)")
+    copies = aggregate(windows, ["route"], n="count(*)")
+    n_heats = aggregate(copies, [], n="coalesce(max(n), 0)").first().n
+    while (n_heats := math.ceil(n_heats / max(2, sizes.bucket_bytes // window))) > 1:
+        heats = extend(windows, route=f"xxhash64(route, pmod(xxhash64(pack_id), {n_heats}))")
+        windows = extend(search(heats, still_open=Searched.open_windows), route="xxhash64(content)")
+
+    search(stack_up(strings.where("form = 'fragment'"), fragments, windows))
+    parts = aggregate(stack_up(*found), ["pack_id"], parts="collect_list(struct(starts, lengths))")
     lists = {name: f"flatten(parts.{name})" for name in ("starts", "lengths")}
     return project(parts, "pack_id", **lists)
 
 
-def _routed(fragments: DataFrame) -> DataFrame:
-    """Add ``route``, the hash that picks a bucket, and ``owner``, an earlier id if one is known.
-
-    The single windows of a hot anchor would overfill a bucket. They learn their first document from
-    an aggregation, and may then go anywhere.
-    """
-    anchored = extend(fragments.where("anchor IS NOT NULL"), route="xxhash64(anchor)")
-    windows = checkpoint(fragments.where("anchor IS NULL"), "hot_windows")
-    if windows.isEmpty():
-        return extend(anchored, owner="bigint(NULL)")
-    owners = aggregate(windows, ["fragment"], owner="min(first_doc)", copies="count(*)")
-    owners = checkpoint(owners, "window_owners")
-    hot_keys = HotKeys.of_lookup(owners, ["fragment"], matches="copies")
-    owned = hot_keys.lookup(windows, owners.drop("copies"), row_key=["pack_id"])
-    scattered = extend(owned, route="xxhash64(fragment, pack_id)")
-    return anchored.unionByName(scattered, allowMissingColumns=True)
-
-
-def _search_bucket(bucket: pa.Table, window: int) -> pa.Table:
-    """The ranges of a bucket's fragments that are covered by windows of earlier documents."""
-    doc_ids = bucket["first_doc"].to_numpy()
-    known_owners = np.minimum(doc_ids, bucket["owner"].fill_null(_AFTER_ALL_IDS).to_numpy())
-    distinct, codes, first_docs = _collapse(bucket["fragment"].combine_chunks(), known_owners)
-    lengths, routes = lengths_of(distinct), np.empty(len(distinct), np.int64)
-    routes[codes] = bucket["route"].to_numpy()
-    owners = _window_owners(distinct, routes, first_docs, window)
-
-    n_windows = lengths[codes] - window + 1
-    rows, shifts = np.repeat(np.arange(len(codes)), n_windows), spread(0, n_windows)
-    is_repeat = owners[offsets_of(lengths)[codes][rows] + shifts] < doc_ids[rows]
-    runs = np.flatnonzero(opens_run(is_repeat) | (shifts == 0))
-    run_bytes = np.diff(runs, append=len(rows))[is_repeat[runs]] + window - 1
-    runs = runs[is_repeat[runs]]
-
-    pack_ids = bucket["pack_id"].to_numpy()[rows[runs]]
-    order = np.argsort(pack_ids)
-    runs, run_bytes, pack_ids = runs[order], run_bytes[order], pack_ids[order]
-    places = bucket["first_starts"].combine_chunks().take(rows[runs])
-    n_places = lengths_of(places)
-    starts = places.flatten().to_numpy() + np.repeat(shifts[runs], n_places)
-    firsts = run_starts(pack_ids)
-    offsets = offsets_of(n_places)[np.append(firsts, len(runs))]
-    columns = dict(
-        pack_id=pack_ids[firsts],
-        starts=list_array(starts.astype(np.int32), offsets),
-        lengths=list_array(np.repeat(run_bytes, n_places).astype(np.int32), offsets),
-    )
-    return pa.table(columns)
-
-
-def _window_owners(
-    fragments: pa.Array, routes: np.ndarray, first_docs: np.ndarray, window: int
-) -> np.ndarray:
-    """For each byte of some distinct fragments, the first document of the window that starts there.
+def _in_buckets(
+    strings: DataFrame, sizes: Sizes, search: Callable[[pa.Table], pa.Table]
+) -> DataFrame:
+    def search_one(bucket: pa.Table) -> pa.Table:
+        return search(bucket.select(_STRING))
 
-    A fragment that is the only one of its anchor shares no window, and need not be indexed.
-    """
-    lengths = lengths_of(fragments)
-    _, groups, group_sizes = np.unique(routes, return_inverse=True, return_counts=True)
-    has_rivals = group_sizes[groups] > 1
-    owners, indexed = np.repeat(first_docs, lengths), np.repeat(has_rivals, lengths)
-    if has_rivals.any():
-        content = np.frombuffer(fragments.buffers()[2], np.uint8, len(owners))[indexed]
-        rivals = (lengths[has_rivals], first_docs[has_rivals])
-        owners[indexed] = bwt.smallest_owners(content, *rivals, window)
-    return owners
+    n_buckets = _count_buckets(strings, "length(content)", sizes.bucket_bytes)
+    routed = project(strings, *_STRING, bucket=f"pmod(xxhash64(route), {n_buckets})")
+    searched = routed.groupBy("bucket").applyInArrow(search_one, from_arrow_schema(RESULT_SCHEMA))
+    return checkpoint(searched, "searched_strings")
 
 
 def _cut_out(batches: Batches) -> Batches:

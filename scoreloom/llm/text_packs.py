@@ -1,10 +1,14 @@
-"""Packs, which hold a few megabytes of documents in one row, and their anchored fragments.
+"""Packs, which hold a few megabytes of documents each, and their anchored fragments.
 
 The *anchor* of a window of bytes is the smallest hash among its shorter substrings, as in the
 winnowing of Schleimer, Wilkerson and Aiken (2003). Equal windows have equal anchors wherever they
 stand. A *fragment* is a run of consecutive windows of one document that have the same anchor.
+
+Packs are written once, as Arrow files in the shared folder. A task that is handed a pack's row
+reads it from there, so joining packs with what was found in them shuffles no text.
 """
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -13,14 +17,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from scoreloom.llm.arrays import chunks, lengths_of, list_array, offsets_of, run_starts, spread
+from scoreloom.llm.arrays import binary_array, chunks, lengths_of, offsets_of, run_starts, spread
 from scoreloom.llm.frames import TEXT_BYTES, checkpoint
 from scoreloom.operators.relational import extend, project
-from scoreloom.runtime.workers import Batches, map_batches
+from scoreloom.runtime import folders
+from scoreloom.runtime.scratch import scratch_folder
+from scoreloom.runtime.workers import Batches, map_batches, open_folder
 
 WORD_BYTES = 8
 
 _WINDOWS_AT_ONCE = 1 << 15
+_FRAGMENTS_PER_STRETCH = 32
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -43,6 +50,19 @@ class Fragments(NamedTuple):
         n_windows = np.minimum(self.n_windows[whole] - skipped, max_windows[whole])
         return Fragments(self.anchors[whole], self.starts[whole] + skipped, n_windows)
 
+    def stretches(self) -> tuple["Fragments", np.ndarray]:
+        """Runs of adjoining fragments, each under its smallest anchor, and their fragment counts.
+
+        The anchors decide where a long run is cut, so copies of a passage are mostly cut alike.
+        """
+        opens = self.starts != np.roll(self.starts + self.n_windows, 1)
+        opens |= (self.anchors >> 24) % _FRAGMENTS_PER_STRETCH == 0
+        places = spread(0, np.diff(np.flatnonzero(opens), append=len(opens)))
+        firsts = np.flatnonzero(places % (4 * _FRAGMENTS_PER_STRETCH) == 0)
+        anchors = np.minimum.reduceat(self.anchors, firsts)
+        joined = Fragments(anchors, self.starts[firsts], np.add.reduceat(self.n_windows, firsts))
+        return joined, np.diff(firsts, append=len(opens))
+
 
 @dataclass(frozen=True)
 class Pack:
@@ -57,9 +77,13 @@ class Pack:
         """Which of the pack's documents each position lies in."""
         return np.searchsorted(self.offsets, positions, side="right") - 1
 
+    def bytes_of(self, fragments: Fragments, window: int) -> pa.BinaryArray:
+        lengths = fragments.n_windows + window - 1
+        return binary_array(self.content[spread(fragments.starts, lengths)], offsets_of(lengths))
+
     def fragments(self, window: int) -> Fragments:
         """Fragments that hold every window of every document exactly once."""
-        anchor_bytes = WORD_BYTES * max(1, window // (2 * WORD_BYTES))
+        anchor_bytes = WORD_BYTES * max(1, 2 * window // (3 * WORD_BYTES))
         changes, anchors = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for first in range(0, len(self.content) - window + 1, _WINDOWS_AT_ONCE):
             piece = self.content[first : first + _WINDOWS_AT_ONCE + window - 1]
@@ -81,39 +105,43 @@ class Pack:
 
 
 def store_packs(docs: DataFrame, pack_bytes: int) -> DataFrame:
-    """Pack all documents. Being stored, a pack keeps its id and content if an executor is lost."""
-
-    def pack(batches: Batches) -> Batches:
-        for batch in batches:
-            lengths = lengths_of(batch["content"])
-            for some in chunks(lengths, pack_bytes):
-                whole = np.array([0, some.stop - some.start])
-                content = b"".join(batch["content"][some].to_pylist())
-                columns = dict(
-                    doc_ids=list_array(batch["doc_id"][some], whole),
-                    doc_bytes=list_array(lengths[some].astype(np.int32), whole),
-                    content=[content],
-                    n_bytes=[len(content)],
-                )
-                yield pa.record_batch(columns)
+    """Pack all documents, and list the packs. Each attempt of a task writes a file of its own."""
+    folder = folders.uri(docs.sparkSession, scratch_folder(docs.sparkSession, "packs"))
+
+    def write(batches: Batches) -> Batches:
+        files, name, sizes = open_folder(folder), uuid.uuid4().hex, []
+        files.base_fs.create_dir(files.base_path)
+        schema = pa.schema(dict(doc_id=pa.int64(), content=pa.binary()))
+        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        with (
+            files.open_output_stream(name) as stream,
+            pa.ipc.new_file(stream, schema, options=options) as writer,
+        ):
+            for batch in batches:
+                lengths = lengths_of(batch["content"])
+                for some in chunks(lengths, pack_bytes):
+                    writer.write_batch(batch[some].cast(schema))
+                    sizes.append(int(lengths[some].sum()))
+        for number, size in enumerate(sizes):
+            yield pa.record_batch(dict(file=[f"{folder}/{name}"], number=[number], n_bytes=[size]))
 
     texts = project(docs, doc_id="bigint(doc_id)", content=TEXT_BYTES)
-    schema = "doc_ids array<long>, doc_bytes array<int>, content binary, n_bytes long"
-    packs = extend(map_batches(texts, pack, schema), pack_id="monotonically_increasing_id()")
-    return checkpoint(packs, "text_packs")
+    packs = map_batches(texts, write, "file string, number long, n_bytes long")
+    return checkpoint(extend(packs, pack_id="monotonically_increasing_id()"), "text_packs")
 
 
 def unpack(batches: Batches, *lists: str) -> Iterator[tuple[Pack, list[np.ndarray]]]:
-    """The packs in some batches, each with the values of further list columns of its row."""
-    for batch in batches:
-        for row in range(len(batch)):
-            pack = Pack(
-                batch["pack_id"][row].as_py(),
-                batch["doc_ids"][row].values,
-                offsets_of(batch["doc_bytes"][row].values.to_numpy()),
-                np.frombuffer(batch["content"][row].as_buffer(), np.uint8),
-            )
-            yield pack, [batch[name].slice(row, 1).flatten().to_numpy() for name in lists]
+    """The packs that some batches list, each with the values of further list columns of its row."""
+    for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+        [listed] = row.select(["pack_id", "file", "number"]).to_pylist()
+        folder, _, name = listed["file"].rpartition("/")
+        with open_folder(folder).open_input_file(name) as file:
+            reader = pa.ipc.open_file(file, options=pa.ipc.IpcReadOptions(use_threads=False))
+            doc_ids, texts = reader.get_batch(listed["number"]).columns
+        offsets = offsets_of(lengths_of(texts))
+        content = np.frombuffer(texts.buffers()[2], np.uint8, offsets[-1])
+        pack = Pack(listed["pack_id"], doc_ids, offsets, content)
+        yield pack, [row[column].flatten().to_numpy() for column in lists]
 
 
 def _hashes(content: np.ndarray, n_bytes: int) -> np.ndarray:

@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 
 from scoreloom.llm import bwt, jobs
 from scoreloom.llm.arrays import offsets_of
+from scoreloom.llm.passage_search import Searched, search_bucket
 from scoreloom.llm.shared_anchors import anchor_counts, answer_packs, bundle
 from scoreloom.llm.substring_dedup import Sizes, remove_repeated_passages
 from scoreloom.llm.text_packs import Pack
@@ -122,7 +123,7 @@ def test_answering_hot_anchors_early_changes_no_answer():
 
 @pytest.mark.parametrize(
     "sizes",
-    [Sizes(), Sizes(300, 20_000, 500, hot_fragments=5), Sizes(1, hot_fragments=0)],
+    [Sizes(), Sizes(300, 20_000, 30_000, hot_fragments=5), Sizes(1, hot_fragments=0)],
     ids=["large pieces", "small pieces", "every anchor hot"],
 )
 def test_odd_documents_match_brute_force(spark, sizes):
@@ -130,6 +131,32 @@ def test_odd_documents_match_brute_force(spark, sizes):
     assert results(removed) == Counter(by_brute_force(ROWS))
 
 
+def test_whole_copies_in_different_shards_are_found_by_the_merge(monkeypatch):
+    text = LONG[:20_000].encode()
+    starts = pa.array([[0], [7]], pa.list_(pa.int32()))
+    copies = dict(pack_id=[1, 2], starts=starts, route=[0, 0], content=[text] * 2, first_doc=[1, 2])
+
+    def outcome():
+        rows = search_bucket(pa.table(copies), 50, Searched.open_fragments).to_pylist()
+        ranges = [(row["pack_id"], row["starts"], row["lengths"]) for row in rows if row["lengths"]]
+        return ranges, {row["first_doc"] for row in rows if row["content"]}
+
+    def side_by_side(transforms, depth):
+        size = sum(map(len, transforms))
+        return bwt.Merged(np.arange(size), np.zeros(size, int))
+
+    assert outcome() == ([(2, [7], [len(text)])], {1})
+    monkeypatch.setattr(bwt, "merge", side_by_side)
+    assert outcome() == ([], {1, 2})
+
+
+def test_a_line_in_more_packs_than_a_bucket_holds_is_settled_in_heats(spark):
+    rows = [(number // 2, f"{number % 7} {LINE}") for number in range(60, 0, -1)]
+    sizes = Sizes(pack_bytes=1, bucket_bytes=350, hot_fragments=10)
+    removed = remove_repeated_passages(documents(spark, rows), 50, sizes)
+    assert results(removed) == Counter(by_brute_force(rows))
+
+
 @pytest.mark.parametrize("window", [8, 17])
 def test_dense_repeats_match_brute_force(session_with, window):
     spark = session_with({"spark.sql.autoBroadcastJoinThreshold": "-1"})
