@@ -39,7 +39,7 @@ def read_file(content: Sql) -> Sql:
     stand_in = f"IF({opens_object(content)}, IF({fits}, {abridged(content)}, NULL), 'null')"
     shortened = struct(document=let("stand_in", stand_in, parse("stand_in")), is_abridged="true")
     as_parsed = struct(document="whole", is_abridged="false")
-    choice = f"IF(whole IS NULL AND {_is_long_and_valid(content)}, {shortened}, {as_parsed})"
+    choice = f"IF(whole IS NULL AND {is_valid(content)}, {shortened}, {as_parsed})"
     sealed = read_strictly(_sealed(content), "array<variant>", maxNestingDepth=_NAMEABLE_LEVELS)
     intact = f"{get('get(sealed, 1)', '$', 'string')} = {_seal(content)}"
     return let("whole", let("sealed", sealed, f"IF({intact}, sealed[0], NULL)"), choice)
@@ -58,7 +58,7 @@ def read_members(content: Sql) -> Sql:
 
     of_stand_in = described(_members("stand_in", "string"), "stand_in", True)
     shortened = let("stand_in", abridged(content), of_stand_in)
-    is_too_much = f"whole IS NULL AND {opens_object(content)} AND {_is_long_and_valid(content)}"
+    is_too_much = f"whole IS NULL AND {opens_object(content)} AND {is_valid(content)}"
     choice = f"IF({is_too_much}, {shortened}, {described('whole', content, False)})"
     return let("whole", _members(content, "string"), choice)
 
@@ -68,10 +68,6 @@ def refusal(name: Sql) -> Sql:
     return f"raise_error(concat({name}, {quote(f' is valid, but {OVERSIZE}')}))"
 
 
-def _is_long_and_valid(text: Sql) -> Sql:
-    return f"octet_length({text}) > {_ALWAYS_PARSABLE_BYTES} AND {is_valid(text)}"
-
-
 def _members(text: Sql, value_type: str) -> Sql:
     seal = _seal(text)
     sealed = f"""concat('[', {text}, ',{{"', {seal}, '":null}}]')"""

@@ -174,8 +174,8 @@ def test_no_key_is_too_long_and_no_nesting_too_deep_to_be_judged(spark):
         (f'{{"{LONG_KEY}": 01}}', "read_error"),
         (DEEP.replace("[]", "[}"), "read_error"),
         (DEEP + DEEP, "read_error"),
-        ("[" * 1001 + "]" * 1001, "not_a_dict"),
-        ("[" * 10**6 + "]" * 10**6, "not_a_dict"),
+        *(("[" * depth + "]" * depth, "not_a_dict") for depth in (63, 64, 65, 1001, 10**6)),
+        ('{"a":' * 70 + "0" + "}" * 70, "validation_error"),
         (f'[{{"{LONG_KEY}": 1}}]', "not_a_dict"),
         (f'{{"evaluation_id": {DEEP}}}', "validation_error"),
         (json.dumps(document() | {LONG_KEY: 1}), "validation_error"),
