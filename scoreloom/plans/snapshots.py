@@ -13,7 +13,7 @@ from scoreloom.errors import SnapshotError
 from scoreloom.functions import ids
 from scoreloom.functions.sql import Sql, quote
 from scoreloom.operators.relational import extend
-from scoreloom.runtime import folders
+from scoreloom.runtime import commits, folders
 from scoreloom.sinks import tables
 
 # Raised whenever the layout or the meaning of a snapshot's outputs changes.
@@ -118,13 +118,17 @@ class Snapshot:
 
     @classmethod
     def find(cls, spark: SparkSession, root: str, snapshot_id: str | None = None) -> "Snapshot":
-        """The existing snapshot with the given id, by default the newest."""
+        """The existing snapshot with the given id, by default the newest.
+
+        A published folder exists only once its first copy is committed.
+        """
         names = [name for name in folders.subfolders(spark, root) if _FOLDER_FORM.fullmatch(name)]
         if snapshot_id is not None:
             names = [name for name in names if name == SnapshotId.parse(snapshot_id).folder_name]
-        if not names:
-            raise SnapshotError(f"{root} holds no snapshot {snapshot_id or ''}".rstrip())
-        return cls(spark, root, SnapshotId.parse(names[-1]))
+        for name in reversed(names):
+            if commits.pinned_writes(spark, folders.join(root, name)) != frozenset():
+                return cls(spark, root, SnapshotId.parse(name))
+        raise SnapshotError(f"{root} holds no snapshot {snapshot_id or ''}".rstrip())
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> "Snapshot":

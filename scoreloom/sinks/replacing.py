@@ -18,6 +18,7 @@ from scoreloom.sinks import transfers
 
 INCOMING = "_incoming"
 SUPERSEDED = "_superseded"
+_UNFINISHED = "_temporary"
 
 Write = Callable[[str], None]
 
@@ -45,7 +46,8 @@ def replace_in_place(
     expected, old = _write_ids(incoming or ()), commits.pinned_writes(spark, location)
     present = transfers.file_paths(spark, location)
     if old is None:
-        old = _write_ids(filter(is_finished, present))
+        has_died = "_SUCCESS" not in present and any(p.startswith(_UNFINISHED) for p in present)
+        old = _write_ids([] if has_died else filter(is_finished, present))
         commits.pin(spark, location, old)
     if _write_ids(present) - old - expected:
         _retire_all_but(spark, location, old | expected)
@@ -91,7 +93,7 @@ def superseded_copies(spark: SparkSession, folder: str, keep: int = 0) -> Iterat
 def is_finished(path: str) -> bool:
     """Whether a file is part of an output, and not a marker, a checksum or work in progress."""
     names = path.split("/")
-    return not any(name in ("_temporary", commits.COMMITS) or name[0] == "." for name in names)
+    return not any(name in (_UNFINISHED, commits.COMMITS) or name[0] == "." for name in names)
 
 
 def _write_ids(paths: Iterable[str]) -> frozenset[str]:
@@ -100,8 +102,10 @@ def _write_ids(paths: Iterable[str]) -> frozenset[str]:
 
 
 def _settle_on(spark: SparkSession, location: str, writes: Set[str]) -> None:
+    """A folder that has never been complete stays pinned to nothing."""
     _retire_all_but(spark, location, writes)
-    commits.settle(spark, location)
+    if writes:
+        commits.settle(spark, location)
 
 
 def _retire_all_but(spark: SparkSession, location: str, writes: Set[str]) -> None:

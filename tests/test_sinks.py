@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions import jsons
 from scoreloom.plans import publishing
+from scoreloom.plans.corpus import Corpus
 from scoreloom.plans.snapshots import Snapshot, SnapshotId
 from scoreloom.runtime import commits, folders
 from scoreloom.runtime.session import DOCUMENT_PART_BYTES, HOT_GROUP_ROWS
@@ -21,6 +22,7 @@ from tests.building import NO_BROADCASTS, frame
 from tests.comparing import read_entries, read_lines, rows_of
 
 ENTRY = "key string, items array<struct<text string>>"
+NO_MERGED_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 class Killed(BaseException):
@@ -50,8 +52,18 @@ def test_a_sorted_write_runs_its_plan_once_and_evenly(spark, tmp_path, has_narro
     assert len(parts) == 8 and max(map(len, parts)) < 1.5 * 40_000 / 8
 
 
+def test_the_payload_meets_the_facts_once(session_with, odd_dir, tmp_path):
+    spark = session_with(NO_MERGED_TASKS | NO_BROADCASTS)
+    corpus, joined = Corpus.open(spark, odd_dir), spark.sparkContext.accumulator(0)
+    watched = F.udf(lambda prompt, score: joined.add(1) or prompt)("prompt_template", "score")
+    rows = corpus.fact_table.withColumn("prompt_template", watched)
+    snapshot = Snapshot(spark, str(tmp_path), SnapshotId.now())
+    written = snapshot.write("fact_table", rows, keys_from=corpus.facts)
+    assert joined.value == written.count() and len(written.inputFiles()) == 8
+
+
 def test_ranges_of_unrelated_keys_still_sort(session_with):
-    spark = session_with({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    spark = session_with(NO_MERGED_TASKS)
     ranges = KeyRanges.measure(frame(spark, key=["it's", '"\\', "é", "${x}", None]), ["key"])
     rows = frame(spark, key=["😀", None, "", "￿", "j", "é", "it's"])
     found = [row.key for row in ranges.sort(rows).collect()]
@@ -195,12 +207,13 @@ def test_latest_is_one_whole_snapshot_wherever_publishing_dies(
         return snapshot.root
 
     older, newer, seen = warehouse("2026-06-30", 0), warehouse("2026-07-01", 10), []
-    for step in count(4):
+    for step in count(1):
         target = tmp_path / f"public-{step}"
         latest = target / publishing.LATEST
         publishing.publish(spark, older, str(target))
         was_killed = until_killed(lambda: publishing.publish(spark, newer, str(target)), step)
         seen.append([ids_in(read_table(spark, str(latest), name)) for name in ("a", "nested/b")])
+        assert Snapshot.find(spark, str(target)).id.time.month == (7 if step > 2 else 6)
 
         published = publishing.publish(spark, newer, str(target))
         for folder in (latest, target / published.id.folder_name):
@@ -209,7 +222,7 @@ def test_latest_is_one_whole_snapshot_wherever_publishing_dies(
         assert not (latest / "only/0.parquet").exists()
         if not was_killed:
             break
-    assert seen == [[[0, 1]] * 2] * 4 + [[[10, 11]] * 2] * 3
+    assert seen == [[[0, 1]] * 2] * 7 + [[[10, 11]] * 2] * 3
 
 
 def test_publishing_again_copies_only_what_has_changed(spark, tmp_path):
