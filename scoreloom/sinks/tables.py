@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scoreloom.runtime import folders
@@ -22,8 +23,6 @@ DOCUMENT_SUFFIX = ".json"
 
 # Spark's default would cut times to milliseconds.
 _JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"}
-# By default a line that does not fit its schema would quietly become a row of nulls.
-JSON_READING = {**_JSON_TIMES, "mode": "FAILFAST", "maxStringLen": 2**31 - 1}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -86,13 +85,23 @@ def write_document(
 
 
 def read_document(
-    spark: SparkSession, folder: str, name: str, schema: StructType | str, *inner: str
+    spark: SparkSession, folder: str, name: str, schema: StructType | str
 ) -> DataFrame:
-    """One row per line of a document, or of a folder ``inner`` that it holds."""
+    """The entries of a document of ``write_document``."""
+    return as_entries(read_lines(spark, folder, name), schema)
+
+
+def read_lines(spark: SparkSession, folder: str, name: str, *inner: str) -> DataFrame:
+    """Each committed line of a document, or of a folder ``inner`` that it holds, as ``text``."""
     path = document_path(folder, name)
 
     def read(reader: DataFrameReader) -> DataFrame:
-        typed = reader.schema(schema).options(**JSON_READING)
-        return typed.json(folders.escape_glob(folders.join(path, *inner)))
+        return reader.text(folders.escape_glob(folders.join(path, *inner))).toDF("text")
 
     return read_committed(spark, [path, folder], read)
+
+
+def as_entries(texts: DataFrame, schema: StructType | str, *keep: str) -> DataFrame:
+    """Parse each ``text``. One that does not fit the schema is an error, not a row of nulls."""
+    options = {**_JSON_TIMES, "mode": "FAILFAST", "maxStringLen": str(2**31 - 1)}
+    return texts.select(*keep, F.inline(F.array(F.from_json("text", schema, options))))

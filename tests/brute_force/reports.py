@@ -440,8 +440,8 @@ class Reports(Hierarchy):
             "unit_conflicts": len(built.unit_conflicts),
             "table_rows": {row["table_name"]: row["row_count"] for row in self.build_warehouse},
             "documents": {
-                **{name: f"{name}.json" for name in ("manifest", "benchmark_index")},
-                **{name: name for name in ("headline", "hierarchy", "comparison_index")},
+                "manifest": "manifest.json",
+                **{n: n for n in ("headline", "hierarchy", "comparison_index", "benchmark_index")},
             },
         }
         return [summary]

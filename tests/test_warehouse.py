@@ -19,6 +19,7 @@ from scoreloom.runtime.threads import concurrently
 from scoreloom.sinks.tables import write_table
 from scoreloom.sources.records import SourceChoice
 from tests import odd_corpus
+from tests.brute_force import Expected
 from tests.brute_force.basics import column, distinct, grouped, indexed, instant
 from tests.brute_force.views import CELL, EVAL
 from tests.building import alias, document, file, frame, record, result, write_inputs
@@ -209,13 +210,26 @@ def test_a_loaded_index_has_every_field_of_every_entry(spark, snapshot, index):
         assert name == "header" or len(list(written.glob("part-*"))) > 1
 
 
+def test_a_name_of_any_length_survives_loading(spark, tmp_path):
+    results = [result("漢" * 6000), result("quiz", metric="m" * 60_000), result()]
+    folder = write_inputs(tmp_path, eval_records=[record("data/s/1.json", document("1", results))])
+    loaded = indexes.load_index_documents(spark, folder, str(tmp_path))
+    expected = Expected(folder)
+    assert_rows_match(rows_of(loaded), expected.load_index_documents, ["section", "entry_key"])
+    index = index_documents.load_index(spark, str(tmp_path / FOLDER), "comparison_index")
+    evals = index.sections["by_model"].first().evals
+    routes = sorted(map(itemgetter("eval_route", "metric_route"), expected.comparison_index))
+    assert sorted((own, metric) for own in evals for metric in evals[own]) == routes
+
+
 def test_loading_an_index_from_the_command_line(snapshot, odd_expected, tmp_path, capsys):
     assert run("load-index", snapshot, "benchmark_index", "--output", tmp_path) == 0
-    names = indexed(odd_expected.composites_dim, "composite_slug")
+    composites = indexed(odd_expected.composites_dim, "composite_slug")
     entries = read_rows(tmp_path / "benchmarks.parquet")
     assert f"benchmarks: {len(entries)} entries" in capsys.readouterr().out
     for appearance in (appearance for entry in entries for appearance in entry["appearances"]):
-        assert appearance["composite_name"] == names[appearance["composite_slug"]]["composite_name"]
+        composite = composites[appearance["composite_slug"]]
+        assert agree(appearance["composite_name"], composite["composite_name"])
     assert run("load-index", tmp_path, "comparison_index") == 2
 
 
@@ -451,6 +465,12 @@ def test_new_aliases_reach_a_snapshot_without_its_records(spark, tmp_path, capsy
     assert column(models, "raw_model_ids") == [["Bird", "owl"]]
 
 
+def test_facts_alone_do_not_go_into_a_whole_snapshot(builds, odd_dir, tmp_path, capsys):
+    folders = ("--input", odd_dir, "--warehouse", builds / "unbroken", "--checkpoints", tmp_path)
+    assert run("build", *folders, "--snapshot-id", FOLDER, "--facts-only") == 2
+    assert "would outdate" in capsys.readouterr().err
+
+
 def test_a_half_rebuilt_snapshot_is_neither_published_nor_served(spark, builds, tmp_path, capsys):
     source, target = shutil.copytree(builds / "unbroken", tmp_path / "w"), tmp_path / "public"
     publish = ("publish", "--warehouse", source, "--target", target)
