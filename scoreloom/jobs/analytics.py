@@ -68,7 +68,7 @@ def backfill_score_history(
 def rank_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each cell the best and the worst rank that the reported error margins allow."""
     facts = Corpus.open(spark, data_dir, CELLS + MARGIN_INPUTS).facts
-    return rank_ranges(score_cells(facts, details=MARGIN_INPUTS))
+    return rank_ranges(store(score_cells(facts, details=MARGIN_INPUTS), "cells"))
 
 
 def model_strengths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,7 +94,7 @@ def fact_periods(staged: DataFrame, months: Months) -> DataFrame:
     It was one while it was usable and no later report of the same result was. So it can return,
     once such a report turns out to be a failed run.
     """
-    usable = store(_usable_periods(staged, months), "usable_periods")
+    usable = _usable_periods(staged, months)
     ordinary, hot = HotKeys.find(usable, ["report"]).split(usable)
     if hot is not None:
         # Of the reports with the same period only the latest ever counts, which leaves few.
@@ -128,7 +128,8 @@ def _usable_periods(staged: DataFrame, months: Months) -> DataFrame:
     arrived = store(arrived, "arrivals")
     shares = aggregate(arrived.where(IS_SHARE), _METRIC_KEY, until="min(since)")
     doubtful = lookup(arrived.where("is_doubtful"), shares, _METRIC_KEY).where("since < until")
-    return extend(arrived.where("NOT is_doubtful"), until=str(months.count)).unionByName(doubtful)
+    certain = extend(arrived.where("NOT is_doubtful"), until=str(months.count))
+    return certain.unionByName(store(doubtful, "doubtful_scores"))
 
 
 def _scores(periods: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ def benchmark_agreement(cells: DataFrame, primary_boards: DataFrame) -> DataFram
         ranked = ranking.numbered(shared, _PAIR_KEY, order, total="total", mean_rank="rank")
         # Twice the distance from the middle rank is a whole number, which keeps the sums exact.
         centred = extend(ranked, **{f"score_{side}": "2 * rank - total - 1"})
-        shared = centred.drop("position", "total", "rank")
+        shared = centred.where(f"total >= {MIN_SHARED_MODELS}").drop("position", "total", "rank")
         shared = store(shared, "half_ranked") if side == "a" else shared
     spreads = "sqrt(sum(score_a * score_a) * sum(score_b * score_b))"
     return aggregate(
@@ -75,7 +75,7 @@ def benchmark_agreement(cells: DataFrame, primary_boards: DataFrame) -> DataFram
         _PAIR_KEY,
         shared_models="count(*)",
         correlation=f"round(try_divide(sum(score_a * score_b), {spreads}), 9)",
-    ).where(f"shared_models >= {MIN_SHARED_MODELS}")
+    )
 
 
 def _primary_scores(cells: DataFrame, primary_boards: DataFrame) -> DataFrame:
