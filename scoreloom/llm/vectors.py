@@ -15,6 +15,7 @@ from scoreloom.runtime.workers import Batches, map_batches
 WHOLE_VECTOR = "IF(forall(vector, x -> x IS NOT NULL), CAST(vector AS array<bigint>), NULL)"
 
 _VALUES_AT_ONCE = 1 << 17
+_TOTAL = pa.decimal128(38, 0)
 
 
 def quantised(vector: Sql, steps: int) -> Sql:
@@ -72,13 +73,13 @@ def exact_totals(
         for term in terms(blocks):
             bound += magnitude(term)
             totals = with_room(totals, bound) + with_room(term, bound)
-        slots = np.flatnonzero(totals)
-        yield pa.record_batch(
-            dict(slot=slots, total=pa.array(totals[slots].tolist(), pa.decimal128(38, 0)))
-        )
+        for slots in np.array_split(np.flatnonzero(totals), size // _VALUES_AT_ONCE + 1):
+            values = pa.array(totals[slots], _TOTAL if totals.dtype == object else None)
+            yield pa.record_batch(dict(slot=slots, total=values.cast(_TOTAL)))
 
     partial_totals = map_batches(vectors.select("vector"), add_up, "slot long, total decimal(38,0)")
     found = aggregate(partial_totals, ["slot"], total="sum(total)").toArrow()
     totals = np.zeros(size, object)
-    totals[found["slot"].to_numpy()] = [int(total) for total in found["total"].to_pylist()]
+    for some in found.to_batches():
+        totals[some["slot"].to_numpy()] = [*map(int, some["total"].cast(pa.string()).to_pylist())]
     return totals

@@ -10,6 +10,7 @@ alone.
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from scoreloom.functions.sql import Sql
-from scoreloom.llm.arrays import list_array, with_mapped
+from scoreloom.llm.arrays import list_array, offsets_of, with_mapped
 from scoreloom.llm.frames import constant, unwrap, wrap
 from scoreloom.llm.vectors import (
     WHOLE_VECTOR,
@@ -87,16 +88,18 @@ def covariance(vectors: DataFrame, fill: int = 0) -> tuple[Mean, np.ndarray]:
     sums = exact_totals(usable, _column_sums, dimensions, dimensions, fill)
     mean = Mean(n, (sums // n).astype(np.int64), (sums % n).astype(np.int64), fill)
 
-    first, second = np.triu_indices(dimensions)
-    is_pair = first != second
-    squares = exact_totals(usable, partial(_squares, mean=mean), len(first), dimensions, fill)
-    # The squares are centred on the whole part of the mean. This takes out its fraction as well.
-    remainders = (mean.remainder[first] + mean.remainder[second] * is_pair).astype(object)
-    variances = n * squares - remainders**2
-    own = variances[~is_pair]
-    doubled = np.where(is_pair, variances - own[first] - own[second], 2 * variances)
-    entries = np.zeros((dimensions, dimensions))
-    entries[first, second] = entries[second, first] = doubled / (2 * n * n)
+    starts = offsets_of(np.arange(dimensions, 0, -1))
+    squares = exact_totals(usable, partial(_squares, mean=mean), starts[-1], dimensions, fill)
+    # The squares are centred on the whole part of the mean. This takes out its fraction as well,
+    # and leaves n² times each variance.
+    remainders = sums % n
+    own = n * squares[starts[:-1]] - remainders**2
+    entries = np.diag((own / (n * n)).astype(float))
+    for first, (start, end) in enumerate(pairwise(starts)):
+        later = slice(first + 1, None)
+        of_sums = n * squares[start + 1 : end] - (remainders[first] + remainders[later]) ** 2
+        doubled = of_sums - own[first] - own[later]
+        entries[first, later] = entries[later, first] = doubled / (2 * n * n)
     return mean, entries
 
 

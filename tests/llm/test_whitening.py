@@ -70,6 +70,13 @@ def test_only_directions_that_vary_are_components(spark, values, rank):
     assert identity_error(whitened, rank) < 1e-12
 
 
+def test_wide_vectors_are_whitened(spark):
+    values = np.random.default_rng(3).integers(-50, 50, (12, 700))
+    whitening = fit_whitening(vectors(spark, list(enumerate(values.tolist()))), components=32)
+    singular = np.linalg.svd(values - values.mean(axis=0), compute_uv=False)
+    assert whitening.variances == pytest.approx(singular[:11] ** 2 / 12)
+
+
 def test_the_identity_error_shows_rows_that_have_drifted(spark):
     values = correlated(200, 3)
     whitening = fit_whitening(vectors(spark, list(enumerate(values.tolist()))), 3)
