@@ -15,14 +15,13 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scoreloom.errors import InputError
 from scoreloom.functions.sql import matches, quote, text_array
 from scoreloom.llm.arrays import lengths_of, list_array, offsets_of, with_mapped
 from scoreloom.llm.calibration import Calibration, best_class, calibrate
 from scoreloom.llm.frames import TEXT_BYTES, checkpoint, constant, unwrap, wrap
-from scoreloom.operators.relational import aggregate, extend, project, top_rows
+from scoreloom.operators.relational import aggregate, extend, project
 from scoreloom.runtime.workers import Batches, map_batches
 from scoreloom.sinks.tables import read_table, write_table
 
@@ -127,8 +126,8 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     texts = extend(texts, label=label, language_size=language_size)
     # A language with a handful of texts cannot spare any.
     is_held_out = f"pmod(draw, {_CALIBRATION_FOLDS}) = 0 AND language_size >= {_CALIBRATION_FOLDS}"
-    chosen = _choose_sample(texts.where(f"NOT ({is_held_out})"), len(sizes) or 1, training)
-    sample = labelled.join(F.broadcast(chosen), ["label", "draw"]).distinct()
+    may_teach = f"NOT ({is_held_out})"
+    sample = _sample(labelled.where(may_teach), texts.where(may_teach), len(sizes), training)
     network = _fit(*_collect_lessons(sample, training), len(sizes), training)
 
     held_out = _with_logits(labelled.where(is_held_out), network).where("size(logits) > 0")
@@ -207,15 +206,21 @@ def _alphabet() -> tuple[np.ndarray, np.ndarray]:
     return is_letter, folded
 
 
-def _choose_sample(texts: DataFrame, n_languages: int, training: Training) -> DataFrame:
-    """Each language's texts with the smallest draws, and how many ``lessons`` each is to give."""
-    quota = max(1, training.max_documents // n_languages)
-    lessons = max(training.lessons // n_languages, training.lessons_per_language)
-    # This is far more than the quota, and still few enough for a task to sort.
+def _sample(
+    labelled: DataFrame, texts: DataFrame, n_languages: int, training: Training
+) -> DataFrame:
+    """Each language's texts with the smallest draws, once each, and the ``lessons`` they give."""
+    quota = max(1, training.max_documents // max(1, n_languages))
+    lessons = max(training.lessons // max(1, n_languages), training.lessons_per_language)
+    # Draws are uniform, so this leaves about twice the quota of each language.
     likely = texts.where(f"(draw / pow(2, 64) + 0.5) * language_size <= {2 * quota + 64}")
-    chosen = top_rows(likely, ["label"], ["draw"], quota)
-    share = f"ceil({lessons} / count(*) OVER (PARTITION BY label))"
-    return project(chosen, "label", "draw", lessons=share)
+    draws = [[] for _ in range(n_languages)]
+    for label, draw in sorted(likely.select("label", "draw").collect()):
+        draws[label].append(draw)
+    shares = [dict(last=own[:quota][-1], n=len(own[:quota])) if own else None for own in draws]
+    share = f"{constant(shares, 'array<struct<last: long, n: long>>')}[label]"
+    chosen = labelled.where(f"draw <= {share}.last").distinct()
+    return extend(chosen, lessons=f"ceil({lessons} / {share}.n)")
 
 
 def _collect_lessons(sample: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
