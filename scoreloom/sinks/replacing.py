@@ -7,6 +7,7 @@ there counts until its successor is complete, and is then kept beside it under `
 import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Set
+from contextlib import suppress
 from datetime import UTC, datetime
 from itertools import groupby
 from pathlib import PurePosixPath
@@ -54,7 +55,9 @@ def replace_in_place(
     try:
         append(location)
     except Exception:
-        _settle_on(spark, location, old)
+        # The failed job's tasks may still be at work. The pin keeps readers right in any case.
+        with suppress(Exception):
+            _settle_on(spark, location, old)
         raise
     new = expected or _write_ids(filter(is_finished, transfers.file_paths(spark, location))) - old
     commits.pin(spark, location, new)

@@ -4,6 +4,7 @@ import posixpath
 import shutil
 import uuid
 from collections.abc import Callable, Collection
+from contextlib import suppress
 from functools import partial
 
 import pyarrow as pa
@@ -76,9 +77,6 @@ def _copy(source: fs.SubTreeFileSystem, target: fs.SubTreeFileSystem, path: str)
 
 
 def _move(source: fs.SubTreeFileSystem, target: fs.SubTreeFileSystem, path: str) -> None:
-    try:
+    # An earlier attempt of this task may have moved it.
+    with suppress(FileNotFoundError):
         source.base_fs.move(source.base_path + path, target.base_path + path)
-    except FileNotFoundError:
-        # An earlier attempt of this task may have moved it.
-        if not target.get_file_info(path).is_file:
-            raise
