@@ -537,9 +537,11 @@ class Reports(Hierarchy):
     def score_history(self, months):
         rows, running = [], {}
         for month in months:
-            times = ((instant(record["retrieved_timestamp"]), record) for record in self.records)
-            held = [r for time, r in times if month == months[-1] or (time and time < month)]
-            cells = indexed(self.over(held).leaderboard_cells, *CELL)
+            past, is_last = self.over([]), month == months[-1]
+            past.results = [
+                row for row in self.results if is_last or (row["retrieved_at"] or month) < month
+            ]
+            cells = indexed(past.leaderboard_cells, *CELL)
             for key, row in list(running.items()):
                 if key not in cells or cells[key]["score"] != row["score"]:
                     running.pop(key)["valid_to"] = month

@@ -1,5 +1,6 @@
 import json
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -63,33 +64,21 @@ def roots_of(spark, folder, links):
     return {row.model_id: (row.root_id, row.hops) for row in rows}
 
 
-@pytest.mark.parametrize(
-    "links",
-    [
-        chain(9),
-        lasso(90),
-        tangle(60),
-        knots(300) | ring_with_tail(70) | {"in": ("out", None), "out": ("in", "r3")},
-        many_small_graphs(150),
-    ],
-    ids=["chain", "lasso", "tangle", "knots", "small graphs"],
-)
-def test_long_walks(spark, tmp_path, links):
-    assert roots_of(spark, tmp_path, links) == {name: walk(links, name) for name in links}
+def walked(links):
+    return links, {name: walk(links, name) for name in links}
 
 
-@pytest.mark.parametrize("cycle", [2, 20_000])
-def test_a_long_tail_into_a_cycle_needs_no_paths(spark, tmp_path, cycle):
+def tail_into_cycle(cycle):
     """With a path for each model, this would take over a billion entries."""
     last = 50_000
     entry = last + 1 - cycle
     expected = {f"c{i}": (f"c{last}", last - i) for i in range(entry + 1)}
     expected |= {f"c{i}": (f"c{i - 1}", cycle - 1) for i in range(entry + 1, last + 1)}
-    assert roots_of(spark, tmp_path, chain(last) | {f"c{last}": (f"c{entry}", None)}) == expected
+    return chain(last) | {f"c{last}": (f"c{entry}", None)}, expected
 
 
-def test_a_long_cycle_with_forks_needs_no_long_paths(spark, tmp_path):
-    """With a path for each model, this would take 800 million entries."""
+def long_cycles_with_forks():
+    """A cycle with a chord and a detour, and one with an exit at every model."""
     size = 20_000
     links = {f"a{i}": (f"a{(i + 1) % size}", {5: "d0", 9: "a700"}.get(i)) for i in range(size)}
     links |= {f"d{i}": (f"d{i + 1}" if i < 99 else "a12000", None) for i in range(100)}
@@ -97,5 +86,39 @@ def test_a_long_cycle_with_forks_needs_no_long_paths(spark, tmp_path):
     expected = {f"a{i}": (f"a{(i - 1) % size}", size - 1) for i in range(size)}
     expected |= {f"b{i}": (f"out{(i - 1) % size}", size) for i in range(size)}
     expected |= {f"d{i}": ("a11999", size + 99 - i) for i in range(100)}
-    expected["a6"] = ("d99", size + 99)
-    assert roots_of(spark, tmp_path, links) == expected
+    return links, expected | {"a6": ("d99", size + 99)}
+
+
+# Each makes some links, and the roots and hops that they should give.
+CASES = {
+    "chain": lambda: walked(chain(9)),
+    "lasso": lambda: walked(lasso(90)),
+    "tangle": lambda: walked(tangle(60)),
+    "knots": lambda: walked(
+        knots(300) | ring_with_tail(70) | {"in": ("out", None), "out": ("in", "r3")}
+    ),
+    "small graphs": lambda: walked(many_small_graphs(150)),
+    "long tail into a pair": lambda: tail_into_cycle(2),
+    "long tail into a long cycle": lambda: tail_into_cycle(20_000),
+    "long cycles with forks": long_cycles_with_forks,
+}
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, tmp_path_factory):
+    """Starts all selected cases at once; each is many small jobs that leave most cores idle."""
+
+    def run(case, folder):
+        links, expected = CASES[case]()
+        return roots_of(spark, folder, links), expected
+
+    own = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params["case"] for item in own]
+    with ThreadPoolExecutor(len(cases)) as pool:
+        yield {case: pool.submit(run, case, tmp_path_factory.mktemp("models")) for case in cases}
+
+
+@pytest.mark.parametrize("case", CASES)
+def test_long_walks(outcomes, case):
+    found, expected = outcomes[case].result()
+    assert found == expected
