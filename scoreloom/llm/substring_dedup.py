@@ -35,6 +35,9 @@ from scoreloom.runtime.workers import Batches, map_batches
 
 _AFTER_ALL_IDS = np.iinfo(np.int64).max
 _TEXT_BYTES_PER_TASK = 32 << 20
+_BUCKETS_PER_TASK = 4
+# A merge is fastest while its arrays fit the processor's cache.
+_STRETCH_BYTES_AT_ONCE = 128 << 10
 
 _STRING = ("pack_id", "starts", "route", "content", "first_doc")
 _STRING_SCHEMA = (
@@ -77,9 +80,9 @@ def remove_repeated_passages(
     packs = store_packs(docs, sizes.pack_bytes)
     n_buckets = _count_buckets(packs, "n_bytes", sizes.text_bytes_per_anchor_bucket)
     n_tasks = _count_buckets(packs, "n_bytes", _TEXT_BYTES_PER_TASK)
-    anchored = packs.join(shared_anchors(packs, window, n_buckets, sizes.hot_fragments), "pack_id")
-    extract = partial(_shared_strings, window=window)
-    strings = map_batches(anchored.repartition(n_tasks), extract, _STRING_SCHEMA)
+    anchors = shared_anchors(packs.repartition(n_tasks), window, n_buckets, sizes.hot_fragments)
+    anchored = packs.join(anchors, "pack_id").repartition(n_tasks)
+    strings = map_batches(anchored, partial(_shared_strings, window=window), _STRING_SCHEMA)
     ranges = _repeated_ranges(checkpoint(strings, "shared_strings"), window, sizes)
     with_ranges = packs.join(ranges, "pack_id", "left").repartition(n_tasks)
     return map_batches(with_ranges, _cut_out, _RESULT_SCHEMA)
@@ -151,8 +154,11 @@ def _repeated_ranges(strings: DataFrame, window: int, sizes: Sizes) -> DataFrame
         found.append(searched.where("route IS NULL").select("pack_id", "starts", "lengths"))
         return searched.where("route IS NOT NULL")
 
-    stretches = strings.where("form = 'stretch'")
-    fragments = search(stretches, still_open=Searched.open_fragments, max_bytes=sizes.bucket_bytes)
+    fragments = search(
+        strings.where("form = 'stretch'"),
+        still_open=Searched.open_fragments,
+        max_bytes=_STRETCH_BYTES_AT_ONCE,
+    )
 
     # A window that is in more packs than a bucket holds is searched in heats, whose winners go on.
     windows = extend(strings.where("form = 'window'"), route="xxhash64(content)")
@@ -175,8 +181,10 @@ def _in_buckets(
         return search(bucket.select(_STRING))
 
     n_buckets = _count_buckets(strings, "length(content)", sizes.bucket_bytes)
-    routed = project(strings, *_STRING, bucket=f"pmod(xxhash64(route), {n_buckets})")
-    searched = routed.groupBy("bucket").applyInArrow(search_one, from_arrow_schema(RESULT_SCHEMA))
+    routed = project(strings, *_STRING, bucket=f"int(pmod(xxhash64(route), {n_buckets}))")
+    cores = strings.sparkSession.sparkContext.defaultParallelism
+    tasks = routed.repartitionById(max(cores, n_buckets // _BUCKETS_PER_TASK), "bucket")
+    searched = tasks.groupBy("bucket").applyInArrow(search_one, from_arrow_schema(RESULT_SCHEMA))
     return checkpoint(searched, "searched_strings")
 
 
