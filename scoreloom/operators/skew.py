@@ -9,7 +9,7 @@ from scoreloom.functions.sql import Sql
 from scoreloom.operators.relational import aggregate, extend, lookup
 from scoreloom.runtime.scratch import store
 from scoreloom.runtime.session import hot_group_rows
-from scoreloom.runtime.sizing import fits_broadcast
+from scoreloom.runtime.sizing import fits_broadcast, most_rows
 
 
 @dataclass(frozen=True)
@@ -27,7 +27,7 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Count the rows of each key, unless all rows together would fit one task."""
-        if rows.count() <= hot_group_rows(rows.sparkSession):
+        if most_rows(rows) <= hot_group_rows(rows.sparkSession):
             return cls(keys, None)
         return cls._measure(rows, keys, "count(*)")
 

@@ -1,8 +1,10 @@
 """Folder operations on any file system that the session's Hadoop configuration knows.
 
-Only names and small marker files pass through here. Spark moves the data.
+Only names, footers and small marker files pass through here. Spark moves the data.
 """
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 _SUCCESS_MARKER = "_SUCCESS"
@@ -51,6 +53,16 @@ def size(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def parquet_rows(spark: SparkSession, file_uri: str) -> int:
+    """The number of rows that a Parquet file's footer states."""
+    file_system, path = _locate(spark, spark._jvm.java.net.URI(file_uri))
+    parquet = spark._jvm.org.apache.parquet
+    file = parquet.hadoop.util.HadoopInputFile.fromPath(path, file_system.getConf())
+    options = parquet.HadoopReadOptions.builder(file_system.getConf()).build()
+    with closing(parquet.hadoop.ParquetFileReader.open(file, options)) as reader:
+        return reader.getRecordCount()
+
+
 def _entries(spark: SparkSession, folder: str):
     file_system, path = _locate(spark, folder)
     return file_system.listStatus(path) if file_system.exists(path) else ()

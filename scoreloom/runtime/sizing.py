@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoreloom.runtime import folders
+
 # Spark does not cut a file into smaller pieces than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
+# Beyond so many files, a Spark job counts rows faster than the driver reads footers.
+_MOST_FOOTERS = 32
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -12,6 +16,17 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def most_rows(rows: DataFrame) -> int:
+    """At least a table's number of rows. For a selection from a few files, that takes no job."""
+    plan = rows._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    files = rows._jdf.inputFiles() if plan.nodeName() == "LogicalRelation" else ()
+    if 0 < len(files) <= _MOST_FOOTERS and all(file.endswith(".parquet") for file in files):
+        return sum(folders.parquet_rows(rows.sparkSession, file) for file in files)
+    return rows.count()
+
+
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether a stored table's files are within ``spark.sql.autoBroadcastJoinThreshold``."""
     return estimated_bytes(stored) <= stored.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from scoreloom.functions.sql import Sql, let, quote, struct
 from scoreloom.operators.relational import aggregate, project
 from scoreloom.runtime.scratch import store
-from scoreloom.runtime.sizing import estimated_bytes
+from scoreloom.runtime.sizing import estimated_bytes, most_rows
 
 _SAMPLES_PER_RANGE = 100
 _MOST_SAMPLES = 1_000_000
@@ -42,7 +42,7 @@ class KeyRanges:
         may_merge = conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
         if may_merge and estimated_bytes(stored) < _FEWEST_BYTES_TO_SPLIT:
             return cls(keys)
-        n_rows = stored.count()
+        n_rows = most_rows(stored)
         most = math.ceil(n_rows / _FEWEST_ROWS_PER_RANGE) if may_merge else n_rows
         count = min(most, int(conf.get("spark.sql.shuffle.partitions")))
         if count <= 1:
