@@ -11,8 +11,16 @@ import numpy as np
 import pyarrow as pa
 
 from scoreloom.llm import bwt
-from scoreloom.llm.arrays import chunks, lengths_of, list_array, offsets_of, run_starts, spread
-from scoreloom.llm.text_packs import Pack
+from scoreloom.llm.arrays import (
+    chunks,
+    lengths_of,
+    list_array,
+    offsets_of,
+    opens_run,
+    run_starts,
+    spread,
+)
+from scoreloom.llm.text_packs import Fragments, Pack
 
 # A search returns ranges to cut, which have ``lengths``, and strings that are still open.
 RESULT_SCHEMA = pa.schema(
@@ -26,6 +34,9 @@ RESULT_SCHEMA = pa.schema(
     )
 )
 
+# A merge is fastest while its arrays fit the processor's cache.
+_BYTES_AT_ONCE = 128 << 10
+
 
 class Searched(NamedTuple):
     """Some strings, their bytes in a row, and for each byte whether a repeat starts there."""
@@ -52,10 +63,13 @@ class Searched(NamedTuple):
         return pa.table(columns)
 
     def open_fragments(self) -> pa.Table:
-        """The fragments with a window that is not known to repeat, routed by their anchors."""
+        """The fragments that may still turn out to repeat, routed by their anchors.
+
+        Each string needs its ``copies`` in its pack, and the corpus ``totals`` of its anchors.
+        """
         fragments, repeats = self.texts.fragments(self.window), offsets_of(self.is_repeat)
         n_repeats = repeats[fragments.starts + fragments.n_windows] - repeats[fragments.starts]
-        fragments = fragments.where(n_repeats < fragments.n_windows)
+        fragments = fragments.where((n_repeats < fragments.n_windows) & ~self._met_all(fragments))
         rows = self.texts.rows_at(fragments.starts)
         columns = dict(
             pack_id=self.strings["pack_id"].take(rows),
@@ -70,6 +84,16 @@ class Searched(NamedTuple):
         """Of strings that are single windows, those that are not known to repeat."""
         return self.strings.filter(~self.is_repeat[self.texts.offsets[:-1]])
 
+    def _met_all(self, fragments: Fragments) -> np.ndarray:
+        """Whether all fragments of the corpus with the same anchor came here by the same route."""
+        rows = self.texts.rows_at(fragments.starts)
+        routes, copies = (self.strings[name].to_numpy()[rows] for name in ("route", "copies"))
+        order = np.argsort(fragments.anchors)
+        opens = opens_run(fragments.anchors[order]) | opens_run(routes[order])
+        met = np.empty(len(order), np.int64)
+        met[order] = np.add.reduceat(copies[order], np.flatnonzero(opens))[np.cumsum(opens) - 1]
+        return met == self.strings["totals"].combine_chunks().flatten().to_numpy()
+
     def _starts_in_packs(self, positions: np.ndarray) -> pa.ListArray:
         rows = self.texts.rows_at(positions)
         places = self.strings["starts"].combine_chunks().take(rows)
@@ -86,16 +110,25 @@ def search_bucket(
 ) -> pa.Table:
     """The repeated ranges of a bucket, followed by the strings that ``still_open`` hands on.
 
-    A bucket of over ``max_bytes`` is searched in portions, which leaves more strings open.
+    A route of over ``max_bytes`` is searched in portions, which leaves more of its strings open.
     """
     bucket = bucket.sort_by("route")
-    portions = chunks(lengths_of(bucket["content"]), max_bytes) if max_bytes else [slice(None)]
+    portions = _portions(bucket, max_bytes) if max_bytes else [slice(None)]
     tables = [RESULT_SCHEMA.empty_table()]
     for searched in (_search(bucket[portion], window) for portion in portions):
         tables += [searched.ranges(), *([still_open(searched)] if still_open else [])]
     return pa.concat_tables(tables, promote_options="default")
 
 
+def _portions(by_route: pa.Table, max_bytes: int) -> list[slice]:
+    offsets = offsets_of(lengths_of(by_route["content"]))
+    opens = opens_run(by_route["route"].to_numpy())
+    into_route = offsets[:-1] - np.maximum.accumulate(offsets[:-1] * opens)
+    cuts = np.append(np.flatnonzero(opens | opens_run(into_route // max_bytes)), len(opens))
+    groups = chunks(np.diff(offsets[cuts]), _BYTES_AT_ONCE)
+    return [slice(cuts[group.start], cuts[group.stop]) for group in groups]
+
+
 def _search(strings: pa.Table, window: int) -> Searched:
     """Shards are runs of documents. A string that is alone on its route need not be indexed."""
     strings = strings.sort_by("first_doc")

@@ -4,6 +4,7 @@ There is one anchor for about every 10 bytes, too many to be rows of their own.
 its own anchors, the counts travel in bundles by hash bucket, and each bucket answers the packs.
 """
 
+import math
 from functools import partial
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from scoreloom.llm.arrays import binary_array, list_array, offsets_of, opens_run, run_starts
 from scoreloom.llm.frames import checkpoint
 from scoreloom.llm.text_packs import Pack, unpack
-from scoreloom.operators.relational import aggregate
+from scoreloom.operators.relational import aggregate, project
 from scoreloom.runtime.workers import Batches, map_batches
 
 _COUNT = np.dtype([("anchor", "<i8"), ("pack_id", "<i8"), ("fragments", "<i4"), ("docs", "<i4")])
@@ -22,12 +23,14 @@ _COUNT = np.dtype([("anchor", "<i8"), ("pack_id", "<i8"), ("fragments", "<i4"),
 _NO_PACK = -1
 
 _COUNTS_AT_ONCE = 1 << 20
+_BUCKETS_PER_TASK = 6
+_ANSWER_SCHEMA = "pack_id long, shared array<long>, totals array<long>, hot array<long>"
 
 
 def shared_anchors(packs: DataFrame, window: int, n_buckets: int, hot_fragments: int) -> DataFrame:
-    """For each pack that has any: its ``shared`` anchors, and those of them that are ``hot``.
+    """For each pack that has any: its ``shared`` anchors, their ``totals``, and the ``hot`` ones.
 
-    An anchor is hot if the corpus has more than ``hot_fragments`` fragments with it.
+    An anchor's total is its number of fragments in the corpus. Over ``hot_fragments``, it is hot.
     """
 
     def answer(bundles: Batches) -> Batches:
@@ -36,11 +39,14 @@ def shared_anchors(packs: DataFrame, window: int, n_buckets: int, hot_fragments:
     count = partial(_count_anchors, window=window, n_buckets=n_buckets)
     answers = (
         map_batches(packs, count, "bucket long, counts binary")
+        .selectExpr("int(bucket) AS bucket", "counts")
+        .repartitionById(math.ceil(n_buckets / _BUCKETS_PER_TASK), "bucket")
         .groupBy("bucket")
-        .applyInArrow(answer, "pack_id long, shared array<long>, hot array<long>")
+        .applyInArrow(answer, _ANSWER_SCHEMA)
     )
-    lists = {name: f"flatten(collect_list({name}))" for name in ("shared", "hot")}
-    return checkpoint(aggregate(answers, ["pack_id"], **lists), "shared_anchors")
+    parts = aggregate(answers, ["pack_id"], parts="collect_list(struct(shared, totals, hot))")
+    lists = {name: f"flatten(parts.{name})" for name in ("shared", "totals", "hot")}
+    return checkpoint(project(parts, "pack_id", **lists), "shared_anchors")
 
 
 def _count_anchors(batches: Batches, window: int, n_buckets: int) -> Batches:
@@ -83,32 +89,34 @@ def answer_packs(bundles: Batches, hot_fragments: int, max_held: int = _COUNTS_A
     for batch in bundles:
         held = np.concatenate([held, np.frombuffer(b"".join(batch["counts"].to_pylist()), _COUNT)])
         if len(held) > max_held:
-            held, _, is_hot = _judge(held, hot_fragments)
-            yield _answers(held[is_hot], is_hot[is_hot])
+            held, totals, _, is_hot = _judge(held, hot_fragments)
+            yield _answers(held[is_hot], totals[is_hot], is_hot[is_hot])
             anchors = np.unique(held["anchor"][is_hot]).tolist()
             reminders = [(anchor, _NO_PACK, hot_fragments + 1, 2) for anchor in anchors]
             held = np.concatenate([held[~is_hot], np.array(reminders, _COUNT)])
-    held, is_shared, is_hot = _judge(held, hot_fragments)
-    yield _answers(held[is_shared], is_hot[is_shared])
+    held, totals, is_shared, is_hot = _judge(held, hot_fragments)
+    yield _answers(held[is_shared], totals[is_shared], is_hot[is_shared])
 
 
-def _judge(counts: np.ndarray, hot_fragments: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The counts by anchor, with whether the anchor of each is shared and whether it is hot."""
+def _judge(counts: np.ndarray, hot_fragments: int) -> tuple[np.ndarray, ...]:
+    """The counts by anchor, each with its anchor's total and whether that is shared and hot."""
     counts = counts.take(np.argsort(counts["anchor"]))
     starts = run_starts(counts["anchor"])
     sizes = np.diff(starts, append=len(counts))
     is_shared = np.add.reduceat(counts["docs"], starts) > 1
-    is_hot = is_shared & (np.add.reduceat(counts["fragments"], starts) > hot_fragments)
-    return counts, np.repeat(is_shared, sizes), np.repeat(is_hot, sizes)
+    totals = np.add.reduceat(counts["fragments"], starts, dtype=np.int64)
+    is_hot = is_shared & (totals > hot_fragments)
+    return counts, *(np.repeat(column, sizes) for column in (totals, is_shared, is_hot))
 
 
-def _answers(counts: np.ndarray, is_hot: np.ndarray) -> pa.RecordBatch:
+def _answers(counts: np.ndarray, totals: np.ndarray, is_hot: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(counts["pack_id"])[np.count_nonzero(counts["pack_id"] == _NO_PACK) :]
     pack_ids, anchors, is_hot = counts["pack_id"][order], counts["anchor"][order], is_hot[order]
     offsets = np.append(run_starts(pack_ids), len(pack_ids))
     columns = dict(
         pack_id=pack_ids[offsets[:-1]],
         shared=list_array(anchors, offsets),
+        totals=list_array(totals[order], offsets),
         hot=list_array(anchors[is_hot], offsets_of(is_hot)[offsets]),
     )
     return pa.record_batch(columns)

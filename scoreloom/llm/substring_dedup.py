@@ -8,8 +8,8 @@ problem is first split into independent ones of bounded size, without losing a m
 3. The others are joined into stretches, and those with the same smallest anchor share a bucket. It
    merges the Burrows-Wheeler transforms of its shards, and the intervals of suffixes with a common
    window tell which windows came later (``passage_search``, ``bwt``). That settles long copies.
-4. The first copy of a window is never settled that way. So the fragments that are still open go to
-   a bucket by their own anchor, where every open copy meets the first, and are merged again.
+4. A fragment stays open unless it is a repeat, or has met all others with its anchor. Those go to a
+   bucket by their own anchor, where every open copy meets the first, and are merged again.
 5. The windows that came later go back to their documents as byte ranges, and are cut out.
 
 Strings that are equal within one pack travel as one. Every match between packs comes from a merge.
@@ -22,6 +22,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -36,13 +37,11 @@ from scoreloom.runtime.workers import Batches, map_batches
 _AFTER_ALL_IDS = np.iinfo(np.int64).max
 _TEXT_BYTES_PER_TASK = 32 << 20
 _BUCKETS_PER_TASK = 4
-# A merge is fastest while its arrays fit the processor's cache.
-_STRETCH_BYTES_AT_ONCE = 128 << 10
 
 _STRING = ("pack_id", "starts", "route", "content", "first_doc")
 _STRING_SCHEMA = (
-    "form string, pack_id long, route long, content binary, first_doc long, "
-    "starts array<int>, later_starts array<int>"
+    "pack_id long, route long, content binary, first_doc long, "
+    "starts array<int>, later_starts array<int>, totals array<long>"
 )
 _RESULT_SCHEMA = (
     "doc_id long, n_bytes long, n_removed long, "
@@ -94,30 +93,32 @@ def _count_buckets(rows: DataFrame, size: str, bucket_size: int) -> int:
 
 
 def _shared_strings(batches: Batches, window: int) -> Batches:
-    """What may repeat: stretches, lone fragments, and the single windows of hot anchors."""
-    for pack, (shared, hot) in unpack(batches, "shared", "hot"):
+    """What may repeat: stretches with their anchors' totals, and single windows of hot anchors."""
+    for pack, (shared, totals, hot) in unpack(batches, "shared", "totals", "hot"):
         fragments = pack.fragments(window)
-        fragments = fragments.where(np.isin(fragments.anchors, shared))
-        is_hot = np.isin(fragments.anchors, hot)
-        stretches, n_fragments = fragments.where(~is_hot).stretches()
-        forms = dict(
-            stretch=stretches.where(n_fragments > 1),
-            fragment=stretches.where(n_fragments == 1),
-            window=fragments.where(is_hot).cut(1),
-        )
-        for form, strings in forms.items():
-            for some in chunks(strings.n_windows + window - 1, limit=4 << 20):
-                yield _distinct_strings(pack, strings.where(some), form, window)
-
-
-def _distinct_strings(pack: Pack, strings: Fragments, form: str, window: int) -> pa.RecordBatch:
+        places = pc.index_in(fragments.anchors, pa.array(shared)).fill_null(-1).to_numpy()
+        is_hot = np.append(np.isin(shared, hot), False)[places]
+        is_ordinary = (places >= 0) & ~is_hot
+        stretches, n_fragments = fragments.where(is_ordinary).stretches()
+        own_totals = list_array(totals[places[is_ordinary]], offsets_of(n_fragments))
+        for some in chunks(stretches.n_windows + window - 1, limit=4 << 20):
+            yield _distinct_strings(pack, stretches.where(some), own_totals[some], window)
+        windows = fragments.where(is_hot).cut(1)
+        no_totals = pa.nulls(len(windows.starts), own_totals.type)
+        for some in chunks(windows.n_windows + window - 1, limit=4 << 20):
+            yield _distinct_strings(pack, windows.where(some), no_totals[some], window)
+
+
+def _distinct_strings(
+    pack: Pack, strings: Fragments, totals: pa.ListArray, window: int
+) -> pa.RecordBatch:
     """One row for equal strings, with their starts in their first document and in later ones."""
     encoded = pack.bytes_of(strings, window).dictionary_encode()
     codes, size = encoded.indices.to_numpy(), len(encoded.dictionary)
     doc_ids = pack.doc_ids.fill_null(_AFTER_ALL_IDS).to_numpy()[pack.rows_at(strings.starts)]
-    first_docs, anchors = np.full((2, size), _AFTER_ALL_IDS)
+    first_docs, examples = np.full((2, size), _AFTER_ALL_IDS)
     np.minimum.at(first_docs, codes, doc_ids)
-    anchors[codes] = strings.anchors
+    examples[codes] = np.arange(len(codes))
 
     def starts_where(chosen: np.ndarray) -> pa.ListArray:
         starts = strings.starts[chosen][np.argsort(codes[chosen], kind="stable")]
@@ -125,13 +126,13 @@ def _distinct_strings(pack: Pack, strings: Fragments, form: str, window: int) ->
         return list_array(starts.astype(np.int32), offsets_of(counts))
 
     columns = dict(
-        form=pa.repeat(form, size),
         pack_id=np.full(size, pack.pack_id),
-        route=anchors,
+        route=strings.anchors[examples],
         content=encoded.dictionary,
         first_doc=first_docs,
         starts=starts_where(doc_ids == first_docs[codes]),
         later_starts=starts_where(doc_ids > first_docs[codes]),
+        totals=totals.take(examples),
     )
     return pa.record_batch(columns)
 
@@ -152,23 +153,24 @@ def _repeated_ranges(strings: DataFrame, window: int, sizes: Sizes) -> DataFrame
         """Note the ranges that one pass finds, and return the strings that it leaves open."""
         searched = _in_buckets(rows, sizes, partial(search_bucket, window=window, **options))
         found.append(searched.where("route IS NULL").select("pack_id", "starts", "lengths"))
-        return searched.where("route IS NOT NULL")
+        return searched.where("route IS NOT NULL").select(*_STRING)
 
+    stretches = strings.where("array_size(totals) > 1")
     fragments = search(
-        strings.where("form = 'stretch'"),
+        project(stretches, *_STRING, "totals", copies="size(starts) + size(later_starts)"),
         still_open=Searched.open_fragments,
-        max_bytes=_STRETCH_BYTES_AT_ONCE,
+        max_bytes=sizes.bucket_bytes,
     )
 
     # A window that is in more packs than a bucket holds is searched in heats, whose winners go on.
-    windows = extend(strings.where("form = 'window'"), route="xxhash64(content)")
+    windows = extend(strings.where("totals IS NULL").select(*_STRING), route="xxhash64(content)")
     copies = aggregate(windows, ["route"], n="count(*)")
     n_heats = aggregate(copies, [], n="coalesce(max(n), 0)").first().n
     while (n_heats := math.ceil(n_heats / max(2, sizes.bucket_bytes // window))) > 1:
         heats = extend(windows, route=f"xxhash64(route, pmod(xxhash64(pack_id), {n_heats}))")
         windows = extend(search(heats, still_open=Searched.open_windows), route="xxhash64(content)")
 
-    search(stack_up(strings.where("form = 'fragment'"), fragments, windows))
+    search(stack_up(strings.where("array_size(totals) = 1").select(*_STRING), fragments, windows))
     parts = aggregate(stack_up(*found), ["pack_id"], parts="collect_list(struct(starts, lengths))")
     lists = {name: f"flatten(parts.{name})" for name in ("starts", "lengths")}
     return project(parts, "pack_id", **lists)
@@ -178,10 +180,10 @@ def _in_buckets(
     strings: DataFrame, sizes: Sizes, search: Callable[[pa.Table], pa.Table]
 ) -> DataFrame:
     def search_one(bucket: pa.Table) -> pa.Table:
-        return search(bucket.select(_STRING))
+        return search(bucket.drop_columns("bucket"))
 
     n_buckets = _count_buckets(strings, "length(content)", sizes.bucket_bytes)
-    routed = project(strings, *_STRING, bucket=f"int(pmod(xxhash64(route), {n_buckets}))")
+    routed = extend(strings, bucket=f"int(pmod(xxhash64(route), {n_buckets}))")
     cores = strings.sparkSession.sparkContext.defaultParallelism
     tasks = routed.repartitionById(max(cores, n_buckets // _BUCKETS_PER_TASK), "bucket")
     searched = tasks.groupBy("bucket").applyInArrow(search_one, from_arrow_schema(RESULT_SCHEMA))

@@ -135,9 +135,11 @@ def test_whole_copies_in_different_shards_are_found_by_the_merge(monkeypatch):
     text = LONG[:20_000].encode()
     starts = pa.array([[0], [7]], pa.list_(pa.int32()))
     copies = dict(pack_id=[1, 2], starts=starts, route=[0, 0], content=[text] * 2, first_doc=[1, 2])
+    n_fragments = len(pack_of([text]).fragments(50).starts)
 
-    def outcome():
-        rows = search_bucket(pa.table(copies), 50, Searched.open_fragments).to_pylist()
+    def outcome(in_corpus=3):
+        strings = pa.table(copies | dict(copies=[1, 1], totals=[[in_corpus] * n_fragments] * 2))
+        rows = search_bucket(strings, 50, Searched.open_fragments).to_pylist()
         ranges = [(row["pack_id"], row["starts"], row["lengths"]) for row in rows if row["lengths"]]
         return ranges, {row["first_doc"] for row in rows if row["content"]}
 
@@ -146,6 +148,7 @@ def test_whole_copies_in_different_shards_are_found_by_the_merge(monkeypatch):
         return bwt.Merged(np.arange(size), np.zeros(size, int))
 
     assert outcome() == ([(2, [7], [len(text)])], {1})
+    assert outcome(in_corpus=2) == ([(2, [7], [len(text)])], set())
     monkeypatch.setattr(bwt, "merge", side_by_side)
     assert outcome() == ([], {1, 2})
 
