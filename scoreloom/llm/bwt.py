@@ -16,7 +16,7 @@ from scoreloom.llm.arrays import chunks, offsets_of, opens_run, spread
 # The symbol that ends every string. Byte b is the symbol b + 1.
 END = 0
 
-_SHARD_SYMBOLS = 15_000
+SHARD_SYMBOLS = 30_000
 
 
 class Transform(NamedTuple):
@@ -38,7 +38,7 @@ def smallest_owners(
     lengths: np.ndarray,
     owners: np.ndarray,
     window: int,
-    shard_symbols: int = _SHARD_SYMBOLS,
+    shard_symbols: int = SHARD_SYMBOLS,
 ) -> np.ndarray:
     """For each byte of some adjoining strings: the least owner of the window that starts there.
 

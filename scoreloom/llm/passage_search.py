@@ -4,6 +4,7 @@ A string is a row with its ``pack_id``, its ``content``, its document ``first_do
 in the pack, and a ``route``. Only strings with the same route are expected to share a window.
 """
 
+import sys
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -106,16 +107,15 @@ def search_bucket(
     bucket: pa.Table,
     window: int,
     still_open: Callable[[Searched], pa.Table] | None = None,
-    max_bytes: int | None = None,
+    max_bytes: int = sys.maxsize,
 ) -> pa.Table:
     """The repeated ranges of a bucket, followed by the strings that ``still_open`` hands on.
 
     A route of over ``max_bytes`` is searched in portions, which leaves more of its strings open.
     """
     bucket = bucket.sort_by("route")
-    portions = _portions(bucket, max_bytes) if max_bytes else [slice(None)]
     tables = [RESULT_SCHEMA.empty_table()]
-    for searched in (_search(bucket[portion], window) for portion in portions):
+    for searched in (_search(bucket[portion], window) for portion in _portions(bucket, max_bytes)):
         tables += [searched.ranges(), *([still_open(searched)] if still_open else [])]
     return pa.concat_tables(tables, promote_options="default")
 
@@ -130,16 +130,25 @@ def _portions(by_route: pa.Table, max_bytes: int) -> list[slice]:
 
 
 def _search(strings: pa.Table, window: int) -> Searched:
-    """Shards are runs of documents. A string that is alone on its route need not be indexed."""
+    """Shards are runs of documents, and strings that are equal within one are indexed once.
+
+    A string that is then alone on its route has nothing to be merged with.
+    """
     strings = strings.sort_by("first_doc")
     content, doc_ids = strings["content"].combine_chunks(), strings["first_doc"].to_numpy()
     lengths = lengths_of(content)
     offsets = offsets_of(lengths)
     joined = np.frombuffer(content.buffers()[2], np.uint8, offsets[-1])
-    _, routes, sizes = np.unique(strings["route"], return_inverse=True, return_counts=True)
-    rivals, is_repeat = np.flatnonzero(sizes[routes] > 1), np.zeros(len(joined), bool)
+
+    shards = offsets[:-1] // bwt.SHARD_SYMBOLS
+    alike = shards * len(content) + content.dictionary_encode().indices.to_numpy()
+    _, firsts, first_of = np.unique(alike, return_index=True, return_inverse=True)
+    routes = strings["route"].to_numpy()[firsts]
+    _, route_of, sizes = np.unique(routes, return_inverse=True, return_counts=True)
+    rivals, owners = np.sort(firsts[sizes[route_of] > 1]), np.repeat(doc_ids, lengths)
     if len(rivals):
-        indexed = spread(offsets[rivals], lengths[rivals])
-        owners = bwt.smallest_owners(joined[indexed], lengths[rivals], doc_ids[rivals], window)
-        is_repeat[indexed] = owners < np.repeat(doc_ids[rivals], lengths[rivals])
+        places, their = spread(offsets[rivals], lengths[rivals]), (lengths[rivals], doc_ids[rivals])
+        owners[places] = bwt.smallest_owners(joined[places], *their, window)
+    is_repeat = owners[spread(offsets[firsts[first_of]], lengths)] < np.repeat(doc_ids, lengths)
+    is_repeat[offsets[1:, None] - np.arange(1, window)] = False
     return Searched(strings, Pack(0, pa.array(doc_ids), offsets, joined), is_repeat, window)

@@ -12,7 +12,7 @@ problem is first split into independent ones of bounded size, without losing a m
    bucket by their own anchor, where every open copy meets the first, and are merged again.
 5. The windows that came later go back to their documents as byte ranges, and are cut out.
 
-Strings that are equal within one pack travel as one. Every match between packs comes from a merge.
+Strings that are equal within one pack or shard count as one. The index finds all other matches.
 """
 
 import math

@@ -132,7 +132,7 @@ def test_odd_documents_match_brute_force(spark, sizes):
 
 
 def test_whole_copies_in_different_shards_are_found_by_the_merge(monkeypatch):
-    text = LONG[:20_000].encode()
+    text = LONG[: bwt.SHARD_SYMBOLS].encode()
     starts = pa.array([[0], [7]], pa.list_(pa.int32()))
     copies = dict(pack_id=[1, 2], starts=starts, route=[0, 0], content=[text] * 2, first_doc=[1, 2])
     n_fragments = len(pack_of([text]).fragments(50).starts)
