@@ -1,10 +1,12 @@
 """Exact duplicates: documents are grouped by a 128-bit hash, and compared byte for byte.
 
 Everything here is Spark SQL. A group of copies shrinks to one row per task before its text is
-shuffled, and a group too large for one task is salted when it is joined back to its rows.
+shuffled, and a group too large for one task is salted when it is joined back to its rows. Where the
+groups are too many to broadcast, a filter of their hashes keeps unique texts out of the shuffles.
 """
 
 from collections.abc import Sequence
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.sql import Sql
 from scoreloom.llm.frames import TEXT_BYTES, checkpoint, unwrap, wrap
+from scoreloom.llm.key_filter import KeyFilter
 from scoreloom.operators.relational import aggregate, extend, lookup, project, with_group_measures
 from scoreloom.operators.skew import HotKeys
 from scoreloom.runtime.sizing import fits_broadcast
@@ -54,7 +57,8 @@ def _marked(docs: DataFrame, keep: Keep, content_hash: Sql) -> DataFrame:
     rows = extend(wrap(docs, doc_id="doc_id", content=TEXT_BYTES), hash=content_hash)
     keys = ["hash"]
     groups = _groups_of_copies(rows, keys, keep)
-    collisions = _collisions(rows, groups)
+    repeated = KeyFilter(keys) if fits_broadcast(groups) else KeyFilter.of(groups, keys)
+    collisions = _collisions(repeated.candidates(rows), groups)
     if not collisions.isEmpty():
         # Only where different texts share a hash does the text itself become part of the key.
         rows = extend(lookup(rows, collisions, keys), witness="IF(collides, content, X'')")
@@ -62,8 +66,9 @@ def _marked(docs: DataFrame, keep: Keep, content_hash: Sql) -> DataFrame:
         groups = _groups_of_copies(rows, keys, keep)
 
     hot_keys = HotKeys.of_lookup(groups, keys, matches="group_size")
+    with_group = partial(hot_keys.lookup, table=groups, row_key=["doc_id"])
     marked = extend(
-        hot_keys.lookup(rows.drop("content"), groups, row_key=["doc_id"]),
+        repeated.on_candidates(rows.drop("content"), with_group),
         keep_id="IF(group_size IS NULL, doc_id, keep_id)",
         group_size="coalesce(group_size, 1L)",
         kept="group_size IS NULL OR doc_id <=> keep_id",

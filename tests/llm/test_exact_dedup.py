@@ -4,7 +4,9 @@ import pytest
 
 from scoreloom.llm import jobs, sql
 from scoreloom.llm.exact_dedup import MD5, drop_exact_duplicates, mark_exact_duplicates
+from scoreloom.llm.key_filter import KEY_FILTER_BYTES
 from tests.llm.corpora import bag, bag_by_sql, documents, has_clashing_columns, prose, runs_python
+from tests.llm.shuffles import mostly_unique_documents, shuffled_bytes
 
 LONG = prose(1, 200_000)
 ROWS = [
@@ -35,8 +37,9 @@ def by_brute_force(rows, choose):
         ("largest", max, MD5, SHUFFLED),
         ("smallest", min, "length(content) % 3", SHUFFLED),
         ("largest", max, "0", {}),
+        ("smallest", min, MD5, {**SHUFFLED, KEY_FILTER_BYTES: "0"}),
     ],
-    ids=["plain", "hot group", "some collisions", "only collisions"],
+    ids=["plain", "hot group", "some collisions", "only collisions", "no filter"],
 )
 def test_one_row_of_each_text_stays(session_with, keep, choose, content_hash, settings):
     docs = documents(session_with(settings), ROWS)
@@ -53,6 +56,14 @@ def test_dropping_leaves_the_columns_alone(spark):
     assert bag(kept, "doc_id", "text", "kept") == {(1, "a", "first"): 1, (3, None, None): 1}
 
 
+def test_unique_texts_are_not_shuffled_even_without_a_broadcast(session_with):
+    spark = session_with(SHUFFLED)
+    docs, n_bytes = mostly_unique_documents(spark, n_unique=500, n_copies=5)
+    before = shuffled_bytes(spark)
+    assert len(drop_exact_duplicates(docs).collect()) == 500
+    assert 0 < shuffled_bytes(spark) - before < n_bytes / 5
+
+
 def test_no_documents_give_no_rows(spark):
     assert mark_exact_duplicates(documents(spark, [])).collect() == []
 
