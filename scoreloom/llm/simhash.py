@@ -13,6 +13,7 @@ from scoreloom.llm.arrays import with_mapped
 from scoreloom.llm.components import component_roots
 from scoreloom.llm.frames import TEXT_BYTES, checkpoint, unwrap, wrap
 from scoreloom.llm.hamming_balls import hamming_links
+from scoreloom.llm.key_filter import KeyFilter
 from scoreloom.operators.relational import (
     aggregate,
     extend,
@@ -56,14 +57,18 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     """Exactly one row of each group of ``group_near_duplicates``, with its columns as they were.
 
     The smallest id stays. Among rows with the same id, hashes of the text and the row decide.
+    Hardly any text is shuffled but those of the rows that go.
     """
-    groups = _groups(_fingerprints(docs, settings), settings)
-    leaders = checkpoint(
-        project(groups.where("first_key = leader"), name="string(leader)"), "leaders"
-    )
-    # With the key as text, the window and the join share one shuffle of the documents.
-    rows = wrap(docs, name=f"string({_ROW_KEY})")
-    return unwrap(first_row(rows, ["name"], ["xxhash64(string(input))"]).join(leaders, "name"))
+    contested = _contested(_fingerprints(docs, settings), settings)
+    losers = contested.where("NOT leads").select("name")
+
+    def settle(rows: DataFrame) -> DataFrame:
+        # With the key as text, the window and the join share one shuffle.
+        distinct = first_row(rows, ["name"], ["xxhash64(string(input))"])
+        return distinct.join(losers, "name", "left_anti")
+
+    named = wrap(docs, name=f"string({_ROW_KEY})")
+    return unwrap(KeyFilter.of(contested, ["name"]).on_candidates(named, settle))
 
 
 def fingerprint(text: bytes, settings: SimHash = SimHash()) -> int:
@@ -103,3 +108,14 @@ def _groups(prints: DataFrame, settings: SimHash) -> DataFrame:
     rooted = lookup(distinct, project(roots, "root", fingerprint="node"), ["fingerprint"])
     rooted = extend(rooted, root="coalesce(root, fingerprint)")
     return with_group_measures(rooted, ["root"], leader="min(first_key)").drop("root")
+
+
+def _contested(prints: DataFrame, settings: SimHash) -> DataFrame:
+    """The keys under which a row has to go. If the key ``leads`` its group, one of them stays."""
+    shared = _groups(prints, settings).where("copies > 1 OR first_key != leader")
+    shared = checkpoint(shared.drop("first_key"), "shared_fingerprints")
+    hot_keys = HotKeys.of_lookup(shared, ["fingerprint"], matches="copies")
+    members = hot_keys.lookup(prints, shared, row_key=["row_key"]).where("leader IS NOT NULL")
+    named = project(members, name="string(row_key)", leads="row_key = leader")
+    counted = aggregate(named, ["name", "leads"], n="count(*)")
+    return checkpoint(counted.where("n > 1 OR NOT leads").drop("n"), "contested_rows")

@@ -9,8 +9,10 @@ import xxhash
 from scoreloom.llm import jobs
 from scoreloom.llm.components import component_roots
 from scoreloom.llm.hamming_balls import hamming_links
+from scoreloom.llm.key_filter import KEY_FILTER_BYTES
 from scoreloom.llm.simhash import drop_near_duplicates, fingerprint, group_near_duplicates
 from tests.llm.corpora import ODD_TEXTS, bag, documents, has_clashing_columns, prose
+from tests.llm.shuffles import mostly_unique_documents, shuffled_bytes
 
 STORY = prose(1, 1500)
 ROWS = [
@@ -99,14 +101,27 @@ def test_odd_documents_are_grouped(session_with):
     )
 
 
-def test_one_document_of_each_group_stays(spark):
-    kept = drop_near_duplicates(documents(spark, ROWS)).collect()
+@pytest.mark.parametrize(
+    "settings",
+    [{}, {KEY_FILTER_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}],
+    ids=["filtered", "all shuffled"],
+)
+def test_one_document_of_each_group_stays(session_with, settings):
+    kept = drop_near_duplicates(documents(session_with(settings), ROWS)).collect()
     leaders = Counter(smallest for smallest, _ in components_by_brute_force(ROWS))
     assert Counter(row.doc_id for row in kept) == leaders and 6 not in leaders
     assert all(map(has_clashing_columns, kept))
 
 
+def test_the_texts_that_stay_are_not_shuffled(spark):
+    docs, n_bytes = mostly_unique_documents(spark, n_unique=500, n_copies=5)
+    before = shuffled_bytes(spark)
+    assert len(drop_near_duplicates(docs).collect()) == 500
+    assert 0 < shuffled_bytes(spark) - before < n_bytes / 5
+
+
 def test_no_documents_give_no_rows(spark):
+    assert drop_near_duplicates(documents(spark, [])).collect() == []
     assert group_near_duplicates(documents(spark, [])).collect() == []
 
 
