@@ -7,6 +7,7 @@ Every attempt of a task writes under a name of its own, and only the files in th
 So a lost executor leaves at worst a stray file, and a folder without a manifest is unfinished.
 """
 
+import math
 import uuid
 from collections.abc import Callable
 from functools import partial
@@ -21,27 +22,36 @@ from scoreloom.errors import InputError
 from scoreloom.llm.arrays import chunks, lengths_of, list_array, offsets_of, uint32_bytes
 from scoreloom.llm.frames import TEXT_BYTES, checkpoint
 from scoreloom.llm.token_shards import ShardReader, ShardWriter
-from scoreloom.operators.relational import extend, project
+from scoreloom.operators.relational import aggregate, extend, project
 from scoreloom.runtime import folders
 from scoreloom.runtime.workers import Batches, map_batches, open_folder
 from scoreloom.sources.files import read_parquet
 
 Encode = Callable[[pa.BinaryArray], pa.ListArray]
 
+SHARD_BYTES = 256 << 20
+
 _MANIFEST = "manifest"
+_SMALLEST_SHARD_BYTES = 256 << 10
 _TEXT_BYTES_AT_ONCE = 16 << 20
 _IDS_AT_ONCE = 1 << 20
 _SHARD_SCHEMA = "shard long, file string, n_documents long, n_tokens long"
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, encode: Encode, end_id: int | None = None
+    docs: DataFrame,
+    folder: str,
+    encode: Encode,
+    end_id: int | None = None,
+    shard_bytes: int = SHARD_BYTES,
 ) -> None:
     """Encode every whole text and write the ids into a new folder, in ascending ``doc_id`` order.
 
     ``encode`` is the method of a ``LibraryEncoder`` or a ``ByteLevelBpe``, and ``end_id`` follows
     each document. A null text is written like an empty one. Null ids come first; rows with the same
     id are all written, in the order of a hash of their text. No documents give an empty manifest.
+
+    There are enough files for each to hold, on average, at most ``shard_bytes`` of text.
     """
     spark = docs.sparkSession
     if folders.exists(spark, folder):
@@ -50,7 +60,7 @@ def write_token_files(
     order = ["doc_id", "tie_break"]
     ordered = (
         extend(texts, tie_break="xxhash64(content)")
-        .repartitionByRange(*order)
+        .repartitionByRange(_shard_count(texts, shard_bytes), *order)
         .sortWithinPartitions(*order)
     )
     write = partial(_write_shard, folder=folders.uri(spark, folder), encode=encode, end_id=end_id)
@@ -81,6 +91,14 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
     )
 
 
+def _shard_count(texts: DataFrame, shard_bytes: int) -> int:
+    """A small corpus gets more shards than its size calls for, to keep the cluster busy."""
+    n_bytes = aggregate(texts, [], n="nvl(sum(length(content)), 0)").first().n
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    busy = min(partitions, math.ceil(n_bytes / _SMALLEST_SHARD_BYTES))
+    return max(1, busy, math.ceil(n_bytes / shard_bytes))
+
+
 def _write_shard(batches: Batches, folder: str, encode: Encode, end_id: int | None) -> Batches:
     first = next(batches, None)
     if first is None:
