@@ -6,6 +6,8 @@ from scoreloom.llm import jobs
 from scoreloom.runtime.session import start_session
 from scoreloom.sinks.tables import write_table
 
+# These write their fitted model beside their result.
+_FITTING_JOBS = (jobs.embedding_codes, jobs.whitened_embeddings, jobs.url_verdicts)
 _JOBS = (
     jobs.bpe_round_trip,
     jobs.document_languages,
@@ -17,9 +19,7 @@ _JOBS = (
     jobs.source_mix,
     jobs.near_duplicates,
     jobs.nearest_embeddings,
-    jobs.embedding_codes,
-    jobs.whitened_embeddings,
-    jobs.url_verdicts,
+    *_FITTING_JOBS,
 )
 
 
@@ -30,7 +30,9 @@ def main() -> None:
     parser.add_argument("--input", required=True, help="the folder with the job's table")
     parser.add_argument("--output", required=True, help="where its result is written")
     args = parser.parse_args()
-    write_table(by_name[args.job](start_session(args.job), args.input), args.output, args.job)
+    job = by_name[args.job]
+    options = {"model_dir": args.output} if job in _FITTING_JOBS else {}
+    write_table(job(start_session(args.job), args.input, **options), args.output, args.job)
 
 
 if __name__ == "__main__":

@@ -1,7 +1,8 @@
 """The corpus operators with their production settings, applied to the tables of an input folder.
 
 Each job reports on every row. Where an operator's output is bulky, such as token ids or the text
-that remains, the job returns a digest of it, so that two runs are cheap to compare.
+that remains, the job returns a digest of it, so that two runs are cheap to compare. A job that is
+given a ``model_dir`` saves there what it has fitted (see ``saved_models``).
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from scoreloom.llm.language_id import LanguageModel, identify_languages, train_l
 from scoreloom.llm.library_encoder import LibraryEncoder
 from scoreloom.llm.mixing import Recipe, cyclic_weights, plan_mix
 from scoreloom.llm.pii_candidates import KINDS, RULES
+from scoreloom.llm.saved_models import save_model
 from scoreloom.llm.simhash import SimHash, group_near_duplicates
 from scoreloom.llm.substring_dedup import remove_repeated_passages
 from scoreloom.llm.token_files import read_token_files, write_token_files
@@ -180,10 +182,12 @@ def nearest_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
     return top_inner_products(vectors.where(IS_QUERY), vectors, NEIGHBOURS)
 
 
-def embedding_codes(spark: SparkSession, input_dir: str) -> DataFrame:
+def embedding_codes(spark: SparkSession, input_dir: str, model_dir: str | None = None) -> DataFrame:
     """Compress each embedding to eight indexes, and report the error per row and per label."""
     vectors = _integer_vectors(spark, input_dir, quantised("embedding", CODE_STEPS), "label")
     codebooks = vector_codes.train_codebooks(vectors, CODES)
+    if model_dir:
+        save_model(spark, codebooks, model_dir)
     codes = checkpoint(vector_codes.encode(vectors, codebooks).drop("vector"), "codes")
     total = "IF(count(error) = count(*), try_sum(error), NULL)"
     labels = checkpoint(aggregate(codes, ["label"], label_error=total, n="count(*)"), "labels")
@@ -197,12 +201,16 @@ def embedding_codes(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def whitened_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
+def whitened_embeddings(
+    spark: SparkSession, input_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Each embedding's leading whitened components, with how well the whitening came out."""
     steps, highest = quantised("embedding", QUANTISATION_STEPS), 2**63 - 1 - WHITENING_OFFSET
     shifted = f"transform({steps}, x -> least(x, {highest}) + {WHITENING_OFFSET})"
     vectors = _integer_vectors(spark, input_dir, shifted)
     whitening = fit_whitening(vectors, WHITENED_COMPONENTS, fill=WHITENING_OFFSET)
+    if model_dir:
+        save_model(spark, whitening, model_dir)
     whitened = whiten(vectors, whitening)
     measured = project(
         whitened, "vec_id", "whitened", deviation=whitening.mean.scaled_distance("vector")
@@ -219,10 +227,12 @@ def whitened_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
+def url_verdicts(spark: SparkSession, input_dir: str, model_dir: str | None = None) -> DataFrame:
     """Allow or block each page's URL. The URLs that the rules decide teach the model the rest."""
     pages = read_table(spark, input_dir, "pages").select("page_id", "url")
     model = train_url_model(apply_rules(pages, URL_RULES))
+    if model_dir:
+        save_model(spark, model, model_dir)
     return judge_urls(pages, URL_RULES, model).drop("url")
 
 
