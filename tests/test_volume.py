@@ -1,7 +1,17 @@
 """What passes through shuffles and the driver stays small. All names and texts are made up."""
 
+import pytest
+
 from scoreloom.operators import fuzzy
+from scoreloom.operators.sieve import Sieve
+from scoreloom.plans.corpus import Corpus
+from scoreloom.plans.curation import Curation
+from scoreloom.plans.details import KEYS
+from scoreloom.plans.tables import Shelf
 from scoreloom.runtime.scratch import store
+from scoreloom.runtime.session import HOT_GROUP_ROWS
+from scoreloom.sources.records import read_records
+from tests.building import document, record, write_inputs
 
 
 def nodes(plan, name):
@@ -25,3 +35,29 @@ def test_blocks_and_variants_of_names_are_never_broadcast(spark):
     names = store(spark.range(20).selectExpr("'k' AS kind", "md5(string(id)) AS text"), "names")
     pairs = fuzzy.close_pairs(names, names)
     assert moved_columns(pairs, "BroadcastExchange") == [] and pairs.count() == 20
+
+
+@pytest.mark.parametrize("stored", [(), ("results", "staged_results")])
+def test_only_repeated_runs_are_searched_for_their_latest_report(session_with, tmp_path, stored):
+    session = session_with({HOT_GROUP_ROWS: "2", "spark.sql.maxMetadataStringLength": "10000"})
+    records = [record(f"data/s/{n}.json", document(f"run {n}")) for n in range(40)]
+    records += [record(f"data/s/nameless {n}.json", document("")) for n in (0, 1, 1)]
+    records.append(record("data/s/again.json", document("run 0", retrieved="2026-06-01")))
+    folder = write_inputs(tmp_path, eval_records=records)
+    curation = Curation(session, folder, shelf=Shelf(stored))
+    facts = Corpus(read_records(session, folder), curation, KEYS).cleaned_results
+    plan = facts._jdf.queryExecution().optimizedPlan()
+    [window] = nodes(plan, "Window")
+    assert "LeftSemi" in window.toString()
+    assert "prompt_template" not in facts._jdf.queryExecution().executedPlan().toString()
+    expected = {row["record_path"] for row in records} - {"data/s/0.json"}
+    assert sorted(row.record_path for row in facts.collect()) == sorted(expected)
+
+
+@pytest.mark.parametrize("limit, most_passing", [("1m", 110), ("16", 1000), ("-1", 1000)])
+def test_a_sieve_of_any_size_loses_no_row(session_with, limit, most_passing):
+    rows = session_with({"spark.sql.autoBroadcastJoinThreshold": limit}).range(1000)
+    parts = Sieve.of(rows.where("id < 100"), "id").split(rows)
+    passing, others = ([row.id for row in part.collect()] if part else [] for part in parts)
+    assert set(range(100)) <= set(passing) and len(passing) <= most_passing
+    assert sorted(passing + others) == list(range(1000))
