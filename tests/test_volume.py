@@ -1,5 +1,6 @@
 """What passes through shuffles and the driver stays small. All names and texts are made up."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from scoreloom.operators import fuzzy
@@ -61,3 +62,9 @@ def test_a_sieve_of_any_size_loses_no_row(session_with, limit, most_passing):
     passing, others = ([row.id for row in part.collect()] if part else [] for part in parts)
     assert set(range(100)) <= set(passing) and len(passing) <= most_passing
     assert sorted(passing + others) == list(range(1000))
+
+
+def test_stored_facts_are_compressed_tightly(spark):
+    facts = Shelf().keep("facts", lambda: spark.range(10, numPartitions=1), reused=True)
+    [part] = facts.inputFiles()
+    assert pq.read_metadata(part).row_group(0).column(0).compression == "ZSTD"
