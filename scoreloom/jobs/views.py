@@ -142,8 +142,9 @@ def nested_serving_views(
     }
 
     def write(view: str) -> DataFrame:
+        rows = getattr(serving, view)
         return aggregate(
-            snapshot.write(view, getattr(serving, view)),
+            snapshot.write(view, rows, keys_from=rows if view == "nested_results" else None),
             [],
             view_name=quote(NESTED_VIEWS[view].name),
             row_count="count(*)",

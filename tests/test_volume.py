@@ -3,16 +3,17 @@
 import pyarrow.parquet as pq
 import pytest
 
-from scoreloom.operators import fuzzy
+from scoreloom.operators import fuzzy, nested_views
 from scoreloom.operators.sieve import Sieve
 from scoreloom.plans.corpus import Corpus
 from scoreloom.plans.curation import Curation
 from scoreloom.plans.details import KEYS
+from scoreloom.plans.serving import Serving
 from scoreloom.plans.tables import Shelf
 from scoreloom.runtime.scratch import store
 from scoreloom.runtime.session import HOT_GROUP_ROWS
 from scoreloom.sources.records import read_records
-from tests.building import document, record, write_inputs
+from tests.building import NO_BROADCASTS, document, record, write_inputs
 
 
 def nodes(plan, name):
@@ -68,3 +69,19 @@ def test_stored_facts_are_compressed_tightly(spark):
     facts = Shelf().keep("facts", lambda: spark.range(10, numPartitions=1), reused=True)
     [part] = facts.inputFiles()
     assert pq.read_metadata(part).row_group(0).column(0).compression == "ZSTD"
+
+
+@pytest.fixture(scope="module")
+def serving(session_with, odd_dir):
+    """Tables whose joins are all shuffles, with those that the views are made from stored."""
+    session = session_with(NO_BROADCASTS)
+    shelf = Shelf(["fact_table", "group_signals", "described_appearances", "models_dim"])
+    corpus = Corpus(read_records(session, odd_dir), Curation(session, odd_dir, shelf=shelf))
+    corpus.detailed_facts = corpus.fact_table
+    return Serving(corpus)
+
+
+def test_the_runs_of_nested_results_are_shuffled_once(serving):
+    names = ("fact_table", "models_dim", "described_appearances", "composites_dim")
+    view = nested_views.results(serving.results_view, *serving.corpus.fetch(*names))
+    assert sum("generation_config" in columns for columns in moved_columns(view)) == 1
