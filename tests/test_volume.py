@@ -85,3 +85,10 @@ def test_the_runs_of_nested_results_are_shuffled_once(serving):
     names = ("fact_table", "models_dim", "described_appearances", "composites_dim")
     view = nested_views.results(serving.results_view, *serving.corpus.fetch(*names))
     assert sum("generation_config" in columns for columns in moved_columns(view)) == 1
+
+
+def test_whole_facts_meet_their_signals_and_payload_in_one_shuffle(serving, odd_dir):
+    corpus = Corpus.open(serving.spark, odd_dir)
+    for name in ("facts", "documented_facts", "group_signals"):
+        setattr(corpus, name, getattr(serving.corpus, name))
+    assert sum("model_strategy" in columns for columns in moved_columns(corpus.fact_table)) == 1
