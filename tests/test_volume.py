@@ -12,6 +12,7 @@ from scoreloom.plans.serving import Serving
 from scoreloom.plans.tables import Shelf
 from scoreloom.runtime.scratch import store
 from scoreloom.runtime.session import HOT_GROUP_ROWS
+from scoreloom.sinks.sorting import sort_once
 from scoreloom.sources.records import read_records
 from tests.building import NO_BROADCASTS, document, record, write_inputs
 
@@ -92,3 +93,22 @@ def test_whole_facts_meet_their_signals_and_payload_in_one_shuffle(serving, odd_
     for name in ("facts", "documented_facts", "group_signals"):
         setattr(corpus, name, getattr(serving.corpus, name))
     assert sum("model_strategy" in columns for columns in moved_columns(corpus.fact_table)) == 1
+
+
+def test_a_large_table_is_sorted_in_packs_and_keeps_every_value(session_with):
+    session = session_with(
+        {HOT_GROUP_ROWS: "10", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    )
+    rows = session.range(300).selectExpr(
+        "id",
+        "IF(id % 7 = 0, NULL, concat('é', id % 11)) AS key",
+        "timestamp_micros(id * 999999999999) AS time",
+        "IF(id % 2 = 0, double('inf'), id / 7) AS score",
+        "IF(id % 3 = 0, NULL, struct(id, array(string(id), NULL), map('a', id))) AS nested",
+        "IF(id % 5 = 0, NULL, parse_json(string(id))) AS free_form",
+    )
+    ordered = sort_once(rows, ["key", "id"], keys_from=rows)
+    assert moved_columns(ordered) == [{"target", "content"}]
+    expected = rows.orderBy(rows.key.asc_nulls_last(), "id")
+    as_text = "to_json(struct(*))"
+    assert ordered.selectExpr(as_text).collect() == expected.selectExpr(as_text).collect()
