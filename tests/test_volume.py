@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from scoreloom.operators import fuzzy, nested_views
+from scoreloom.operators import fuzzy, nested_views, resolution
 from scoreloom.operators.sieve import Sieve
 from scoreloom.plans.corpus import Corpus
 from scoreloom.plans.curation import Curation
@@ -14,7 +14,7 @@ from scoreloom.runtime.scratch import store
 from scoreloom.runtime.session import HOT_GROUP_ROWS
 from scoreloom.sinks.sorting import sort_once
 from scoreloom.sources.records import read_records
-from tests.building import NO_BROADCASTS, document, record, write_inputs
+from tests.building import NO_BROADCASTS, alias, document, frame, record, write_inputs
 
 
 def nodes(plan, name):
@@ -112,3 +112,20 @@ def test_a_large_table_is_sorted_in_packs_and_keeps_every_value(session_with):
     expected = rows.orderBy(rows.key.asc_nulls_last(), "id")
     as_text = "to_json(struct(*))"
     assert ordered.selectExpr(as_text).collect() == expected.selectExpr(as_text).collect()
+
+
+def test_only_sources_with_aliases_of_their_own_look_for_them(session_with, tmp_path):
+    session = session_with({"spark.sql.autoBroadcastJoinThreshold": "256"})
+    known = [alias("model", "owl", "common"), alias("model", "owl", "special", source="own")]
+    aliases = Curation(session, write_inputs(tmp_path, entity_aliases=known)).entity_aliases
+    names = frame(
+        session, source_config=["own", "other", None, "other"], model_raw=[*["owl"] * 3, "elk"]
+    )
+    resolved = resolution.resolve(names, aliases, ["model"])
+    assert "LeftSemi" in resolved._jdf.queryExecution().optimizedPlan().toString()
+    assert {tuple(row[:3]) for row in resolved.collect()} == {
+        ("own", "owl", "special"),
+        ("other", "owl", "common"),
+        (None, "owl", "common"),
+        ("other", "elk", None),
+    }
