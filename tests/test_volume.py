@@ -129,3 +129,10 @@ def test_only_sources_with_aliases_of_their_own_look_for_them(session_with, tmp_
         (None, "owl", "common"),
         ("other", "elk", None),
     }
+
+
+def test_the_results_view_does_not_go_back_to_the_facts(serving):
+    view = serving.results_view
+    # The cells are shuffled to be ranked and to meet their signals.
+    assert sum("record_path" in columns for columns in moved_columns(view)) == 2
+    assert view.where("source_info.party IS NOT NULL").count() == serving.cells.count() > 0
