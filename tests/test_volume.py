@@ -13,7 +13,7 @@ from scoreloom.plans.tables import Shelf
 from scoreloom.runtime.scratch import store
 from scoreloom.runtime.session import HOT_GROUP_ROWS
 from scoreloom.sinks.sorting import sort_once
-from scoreloom.sources.records import read_records
+from scoreloom.sources.records import read_records, with_delivery
 from tests.building import NO_BROADCASTS, alias, document, frame, record, write_inputs
 
 
@@ -136,3 +136,15 @@ def test_the_results_view_does_not_go_back_to_the_facts(serving):
     # The cells are shuffled to be ranked and to meet their signals.
     assert sum("record_path" in columns for columns in moved_columns(view)) == 2
     assert view.where("source_info.party IS NOT NULL").count() == serving.cells.count() > 0
+
+
+def test_a_large_delivery_of_new_paths_shuffles_no_stored_record(session_with):
+    session = session_with({"spark.sql.autoBroadcastJoinThreshold": "16k"})
+
+    def records(first, end, content):
+        columns = ("md5(string(id)) AS record_path", f"'{content}' AS content")
+        return store(session.range(first, end).selectExpr(*columns), "records")
+
+    merged = with_delivery(records(0, 5000, "old"), records(4990, 10_000, "new"))
+    assert moved_columns(merged) == []
+    assert dict(merged.groupBy("content").count().collect()) == {"old": 4990, "new": 5010}
