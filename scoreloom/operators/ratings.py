@@ -3,7 +3,9 @@
 Each observation is explained as ``outcome = strength(model) - difficulty(task)``, with a ridge
 penalty on all strengths and difficulties. Given the strengths, the difficulties have a closed
 form, which leaves one sparse symmetric system over the models. It is solved by conjugate
-gradients. All vectors are DataFrames; only three numbers per step leave the cluster.
+gradients. All vectors are DataFrames; only three numbers per step leave the cluster. A broadcast
+would take a vector through the driver in every step, so they are joined by shuffles, which numbers
+in place of the names of models and tasks keep small.
 """
 
 from dataclasses import dataclass
@@ -11,9 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from scoreloom.errors import ScoreloomError
-from scoreloom.functions.sql import struct
+from scoreloom.functions.sql import Sql, struct
 from scoreloom.operators.leaderboards import BOARD_KEY
-from scoreloom.operators.relational import aggregate, extend, lookup, project, with_group_measures
+from scoreloom.operators.relational import aggregate, extend, lookup, project
 from scoreloom.runtime.scratch import store
 
 _MAX_STEPS = 500
@@ -34,13 +36,15 @@ def fit(observations: DataFrame, penalty: float, tolerance: float) -> Ratings:
     inverse has no negative entry, so no error exceeds the largest ratio of a residual to the sum
     of its row.
     """
-    weighted = with_group_measures(
-        observations, ["task"], weight=f"1 / (count(*) + {penalty}d)", task_sum="sum(outcome)"
-    )
-    edges = store(weighted, "observations")
+    weight = f"1 / (count(*) + {penalty}d)"
+    tasks = _numbered(observations, "task", "task_no", weight=weight, task_sum="sum(outcome)")
+    models = _numbered(observations, "model_key", "model_no")
+    weighted = _joined(_joined(observations, tasks, "task"), models, "model_key")
+    edges = weighted.select("model_no", "task_no", "outcome", "weight", "task_sum")
+    edges = store(edges, "observations")
     state = aggregate(
         edges,
-        ["model_key"],
+        ["model_no"],
         observations="count(*)",
         diagonal=f"sum(1 - weight) + {penalty}d",
         row_sum=f"(1 + sum(weight)) * {penalty}d",
@@ -62,7 +66,7 @@ def fit(observations: DataFrame, penalty: float, tolerance: float) -> Ratings:
             error_bound="coalesce(max(abs(residual) / row_sum), 0d)",
         ).first()
         if sums.error_bound <= tolerance:
-            return _ratings(state, edges)
+            return _ratings(state, edges, models, tasks)
         momentum = sums.energy / energy if energy else 0.0
         correction = momentum * sums.energy / step_size if step_size else 0.0
         step_size, energy = sums.energy / (sums.curvature - correction), sums.energy
@@ -70,13 +74,23 @@ def fit(observations: DataFrame, penalty: float, tolerance: float) -> Ratings:
     raise ScoreloomError(f"the ratings did not converge in {_MAX_STEPS} steps")
 
 
+def _numbered(observations: DataFrame, key: str, number: str, **measures: Sql) -> DataFrame:
+    """A stored row for each key, with its measures and a ``number`` of its own."""
+    groups = aggregate(observations, [key], observations="count(*)", **measures)
+    return store(extend(groups, **{number: "monotonically_increasing_id()"}), "numbers")
+
+
+def _joined(rows: DataFrame, vector: DataFrame, key: str) -> DataFrame:
+    return lookup(rows, vector.hint("merge"), [key])
+
+
 def _with_image(state: DataFrame, edges: DataFrame, penalty: float) -> DataFrame:
     """Add ``image``: the system's matrix times the residuals scaled by its diagonal."""
-    scaled = project(state, "model_key", value="residual / diagonal")
-    per_task = aggregate(lookup(edges, scaled, ["model_key"]), ["task"], mean="sum(value * weight)")
-    per_model = aggregate(lookup(edges, per_task, ["task"]), ["model_key"], pull="sum(mean)")
+    scaled = _joined(edges, project(state, "model_no", value="residual / diagonal"), "model_no")
+    per_task = aggregate(scaled, ["task_no"], mean="sum(value * weight)")
+    per_model = aggregate(_joined(edges, per_task, "task_no"), ["model_no"], pull="sum(mean)")
     image = f"(observations + {penalty}d) * residual / diagonal - pull"
-    return extend(per_model.join(state, "model_key"), image=image).drop("pull")
+    return extend(per_model.join(state.hint("merge"), "model_no"), image=image).drop("pull")
 
 
 def _advance(state: DataFrame, momentum: float, step_size: float) -> DataFrame:
@@ -92,15 +106,17 @@ def _advance(state: DataFrame, momentum: float, step_size: float) -> DataFrame:
     )
 
 
-def _ratings(state: DataFrame, edges: DataFrame) -> Ratings:
-    strengths = state.select("model_key", "observations", "strength")
+def _ratings(state: DataFrame, edges: DataFrame, models: DataFrame, tasks: DataFrame) -> Ratings:
+    strengths = state.select("model_no", "strength")
     difficulties = aggregate(
-        lookup(edges, strengths, ["model_key"]),
-        ["task"],
-        observations="count(*)",
+        _joined(edges, strengths, "model_no"),
+        ["task_no"],
         difficulty="sum((strength - outcome) * weight)",
     )
-    return Ratings(strengths, difficulties)
+    return Ratings(
+        _joined(models, strengths, "model_no").select("model_key", "observations", "strength"),
+        _joined(tasks, difficulties, "task_no").select("task", "observations", "difficulty"),
+    )
 
 
 def board_observations(ranked_cells: DataFrame) -> DataFrame:

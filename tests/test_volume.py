@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from scoreloom.operators import fuzzy, nested_views, resolution
+from scoreloom.operators import fuzzy, nested_views, ratings, resolution
 from scoreloom.operators.sieve import Sieve
 from scoreloom.plans.corpus import Corpus
 from scoreloom.plans.curation import Curation
@@ -148,3 +148,17 @@ def test_a_large_delivery_of_new_paths_shuffles_no_stored_record(session_with):
     merged = with_delivery(records(0, 5000, "old"), records(4990, 10_000, "new"))
     assert moved_columns(merged) == []
     assert dict(merged.groupBy("content").count().collect()) == {"old": 4990, "new": 5010}
+
+
+def test_fitting_ratings_broadcasts_nothing(spark, monkeypatch):
+    broadcasts = []
+
+    def watched(rows, name):
+        broadcasts.extend(moved_columns(rows, "BroadcastExchange"))
+        return store(rows, name)
+
+    monkeypatch.setattr(ratings, "store", watched)
+    observations = frame(spark, model_key=["a", "b"], task=["t", "t"], outcome=[1.0, -1.0])
+    fitted = ratings.fit(observations, penalty=1.0, tolerance=1e-6)
+    strengths = {row.model_key: row.strength for row in fitted.strengths.collect()}
+    assert broadcasts == [] and strengths == pytest.approx({"a": 0.5, "b": -0.5})
