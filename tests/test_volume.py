@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from scoreloom.operators import fuzzy, nested_views, ratings, resolution
+from scoreloom.operators import comparability, fuzzy, nested_views, ratings, resolution
 from scoreloom.operators.sieve import Sieve
 from scoreloom.plans.corpus import Corpus
 from scoreloom.plans.curation import Curation
@@ -162,3 +162,13 @@ def test_fitting_ratings_broadcasts_nothing(spark, monkeypatch):
     fitted = ratings.fit(observations, penalty=1.0, tolerance=1e-6)
     strengths = {row.model_key: row.strength for row in fitted.strengths.collect()}
     assert broadcasts == [] and strengths == pytest.approx({"a": 0.5, "b": -0.5})
+
+
+def test_groups_of_one_organisation_skip_the_comparison_of_organisations(session_with):
+    facts = session_with({HOT_GROUP_ROWS: "10"}).range(400).selectExpr(
+        *(f"'x' AS {key}" for key in KEYS),
+        "string(id DIV 2) AS group_id",
+        "CASE WHEN id < 20 THEN string(id % 2) WHEN id % 4 > 0 THEN 'alone' END AS org_key",
+    )
+    groups = [int(row.group_id) for row in comparability.maybe_shared(facts).collect()]
+    assert sorted(groups) == [number // 2 for number in range(20)]
