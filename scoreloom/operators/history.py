@@ -18,6 +18,7 @@ from scoreloom.operators.comparability import in_groups
 from scoreloom.operators.leaderboards import CELL_KEY
 from scoreloom.operators.relational import aggregate, extend, first_row, lookup, project
 from scoreloom.operators.results import RESULT_KEY
+from scoreloom.operators.sieve import Sieve
 from scoreloom.operators.skew import HotKeys
 from scoreloom.operators.staging import IS_SHARE
 from scoreloom.runtime.scratch import store
@@ -95,6 +96,14 @@ def fact_periods(staged: DataFrame, months: Months) -> DataFrame:
     once such a report turns out to be a failed run.
     """
     usable = _usable_periods(staged, months)
+    repeated, unrivalled = Sieve.of(usable, "report", having="count(*) > 1").split(usable)
+    periods = _periods_as_latest(repeated)
+    if unrivalled is None:
+        return periods
+    return periods.unionByName(in_groups(unrivalled).select(*_FACT, *_PERIOD))
+
+
+def _periods_as_latest(usable: DataFrame) -> DataFrame:
     ordinary, hot = HotKeys.find(usable, ["report"]).split(usable)
     if hot is not None:
         # Of the reports with the same period only the latest ever counts, which leaves few.

@@ -3,11 +3,11 @@
 import pyarrow.parquet as pq
 import pytest
 
-from scoreloom.operators import comparability, fuzzy, nested_views, ratings, resolution
+from scoreloom.operators import comparability, fuzzy, history, nested_views, ratings, resolution
 from scoreloom.operators.sieve import Sieve
 from scoreloom.plans.corpus import Corpus
 from scoreloom.plans.curation import Curation
-from scoreloom.plans.details import KEYS
+from scoreloom.plans.details import CELLS, KEYS
 from scoreloom.plans.serving import Serving
 from scoreloom.plans.tables import Shelf
 from scoreloom.runtime.scratch import store
@@ -172,3 +172,10 @@ def test_groups_of_one_organisation_skip_the_comparison_of_organisations(session
     )
     groups = [int(row.group_id) for row in comparability.maybe_shared(facts).collect()]
     assert sorted(groups) == [number // 2 for number in range(20)]
+
+
+def test_the_history_compares_only_reports_that_have_a_rival(spark, odd_dir):
+    staged = Corpus.open(spark, odd_dir, [*CELLS, "retrieved_at"]).staged_results
+    periods = history.fact_periods(staged, history.Months.between("2026-01", "2026-07"))
+    [window] = nodes(periods._jdf.queryExecution().optimizedPlan(), "Window")
+    assert "LeftSemi" in window.toString()
