@@ -179,3 +179,11 @@ def test_the_history_compares_only_reports_that_have_a_rival(spark, odd_dir):
     periods = history.fact_periods(staged, history.Months.between("2026-01", "2026-07"))
     [window] = nodes(periods._jdf.queryExecution().optimizedPlan(), "Window")
     assert "LeftSemi" in window.toString()
+
+
+def test_a_measured_table_above_the_limit_for_broadcasts_stays_off_the_driver(spark):
+    table = spark.range(800_000).selectExpr("md5(string(id)) AS key")
+    joined = table.join(table.selectExpr("reverse(key) AS key"), "key")
+    assert joined.collect() == []
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" not in plan
