@@ -91,7 +91,7 @@ def test_the_runs_of_nested_results_are_shuffled_once(serving):
 def test_whole_facts_meet_their_signals_and_payload_in_one_shuffle(serving, odd_dir):
     corpus = Corpus.open(serving.spark, odd_dir)
     for name in ("facts", "documented_facts", "group_signals"):
-        setattr(corpus, name, getattr(serving.corpus, name))
+        setattr(corpus, name, store(getattr(serving.corpus, name), name))
     assert sum("model_strategy" in columns for columns in moved_columns(corpus.fact_table)) == 1
 
 
