@@ -12,7 +12,8 @@ from scoreloom.plans.serving import Serving
 from scoreloom.plans.tables import Shelf
 from scoreloom.runtime.scratch import store
 from scoreloom.runtime.session import HOT_GROUP_ROWS
-from scoreloom.sinks.sorting import sort_once
+from scoreloom.sinks import packing
+from scoreloom.sinks.sorting import KeyRanges, sort_once
 from scoreloom.sources.records import read_records, with_delivery
 from tests.building import NO_BROADCASTS, alias, document, frame, record, write_inputs
 
@@ -95,6 +96,65 @@ def test_whole_facts_meet_their_signals_and_payload_in_one_shuffle(serving, odd_
     assert sum("model_strategy" in columns for columns in moved_columns(corpus.fact_table)) == 1
 
 
+def test_whole_facts_do_not_travel_to_their_cards(serving, odd_dir):
+    corpus = Corpus.open(serving.spark, odd_dir)
+    corpus.facts, corpus.group_signals = serving.corpus.fetch("facts", "group_signals")
+    corpus.curation = serving.curation
+    assert sum("model_strategy" in columns for columns in moved_columns(corpus.fact_table)) == 1
+
+
+def attached_names(session, benchmark):
+    """Results in which one source and one of its models are hot, with all their names attached."""
+    results = session.range(600).selectExpr(
+        "string(id) AS record_path",
+        "0 AS result_idx",
+        "CASE WHEN id < 500 THEN 'hub' WHEN id < 590 THEN string(id % 9) END AS source_config",
+        "CASE id % 3 WHEN 0 THEN 'owl' WHEN 1 THEN concat('elk', id % 40) END AS model_raw",
+        f"{benchmark} AS benchmark_raw",
+        "IF(id % 2 = 0, 'lab', NULL) AS org_raw",
+    )
+    kinds, spellings = ("model", "benchmark", "org"), {}
+    for kind in kinds:
+        key = resolution.spelling_key([kind])
+        columns = (*key, "count AS result_count", f"upper({kind}_raw) AS {kind}_id")
+        spellings[kind,] = store(results.groupBy(key).count().selectExpr(*columns), "spellings")
+    expected = results.selectExpr("*", *(f"upper({kind}_raw) AS {kind}_id" for kind in kinds))
+    attached = resolution.attach_all(results, spellings)
+    assert sorted(attached.columns) == sorted(expected.columns)
+    assert sorted(attached.select(expected.columns).collect()) == sorted(expected.collect())
+    return attached
+
+
+def test_results_meet_all_their_spellings_in_one_shuffle(session_with):
+    attached = attached_names(session_with(NO_BROADCASTS), "concat('quiz', nullif(id % 5, 0))")
+    assert sum("record_path" in columns for columns in moved_columns(attached)) == 1
+
+
+@pytest.mark.parametrize("n_benchmarks, are_copied", [(5, True), (600, False)])
+def test_a_hot_source_meets_its_spellings_in_many_tasks(session_with, n_benchmarks, are_copied):
+    session = session_with(
+        {HOT_GROUP_ROWS: "20", "spark.sql.adaptive.enabled": "false", **NO_BROADCASTS}
+    )
+    attached = attached_names(session, f"concat('quiz', id % {n_benchmarks})")
+    assert any("_share" in columns for columns in moved_columns(attached)) == are_copied
+    tasks = attached.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(size for _, size in tasks.collect()) < 200
+
+
+def test_packs_do_not_multiply_with_the_shuffle_partitions(session_with):
+    session = session_with({"spark.sql.shuffle.partitions": "600"})
+    ranges = KeyRanges.measure(session.range(2_000_000), ["id"])
+    assert ranges.packed and ranges.count == max(20, session.sparkContext.defaultParallelism)
+
+
+def test_packs_for_very_many_partitions_arrive_in_two_hops(spark, monkeypatch):
+    monkeypatch.setattr(packing, "_MOST_DIRECT_TARGETS", 4)
+    routed = packing.repartition_packed(spark.range(200, numPartitions=4), 11, "id % 11")
+    assert moved_columns(routed) == [{"target", "content"}] * 2
+    arrived = routed.selectExpr("id", "spark_partition_id()").collect()
+    assert sorted(map(tuple, arrived)) == [(n, n % 11) for n in range(200)]
+
+
 def test_a_large_table_is_sorted_in_packs_and_keeps_every_value(session_with):
     session = session_with(
         {HOT_GROUP_ROWS: "10", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
