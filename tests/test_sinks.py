@@ -17,9 +17,10 @@ from scoreloom.runtime import commits, folders
 from scoreloom.runtime.session import DOCUMENT_PART_BYTES, HOT_GROUP_ROWS
 from scoreloom.sinks import fragments, transfers
 from scoreloom.sinks.sorting import KeyRanges
-from scoreloom.sinks.tables import read_table, write_table
+from scoreloom.sinks.tables import marking_writer, read_table, write_table
 from tests.building import NO_BROADCASTS, frame
 from tests.comparing import read_entries, read_lines, rows_of
+from tests.test_volume import moved_columns
 
 ENTRY = "key string, items array<struct<text string>>"
 NO_MERGED_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -98,6 +99,22 @@ def test_parts_are_even_and_end_where_entries_do(session_with, tmp_path):
     assert read_lines(tmp_path / "lists.json") == load_lists(spark, tmp_path) == expected
 
 
+def test_fragments_are_shuffled_only_to_their_parts(session_with, tmp_path, monkeypatch):
+    spark, shuffles = session_with({DOCUMENT_PART_BYTES: 10, **NO_BROADCASTS}), []
+
+    def watched(lines):
+        shuffles.extend(moved_columns(lines))
+        return marking_writer(lines)
+
+    monkeypatch.setattr(fragments, "marking_writer", watched)
+    texts = {None: "1" * 10, "": "22222", "'${x}": "33333", "a": "4" * 9, "b": "55", "é": "6" * 9}
+    rows = frame(spark, key=list(texts), text=list(texts.values()))
+    fragments.write_fragments([fragments.values(rows, "key", [], "text")], str(tmp_path), "n")
+    parts = [part.read_text().split() for part in sorted((tmp_path / "n.json").glob("part-*"))]
+    assert parts == [["1" * 10], ["22222", "33333"], ["4" * 9, "55"], ["6" * 9]]
+    assert len(shuffles) == 1
+
+
 @pytest.mark.parametrize("settings", [{}, {HOT_GROUP_ROWS: 3, **NO_BROADCASTS}])
 def test_entries_larger_than_a_part_come_back_whole(session_with, tmp_path, settings):
     spark, document = session_with({DOCUMENT_PART_BYTES: 1000, **settings}), tmp_path / "lists.json"

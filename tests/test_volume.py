@@ -1,8 +1,11 @@
 """What passes through shuffles and the driver stays small. All names and texts are made up."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
+from scoreloom.functions import metrics
 from scoreloom.operators import comparability, fuzzy, history, nested_views, ratings, resolution
 from scoreloom.operators.sieve import Sieve
 from scoreloom.plans.corpus import Corpus
@@ -198,6 +201,32 @@ def test_the_results_view_does_not_go_back_to_the_facts(serving):
     assert view.where("source_info.party IS NOT NULL").count() == serving.cells.count() > 0
 
 
+def test_cells_meet_their_board_and_are_ranked_in_one_shuffle(serving, monkeypatch):
+    shuffles = []
+
+    def watched(rows, name, options):
+        shuffles.extend(moved_columns(rows))
+        return store(rows, name, options)
+
+    fresh = Serving(serving.corpus)
+    fresh.cells, fresh.board_headers = serving.fetch("cells", "board_headers")
+    monkeypatch.setattr("scoreloom.plans.tables.store", watched)
+    assert fresh.comparison_index.count() == serving.cells.count()
+    assert sum("model_key" in columns for columns in shuffles) == 1
+
+
+def test_the_quick_look_at_a_name_hides_no_metric_kind(spark):
+    patterns = metrics.KIND_PATTERNS
+    words = re.findall(r"(?<!\\)\w\w+", " ".join(patterns.values()))
+    names = [*words, *map("_".join, zip(words, words[1:])), "pass @ 1", "kilotokens/per sec", ""]
+    names += [f"É {name.upper().replace('_', ' ')} (mean)" for name in names]
+    guessed = frame(spark, name=names).selectExpr("name", metrics.kind_from_name("name")).collect()
+    for name, kind in guessed:
+        fitting = (k for k, pattern in patterns.items() if re.search(pattern, name, re.I | re.A))
+        assert kind == next(fitting, None)
+    assert {kind for _, kind in guessed} == {*patterns, None}
+
+
 def test_a_large_delivery_of_new_paths_shuffles_no_stored_record(session_with):
     session = session_with({"spark.sql.autoBroadcastJoinThreshold": "16k"})
 
