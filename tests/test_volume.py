@@ -276,3 +276,18 @@ def test_a_measured_table_above_the_limit_for_broadcasts_stays_off_the_driver(sp
     assert joined.collect() == []
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastExchange" not in plan
+
+
+def test_groups_meet_both_their_checks_in_one_shuffle(serving):
+    shuffles = moved_columns(serving.corpus.divergences)
+    assert shuffles and not any("threshold" in columns for columns in shuffles)
+
+
+def test_medians_of_organisations_are_taken_without_their_runs(serving):
+    medians = serving.corpus.organisation_scores.select("group_id", "org_key", "median_score")
+    assert "record_path" not in medians._jdf.queryExecution().executedPlan().toString()
+
+
+def test_stored_cells_are_compressed_tightly(spark):
+    [part] = Shelf().keep("cells", lambda: spark.range(10, numPartitions=1), True).inputFiles()
+    assert pq.read_metadata(part).row_group(0).column(0).compression == "ZSTD"
